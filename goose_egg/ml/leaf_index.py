@@ -1,0 +1,37 @@
+"""Summing the votes of a frozen model's leaves for a batch of games, with bit sets instead of trees."""
+
+from collections.abc import Sequence
+
+import numpy as np
+
+Bounds = Sequence[tuple[float | None, float | None]]
+
+
+class LeafIndex:
+    """For each feature, the set of leaves that holds each interval between two neighbouring bounds.
+
+    ``bounds[feature][leaf]`` is (low, high), meaning low < value <= high; None leaves a side open.
+    """
+
+    def __init__(self, bounds: Sequence[Bounds], votes: Sequence[int]):
+        self._features = [self._index_feature(feature_bounds) for feature_bounds in bounds]
+        padded = np.pad(np.array(votes, np.int64), (0, -len(votes) % 8)).reshape(-1, 8)
+        # For every byte of a leaf set, the votes that each of its 256 values stands for.
+        self._byte_votes = padded @ np.unpackbits(np.arange(256, dtype=np.uint8)[None, :], axis=0)
+
+    def total_votes(self, features: Sequence[np.ndarray]) -> np.ndarray:
+        """For each game, the summed votes of the leaves that hold all its features."""
+        leaf_sets = [sets[np.searchsorted(cuts, values)] for (cuts, sets), values in zip(self._features, features)]
+        holding = np.bitwise_and.reduce(leaf_sets)
+        totals = np.zeros(len(holding), np.int64)
+        for votes, byte in zip(self._byte_votes, holding.T):
+            totals += votes.take(byte)
+        return totals
+
+    @staticmethod
+    def _index_feature(bounds: Bounds) -> tuple[np.ndarray, np.ndarray]:
+        cuts = np.unique([bound for pair in bounds for bound in pair if bound is not None])
+        first = np.array([0 if low is None else cuts.searchsorted(low) + 1 for low, _ in bounds])
+        last = np.array([len(cuts) if high is None else cuts.searchsorted(high) for _, high in bounds])
+        intervals = np.arange(len(cuts) + 1)[:, None]
+        return cuts, np.packbits((first <= intervals) & (intervals <= last), axis=1)
