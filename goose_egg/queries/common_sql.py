@@ -19,6 +19,11 @@ def rounded(value: str) -> str:
     return f"(round_even(({value}) * 100, 0) / 100)"
 
 
+def known(rate: str) -> str:
+    """A rate, or NULL if it is NaN."""
+    return f"(CASE WHEN NOT isnan({rate}) THEN {rate} END)"
+
+
 def count_where(condition: str) -> str:
     """A BIGINT count of the rows that meet a condition."""
     return f"count(*) FILTER (WHERE {condition})"
@@ -49,8 +54,8 @@ def sides(games: str = "boxscores") -> str:
 def forecast(rows: str, rates: str = "team_rates") -> str:
     """Rows with both rates and the probability."""
     return f"""(
-    SELECT g.*, coalesce(nullif(a.batting_rate, 'NaN'), 50) AS away_batting_rate,
-           coalesce(nullif(h.pitching_rate, 'NaN'), 50) AS home_pitching_rate,
+    SELECT g.*, coalesce({known("a.batting_rate")}, 50) AS away_batting_rate,
+           coalesce({known("h.pitching_rate")}, 50) AS home_pitching_rate,
            {rounded("away_batting_rate * home_pitching_rate / 100")} AS probability
     FROM {rows} g LEFT JOIN {rates} a ON a.team = g.away_team LEFT JOIN {rates} h ON h.team = g.home_team)"""
 

@@ -2,9 +2,12 @@
 
 from goose_egg.queries.common_sql import MERGED_GAMES, runs
 
-LISTED_GAMES = """
+# DuckDB accepts a comma before a closing bracket, which JSON does not.
+LISTED_GAMES = r"""
 WITH payloads AS (
-    SELECT fetch_id, game_date, CASE WHEN json_valid(body) THEN json_extract(body, '$.events[*]') END AS events
+    SELECT fetch_id, game_date,
+           regexp_matches(regexp_replace(body, '"(?:[^"\\]|\\.)*"', '""', 'g'), ',\s*[\]}]') AS stray_comma,
+           CASE WHEN json_valid(body) AND NOT stray_comma THEN json_extract(body, '$.events[*]') END AS events
     FROM scoreboards),
 events AS (
     SELECT fetch_id, game_date, generate_subscripts(events, 1)::INT AS event_no,

@@ -1,6 +1,6 @@
 """DuckDB statements for :mod:`goose_egg.queries.teams`."""
 
-from goose_egg.queries.common_sql import BATTING_RATE, PITCHING_RATE, count_where, rates_of, rounded, runs, sides
+from goose_egg.queries.common_sql import BATTING_RATE, PITCHING_RATE, count_where, known, rates_of, rounded, runs, sides
 from goose_egg.schemas import INNINGS, SIDES
 
 _COMPLETED_SIDES = f"(FROM {sides()} WHERE completed)"
@@ -38,9 +38,9 @@ SELECT team,
        CASE WHEN s.team IS NULL THEN 'live_only' WHEN live.team IS NULL THEN 'snapshot_only' ELSE 'both' END
            AS presence,
        coalesce(live.games, 0) AS games,
-       live_batting_rate, nullif(batting_rate, 'NaN') AS snapshot_batting_rate,
+       live_batting_rate, {known("batting_rate")} AS snapshot_batting_rate,
        {rounded("live_batting_rate - snapshot_batting_rate")} AS batting_drift,
-       live_pitching_rate, nullif(pitching_rate, 'NaN') AS snapshot_pitching_rate,
+       live_pitching_rate, {known("pitching_rate")} AS snapshot_pitching_rate,
        {rounded("live_pitching_rate - snapshot_pitching_rate")} AS pitching_drift
 FROM live FULL JOIN team_rates s USING (team)
 """

@@ -46,6 +46,10 @@ class Inputs:
     spark: SparkSession
     folder: str
 
+    def has(self, table: str) -> bool:
+        """Whether a table has landed."""
+        return files.exists(self.spark, f"{self.folder}/{table}.parquet")
+
     def read(self, table: str) -> DataFrame:
         """All rows of a table."""
         rows = self._scan(table)
