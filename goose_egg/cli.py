@@ -35,11 +35,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(warehouse: Warehouse, arguments: Arguments) -> int:
     """Update the history, predict, grade and check the tables."""
-    inputs = _seeded_inputs(warehouse, arguments)
+    inputs = Inputs(warehouse.spark, arguments.inputs)
     snapshot = None if arguments.rebuild_rates else _snapshot(inputs, arguments)
     if arguments.parsed:
-        return _verdict(refresh.refresh_from_updates(warehouse, inputs.read("boxscore_updates"), snapshot))
-    return _verdict(refresh.daily_refresh(warehouse, inputs.read("scoreboards"), inputs.read("boxscore_pages"), snapshot))
+        updates = inputs.read("boxscore_updates")
+        return _verdict(refresh.refresh_from_updates(warehouse, updates, snapshot, _initial(inputs)))
+    scoreboards, pages = inputs.read("scoreboards"), inputs.read("boxscore_pages")
+    return _verdict(refresh.daily_refresh(warehouse, scoreboards, pages, snapshot, _initial(inputs)))
 
 
 def _backfill(warehouse: Warehouse, arguments: Arguments) -> None:
@@ -99,9 +101,9 @@ def _stream(warehouse: Warehouse, arguments: Arguments) -> None:
 
     match arguments.name:
         case "history":
-            results_view = history_stream.results_view(_snapshot(_seeded_inputs(warehouse, arguments), arguments))
+            results_view = history_stream.results_view(_snapshot(inputs, arguments))
             views = [history_stream.team_rates_view, results_view, history_stream.daily_record_view]
-            history_stream.follow_history(warehouse, landed(), views, every)
+            history_stream.follow_history(warehouse, landed(), views, _initial(inputs), every)
         case "pages":
             landing.follow_pages(warehouse, inputs.read("scoreboards"), landed("boxscore_pages"), every)
         case "grids":
@@ -115,12 +117,9 @@ def _stream(warehouse: Warehouse, arguments: Arguments) -> None:
             monitors.track_activity(warehouse, landed(), every)
 
 
-def _seeded_inputs(warehouse: Warehouse, arguments: Arguments) -> Inputs:
-    """The inputs, after starting a new warehouse's history from their box scores if they have any."""
-    inputs = Inputs(warehouse.spark, arguments.inputs)
-    if inputs.has("boxscores"):
-        history.seed_history(warehouse, inputs.read("boxscores"))
-    return inputs
+def _initial(inputs: Inputs) -> DataFrame | None:
+    """The games from which a new warehouse starts its history, if the inputs have any."""
+    return inputs.read("boxscores") if inputs.has("boxscores") else None
 
 
 def _snapshot(inputs: Inputs, arguments: Arguments) -> DataFrame:

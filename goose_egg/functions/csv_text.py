@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES}"?+)?+[^,]*+)'
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'
+# A line whose quotes enclose neither commas nor quotes, so that they can simply be dropped.
+_NEEDLESSLY_QUOTED = r'\A(?:(?:"[^",]*+"|[^",]*+)(?:,|\z))*+\z'
 
 
-def csv_lines(text: Column | str) -> Column:
+def csv_lines(text: Column) -> Column:
     """The non-empty lines of a file in order, without a leading byte order mark."""
-    return F.array_remove(F.split(F.regexp_replace(text, r"\A\x{FEFF}", ""), r"\r?\n"), "")
+    unmarked = F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.array_remove(F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
 def csv_fields(line: Column) -> Column:
     """The fields of one line, unquoted but not stripped."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
+    is_plain = ~line.contains('"') | line.rlike(_NEEDLESSLY_QUOTED)
+    return F.when(is_plain, F.split(F.replace(line, F.lit('"')), ",")).otherwise(F.transform(fields, _unquote))
 
 
 def _unquote(field: Column) -> Column:

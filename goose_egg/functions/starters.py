@@ -20,7 +20,7 @@ def parse_pitcher(cell: Column) -> dict[str, Column]:
     A cell without a bracket ("OFF DAY", "TBD") names nobody. With several brackets the hand is
     unclear, so the whole cell is the name.
     """
-    brackets = F.regexp_count(cell, F.lit(r"\("))
+    brackets = F.octet_length(cell) - F.octet_length(F.replace(cell, F.lit("(")))
     name = strip_text(F.substring_index(cell, "(", 1))
     hand = strip_text(F.replace(F.substring_index(cell, "(", -1), F.lit(")")))
     return {

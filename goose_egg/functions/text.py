@@ -4,12 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Any Unicode white space, the no-break space included.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same as a regular expression.
 SPACE = r"\p{IsWhite_Space}"
 
 
 def strip_text(text: Column) -> Column:
-    """Remove surrounding white space of any kind. ``F.trim`` removes only plain spaces."""
-    return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
+    """Remove surrounding white space of any kind, not only plain spaces."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def empty_to_null(text: Column) -> Column:

@@ -4,7 +4,12 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -13,6 +18,8 @@ from pyspark.sql import functions as F
 from goose_egg.ml.examples import Examples
 from goose_egg.ml.splits import SEED
 from goose_egg.operators.columns import require_columns
+from goose_egg.operators.skew import shuffle_partitions
+from goose_egg.session import lookup_table
 from goose_egg.sources.versions import VersionedFolder
 
 # "probability" is one of our features, so Spark ML has to use another name for its own.
@@ -22,6 +29,8 @@ _COLUMNS = {
     "predictionCol": "_class",
 }
 _CHANCES = "_chances"
+# Tells a forest that there are two classes, even if the examples show only one.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 # A forest resamples rows for each tree. Dividing heavy examples until none holds more than this
 # share of the games keeps a tree from drawing or missing a large block of games at once.
@@ -49,10 +58,22 @@ class Classifier:
         return self.pipeline.stages[-1]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``, the chance of a hit from 0 to 1, and ``prediction``: 1 if it exceeds a half."""
-        require_columns(rows, self.pipeline.stages[0].getInputCols())
-        self.model.setPredictionCol("").setRawPredictionCol("")
-        scored = self.pipeline.transform(rows).select(*rows.columns, vector_to_array(F.col(_CHANCES))[1].alias("score"))
+        """Add ``score``, the chance of a hit from 0 to 1, and ``prediction``: 1 if it exceeds a half.
+
+        Walking a hundred trees costs far more than a join, so tree models score each distinct set
+        of features only once.
+        """
+        features = self.pipeline.stages[0].getInputCols()
+        require_columns(rows, features)
+        if isinstance(self.model, LogisticRegressionModel):
+            return self.score_each(rows)
+        scores = lookup_table(self.score_each(rows.select(*features).distinct().repartition(shuffle_partitions(rows))))
+        return rows.join(scores, features, "left").select(*rows.columns, "score", "prediction")
+
+    def score_each(self, rows: DataFrame) -> DataFrame:
+        """:meth:`score` without a shuffle, for rows that seldom share their features."""
+        chances = vector_to_array(F.col(_CHANCES))
+        scored = self.pipeline.transform(rows).select(*rows.columns, chances[1].alias("score"))
         return scored.withColumn("prediction", (F.col("score") > 0.5).cast("int"))
 
 
@@ -73,10 +94,10 @@ def fit_logistic(examples: Examples, max_iterations: int = 1000) -> Classifier:
 def fit_forest(examples: Examples, trees: int = 100, max_depth: int = 6, seed: int = SEED) -> Classifier:
     """A random forest in which each split chooses from a third of the features."""
     estimator = RandomForestClassifier(
-        numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="onethird", seed=seed, **_COLUMNS
+        numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="onethird", cacheNodeIds=True, seed=seed, **_COLUMNS
     )
-    max_weight = math.ceil(examples.games * _MAX_RESAMPLED_SHARE)
-    return _fit(estimator, examples, examples.for_fitting(min_rows_per_task=2_000, max_weight=max_weight))
+    rows = examples.for_fitting(min_rows_per_task=2_000, max_weight=math.ceil(examples.games * _MAX_RESAMPLED_SHARE))
+    return _fit(estimator, examples, rows.withMetadata("label", _TWO_CLASSES))
 
 
 def fit_boosted(

@@ -16,11 +16,13 @@ from goose_egg.operators.columns import require_columns
 from goose_egg.schemas import FEATURES
 from goose_egg.session import materialize
 
-# Tells Spark ML that there are two classes, even if the examples show only one.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
+class NoExamplesError(ValueError):
+    """A model was asked to fit on no rows at all."""
+
+
 @dataclass(frozen=True)
 class Examples:
     """``distinct`` rows of ``features``, ``label`` and a ``weight`` that together stand for ``games`` rows."""
@@ -31,6 +33,12 @@ class Examples:
     distinct: int
     hits: int
 
+    @classmethod
+    def of(cls, counted: DataFrame, features: Sequence[str]) -> "Examples":
+        """The examples in rows that come from :func:`count_examples`."""
+        games, distinct, hits = counted.selectExpr("sum(weight)", "count(*)", "sum(weight * label)").first()
+        return cls(counted.select(*features, "label", "weight"), list(features), games or 0, distinct, hits or 0)
+
     @property
     def has_both_labels(self) -> bool:
         """Whether there is at least one hit and one miss."""
@@ -42,7 +50,7 @@ class Examples:
         An example that weighs more than ``max_weight`` is divided into several rows.
         """
         if not self.games:
-            raise ValueError("There are no examples to fit a model on.")
+            raise NoExamplesError("There are no examples to fit a model on.")
         rows = self.rows
         if max_weight:
             starts = F.sequence(F.lit(0), F.col("weight") - 1, F.lit(max_weight))
@@ -50,9 +58,10 @@ class Examples:
                 "weight", F.least(F.col("weight") - F.col("taken"), F.lit(max_weight))
             )
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, math.ceil(self.distinct / min_rows_per_task)), math.ceil(self.distinct / _MAX_ROWS_PER_TASK))
+        worthwhile = min(cores, math.ceil(self.distinct / min_rows_per_task))
+        tasks = max(worthwhile, math.ceil(self.distinct / _MAX_ROWS_PER_TASK))
         ordered = rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
-        return ordered.select(*self.features, F.col("label").alias("label", metadata=_TWO_CLASSES), "weight")
+        return ordered.select(*self.features, "label", "weight")
 
 
 def count_examples(rows: DataFrame, features: Sequence[str] = FEATURES, by: Sequence[str] = ()) -> DataFrame:
@@ -67,6 +76,4 @@ def count_examples(rows: DataFrame, features: Sequence[str] = FEATURES, by: Sequ
 
 def condense(rows: DataFrame, features: Sequence[str] = FEATURES) -> Examples:
     """Reduce labelled rows to :class:`Examples`. Raises ``ValueError`` naming the first absent column."""
-    counted = count_examples(rows, features)
-    games, distinct, hits = counted.selectExpr("sum(weight)", "count(*)", "sum(weight * label)").first()
-    return Examples(counted, list(features), games or 0, distinct, hits or 0)
+    return Examples.of(count_examples(rows, features), features)

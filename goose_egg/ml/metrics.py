@@ -12,6 +12,7 @@ from goose_egg.ml.examples import Examples
 
 # The label and the prediction behind each cell of a confusion matrix.
 CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
+SHARES = ["accuracy", "hit_precision", "hit_recall"]
 
 
 def confusion_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

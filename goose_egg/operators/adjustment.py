@@ -9,7 +9,7 @@ from goose_egg.session import materialize
 
 PASSES = 10
 
-_PASSES_PER_CHECKPOINT = 2
+_PASSES_PER_CHECKPOINT = 5
 _NEGLIGIBLE_RATE = 1e-6
 
 

@@ -24,6 +24,8 @@ from goose_egg.session import materialize
 
 # Groups with more rows than this are cut into slices.
 MAX_GROUP_ROWS = 50_000
+# The names of up to this many large groups are broadcast. With more of them, all groups are sliced.
+MAX_LISTED_GROUPS = 10_000
 
 _SLICE = "_slice"
 _POSITION = "_position"
@@ -61,13 +63,18 @@ class GroupWindow:
 
 
 class _SlicedWindow(GroupWindow):
-    """The same calculations for rows that :func:`_slice` has cut up."""
+    """The same calculations for rows that :func:`_slice` has cut up.
 
-    def __init__(self, groups: Sequence[str], bucket_rows: int):
+    There is one summary row per slice plus at most one per group, so with ``few_groups`` the
+    summaries are small enough to broadcast.
+    """
+
+    def __init__(self, groups: Sequence[str], bucket_rows: int, few_groups: bool = True):
         super().__init__([_SLICE, *groups], [_POSITION])
         self._groups = list(groups)
         self._slice_key = [_SLICE, *groups]
         self._bucket_rows = bucket_rows
+        self._few_groups = few_groups
         # Runs over one summary row per slice, so it is as small as the number of partitions.
         self._across_slices = Window.partitionBy(*groups).orderBy(_SLICE)
 
@@ -77,7 +84,7 @@ class _SlicedWindow(GroupWindow):
         offsets = F.struct(*(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in amounts))
         within = super().running_sums(_one_task_per_slice(rows), **amounts)
         return (
-            within.join(totals.select(*self._slice_key, offsets.alias("_carried")), self._slice_key, "left")
+            self._carry(within, totals.select(*self._slice_key, offsets.alias("_carried")))
             .withColumns({name: F.col(name) + F.col("_carried")[name] for name in amounts})
             .drop("_carried")
         )
@@ -96,13 +103,16 @@ class _SlicedWindow(GroupWindow):
         edges = rows.groupBy(*self._slice_key).agg(at_edge(value, _POSITION).alias("_carried"))
         carried = edges.withColumn("_carried", F.lag("_carried", rows_back).over(self._across_slices))
         within = super()._neighbour(_one_task_per_slice(rows), value, name, rows_back)
+        at_cut = F.lag(_POSITION, rows_back).over(self._window).isNull()
         return (
-            within.withColumn("_at_cut", F.lag(_POSITION, rows_back).over(self._window).isNull())
-            .join(carried, self._slice_key, "left")
+            self._carry(within.withColumn("_at_cut", at_cut), carried)
             .withColumn(name, F.when(F.col("_at_cut"), F.col("_carried")).otherwise(F.col(name)))
             .drop("_at_cut", "_carried")
         )
 
+    def _carry(self, rows: DataFrame, summaries: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(summaries) if self._few_groups else summaries, self._slice_key, "left")
+
 
 Calculation = Callable[[DataFrame, GroupWindow], DataFrame]
 
@@ -127,12 +137,20 @@ def over_groups(
     only the larger ones pay for slicing.
     """
     groups, window = list(groups), GroupWindow(groups, order_by)
-    large = materialize(rows.groupBy(*groups).count().where(F.col("count") > max_rows).select(*groups))
-    if large.isEmpty():
+
+    def in_slices(part: DataFrame, few_groups: bool) -> DataFrame:
+        sliced = _slice(part, [*groups, *order_by])
+        return calculate(sliced, _SlicedWindow(groups, max_rows, few_groups)).drop(_SLICE, _POSITION)
+
+    large = rows.groupBy(*groups).count().where(F.col("count") > max_rows).select(*groups)
+    listed = large.limit(MAX_LISTED_GROUPS + 1).collect()
+    if not listed:
         return calculate(rows, window)
-    sliced = _slice(rows.join(large, groups, "left_semi"), [*groups, *order_by])
-    in_large_groups = calculate(sliced, _SlicedWindow(groups, max_rows)).drop(_SLICE, _POSITION)
-    return calculate(rows.join(large, groups, "left_anti"), window).unionByName(in_large_groups)
+    if len(listed) > MAX_LISTED_GROUPS:
+        return in_slices(rows, few_groups=False)
+    names = F.broadcast(rows.sparkSession.createDataFrame(listed, large.schema))
+    in_small_groups = calculate(rows.join(names, groups, "left_anti"), window)
+    return in_small_groups.unionByName(in_slices(rows.join(names, groups, "left_semi"), few_groups=True))
 
 
 def numbering(name: str) -> Calculation:

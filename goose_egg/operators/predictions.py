@@ -14,7 +14,7 @@ from goose_egg.operators.columns import project
 from goose_egg.operators.games import team_games
 from goose_egg.operators.rates import team_rates
 from goose_egg.schemas import GAME_KEY
-from goose_egg.session import materialize
+from goose_egg.session import lookup_table
 
 # The rate of a team about which nothing is known.
 DEFAULT_RATE = 50.0
@@ -58,14 +58,14 @@ def predict_live(games: DataFrame, *, completed_only: bool = False) -> DataFrame
 
     Each outcome feeds its own prediction; see :func:`predict_point_in_time` for a fair test.
     """
-    rates = materialize(team_rates(games, completed_only=completed_only))
+    rates = lookup_table(team_rates(games, completed_only=completed_only))
     flagged = games if "scoreless" in games.columns else games.withColumn("scoreless", scoreless_flag())
     return with_forecast(flagged, rates)
 
 
 def predict_point_in_time(games: DataFrame) -> DataFrame:
     """One prediction per matchup from only the games completed on earlier days."""
-    prior = materialize(_prior_form(games))
+    prior = lookup_table(_prior_form(games))
     away = prior.selectExpr(
         "game_date", "team AS away_team", "games AS away_prior_games", "batting_rate AS away_batting_rate"
     )

@@ -21,15 +21,16 @@ def with_problems(games: DataFrame) -> DataFrame:
     - "score_below_innings": a side's score is less than the runs in its innings.
     - "same_team": a team plays itself.
     """
-    cells = F.array(*INNING_CELLS)
+    decoded = games.withColumns({f"{cell}_runs": inning_runs(cell) for cell in INNING_CELLS})
+    bad_cells = (f"({cell} != '{PENDING}' AND {cell}_runs IS NULL)" for cell in INNING_CELLS)
     checks = {
-        "bad_cell": F.exists(cells, lambda cell: (cell != PENDING) & inning_runs(cell).isNull()),
+        "bad_cell": F.expr(" OR ".join(bad_cells)),
         "graded_without_data": ~is_pending() & ~is_completed(),
         "score_below_innings": _score_below_innings("away") | _score_below_innings("home"),
         "same_team": F.col("away_team") == F.col("home_team"),
     }
-    found = F.array(*(F.when(check, problem) for problem, check in checks.items()))
-    return games.withColumn("problems", F.array_compact(found))
+    found = F.array(*(F.when(check, problem).otherwise("") for problem, check in checks.items()))
+    return decoded.select(*games.columns, F.array_remove(found, "").alias("problems"))
 
 
 def outcome_counts() -> list[Column]:
@@ -87,6 +88,4 @@ def distinct_estimates(games: DataFrame) -> DataFrame:
 
 
 def _score_below_innings(side: str) -> Column:
-    cells = F.array(*(f"{side}_{inning}" for inning in INNINGS))
-    runs = F.aggregate(cells, F.lit(0), lambda total, cell: total + F.coalesce(inning_runs(cell), F.lit(0)))
-    return F.col(f"{side}_score") < runs
+    return F.expr(f"{side}_score < " + " + ".join(f"coalesce({side}_{inning}_runs, 0)" for inning in INNINGS))

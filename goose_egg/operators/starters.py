@@ -7,9 +7,8 @@ from goose_egg.functions.arithmetic import rounded_percent
 from goose_egg.functions.starters import parse_pitcher, parse_pitcher_stats
 from goose_egg.operators.games import completed_games, per_side
 from goose_egg.operators.ordering import GroupWindow, numbering, over_groups
-from goose_egg.operators.skew import distinct_for_join, summarize_for_join
 from goose_egg.schemas import SIDES
-from goose_egg.session import materialize
+from goose_egg.session import lookup_table, materialize
 
 TEAM_DAY = ["team_code", "game_date"]
 PITCHER_COLUMNS = ["pitcher_name", "throws", "record", "era"]
@@ -75,7 +74,7 @@ def attach_starters(games: DataFrame, starters: DataFrame, team_codes: DataFrame
 
     A team's games of one day are taken in ``game_id`` order and matched to its starters by ``game_no``.
     """
-    assigned = materialize(_assign_starters(games, starters, team_codes))
+    assigned = lookup_table(_assign_starters(games, starters, team_codes))
     columns = games.columns
     for side in SIDES:
         own = assigned.toDF(f"{side}_team", "game_date", "game_id", f"{side}_pitcher", f"{side}_era")
@@ -112,8 +111,8 @@ def _assign_starters(games: DataFrame, starters: DataFrame, team_codes: DataFram
     team_day = ["team", "game_date"]
     # A team may go by several codes; the lowest one counts.
     starter = F.min_by(F.struct("pitcher_name", "era"), "team_code").alias("starter")
-    slots = materialize(summarize_for_join(starters.join(team_codes, "team_code"), [*team_day, "game_no"], starter))
+    slots = lookup_table(starters.join(team_codes, "team_code").groupBy(*team_day, "game_no").agg(starter))
     appearances = games.select(F.explode(F.array("away_team", "home_team")).alias("team"), "game_date", "game_id")
-    covered = materialize(appearances.join(distinct_for_join(slots, team_day), team_day, "left_semi").distinct())
+    covered = materialize(appearances.join(slots.select(*team_day), team_day, "left_semi").distinct())
     numbered = over_groups(covered, team_day, ["game_id"], numbering("game_no"))
     return numbered.join(slots, [*team_day, "game_no"]).select(*team_day, "game_id", "starter.*")

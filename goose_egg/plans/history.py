@@ -1,6 +1,7 @@
 """Jobs that build and update the stored game history.
 
 All of them can be repeated: a fetch replaces itself, and a write that stops halfway is never seen.
+A warehouse without a history starts from the games given as ``initial``, or else from nothing.
 """
 
 from datetime import date
@@ -25,20 +26,22 @@ def seed_history(warehouse: Warehouse, games: DataFrame) -> None:
         warehouse.history.replace(merge.as_history(games))
 
 
-def upsert_history(warehouse: Warehouse, fetched: DataFrame) -> DataFrame:
-    """Merge parsed fetches into the history and return it. An absent history counts as empty.
+def upsert_history(warehouse: Warehouse, fetched: DataFrame, initial: DataFrame | None = None) -> DataFrame:
+    """Merge parsed fetches into the history and return it.
 
     Only the periods that ``fetched`` touches are read and rewritten, so an empty batch writes nothing.
     """
     history, batch = warehouse.history, merge.as_history(fetched)
-    history.create_like(batch)
-    history.update(history.parts_of(batch), lambda stored: merge.upsert_games(stored, batch))
+    first_rows = batch.limit(0) if initial is None else merge.as_history(initial)
+    history.update(history.parts_of(batch), lambda stored: merge.upsert_games(stored, batch), first_rows)
     return history.read()
 
 
-def update_history(warehouse: Warehouse, scoreboards: DataFrame, pages: DataFrame) -> DataFrame:
+def update_history(
+    warehouse: Warehouse, scoreboards: DataFrame, pages: DataFrame, initial: DataFrame | None = None
+) -> DataFrame:
     """Parse the landed daily fetches, quarantine what is unusable and merge the rest into the history."""
-    return _merge_landed(warehouse, ingest.daily_scoreboards(scoreboards), pages)
+    return upsert_history(warehouse, _parse_landed(warehouse, ingest.daily_scoreboards(scoreboards), pages), initial)
 
 
 def backfill_history(
@@ -48,7 +51,8 @@ def backfill_history(
 
     Ranges may overlap and be loaded in any order.
     """
-    return _merge_landed(warehouse, ingest.scoreboards_between(scoreboards, start, end), pages)
+    in_range = ingest.scoreboards_between(scoreboards, start, end)
+    return upsert_history(warehouse, _parse_landed(warehouse, in_range, pages))
 
 
 def ingest_boxscores(warehouse: Warehouse, scoreboards: DataFrame, pages: DataFrame) -> DataFrame:
@@ -85,10 +89,10 @@ def validate_history(warehouse: Warehouse, games: DataFrame) -> DataFrame:
     return quarantined
 
 
-def _merge_landed(warehouse: Warehouse, scoreboards: DataFrame, pages: DataFrame) -> DataFrame:
+def _parse_landed(warehouse: Warehouse, scoreboards: DataFrame, pages: DataFrame) -> DataFrame:
     matched = materialize(ingest.match_pages(scoreboards, _pages_around(scoreboards, pages)))
     quarantine_rejects(warehouse, scoreboards, matched)
-    return upsert_history(warehouse, ingest.accepted_games(matched))
+    return ingest.accepted_games(matched)
 
 
 def _pages_around(scoreboards: DataFrame, pages: DataFrame) -> DataFrame:
@@ -103,5 +107,4 @@ def _store_fetches(table: DatedTable, scoreboards: DataFrame, rows: DataFrame) -
     def swap(stored: DataFrame) -> DataFrame:
         return rows.unionByName(stored.join(scoreboards.select("fetch_id"), "fetch_id", "left_anti"))
 
-    table.create_like(rows)
-    table.update(table.parts_of(scoreboards), swap)
+    table.update(table.parts_of(scoreboards), swap, rows.limit(0))

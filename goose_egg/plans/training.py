@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from goose_egg.functions.picks import pseudo_label
 from goose_egg.ml import metrics, splits
 from goose_egg.ml.classifiers import Classifier, fit_boosted, fit_forest, fit_logistic
-from goose_egg.ml.examples import Examples, condense, count_examples
+from goose_egg.ml.examples import Examples, NoExamplesError, condense, count_examples
 from goose_egg.operators import grading
 from goose_egg.operators.columns import require_columns
 from goose_egg.schemas import FEATURES
 from goose_egg.session import materialize, run_together
+from goose_egg.sources.tables import Table
 from goose_egg.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,6 +26,7 @@ Learner = Callable[[Examples], Classifier]
 TRAINING = "training"
 LEARNERS: dict[str, Learner] = {"logistic": fit_logistic, "forest": fit_forest, "boosted": fit_boosted}
 PSEUDO_LABEL_MODEL = "pseudo_label_logistic"
+PSEUDO_LABEL_LEARNER: Learner = partial(fit_logistic, max_iterations=100)
 
 
 def store_training_set(warehouse: Warehouse) -> DataFrame:
@@ -33,42 +35,68 @@ def store_training_set(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(TRAINING).replace(examples)
 
 
+def with_pseudo_labels(predictions: DataFrame) -> DataFrame:
+    """Predictions as examples whose label is only "probability 50 or more".
+
+    The label follows from a feature, so metrics on it show the fit and say nothing about forecast skill.
+    """
+    return require_columns(predictions, FEATURES).withColumn("label", pseudo_label(F.col("probability")))
+
+
 def train_model(
     warehouse: Warehouse, name: str, learner: Learner, examples: DataFrame, features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """Fit on four fifths of ``examples`` and return all of them with ``subset``, ``score`` and ``prediction``.
 
-    The model is saved under ``name``, and its hold-out metrics go to the table ``<name>_metrics``.
+    The model is saved and measured as by :func:`fit_on_split`. Without training rows nothing is
+    saved, and every score is a half.
     """
     split = materialize(splits.split_train_test(require_columns(examples, features)))
-    training = condense(split.where(~splits.in_test()), features)
-    if not training.games:
+    try:
+        return fit_on_split(warehouse, {name: learner}, split, features)[name].score(split)
+    except NoExamplesError:
         log.warning("Model %s was not fitted: there are no training rows", name)
         return split.withColumns({"score": F.lit(0.5), "prediction": F.lit(0)})
-    classifier = learner(training)
-    _save_and_measure(warehouse, name, classifier, split.where(splits.in_test()))
-    return classifier.score(split)
 
 
-def train_on_pseudo_labels(warehouse: Warehouse, predictions: DataFrame) -> DataFrame:
-    """:func:`train_model` for a logistic model whose label is only "probability 50 or more".
+def fit_on_split(
+    warehouse: Warehouse, learners: Mapping[str, Learner], split: DataFrame, features: Sequence[str] = FEATURES
+) -> dict[str, Classifier]:
+    """Fit each learner on the "train" rows of ``split``, which is read once for all of them.
 
-    The label follows from a feature, so the metrics show the fit and say nothing about forecast skill.
+    Each model is saved under its name. Its confusion counts, accuracy, precision and recall on the
+    "test" rows go to the table ``<name>_metrics``.
     """
-    examples = require_columns(predictions, FEATURES).withColumn("label", pseudo_label(F.col("probability")))
-    return train_model(warehouse, PSEUDO_LABEL_MODEL, partial(fit_logistic, max_iterations=100), examples)
+    counts = count_examples(split, features, by=["subset"])
+    training = Examples.of(counts.where(~splits.in_test()), features)
 
+    def fit(name: str) -> Classifier:
+        classifier = learners[name](training)
+        measured = metrics.binary_metrics(classifier.score_each(counts.where(splits.in_test())))
+        report = measured.select(
+            F.lit(name).alias("model_name"),
+            (F.col("row_count") + training.games).alias("games"),
+            F.col("row_count").alias("test_rows"),
+            *metrics.CELLS,
+            *metrics.SHARES,
+        )
+        steps = [partial(classifier.save, warehouse.model(name)), partial(metrics_table(warehouse, name).replace, report)]
+        run_together(warehouse.spark, steps)
+        log.info("Fitted model %s on %d games", name, training.games)
+        return classifier
 
-def compare_models(warehouse: Warehouse, learners: Mapping[str, Learner] = LEARNERS) -> DataFrame:
-    """Fit and save every learner on one split of the stored training table; one row of metrics each."""
-    counts = count_examples(splits.split_train_test(warehouse.table(TRAINING).read()), by=["subset"])
-    training = condense(counts.where(~splits.in_test()))
+    return dict(zip(learners, run_together(warehouse.spark, [partial(fit, name) for name in learners])))
 
-    def fit_and_measure(name: str) -> DataFrame:
-        return _save_and_measure(warehouse, name, learners[name](training), counts.where(splits.in_test()))
 
-    measured = run_together(warehouse.spark, [partial(fit_and_measure, name) for name in learners])
-    return reduce(DataFrame.unionByName, measured).withColumn("games", F.col("test_rows") + training.games)
+def metrics_table(warehouse: Warehouse, name: str) -> Table:
+    """The hold-out metrics of a saved model."""
+    return warehouse.table(f"{name}_metrics")
+
+
+def compare_models(warehouse: Warehouse, learners: Mapping[str, Learner] = LEARNERS) -> DataFrame:
+    """Fit and save every learner on one split of the stored training table; one row of metrics each."""
+    fit_on_split(warehouse, learners, splits.split_train_test(warehouse.table(TRAINING).read()))
+    return reduce(DataFrame.unionByName, (metrics_table(warehouse, name).read() for name in learners))
 
 
 def walk_forward(examples: DataFrame, learner: Learner = fit_logistic) -> DataFrame:
@@ -100,7 +128,7 @@ def cross_validate_forest(
 
     def measure(depth: int, fold: int) -> DataFrame:
         forest = fit_forest(training[fold], trees, depth)
-        held_out = metrics.binary_metrics(forest.score(counts.where(F.col("fold") == fold)))
+        held_out = metrics.binary_metrics(forest.score_each(counts.where(F.col("fold") == fold)))
         return materialize(held_out.selectExpr(f"{depth} AS max_depth", f"{fold} AS fold", "row_count AS test_rows", "accuracy"))
 
     trials = [partial(measure, depth, fold) for depth in sorted(depths, reverse=True) for fold in training]
@@ -118,18 +146,6 @@ def logistic_coefficients(examples: DataFrame) -> DataFrame:
     return metrics.logistic_objective(fit_logistic(everything), everything)
 
 
-def _save_and_measure(warehouse: Warehouse, name: str, classifier: Classifier, held_out: DataFrame) -> DataFrame:
-    measured = metrics.binary_metrics(classifier.score(held_out)).withColumnRenamed("row_count", "test_rows")
-    _, stored = run_together(
-        warehouse.spark,
-        [
-            lambda: classifier.save(warehouse.model(name)),
-            lambda: warehouse.table(f"{name}_metrics").replace(measured.select(F.lit(name).alias("model_name"), "*")),
-        ],
-    )
-    return stored
-
-
 def _choose_depth(trials: DataFrame) -> DataFrame:
     # Folds are summed in a fixed order so that equal accuracies give exactly equal means.
     folds = Window.partitionBy("max_depth").orderBy("fold").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

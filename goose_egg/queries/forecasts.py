@@ -15,16 +15,15 @@ from goose_egg.sources.warehouse import Warehouse
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored results after a whole daily refresh from landed scoreboards and pages."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    history.seed_history(warehouse, inputs.read("boxscores"))
-    refresh.daily_refresh(warehouse, inputs.read("scoreboards"), inputs.read("boxscore_pages"), inputs.read("team_rates"))
+    scoreboards, pages = inputs.read("scoreboards"), inputs.read("boxscore_pages")
+    refresh.daily_refresh(warehouse, scoreboards, pages, inputs.read("team_rates"), initial=inputs.read("boxscores"))
     return warehouse.results.read().select(*grading.BOARD_COLUMNS)
 
 
 def refresh_with_new_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each matchup's prediction and record after a refresh that rebuilds the team rates."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    history.seed_history(warehouse, inputs.read("boxscores"))
-    refresh.refresh_from_updates(warehouse, inputs.read("boxscore_updates"))
+    refresh.refresh_from_updates(warehouse, inputs.read("boxscore_updates"), initial=inputs.read("boxscores"))
     record = [F.count("*").alias("graded_games"), F.count_if(F.col("result") == HIT).alias("hits")]
     graded = warehouse.results.read().groupBy(*GAME_KEY).agg(*record)
     return warehouse.predictions.read().join(graded, GAME_KEY, "left").fillna(0, ["graded_games", "hits"])

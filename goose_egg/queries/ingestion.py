@@ -45,9 +45,8 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after merging the landed daily fetches into it."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    history.seed_history(warehouse, inputs.read("boxscores"))
-    return history.update_history(warehouse, inputs.read("scoreboards"), inputs.read("boxscore_pages")).drop("fetch_id")
+    scoreboards, pages, games = map(Inputs(spark, data_dir).read, ["scoreboards", "boxscore_pages", "boxscores"])
+    return history.update_history(Warehouse.scratch(spark), scoreboards, pages, initial=games).drop("fetch_id")
 
 
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from goose_egg.ml import splits
-from goose_egg.ml.classifiers import Classifier, fit_logistic
-from goose_egg.ml.metrics import CELLS
+from goose_egg.ml.classifiers import Classifier, fit_forest, fit_logistic
 from goose_egg.operators import board, grading, predictions
 from goose_egg.operators.games import completed_games
 from goose_egg.plans import training
@@ -12,6 +11,7 @@ from goose_egg.queries.dashboard import outcome_board
 from goose_egg.queries.forecasts import graded_warehouse, results
 from goose_egg.queries.pitchers import first_innings_with_starters
 from goose_egg.schemas import FEATURES, FORECAST, GAME_KEY
+from goose_egg.session import materialize
 from goose_egg.sources.inputs import Inputs
 from goose_egg.sources.warehouse import Warehouse
 
@@ -31,22 +31,23 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every graded game scored by a logistic regression fitted on the training games."""
-    return _train(Warehouse.scratch(spark), "logistic", data_dir)
+    return _train(spark, data_dir, "logistic")
 
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every graded game scored by a random forest fitted on the training games."""
-    return _train(Warehouse.scratch(spark), "forest", data_dir)
+    return _train(spark, data_dir, "forest")
 
 
 def train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every graded game scored by gradient-boosted trees fitted on the training games."""
-    return _train(Warehouse.scratch(spark), "boosted", data_dir)
+    return _train(spark, data_dir, "boosted")
 
 
 def train_pseudo_label_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every matchup scored by a logistic regression that learns "probability 50 or more"."""
-    return _train_on_pseudo_labels(Warehouse.scratch(spark), data_dir)
+    name, learner = training.PSEUDO_LABEL_MODEL, training.PSEUDO_LABEL_LEARNER
+    return training.train_model(Warehouse.scratch(spark), name, learner, _pseudo_examples(spark, data_dir))
 
 
 def train_with_starters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,16 +56,15 @@ def train_with_starters(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = predictions.with_forecast(games, Inputs(spark, data_dir).read("team_rates")).selectExpr(
         "game_id", *GAME_KEY, *FORECAST, *_STARTER_FEATURES, "scoreless AS label"
     )
-    return training.train_model(Warehouse.scratch(spark), "with_starters", fit_logistic, examples, [*FEATURES, *_STARTER_FEATURES])
+    features = [*FEATURES, *_STARTER_FEATURES]
+    return training.train_model(Warehouse.scratch(spark), "with_starters", fit_logistic, examples, features)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out metrics of a logistic, a forest and a boosted model on one split."""
     warehouse = Warehouse.scratch(spark)
     warehouse.table(training.TRAINING).replace(_examples(spark, data_dir))
-    return training.compare_models(warehouse).select(
-        "model_name", "games", "test_rows", *CELLS, "accuracy", "hit_precision", "hit_recall"
-    )
+    return training.compare_models(warehouse)
 
 
 def cross_validate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,19 +95,16 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrained_pick_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pick board from a forest that is fitted, saved and then loaded again."""
-    warehouse = Warehouse.scratch(spark)
-    _train(warehouse, "forest", data_dir)
-    picked = board.pick_board(outcome_board(spark, data_dir), Classifier.load(warehouse.model("forest")).score)
-    return picked.select(
+    forest = _saved_and_loaded("forest", fit_forest, _examples(spark, data_dir))
+    return board.pick_board(materialize(outcome_board(spark, data_dir)), forest.score).select(
         *grading.BOARD_COLUMNS, "score", "tier", "tier_label", "prediction", "model_pick", "confidence", "model_correct"
     )
 
 
 def logistic_model_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every graded game with the pick of the saved pseudo-label model next to its outcome."""
-    warehouse = Warehouse.scratch(spark)
-    _train_on_pseudo_labels(warehouse, data_dir)
-    saved = Classifier.load(warehouse.model(training.PSEUDO_LABEL_MODEL))
+    name, learner = training.PSEUDO_LABEL_MODEL, training.PSEUDO_LABEL_LEARNER
+    saved = _saved_and_loaded(name, learner, _pseudo_examples(spark, data_dir))
     return board.model_board(results(spark, data_dir), saved.score).select(
         "game_id", *GAME_KEY, *FORECAST, "prediction", "model_pick", "actual_runs", "result"
     )
@@ -117,12 +114,18 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return grading.label_results(results(spark, data_dir))
 
 
-def _train(warehouse: Warehouse, name: str, data_dir: str) -> DataFrame:
-    examples = _examples(warehouse.spark, data_dir).select("game_id", *GAME_KEY, *FORECAST, "label")
-    return training.train_model(warehouse, name, training.LEARNERS[name], examples)
+def _pseudo_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    matchups = predictions.predict_snapshot(inputs.read("boxscores"), inputs.read("team_rates"))
+    return training.with_pseudo_labels(matchups)
 
 
-def _train_on_pseudo_labels(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    inputs = Inputs(warehouse.spark, data_dir)
-    matchups = predictions.predict_snapshot(inputs.read("boxscores"), inputs.read("team_rates"))
-    return training.train_on_pseudo_labels(warehouse, matchups)
+def _train(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    examples = _examples(spark, data_dir).select("game_id", *GAME_KEY, *FORECAST, "label")
+    return training.train_model(Warehouse.scratch(spark), name, training.LEARNERS[name], examples)
+
+
+def _saved_and_loaded(name: str, learner: training.Learner, examples: DataFrame) -> Classifier:
+    warehouse = Warehouse.scratch(examples.sparkSession)
+    training.fit_on_split(warehouse, {name: learner}, splits.split_train_test(examples))
+    return Classifier.load(warehouse.model(name))

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from goose_egg.ml.frozen import frozen_scorer
-from goose_egg.plans.history import seed_history
 from goose_egg.schemas import FIRST_INNING, GAME_COLUMNS, GAME_KEY
 from goose_egg.sources.inputs import Inputs
 from goose_egg.sources.warehouse import Warehouse
@@ -65,6 +64,6 @@ def stream_fetch_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def _follow(spark: SparkSession, data_dir: str, columns: Sequence[str], *views: history.View) -> Warehouse:
     """Run the history stream in a new warehouse whose history has only the ``columns`` that the views need."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    seed_history(warehouse, inputs.read("boxscores").select(*columns))
-    history.follow_history(warehouse, inputs.stream("boxscore_updates").select("fetch_id", *columns), views)
+    updates = inputs.stream("boxscore_updates").select("fetch_id", *columns)
+    history.follow_history(warehouse, updates, views, initial=inputs.read("boxscores").select(*columns))
     return warehouse

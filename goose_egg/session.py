@@ -1,4 +1,4 @@
-"""The Spark session, its shared scratch space and two helpers for running work on it."""
+"""The Spark session, its shared scratch space and a few helpers for running work on it."""
 
 import atexit
 import shutil
@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -63,6 +65,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for the smaller side of a join.
+
+    It is written as Parquet, so Spark knows its true size when it plans the join. It broadcasts a
+    table below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles a larger one, splitting hot keys.
+    """
+    folder = scratch_folder(rows.sparkSession, "lookup")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 4) -> list[T]:
     """Submit independent steps side by side and return their results in the order given."""
     with ThreadPoolExecutor(at_once) as pool:

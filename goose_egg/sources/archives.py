@@ -91,7 +91,7 @@ def _identity(files: DataFrame) -> list[str]:
 
 
 def _split_files(files: DataFrame) -> DataFrame:
-    lines = files.select(*_identity(files), csv_lines("csv_text").alias("lines"))
+    lines = files.select(*_identity(files), csv_lines(F.col("csv_text")).alias("lines"))
     return lines.withColumn("header", csv_fields(F.get("lines", 0)))
 
 

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -22,10 +22,9 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of one file."""
-    system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen()
+def scan_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a plain scan, which Spark knows from listing them."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

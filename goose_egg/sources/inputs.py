@@ -14,7 +14,6 @@ model_leaves        frozen tree models, one row per leaf
 """
 
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,8 +69,5 @@ class Inputs:
     def _fill_cores(self, rows: DataFrame, scan: DataFrame) -> DataFrame:
         """Spread a table that is too small to be scanned in parallel. A large one is never shuffled."""
         cores = self.spark.sparkContext.defaultParallelism
-        paths = scan.inputFiles()
-        if len(paths) >= cores:
-            return rows
-        size = sum(files.size_in_bytes(self.spark, unquote(path)) for path in paths)
-        return rows.repartition(cores, rows.columns[0]) if size < cores * _SMALLEST_SPLIT_BYTES else rows
+        is_small = files.scan_bytes(scan) < cores * _SMALLEST_SPLIT_BYTES
+        return rows.repartition(cores, rows.columns[0]) if is_small else rows

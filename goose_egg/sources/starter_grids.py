@@ -22,7 +22,7 @@ def grid_blocks(grids: DataFrame) -> DataFrame:
     headers = csv_fields(F.get("lines", 0))
     dates = F.transform(headers, lambda header, at: F.when(at > 0, parse_header_date(header, F.year("received_at"))))
     blocks = (
-        grids.select(*grid, csv_lines("csv_text").alias("lines"))
+        grids.select(*grid, csv_lines(F.col("csv_text")).alias("lines"))
         .withColumn("dates", dates)
         .select(*grid, "dates", F.posexplode(_complete_blocks(F.col("lines"))).alias("block_at", "block"))
         .withColumn("block", F.transform("block", csv_fields))

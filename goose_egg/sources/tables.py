@@ -1,6 +1,7 @@
 """Stored Parquet tables that survive a stop in the middle of a write."""
 
 from collections.abc import Callable, Collection, Sequence
+from datetime import date
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,14 +98,23 @@ class DatedTable(Table):
         self._write(previous, previous.parts, rows)
         return self.read()
 
-    def update(self, parts: Collection[str], change: Change, batch: MicroBatch | None = None) -> None:
+    def update(
+        self, parts: Collection[str], change: Change, initial: DataFrame | None = None, batch: MicroBatch | None = None
+    ) -> None:
         """Replace the rows of ``parts`` by ``change(those rows)``, which must stay within these parts.
 
-        Nothing is written if there are no parts, or if the table has already taken ``batch``.
+        A table that does not exist yet starts from the rows ``initial``. One that does is not
+        written if there are no parts, or if it has already taken ``batch``.
         """
-        previous = self._published()
-        if parts and not (batch and self._has_taken(previous, batch)):
-            self._write(previous, parts, change(self._read(previous, parts)), **_progress(previous, batch))
+        previous = self._published() if initial is None else self.current()
+        if not previous.number:
+            touched = self.period_start().isin([date.fromisoformat(part) for part in parts])
+            rows = initial.where(~touched).unionByName(change(initial.where(touched)))
+        elif parts and not (batch and self._has_taken(previous, batch)):
+            rows = change(self._read(previous, parts))
+        else:
+            return
+        self._write(previous, parts, rows, **_progress(previous, batch))
 
     def derive_from(self, source: "DatedTable", compute: Change) -> None:
         """Keep this table equal to ``compute(source)``, redoing only the periods that changed there.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goose_egg.operators import grading, merge, rates, records
+from goose_egg.plans.history import seed_history
 from goose_egg.sources.tables import MicroBatch
 from goose_egg.sources.warehouse import Warehouse
 from goose_egg.streaming.runner import no_rows_like, run_stream
@@ -22,30 +23,36 @@ DAILY_RECORD = "daily_record"
 
 
 def follow_history(
-    warehouse: Warehouse, updates: DataFrame, views: Sequence[View] = (), every: str | None = None
+    warehouse: Warehouse,
+    updates: DataFrame,
+    views: Sequence[View] = (),
+    initial: DataFrame | None = None,
+    every: str | None = None,
 ) -> None:
     """Merge a stream of fetches into the history, and bring each view up to date after every batch.
 
     For each game key, the rows of the highest fetch seen replace all others, in whatever order and
-    batches they arrive.
+    batches they arrive. A warehouse without a history starts from the games in ``initial``.
     """
     history = warehouse.history
-    history.create_like(merge.as_history(no_rows_like(warehouse, updates)))
+    initial = no_rows_like(warehouse, updates) if initial is None else initial
+    first_rows = merge.as_history(initial)
 
-    def refresh_views() -> None:
+    def catch_up() -> None:
+        seed_history(warehouse, initial)
         for view in views:
             view(warehouse)
 
     def handle(arrivals: DataFrame, batch: MicroBatch) -> None:
         games = merge.as_history(arrivals)
-        history.update(history.parts_of(games), lambda stored: merge.extend_games(stored, games), batch)
-        refresh_views()
+        history.update(history.parts_of(games), lambda stored: merge.extend_games(stored, games), first_rows, batch)
+        catch_up()
 
+    # The tables must be complete even if no batch ever comes.
     if every:
-        refresh_views()
+        catch_up()
     run_stream(warehouse, "history", updates, handle, every=every)
-    # The views must match the history even if no batch came.
-    refresh_views()
+    catch_up()
 
 
 def team_rates_view(warehouse: Warehouse) -> None:

@@ -38,7 +38,7 @@ def follow_pages(warehouse: Warehouse, scoreboards: DataFrame, pages: DataFrame,
         latest.update(
             latest.parts_of(matched),
             lambda stored: ingest.latest_pages(stored.unionByName(matched), ["fetch_id", "event_no"]),
-            batch,
+            batch=batch,
         )
         games.derive_from(latest, ingest.accepted_games)
 
@@ -55,7 +55,11 @@ def follow_grids(warehouse: Warehouse, grids: DataFrame, every: str | None = Non
 
     def handle(arrivals: DataFrame, batch: MicroBatch) -> None:
         arrivals = materialize(arrivals)
-        newest.update(newest.parts_of(arrivals), lambda stored: starters.newest_projections(stored.unionByName(arrivals)), batch)
+        newest.update(
+            newest.parts_of(arrivals),
+            lambda stored: starters.newest_projections(stored.unionByName(arrivals)),
+            batch=batch,
+        )
         current.derive_from(newest, starters.number_starters)
 
     run_stream(warehouse, "grids", projected, handle, every=every)

@@ -93,7 +93,7 @@ def test_metrics_of_hand_counted_predictions(spark):
 @pytest.mark.parametrize("name", SMALL_LEARNERS)
 def test_a_model_learns_a_rule_and_predicts_the_same_once_loaded(warehouse, examples, name):
     scored = training.train_model(warehouse, name, SMALL_LEARNERS[name], examples)
-    assert warehouse.table(f"{name}_metrics").read().first().accuracy > 0.95
+    assert training.metrics_table(warehouse, name).read().first().accuracy > 0.95
     assert_same_rows(Classifier.load(warehouse.model(name)).score(scored.drop("score", "prediction")), scored)
 
 
@@ -119,9 +119,9 @@ def test_a_boosted_leaf_holds_at_least_twenty_games(spark):
     assert (leaves(19), leaves(20)) == (1, 3)
 
 
-def test_training_names_the_first_absent_feature(warehouse, examples):
+def test_training_names_the_first_absent_feature(examples):
     with pytest.raises(ValueError, match="away_batting_rate"):
-        training.train_on_pseudo_labels(warehouse, examples.drop("away_batting_rate", "home_pitching_rate"))
+        training.with_pseudo_labels(examples.drop("away_batting_rate", "home_pitching_rate"))
 
 
 def test_nothing_is_saved_without_training_rows(warehouse, examples):

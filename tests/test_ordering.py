@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from goose_egg.operators import ordering
 from goose_egg.operators.ordering import GroupWindow, first_rows, last_rows, numbering, over_groups, over_table
 from tests.support import assert_same_rows, tuples
 
@@ -44,6 +45,12 @@ def test_whole_table(rows, calculate):
     assert_same_rows(over_table(rows, ["day", "team"], calculate, max_rows=10), expected)
 
 
+def test_too_many_large_groups_to_list(rows, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_LISTED_GROUPS", 1)
+    expected = everything(rows, GroupWindow(["team"], ["day"]))
+    assert_same_rows(over_groups(rows, ["team"], ["day"], everything, max_rows=3), expected)
+
+
 def test_copies_of_one_row_are_spread_over_tasks(rows):
     numbered = over_groups(rows, ["team"], ["day"], numbering("n"), max_rows=40).withColumn("task", F.spark_partition_id())
     tasks = {row.task for row in numbered.collect() if (row.team, row.day) == ("a", 30)}

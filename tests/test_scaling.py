@@ -59,8 +59,8 @@ def test_a_hot_key_is_split_in_joins(skewed, job):
 
 def test_no_task_sees_a_large_share_of_the_trend(skewed):
     trend = trends.win_trend(grading.game_outcomes(skewed))
-    single_task_inputs = re.findall(r"Exchange SinglePartition.*\n\W*(?:\(\d+\) )?(\w+)", executed_plan(trend))
-    assert set(single_task_inputs) <= {"HashAggregate"}
+    single_task_inputs = re.findall(r"Exchange SinglePartition.*\n[\W\d]*(\w+)", executed_plan(trend))
+    assert set(single_task_inputs) == {"HashAggregate"}
 
 
 def test_many_copies_are_generated_by_many_tasks(spark):
@@ -70,7 +70,9 @@ def test_many_copies_are_generated_by_many_tasks(spark):
     assert len({row.task for row in copies if row.name == "hot"}) > 1
 
 
-def test_ties_do_not_pile_up_in_a_sort(skewed):
+def test_ties_do_not_pile_up_in_a_sort(skewed, configure):
+    # These few rows compress so well that Spark would merge their partitions again.
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = sort_evenly(skewed.select("game_date"), ["game_date"]).withColumn("task", F.spark_partition_id()).collect()
     assert [row.game_date for row in rows] == sorted(row.game_date for row in rows)
     assert len({row.task for row in rows if row.game_date == rows[0].game_date}) > 1
