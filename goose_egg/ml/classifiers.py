@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from goose_egg.ml.examples import Examples
 from goose_egg.ml.splits import SEED
 from goose_egg.operators.columns import require_columns
-from goose_egg.operators.skew import shuffle_partitions
-from goose_egg.session import lookup_table
+from goose_egg.operators.skew import join_lookup
+from goose_egg.session import lookup_table, shuffle_partitions
 from goose_egg.sources.versions import VersionedFolder
 
 # "probability" is one of our features, so Spark ML has to use another name for its own.
@@ -67,8 +67,9 @@ class Classifier:
         require_columns(rows, features)
         if isinstance(self.model, LogisticRegressionModel):
             return self.score_each(rows)
-        scores = lookup_table(self.score_each(rows.select(*features).distinct().repartition(shuffle_partitions(rows))))
-        return rows.join(scores, features, "left").select(*rows.columns, "score", "prediction")
+        distinct = rows.select(*features).distinct().repartition(shuffle_partitions(rows.sparkSession))
+        scores = lookup_table(self.score_each(distinct))
+        return join_lookup(rows, scores, features).select(*rows.columns, "score", "prediction")
 
     def score_each(self, rows: DataFrame) -> DataFrame:
         """:meth:`score` without a shuffle, for rows that seldom share their features."""

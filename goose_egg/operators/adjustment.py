@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goose_egg.operators.games import team_innings
-from goose_egg.operators.skew import summarize_for_join
 from goose_egg.session import materialize
 
 PASSES = 10
@@ -51,7 +50,10 @@ def _refit_effects(meetings: DataFrame, role: str, opponents: DataFrame) -> Data
 def _fit_effects(meetings: DataFrame, role: str) -> DataFrame:
     """Each team's mean surplus in ``role`` once the ``effect`` of each opponent is taken out."""
     effect = F.expr("sum(surplus - innings * effect) / sum(innings) AS effect")
-    return summarize_for_join(meetings, [role], F.expr("sum(innings) AS games"), effect)
+    # Adaptive execution splits a club that meets everyone only if both sides of the next join come
+    # straight from a shuffle. Grouping by a struct keeps that join from reusing this one.
+    fitted = meetings.groupBy(F.struct(role).alias("team")).agg(F.expr("sum(innings) AS games"), effect)
+    return fitted.select("team.*", "games", "effect")
 
 
 def _snap_to_zero(rate: Column) -> Column:

@@ -17,7 +17,7 @@ QUANTILE_PCTS = (5, 25, 50, 75, 95)
 
 def forecast_outcomes(games: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Completed games with their forecast and ``scoreless`` flag, the input of the reports below."""
-    return with_forecast(completed_games(games).select(*GAME_KEY, "scoreless"), snapshot)
+    return with_forecast(completed_games(games).select(*GAME_KEY, "scoreless"), snapshot, games)
 
 
 def tier_calibration(outcomes: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from goose_egg.functions.innings import first_inning_runs, is_completed, is_pend
 from goose_egg.operators.merge import untouched_history
 from goose_egg.operators.ordering import GroupWindow, over_groups
 from goose_egg.operators.quality import OUTCOME_COUNTS, outcome_counts, with_misses
-from goose_egg.operators.skew import distinct_for_join
+from goose_egg.operators.skew import distinct_in_stream, join_lookup
 from goose_egg.schemas import GAME_KEY
 from goose_egg.session import materialize
 
@@ -84,7 +84,7 @@ def late_corrections(history: DataFrame, updates: DataFrame) -> DataFrame:
     runs = known_runs().alias("runs")
     fetched = updates.select(*game, runs, "fetch_id", "fetched_at")
     # A game's stored rows have no fetch id, which makes them its first sighting.
-    stored = history.select(*game, runs).join(distinct_for_join(updates, game), game, "left_semi")
+    stored = join_lookup(history.select(*game, runs), updates.select(*game).distinct(), game, "left_semi")
     sightings = (
         fetched.unionByName(stored, allowMissingColumns=True)
         .where(F.col("runs").isNotNull())
@@ -152,11 +152,11 @@ def game_settlement(updates: DataFrame) -> DataFrame:
     """Per game: when the feed first showed it, when its first inning was known, and whether that was undone.
 
     Works on a stream as well as on a table. Streams cannot count distinct values, so each fetch of
-    a game is passed once through ``dropDuplicates`` and counted; a game's state has a fixed size.
+    a game is let through once and counted; a game's state has a fixed size.
     """
     fetch_id, fetched_at, settled = F.col("fetch_id"), F.col("fetched_at"), F.col("settled")
     rows = updates.select("game_id", fetch_id, fetched_at, is_completed().alias("settled"), is_pending().alias("pending"))
-    fetches = updates.select("game_id", fetch_id).dropDuplicates().withColumn("new_fetch", F.lit(True))
+    fetches = distinct_in_stream(updates.select("game_id", fetch_id)).withColumn("new_fetch", F.lit(True))
     settled_fetch_id = F.min(F.when(settled, fetch_id))
     return (
         rows.unionByName(fetches, allowMissingColumns=True)

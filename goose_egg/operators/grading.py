@@ -13,6 +13,7 @@ from goose_egg.functions.innings import (
 )
 from goose_egg.operators.games import drop_pending
 from goose_egg.operators.predictions import distinct_matchups, with_forecast
+from goose_egg.operators.skew import join_lookup
 from goose_egg.schemas import FEATURES, FIRST_INNING, FORECAST, GAME_KEY
 
 RESULT_COLUMNS = ["game_id", *GAME_KEY, *FORECAST, "away_1", "home_1", "actual_runs", "result"]
@@ -35,13 +36,12 @@ def grade_games(games: DataFrame, *, completed_only: bool = False) -> DataFrame:
 
 def grade_predictions(predictions: DataFrame, games: DataFrame, *, completed_only: bool = False) -> DataFrame:
     """Join one prediction per matchup to its graded games. A doubleheader gives two results."""
-    graded = grade_games(games, completed_only=completed_only)
-    return graded.join(predictions.select(*GAME_KEY, *FORECAST), GAME_KEY).select(*RESULT_COLUMNS)
+    return _with_prediction(grade_games(games, completed_only=completed_only), predictions).select(*RESULT_COLUMNS)
 
 
 def grade_snapshot(games: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The results of predicting from ``snapshot``, without the detour through a predictions table."""
-    return with_forecast(grade_games(games), snapshot).select(*RESULT_COLUMNS)
+    return with_forecast(grade_games(games), snapshot, games).select(*RESULT_COLUMNS)
 
 
 def confident_results(results: DataFrame, threshold: float = CONFIDENT_PROBABILITY) -> DataFrame:
@@ -52,13 +52,13 @@ def confident_results(results: DataFrame, threshold: float = CONFIDENT_PROBABILI
 def join_results(predictions: DataFrame, results: DataFrame) -> DataFrame:
     """Each prediction once for every result of its matchup. Predictions without one are dropped."""
     outcomes = results.select("game_id", *GAME_KEY, "actual_runs", "result")
-    return outcomes.join(predictions.select(*GAME_KEY, *FORECAST), GAME_KEY).select(*BOARD_COLUMNS)
+    return _with_prediction(outcomes, predictions).select(*BOARD_COLUMNS)
 
 
 def join_results_left(predictions: DataFrame, results: DataFrame) -> DataFrame:
     """The board from stored tables: :func:`join_results` plus a "Pending" row per prediction without result.
 
-    It is a union because Spark cannot split a hot key on the right of a left join.
+    It is a union because a left join would send all results of one matchup to one task.
     """
     waiting = predictions.select(*GAME_KEY, *FORECAST).join(distinct_matchups(results), GAME_KEY, "left_anti")
     return fill_pending(join_results(predictions, results).unionByName(waiting, allowMissingColumns=True))
@@ -73,7 +73,7 @@ def game_outcomes(games: DataFrame) -> DataFrame:
 
 def outcome_board(games: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The board straight from the history: :func:`game_outcomes` with the predictions of ``snapshot``."""
-    return with_forecast(game_outcomes(games), snapshot).select(*BOARD_COLUMNS)
+    return with_forecast(game_outcomes(games), snapshot, games).select(*BOARD_COLUMNS)
 
 
 def fill_pending(board: DataFrame) -> DataFrame:
@@ -100,3 +100,7 @@ def label_results(results: DataFrame) -> DataFrame:
 def training_set(predictions: DataFrame, results: DataFrame) -> DataFrame:
     """Training examples whose features come from ``predictions`` and labels from ``results``."""
     return label_results(join_results(predictions, results))
+
+
+def _with_prediction(games: DataFrame, predictions: DataFrame) -> DataFrame:
+    return join_lookup(games, predictions.select(*GAME_KEY, *FORECAST), GAME_KEY, "inner")

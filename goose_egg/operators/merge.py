@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goose_egg.operators.games import settle_first_inning
-from goose_egg.operators.skew import distinct_for_join, summarize_for_join
+from goose_egg.operators.skew import join_lookup
 from goose_egg.schemas import GAME_COLUMNS, GAME_KEY
 
 
@@ -20,7 +20,7 @@ def as_history(games: DataFrame) -> DataFrame:
 
 def untouched_history(history: DataFrame, fetched: DataFrame) -> DataFrame:
     """The history rows whose game key was not fetched."""
-    return history.join(distinct_for_join(fetched, GAME_KEY), GAME_KEY, "left_anti").select(*history.columns)
+    return join_lookup(history, fetched.select(*GAME_KEY).distinct(), GAME_KEY, "left_anti").select(*history.columns)
 
 
 def newest_fetch(games: DataFrame) -> DataFrame:
@@ -30,8 +30,8 @@ def newest_fetch(games: DataFrame) -> DataFrame:
     key with very many rows is not sent through one task.
     """
     fetched = games.where(F.col("fetch_id").isNotNull())
-    newest = summarize_for_join(fetched, GAME_KEY, F.max("fetch_id").alias("newest"))
-    kept = games.join(newest, GAME_KEY, "left").where(F.col("fetch_id").eqNullSafe(F.col("newest")))
+    newest = fetched.groupBy(*GAME_KEY).agg(F.max("fetch_id").alias("newest"))
+    kept = join_lookup(games, newest, GAME_KEY).where(F.col("fetch_id").eqNullSafe(F.col("newest")))
     return kept.select(*games.columns)
 
 
@@ -43,15 +43,14 @@ def upsert_games(history: DataFrame, batch: DataFrame) -> DataFrame:
     """
     fetch_id, incoming = F.col("fetch_id"), F.col("incoming")
     games = history.withColumn("incoming", F.lit(False)).unionByName(batch.withColumn("incoming", F.lit(True)))
-    newest = summarize_for_join(
-        games.where(fetch_id.isNotNull()),
-        GAME_KEY,
-        F.max(fetch_id).alias("newest"),
-        F.max(F.when(incoming, fetch_id)).alias("newest_incoming"),
+    newest = (
+        games.where(fetch_id.isNotNull())
+        .groupBy(*GAME_KEY)
+        .agg(F.max(fetch_id).alias("newest"), F.max(F.when(incoming, fetch_id)).alias("newest_incoming"))
     )
     batch_wins = (F.col("newest") == F.col("newest_incoming")).eqNullSafe(True)
     survives = fetch_id.eqNullSafe(F.col("newest")) & (incoming == batch_wins)
-    return games.join(newest, GAME_KEY, "left").where(survives).select(*history.columns)
+    return join_lookup(games, newest, GAME_KEY).where(survives).select(*history.columns)
 
 
 def extend_games(history: DataFrame, arrivals: DataFrame) -> DataFrame:

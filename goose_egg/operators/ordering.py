@@ -19,13 +19,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from goose_egg.operators.skew import shuffle_partitions
-from goose_egg.session import materialize
-
-# Groups with more rows than this are cut into slices.
-MAX_GROUP_ROWS = 50_000
-# The names of up to this many large groups are broadcast. With more of them, all groups are sliced.
-MAX_LISTED_GROUPS = 10_000
+from goose_egg.operators.skew import HOT_ROWS, HotKeys
+from goose_egg.session import materialize, shuffle_partitions
 
 _SLICE = "_slice"
 _POSITION = "_position"
@@ -118,7 +113,7 @@ Calculation = Callable[[DataFrame, GroupWindow], DataFrame]
 
 
 def over_table(
-    rows: DataFrame, order_by: Sequence[Column | str], calculate: Calculation, max_rows: int = MAX_GROUP_ROWS
+    rows: DataFrame, order_by: Sequence[Column | str], calculate: Calculation, max_rows: int = HOT_ROWS
 ) -> DataFrame:
     """Run ``calculate`` along one order over all rows. Rows that tie each take a place of their own."""
     return calculate(_slice(rows, order_by), _SlicedWindow([], max_rows)).drop(_SLICE, _POSITION)
@@ -129,12 +124,12 @@ def over_groups(
     groups: Sequence[str],
     order_by: Sequence[Column | str],
     calculate: Calculation,
-    max_rows: int = MAX_GROUP_ROWS,
+    max_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Run ``calculate`` along the order of each group. The ``groups`` columns must not be null.
 
-    Groups are counted first. Those of up to ``max_rows`` rows go through an ordinary window, and
-    only the larger ones pay for slicing.
+    Groups of up to about ``max_rows`` rows go through an ordinary window, and only the larger ones
+    pay for slicing.
     """
     groups, window = list(groups), GroupWindow(groups, order_by)
 
@@ -142,15 +137,13 @@ def over_groups(
         sliced = _slice(part, [*groups, *order_by])
         return calculate(sliced, _SlicedWindow(groups, max_rows, few_groups)).drop(_SLICE, _POSITION)
 
-    large = rows.groupBy(*groups).count().where(F.col("count") > max_rows).select(*groups)
-    listed = large.limit(MAX_LISTED_GROUPS + 1).collect()
-    if not listed:
+    hot = HotKeys.find(rows, groups, max_rows)
+    if not hot.hashes:
         return calculate(rows, window)
-    if len(listed) > MAX_LISTED_GROUPS:
+    if not hot.complete:
         return in_slices(rows, few_groups=False)
-    names = F.broadcast(rows.sparkSession.createDataFrame(listed, large.schema))
-    in_small_groups = calculate(rows.join(names, groups, "left_anti"), window)
-    return in_small_groups.unionByName(in_slices(rows.join(names, groups, "left_semi"), few_groups=True))
+    large, small = hot.split(rows)
+    return calculate(small, window).unionByName(in_slices(large, few_groups=True))
 
 
 def numbering(name: str) -> Calculation:
@@ -184,7 +177,7 @@ def _slice(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
 
 
 def _one_task_per_slice(rows: DataFrame) -> DataFrame:
-    return rows.repartitionById(shuffle_partitions(rows), _SLICE)
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
 
 
 def _with_means(rows: DataFrame, window: WindowSpec, size: int, values: dict[str, Column]) -> DataFrame:

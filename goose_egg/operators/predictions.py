@@ -1,7 +1,7 @@
 """Predicting a scoreless first inning from the away side's batting and the home side's pitching.
 
-Rate tables grow with the number of teams, so none of these joins forces a broadcast. Spark
-broadcasts a table that it finds small enough and otherwise shuffles, splitting any hot team.
+Rate tables grow with the number of teams, so they are broadcast only while they are small; see
+:func:`~goose_egg.operators.skew.join_lookup`.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +13,7 @@ from goose_egg.functions.picks import matchup_probability
 from goose_egg.operators.columns import project
 from goose_egg.operators.games import team_games
 from goose_egg.operators.rates import team_rates
+from goose_egg.operators.skew import join_lookup
 from goose_egg.schemas import GAME_KEY
 from goose_egg.session import lookup_table
 
@@ -25,11 +26,15 @@ def distinct_matchups(games: DataFrame) -> DataFrame:
     return games.select(*GAME_KEY).distinct()
 
 
-def attach_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add ``away_batting_rate`` and ``home_pitching_rate`` by exact team name; null for unknown teams."""
-    batting = project(rates, ["team", "batting_rate"], {"team": "away_team", "batting_rate": "away_batting_rate"})
-    pitching = project(rates, ["team", "pitching_rate"], {"team": "home_team", "pitching_rate": "home_pitching_rate"})
-    joined = rows.join(batting, "away_team", "left").join(pitching, "home_team", "left")
+def attach_rates(rows: DataFrame, rates: DataFrame, games: DataFrame | None = None) -> DataFrame:
+    """Add ``away_batting_rate`` and ``home_pitching_rate`` by exact team name; null for unknown teams.
+
+    If ``rows`` are costly to compute, name the ``games`` that they come from: hot teams are sought there.
+    """
+    joined, games = rows, rows if games is None else games
+    for side, role in (("away", "batting"), ("home", "pitching")):
+        names = {"team": f"{side}_team", f"{role}_rate": f"{side}_{role}_rate"}
+        joined = join_lookup(joined, project(rates, list(names), names), [f"{side}_team"], keys_from=games)
     return joined.select(*rows.columns, "away_batting_rate", "home_pitching_rate")
 
 
@@ -43,14 +48,14 @@ def with_probability(rows: DataFrame) -> DataFrame:
     return rows.withColumn("probability", matchup_probability(F.col("away_batting_rate"), F.col("home_pitching_rate")))
 
 
-def with_forecast(rows: DataFrame, snapshot: DataFrame, default_rate: float = DEFAULT_RATE) -> DataFrame:
-    """Add both rates and the probability to any rows that name an away and a home team."""
-    return with_probability(fill_default_rates(attach_rates(rows, snapshot), default_rate))
+def with_forecast(rows: DataFrame, snapshot: DataFrame, games: DataFrame | None = None) -> DataFrame:
+    """:func:`attach_rates` with the default for unknown teams, and the probability."""
+    return with_probability(fill_default_rates(attach_rates(rows, snapshot, games)))
 
 
 def predict_snapshot(games: DataFrame, snapshot: DataFrame) -> DataFrame:
     """One prediction per matchup, future ones included, from a snapshot of team rates."""
-    return with_forecast(distinct_matchups(games), snapshot)
+    return with_forecast(distinct_matchups(games), snapshot, games)
 
 
 def predict_live(games: DataFrame, *, completed_only: bool = False) -> DataFrame:
@@ -72,12 +77,9 @@ def predict_point_in_time(games: DataFrame) -> DataFrame:
     home = prior.selectExpr(
         "game_date", "team AS home_team", "games AS home_prior_games", "pitching_rate AS home_pitching_rate"
     )
-    rated = (
-        distinct_matchups(games)
-        .join(away, ["game_date", "away_team"], "left")
-        .join(home, ["game_date", "home_team"], "left")
-        .select(*GAME_KEY, "away_prior_games", "home_prior_games", "away_batting_rate", "home_pitching_rate")
-    )
+    rated = join_lookup(distinct_matchups(games), away, ["game_date", "away_team"], keys_from=games)
+    rated = join_lookup(rated, home, ["game_date", "home_team"], keys_from=games)
+    rated = rated.select(*GAME_KEY, "away_prior_games", "home_prior_games", "away_batting_rate", "home_pitching_rate")
     return with_probability(fill_default_rates(rated))
 
 

@@ -1,28 +1,70 @@
-"""Aggregating, sorting and repeating rows when one key or one repeated row dominates a table."""
+"""Joining, sorting and repeating rows when one key or one repeated row dominates a table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most copies of one row that are generated in one piece.
-COPIES_PER_PIECE = 50_000
+from goose_egg.session import fits_broadcast, shuffle_partitions
 
+# A key with more rows than this is hot, and is not left to a single task.
+HOT_ROWS = 50_000
+# The most hot keys that are listed by name.
+MAX_HOT_KEYS = 2_000
 
-def summarize_for_join(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """``rows.groupBy(*keys).agg(*aggregates)``, for joining to a table that is skewed on ``keys``.
+# How many rows of a barely hot key a sample should hold.
+_SAMPLED_HOT_ROWS = 100
 
-    Spark broadcasts the summary if it finds it small enough. Beyond that, adaptive execution splits
-    a hot key over many tasks, but only if both sides come straight from a shuffle, and a plain
-    ``groupBy`` would lend its own shuffle to the join. Grouping by a struct keeps the two apart.
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of a table's hottest keys. ``complete`` says that no other key is hot.
+
+    They only choose between two exact ways to treat a row, so a sample is good enough to find them.
     """
-    grouped = rows.groupBy(F.struct(*keys).alias("_key")).agg(*aggregates)
-    return grouped.select("_key.*", *grouped.columns[1:])
 
+    keys: Sequence[str]
+    hashes: Sequence[int]
+    complete: bool
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) -> "HotKeys":
+        """Look for keys with about ``hot_rows`` rows or more."""
+        share = min(1.0, _SAMPLED_HOT_ROWS / hot_rows)
+        counts = rows.select(*keys).sample(share, seed=0).groupBy(F.xxhash64(*keys)).count()
+        hottest = counts.where(F.col("count") > hot_rows * share).orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
+        return cls(keys, [row[0] for row in hottest[:MAX_HOT_KEYS]], len(hottest) <= MAX_HOT_KEYS)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with a listed key, and the others."""
+        listed = F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(map(str, self.hashes))})")
+        return rows.where(listed), rows.where(~listed)
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", keys_from: DataFrame | None = None
+) -> DataFrame:
+    """``rows.join(lookup, keys, how)`` for a ``lookup`` with one row per key, however skewed ``rows`` are.
 
-def distinct_for_join(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct ``keys`` of ``rows``, prepared as in :func:`summarize_for_join`."""
-    return rows.select(F.struct(*keys).alias("_key")).distinct().select("_key.*")
+    Spark broadcasts a side that it finds small enough. Beyond that, the rows of hot keys are
+    joined to a broadcast of just their own lookup rows, and only the other rows are shuffled.
+    Adaptive execution alone is not enough: it goes by compressed bytes, and copies of one row
+    compress to almost nothing.
+
+    ``keys_from`` may name rows with the same keys that are cheaper to sample. The keys must have
+    the same types on both sides.
+    """
+    keys = list(keys)
+    if fits_broadcast(lookup) or fits_broadcast(rows):
+        return rows.join(lookup, keys, how)
+    hot = HotKeys.find(rows if keys_from is None else keys_from, keys)
+    if not hot.hashes:
+        return rows.join(lookup, keys, how)
+    hot_rows, other_rows = hot.split(rows)
+    hot_lookup, _ = hot.split(lookup)
+    return other_rows.join(lookup, keys, how).unionByName(hot_rows.join(F.broadcast(hot_lookup), keys, how))
 
 
 def sort_evenly(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
@@ -30,7 +72,7 @@ def sort_evenly(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin").drop("_origin")
 
 
-def repeat_rows(counted: DataFrame, count: str, copy_no: str, piece: int = COPIES_PER_PIECE) -> DataFrame:
+def repeat_rows(counted: DataFrame, count: str, copy_no: str, piece: int = HOT_ROWS) -> DataFrame:
     """Repeat each row ``count`` times, numbering the copies from 1 in ``copy_no``.
 
     A row with more than ``piece`` copies is first cut into pieces that are spread over the tasks.
@@ -39,10 +81,19 @@ def repeat_rows(counted: DataFrame, count: str, copy_no: str, piece: int = COPIE
     copies, first = F.col(count), F.col("_first")
     few = counted.where(copies <= piece).withColumn("_first", F.lit(1).cast("long"))
     many = counted.where(copies > piece).withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(piece))))
-    pieces = few.unionByName(many.repartition(shuffle_partitions(counted), *columns, first))
+    pieces = few.unionByName(many.repartition(shuffle_partitions(counted.sparkSession), *columns, first))
     return pieces.select(*columns, F.explode(F.sequence(first, F.least(first + (piece - 1), copies))).alias(copy_no))
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, for shuffles that must not be coalesced."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def distinct_in_stream(stream: DataFrame) -> DataFrame:
+    """``stream.dropDuplicates()``, with each task dropping its own repeats first.
+
+    On a stream Spark skips that step, and would send every copy of a hot row to one task.
+    """
+
+    def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(drop_repeats, stream.schema).dropDuplicates()

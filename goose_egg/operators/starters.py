@@ -7,6 +7,7 @@ from goose_egg.functions.arithmetic import rounded_percent
 from goose_egg.functions.starters import parse_pitcher, parse_pitcher_stats
 from goose_egg.operators.games import completed_games, per_side
 from goose_egg.operators.ordering import GroupWindow, numbering, over_groups
+from goose_egg.operators.skew import join_lookup
 from goose_egg.schemas import SIDES
 from goose_egg.session import lookup_table, materialize
 
@@ -75,12 +76,12 @@ def attach_starters(games: DataFrame, starters: DataFrame, team_codes: DataFrame
     A team's games of one day are taken in ``game_id`` order and matched to its starters by ``game_no``.
     """
     assigned = lookup_table(_assign_starters(games, starters, team_codes))
-    columns = games.columns
+    joined, columns = games, games.columns
     for side in SIDES:
-        own = assigned.toDF(f"{side}_team", "game_date", "game_id", f"{side}_pitcher", f"{side}_era")
-        games = games.join(own, [f"{side}_team", "game_date", "game_id"], "left")
-        columns = [*columns, f"{side}_pitcher", f"{side}_era"]
-    return games.select(*columns)
+        key, added = [f"{side}_team", "game_date", "game_id"], [f"{side}_pitcher", f"{side}_era"]
+        joined = join_lookup(joined, assigned.toDF(*key, *added), key, keys_from=games)
+        columns = [*columns, *added]
+    return joined.select(*columns)
 
 
 def pitcher_rates(games_with_starters: DataFrame) -> DataFrame:
@@ -113,6 +114,6 @@ def _assign_starters(games: DataFrame, starters: DataFrame, team_codes: DataFram
     starter = F.min_by(F.struct("pitcher_name", "era"), "team_code").alias("starter")
     slots = lookup_table(starters.join(team_codes, "team_code").groupBy(*team_day, "game_no").agg(starter))
     appearances = games.select(F.explode(F.array("away_team", "home_team")).alias("team"), "game_date", "game_id")
-    covered = materialize(appearances.join(slots.select(*team_day), team_day, "left_semi").distinct())
-    numbered = over_groups(covered, team_day, ["game_id"], numbering("game_no"))
+    covered = join_lookup(appearances, slots.select(*team_day).distinct(), team_day, "left_semi")
+    numbered = over_groups(materialize(covered.distinct()), team_day, ["game_id"], numbering("game_no"))
     return numbered.join(slots, [*team_day, "game_no"]).select(*team_day, "game_id", "starter.*")

@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
     # One club can host a third of all games: always split its share of a join.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages block sizes, which would hide the skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -68,14 +70,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for the smaller side of a join.
 
-    It is written as Parquet, so Spark knows its true size when it plans the join. It broadcasts a
-    table below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles a larger one, splitting hot keys.
+    It is written as Parquet, so that its true size is known when the join is planned.
     """
     folder = scratch_folder(rows.sparkSession, "lookup")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with: that of the files for a scan, and a cautious guess after a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for shuffles that must not be coalesced."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 4) -> list[T]:
     """Submit independent steps side by side and return their results in the order given."""
     with ThreadPoolExecutor(at_once) as pool:

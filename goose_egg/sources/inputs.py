@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from goose_egg import schemas
+from goose_egg.session import estimated_bytes
 from goose_egg.sources import files
 
 SCHEMAS = {
@@ -69,5 +70,5 @@ class Inputs:
     def _fill_cores(self, rows: DataFrame, scan: DataFrame) -> DataFrame:
         """Spread a table that is too small to be scanned in parallel. A large one is never shuffled."""
         cores = self.spark.sparkContext.defaultParallelism
-        is_small = files.scan_bytes(scan) < cores * _SMALLEST_SPLIT_BYTES
+        is_small = estimated_bytes(scan) < cores * _SMALLEST_SPLIT_BYTES
         return rows.repartition(cores, rows.columns[0]) if is_small else rows

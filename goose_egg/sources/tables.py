@@ -13,6 +13,8 @@ from goose_egg.sources.versions import Version, VersionedFolder
 
 PERIODS = ("month", "week", "day")
 
+_SALTS_PER_PART = 8
+
 Change = Callable[[DataFrame], DataFrame]
 
 
@@ -133,8 +135,10 @@ class DatedTable(Table):
     def _write(self, previous: Version, replaced: Collection[str], rows: DataFrame, **details: Any) -> None:
         subfolder = self._new_subfolder()
         folder = f"{self.path}/{subfolder}"
-        # Rebalancing merges small parts into few files and spreads a large one over many tasks.
-        balanced = rows.withColumn("part", self.period_start()).hint("rebalance", "part")
+        # Rebalancing merges small parts into few files and spreads a large one over many tasks. It
+        # goes by compressed bytes, so the salt also spreads a part that is full of repeated rows.
+        placed = rows.withColumns({"part": self.period_start(), "_salt": F.spark_partition_id() % _SALTS_PER_PART})
+        balanced = placed.hint("rebalance", "part", "_salt").drop("_salt")
         balanced.sortWithinPartitions("part", *self._sort_by).write.parquet(folder, partitionBy="part")
         names = [name for name in files.list_names(self.spark, folder) if name.startswith("part=")]
         written = {name.removeprefix("part="): f"{subfolder}/{name}" for name in names}

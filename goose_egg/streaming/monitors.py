@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from goose_egg.operators import feed
 from goose_egg.operators.board import Scorer, with_picks
 from goose_egg.operators.predictions import with_forecast
+from goose_egg.operators.skew import distinct_in_stream
 from goose_egg.schemas import GAME_KEY
 from goose_egg.session import materialize
 from goose_egg.sources.tables import MicroBatch
@@ -25,7 +26,7 @@ def publish_picks(
     warehouse: Warehouse, updates: DataFrame, snapshot: DataFrame, scorer: Scorer, every: str | None = None
 ) -> DataFrame:
     """Append one pick per matchup as soon as the feed first shows it, and return all picks."""
-    picks, matchups = warehouse.table(PICKS), updates.select(*GAME_KEY).dropDuplicates()
+    picks, matchups = warehouse.table(PICKS), distinct_in_stream(updates.select(*GAME_KEY))
 
     def pick(new_matchups: DataFrame) -> DataFrame:
         return with_picks(with_forecast(new_matchups, snapshot), scorer)

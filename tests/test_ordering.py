@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from goose_egg.operators import ordering
+from goose_egg.operators import skew
 from goose_egg.operators.ordering import GroupWindow, first_rows, last_rows, numbering, over_groups, over_table
 from tests.support import assert_same_rows, tuples
 
@@ -46,7 +46,7 @@ def test_whole_table(rows, calculate):
 
 
 def test_too_many_large_groups_to_list(rows, monkeypatch):
-    monkeypatch.setattr(ordering, "MAX_LISTED_GROUPS", 1)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     expected = everything(rows, GroupWindow(["team"], ["day"]))
     assert_same_rows(over_groups(rows, ["team"], ["day"], everything, max_rows=3), expected)
 

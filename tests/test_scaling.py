@@ -11,28 +11,29 @@ from goose_egg.queries import archives, dashboard, evaluation, ingestion, pitche
 from goose_egg.session import materialize
 from tests.support import executed_plan
 
-# Makes a small table behave like one that is too large to broadcast.
+# Makes a small table behave like one that is too large to broadcast or to handle in few tasks.
 AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "16",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
 
 @pytest.fixture
 def skewed(spark, configure):
-    """A history in which one game key holds a third of the rows."""
+    """A history in which copies of one row are a third of all rows."""
     configure(AS_IF_LARGE)
-    return spark.range(30_000, numPartitions=8).selectExpr(
-        "xxhash64(id) AS game_id",
-        "date'2025-04-01' + int(if(id % 3 = 0, 0, id % 50)) AS game_date",
-        "concat('away ', if(id % 3 = 0, 0, id % 199)) AS away_team",
-        "concat('home ', if(id % 3 = 0, 0, id % 197)) AS home_team",
-        "string(id % 2) AS away_1",
-        "'0' AS home_1",
+    return (
+        spark.range(240_000, numPartitions=8)
+        .selectExpr("if(id % 3 = 0, 0, id) AS game_id")
+        .selectExpr(
+            "game_id",
+            "date'2025-04-01' + int(game_id % 50) AS game_date",
+            "concat('team ', game_id % 199) AS away_team",
+            "concat('team ', game_id % 197) AS home_team",
+            "string(game_id % 2) AS away_1",
+            "'0' AS home_1",
+        )
     )
 
 
@@ -40,21 +41,28 @@ def fetch_of(games, fetch_id):
     return merge.as_history(games.withColumn("fetch_id", F.lit(fetch_id).cast("long")))
 
 
+def rows_and_checksum_per_task(rows):
+    checksum = F.sum(F.hash(*rows.columns))
+    return rows.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("*"), checksum).collect()
+
+
 @pytest.mark.parametrize(
     "job",
     [
         lambda games: merge.upsert_games(merge.as_history(games), fetch_of(games, 1)),
-        lambda games: merge.extend_games(fetch_of(games, 1), fetch_of(games, 1)),
-        lambda games: merge.untouched_history(games, games.where("away_team > 'away 5'")),
+        lambda games: merge.extend_games(merge.as_history(games), fetch_of(games, 1)),
+        lambda games: merge.untouched_history(games, games.where("away_team > 'team 9'")),
         lambda games: grading.grade_predictions(materialize(predictions.predict_point_in_time(games)), games),
         predictions.predict_live,
     ],
     ids=["upsert", "extend", "untouched", "grade", "predict_live"],
 )
-def test_a_hot_key_is_split_in_joins(skewed, job):
-    plan = executed_plan(job(skewed))
-    assert "skew=true" in plan
-    assert "BroadcastExchange" not in plan
+def test_a_hot_key_neither_fills_one_task_nor_changes_the_result(skewed, configure, job):
+    _, counts, checksums = zip(*rows_and_checksum_per_task(job(skewed)))
+    assert max(counts) < sum(counts) / 8
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1g"})
+    _, plain_counts, plain_checksums = zip(*rows_and_checksum_per_task(job(skewed)))
+    assert (sum(counts), sum(checksums)) == (sum(plain_counts), sum(plain_checksums))
 
 
 def test_no_task_sees_a_large_share_of_the_trend(skewed):
@@ -70,9 +78,7 @@ def test_many_copies_are_generated_by_many_tasks(spark):
     assert len({row.task for row in copies if row.name == "hot"}) > 1
 
 
-def test_ties_do_not_pile_up_in_a_sort(skewed, configure):
-    # These few rows compress so well that Spark would merge their partitions again.
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_ties_do_not_pile_up_in_a_sort(skewed):
     rows = sort_evenly(skewed.select("game_date"), ["game_date"]).withColumn("task", F.spark_partition_id()).collect()
     assert [row.game_date for row in rows] == sorted(row.game_date for row in rows)
     assert len({row.task for row in rows if row.game_date == rows[0].game_date}) > 1
