@@ -26,6 +26,11 @@ def season_label(day: Column | str) -> Column:
     return F.year(day).cast("string")
 
 
+def refresh_window(run_day: Column) -> Column:
+    """An array of the days that a refresh on ``run_day`` fetches."""
+    return date_spine(F.date_sub(run_day, REFRESH_DAYS_BACK), F.date_add(run_day, REFRESH_DAYS_AHEAD))
+
+
 def in_refresh_window(day: Column, run_day: Column) -> Column:
     """Whether a refresh on ``run_day`` fetches the games of ``day``."""
     return F.datediff(day, run_day).between(-REFRESH_DAYS_BACK, REFRESH_DAYS_AHEAD)

@@ -22,6 +22,13 @@ def matchup_probability(batting_rate: Column, pitching_rate: Column) -> Column:
     return round2(batting_rate * pitching_rate / 100)
 
 
+def both_halves_probability(
+    away_batting: Column, home_pitching: Column, home_batting: Column, away_pitching: Column
+) -> Column:
+    """The chance that neither half has a run. Each half takes the mean of its batting and pitching rate."""
+    return round2((away_batting + home_pitching) / 2 * ((home_batting + away_pitching) / 2) / 100)
+
+
 def tier(probability: Column) -> Column:
     """The tier from 0 to 5. A null or NaN probability is tier 0."""
     probability = nan_to_null(probability)

@@ -17,10 +17,7 @@ from goose_egg.schemas import FEATURES
 from goose_egg.session import materialize
 
 _MAX_ROWS_PER_TASK = 1_000_000
-
-
-class NoExamplesError(ValueError):
-    """A model was asked to fit on no rows at all."""
+_STAND_IN_MISSES = 50
 
 
 @dataclass(frozen=True)
@@ -47,17 +44,20 @@ class Examples:
     def for_fitting(self, min_rows_per_task: int, max_weight: int | None = None) -> DataFrame:
         """The rows in an order fixed by their values, so that a seeded fit is repeatable, retries included.
 
-        An example that weighs more than ``max_weight`` is divided into several rows.
+        An example that weighs more than ``max_weight`` is divided into several rows. Spark ML cannot
+        fit on nothing, so without examples it gets a few misses, and the model never calls a hit.
         """
+        rows, spark = self.rows, self.rows.sparkSession
         if not self.games:
-            raise NoExamplesError("There are no examples to fit a model on.")
-        rows = self.rows
+            return spark.range(_STAND_IN_MISSES, numPartitions=1).selectExpr(
+                *(f"double(id) AS {name}" for name in self.features), "0 AS label", "1 AS weight"
+            )
         if max_weight:
             starts = F.sequence(F.lit(0), F.col("weight") - 1, F.lit(max_weight))
             rows = rows.withColumn("taken", F.explode(starts)).withColumn(
                 "weight", F.least(F.col("weight") - F.col("taken"), F.lit(max_weight))
             )
-        cores = rows.sparkSession.sparkContext.defaultParallelism
+        cores = spark.sparkContext.defaultParallelism
         worthwhile = min(cores, math.ceil(self.distinct / min_rows_per_task))
         tasks = max(worthwhile, math.ceil(self.distinct / _MAX_ROWS_PER_TASK))
         ordered = rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)

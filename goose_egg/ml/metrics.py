@@ -40,7 +40,7 @@ def season_metrics(scored: DataFrame) -> DataFrame:
 
 def confusion_matrix(scored: DataFrame, model_names: Sequence[str]) -> DataFrame:
     """Two rows per model, one for each label, with the games predicted 0 and 1. Empty cells are 0."""
-    models = scored.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(model_names))).alias("model_name"))
+    models = scored.sparkSession.tvf.explode(F.lit(list(model_names))).toDF("model_name")
     counts = models.join(confusion_counts(scored, ["model_name"]), "model_name", "left").fillna(0)
     return counts.selectExpr("model_name", "stack(2, 0, tn, fp, 1, fn, tp) AS (label, predicted_0, predicted_1)")
 

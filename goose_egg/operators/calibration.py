@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goose_egg.functions import picks
@@ -10,6 +10,7 @@ from goose_egg.functions.arithmetic import percent
 from goose_egg.functions.dates import ALL, season_label
 from goose_egg.operators.games import completed_games
 from goose_egg.operators.predictions import with_forecast
+from goose_egg.operators.skew import join_lookup
 from goose_egg.schemas import FEATURES, GAME_KEY
 
 QUANTILE_PCTS = (5, 25, 50, 75, 95)
@@ -20,6 +21,11 @@ def forecast_outcomes(games: DataFrame, snapshot: DataFrame) -> DataFrame:
     return with_forecast(completed_games(games).select(*GAME_KEY, "scoreless"), snapshot, games)
 
 
+def predicted_outcomes(games: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The same input from any table with one prediction per matchup."""
+    return join_lookup(completed_games(games).select(*GAME_KEY, "scoreless"), predictions, GAME_KEY, "inner", games)
+
+
 def tier_calibration(outcomes: DataFrame) -> DataFrame:
     """For each tier, the predicted and the real share of scoreless first innings, and the Brier score."""
     error = F.col("probability") / 100 - F.col("scoreless")
@@ -90,7 +96,7 @@ def probability_quantiles(
     return quantiles.select("season", "quantile_pct", "matchups", "probability")
 
 
-def _predicted_and_real() -> list:
+def _predicted_and_real() -> list[Column]:
     games, hits = F.count("*"), F.sum("scoreless")
     return [
         games.alias("games"),

@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from goose_egg.functions.dates import before_refresh_window, date_spine, in_refresh_window, scoreboard_key
+from goose_egg.functions.dates import (
+    before_refresh_window,
+    date_spine,
+    in_refresh_window,
+    refresh_window,
+    scoreboard_key,
+)
 from goose_egg.functions.innings import first_inning_runs, is_completed, is_pending, known_runs
 from goose_egg.operators.merge import untouched_history
 from goose_egg.operators.ordering import GroupWindow, over_groups
@@ -106,15 +112,27 @@ def late_corrections(history: DataFrame, updates: DataFrame) -> DataFrame:
 
 def stale_pending(history: DataFrame, updates: DataFrame) -> DataFrame:
     """The matchups that stay pending after the merge and are too old for a daily refresh to fetch again."""
-    never_fetched = untouched_history(history.where(is_pending()), updates)
-    stored = never_fetched.groupBy(*GAME_KEY).agg(F.count("*").alias("pending_rows"))
-    fetched = _of_newest_fetch(updates, pending_rows=F.count_if(is_pending())).where(F.col("pending_rows") > 0)
-    pending = fetched.unionByName(stored, allowMissingColumns=True).withColumn("as_of", _last_fetch_day(updates))
+    pending = _pending_after_merge(history, updates).withColumn("as_of", _last_fetch_day(updates))
     return pending.where(before_refresh_window(F.col("game_date"), F.col("as_of"))).select(
         *GAME_KEY, "pending_rows", F.datediff("as_of", "game_date").alias("days_stale"), "last_fetch_id"
     )
 
 
+def next_fetches(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """The days that the run after the last fetch should ask for: its window, and older days still pending.
+
+    ``pending_keys`` counts the day's matchups that are pending once ``updates`` are merged.
+    """
+    run_day = F.date_add(F.to_date(F.max("fetched_at")), 1)
+    window = updates.agg(refresh_window(run_day).alias("days")).select(
+        F.explode("days").alias("game_date"), F.lit(True).alias("in_window")
+    )
+    pending = _pending_after_merge(history, updates).groupBy("game_date").agg(F.count("*").alias("pending_keys"))
+    days = window.join(pending, "game_date", "full").fillna({"in_window": False, "pending_keys": 0})
+    due = F.col("in_window") | (F.col("game_date") < _last_fetch_day(updates))
+    return days.where(due).withColumn("scoreboard_key", scoreboard_key("game_date"))
+
+
 def fetch_calendar(history: DataFrame, scoreboards: DataFrame) -> DataFrame:
     """For every calendar day without gaps: what is stored, what was fetched and what the last run covered."""
     stored = history.select("game_date", F.lit(True).alias("stored"), is_pending().alias("pending"))
@@ -129,7 +147,8 @@ def fetch_calendar(history: DataFrame, scoreboards: DataFrame) -> DataFrame:
         )
     )
     span = days.agg(date_spine(F.min("game_date"), F.max("game_date")).alias("days"))
-    calendar = span.select(F.explode("days").alias("game_date")).withColumn("scoreboard_key", scoreboard_key("game_date"))
+    every_day = span.select(F.explode("days").alias("game_date"))
+    calendar = every_day.withColumn("scoreboard_key", scoreboard_key("game_date"))
     in_window = in_refresh_window(F.col("game_date"), _last_fetch_day(scoreboards)).eqNullSafe(True)
     return calendar.join(days, "game_date", "left").fillna(0).withColumn("in_window", in_window)
 
@@ -155,7 +174,8 @@ def game_settlement(updates: DataFrame) -> DataFrame:
     a game is let through once and counted; a game's state has a fixed size.
     """
     fetch_id, fetched_at, settled = F.col("fetch_id"), F.col("fetched_at"), F.col("settled")
-    rows = updates.select("game_id", fetch_id, fetched_at, is_completed().alias("settled"), is_pending().alias("pending"))
+    flags = [is_completed().alias("settled"), is_pending().alias("pending")]
+    rows = updates.select("game_id", fetch_id, fetched_at, *flags)
     fetches = distinct_in_stream(updates.select("game_id", fetch_id)).withColumn("new_fetch", F.lit(True))
     settled_fetch_id = F.min(F.when(settled, fetch_id))
     return (
@@ -171,6 +191,14 @@ def game_settlement(updates: DataFrame) -> DataFrame:
     )
 
 
+def _pending_after_merge(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """The game keys that have ``pending_rows`` once ``updates`` are merged, with their ``last_fetch_id``."""
+    never_fetched = untouched_history(history.where(is_pending()).select(*GAME_KEY), updates)
+    stored = never_fetched.groupBy(*GAME_KEY).agg(F.count("*").alias("pending_rows"))
+    fetched = _of_newest_fetch(updates, pending_rows=F.count_if(is_pending())).where(F.col("pending_rows") > 0)
+    return fetched.unionByName(stored, allowMissingColumns=True)
+
+
 def _last_fetch_day(fetches: DataFrame) -> Column:
     return fetches.agg(F.to_date(F.max("fetched_at"))).scalar()
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goose_egg.functions.innings import inning_runs, is_pending, yrfi_flag
+from goose_egg.functions.innings import inning_runs, is_completed, is_pending, scored_flag, yrfi_flag
 
 
 def on_date(rows: DataFrame, day: date | None) -> DataFrame:
@@ -24,16 +24,12 @@ def drop_pending(games: DataFrame) -> DataFrame:
     return games.where(~is_pending())
 
 
-def with_runs(games: DataFrame) -> DataFrame:
-    """Add the first inning as numbers, ``away_runs`` and ``home_runs``; null where a cell is none."""
-    return games.withColumns({"away_runs": inning_runs("away_1"), "home_runs": inning_runs("home_1")})
-
-
 def completed_games(games: DataFrame) -> DataFrame:
-    """The games whose first inning is known, with its runs and the flags ``yrfi`` and ``scoreless``."""
+    """The games whose first inning is known, with ``away_runs``, ``home_runs``, ``yrfi`` and ``scoreless``."""
+    decoded = games.withColumns({"away_runs": inning_runs("away_1"), "home_runs": inning_runs("home_1")})
     runs = F.col("away_runs") + F.col("home_runs")
     flags = {"yrfi": (runs > 0).cast("int"), "scoreless": (runs == 0).cast("int")}
-    return with_runs(games).where(runs.isNotNull()).withColumns(flags)
+    return decoded.where(runs.isNotNull()).withColumns(flags)
 
 
 def latest_completed_date(games: DataFrame) -> date | None:
@@ -52,13 +48,14 @@ def settle_first_inning(games: DataFrame) -> DataFrame:
 
 
 def per_side(games: DataFrame, describe: Callable[[str, str], dict[str, Column]]) -> DataFrame:
-    """Two rows per game, one for each ``side`` and its ``team``, in a single pass.
+    """Two rows per game, one for each ``side`` with its ``team`` and ``opponent``, in a single pass.
 
     ``describe(own, other)`` gives further columns; its arguments are "away" and "home" or the reverse.
     """
 
     def view(own: str, other: str) -> Column:
-        columns = {"side": F.lit(own), "team": F.col(f"{own}_team"), **describe(own, other)}
+        teams = {"side": F.lit(own), "team": F.col(f"{own}_team"), "opponent": F.col(f"{other}_team")}
+        columns = teams | describe(own, other)
         return F.struct(*(column.alias(name) for name, column in columns.items()))
 
     return games.select("*", F.inline(F.array(view("away", "home"), view("home", "away"))))
@@ -71,13 +68,10 @@ def team_games(games: DataFrame) -> DataFrame:
     """
 
     def flags(own: str, other: str) -> dict[str, Column]:
-        return {"opponent": F.col(f"{other}_team"), "scored": F.col(f"{own}_scored"), "allowed": F.col(f"{other}_scored")}
+        return {"scored": F.col(f"{own}_scored"), "allowed": F.col(f"{other}_scored")}
 
-    flagged = with_runs(games).selectExpr(
-        "*",
-        "if(away_runs > 0, 1, 0) AS away_scored",
-        "if(home_runs > 0, 1, 0) AS home_scored",
-        "away_runs + home_runs IS NOT NULL AS completed",
+    flagged = games.withColumns(
+        {"away_scored": scored_flag("away_1"), "home_scored": scored_flag("home_1"), "completed": is_completed()}
     )
     return per_side(flagged, flags).select(
         "game_id", "game_date", "side", "team", "opponent", "scored", "allowed", "completed"
@@ -88,7 +82,7 @@ def team_innings(games: DataFrame) -> DataFrame:
     """One row per team and completed game, with its first-inning ``runs_for`` and ``runs_against``."""
 
     def runs(own: str, other: str) -> dict[str, Column]:
-        return {"opponent": F.col(f"{other}_team"), "runs_for": F.col(f"{own}_runs"), "runs_against": F.col(f"{other}_runs")}
+        return {"runs_for": F.col(f"{own}_runs"), "runs_against": F.col(f"{other}_runs")}
 
     return per_side(completed_games(games), runs).select(
         "game_id", "game_date", "side", "team", "opponent", "runs_for", "runs_against"

@@ -4,43 +4,53 @@ Rate tables grow with the number of teams, so they are broadcast only while they
 :func:`~goose_egg.operators.skew.join_lookup`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from goose_egg.functions.arithmetic import rounded_percent
 from goose_egg.functions.innings import scoreless_flag
-from goose_egg.functions.picks import matchup_probability
+from goose_egg.functions.picks import both_halves_probability, matchup_probability
 from goose_egg.operators.columns import project
 from goose_egg.operators.games import team_games
 from goose_egg.operators.rates import team_rates
 from goose_egg.operators.skew import join_lookup
-from goose_egg.schemas import GAME_KEY
+from goose_egg.schemas import GAME_KEY, SIDES
 from goose_egg.session import lookup_table
 
 # The rate of a team about which nothing is known.
 DEFAULT_RATE = 50.0
 
+Role = tuple[str, str]
+
+# Who bats and who pitches in each half of an inning.
+TOP_HALF = (("away", "batting"), ("home", "pitching"))
+BOTTOM_HALF = (("home", "batting"), ("away", "pitching"))
+
 
 def distinct_matchups(games: DataFrame) -> DataFrame:
     """One row per game key, so a doubleheader becomes one matchup."""
     return games.select(*GAME_KEY).distinct()
 
 
-def attach_rates(rows: DataFrame, rates: DataFrame, games: DataFrame | None = None) -> DataFrame:
-    """Add ``away_batting_rate`` and ``home_pitching_rate`` by exact team name; null for unknown teams.
+def attach_rates(
+    rows: DataFrame, rates: DataFrame, games: DataFrame | None = None, roles: Sequence[Role] = TOP_HALF
+) -> DataFrame:
+    """Add ``<side>_<role>_rate`` for each role by exact team name; null for unknown teams.
 
     If ``rows`` are costly to compute, name the ``games`` that they come from: hot teams are sought there.
     """
     joined, games = rows, rows if games is None else games
-    for side, role in (("away", "batting"), ("home", "pitching")):
-        names = {"team": f"{side}_team", f"{role}_rate": f"{side}_{role}_rate"}
+    for side in SIDES:
+        names = {"team": f"{side}_team"} | {f"{role}_rate": f"{side}_{role}_rate" for of, role in roles if of == side}
         joined = join_lookup(joined, project(rates, list(names), names), [f"{side}_team"], keys_from=games)
-    return joined.select(*rows.columns, "away_batting_rate", "home_pitching_rate")
+    return joined.select(*rows.columns, *_rate_columns(roles))
 
 
-def fill_default_rates(rows: DataFrame, default: float = DEFAULT_RATE) -> DataFrame:
+def fill_default_rates(rows: DataFrame, default: float = DEFAULT_RATE, roles: Sequence[Role] = TOP_HALF) -> DataFrame:
     """Replace null and NaN rates by ``default``."""
-    return rows.fillna(default, ["away_batting_rate", "home_pitching_rate"])
+    return rows.fillna(default, _rate_columns(roles))
 
 
 def with_probability(rows: DataFrame) -> DataFrame:
@@ -58,6 +68,13 @@ def predict_snapshot(games: DataFrame, snapshot: DataFrame) -> DataFrame:
     return with_forecast(distinct_matchups(games), snapshot, games)
 
 
+def predict_both_halves(games: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Like :func:`predict_snapshot`, whose two rates describe only the top half, from all four rates."""
+    roles = TOP_HALF + BOTTOM_HALF
+    rated = fill_default_rates(attach_rates(distinct_matchups(games), snapshot, games, roles), roles=roles)
+    return rated.withColumn("probability", both_halves_probability(*map(F.col, _rate_columns(roles))))
+
+
 def predict_live(games: DataFrame, *, completed_only: bool = False) -> DataFrame:
     """Every game with its ``scoreless`` flag and a prediction from rates over these same games.
 
@@ -83,6 +100,10 @@ def predict_point_in_time(games: DataFrame) -> DataFrame:
     return with_probability(fill_default_rates(rated))
 
 
+def _rate_columns(roles: Sequence[Role]) -> list[str]:
+    return [f"{side}_{role}_rate" for side, role in roles]
+
+
 def _prior_form(games: DataFrame) -> DataFrame:
     """Each team's rates on the morning of each day on which it plays.
 
@@ -94,7 +115,8 @@ def _prior_form(games: DataFrame) -> DataFrame:
         "batting_scoreless": completed & (F.col("scored") == 0),
         "pitching_scoreless": completed & (F.col("allowed") == 0),
     }
-    daily = team_games(games).groupBy("team", "game_date").agg(*(F.count_if(when).alias(name) for name, when in counts.items()))
+    team_days = team_games(games).groupBy("team", "game_date")
+    daily = team_days.agg(*(F.count_if(counted).alias(name) for name, counted in counts.items()))
     earlier_days = Window.partitionBy("team").orderBy("game_date").rowsBetween(Window.unboundedPreceding, -1)
     return daily.withColumns({name: F.zeroifnull(F.sum(name).over(earlier_days)) for name in counts}).select(
         "team",

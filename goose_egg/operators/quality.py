@@ -57,7 +57,8 @@ def doubleheader_audit(games: DataFrame) -> DataFrame:
     )
     rows, distinct = F.col("row_count"), F.col("game_count")
     kind = F.when(distinct == 1, "repeat").when(distinct == rows, "doubleheader").otherwise("both")
-    return with_misses(keys.where(rows > 1).select(*GAME_KEY, rows, distinct, kind.alias("kind"), "pending_rows", "hits"))
+    repeated = keys.where(rows > 1).select(*GAME_KEY, rows, distinct, kind.alias("kind"), "pending_rows", "hits")
+    return with_misses(repeated)
 
 
 def distinct_estimates(games: DataFrame) -> DataFrame:

@@ -64,7 +64,9 @@ def pick_share(scored: DataFrame, by: Sequence[str] = ("model_name",)) -> DataFr
 
 def history_record(games: DataFrame) -> DataFrame:
     """Each day's record straight from the history, telling graded games from pending matchups."""
-    matchups = games.groupBy(*GAME_KEY).agg(F.count_if(~is_pending()).alias("graded"), F.count_if(is_hit()).alias("hits"))
+    matchups = games.groupBy(*GAME_KEY).agg(
+        F.count_if(~is_pending()).alias("graded"), F.count_if(is_hit()).alias("hits")
+    )
     days = matchups.groupBy("game_date").agg(
         F.sum("graded").alias("graded_games"),
         F.count_if(F.col("graded") == 0).alias("pending_keys"),

@@ -79,14 +79,8 @@ def validate_history(warehouse: Warehouse, games: DataFrame) -> DataFrame:
     """Store the rows without a problem as a clean table and the others in a quarantine, which is returned."""
     checked = materialize(quality.with_problems(games))
     clean = F.size("problems") == 0
-    _, quarantined = run_together(
-        warehouse.spark,
-        [
-            lambda: warehouse.table(CLEAN_GAMES).replace(checked.where(clean).drop("problems")),
-            lambda: warehouse.table(QUARANTINED_GAMES).replace(checked.where(~clean)),
-        ],
-    )
-    return quarantined
+    tables = {CLEAN_GAMES: checked.where(clean).drop("problems"), QUARANTINED_GAMES: checked.where(~clean)}
+    return warehouse.replace_tables(tables)[QUARANTINED_GAMES]
 
 
 def _parse_landed(warehouse: Warehouse, scoreboards: DataFrame, pages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from goose_egg.functions.picks import pseudo_label
 from goose_egg.ml import metrics, splits
 from goose_egg.ml.classifiers import Classifier, fit_boosted, fit_forest, fit_logistic
-from goose_egg.ml.examples import Examples, NoExamplesError, condense, count_examples
+from goose_egg.ml.examples import Examples, condense, count_examples
 from goose_egg.operators import grading
 from goose_egg.operators.columns import require_columns
 from goose_egg.schemas import FEATURES
@@ -48,15 +48,10 @@ def train_model(
 ) -> DataFrame:
     """Fit on four fifths of ``examples`` and return all of them with ``subset``, ``score`` and ``prediction``.
 
-    The model is saved and measured as by :func:`fit_on_split`. Without training rows nothing is
-    saved, and every score is a half.
+    The model is saved and measured as by :func:`fit_on_split`.
     """
     split = materialize(splits.split_train_test(require_columns(examples, features)))
-    try:
-        return fit_on_split(warehouse, {name: learner}, split, features)[name].score(split)
-    except NoExamplesError:
-        log.warning("Model %s was not fitted: there are no training rows", name)
-        return split.withColumns({"score": F.lit(0.5), "prediction": F.lit(0)})
+    return fit_on_split(warehouse, {name: learner}, split, features)[name].score(split)
 
 
 def fit_on_split(
@@ -80,9 +75,8 @@ def fit_on_split(
             *metrics.CELLS,
             *metrics.SHARES,
         )
-        steps = [partial(classifier.save, warehouse.model(name)), partial(metrics_table(warehouse, name).replace, report)]
-        run_together(warehouse.spark, steps)
-        log.info("Fitted model %s on %d games", name, training.games)
+        save = partial(_save, warehouse, name, classifier, training)
+        run_together(warehouse.spark, [save, partial(metrics_table(warehouse, name).replace, report)])
         return classifier
 
     return dict(zip(learners, run_together(warehouse.spark, [partial(fit, name) for name in learners])))
@@ -129,12 +123,13 @@ def cross_validate_forest(
     def measure(depth: int, fold: int) -> DataFrame:
         forest = fit_forest(training[fold], trees, depth)
         held_out = metrics.binary_metrics(forest.score_each(counts.where(F.col("fold") == fold)))
-        return materialize(held_out.selectExpr(f"{depth} AS max_depth", f"{fold} AS fold", "row_count AS test_rows", "accuracy"))
+        trial = held_out.selectExpr(f"{depth} AS max_depth", f"{fold} AS fold", "row_count AS test_rows", "accuracy")
+        return materialize(trial)
 
     trials = [partial(measure, depth, fold) for depth in sorted(depths, reverse=True) for fold in training]
     everything = condense(counts)
     report = materialize(_choose_depth(reduce(DataFrame.unionByName, run_together(warehouse.spark, trials))))
-    fit_forest(everything, trees, report.where("chosen").first().max_depth).save(warehouse.model("forest"))
+    _save(warehouse, "forest", fit_forest(everything, trees, report.where("chosen").first().max_depth), everything)
     return report.withColumn("games", F.lit(everything.games).cast("long"))
 
 
@@ -142,12 +137,22 @@ def logistic_coefficients(examples: DataFrame) -> DataFrame:
     """Fit the logistic model on all examples and describe it in one row; no row if they have only one label."""
     everything = condense(examples)
     if not everything.has_both_labels:
-        return examples.sparkSession.createDataFrame([], "games long, objective double, intercept double, weights array<double>")
+        columns = "games long, objective double, intercept double, weights array<double>"
+        return examples.sparkSession.createDataFrame([], columns)
     return metrics.logistic_objective(fit_logistic(everything), everything)
 
 
+def _save(warehouse: Warehouse, name: str, classifier: Classifier, training: Examples) -> None:
+    folder = warehouse.model(name)
+    if not training.games and folder.exists():
+        raise ValueError(f"There are no training rows, so the saved model {name!r} is left as it is.")
+    classifier.save(folder)
+    log.log(logging.INFO if training.games else logging.WARNING, "Fitted model %s on %d games", name, training.games)
+
+
 def _choose_depth(trials: DataFrame) -> DataFrame:
     # Folds are summed in a fixed order so that equal accuracies give exactly equal means.
-    folds = Window.partitionBy("max_depth").orderBy("fold").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_order = Window.partitionBy("max_depth").orderBy("fold")
+    folds = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     averaged = trials.withColumn("mean_accuracy", F.avg("accuracy").over(folds))
     return averaged.withColumn("chosen", F.rank().over(Window.orderBy(F.desc("mean_accuracy"), "max_depth")) == 1)

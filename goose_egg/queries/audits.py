@@ -62,6 +62,12 @@ def stale_pending_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.stale_pending(inputs.read("boxscores"), inputs.read("boxscore_updates"))
 
 
+def next_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that the next daily run should ask for: its four-day window, and older days still pending."""
+    inputs = Inputs(spark, data_dir)
+    return feed.next_fetches(inputs.read("boxscores"), inputs.read("boxscore_updates"))
+
+
 def fetch_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every calendar day: what is stored, what was fetched and whether the last refresh covered it."""
     inputs = Inputs(spark, data_dir)

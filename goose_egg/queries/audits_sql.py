@@ -79,6 +79,18 @@ FROM {MERGED_GAMES}, (SELECT max(fetched_at)::DATE AS as_of FROM boxscore_update
 WHERE {PENDING} AND as_of - game_date >= 2 GROUP BY {KEY}, as_of
 """
 
+NEXT_FETCH_PLAN = f"""
+WITH run AS (SELECT max(fetched_at)::DATE + 1 AS day FROM boxscore_updates HAVING count(*) > 0),
+wanted AS (
+    SELECT day + unnest([-1, 0, 1, 2]) AS game_date, true AS regular FROM run
+    UNION ALL
+    SELECT game_date, false FROM (SELECT DISTINCT {KEY} FROM {MERGED_GAMES} WHERE {PENDING}), run
+    WHERE game_date <= day + 2)
+SELECT game_date, bool_or(regular) AS in_window, {count_where("NOT regular")} AS pending_keys,
+       strftime(game_date, '%Y%m%d') AS scoreboard_key
+FROM wanted GROUP BY game_date
+"""
+
 FETCH_CALENDAR = f"""
 WITH days AS (
     SELECT unnest(generate_series(min(game_date), max(game_date), INTERVAL 1 DAY))::DATE AS day

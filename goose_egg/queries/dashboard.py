@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from goose_egg.ml.frozen import frozen_scorer
 from goose_egg.operators import board, grading, records, trends
 from goose_egg.operators.games import latest_completed_date
+from goose_egg.queries.forecasts import graded_warehouse, results
 from goose_egg.schemas import GAME_KEY
 from goose_egg.sources.inputs import Inputs
 
@@ -19,6 +20,12 @@ def pick_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return board.pick_board(outcome_board(spark, data_dir), forest)
 
 
+def stored_outcome_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored predictions with their stored results, or "Pending": what the dashboard reads after a refresh."""
+    warehouse = graded_warehouse(spark, data_dir)
+    return grading.join_results_left(warehouse.predictions.read(), warehouse.results.read())
+
+
 def day_slate(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """One day's games, most confident first. The default is the last day with a known first inning."""
     day = day or latest_completed_date(Inputs(spark, data_dir).read("boxscores"))
@@ -47,6 +54,11 @@ def cumulative_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.cumulative_record(outcome_board(spark, data_dir))
 
 
+def settled_cumulative_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cumulative record over graded games alone, so that pending games do not count as losses."""
+    return records.cumulative_record(results(spark, data_dir))
+
+
 def daily_by_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's record per confidence label."""
     return records.daily_by_confidence(pick_board(spark, data_dir))

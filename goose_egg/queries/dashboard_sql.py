@@ -55,9 +55,9 @@ def _scoped(board: str) -> str:
     days AS (FROM (SELECT DISTINCT game_date FROM board), (VALUES ('all'), ('high_tier')) s(scope))"""
 
 
-def _records(frame: str, keep: str) -> str:
+def _records(frame: str, keep: str, board: str = OUTCOME_BOARD) -> str:
     return f"""
-WITH {_scoped(OUTCOME_BOARD)},
+WITH {_scoped(board)},
 counts AS (
     SELECT game_date, scope, (sum(count(result)) OVER w)::BIGINT AS total, (sum({_WINS}) OVER w)::BIGINT AS wins
     FROM days LEFT JOIN scoped USING (game_date, scope) GROUP BY game_date, scope
@@ -102,6 +102,7 @@ FROM running
 
 DAILY_RECORD = _records("CURRENT ROW", "true")
 CUMULATIVE_RECORD = _records("UNBOUNDED PRECEDING", "total > 0")
+SETTLED_CUMULATIVE_RECORD = _records("UNBOUNDED PRECEDING", "total > 0", RESULTS)
 DAILY_BY_CONFIDENCE = _records_by_confidence("CURRENT ROW", "true")
 CUMULATIVE_BY_CONFIDENCE = _records_by_confidence("UNBOUNDED PRECEDING", "total > 0")
 WIN_TREND = _trend("true")

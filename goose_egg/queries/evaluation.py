@@ -14,8 +14,8 @@ from goose_egg.sources.inputs import Inputs
 
 def model_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every graded game once per frozen model, with that model's pick next to the outcome."""
-    picked = board.model_board(results(spark, data_dir), every_model_scorer(Inputs(spark, data_dir).read("model_leaves")))
-    return picked.select(
+    scorer = every_model_scorer(Inputs(spark, data_dir).read("model_leaves"))
+    return board.model_board(results(spark, data_dir), scorer).select(
         "model_name", "game_id", *GAME_KEY, "probability", "prediction", "model_pick", "actual_runs", "result"
     )
 
@@ -42,6 +42,12 @@ def tier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.tier_calibration(_outcomes(spark, data_dir))
 
 
+def point_in_time_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for predictions from earlier games only: how the tiers would have done had the rates been kept fresh."""
+    games = Inputs(spark, data_dir).read("boxscores")
+    return calibration.tier_calibration(calibration.predicted_outcomes(games, predictions.predict_point_in_time(games)))
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The win rate at every probability cut-off, and whether it reaches the target."""
     return calibration.threshold_sweep(_outcomes(spark, data_dir))
@@ -60,7 +66,8 @@ def head_to_head_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_probability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's spread of probabilities, to see where the tier floors fall."""
     inputs = Inputs(spark, data_dir)
-    return calibration.probability_quantiles(predictions.predict_snapshot(inputs.read("boxscores"), inputs.read("team_rates")))
+    matchups = predictions.predict_snapshot(inputs.read("boxscores"), inputs.read("team_rates"))
+    return calibration.probability_quantiles(matchups)
 
 
 def _labelled_picks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """DuckDB statements for :mod:`goose_egg.queries.evaluation`."""
 
 from goose_egg.queries.common_sql import KEY, TIER, count_where, decoded, forecast, frozen_picks
-from goose_egg.queries.forecasts_sql import RESULTS
+from goose_egg.queries.forecasts_sql import POINT_IN_TIME_PREDICTIONS, RESULTS
 
 _OUTCOMES = f"(FROM {forecast(decoded())} WHERE completed)"
 _SEASONS = "unnest([year(game_date)::VARCHAR, 'all']) AS season"
@@ -40,9 +40,12 @@ LEFT JOIN (SELECT *, (actual_runs = 0)::INT AS label FROM ({MODEL_BOARD})) USING
 GROUP BY ALL
 """
 
-TIER_CALIBRATION = f"""
-SELECT {TIER} AS tier, {_PREDICTED_AND_REAL}, avg((probability / 100 - hit::INT) ** 2) AS brier
-FROM {_OUTCOMES} GROUP BY tier
+_PER_TIER = f"SELECT {TIER} AS tier, {_PREDICTED_AND_REAL}, avg((probability / 100 - hit::INT) ** 2) AS brier"
+
+TIER_CALIBRATION = f"{_PER_TIER} FROM {_OUTCOMES} GROUP BY tier"
+
+POINT_IN_TIME_CALIBRATION = f"""
+{_PER_TIER} FROM {decoded()} JOIN ({POINT_IN_TIME_PREDICTIONS}) USING ({KEY}) WHERE completed GROUP BY tier
 """
 
 HEAD_TO_HEAD_RATES = f"""

@@ -52,6 +52,12 @@ def predict_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.store_predictions(Warehouse.scratch(spark), inputs.read("boxscores"), inputs.read("team_rates"))
 
 
+def both_halves_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every matchup with a probability that also weighs the home side's batting and the away side's pitching."""
+    inputs = Inputs(spark, data_dir)
+    return predictions.predict_both_halves(inputs.read("boxscores"), inputs.read("team_rates"))
+
+
 def point_in_time_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every matchup with a probability from only the games played before its day."""
     return predictions.predict_point_in_time(Inputs(spark, data_dir).read("boxscores"))
@@ -78,7 +84,8 @@ def latest_predictions(spark: SparkSession, data_dir: str, count: int = 425) ->
 def earliest_results(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The first ``count`` results in the history's order."""
     inputs = Inputs(spark, data_dir)
-    earliest = first_rows(grading.grade_games(inputs.read("boxscores")), [*HISTORY_ORDER, "game_id", "actual_runs"], count)
+    graded = grading.grade_games(inputs.read("boxscores"))
+    earliest = first_rows(graded, [*HISTORY_ORDER, "game_id", "actual_runs"], count)
     return predictions.with_forecast(earliest, inputs.read("team_rates")).select(
         "place", "game_id", *GAME_KEY, "probability", "actual_runs", "result"
     )

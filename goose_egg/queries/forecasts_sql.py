@@ -1,12 +1,31 @@
 """DuckDB statements for :mod:`goose_egg.queries.forecasts`."""
 
-from goose_egg.queries.common_sql import KEY, MERGED_GAMES, count_where, decoded, forecast, rates_of, rounded, sides
+from goose_egg.queries.common_sql import (
+    KEY,
+    MERGED_GAMES,
+    count_where,
+    decoded,
+    forecast,
+    known,
+    rates_of,
+    rounded,
+    sides,
+)
 from goose_egg.schemas import GAME_COLUMNS
 
 _FORECAST = "away_batting_rate, home_pitching_rate, probability"
 
 SNAPSHOT_PREDICTIONS = f"SELECT * FROM {forecast(f'(SELECT DISTINCT {KEY} FROM boxscores)')}"
 
+_BOTH_HALVES = "(away_batting_rate + home_pitching_rate) / 2 * ((home_batting_rate + away_pitching_rate) / 2) / 100"
+
+BOTH_HALVES_PREDICTIONS = f"""
+SELECT p.* EXCLUDE (probability), coalesce({known("h.batting_rate")}, 50) AS home_batting_rate,
+       coalesce({known("a.pitching_rate")}, 50) AS away_pitching_rate, {rounded(_BOTH_HALVES)} AS probability
+FROM ({SNAPSHOT_PREDICTIONS}) p
+LEFT JOIN team_rates a ON a.team = p.away_team LEFT JOIN team_rates h ON h.team = p.home_team
+"""
+
 LIVE_PREDICTIONS = f"""
 SELECT {", ".join(GAME_COLUMNS)}, (completed AND hit)::INT AS scoreless, {_FORECAST}
 FROM {forecast(decoded(), rates_of("boxscores"))}

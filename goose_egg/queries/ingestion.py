@@ -30,9 +30,8 @@ def parse_linescore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_boxscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typed game row for every listing whose last page is usable."""
-    inputs = Inputs(spark, data_dir)
-    games = history.ingest_boxscores(Warehouse.scratch(spark), inputs.read("scoreboards"), inputs.read("boxscore_pages"))
-    return games.drop("page_id")
+    scoreboards, pages = map(Inputs(spark, data_dir).read, ["scoreboards", "boxscore_pages"])
+    return history.ingest_boxscores(Warehouse.scratch(spark), scoreboards, pages).drop("page_id")
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def stream_score_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frozen forest's pick for each matchup, published when the feed first shows it."""
     inputs = Inputs(spark, data_dir)
     forest = frozen_scorer(inputs.read("model_leaves"), "forest")
-    picks = monitors.publish_picks(Warehouse.scratch(spark), inputs.stream("boxscore_updates"), inputs.read("team_rates"), forest)
+    updates = inputs.stream("boxscore_updates")
+    picks = monitors.publish_picks(Warehouse.scratch(spark), updates, inputs.read("team_rates"), forest)
     return picks.select(*GAME_KEY, "probability", "tier", "prediction", "confidence")
 
 

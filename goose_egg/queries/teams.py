@@ -25,6 +25,11 @@ def team_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).table(SNAPSHOT).replace(leaderboard)
 
 
+def completed_team_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A snapshot from completed games alone, so that pending and missing innings do not pass for scoreless."""
+    return rates.rate_snapshot(Inputs(spark, data_dir).read("boxscores"), completed_only=True)
+
+
 def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the supplied team rates are from those of the completed games."""
     inputs = Inputs(spark, data_dir)

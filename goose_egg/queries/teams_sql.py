@@ -30,6 +30,12 @@ FROM (SELECT * EXCLUDE (games), {rounded("batting_rate * pitching_rate / 100")}
       FROM {rates_of("boxscores")})
 """
 
+COMPLETED_TEAM_RATES = f"""
+SELECT team, {BATTING_RATE} AS batting_rate, {PITCHING_RATE} AS pitching_rate,
+       {rounded("batting_rate * pitching_rate / 100")} AS overall_probability
+FROM {_COMPLETED_SIDES} GROUP BY team
+"""
+
 SNAPSHOT_DRIFT = f"""
 WITH live AS (
     SELECT team, count(*) AS games, {BATTING_RATE} AS live_batting_rate, {PITCHING_RATE} AS live_pitching_rate

@@ -29,6 +29,14 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
+def _decode(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses a numeric entity with thousands of digits.
+        return text
+
+
 class _Element:
     """An element's attribute text and the range of the page's text pieces that it spans."""
 
@@ -40,7 +48,7 @@ class _Element:
     def class_text(self) -> str:
         for name, *value in _ATTRIBUTE.findall(self.attributes):
             if name.lower() == "class":
-                return unescape("".join(value))
+                return _decode("".join(value))
         return ""
 
 
@@ -57,7 +65,7 @@ class _Page:
                 continue
             tag = tag.lower()
             if slash:
-                if tag in open_tags:
+                if tag in reversed(open_tags):
                     open_elements.pop().end = at
                     while open_tags.pop() != tag:
                         open_elements.pop().end = at
@@ -72,11 +80,11 @@ class _Page:
         return [element for element in self.elements[tag] if parent.start < element.start < parent.end]
 
     def with_class(self, tag: str, name: str) -> list[_Element]:
-        likely = (element for element in self.elements[tag] if name in unescape(element.attributes))
+        likely = (element for element in self.elements[tag] if name in _decode(element.attributes))
         return [element for element in likely if name in element.class_text().split()]
 
     def texts_of(self, elements: list[_Element]) -> list[str]:
-        return ["".join(map(unescape, self.texts[element.start : element.end])) for element in elements]
+        return ["".join(map(_decode, self.texts[element.start : element.end])) for element in elements]
 
 
 def scan_page(html: str | None) -> dict:

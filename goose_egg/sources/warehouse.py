@@ -1,12 +1,13 @@
 """The folder in which jobs keep their tables, models, exports and stream checkpoints."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from goose_egg.schemas import HISTORY_ORDER
-from goose_egg.session import scratch_folder
+from goose_egg.session import run_together, scratch_folder
 from goose_egg.sources.tables import DatedTable, Table
 from goose_egg.sources.versions import VersionedFolder
 
@@ -51,6 +52,11 @@ class Warehouse:
         """A table that is updated period by period."""
         return DatedTable(self.spark, f"{self.root}/tables/{name}", self.history.period)
 
+    def replace_tables(self, contents: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables side by side, each on its own, and return their rows as stored."""
+        writes = [partial(self.table(name).replace, rows) for name, rows in contents.items()]
+        return dict(zip(contents, run_together(self.spark, writes)))
+
     def model(self, name: str) -> VersionedFolder:
         """Where a fitted model is saved."""
         return VersionedFolder(self.spark, f"{self.root}/models/{name}")

@@ -5,6 +5,7 @@ and each *view* then recomputes only the periods that have changed since it last
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ def follow_history(
 def team_rates_view(warehouse: Warehouse) -> None:
     """Keep every team's rates current, from counts that are stored per team and period."""
     tallies = warehouse.dated_table(TEAM_TALLIES)
-    tallies.derive_from(warehouse.history, lambda games: rates.tally_teams(games, [tallies.period_start().alias("game_date")]))
+    tallies.derive_from(warehouse.history, partial(rates.tally_teams, by=[tallies.period_start().alias("game_date")]))
     warehouse.table(LIVE_TEAM_RATES).derive_from(tallies, _rates_over_all_periods)
 
 
@@ -67,7 +68,8 @@ def results_view(snapshot: DataFrame) -> View:
 
     Periods without a change keep the predictions they have; a daily refresh renews them all.
     """
-    return lambda warehouse: warehouse.results.derive_from(warehouse.history, lambda games: grading.grade_snapshot(games, snapshot))
+    grade = partial(grading.grade_snapshot, snapshot=snapshot)
+    return lambda warehouse: warehouse.results.derive_from(warehouse.history, grade)
 
 
 def daily_record_view(warehouse: Warehouse) -> None:

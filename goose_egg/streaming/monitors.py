@@ -50,8 +50,11 @@ def track_settlement(warehouse: Warehouse, updates: DataFrame, every: str | None
     def entries(changed: DataFrame, batch_no: int) -> DataFrame:
         return changed.withColumn("batch_no", F.lit(batch_no).cast("long"))
 
+    def handle(changed: DataFrame, batch: MicroBatch) -> None:
+        log.append(entries(changed, batch.number), batch)
+
     log.create_like(entries(no_rows_like(warehouse, games), 0))
-    run_stream(warehouse, "settlement", games, lambda changed, batch: log.append(entries(changed, batch.number), batch), "update", every)
+    run_stream(warehouse, "settlement", games, handle, "update", every)
     age = F.row_number().over(Window.partitionBy("game_id").orderBy(F.desc("batch_no")))
     return log.read().withColumn("age", age).where(F.col("age") == 1).drop("age", "batch_no")
 

@@ -13,7 +13,8 @@ from tests.support import fetched, game
 HOT_CLUB = "Hosts"
 # The last two sort differently by code point than by UTF-16 unit.
 TEAMS = ["Owls", "OWLS", "Owls ", "Bears, Reserve", 'The "Foxes"', "Ñandúes", "Ñandúes", HOT_CLUB, "Ａces", "🦅 Hawks"]
-CELLS = ["0"] * 14 + ["0.0", "0.9", "00", "1", "1", "2.0", "9999", "Pending", None, "", "X", "pending", "12345", "1.", " 1"]
+NUMBERS = ["0"] * 14 + ["0.0", "0.9", "00", "1", "1", "2.0", "9999"]
+CELLS = [*NUMBERS, "Pending", None, "", "X", "pending", "12345", "1.", " 1"]
 DAYS = [
     date(2023, 12, 31),
     *(date(2024, 2, 27) + timedelta(n) for n in range(4)),
@@ -52,7 +53,7 @@ PAGES = [
     page(table=linescore("<thead><th>1</th></thead><tbody><tr><td>1</td></tr><tr><td>2</td></tr></tbody>")),
     page(table=linescore("<thead><tr><th>1</th></tr></thead><tr><td>1</td></tr><tr><td>2</td></tr>")),
     page(table=linescore("<thead><tr><th>1</th></tr></thead><tbody><tr><td>1</td></tr></tbody>")),
-    page(table=linescore("<thead><tr><th> 2 </th><th>1</th><th>1</th></tr></thead><tbody><tr><td>5<td>6<td>7</tr>" * 2)),
+    page(table=linescore("<thead><tr><th> 2</th><th>1</th><th>1</th></tr></thead><tbody><tr><td>5<td>6<td>7</tr>" * 2)),
     page().replace("Table Table--align-center", "Table Table--align-center Table--wide"),
     page().replace('<table class="Table Table--align-center">', "<TABLE id='a>b' CLASS = 'Table Table--align-center'>"),
     page().replace("ScoreCell__TeamName wide", "ScoreCell__TeamNames"),
@@ -102,9 +103,9 @@ _HEADER = "Game Date,Away Team,Away Score,Home Team,Away 1th,Home 1th"
 HISTORY_FILES = [
     None,
     "",
-    "﻿\r\n\n",
+    "\ufeff\r\n\n",
     _HEADER,
-    f'﻿{_HEADER}\r\n2022-04-01,"Bears, ""B""",4.0, Owls ,2.0,Pending\r\n\r\n2022-04-01,A,-3,B,n/a,""\r\n',
+    f'\ufeff{_HEADER}\r\n2022-04-01,"Bears, ""B""",4.0, Owls ,2.0,Pending\r\n\r\n2022-04-01,A,-3,B,n/a,""\r\n',
     f"\n{_HEADER}\n2022-02-30,A,1,B,0,0\n2022-4-1,A,1,B,0,0\n2022-04-01 ,A,1,B,0,0\n2022-04-01,,1,B,0,0\n \n",
     f'{_HEADER}\n2022-04-01,A,1,B,0\n2022-04-01,A,1,B,0,0,0\n2022-04-01,"A,1,B,0,0\n2022-04-01,A,1234567890,B,0,"1',
     'index,"Home Team",Away Team,Away Team,Game Date,,Notes\n0,B,A,7,2024-02-29,,x\n0,B,A,7,2024-02-29,,x\n',
@@ -122,7 +123,8 @@ def awkward_tables():
         "scoreboards": scoreboards,
         "boxscore_pages": pages,
         "history_files": [
-            {"file_id": n - 2, "file_name": "../same name.csv", "csv_text": text} for n, text in enumerate(HISTORY_FILES)
+            {"file_id": n - 2, "file_name": "../same name.csv", "csv_text": text}
+            for n, text in enumerate(HISTORY_FILES)
         ],
         "starter_grids": _grids(chance),
         "team_rates": _team_rates(),
@@ -135,7 +137,8 @@ def awkward_tables():
 
 
 def _random_game(chance, game_id, day, away, home):
-    cells = {cell: chance.choice(CELLS if cell.endswith("1") or game_id % 5 == 0 else ["0", "1"]) for cell in INNING_CELLS}
+    later_cells = CELLS if game_id % 5 == 0 else ["0", "1"]
+    cells = {cell: chance.choice(CELLS if cell.endswith("1") else later_cells) for cell in INNING_CELLS}
     if day == DAYS[-1] or chance.random() < 0.1:
         cells = dict.fromkeys(INNING_CELLS, "Pending")
     scores = {"away_score": chance.choice([None, 3, 30]), "home_score": 20_000}
@@ -146,7 +149,8 @@ def _games(chance):
     games = []
     for game_id in range(260):
         home = HOT_CLUB if game_id % 3 == 0 else chance.choice(TEAMS)
-        row = _random_game(chance, game_id // 2 * 2 if game_id % 11 == 0 else game_id, chance.choice(DAYS), chance.choice(TEAMS), home)
+        maybe_shared_id = game_id // 2 * 2 if game_id % 11 == 0 else game_id
+        row = _random_game(chance, maybe_shared_id, chance.choice(DAYS), chance.choice(TEAMS), home)
         games += [row] * chance.choice([1] * 9 + [3])
     return games + [game(999, DAYS[8], "Owls", HOT_CLUB)] * 100
 
@@ -184,27 +188,34 @@ def _landed(chance):
 
 
 def _grids(chance):
-    headers = ['"Mon 6/2"', "sun\xa0 06/01 ", "Tue 6/3", "Tue 6/3", "Thu 2/29", "Sat 5/31", "Notes", "Mon 13/1", "Monday 6/2"]
+    headers = ['"Mon 6/2"', "sun\xa0 06/01 ", "Tue 6/3", "Tue 6/3", "Thu 2/29", "Sat 5/31"]
+    headers += ["Notes", "Mon 13/1", "Monday 6/2"]
     named = ['"A. Reed (L)"', "\xa0B. Stone(R) ", "C. Vale ()", "D. Frost (Jr) (L)", '"Marsh, F. ( R"']
     pitchers = named * 2 + ["(R)", "OFF DAY", "---", ""]
-    stats = ["2-1 3.10 ERA"] * 4 + ["ERA 0-0\xa0 4 x", "3.10 ERA", "2-1 3.10", "2-1 -.-- ERA", "1-ERA1 2.5ERA", "2-1 3. ERA", ""]
+    stats = ["2-1 3.10 ERA"] * 4
+    stats += ["ERA 0-0\xa0 4 x", "3.10 ERA", "2-1 3.10", "2-1 -.-- ERA", "1-ERA1 2.5ERA", "2-1 3. ERA", ""]
     grids = [{"grid_id": -1, "received_at": datetime(2025, 6, 1), "csv_text": None}]
     for grid_id in range(14):
         days = chance.sample(headers, 6)
         lines = [",".join([chance.choice(["", "Fri 5/30"]), *days])]
         for code in chance.choices(["OWL", "OLD", "HOS", " BRS", "", "NEW"], k=grid_id % 7):
-            block = [(code, pitchers), ("game", ["1:10pm", ""]), ("stats", stats), ("oppBat", [" .250 ", " "]), ("oppPitch", ["X R"])]
-            lines += [",".join([label, *chance.choices(cells, k=chance.choice([6, 6, 6, 3, 8]))]) for label, cells in block] + [""]
+            block = {code: pitchers, "game": ["1:10pm", ""], "stats": stats}
+            block |= {"oppBat": [" .250 ", " "], "oppPitch": ["X R"]}
+            for label, cells in block.items():
+                lines.append(",".join([label, *chance.choices(cells, k=chance.choice([6, 6, 6, 3, 8]))]))
+            lines.append("")
         lines += ["CUT,E. North (R)", "game"][: grid_id % 3]
         received = chance.choice([datetime(2024, 2, 28), datetime(2025, 5, 30, 1, 2, 3, 456789), datetime(2025, 6, 4)])
-        grids.append({"grid_id": grid_id, "received_at": received, "csv_text": chance.choice(["\n", "\r\n"]).join(lines)})
+        text = chance.choice(["\n", "\r\n"]).join(lines)
+        grids.append({"grid_id": grid_id, "received_at": received, "csv_text": text})
     return grids
 
 
 def _team_rates():
-    rates = [(70.0, 100.0), (82.76, 62.5), (None, 90.0), (65.0, float("nan")), (100.0, 55.0), (0.0, 45.0), (90.0, 80.0), (50.0, 100.0)]
+    rates = [(70.0, 100.0), (82.76, 62.5), (None, 90.0), (65.0, float("nan"))]
+    rates += [(100.0, 55.0), (0.0, 45.0), (90.0, 80.0), (50.0, 100.0)]
     known = dict(zip(TEAMS, rates)) | {"Gone": (60.0, None)}
-    return [{"team": team, "batting_rate": batting, "pitching_rate": pitching} for team, (batting, pitching) in known.items()]
+    return [{"team": team, "batting_rate": pair[0], "pitching_rate": pair[1]} for team, pair in known.items()]
 
 
 def _leaves(chance):

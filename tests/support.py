@@ -85,7 +85,9 @@ def assert_same_rows(actual, expected):
         return
     columns = sorted(expected[0])
     assert sorted(actual[0]) == columns
-    actual, expected = (sorted(([row[c] for c in columns] for row in rows), key=_sort_key) for rows in (actual, expected))
+    actual, expected = (
+        sorted(([row[name] for name in columns] for row in rows), key=_sort_key) for rows in (actual, expected)
+    )
     for got, wanted in zip(actual, expected):
         assert all(map(_same_value, got, wanted)), f"{columns}: {got} != {wanted}"
 

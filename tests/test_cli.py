@@ -23,7 +23,8 @@ def test_a_day_of_work(run, warehouse, awkward_dir):
     assert run("refresh", "--inputs", awkward_dir)[0] == 0
     assert "Win Rate" in run("report", "--inputs", awkward_dir, "--panels", "slate", "cumulative_record")[1]
     assert "accuracy" in run("train", "--models", "logistic")[1]
-    assert "on_track" in run("report", "--model", "logistic", "--day", "2025-06-02", "--high-tier", "--panels", "status")[1]
+    _, output = run("report", "--model", "logistic", "--day", "2025-06-02", "--high-tier", "--panels", "status")
+    assert "on_track" in output
 
 
 def test_exports_can_start_another_warehouse(run, spark, warehouse, awkward_dir, empty_dir, tmp_path):

@@ -26,14 +26,18 @@ TEXT_CASES = {
         | dict.fromkeys(["12345", "1.", ".5", "-1", " 1", "1\n", "1e1", "٣", "", PENDING, None]),
     ),
     "scored_flag": (innings.scored_flag, {"0": 0, "0.9": 0, "3.0": 1, PENDING: 0, "X": 0, None: 0}),
-    "strip_text": (text.strip_text, {" a  b\t\n": "a  b", "\xa0a　": "a", "  ": "", "​a": "​a", None: None}),
+    "strip_text": (
+        text.strip_text,
+        {" a  b\t\n": "a  b", "\xa0a\u3000": "a", "  ": "", "\u200ba": "\u200ba", None: None},
+    ),
     "digits_only": (text.digits_only, {"3Winner": 3, "1 0": 10, "007": 7, "": None, "X": None, "2147483648": None}),
     "whole_number": (text.whole_number, {"4": 4, "4.9": 4, "-4": None, "4 ": None, "1234567890": None}),
     "overall_record": (text.overall_record, {"12-9, 7-3 Home": "12-9", "10-11": "10-11", ", 1-0": None, None: None}),
-    "linescore_cell": (text.linescore_cell, {"3": "3", "010": "10", "00": "0", "X": "0", "-": "0", "": "0", "1.0": "0"}),
+    "linescore_cell": (text.linescore_cell, {"3": "3", "010": "10"} | dict.fromkeys(["00", "X", "-", "", "1.0"], "0")),
     "iso_date": (
         dates.iso_date,
-        {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(["2023-02-29", "2024-2-1", "2024-02-01 ", "0000-01-01", "2024"]),
+        {"2024-02-29": date(2024, 2, 29)}
+        | dict.fromkeys(["2023-02-29", "2024-2-1", "2024-02-01 ", "0000-01-01", "2024"]),
     ),
     "parse_header_date": (
         lambda header: starters.parse_header_date(header, F.lit(2024)),
@@ -65,14 +69,15 @@ TEXT_CASES = {
         lambda name: text.cell_by_header(F.lit(["a", "b", "a", "c"]), F.lit(["1", "2", "3"]), name),
         {"a": "1", "b": "2", "c": None, "d": None},
     ),
-    "csv_lines": (csv_text.csv_lines, {"﻿a\r\n\r\n \nb\rc": ["a", " ", "b\rc"], "": [], None: None}),
+    "csv_lines": (csv_text.csv_lines, {"\ufeffa\r\n\r\n \nb\rc": ["a", " ", "b\rc"], "": [], None: None}),
     "confidence_no": (picks.confidence_no, {"Strong": 1, "Medium": 2, "Caution": 3, "Weak": 4}),
 }
 
 NUMBER_CASES = {
     "tier": (
         picks.tier,
-        {70.0: 5, 69.99: 4, 65.0: 4, 64.99: 3, 55.0: 3, 54.99: 2, 50.0: 2, 49.99: 1, 45.0: 1, 44.99: 0, NAN: 0, None: 0},
+        {70.0: 5, 69.99: 4, 65.0: 4, 64.99: 3, 55.0: 3, 54.99: 2, 50.0: 2, 49.99: 1, 45.0: 1}
+        | {44.99: 0, NAN: 0, None: 0},
     ),
     "tier_label": (lambda value: picks.tier_label(picks.tier(value)), {70.0: "🔥" * 5, 45.0: "🔥", 10.0: "no value"}),
     "is_high_tier": (picks.is_high_tier, {55.0: True, 54.99: False, NAN: False, None: False}),
@@ -111,7 +116,8 @@ def test_what_the_first_inning_cells_say(spark):
     games = frame(spark, "boxscores", [game(1, "2025-04-01", "A", "B", *cells) for cells in expected])
     facts = [innings.is_pending, innings.is_completed, innings.is_hit, innings.first_inning_runs]
     facts += [innings.yrfi_flag, innings.scoreless_flag]
-    assert {row[:2]: row[2:] for row in games.select("away_1", "home_1", *(fact() for fact in facts)).collect()} == expected
+    found = games.select("away_1", "home_1", *(fact() for fact in facts)).collect()
+    assert {row[:2]: row[2:] for row in found} == expected
 
 
 def test_confidence_follows_tier_and_pick(spark):

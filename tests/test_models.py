@@ -16,7 +16,11 @@ from goose_egg.schemas import FEATURES
 from tests.brute_force import runs, without
 from tests.support import assert_same_rows, dicts, run_sql, tuples
 
-SMALL_LEARNERS = {"logistic": fit_logistic, "forest": partial(fit_forest, trees=10), "boosted": partial(fit_boosted, trees=5)}
+SMALL_LEARNERS = {
+    "logistic": fit_logistic,
+    "forest": partial(fit_forest, trees=10),
+    "boosted": partial(fit_boosted, trees=5),
+}
 
 
 @pytest.fixture
@@ -28,7 +32,9 @@ def examples(spark):
         "double(50 + id % 41) AS away_batting_rate",
         "double(60 + id % 7) AS home_pitching_rate",
     )
-    return rows.selectExpr("*", "away_batting_rate * home_pitching_rate / 100 AS probability", "int(away_batting_rate >= 70) AS label")
+    return rows.selectExpr(
+        "*", "away_batting_rate * home_pitching_rate / 100 AS probability", "int(away_batting_rate >= 70) AS label"
+    )
 
 
 def newton_logistic(table, features=FEATURES):
@@ -37,7 +43,8 @@ def newton_logistic(table, features=FEATURES):
     penalty, weights = np.diag([0.0] + [1.0] * len(features)), np.zeros(x.shape[1])
     for _ in range(30):
         chance = sigmoid(x @ weights)
-        weights -= np.linalg.solve((x.T * (chance * (1 - chance))) @ x + penalty, x.T @ (chance - y) + penalty @ weights)
+        curvature = (x.T * (chance * (1 - chance))) @ x + penalty
+        weights -= np.linalg.solve(curvature, x.T @ (chance - y) + penalty @ weights)
     return weights, (np.logaddexp(0, x @ weights) - y * (x @ weights)).sum() + weights @ penalty @ weights / 2
 
 
@@ -61,7 +68,8 @@ def assert_about(count, share, total):
 def test_a_fifth_is_held_out_within_each_label_and_season(spark, larger_dir):
     split = models.split_train_test(spark, larger_dir)
     assert_same_rows(split.drop("subset"), without(run_sql(larger_dir, models_sql.TRAINING_SET), *FEATURES))
-    for *_, held_out, total in split.cube("label", F.year("game_date")).agg(F.count_if(splits.in_test()), F.count("*")).collect():
+    groups = split.cube("label", F.year("game_date")).agg(F.count_if(splits.in_test()), F.count("*"))
+    for *_, held_out, total in groups.collect():
         assert_about(held_out, 0.2, total)
 
 
@@ -74,7 +82,8 @@ def test_the_split_ignores_layout_and_labels_but_not_the_seed(examples):
 
 
 def test_a_much_repeated_row_does_not_tip_the_split(examples):
-    repeated = examples.unionByName(examples.where("game_id = 1").withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(900)))).drop("n"))
+    copies = examples.where("game_id = 1").selectExpr("*", "explode(sequence(1, 900)) AS n").drop("n")
+    repeated = examples.unionByName(copies)
     assert_about(splits.split_train_test(repeated).where(splits.in_test()).count(), 0.2, 1800)
     folds = dict(splits.assign_folds(repeated, 3).groupBy("fold").count().collect())
     assert sorted(folds) == [1, 2, 3]
@@ -107,7 +116,8 @@ def test_one_label_is_enough_to_fit(examples, name, label):
 def test_held_out_labels_and_row_order_do_not_affect_a_model(warehouse, examples):
     first = training.train_model(warehouse, "forest", SMALL_LEARNERS["forest"], examples)
     flipped = first.withColumn("label", F.when(splits.in_test(), 1 - F.col("label")).otherwise(F.col("label")))
-    second = training.train_model(warehouse, "forest", SMALL_LEARNERS["forest"], flipped.select(*examples.columns).repartition(5))
+    shuffled = flipped.select(*examples.columns).repartition(5)
+    second = training.train_model(warehouse, "forest", SMALL_LEARNERS["forest"], shuffled)
     assert tuples(first, "game_id", "score") == tuples(second, "game_id", "score")
 
 
@@ -124,9 +134,12 @@ def test_training_names_the_first_absent_feature(examples):
         training.with_pseudo_labels(examples.drop("away_batting_rate", "home_pitching_rate"))
 
 
-def test_nothing_is_saved_without_training_rows(warehouse, examples):
-    assert training.train_model(warehouse, "logistic", fit_logistic, examples.limit(0)).isEmpty()
-    assert not warehouse.model("logistic").exists()
+@pytest.mark.parametrize("name", SMALL_LEARNERS)
+def test_a_model_without_training_rows_calls_no_hit_and_replaces_no_other(warehouse, examples, name):
+    assert training.train_model(warehouse, name, SMALL_LEARNERS[name], examples.limit(0)).isEmpty()
+    assert set(tuples(Classifier.load(warehouse.model(name)).score(examples), "prediction")) == {(0,)}
+    with pytest.raises(ValueError, match="left as it is"):
+        training.train_model(warehouse, name, SMALL_LEARNERS[name], examples.limit(0))
 
 
 def test_the_coefficients_reach_the_minimum(spark, data_dir):
@@ -151,7 +164,8 @@ def test_the_logistic_model_is_the_exact_fit_to_the_training_rows(spark, data_di
 def test_the_starter_model_sees_five_features(spark, larger_dir):
     table = models.train_with_starters(spark, larger_dir).toPandas()
     games = dicts(pitchers.first_innings_with_starters(spark, larger_dir))
-    usable = [row for row in games if None not in (row["away_era"], row["home_era"], runs(row["away_1"]), runs(row["home_1"]))]
+    completed = [row for row in games if None not in (runs(row["away_1"]), runs(row["home_1"]))]
+    usable = [row for row in completed if None not in (row["away_era"], row["home_era"])]
     assert sorted(table["game_id"]) == sorted(row["game_id"] for row in usable)
     features = [*FEATURES, "away_era", "home_era"]
     weights, _ = newton_logistic(table[table["subset"] == "train"], features)
@@ -185,9 +199,11 @@ def test_trees_rank_held_out_games_about_as_well_as_the_probability(spark, large
 
 def test_the_pseudo_label_model_learns_its_threshold(spark, sample_dir):
     scored = models.train_pseudo_label_logistic(spark, sample_dir)
-    assert_same_rows(scored.drop("label", "subset", "score", "prediction"), run_sql(sample_dir, forecasts_sql.SNAPSHOT_PREDICTIONS))
+    predictions = run_sql(sample_dir, forecasts_sql.SNAPSHOT_PREDICTIONS)
+    assert_same_rows(scored.drop("label", "subset", "score", "prediction"), predictions)
     board = models.logistic_model_board(spark, sample_dir)
-    assert_same_rows(board.drop("prediction", "model_pick"), without(run_sql(sample_dir, forecasts_sql.RESULTS), "away_1", "home_1"))
+    results = without(run_sql(sample_dir, forecasts_sql.RESULTS), "away_1", "home_1")
+    assert_same_rows(board.drop("prediction", "model_pick"), results)
     for table in (scored.where(splits.in_test()).toPandas(), board.toPandas()):
         assert (table["prediction"] == (table["probability"] >= 50)).mean() >= 0.97
 
@@ -196,7 +212,8 @@ def test_a_retrained_forest_changes_only_the_picks(spark, data_dir):
     picks = ["prediction", "model_pick", "confidence", "model_correct"]
     board = models.retrained_pick_board(spark, data_dir)
     assert_same_rows(board.drop("score", *picks), without(run_sql(data_dir, dashboard_sql.PICK_BOARD), *picks))
-    assert board.where("prediction != int(score > 0.5) OR (confidence = 'Strong') != (tier > 2 AND prediction = 1)").isEmpty()
+    assert board.where("prediction != int(score > 0.5)").isEmpty()
+    assert board.where("(confidence = 'Strong') != (tier > 2 AND prediction = 1)").isEmpty()
 
 
 def test_models_are_compared_on_one_split(warehouse, examples):

@@ -52,8 +52,9 @@ def test_too_many_large_groups_to_list(rows, monkeypatch):
 
 
 def test_copies_of_one_row_are_spread_over_tasks(rows):
-    numbered = over_groups(rows, ["team"], ["day"], numbering("n"), max_rows=40).withColumn("task", F.spark_partition_id())
-    tasks = {row.task for row in numbered.collect() if (row.team, row.day) == ("a", 30)}
+    numbered = over_groups(rows, ["team"], ["day"], numbering("n"), max_rows=40)
+    placed = numbered.withColumn("task", F.spark_partition_id()).collect()
+    tasks = {row.task for row in placed if (row.team, row.day) == ("a", 30)}
     assert len(tasks) >= 3
 
 

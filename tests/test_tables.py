@@ -131,7 +131,7 @@ def test_a_derived_table_redoes_only_changed_periods(seeded):
     pending = seeded.dated_table("pending")
 
     def derive():
-        pending.derive_from(seeded.history, lambda games: games.where("yrfi IS NULL OR game_id = 1").select("game_date"))
+        pending.derive_from(seeded.history, lambda games: games.where("yrfi IS NULL OR game_id = 1"))
         return pending.current()
 
     first = derive()
