@@ -22,15 +22,16 @@ def with_problems(games: DataFrame) -> DataFrame:
     - "same_team": a team plays itself.
     """
     decoded = games.withColumns({f"{cell}_runs": inning_runs(cell) for cell in INNING_CELLS})
-    bad_cells = (f"({cell} != '{PENDING}' AND {cell}_runs IS NULL)" for cell in INNING_CELLS)
+    unreadable = F.array(*(F.expr(f"{cell} != '{PENDING}' AND {cell}_runs IS NULL") for cell in INNING_CELLS))
     checks = {
-        "bad_cell": F.expr(" OR ".join(bad_cells)),
+        # A chain of ORs would be fused with the scan into one method, too long for the JVM to compile.
+        "bad_cell": F.exists(unreadable, lambda is_bad: is_bad),
         "graded_without_data": ~is_pending() & ~is_completed(),
         "score_below_innings": _score_below_innings("away") | _score_below_innings("home"),
         "same_team": F.col("away_team") == F.col("home_team"),
     }
-    found = F.array(*(F.when(check, problem).otherwise("") for problem, check in checks.items()))
-    return decoded.select(*games.columns, F.array_remove(found, "").alias("problems"))
+    found = F.array_remove(F.array(*(F.when(check, problem).otherwise("") for problem, check in checks.items())), "")
+    return decoded.select(*games.columns, found.alias("problems"))
 
 
 def outcome_counts() -> list[Column]:

@@ -74,14 +74,18 @@ def attach_starters(games: DataFrame, starters: DataFrame, team_codes: DataFrame
     """Add each side's projected pitcher and ERA to every game; null where there is none.
 
     A team's games of one day are taken in ``game_id`` order and matched to its starters by ``game_no``.
+    Grids cover few of the history's days, and the games of other days skip the joins.
     """
-    assigned = lookup_table(_assign_starters(games, starters, team_codes))
-    joined, columns = games, games.columns
+    slots = lookup_table(_starters_by_team(starters, team_codes))
+    has_grid = F.col("game_date").isin([row.game_date for row in slots.select("game_date").distinct().collect()])
+    covered = games.where(has_grid)
+    assigned = lookup_table(_assign_starters(covered, slots))
+    joined, columns = covered, games.columns
     for side in SIDES:
         key, added = [f"{side}_team", "game_date", "game_id"], [f"{side}_pitcher", f"{side}_era"]
-        joined = join_lookup(joined, assigned.toDF(*key, *added), key, keys_from=games)
+        joined = join_lookup(joined, assigned.toDF(*key, *added), key, keys_from=covered)
         columns = [*columns, *added]
-    return joined.select(*columns)
+    return joined.select(*columns).unionByName(games.where(~has_grid), allowMissingColumns=True)
 
 
 def pitcher_rates(games_with_starters: DataFrame) -> DataFrame:
@@ -107,13 +111,15 @@ def _named(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("pitcher_name").isNotNull())
 
 
-def _assign_starters(games: DataFrame, starters: DataFrame, team_codes: DataFrame) -> DataFrame:
+def _starters_by_team(starters: DataFrame, team_codes: DataFrame) -> DataFrame:
+    """One starter per team name, day and ``game_no``. A team may go by several codes; the lowest counts."""
+    starter = F.min_by(F.struct("pitcher_name", "era"), "team_code").alias("starter")
+    return starters.join(team_codes, "team_code").groupBy("team", "game_date", "game_no").agg(starter)
+
+
+def _assign_starters(games: DataFrame, slots: DataFrame) -> DataFrame:
     """``team``, ``game_date``, ``game_id``, ``pitcher_name`` and ``era`` for each game that has a starter."""
     team_day = ["team", "game_date"]
-    # A team may go by several codes; the lowest one counts.
-    starter = F.min_by(F.struct("pitcher_name", "era"), "team_code").alias("starter")
-    slots = lookup_table(starters.join(team_codes, "team_code").groupBy(*team_day, "game_no").agg(starter))
     appearances = games.select(F.explode(F.array("away_team", "home_team")).alias("team"), "game_date", "game_id")
-    covered = join_lookup(appearances, slots.select(*team_day).distinct(), team_day, "left_semi")
-    numbered = over_groups(materialize(covered.distinct()), team_day, ["game_id"], numbering("game_no"))
+    numbered = over_groups(materialize(appearances.distinct()), team_day, ["game_id"], numbering("game_no"))
     return numbered.join(slots, [*team_day, "game_no"]).select(*team_day, "game_id", "starter.*")

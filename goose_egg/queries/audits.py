@@ -18,7 +18,8 @@ def completed_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_boxscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per history row and problem that it has."""
-    quarantined = validate_history(Warehouse.scratch(spark), Inputs(spark, data_dir).read("boxscores"))
+    history = Inputs(spark, data_dir).read("boxscores", heavy_work=True)
+    quarantined = validate_history(Warehouse.scratch(spark), history)
     return quarantined.select("game_id", *GAME_KEY, F.explode("problems").alias("problem"))
 
 

@@ -42,7 +42,7 @@ def table_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game with a probability from team rates over the same history."""
-    games = Inputs(spark, data_dir).read("boxscores")
+    games = Inputs(spark, data_dir).read("boxscores", heavy_work=True)
     return Warehouse.scratch(spark).predictions.replace(predictions.predict_live(games))
 
 

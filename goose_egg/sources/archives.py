@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from goose_egg.functions.csv_text import csv_fields, csv_lines
 from goose_egg.functions.dates import iso_date
-from goose_egg.functions.text import header_index, whole_number
+from goose_egg.functions.text import empty_to_null, header_index, whole_number
 from goose_egg.schemas import DATE, INT
 from goose_egg.sources.csv_tables import HISTORY_FILE
 
@@ -105,12 +105,14 @@ def _parse_lines(split: DataFrame, kept: list[str]) -> DataFrame:
         F.slice("lines", 2, F.array_size("lines")).alias("data"),
     )
     lines = bound.select(*kept, "width", "places", F.posexplode_outer("data").alias("position", "line"))
-    texts = lines.withColumn("fields", csv_fields(F.col("line"))).selectExpr(
+    fields = lines.withColumn("fields", csv_fields(F.col("line")))
+    values = F.transform("places", lambda at: empty_to_null(F.get("fields", at)))
+    texts = fields.withColumn("values", values).selectExpr(
         *kept,
         "position + 1 AS line_no",
         "line",
         "size(fields) = width AS fits_header",
-        *(f"nullif(get(fields, places[{at}]), '') AS {name}" for at, name in enumerate(HISTORY_FILE)),
+        *(f"get(values, {at}) AS {name}" for at, name in enumerate(HISTORY_FILE)),
     )
     typed = texts.withColumns(
         {name: _CONVERSIONS[kind](F.col(name)) for name, (_, kind) in HISTORY_FILE.items() if kind in _CONVERSIONS}

@@ -50,10 +50,10 @@ class Inputs:
         """Whether a table has landed."""
         return files.exists(self.spark, f"{self.folder}/{table}.parquet")
 
-    def read(self, table: str) -> DataFrame:
-        """All rows of a table."""
+    def read(self, table: str, *, heavy_work: bool = False) -> DataFrame:
+        """All rows of a table. With ``heavy_work`` per row ahead, even a small table is spread over all cores."""
         rows = self._scan(table)
-        return self._fill_cores(rows, rows) if table in _DOCUMENT_TABLES else rows
+        return self._fill_cores(rows, rows) if heavy_work or table in _DOCUMENT_TABLES else rows
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream, which also picks up files that land in its folder later."""
@@ -68,7 +68,7 @@ class Inputs:
         return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
 
     def _fill_cores(self, rows: DataFrame, scan: DataFrame) -> DataFrame:
-        """Spread a table that is too small to be scanned in parallel. A large one is never shuffled."""
+        """Spread a table whose scan would leave most cores idle. A larger one is never shuffled."""
         cores = self.spark.sparkContext.defaultParallelism
-        is_small = estimated_bytes(scan) < cores * _SMALLEST_SPLIT_BYTES
-        return rows.repartition(cores, rows.columns[0]) if is_small else rows
+        is_small = estimated_bytes(scan) < cores * _SMALLEST_SPLIT_BYTES / 2
+        return rows.repartition(cores) if is_small else rows
