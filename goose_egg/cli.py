@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from goose_egg.ml.classifiers import Classifier
 from goose_egg.ml.frozen import frozen_scorer
 from goose_egg.operators.board import Scorer
+from goose_egg.operators.games import latest_completed_date
 from goose_egg.plans import exchange, history, refresh, training
 from goose_egg.plans.dashboard import Dashboard
 from goose_egg.session import build_session
@@ -37,10 +38,11 @@ def _refresh(warehouse: Warehouse, arguments: Arguments) -> int:
     """Update the history, predict, grade and check the tables."""
     inputs = Inputs(warehouse.spark, arguments.inputs)
     snapshot = None if arguments.rebuild_rates else _snapshot(inputs, arguments)
+    recent = F.col("fetched_at") >= arguments.since if arguments.since else F.lit(True)
     if arguments.parsed:
-        updates = inputs.read("boxscore_updates")
+        updates = inputs.read("boxscore_updates").where(recent)
         return _verdict(refresh.refresh_from_updates(warehouse, updates, snapshot, _initial(inputs)))
-    scoreboards, pages = inputs.read("scoreboards"), inputs.read("boxscore_pages")
+    scoreboards, pages = inputs.read("scoreboards").where(recent), inputs.read("boxscore_pages")
     return _verdict(refresh.daily_refresh(warehouse, scoreboards, pages, snapshot, _initial(inputs)))
 
 
@@ -69,7 +71,7 @@ def _tune(warehouse: Warehouse, arguments: Arguments) -> None:
 
 def _report(warehouse: Warehouse, arguments: Arguments) -> None:
     """Show panels of the dashboard for one day."""
-    day = arguments.day or warehouse.results.read().agg(F.max("game_date")).first()[0]
+    day = arguments.day or latest_completed_date(warehouse.results.read())
     dashboard = Dashboard(warehouse, _scorer(warehouse, arguments), day, arguments.high_tier, arguments.settled)
     for panel in arguments.panels:
         print(f"{panel} ({day})")
@@ -101,8 +103,13 @@ def _stream(warehouse: Warehouse, arguments: Arguments) -> None:
 
     match arguments.name:
         case "history":
-            results_view = history_stream.results_view(_snapshot(inputs, arguments))
-            views = [history_stream.team_rates_view, results_view, history_stream.daily_record_view]
+            snapshot = _snapshot(inputs, arguments)
+            views = [
+                history_stream.predictions_view(snapshot),
+                history_stream.results_view(snapshot),
+                history_stream.team_rates_view,
+                history_stream.daily_record_view,
+            ]
             history_stream.follow_history(warehouse, landed(), views, _initial(inputs), every)
         case "pages":
             landing.follow_pages(warehouse, inputs.read("scoreboards"), landed("boxscore_pages"), every)
@@ -158,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command("refresh", _refresh)
     options.add_argument("--inputs", required=True, help=inputs_help)
     options.add_argument("--parsed", action="store_true", help="merge boxscore_updates instead of parsing pages")
+    options.add_argument("--since", type=date.fromisoformat, help="skip what was fetched before this day")
     source = options.add_mutually_exclusive_group()
     source.add_argument("--rates-csv", help=rates_help)
     source.add_argument("--rebuild-rates", action="store_true", help="predict from rates over the updated history")
@@ -176,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command("report", _report)
     options.add_argument("--panels", nargs="+", choices=Dashboard.PANELS, default=Dashboard.PANELS)
-    options.add_argument("--day", type=date.fromisoformat, help="default: the last day with a result")
+    options.add_argument("--day", type=date.fromisoformat, help="default: the last day with a known first inning")
     options.add_argument("--model", default="forest")
     options.add_argument("--inputs", help="where to find the frozen model if none has been trained")
     options.add_argument("--high-tier", action="store_true", help="only tiers 3 to 5")

@@ -64,6 +64,13 @@ def rate_snapshot(games: DataFrame, *, completed_only: bool = False) -> DataFram
     return team_rates(games, completed_only=completed_only).drop("games").withColumn("overall_probability", overall)
 
 
+def fingerprint(snapshot: DataFrame) -> str:
+    """A short text that changes when any team or rate of a snapshot does, but not with its row order."""
+    content = F.xxhash64(F.to_json(F.struct("team", "batting_rate", "pitching_rate")))
+    teams, combined = snapshot.agg(F.count("*"), F.bit_xor(content)).first()
+    return f"{teams}:{combined}"
+
+
 def team_leaderboard(games: DataFrame) -> DataFrame:
     """The snapshot with each team's ``place``, from the highest overall probability down."""
     return over_table(rate_snapshot(games), [F.desc("overall_probability"), "team"], numbering("place"))

@@ -1,5 +1,6 @@
 """The dashboard for one chosen day, from the stored predictions and results and a saved model."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -9,8 +10,21 @@ from pyspark.sql import functions as F
 
 from goose_egg.operators import board, grading, records, trends
 from goose_egg.operators.games import on_date, through_date
+from goose_egg.session import materialize
 from goose_egg.sources.warehouse import Warehouse
 
+_LISTED = [
+    "game_id",
+    "away_team",
+    "home_team",
+    "probability",
+    "tier_label",
+    "model_pick",
+    "confidence",
+    "actual_runs",
+    "result",
+]
+
 
 @dataclass(frozen=True)
 class Dashboard:
@@ -40,19 +54,19 @@ class Dashboard:
 
     def slate(self) -> DataFrame:
         """The day's games, most confident first."""
-        return board.day_slate(self._shown, self.day).orderBy("slate_no")
+        return board.day_slate(self._narrow(self._on_day), self.day).select("slate_no", *_LISTED).orderBy("slate_no")
 
     def best_bets(self) -> DataFrame:
         """The day's games with a probability of 70 or more."""
-        return board.best_bets(on_date(self._shown, self.day)).orderBy("bet_no")
+        return board.best_bets(self._on_day).select("bet_no", *_LISTED).orderBy("bet_no")
 
     def daily_record(self) -> DataFrame:
         """The day's wins and losses."""
-        return self._in_scope(records.daily_record(on_date(self._picked, self.day)))
+        return self._in_scope(records.daily_record(self._on_day))
 
     def daily_by_confidence(self) -> DataFrame:
         """The day's record per confidence label."""
-        return self._in_scope(records.daily_by_confidence(on_date(self._picked, self.day))).orderBy("confidence_no")
+        return self._in_scope(records.daily_by_confidence(self._on_day)).orderBy("confidence_no")
 
     def cumulative_record(self) -> DataFrame:
         """Wins and losses through the day."""
@@ -63,31 +77,38 @@ class Dashboard:
         return self._in_scope(records.cumulative_by_confidence(self._as_one_day)).orderBy("confidence_no")
 
     def trend(self) -> DataFrame:
-        """The running and smoothed win percentage through the day."""
-        return trends.win_trend(self._shown).orderBy("running_games")
+        """The running and smoothed win percentage through the day, latest game first."""
+        return trends.win_trend(self._narrow(self._so_far)).orderBy(F.desc("running_games"))
 
     def status(self) -> DataFrame:
         """Whether the win percentage through the day is on track."""
-        return self._in_scope(records.final_win_status(self._picked))
+        return self._in_scope(records.final_win_status(self._so_far))
 
     def pick_share(self) -> DataFrame:
-        """How many graded games the model calls scoreless, on and through each day up to this one."""
-        return records.pick_share(board.settled(self._shown), by=()).orderBy(F.desc("game_date"))
+        """How many graded games the model calls scoreless, on and through each day, latest day first."""
+        return records.pick_share(board.settled(self._narrow(self._so_far)), by=()).orderBy(F.desc("game_date"))
 
     @cached_property
-    def _picked(self) -> DataFrame:
-        rows = grading.join_results_left(self.warehouse.predictions.read(), self.warehouse.results.read())
-        rows = through_date(rows, self.day)
-        return board.pick_board(board.settled(rows) if self.settled_only else rows, self.scorer)
+    def _on_day(self) -> DataFrame:
+        return self._pick_board(on_date)
 
-    @property
-    def _shown(self) -> DataFrame:
-        return board.high_tier(self._picked) if self.high_tier_only else self._picked
+    @cached_property
+    def _so_far(self) -> DataFrame:
+        return self._pick_board(through_date)
 
     @property
     def _as_one_day(self) -> DataFrame:
         """All rows so far under the chosen day, which need not have games of its own."""
-        return self._picked.withColumn("game_date", F.lit(self.day))
+        return self._so_far.withColumn("game_date", F.lit(self.day))
+
+    def _pick_board(self, choose: Callable[[DataFrame, date], DataFrame]) -> DataFrame:
+        """The pick board of the chosen days, computed once for all the panels that need it."""
+        tables = (self.warehouse.predictions, self.warehouse.results)
+        rows = grading.join_results_left(*(choose(table.read(), self.day) for table in tables))
+        return materialize(board.pick_board(board.settled(rows) if self.settled_only else rows, self.scorer))
+
+    def _narrow(self, rows: DataFrame) -> DataFrame:
+        return board.high_tier(rows) if self.high_tier_only else rows
 
     def _in_scope(self, record: DataFrame) -> DataFrame:
         everything, high_tier = records.SCOPES

@@ -9,7 +9,7 @@ from goose_egg.operators.ordering import first_rows, last_rows
 from goose_egg.plans import history, refresh
 from goose_egg.schemas import GAME_KEY, HISTORY_ORDER
 from goose_egg.sources.inputs import Inputs
-from goose_egg.sources.warehouse import Warehouse
+from goose_egg.sources.warehouse import PREDICTIONS, Warehouse
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def table_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game with a probability from team rates over the same history."""
     games = Inputs(spark, data_dir).read("boxscores", heavy_work=True)
-    return Warehouse.scratch(spark).predictions.replace(predictions.predict_live(games))
+    return Warehouse.scratch(spark).table(PREDICTIONS).replace(predictions.predict_live(games))
 
 
 def predict_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

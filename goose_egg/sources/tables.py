@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from goose_egg.sources import files
-from goose_egg.sources.versions import Version, VersionedFolder
+from goose_egg.sources.versions import WHOLE, Version, VersionedFolder
 
 PERIODS = ("month", "week", "day")
 
@@ -109,6 +109,8 @@ class DatedTable(Table):
         written if there are no parts, or if it has already taken ``batch``.
         """
         previous = self._published() if initial is None else self.current()
+        if WHOLE in previous.parts:
+            raise ValueError(f"{self.path} was last written whole, so it has no periods to update.")
         if not previous.number:
             touched = self.period_start().isin([date.fromisoformat(part) for part in parts])
             rows = initial.where(~touched).unionByName(change(initial.where(touched)))
@@ -118,19 +120,20 @@ class DatedTable(Table):
             return
         self._write(previous, parts, rows, **_progress(previous, batch))
 
-    def derive_from(self, source: "DatedTable", compute: Change) -> None:
+    def derive_from(self, source: "DatedTable", compute: Change, recipe: str = "") -> None:
         """Keep this table equal to ``compute(source)``, redoing only the periods that changed there.
 
-        ``compute`` must treat each period on its own.
+        ``compute`` must treat each period on its own. ``recipe`` stands for whatever else it depends
+        on: when that changes, all periods are redone.
         """
         if source.period != self.period:
             raise ValueError(f"{self.path} is kept by {self.period}, but {source.path} by {source.period}.")
         previous, now = self.current(), source._published()
-        seen = previous.details.get("derived_from")
+        seen = previous.details.get("derived_from") if previous.details.get("recipe") == recipe else None
         known = now.parts.keys() | previous.parts.keys()
         changed = [part for part in known if seen is None or seen.get(part) != now.parts.get(part)]
         if changed or seen is None:
-            self._write(previous, changed, compute(source._read(now, changed)), derived_from=now.parts)
+            self._write(previous, changed, compute(source._read(now, changed)), derived_from=now.parts, recipe=recipe)
 
     def _write(self, previous: Version, replaced: Collection[str], rows: DataFrame, **details: Any) -> None:
         subfolder = self._new_subfolder()

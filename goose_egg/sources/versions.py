@@ -25,6 +25,9 @@ from pyspark.sql import SparkSession
 
 from goose_egg.sources import files
 
+# The name of the only part of content that is not divided.
+WHOLE = "whole"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -57,11 +60,11 @@ class VersionedFolder:
         """Let ``write`` fill a new subfolder, then make that the whole content."""
         previous, subfolder = self.current(), self._new_subfolder()
         write(f"{self.path}/{subfolder}")
-        self._publish(previous, {"whole": subfolder}, **details)
+        self._publish(previous, {WHOLE: subfolder}, **details)
 
     def location(self) -> str:
         """The subfolder that :meth:`replace_with` filled last."""
-        return f"{self.path}/{self._published().parts['whole']}"
+        return f"{self.path}/{self._published().parts[WHOLE]}"
 
     def unused_folders(self) -> list[str]:
         """Subfolders that only older versions and stopped jobs wrote. Ask while no job is writing."""

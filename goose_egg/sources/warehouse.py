@@ -11,6 +11,10 @@ from goose_egg.session import run_together, scratch_folder
 from goose_egg.sources.tables import DatedTable, Table
 from goose_egg.sources.versions import VersionedFolder
 
+HISTORY = "boxscores"
+PREDICTIONS = "predictions"
+RESULTS = "results"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -32,17 +36,17 @@ class Warehouse:
     @cached_property
     def history(self) -> DatedTable:
         """One row per game."""
-        return DatedTable(self.spark, f"{self.root}/tables/boxscores", self.period, HISTORY_ORDER)
+        return DatedTable(self.spark, f"{self.root}/tables/{HISTORY}", self.period, HISTORY_ORDER)
 
     @cached_property
-    def predictions(self) -> Table:
+    def predictions(self) -> DatedTable:
         """One row per matchup, with its rates and probability."""
-        return self.table("predictions")
+        return self.dated_table(PREDICTIONS)
 
     @cached_property
     def results(self) -> DatedTable:
         """One row per graded game, with its prediction and result."""
-        return self.dated_table("results")
+        return self.dated_table(RESULTS)
 
     def table(self, name: str) -> Table:
         """A table that is replaced whole or appended to. Any table can be read this way."""

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goose_egg.operators import grading, merge, rates, records
+from goose_egg.operators import grading, merge, predictions, rates, records
 from goose_egg.plans.history import seed_history
 from goose_egg.sources.tables import MicroBatch
 from goose_egg.sources.warehouse import Warehouse
@@ -63,13 +63,16 @@ def team_rates_view(warehouse: Warehouse) -> None:
     warehouse.table(LIVE_TEAM_RATES).derive_from(tallies, _rates_over_all_periods)
 
 
-def results_view(snapshot: DataFrame) -> View:
-    """Keep the results current: grades are added, revised and withdrawn as games change.
+def predictions_view(snapshot: DataFrame) -> View:
+    """Keep one prediction for each matchup in the history."""
+    predict, recipe = partial(predictions.predict_snapshot, snapshot=snapshot), rates.fingerprint(snapshot)
+    return lambda warehouse: warehouse.predictions.derive_from(warehouse.history, predict, recipe)
 
-    Periods without a change keep the predictions they have; a daily refresh renews them all.
-    """
-    grade = partial(grading.grade_snapshot, snapshot=snapshot)
-    return lambda warehouse: warehouse.results.derive_from(warehouse.history, grade)
+
+def results_view(snapshot: DataFrame) -> View:
+    """Keep the results current: grades are added, revised and withdrawn as games change."""
+    grade, recipe = partial(grading.grade_snapshot, snapshot=snapshot), rates.fingerprint(snapshot)
+    return lambda warehouse: warehouse.results.derive_from(warehouse.history, grade, recipe)
 
 
 def daily_record_view(warehouse: Warehouse) -> None:

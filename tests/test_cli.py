@@ -1,7 +1,5 @@
 """The command line, run in this process."""
 
-from pathlib import Path
-
 import pytest
 
 from goose_egg.cli import main
@@ -36,8 +34,13 @@ def test_exports_can_start_another_warehouse(run, spark, warehouse, awkward_dir,
     assert_same_rows(other.predictions.read(), warehouse.predictions.read())
 
 
-def test_a_backfill_and_a_stream(run, warehouse, awkward_dir):
+def test_a_backfill_and_then_a_stream_fill_the_dashboard_tables(run, warehouse, awkward_dir):
     run("backfill", "--inputs", awkward_dir, "2024-01-01", "2024-12-31")
     assert list(warehouse.history.current().parts) == ["2024-02-01"]
-    run("stream", "activity", "--inputs", awkward_dir)
-    assert Path(warehouse.checkpoint("activity")).is_dir()
+    run("stream", "history", "--inputs", awkward_dir)
+    assert run("health")[0] == 0
+
+
+def test_a_refresh_can_skip_older_fetches(run, warehouse, awkward_dir):
+    run("refresh", "--inputs", awkward_dir, "--since", "2025-06-01")
+    assert warehouse.history.read().where("fetch_id IS NOT NULL").isEmpty()

@@ -10,7 +10,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from goose_egg import session
+from goose_egg.operators.grading import grade_predictions
 from goose_egg.operators.merge import as_history
+from goose_egg.operators.predictions import predict_snapshot
 from goose_egg.plans import history, refresh
 from goose_egg.sources import files
 from goose_egg.sources.inputs import Inputs
@@ -140,8 +142,23 @@ def test_a_derived_table_redoes_only_changed_periods(seeded):
     assert derive().parts == {"2025-04-01": first.parts["2025-04-01"]}
 
 
+def test_a_refresh_redoes_old_periods_only_when_the_snapshot_changes(spark, seeded):
+    def run(batting_rate, *updates):
+        snapshot = frame(spark, "team_rates", [{"team": "Owls", "batting_rate": batting_rate}])
+        refresh.refresh_from_updates(seeded, frame(spark, "boxscore_updates", updates), snapshot)
+        games = seeded.history.read()
+        assert_same_rows(seeded.predictions.read(), predict_snapshot(games, snapshot))
+        assert_same_rows(seeded.results.read(), grade_predictions(seeded.predictions.read(), games))
+        return [table.current().parts["2025-04-01"] for table in (seeded.predictions, seeded.results)]
+
+    refresh.store_predictions(seeded, seeded.history.read(), frame(spark, "team_rates", []))
+    april = run(80.0)
+    assert run(80.0, fetched(5, FINAL)) == april
+    assert set(run(81.0)).isdisjoint(april)
+
+
 def test_health_tells_missing_from_empty(spark, seeded):
-    seeded.predictions.replace(spark.range(0))
+    seeded.table("predictions").replace(spark.range(0))
     assert tuples(refresh.table_health(seeded)) == [
         ("boxscores", "ok", 4, False),
         ("predictions", "empty", 0, False),
