@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
@@ -22,12 +22,8 @@ from goose_egg.operators.skew import join_lookup
 from goose_egg.session import lookup_table, shuffle_partitions
 from goose_egg.sources.versions import VersionedFolder
 
+_COLUMNS = {"featuresCol": "_features", "weightCol": "weight", "predictionCol": "_class"}
 # "probability" is one of our features, so Spark ML has to use another name for its own.
-_COLUMNS = {
-    "featuresCol": "_features",
-    "weightCol": "weight",
-    "predictionCol": "_class",
-}
 _CHANCES = "_chances"
 # Tells a forest that there are two classes, even if the examples show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -53,7 +49,7 @@ class Classifier:
         folder.replace_with(self.pipeline.save)
 
     @property
-    def model(self):
+    def model(self) -> Model:
         """The Spark ML model itself."""
         return self.pipeline.stages[-1]
 
@@ -89,7 +85,7 @@ def fit_logistic(examples: Examples, max_iterations: int = 1000) -> Classifier:
         tol=1e-10,
         **_COLUMNS,
     )
-    return _fit(estimator, examples, examples.for_fitting(min_rows_per_task=50_000))
+    return _fit(estimator, examples, examples.for_fitting(min_rows_per_task=10_000))
 
 
 def fit_forest(examples: Examples, trees: int = 100, max_depth: int = 6, seed: int = SEED) -> Classifier:

@@ -75,8 +75,8 @@ def fit_on_split(
             *metrics.CELLS,
             *metrics.SHARES,
         )
-        save = partial(_save, warehouse, name, classifier, training)
-        run_together(warehouse.spark, [save, partial(metrics_table(warehouse, name).replace, report)])
+        _save(warehouse, name, classifier, training)
+        metrics_table(warehouse, name).replace(report)
         return classifier
 
     return dict(zip(learners, run_together(warehouse.spark, [partial(fit, name) for name in learners])))

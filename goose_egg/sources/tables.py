@@ -51,7 +51,10 @@ class Table(VersionedFolder):
             self.replace_with(rows.write.parquet, schema=_schema_of(rows), derived_from=now.parts)
 
     def append(self, rows: DataFrame, batch: MicroBatch) -> None:
-        """Add the rows of a micro-batch, unless the table has already taken it."""
+        """Add the rows of a micro-batch, unless the table has already taken it.
+
+        Each batch becomes a part. ``table.replace(table.read())`` merges the parts into one.
+        """
         previous, subfolder = self.current(), self._new_subfolder()
         # Written even on a replay, because a stream saves its state only for batches that are computed.
         rows.write.parquet(f"{self.path}/{subfolder}")

@@ -11,8 +11,8 @@ numbered note then says which subfolders are current::
         versions/00000002.json   the highest number is what readers see
 
 A job that stops before its note leaves the earlier version in force. Nothing is ever deleted;
-:meth:`VersionedFolder.unused_folders` tells a retention job what it may remove. There should be
-one writer per folder at a time.
+:meth:`VersionedFolder.unused_folders` tells a retention job what it may remove (never the notes).
+There should be one writer per folder at a time.
 """
 
 import json
@@ -44,13 +44,19 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._last_seen = Version()
 
     def current(self) -> Version:
-        """The newest published version."""
-        notes = [name for name in files.list_names(self.spark, f"{self.path}/versions") if name.endswith(".json")]
-        if not notes:
-            return Version()
-        return Version(**json.loads(files.read_note(self.spark, f"{self.path}/versions/{notes[-1]}")))
+        """The newest published version. Notes are numbered without gaps, so a few probes find it."""
+        number, step = self._last_seen.number, 1
+        while step:
+            if files.exists(self.spark, self._note(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number > self._last_seen.number:
+            self._last_seen = Version(**json.loads(files.read_note(self.spark, self._note(number))))
+        return self._last_seen
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -78,9 +84,12 @@ class VersionedFolder:
             raise FileNotFoundError(f"Nothing has been stored at {self.path}.")
         return version
 
+    def _note(self, number: int) -> str:
+        return f"{self.path}/versions/{number:08d}.json"
+
     def _new_subfolder(self) -> str:
         return f"data/{uuid.uuid4().hex}"
 
     def _publish(self, previous: Version, parts: dict[str, str], **details: Any) -> None:
         version = Version(previous.number + 1, parts, {**previous.details, **details})
-        files.create_note(self.spark, f"{self.path}/versions/{version.number:08d}.json", json.dumps(asdict(version)))
+        files.create_note(self.spark, self._note(version.number), json.dumps(asdict(version)))

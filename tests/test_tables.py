@@ -120,10 +120,17 @@ def test_readers_keep_their_version_and_old_folders_are_reported(spark, warehous
     assert table.unused_folders() == [first_folder]
 
 
+def test_the_newest_of_many_versions_is_found(warehouse):
+    for number in range(1, 20):
+        warehouse.export("notes").replace_with(lambda folder: None, written=number)
+        assert warehouse.export("notes").current().details == {"written": number}
+
+
 def test_a_batch_is_appended_once(spark, warehouse):
     table = warehouse.table("numbers")
     for number in (0, 1, 1):
         table.append(spark.range(2), MicroBatch("feed", number))
+        table.replace(table.read())
     assert table.read().count() == 4
     with pytest.raises(RuntimeError, match="ahead of the checkpoint"):
         table.append(spark.range(2), MicroBatch("feed", 0))
