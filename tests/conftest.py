@@ -16,6 +16,10 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
+        # Many tests run the same plans, so let them share the generated code.
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[4]", settings)
