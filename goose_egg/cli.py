@@ -2,14 +2,16 @@
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goose_egg.ml.classifiers import Classifier
 from goose_egg.ml.frozen import frozen_scorer
+from goose_egg.ml.splits import split_train_test
 from goose_egg.operators.board import Scorer
 from goose_egg.operators.games import latest_completed_date
 from goose_egg.plans import exchange, history, refresh, training
@@ -58,8 +60,19 @@ def _health(warehouse: Warehouse, _: Arguments) -> int:
     return _verdict(refresh.table_health(warehouse))
 
 
+def _validate(warehouse: Warehouse, _: Arguments) -> None:
+    """Copy the history into a clean table and a quarantine, and count the problems."""
+    quarantined = history.validate_history(warehouse, warehouse.history.read())
+    quarantined.select(F.explode("problems").alias("problem")).groupBy("problem").count().show()
+
+
 def _train(warehouse: Warehouse, arguments: Arguments) -> None:
     """Fit and save models on the stored results, and show their hold-out metrics."""
+    if arguments.pseudo_label:
+        name, examples = training.PSEUDO_LABEL_MODEL, training.with_pseudo_labels(warehouse.predictions.read())
+        training.fit_on_split(warehouse, {name: training.PSEUDO_LABEL_LEARNER}, split_train_test(examples))
+        training.metrics_table(warehouse, name).read().show()
+        return
     training.store_training_set(warehouse)
     training.compare_models(warehouse, {name: training.LEARNERS[name] for name in arguments.models}).show()
 
@@ -94,6 +107,12 @@ def _export(warehouse: Warehouse, arguments: Arguments) -> None:
     print(exchange.export_table(warehouse, arguments.table))
 
 
+def _query(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Run a ready-made query on the inputs and store its result in the table query_<name>."""
+    query = arguments.query
+    warehouse.table(f"query_{query.__name__}").replace(query(warehouse.spark, arguments.inputs)).show()
+
+
 def _stream(warehouse: Warehouse, arguments: Arguments) -> None:
     """Keep tables current from the files that land in an input table's folder."""
     inputs, every = Inputs(warehouse.spark, arguments.inputs), arguments.every
@@ -124,6 +143,13 @@ def _stream(warehouse: Warehouse, arguments: Arguments) -> None:
             monitors.track_activity(warehouse, landed(), every)
 
 
+def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name("goose_egg.queries.{}:{}".format(*name.split(".")))
+    except (ImportError, AttributeError, IndexError) as error:
+        raise argparse.ArgumentTypeError(f"there is no query {name!r}") from error
+
+
 def _initial(inputs: Inputs) -> DataFrame | None:
     """The games from which a new warehouse starts its history, if the inputs have any."""
     return inputs.read("boxscores") if inputs.has("boxscores") else None
@@ -176,8 +202,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("end", type=date.fromisoformat)
 
     command("health", _health)
+    command("validate", _validate)
 
-    options = command("train", _train)
+    options = command("train", _train).add_mutually_exclusive_group()
+    options.add_argument("--pseudo-label", action="store_true", help='learn "probability 50 or more" from predictions')
     options.add_argument("--models", nargs="+", choices=list(training.LEARNERS), default=list(training.LEARNERS))
 
     command("tune", _tune).add_argument("--depths", nargs="+", type=int, default=[4, 8, 12])
@@ -195,6 +223,10 @@ def _parser() -> argparse.ArgumentParser:
     command("import-grids", _import_grids).add_argument("path", help="a CSV file or a folder of them")
     command("export", _export).add_argument("table", choices=list(exchange.EXPORTS))
 
+    options = command("query", _query)
+    options.add_argument("query", type=_find_query, help="module and function, such as dashboard.best_bets")
+    options.add_argument("--inputs", required=True, help=inputs_help)
+
     options = command("stream", _stream)
     options.add_argument("name", choices=["history", "pages", "grids", "picks", "settlement", "activity"])
     options.add_argument("--inputs", required=True, help=inputs_help)

@@ -2,6 +2,7 @@
 
 from goose_egg.queries.common_sql import count_where, csv_fields, csv_lines, runs
 from goose_egg.queries.forecasts_sql import RESULTS
+from goose_egg.queries.pitchers_sql import NORMALIZED_STARTERS
 from goose_egg.schemas import TEXT
 from goose_egg.sources.csv_tables import HISTORY_FILE
 
@@ -64,6 +65,8 @@ FROM typed GROUP BY ALL
 
 EXPORTED_HISTORY = f"SELECT {_EXPORTED_FIELDS}, ({runs('away_1')} + {runs('home_1')} > 0)::INT AS yrfi FROM boxscores"
 
+EXPORTED_STARTERS = f"SELECT * EXCLUDE (grid_id, block_no, column_no) FROM ({NORMALIZED_STARTERS})"
+
 EXPORTED_RESULTS = f"""
 SELECT * EXCLUDE (game_id) REPLACE (nullif(away_1, '') AS away_1, nullif(home_1, '') AS home_1) FROM ({RESULTS})
 """

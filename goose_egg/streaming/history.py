@@ -34,6 +34,8 @@ def follow_history(
 
     For each game key, the rows of the highest fetch seen replace all others, in whatever order and
     batches they arrive. A warehouse without a history starts from the games in ``initial``.
+
+    Rows of one fetch add up, so do not stream fetches that a batch job has already merged.
     """
     history = warehouse.history
     initial = no_rows_like(warehouse, updates) if initial is None else initial

@@ -7,7 +7,6 @@ that an older one which arrives later cannot come back. The published table leav
 from pyspark.sql import DataFrame
 
 from goose_egg.operators import ingest, starters
-from goose_egg.plans.history import PARSED_GAMES
 from goose_egg.session import materialize
 from goose_egg.sources.pages import parse_pages
 from goose_egg.sources.scoreboards import listed_games
@@ -17,6 +16,7 @@ from goose_egg.sources.warehouse import Warehouse
 from goose_egg.streaming.runner import no_rows_like, run_stream
 
 LATEST_PAGES = "latest_pages"
+STREAMED_GAMES = "streamed_games"
 REJECTED_PAGES = "rejected_pages"
 NEWEST_PROJECTIONS = "newest_projections"
 CURRENT_STARTERS = "current_starters"
@@ -29,7 +29,7 @@ def follow_pages(warehouse: Warehouse, scoreboards: DataFrame, pages: DataFrame,
     """
     listings = materialize(listed_games(scoreboards))
     parsed = parse_pages(pages)
-    latest, games = warehouse.dated_table(LATEST_PAGES), warehouse.dated_table(PARSED_GAMES)
+    latest, games = warehouse.dated_table(LATEST_PAGES), warehouse.dated_table(STREAMED_GAMES)
     latest.create_like(ingest.listed_pages(listings, no_rows_like(warehouse, parsed)))
 
     def handle(arrivals: DataFrame, batch: MicroBatch) -> None:

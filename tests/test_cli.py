@@ -20,11 +20,21 @@ def test_a_day_of_work(run, warehouse, awkward_dir):
     assert "missing" in output
     assert run("refresh", "--inputs", awkward_dir)[0] == 0
     assert "Win Rate" in run("report", "--inputs", awkward_dir, "--panels", "slate", "cumulative_record")[1]
+    assert "same_team" in run("validate")[1]
+    assert "pseudo_label" in run("train", "--pseudo-label")[1]
     assert "accuracy" in run("train", "--models", "logistic")[1]
     _, output = run("report", "--model", "logistic", "--day", "2025-06-02", "--high-tier", "--panels", "status")
     assert "on_track" in output
 
 
+def test_a_query_is_run_by_name(run, warehouse, awkward_dir):
+    assert "batting_pct" in run("query", "teams.team_counts", "--inputs", awkward_dir)[1]
+    assert warehouse.table("query_team_counts").exists()
+    for unknown in ("teams", "teams.nothing", "nothing.team_counts"):
+        with pytest.raises(SystemExit):
+            run("query", unknown, "--inputs", awkward_dir)
+
+
 def test_exports_can_start_another_warehouse(run, spark, warehouse, awkward_dir, empty_dir, tmp_path):
     run("refresh", "--inputs", awkward_dir, "--parsed", "--rebuild-rates")
     history_csv, rates_csv = (run("export", table)[1].strip() for table in ("boxscores", "team_rates"))
