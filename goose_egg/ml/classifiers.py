@@ -85,7 +85,7 @@ def fit_logistic(examples: Examples, max_iterations: int = 1000) -> Classifier:
         tol=1e-10,
         **_COLUMNS,
     )
-    return _fit(estimator, examples, examples.for_fitting(min_rows_per_task=10_000))
+    return _fit(estimator, examples, examples.for_fitting())
 
 
 def fit_forest(examples: Examples, trees: int = 100, max_depth: int = 6, seed: int = SEED) -> Classifier:
@@ -93,7 +93,7 @@ def fit_forest(examples: Examples, trees: int = 100, max_depth: int = 6, seed: i
     estimator = RandomForestClassifier(
         numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="onethird", cacheNodeIds=True, seed=seed, **_COLUMNS
     )
-    rows = examples.for_fitting(min_rows_per_task=2_000, max_weight=math.ceil(examples.games * _MAX_RESAMPLED_SHARE))
+    rows = examples.for_fitting(max_weight=math.ceil(examples.games * _MAX_RESAMPLED_SHARE))
     return _fit(estimator, examples, rows.withMetadata("label", _TWO_CLASSES))
 
 
@@ -114,7 +114,7 @@ def fit_boosted(
         seed=seed,
         **_COLUMNS,
     )
-    return _fit(estimator, examples, examples.for_fitting(min_rows_per_task=10_000))
+    return _fit(estimator, examples, examples.for_fitting())
 
 
 def _leaf_share(examples: Examples, min_leaf_games: int) -> float:

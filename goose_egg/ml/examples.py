@@ -16,6 +16,8 @@ from goose_egg.operators.columns import require_columns
 from goose_egg.schemas import FEATURES
 from goose_egg.session import materialize
 
+# A fit launches hundreds of jobs, so smaller tasks than this cost more than they save.
+_MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
 _STAND_IN_MISSES = 50
 
@@ -41,7 +43,7 @@ class Examples:
         """Whether there is at least one hit and one miss."""
         return 0 < self.hits < self.games
 
-    def for_fitting(self, min_rows_per_task: int, max_weight: int | None = None) -> DataFrame:
+    def for_fitting(self, max_weight: int | None = None) -> DataFrame:
         """The rows in an order fixed by their values, so that a seeded fit is repeatable, retries included.
 
         An example that weighs more than ``max_weight`` is divided into several rows. Spark ML cannot
@@ -58,7 +60,7 @@ class Examples:
                 "weight", F.least(F.col("weight") - F.col("taken"), F.lit(max_weight))
             )
         cores = spark.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(self.distinct / min_rows_per_task))
+        worthwhile = min(cores, math.ceil(self.distinct / _MIN_ROWS_PER_TASK))
         tasks = max(worthwhile, math.ceil(self.distinct / _MAX_ROWS_PER_TASK))
         ordered = rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
         return ordered.select(*self.features, "label", "weight")

@@ -24,6 +24,7 @@ from goose_egg.session import materialize, shuffle_partitions
 
 _SLICE = "_slice"
 _POSITION = "_position"
+_TAIL_FACTOR = 4
 
 
 class GroupWindow:
@@ -64,8 +65,9 @@ class _SlicedWindow(GroupWindow):
     summaries are small enough to broadcast.
     """
 
-    def __init__(self, groups: Sequence[str], bucket_rows: int, few_groups: bool = True):
+    def __init__(self, sliced: DataFrame, groups: Sequence[str], bucket_rows: int, few_groups: bool):
         super().__init__([_SLICE, *groups], [_POSITION])
+        self._sliced = sliced
         self._groups = list(groups)
         self._slice_key = [_SLICE, *groups]
         self._bucket_rows = bucket_rows
@@ -73,10 +75,20 @@ class _SlicedWindow(GroupWindow):
         # Runs over one summary row per slice, so it is as small as the number of partitions.
         self._across_slices = Window.partitionBy(*groups).orderBy(_SLICE)
 
+    def run(self, calculate: "Calculation") -> DataFrame:
+        return calculate(self._sliced, self).drop(_SLICE, _POSITION)
+
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        if rows is not self._sliced:
+            return super().numbered(rows, name)
+        # While no row has been dropped, positions have no gaps and only need shifting: no shuffle.
+        spans = rows.groupBy(*self._slice_key).agg(F.count("*").alias("size"), F.min(_POSITION).alias("start"))
+        shifts = spans.select(*self._slice_key, (self._before_slice("size") + 1 - F.col("start")).alias(name))
+        return self._carry(rows, shifts).withColumn(name, F.col(name) + F.col(_POSITION))
+
     def running_sums(self, rows: DataFrame, **amounts: Column) -> DataFrame:
-        earlier = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
         totals = rows.groupBy(*self._slice_key).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        offsets = F.struct(*(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in amounts))
+        offsets = F.struct(*(self._before_slice(name).alias(name) for name in amounts))
         within = super().running_sums(_one_task_per_slice(rows), **amounts)
         return (
             self._carry(within, totals.select(*self._slice_key, offsets.alias("_carried")))
@@ -105,6 +117,9 @@ class _SlicedWindow(GroupWindow):
             .drop("_at_cut", "_carried")
         )
 
+    def _before_slice(self, total: str) -> Column:
+        return F.zeroifnull(F.sum(total).over(self._across_slices.rowsBetween(Window.unboundedPreceding, -1)))
+
     def _carry(self, rows: DataFrame, summaries: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(summaries) if self._few_groups else summaries, self._slice_key, "left")
 
@@ -116,7 +131,7 @@ def over_table(
     rows: DataFrame, order_by: Sequence[Column | str], calculate: Calculation, max_rows: int = HOT_ROWS
 ) -> DataFrame:
     """Run ``calculate`` along one order over all rows. Rows that tie each take a place of their own."""
-    return calculate(_slice(rows, order_by), _SlicedWindow([], max_rows)).drop(_SLICE, _POSITION)
+    return _SlicedWindow(_slice(rows, order_by), [], max_rows, few_groups=True).run(calculate)
 
 
 def over_groups(
@@ -134,8 +149,7 @@ def over_groups(
     groups, window = list(groups), GroupWindow(groups, order_by)
 
     def in_slices(part: DataFrame, few_groups: bool) -> DataFrame:
-        sliced = _slice(part, [*groups, *order_by])
-        return calculate(sliced, _SlicedWindow(groups, max_rows, few_groups)).drop(_SLICE, _POSITION)
+        return _SlicedWindow(_slice(part, [*groups, *order_by]), groups, max_rows, few_groups).run(calculate)
 
     hot = HotKeys.find(rows, groups, max_rows)
     if not hot.hashes:
@@ -161,6 +175,17 @@ def last_rows(rows: DataFrame, order_by: Sequence[str], count: int) -> DataFrame
     return _with_place(rows.orderBy(*map(F.desc, order_by)).limit(count), order_by)
 
 
+def last_distinct_rows(rows: DataFrame, order_by: Sequence[str], count: int) -> DataFrame:
+    """:func:`last_rows` of the distinct ``order_by`` values.
+
+    Repeats are usually rare, so the answer lies in the table's last few rows, which take no shuffle
+    to find. Only if too few of those differ is the whole table made distinct.
+    """
+    values = rows.select(*order_by)
+    tail = materialize(values.orderBy(*map(F.desc, order_by)).limit(count * _TAIL_FACTOR).distinct())
+    return last_rows(tail if tail.count() >= count else values.distinct(), order_by, count)
+
+
 def _with_place(top: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order_by)).alias("place"), "*")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from goose_egg.functions.innings import HIT
 from goose_egg.operators import grading, predictions
-from goose_egg.operators.ordering import first_rows, last_rows
+from goose_egg.operators.ordering import first_rows, last_distinct_rows
 from goose_egg.plans import history, refresh
 from goose_egg.schemas import GAME_KEY, HISTORY_ORDER
 from goose_egg.sources.inputs import Inputs
@@ -77,7 +77,7 @@ def confident_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_predictions(spark: SparkSession, data_dir: str, count: int = 425) -> DataFrame:
     """The last ``count`` predictions in the history's order."""
     inputs = Inputs(spark, data_dir)
-    latest = last_rows(predictions.distinct_matchups(inputs.read("boxscores")), HISTORY_ORDER, count)
+    latest = last_distinct_rows(inputs.read("boxscores"), HISTORY_ORDER, count)
     return predictions.with_forecast(latest, inputs.read("team_rates")).select("place", *GAME_KEY, "probability")
 
 

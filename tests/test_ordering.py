@@ -6,7 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from goose_egg.operators import skew
-from goose_egg.operators.ordering import GroupWindow, first_rows, last_rows, numbering, over_groups, over_table
+from goose_egg.operators.ordering import (
+    GroupWindow,
+    first_rows,
+    last_distinct_rows,
+    last_rows,
+    numbering,
+    over_groups,
+    over_table,
+)
 from tests.support import assert_same_rows, tuples
 
 
@@ -63,6 +71,12 @@ def test_no_rows(rows):
     assert over_groups(rows.limit(0), ["team"], ["day"], everything).isEmpty()
 
 
+@pytest.mark.parametrize("copies", [1, 100])
+def test_copies_at_the_end_do_not_crowd_out_distinct_rows(spark, copies):
+    rows = spark.range(10 + copies).select(F.least("id", F.lit(10)).alias("id"))
+    assert tuples(last_distinct_rows(rows, ["id"], 3)) == [(1, 8), (2, 9), (3, 10)]
+
+
 def test_first_and_last_rows_are_both_numbered_upwards(spark):
     assert tuples(first_rows(spark.range(9), ["id"], 2)) == [(1, 0), (2, 1)]
     assert tuples(last_rows(spark.range(9), ["id"], 2)) == [(1, 7), (2, 8)]
