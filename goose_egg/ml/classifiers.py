@@ -19,7 +19,7 @@ from goose_egg.ml.examples import Examples
 from goose_egg.ml.splits import SEED
 from goose_egg.operators.columns import require_columns
 from goose_egg.operators.skew import join_lookup
-from goose_egg.session import lookup_table
+from goose_egg.session import scratch_table
 from goose_egg.sources.versions import VersionedFolder
 
 _COLUMNS = {"featuresCol": "_features", "weightCol": "weight", "predictionCol": "_class"}
@@ -64,7 +64,7 @@ class Classifier:
         if isinstance(self.model, LogisticRegressionModel):
             return self.score_each(rows)
         distinct = rows.select(*features).distinct().repartition(rows.sparkSession.sparkContext.defaultParallelism)
-        scores = lookup_table(self.score_each(distinct))
+        scores = scratch_table(self.score_each(distinct))
         return join_lookup(rows, scores, features).select(*rows.columns, "score", "prediction")
 
     def score_each(self, rows: DataFrame) -> DataFrame:

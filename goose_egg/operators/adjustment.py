@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goose_egg.operators.games import team_innings
+from goose_egg.operators.skew import HOT_ROWS, HotKeys, join_lookup
 from goose_egg.session import materialize
 
 PASSES = 10
@@ -12,11 +13,12 @@ _PASSES_PER_CHECKPOINT = 5
 _NEGLIGIBLE_RATE = 1e-6
 
 
-def opponent_adjusted_rates(games: DataFrame, passes: int = PASSES) -> DataFrame:
+def opponent_adjusted_rates(games: DataFrame, passes: int = PASSES, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Explain each completed half-inning as the overall rate plus a batting and a pitching effect.
 
     Each pass refits all batting effects against the current pitching effects, then the reverse.
-    The games are read once: the passes work on one row per pair of batting and pitching team.
+    The games are read once: the passes work on one row per pair of batting and pitching team. A club
+    with more than about ``hot_rows`` opponents is spread over tasks in every pass.
     """
     if passes < 1:
         raise ValueError("At least one pass is needed.")
@@ -27,14 +29,16 @@ def opponent_adjusted_rates(games: DataFrame, passes: int = PASSES) -> DataFrame
     )
     overall = meetings.agg(F.try_divide(F.sum("points"), F.sum("innings"))).first()[0] or 0.0
     meetings = meetings.withColumn("surplus", F.col("points") - F.col("innings") * overall)
+    # A team bats and pitches against the same opponents, so one sample serves both roles.
+    hot = HotKeys(meetings, ["batting"], hot_rows)
 
     batting = _fit_effects(meetings.withColumn("effect", F.lit(0.0)), "batting")
     for pass_no in range(2, passes + 1):
-        pitching = _refit_effects(meetings, "pitching", batting)
-        batting = _refit_effects(meetings, "batting", pitching)
+        pitching = _refit_effects(meetings, "pitching", batting, hot)
+        batting = _refit_effects(meetings, "batting", pitching, hot)
         if pass_no % _PASSES_PER_CHECKPOINT == 0:
             batting = materialize(batting)
-    pitching = _refit_effects(meetings, "pitching", batting)
+    pitching = _refit_effects(meetings, "pitching", batting, hot)
 
     rate = _snap_to_zero(F.col("effect") + overall)
     at_bat = batting.select(F.col("batting").alias("team"), "games", rate.alias("adjusted_batting_rate"))
@@ -42,18 +46,16 @@ def opponent_adjusted_rates(games: DataFrame, passes: int = PASSES) -> DataFrame
     return at_bat.join(on_mound, "team")
 
 
-def _refit_effects(meetings: DataFrame, role: str, opponents: DataFrame) -> DataFrame:
+def _refit_effects(meetings: DataFrame, role: str, opponents: DataFrame, hot: HotKeys) -> DataFrame:
     opposing_role = opponents.columns[0]
-    return _fit_effects(meetings.join(opponents.select(opposing_role, "effect"), opposing_role), role)
+    effects = opponents.select(opposing_role, "effect")
+    return _fit_effects(join_lookup(meetings, effects, [opposing_role], "inner", hot), role)
 
 
 def _fit_effects(meetings: DataFrame, role: str) -> DataFrame:
     """Each team's mean surplus in ``role`` once the ``effect`` of each opponent is taken out."""
     effect = F.expr("sum(surplus - innings * effect) / sum(innings) AS effect")
-    # Adaptive execution splits a club that meets everyone only if both sides of the next join come
-    # straight from a shuffle. Grouping by a struct keeps that join from reusing this one.
-    fitted = meetings.groupBy(F.struct(role).alias("team")).agg(F.expr("sum(innings) AS games"), effect)
-    return fitted.select("team.*", "games", "effect")
+    return meetings.groupBy(role).agg(F.expr("sum(innings) AS games"), effect)
 
 
 def _snap_to_zero(rate: Column) -> Column:

@@ -10,7 +10,7 @@ from goose_egg.functions.arithmetic import percent
 from goose_egg.functions.dates import ALL, season_label
 from goose_egg.operators.games import completed_games
 from goose_egg.operators.predictions import with_forecast
-from goose_egg.operators.skew import join_lookup
+from goose_egg.operators.skew import HotKeys, join_lookup
 from goose_egg.schemas import FEATURES, GAME_KEY
 
 QUANTILE_PCTS = (5, 25, 50, 75, 95)
@@ -23,7 +23,8 @@ def forecast_outcomes(games: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 def predicted_outcomes(games: DataFrame, predictions: DataFrame) -> DataFrame:
     """The same input from any table with one prediction per matchup."""
-    return join_lookup(completed_games(games).select(*GAME_KEY, "scoreless"), predictions, GAME_KEY, "inner", games)
+    outcomes = completed_games(games).select(*GAME_KEY, "scoreless")
+    return join_lookup(outcomes, predictions, GAME_KEY, "inner", HotKeys(games, GAME_KEY))
 
 
 def tier_calibration(outcomes: DataFrame) -> DataFrame:

@@ -151,12 +151,12 @@ def over_groups(
     def in_slices(part: DataFrame, few_groups: bool) -> DataFrame:
         return _SlicedWindow(_slice(part, [*groups, *order_by]), groups, max_rows, few_groups).run(calculate)
 
-    hot = HotKeys.find(rows, groups, max_rows)
-    if not hot.hashes:
+    hot = HotKeys(rows, groups, max_rows)
+    if not hot.found:
         return calculate(rows, window)
     if not hot.complete:
         return in_slices(rows, few_groups=False)
-    large, small = hot.split(rows)
+    large, small = rows.where(hot.listed(groups)), rows.where(~hot.listed(groups))
     return calculate(small, window).unionByName(in_slices(large, few_groups=True))
 
 

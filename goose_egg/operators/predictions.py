@@ -15,9 +15,9 @@ from goose_egg.functions.picks import both_halves_probability, matchup_probabili
 from goose_egg.operators.columns import project
 from goose_egg.operators.games import team_games
 from goose_egg.operators.rates import team_rates
-from goose_egg.operators.skew import join_lookup
+from goose_egg.operators.skew import HotKeys, join_lookup
 from goose_egg.schemas import GAME_KEY, SIDES
-from goose_egg.session import lookup_table
+from goose_egg.session import scratch_table
 
 # The rate of a team about which nothing is known.
 DEFAULT_RATE = 50.0
@@ -41,10 +41,11 @@ def attach_rates(
 
     If ``rows`` are costly to compute, name the ``games`` that they come from: hot teams are sought there.
     """
-    joined, games = rows, rows if games is None else games
+    teams = (rows if games is None else games).select(F.explode(F.array("away_team", "home_team")).alias("team"))
+    joined, hot = rows, HotKeys(teams, ["team"])
     for side in SIDES:
         names = {"team": f"{side}_team"} | {f"{role}_rate": f"{side}_{role}_rate" for of, role in roles if of == side}
-        joined = join_lookup(joined, project(rates, list(names), names), [f"{side}_team"], keys_from=games)
+        joined = join_lookup(joined, project(rates, list(names), names), [f"{side}_team"], hot=hot)
     return joined.select(*rows.columns, *_rate_columns(roles))
 
 
@@ -80,22 +81,23 @@ def predict_live(games: DataFrame, *, completed_only: bool = False) -> DataFrame
 
     Each outcome feeds its own prediction; see :func:`predict_point_in_time` for a fair test.
     """
-    rates = lookup_table(team_rates(games, completed_only=completed_only))
+    rates = scratch_table(team_rates(games, completed_only=completed_only))
     flagged = games if "scoreless" in games.columns else games.withColumn("scoreless", scoreless_flag())
     return with_forecast(flagged, rates)
 
 
 def predict_point_in_time(games: DataFrame) -> DataFrame:
     """One prediction per matchup from only the games completed on earlier days."""
-    prior = lookup_table(_prior_form(games))
+    prior = scratch_table(_prior_form(games))
     away = prior.selectExpr(
         "game_date", "team AS away_team", "games AS away_prior_games", "batting_rate AS away_batting_rate"
     )
     home = prior.selectExpr(
         "game_date", "team AS home_team", "games AS home_prior_games", "pitching_rate AS home_pitching_rate"
     )
-    rated = join_lookup(distinct_matchups(games), away, ["game_date", "away_team"], keys_from=games)
-    rated = join_lookup(rated, home, ["game_date", "home_team"], keys_from=games)
+    hot = HotKeys(team_games(games), ["game_date", "team"])
+    rated = join_lookup(distinct_matchups(games), away, ["game_date", "away_team"], hot=hot)
+    rated = join_lookup(rated, home, ["game_date", "home_team"], hot=hot)
     rated = rated.select(*GAME_KEY, "away_prior_games", "home_prior_games", "away_batting_rate", "home_pitching_rate")
     return with_probability(fill_default_rates(rated))
 

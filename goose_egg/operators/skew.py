@@ -1,7 +1,7 @@
 """Joining, sorting and repeating rows when one key or one repeated row dominates a table."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,55 +16,72 @@ MAX_HOT_KEYS = 2_000
 
 # How many rows of a barely hot key a sample should hold.
 _SAMPLED_HOT_ROWS = 100
+# With more pieces than partitions, it matters less which pieces happen to share one.
+_SALTS_PER_PARTITION = 4
 
 
-@dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's hottest keys. ``complete`` says that no other key is hot.
+    """The hottest values of ``keys`` in ``rows``: those with about ``hot_rows`` rows or more.
 
     They only choose between two exact ways to treat a row, so a sample is good enough to find them.
+    It is taken once, when first needed, and can serve any number of joins on keys of the same types.
     """
 
-    keys: Sequence[str]
-    hashes: Sequence[int]
-    complete: bool
+    def __init__(self, rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS, max_keys: int = MAX_HOT_KEYS):
+        self._rows, self._keys, self._hot_rows, self._max_keys = rows, keys, hot_rows, max_keys
 
-    @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) -> "HotKeys":
-        """Look for keys with about ``hot_rows`` rows or more."""
-        share = min(1.0, _SAMPLED_HOT_ROWS / hot_rows)
-        counts = rows.select(*keys).sample(share, seed=0).groupBy(F.xxhash64(*keys)).count()
-        hottest = counts.where(F.col("count") > hot_rows * share).orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
-        return cls(keys, [row[0] for row in hottest[:MAX_HOT_KEYS]], len(hottest) <= MAX_HOT_KEYS)
+    @property
+    def found(self) -> bool:
+        """Whether any key is hot."""
+        return bool(self._hashes)
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows with a listed key, and the others."""
-        listed = F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(map(str, self.hashes))})")
-        return rows.where(listed), rows.where(~listed)
+    @property
+    def complete(self) -> bool:
+        """Whether all hot keys are listed."""
+        return len(self._hashes) <= self._max_keys
+
+    def listed(self, keys: Sequence[str]) -> Column:
+        """Whether the columns ``keys`` hold one of the ``max_keys`` hottest values."""
+        return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, self._hashes[: self._max_keys]))})")
+
+    def salts(self, keys: Sequence[str]) -> Column:
+        """Into how many pieces the rows of a key are cut.
+
+        A key that is not listed holds under 1 / ``max_keys`` of the rows, so a few pieces are enough for it.
+        """
+        pieces = _SALTS_PER_PARTITION * shuffle_partitions(self._rows.sparkSession)
+        return F.when(self.listed(keys), pieces).otherwise(1 if self.complete else 2 + pieces // self._max_keys)
+
+    @cached_property
+    def _hashes(self) -> list[int]:
+        share = min(1.0, _SAMPLED_HOT_ROWS / self._hot_rows)
+        counts = self._rows.select(*self._keys).sample(share, seed=0).groupBy(F.xxhash64(*self._keys)).count()
+        hottest = counts.where(F.col("count") > self._hot_rows * share).orderBy(F.desc("count"))
+        return [row[0] for row in hottest.take(self._max_keys + 1)]
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", keys_from: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` for a ``lookup`` with one row per key, however skewed ``rows`` are.
 
-    Spark broadcasts a side that it finds small enough. Beyond that, the rows of hot keys are
-    joined to a broadcast of just their own lookup rows, and only the other rows are shuffled.
+    Spark broadcasts a side that it finds small enough. Beyond that, the join is salted: the lookup
+    rows of hot keys are repeated, and each task sends its share of such a key to one of the copies.
+    The salt is the task's partition number, which a retry reproduces whatever the order of its rows.
     Adaptive execution alone is not enough: it goes by compressed bytes, and copies of one row
     compress to almost nothing.
 
-    ``keys_from`` may name rows with the same keys that are cheaper to sample. The keys must have
-    the same types on both sides.
+    ``hot`` may come from rows with the same keys that are cheaper to sample. The keys must have the
+    same types on both sides, and ``how`` must not keep unmatched lookup rows.
     """
     keys = list(keys)
-    if fits_broadcast(lookup) or fits_broadcast(rows):
-        return rows.join(lookup, keys, how)
-    hot = HotKeys.find(rows if keys_from is None else keys_from, keys)
-    if not hot.hashes:
+    hot = hot or HotKeys(rows, keys)
+    if fits_broadcast(lookup) or fits_broadcast(rows) or not hot.found:
         return rows.join(lookup, keys, how)
-    hot_rows, other_rows = hot.split(rows)
-    hot_lookup, _ = hot.split(lookup)
-    return other_rows.join(lookup, keys, how).unionByName(hot_rows.join(F.broadcast(hot_lookup), keys, how))
+    salts = hot.salts(keys)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def sort_evenly(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:

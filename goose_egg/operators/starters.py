@@ -7,9 +7,9 @@ from goose_egg.functions.arithmetic import rounded_percent
 from goose_egg.functions.starters import parse_pitcher, parse_pitcher_stats
 from goose_egg.operators.games import completed_games, per_side
 from goose_egg.operators.ordering import GroupWindow, numbering, over_groups
-from goose_egg.operators.skew import join_lookup
+from goose_egg.operators.skew import HotKeys, join_lookup
 from goose_egg.schemas import SIDES
-from goose_egg.session import lookup_table, materialize
+from goose_egg.session import materialize, scratch_table
 
 TEAM_DAY = ["team_code", "game_date"]
 PITCHER_COLUMNS = ["pitcher_name", "throws", "record", "era"]
@@ -76,14 +76,14 @@ def attach_starters(games: DataFrame, starters: DataFrame, team_codes: DataFrame
     A team's games of one day are taken in ``game_id`` order and matched to its starters by ``game_no``.
     Grids cover few of the history's days, and the games of other days skip the joins.
     """
-    slots = lookup_table(_starters_by_team(starters, team_codes))
+    slots = scratch_table(_starters_by_team(starters, team_codes))
     has_grid = F.col("game_date").isin([row.game_date for row in slots.select("game_date").distinct().collect()])
     covered = games.where(has_grid)
-    assigned = lookup_table(_assign_starters(covered, slots))
+    assigned = scratch_table(_assign_starters(covered, slots))
     joined, columns = covered, games.columns
     for side in SIDES:
         key, added = [f"{side}_team", "game_date", "game_id"], [f"{side}_pitcher", f"{side}_era"]
-        joined = join_lookup(joined, assigned.toDF(*key, *added), key, keys_from=covered)
+        joined = join_lookup(joined, assigned.toDF(*key, *added), key, hot=HotKeys(covered, key))
         columns = [*columns, *added]
     return joined.select(*columns).unionByName(games.where(~has_grid), allowMissingColumns=True)
 

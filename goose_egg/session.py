@@ -15,6 +15,9 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# By default Spark does not give a scan task less than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -67,12 +70,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for the smaller side of a join.
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but written as Parquet.
 
-    It is written as Parquet, so that its true size is known when the join is planned.
+    Readers can then skip columns, and the table's true size is known when a join is planned.
     """
-    folder = scratch_folder(rows.sparkSession, "lookup")
+    folder = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -87,6 +90,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def fill_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Spread a table whose scan would leave most cores idle. A larger one is never shuffled.
+
+    For a stream, ``scan`` is a batch read of the same files.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = estimated_bytes(rows if scan is None else scan) < cores * _SMALLEST_SPLIT_BYTES / 2
+    return rows.repartition(cores) if is_small else rows
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, for shuffles that must not be coalesced."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

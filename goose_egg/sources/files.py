@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whichever file system Spark is set up for."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,10 +17,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """``path`` with the scheme and host that Spark would assume for it."""
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """``path`` for Arrow's file systems, with the scheme and host that Spark would assume for it."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return re.sub(r"^s3[an]:", "s3:", system.makeQualified(location).toUri().toASCIIString())
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from goose_egg import schemas
-from goose_egg.session import estimated_bytes
+from goose_egg.session import fill_cores
 from goose_egg.sources import files
 
 SCHEMAS = {
@@ -35,8 +35,6 @@ SCHEMAS = {
 
 # Tables of whole documents, which cost far more to parse than their compressed size suggests.
 _DOCUMENT_TABLES = {"scoreboards", "boxscore_pages", "history_files", "starter_grids"}
-# By default Spark does not give a scan task less than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -53,7 +51,7 @@ class Inputs:
     def read(self, table: str, *, heavy_work: bool = False) -> DataFrame:
         """All rows of a table. With ``heavy_work`` per row ahead, even a small table is spread over all cores."""
         rows = self._scan(table)
-        return self._fill_cores(rows, rows) if heavy_work or table in _DOCUMENT_TABLES else rows
+        return fill_cores(rows) if heavy_work or table in _DOCUMENT_TABLES else rows
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream, which also picks up files that land in its folder later."""
@@ -62,13 +60,7 @@ class Inputs:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a pattern, the path may be a single file as well as a folder.
         rows = reader.parquet(f"{self.folder}/{{{table}.parquet}}")
-        return self._fill_cores(rows, self._scan(table)) if table in _DOCUMENT_TABLES else rows
+        return fill_cores(rows, self._scan(table)) if table in _DOCUMENT_TABLES else rows
 
     def _scan(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
-
-    def _fill_cores(self, rows: DataFrame, scan: DataFrame) -> DataFrame:
-        """Spread a table whose scan would leave most cores idle. A larger one is never shuffled."""
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = estimated_bytes(scan) < cores * _SMALLEST_SPLIT_BYTES / 2
-        return rows.repartition(cores) if is_small else rows
