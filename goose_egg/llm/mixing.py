@@ -86,7 +86,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     are all taken as often as the most taken of them.
     """
     taken = plan.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    rows = docs.select("doc_id", F.struct("*").alias("doc")).join(taken, "doc_id")
+    rows = docs.select("doc_id", F.struct("*").alias("doc")).join(taken.hint("shuffle_hash"), "doc_id")
     repeated = rows.select("doc", F.explode(F.sequence(F.lit(1), "copies")).alias("epoch"))
     return repeated.select(F.col("doc").withField("epoch", F.col("epoch")).alias("doc")).select("doc.*")
 

@@ -78,7 +78,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The kept document of each group, with all its columns, once even if its row is repeated."""
     kept = group_near_duplicates(docs, similarity).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs["*"])
+    # One shuffle and sort by id then serves both the join and the removal of repeats.
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs["*"])
 
 
 def _sketch(similarity: Similarity) -> Column:
