@@ -46,7 +46,7 @@ _ALPHABETS = (
 
 @dataclass(frozen=True)
 class _Format:
-    """``rank`` gives a value's :func:`_ranked` place, or null if it is invalid; ``spell`` writes another rank like it."""
+    """``rank`` gives a value's :func:`_ranked` place, null if invalid. ``spell`` writes another rank in its style."""
 
     kind: str
     pattern: str
@@ -55,7 +55,7 @@ class _Format:
 
 
 def pseudonymize(docs: DataFrame, key: str, *, undo: bool = False) -> DataFrame:
-    """For each row of ``docs``: ``doc_id``, the new ``text``, and the ``kind`` and ``pseudonym`` of all it ``replaced``.
+    """For each row of ``docs``: ``doc_id``, the new ``text``, and the kind and pseudonym of all it ``replaced``.
 
     With ``undo``, the same key gives the original text back. Anything that fails validation is left as it
     is. A null text stays null and an empty one empty, with nothing replaced. Texts of any length are
@@ -276,10 +276,11 @@ def _date_format(layout: str) -> _Format:
     return _Format("date", pattern, rank, spell)
 
 
+_IBAN = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: \d{4}){1,6}(?: \d{1,3})?)"
 _PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d{1,3}(?:[ -]\d{1,8}){2,5}|\+\d{10,15}"
 _FORMATS = (
     _Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _rank_card, _spell_card),
-    _Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: \d{4}){1,6}(?: \d{1,3})?)", _rank_iban, _spell_iban),
+    _Format("iban", _IBAN, _rank_iban, _spell_iban),
     _Format("ssn", r"\d{3}-\d\d-\d{4}", _rank_ssn, _spell_ssn),
     *map(_date_format, ("yyyy-MM-dd", "MM/dd/yyyy", "dd.MM.yyyy")),
     _Format("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}", _rank_ipv4, _spell_ipv4),

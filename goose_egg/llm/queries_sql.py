@@ -23,15 +23,18 @@ FROM sets JOIN reach USING (doc_id) GROUP BY doc_id
 
 ARCHIVED_PAGES = """
 SELECT page_id, payload_bytes, payload_digest,
-       CASE WHEN payload_bytes >= 100 THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to,
+       CASE WHEN payload_bytes >= 100
+            THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to,
        CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type
-FROM (SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages)
+FROM (SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
+      FROM pages)
 """
 
 TEXTS_WITHOUT_BOILERPLATE = r"""
 WITH lines AS (
     SELECT doc_id, source, site_pages, unnest(split) AS line, generate_subscripts(split, 1) AS line_no
-    FROM (SELECT *, string_split(text, chr(10)) AS split, count(*) OVER (PARTITION BY source) AS site_pages FROM documents)),
+    FROM (SELECT *, string_split(text, chr(10)) AS split, count(*) OVER (PARTITION BY source) AS site_pages
+          FROM documents)),
 counted AS (
     SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, bare) AS pages
     FROM (SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare FROM lines)),

@@ -81,7 +81,8 @@ def find_candidates(docs: DataFrame, path: Column | None = None) -> DataFrame:
     cut = docs.select("doc_id", path, "text").where(F.col("text").rlike(_CANDIDATE))
     cut = cut.withColumns({"gap": gaps, "match": F.regexp_extract_all("text", F.lit(_CANDIDATE), 0)})
     pieces = F.arrays_zip("gap", "match", F.slice("gap", 2, F.size("match")).alias("next"))
-    matches = cut.select("doc_id", "path", F.xxhash64("text").alias("version"), F.posexplode(pieces).alias("no", "piece"))
+    version = F.xxhash64("text").alias("version")
+    matches = cut.select("doc_id", "path", version, F.posexplode(pieces).alias("no", "piece"))
     matches = matches.select("doc_id", "path", "version", "no", "piece.*").dropna(subset="match").distinct()
 
     in_text = Window.partitionBy("doc_id", "path", "version").orderBy("no")
@@ -139,7 +140,8 @@ def fit_forest(
     """
     marked = findings.select("value", "before", "after", "path", "is_secret").dropna(subset="is_secret").distinct()
     sample = marked.orderBy(F.xxhash64(*marked.columns)).limit(max_examples)
-    examples = materialize(sample.select(F.col("is_secret").cast("int").alias("label"), *candidate_features(dictionary)))
+    label = F.col("is_secret").cast("int").alias("label")
+    examples = materialize(sample.select(label, *candidate_features(dictionary)))
     if examples.isEmpty():
         return SecretForest(["1D"], dictionary)
     vectors = VectorAssembler(inputCols=examples.columns[1:], outputCol="features").transform(examples)
@@ -151,7 +153,9 @@ def fit_forest(
     return SecretForest([_as_sql(nodes[tree_no], 0, examples.columns[1:]) for tree_no in sorted(nodes)], dictionary)
 
 
-def scan_secrets(docs: DataFrame, forest: SecretForest, path: Column | None = None, threshold: float = 0.5) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, forest: SecretForest, path: Column | None = None, threshold: float = 0.5
+) -> DataFrame:
     """Every :func:`find_candidates` row, with its ``score`` and whether it ``is_secret``.
 
     A report must not spread what it found: it has the span (``start``, ``length``) and a short ``preview``.

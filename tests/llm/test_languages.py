@@ -30,7 +30,7 @@ def verdicts(spark, rows, dictionaries):
 
 @pytest.fixture(scope="module")
 def dictionaries(spark):
-    rows = [{"lang": lang, "text": spoken(lang, 100, seed)} for lang in ("aa", "bb", "bb", "cc") for seed in range(1, 6)]
+    rows = [{"lang": lang, "text": spoken(lang, 100, no)} for lang in ("aa", "bb", "bb", "cc") for no in range(1, 6)]
     odd = [{"lang": None, "text": "no language"}, {"lang": "aa", "text": None}, {"lang": "dd", "text": "123"}]
     return fit_dictionaries(documents(spark, rows + odd))
 
@@ -49,7 +49,8 @@ def test_a_narrow_margin_is_rejected_and_a_tie_goes_to_the_commonest_language(sp
 
 
 def test_odd_rows(spark, dictionaries):
-    rows = [{"doc_id": None, "text": spoken("aa", 9)}, None, "", "12 $ 😀", *[{"doc_id": 9, "text": spoken("cc", 9)}] * 2]
+    rows = [{"doc_id": None, "text": spoken("aa", 9)}, None, "", "12 $ 😀"]
+    rows += [{"doc_id": 9, "text": spoken("cc", 9)}] * 2
     assert verdicts(spark, rows, dictionaries) == [("aa", "aa"), *[("und", "und")] * 3, *[("cc", "cc")] * 2]
     assert verdicts(spark, [], dictionaries) == []
 
