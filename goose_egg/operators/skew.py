@@ -16,8 +16,6 @@ MAX_HOT_KEYS = 2_000
 
 # How many rows of a barely hot key a sample should hold.
 _SAMPLED_HOT_ROWS = 100
-# With more pieces than partitions, it matters less which pieces happen to share one.
-_SALTS_PER_PARTITION = 4
 
 
 class HotKeys:
@@ -44,13 +42,13 @@ class HotKeys:
         """Whether the columns ``keys`` hold one of the ``max_keys`` hottest values."""
         return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, self._hashes[: self._max_keys]))})")
 
-    def salts(self, keys: Sequence[str]) -> Column:
-        """Into how many pieces the rows of a key are cut.
+    def pieces(self, keys: Sequence[str], partitions: int) -> Column:
+        """Over how many of the ``partitions`` the rows of a key are spread.
 
-        A key that is not listed holds under 1 / ``max_keys`` of the rows, so a few pieces are enough for it.
+        A key that is not listed holds under 1 / ``max_keys`` of the rows, so a few are enough for it.
         """
-        pieces = _SALTS_PER_PARTITION * shuffle_partitions(self._rows.sparkSession)
-        return F.when(self.listed(keys), pieces).otherwise(1 if self.complete else 2 + pieces // self._max_keys)
+        unlisted = 1 if self.complete else min(2 + partitions // self._max_keys, partitions)
+        return F.when(self.listed(keys), partitions).otherwise(unlisted)
 
     @cached_property
     def _hashes(self) -> list[int]:
@@ -78,10 +76,17 @@ def join_lookup(
     hot = hot or HotKeys(rows, keys)
     if fits_broadcast(lookup) or fits_broadcast(rows) or not hot.found:
         return rows.join(lookup, keys, how)
-    salts = hot.salts(keys)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    partitions = shuffle_partitions(rows.sparkSession)
+    pieces = hot.pieces(keys, partitions)
+
+    def placed(side: DataFrame, salt: Column) -> DataFrame:
+        """The pieces of a key go to consecutive partitions. Hashing the salt would let some of them collide."""
+        slot = F.pmod(F.hash(*keys).cast("long") + F.col("_salt"), partitions).cast("int")
+        slotted = side.withColumn("_salt", salt).withColumn("_slot", slot).drop("_salt")
+        return slotted.repartitionById(partitions, "_slot")
+
+    repeated = placed(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return placed(rows, F.spark_partition_id() % pieces).join(repeated, [*keys, "_slot"], how).drop("_slot")
 
 
 def sort_evenly(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:

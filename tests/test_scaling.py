@@ -5,11 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from goose_egg.operators import grading, merge, predictions, trends
-from goose_egg.operators.skew import repeat_rows, sort_evenly
+from goose_egg.operators import adjustment, grading, merge, predictions, rates, trends
+from goose_egg.operators.skew import HotKeys, join_lookup, repeat_rows, sort_evenly
 from goose_egg.queries import archives, dashboard, evaluation, ingestion, pitchers, teams
-from goose_egg.session import materialize
-from tests.support import executed_plan
+from goose_egg.session import materialize, scratch_table
+from tests.support import assert_same_rows, executed_plan, tuples
 
 # Makes a small table behave like one that is too large to broadcast or to handle in few tasks.
 AS_IF_LARGE = {
@@ -65,6 +65,36 @@ def test_a_hot_key_neither_fills_one_task_nor_changes_the_result(skewed, configu
     assert (sum(counts), sum(checksums)) == (sum(plain_counts), sum(plain_checksums))
 
 
+def test_the_board_samples_hot_teams_once_and_scans_the_history_twice(spark, skewed, monkeypatch):
+    games, samples, sample = scratch_table(skewed), [], type(skewed).sample
+    snapshot = scratch_table(rates.rate_snapshot(games))
+    monkeypatch.setattr(type(games), "sample", lambda *given, **named: samples.append(given) or sample(*given, **named))
+    plan = executed_plan(grading.outcome_board(games, snapshot).groupBy("probability", "result").count())
+    assert plan.count("shufflepartitionidpassthrough") == 4
+    assert "_slot" not in "".join(re.findall("hashpartitioning.*", plan))
+    assert (len(samples), len(re.findall(r"FileScan parquet \[[^\]]*away_1", plan))) == (1, 2)
+
+
+def test_hot_keys_beyond_the_listed_ones_are_split_too(spark, configure):
+    configure(AS_IF_LARGE)
+    rows = spark.range(6000, numPartitions=8).selectExpr("id % 6 AS key")
+    hot = HotKeys(rows, ["key"], hot_rows=100, max_keys=2)
+    joined = join_lookup(rows, spark.range(6).selectExpr("id AS key", "-id AS value"), ["key"], hot=hot)
+    per_key = joined.withColumn("task", F.spark_partition_id()).groupBy("value")
+    spread = per_key.agg(F.count("*"), F.count_distinct("task"))
+    assert not hot.complete
+    assert [(count, tasks > 3) for _, count, tasks in tuples(spread)] == [(1000, True)] * 6
+
+
+def test_a_club_that_meets_everyone_is_spread_without_adaptive_skew_handling(skewed, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    host = F.expr("if(game_id % 2 = 0, 'hub', home_team)")
+    games = skewed.where("game_id BETWEEN 1 AND 900").withColumn("home_team", host)
+    spread = adjustment.opponent_adjusted_rates(games, passes=2, hot_rows=50)
+    assert "_slot" in executed_plan(spread)
+    assert_same_rows(spread, adjustment.opponent_adjusted_rates(games, passes=2))
+
+
 def test_no_task_sees_a_large_share_of_the_trend(skewed):
     trend = trends.win_trend(grading.game_outcomes(skewed))
     single_task_inputs = re.findall(r"Exchange SinglePartition.*\n[\W\d]*(\w+)", executed_plan(trend))
