@@ -14,12 +14,11 @@ from goose_egg.ml.frozen import frozen_scorer
 from goose_egg.ml.splits import split_train_test
 from goose_egg.operators.board import Scorer
 from goose_egg.operators.games import latest_completed_date
-from goose_egg.plans import exchange, history, refresh, training
+from goose_egg.plans import consolidation, exchange, file_refresh, history, refresh, training
 from goose_egg.plans.dashboard import Dashboard
 from goose_egg.session import build_session
 from goose_egg.sources import csv_tables
 from goose_egg.sources.inputs import Inputs
-from goose_egg.sources.tables import PERIODS
 from goose_egg.sources.warehouse import Warehouse
 from goose_egg.streaming import history as history_stream
 from goose_egg.streaming import landing, monitors
@@ -32,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("goose_egg").setLevel(logging.INFO)
-    warehouse = Warehouse(build_session(), arguments.warehouse, arguments.period)
+    warehouse = Warehouse(build_session(), arguments.warehouse)
     return arguments.run(warehouse, arguments) or 0
 
 
@@ -60,6 +59,23 @@ def _health(warehouse: Warehouse, _: Arguments) -> int:
     return _verdict(refresh.table_health(warehouse))
 
 
+def _compact(warehouse: Warehouse, _: Arguments) -> None:
+    """Fold the patches of every table into its base, which makes reading it cheaper."""
+    warehouse.compact()
+
+
+def _consolidate(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Merge every landed source of games into the history, and count the rows that each supplies."""
+    games = consolidation.consolidate_inputs(warehouse, Inputs(warehouse.spark, arguments.inputs))
+    games.groupBy("source").count().show()
+
+
+def _refresh_files(warehouse: Warehouse, arguments: Arguments) -> int:
+    """Merge a table of games into the CSV history, and write predictions, results and the training set as CSV."""
+    games = Inputs(warehouse.spark, arguments.inputs).read(arguments.table)
+    return _verdict(file_refresh.refresh_files(warehouse, games, arguments.rates_csv))
+
+
 def _validate(warehouse: Warehouse, _: Arguments) -> None:
     """Copy the history into a clean table and a quarantine, and count the problems."""
     quarantined = history.validate_history(warehouse, warehouse.history.read())
@@ -86,6 +102,8 @@ def _report(warehouse: Warehouse, arguments: Arguments) -> None:
     """Show panels of the dashboard for one day."""
     day = arguments.day or latest_completed_date(warehouse.results.read())
     dashboard = Dashboard(warehouse, _scorer(warehouse, arguments), day, arguments.high_tier, arguments.settled)
+    if arguments.publish:
+        dashboard.publish()
     for panel in arguments.panels:
         print(f"{panel} ({day})")
         getattr(dashboard, panel)().show(arguments.rows, truncate=False)
@@ -100,6 +118,7 @@ def _import_history(warehouse: Warehouse, arguments: Arguments) -> None:
 def _import_grids(warehouse: Warehouse, arguments: Arguments) -> None:
     """Replace the starters table from CSV grids of projected starters."""
     exchange.import_grid_folder(warehouse, arguments.path)
+    exchange.store_projected_starters(warehouse, exchange.read_grid_folder(warehouse.spark, arguments.path))
 
 
 def _export(warehouse: Warehouse, arguments: Arguments) -> None:
@@ -120,18 +139,21 @@ def _stream(warehouse: Warehouse, arguments: Arguments) -> None:
     def landed(table: str = "boxscore_updates") -> DataFrame:
         return inputs.stream(table, arguments.files_per_batch)
 
+    def views() -> list[history_stream.View]:
+        snapshot = _snapshot(inputs, arguments)
+        forecasts = [history_stream.predictions_view(snapshot), history_stream.results_view(snapshot)]
+        return [*forecasts, history_stream.team_rates_view, history_stream.daily_record_view]
+
     match arguments.name:
         case "history":
-            snapshot = _snapshot(inputs, arguments)
-            views = [
-                history_stream.predictions_view(snapshot),
-                history_stream.results_view(snapshot),
-                history_stream.team_rates_view,
-                history_stream.daily_record_view,
-            ]
-            history_stream.follow_history(warehouse, landed(), views, _initial(inputs), every)
+            history_stream.follow_history(warehouse, landed(), views(), _initial(inputs), every)
+        case "board":
+            model = f"{arguments.model} {warehouse.model(arguments.model).current().number}"
+            picks = history_stream.pick_board_view(_snapshot(inputs, arguments), _scorer(warehouse, arguments), model)
+            payloads = landed("scoreboards"), landed("boxscore_pages")
+            history_stream.follow_payloads(warehouse, *payloads, inputs.read("boxscores"), [*views(), picks], every)
         case "pages":
-            landing.follow_pages(warehouse, inputs.read("scoreboards"), landed("boxscore_pages"), every)
+            landing.follow_pages(warehouse, landed("scoreboards"), landed("boxscore_pages"), every)
         case "grids":
             landing.follow_grids(warehouse, landed("starter_grids"), every)
         case "picks":
@@ -177,7 +199,6 @@ def _verdict(health: DataFrame) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="goose-egg", description="Forecast scoreless first innings.")
     parser.add_argument("--warehouse", required=True, help="folder for tables, models, exports and checkpoints")
-    parser.add_argument("--period", choices=PERIODS, default="month", help="how a new history is divided")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable[[Warehouse, Arguments], int | None]) -> argparse.ArgumentParser:
@@ -201,6 +222,13 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("start", type=date.fromisoformat)
     options.add_argument("end", type=date.fromisoformat)
 
+    options = command("refresh-files", _refresh_files)
+    options.add_argument("--inputs", required=True, help=inputs_help)
+    options.add_argument("--table", choices=["boxscores", "boxscore_updates"], default="boxscore_updates")
+    options.add_argument("--rates-csv", required=True, help="CSV snapshot of team rates")
+
+    command("consolidate", _consolidate).add_argument("--inputs", required=True, help=inputs_help)
+    command("compact", _compact)
     command("health", _health)
     command("validate", _validate)
 
@@ -217,6 +245,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--inputs", help="where to find the frozen model if none has been trained")
     options.add_argument("--high-tier", action="store_true", help="only tiers 3 to 5")
     options.add_argument("--settled", action="store_true", help="leave out pending games")
+    options.add_argument("--publish", action="store_true", help="also store the dashboard as tables")
     options.add_argument("--rows", type=int, default=30, help="how many rows of each panel to print")
 
     command("import-history", _import_history).add_argument("path", help="a CSV file or a folder of them")
@@ -228,7 +257,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--inputs", required=True, help=inputs_help)
 
     options = command("stream", _stream)
-    options.add_argument("name", choices=["history", "pages", "grids", "picks", "settlement", "activity"])
+    options.add_argument("name", choices=["history", "board", "pages", "grids", "picks", "settlement", "activity"])
     options.add_argument("--inputs", required=True, help=inputs_help)
     options.add_argument("--every", help='keep running and look for files this often, such as "1 minute"')
     options.add_argument("--files-per-batch", type=int)

@@ -1,5 +1,7 @@
 """Setting predictions against what happened."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,14 +25,14 @@ BOARD_COLUMNS = ["game_id", *GAME_KEY, *FORECAST, "actual_runs", "result"]
 CONFIDENT_PROBABILITY = 65
 
 
-def grade_games(games: DataFrame, *, completed_only: bool = False) -> DataFrame:
-    """Each game that is no longer pending, with its ``actual_runs`` and ``result``.
+def grade_games(games: DataFrame, carry: Sequence[str] = (), *, completed_only: bool = False) -> DataFrame:
+    """Each game that is no longer pending, with its ``actual_runs``, its ``result`` and the columns to ``carry``.
 
     Missing cells count as no run, so a game without inning data is a hit unless ``completed_only``
     leaves it out.
     """
     graded = games.where(is_completed()) if completed_only else drop_pending(games)
-    counted = graded.select(*FIRST_INNING, first_inning_runs().alias("actual_runs"))
+    counted = graded.select(*FIRST_INNING, *carry, first_inning_runs().alias("actual_runs"))
     return counted.withColumn("result", result_label(F.col("actual_runs")))
 
 
@@ -60,20 +62,23 @@ def join_results_left(predictions: DataFrame, results: DataFrame) -> DataFrame:
 
     It is a union because a left join would send all results of one matchup to one task.
     """
-    waiting = predictions.select(*GAME_KEY, *FORECAST).join(distinct_matchups(results), GAME_KEY, "left_anti")
+    waiting = _one_per_matchup(predictions).join(distinct_matchups(results), GAME_KEY, "left_anti")
     return fill_pending(join_results(predictions, results).unionByName(waiting, allowMissingColumns=True))
 
 
-def game_outcomes(games: DataFrame) -> DataFrame:
-    """Every graded game, plus one "Pending" row without ``game_id`` per matchup that has none."""
-    matchups = games.groupBy(*GAME_KEY).agg(F.bool_and(is_pending()).alias("waiting"))
-    waiting = matchups.where("waiting").select(*GAME_KEY)
-    return fill_pending(grade_games(games).drop("away_1", "home_1").unionByName(waiting, allowMissingColumns=True))
+def game_outcomes(games: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Every graded game, plus one "Pending" row without ``game_id`` per matchup that has none.
+
+    The columns to ``carry`` must be the same for all rows of a matchup.
+    """
+    matchups = games.groupBy(*GAME_KEY, *carry).agg(F.bool_and(is_pending()).alias("waiting"))
+    graded, waiting = grade_games(games, carry).drop("away_1", "home_1"), matchups.where("waiting").drop("waiting")
+    return fill_pending(graded.unionByName(waiting, allowMissingColumns=True))
 
 
-def outcome_board(games: DataFrame, snapshot: DataFrame) -> DataFrame:
+def outcome_board(games: DataFrame, snapshot: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The board straight from the history: :func:`game_outcomes` with the predictions of ``snapshot``."""
-    return with_forecast(game_outcomes(games), snapshot, games).select(*BOARD_COLUMNS)
+    return with_forecast(game_outcomes(games, carry), snapshot, games).select(*carry, *BOARD_COLUMNS)
 
 
 def fill_pending(board: DataFrame) -> DataFrame:
@@ -103,4 +108,9 @@ def training_set(predictions: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def _with_prediction(games: DataFrame, predictions: DataFrame) -> DataFrame:
-    return join_lookup(games, predictions.select(*GAME_KEY, *FORECAST), GAME_KEY, "inner")
+    return join_lookup(games, _one_per_matchup(predictions), GAME_KEY, "inner")
+
+
+def _one_per_matchup(predictions: DataFrame) -> DataFrame:
+    """Live predictions repeat a matchup's forecast for each of its games, which a join would multiply."""
+    return predictions.select(*GAME_KEY, *FORECAST).dropDuplicates(GAME_KEY)

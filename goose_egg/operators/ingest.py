@@ -37,13 +37,19 @@ def match_pages(scoreboards: DataFrame, pages: DataFrame) -> DataFrame:
 
     The reasons are "bad_scoreboard", "bad_id", "no_page", "no_teams" and "one_score".
     """
-    matched = scoreboard_entries(scoreboards).join(latest_pages(parse_pages(pages), DOWNLOAD_KEY), DOWNLOAD_KEY, "left")
+    return match_parsed(scoreboard_entries(scoreboards), latest_pages(parse_pages(pages), DOWNLOAD_KEY))
+
+
+def match_parsed(entries: DataFrame, last_pages: DataFrame) -> DataFrame:
+    """:func:`match_pages` for scoreboards and pages that are parsed already, with one page per download key."""
+    matched = entries.join(last_pages, DOWNLOAD_KEY, "left")
     return matched.select(*_MATCH_COLUMNS, F.coalesce("reason", _page_problem()).alias("reason"))
 
 
-def listed_pages(listings: DataFrame, parsed_pages: DataFrame) -> DataFrame:
-    """Like :func:`match_pages` from the pages' side: one row for each parsed page and listing of it."""
-    return parsed_pages.join(listings, DOWNLOAD_KEY).select(*_MATCH_COLUMNS, _page_problem().alias("reason"))
+def landed_pages(scoreboards: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each scoreboard's ``fetch_id`` with a ``checksum`` of the ids of its pages. No payload is read."""
+    landed = pages.groupBy("fetch_id").agg(F.bit_xor(F.xxhash64("page_id")).alias("checksum"))
+    return scoreboards.select("fetch_id").join(landed, "fetch_id", "left").fillna(0)
 
 
 def accepted_games(matched: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
 """Merging fetched games into the history. The unit of replacement is the game key, not the game."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goose_egg.operators.games import settle_first_inning
 from goose_egg.operators.skew import join_lookup
 from goose_egg.schemas import GAME_COLUMNS, GAME_KEY
 
+# A checksum of all the rows that a game key got from one whole batch. It is null for rows that came otherwise.
+DIGEST = "_digest"
+
 
 def as_history(games: DataFrame) -> DataFrame:
     """Games in the shape in which the history stores them: ``fetch_id``, the game's columns and ``yrfi``.
@@ -35,24 +38,38 @@ def newest_fetch(games: DataFrame) -> DataFrame:
     return kept.select(*games.columns)
 
 
+def best_offers(batch: DataFrame, rank: Column) -> DataFrame:
+    """For each game key of a batch, its highest ``rank`` (such as the fetch id) and the digest of those rows."""
+    offers = batch.groupBy(*GAME_KEY, rank.alias("_rank")).agg(F.sum(F.hash(*batch.columns)).alias(DIGEST))
+    return offers.groupBy(*GAME_KEY).agg(F.max("_rank").alias("_rank"), F.max_by(DIGEST, "_rank").alias(DIGEST))
+
+
+def new_offers(offers: DataFrame, history: DataFrame, rank: Column) -> DataFrame:
+    """The offers that would change the history: they outrank a key's rows, or rank the same with other rows."""
+    digest = F.col(DIGEST) if DIGEST in history.columns else F.lit(None).cast("long")
+    ranked = history.where(rank.isNotNull())
+    held = ranked.groupBy(*GAME_KEY).agg(F.max(rank).alias("held"), F.max(digest).alias("held_digest"))
+    changes = f"held IS NULL OR _rank > held OR _rank = held AND NOT {DIGEST} <=> held_digest"
+    return offers.join(held, GAME_KEY, "left").where(changes).select(*offers.columns)
+
+
+def offered_rows(batch: DataFrame, offers: DataFrame, rank: Column) -> DataFrame:
+    """The rows of a batch that make up ``offers``, with their digest."""
+    offered = join_lookup(batch, offers, GAME_KEY, "inner").where(rank.eqNullSafe(F.col("_rank")))
+    return offered.select(*batch.columns, DIGEST)
+
+
 def upsert_games(history: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge whole fetches into the history. Both sides are shaped by :func:`as_history`.
 
     A key's newest fetch in ``batch`` replaces all its stored rows, unless those came from a newer
     fetch still. A fetch replaces itself, so applying a batch twice changes nothing.
     """
-    fetch_id, incoming = F.col("fetch_id"), F.col("incoming")
-    games = history.withColumn("incoming", F.lit(False)).unionByName(batch.withColumn("incoming", F.lit(True)))
-    newest = (
-        games.where(fetch_id.isNotNull())
-        .groupBy(*GAME_KEY)
-        .agg(F.max(fetch_id).alias("newest"), F.max(F.when(incoming, fetch_id)).alias("newest_incoming"))
-    )
-    batch_wins = (F.col("newest") == F.col("newest_incoming")).eqNullSafe(True)
-    survives = fetch_id.eqNullSafe(F.col("newest")) & (incoming == batch_wins)
-    return join_lookup(games, newest, GAME_KEY).where(survives).select(*history.columns)
+    rank = F.col("fetch_id")
+    news = new_offers(best_offers(batch, rank), history, rank)
+    return untouched_history(history, news).unionByName(offered_rows(batch, news, rank).drop(DIGEST))
 
 
 def extend_games(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Like :func:`upsert_games` for a stream, where the rows of one fetch may arrive apart and add up."""
-    return newest_fetch(history.unionByName(arrivals))
+    return newest_fetch(history.unionByName(arrivals, allowMissingColumns=True))

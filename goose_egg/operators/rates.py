@@ -34,10 +34,14 @@ def tally_teams(games: DataFrame, by: Sequence[Column | str] = (), *, completed_
     return team_games(counted).groupBy("team", *by).agg(*tally_columns())
 
 
+def rate_columns() -> dict[str, Column]:
+    """``batting_rate`` and ``pitching_rate`` from the counts of a tally."""
+    return {f"{role}_rate": rounded_percent(f"{role}_scoreless", "games") for role in ("batting", "pitching")}
+
+
 def with_rates(tallies: DataFrame) -> DataFrame:
-    """Turn the two scoreless counts of a tally into ``batting_rate`` and ``pitching_rate``."""
-    rates = {f"{role}_rate": rounded_percent(f"{role}_scoreless", "games") for role in ("batting", "pitching")}
-    return tallies.withColumns(rates).drop("batting_scoreless", "pitching_scoreless")
+    """Turn the two scoreless counts of a tally into their rates."""
+    return tallies.withColumns(rate_columns()).drop("batting_scoreless", "pitching_scoreless")
 
 
 def team_rates(games: DataFrame, *, completed_only: bool = False) -> DataFrame:
@@ -60,8 +64,13 @@ def team_counts(games: DataFrame) -> DataFrame:
 
 def rate_snapshot(games: DataFrame, *, completed_only: bool = False) -> DataFrame:
     """The rates to predict from, with the ``overall_probability`` that a team neither scores nor allows."""
+    return with_overall_probability(team_rates(games, completed_only=completed_only).drop("games"))
+
+
+def with_overall_probability(snapshot: DataFrame) -> DataFrame:
+    """Add the ``overall_probability`` that follows from a team's own two rates."""
     overall = matchup_probability(F.col("batting_rate"), F.col("pitching_rate"))
-    return team_rates(games, completed_only=completed_only).drop("games").withColumn("overall_probability", overall)
+    return snapshot.withColumn("overall_probability", overall)
 
 
 def fingerprint(snapshot: DataFrame) -> str:

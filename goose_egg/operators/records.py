@@ -6,6 +6,7 @@ to a few counts per day first, so the calendar bounds every window here.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from goose_egg.functions import picks
 from goose_egg.functions.arithmetic import percent, round2, rounded_percent, safe_percent
 from goose_egg.functions.dates import ALL
 from goose_egg.functions.innings import HIT, is_hit, is_pending
+from goose_egg.operators.games import through_date
 from goose_egg.schemas import GAME_KEY
 
 SCOPES = [ALL, "high_tier"]
@@ -62,18 +64,53 @@ def pick_share(scored: DataFrame, by: Sequence[str] = ("model_name",)) -> DataFr
     )
 
 
-def history_record(games: DataFrame) -> DataFrame:
-    """Each day's record straight from the history, telling graded games from pending matchups."""
+def with_pick_shares(scored: DataFrame) -> DataFrame:
+    """Add to each game its day's ``pick_pct`` and ``cumulative_pick_pct``. The calendar bounds the broadcast."""
+    shares = pick_share(scored, by=()).select("game_date", "pick_pct", "cumulative_pick_pct")
+    return scored.join(F.broadcast(shares), "game_date").select(*scored.columns, "pick_pct", "cumulative_pick_pct")
+
+
+def record_as_of(picked: DataFrame, day: date) -> DataFrame:
+    """The record of a pick board in two sections, on one ``day`` and "cumulative" through it, for each scope.
+
+    ``line_no`` 0 covers all confidence labels and 1 to 4 one each. The day's lines appear even without games.
+    """
+    by = [(F.col("game_date") == day).alias("on_day"), picks.confidence_no(F.col("confidence")).alias("label_no")]
+    counts = _count_per_scope(through_date(picked, day), by, [F.sum("model_correct").alias("model_hits")])
+    no_games = picked.sparkSession.tvf.explode(F.lit(SCOPES)).toDF("scope")
+    lines = (
+        counts.unionByName(no_games, allowMissingColumns=True)
+        .withColumn("section", F.explode(F.lit(["day", "cumulative"])))
+        .withColumn("line_no", F.explode(F.sequence(F.lit(0), F.lit(len(picks.CONFIDENCE_LABELS)))))
+    )
+    belongs = F.expr("in_scope AND (on_day OR section = 'cumulative') AND line_no IN (0, label_no)")
+    totals = _sum_where(lines, belongs, ["scope", "section", "line_no"], ["total", "wins", "model_hits"])
+    return totals.where("total > 0 OR section = 'day'").withColumns(
+        {
+            "game_date": F.lit(day).cast("date"),
+            "confidence": F.get(F.lit(picks.CONFIDENCE_LABELS), F.col("line_no") - 1),
+            "win_pct": F.coalesce(rounded_percent("wins", "total"), F.when(F.col("line_no") == 0, 0.0)),
+            "model_hit_pct": rounded_percent("model_hits", "total"),
+        }
+    )
+
+
+def history_counts(games: DataFrame) -> DataFrame:
+    """Each day's counts straight from the history, telling graded games from pending matchups."""
     matchups = games.groupBy(*GAME_KEY).agg(
         F.count_if(~is_pending()).alias("graded"), F.count_if(is_hit()).alias("hits")
     )
-    days = matchups.groupBy("game_date").agg(
+    return matchups.groupBy("game_date").agg(
         F.sum("graded").alias("graded_games"),
         F.count_if(F.col("graded") == 0).alias("pending_keys"),
         F.sum(F.greatest("graded", F.lit(1))).alias("total"),
         F.sum("hits").alias("wins"),
     )
-    return days.withColumns({"losses": F.col("total") - F.col("wins"), "win_pct": percent("wins", "total")})
+
+
+def with_losses(counts: DataFrame) -> DataFrame:
+    """Add the ``losses`` and the exact ``win_pct`` that follow from ``total`` and ``wins``."""
+    return counts.withColumns({"losses": F.col("total") - F.col("wins"), "win_pct": percent("wins", "total")})
 
 
 def _daily_counts(board: DataFrame) -> DataFrame:

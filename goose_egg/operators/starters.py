@@ -52,6 +52,11 @@ def latest_starters(blocks: DataFrame) -> DataFrame:
     return number_starters(newest_projections(projections(blocks)))
 
 
+def current_starters(blocks: DataFrame) -> DataFrame:
+    """The rows of :func:`normalize_starters` that no newer grid has superseded."""
+    return normalize_starters(newest_projections(blocks))
+
+
 def starter_changes(blocks: DataFrame) -> DataFrame:
     """Each time a grid names another first starter for a team and day than the grid before it."""
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +52,32 @@ class Dashboard:
         "pick_share",
     )
 
+    def publish(self) -> DataFrame:
+        """Store the dashboard in both scopes as the tables ``dashboard_<panel>``, and return its ``overview``.
+
+        The overview has the sections of :func:`~goose_egg.operators.records.record_as_of` and a "trend"
+        section with one line per game. The other tables are the ``slate``, ``best_bets`` and ``status``.
+        """
+        trend = _per_scope(self._so_far, trends.win_trend).selectExpr(
+            "scope",
+            "'trend' AS section",
+            "running_games AS line_no",
+            "game_date",
+            "running_games AS total",
+            "running_wins AS wins",
+            "running_win_pct AS win_pct",
+            "smoothed_win_pct",
+        )
+        today = on_date(self._so_far, self.day)
+        panels = {
+            "overview": trend.unionByName(records.record_as_of(self._so_far, self.day), allowMissingColumns=True),
+            "slate": _per_scope(today, lambda rows: board.day_slate(rows, self.day).select("slate_no", *_LISTED)),
+            "best_bets": _per_scope(board.best_bets(today), lambda bets: bets.select("bet_no", *_LISTED)),
+            "status": records.final_win_status(self._so_far),
+        }
+        stored = self.warehouse.replace_tables({f"dashboard_{name}": rows for name, rows in panels.items()})
+        return stored["dashboard_overview"]
+
     def slate(self) -> DataFrame:
         """The day's games, most confident first."""
         return board.day_slate(self._narrow(self._on_day), self.day).select("slate_no", *_LISTED).orderBy("slate_no")
@@ -113,3 +139,8 @@ class Dashboard:
     def _in_scope(self, record: DataFrame) -> DataFrame:
         everything, high_tier = records.SCOPES
         return record.where(F.col("scope") == (high_tier if self.high_tier_only else everything))
+
+
+def _per_scope(picked: DataFrame, panel: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    scoped = zip(records.SCOPES, (picked, board.high_tier(picked)))
+    return reduce(DataFrame.union, (panel(rows).select(F.lit(scope).alias("scope"), "*") for scope, rows in scoped))

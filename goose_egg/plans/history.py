@@ -1,21 +1,25 @@
 """Jobs that build and update the stored game history.
 
-All of them can be repeated: a fetch replaces itself, and a write that stops halfway is never seen.
-A warehouse without a history starts from the games given as ``initial``, or else from nothing.
+An update writes only the game keys that it changes. All jobs can be repeated: what is already stored
+is recognised, and a write that stops halfway is never seen. A warehouse without a history starts from
+the games given as ``initial``, or else from nothing.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goose_egg.operators import ingest, merge, quality
-from goose_egg.session import materialize, run_together
-from goose_egg.sources.tables import DatedTable
+from goose_egg.operators.skew import join_lookup
+from goose_egg.schemas import GAME_KEY
+from goose_egg.session import materialize, run_together, scratch_table
+from goose_egg.sources.tables import MicroBatch
 from goose_egg.sources.warehouse import Warehouse
 
 PARSED_GAMES = "parsed_games"
 INGEST_REJECTS = "ingest_rejects"
+LOADED_FETCHES = "loaded_fetches"
 CLEAN_GAMES = "clean_boxscores"
 QUARANTINED_GAMES = "quarantined_boxscores"
 
@@ -23,25 +27,50 @@ QUARANTINED_GAMES = "quarantined_boxscores"
 def seed_history(warehouse: Warehouse, games: DataFrame) -> None:
     """Store ``games`` as the history, unless the warehouse already has one."""
     if not warehouse.history.exists():
-        warehouse.history.replace(merge.as_history(games))
+        warehouse.history.replace(_without_digest(games))
 
 
 def upsert_history(warehouse: Warehouse, fetched: DataFrame, initial: DataFrame | None = None) -> DataFrame:
-    """Merge parsed fetches into the history and return it.
+    """Merge whole parsed fetches into the history and return it. A batch without news writes nothing."""
+    return merge_ranked(warehouse, merge.as_history(fetched), F.col("fetch_id"), initial)
+
+
+def merge_ranked(warehouse: Warehouse, batch: DataFrame, rank: Column, initial: DataFrame | None = None) -> DataFrame:
+    """Let each game key's rows of the highest ``rank`` in ``batch`` replace stored rows that rank no higher."""
+    history, offers = warehouse.history, scratch_table(merge.best_offers(batch, rank))
+    if not history.exists():
+        kept = merge.untouched_history(_without_digest(batch.limit(0) if initial is None else initial), offers)
+        return history.replace(merge.offered_rows(batch, offers, rank).unionByName(kept, allowMissingColumns=True))
+    stored = history.read(offers.select(*GAME_KEY), bookkeeping=True)
+    news = scratch_table(merge.new_offers(offers, stored.unionByName(batch.limit(0), allowMissingColumns=True), rank))
+    if not news.isEmpty():
+        history.patch(merge.offered_rows(batch, news, rank), news.select(*GAME_KEY))
+    return history.read()
+
 
-    Only the periods that ``fetched`` touches are read and rewritten, so an empty batch writes nothing.
+def extend_history(warehouse: Warehouse, arrivals: DataFrame, batch: MicroBatch, initial: DataFrame) -> None:
+    """Merge one micro-batch, whose rows add to those that their fetch has brought before.
+
+    The rows of a fetch that :func:`upsert_history` has merged whole are there already, and are skipped.
     """
-    history, batch = warehouse.history, merge.as_history(fetched)
-    first_rows = batch.limit(0) if initial is None else merge.as_history(initial)
-    history.update(history.parts_of(batch), lambda stored: merge.upsert_games(stored, batch), first_rows)
-    return history.read()
+    history, games = warehouse.history, _without_digest(arrivals)
+    if not history.exists():
+        history.replace(merge.extend_games(_without_digest(initial), games), batch)
+    elif not history.has_taken(batch):
+        keys, fetch = scratch_table(games.select(*GAME_KEY).distinct()), [*GAME_KEY, "fetch_id"]
+        stored = scratch_table(history.read(keys, bookkeeping=True).dropna(subset="fetch_id"))
+        unseen = join_lookup(games, stored.dropna(subset=merge.DIGEST).select(*fetch).distinct(), fetch, "left_anti")
+        history.patch(merge.extend_games(stored, unseen), keys, batch)
 
 
 def update_history(
     warehouse: Warehouse, scoreboards: DataFrame, pages: DataFrame, initial: DataFrame | None = None
 ) -> DataFrame:
-    """Parse the landed daily fetches, quarantine what is unusable and merge the rest into the history."""
-    return upsert_history(warehouse, _parse_landed(warehouse, ingest.daily_scoreboards(scoreboards), pages), initial)
+    """Parse the landed daily fetches, quarantine what is unusable and merge the rest into the history.
+
+    A fetch that has been loaded is parsed again only when another page has landed for it.
+    """
+    return _load_fetches(warehouse, ingest.daily_scoreboards(scoreboards), pages, initial)
 
 
 def backfill_history(
@@ -51,17 +80,16 @@ def backfill_history(
 
     Ranges may overlap and be loaded in any order.
     """
-    in_range = ingest.scoreboards_between(scoreboards, start, end)
-    return upsert_history(warehouse, _parse_landed(warehouse, in_range, pages))
+    return _load_fetches(warehouse, ingest.scoreboards_between(scoreboards, start, end), pages, None)
 
 
 def ingest_boxscores(warehouse: Warehouse, scoreboards: DataFrame, pages: DataFrame) -> DataFrame:
     """Keep every parsed listing of these fetches in a table, quarantine the others, and return the table."""
-    matched, games = materialize(ingest.match_pages(scoreboards, pages)), warehouse.dated_table(PARSED_GAMES)
+    matched, games = materialize(ingest.match_pages(scoreboards, pages)), warehouse.table(PARSED_GAMES)
     run_together(
         warehouse.spark,
         [
-            lambda: _store_fetches(games, scoreboards, ingest.accepted_games(matched)),
+            lambda: games.patch(ingest.accepted_games(matched), scoreboards.select("fetch_id")),
             lambda: quarantine_rejects(warehouse, scoreboards, matched),
         ],
     )
@@ -69,9 +97,9 @@ def ingest_boxscores(warehouse: Warehouse, scoreboards: DataFrame, pages: DataFr
 
 
 def quarantine_rejects(warehouse: Warehouse, scoreboards: DataFrame, matched: DataFrame) -> DataFrame:
-    """Add the rejects among the matched entries of these fetches to the quarantine, and return it."""
-    rejects = warehouse.dated_table(INGEST_REJECTS)
-    _store_fetches(rejects, scoreboards, ingest.rejected_entries(matched))
+    """Make the rejects among the matched entries all that the quarantine holds for these fetches, and return it."""
+    rejects = warehouse.table(INGEST_REJECTS)
+    rejects.patch(ingest.rejected_entries(matched), scoreboards.select("fetch_id"))
     return rejects.read()
 
 
@@ -83,22 +111,32 @@ def validate_history(warehouse: Warehouse, games: DataFrame) -> DataFrame:
     return warehouse.replace_tables(tables)[QUARANTINED_GAMES]
 
 
-def _parse_landed(warehouse: Warehouse, scoreboards: DataFrame, pages: DataFrame) -> DataFrame:
-    matched = materialize(ingest.match_pages(scoreboards, _pages_around(scoreboards, pages)))
-    quarantine_rejects(warehouse, scoreboards, matched)
-    return ingest.accepted_games(matched)
-
-
-def _pages_around(scoreboards: DataFrame, pages: DataFrame) -> DataFrame:
-    """Skip pages that lie outside the range of these fetches. Unlike a join, a range reaches the scan."""
-    first, last = scoreboards.agg(F.min("fetch_id"), F.max("fetch_id")).first()
-    return pages.where(F.col("fetch_id").between(F.lit(first), F.lit(last)))
+def _without_digest(games: DataFrame) -> DataFrame:
+    return merge.as_history(games).withColumn(merge.DIGEST, F.lit(None).cast("long"))
 
 
-def _store_fetches(table: DatedTable, scoreboards: DataFrame, rows: DataFrame) -> None:
-    """Let ``rows`` take the place of whatever the table holds for the fetches in ``scoreboards``."""
-
-    def swap(stored: DataFrame) -> DataFrame:
-        return rows.unionByName(stored.join(scoreboards.select("fetch_id"), "fetch_id", "left_anti"))
-
-    table.update(table.parts_of(scoreboards), swap, rows.limit(0))
+def _load_fetches(
+    warehouse: Warehouse, scoreboards: DataFrame, pages: DataFrame, initial: DataFrame | None
+) -> DataFrame:
+    """Parse and merge the fetches that are new or have new pages. They are noted last, so a stop only repeats work."""
+    loaded, due = warehouse.table(LOADED_FETCHES), ingest.landed_pages(scoreboards, pages)
+    if loaded.exists():
+        due = scratch_table(due.join(loaded.read(), due.columns, "left_anti"))
+        first, last = due.agg(F.min("fetch_id"), F.max("fetch_id")).first()
+        if first is None:
+            return warehouse.history.read()
+        # Unlike the join, the range reaches the scan.
+        scoreboards, pages = (
+            landed.where(F.col("fetch_id").between(first, last)).join(due, "fetch_id", "left_semi")
+            for landed in (scoreboards, pages)
+        )
+    matched = materialize(ingest.match_pages(scoreboards, pages))
+    history, _ = run_together(
+        warehouse.spark,
+        [
+            lambda: upsert_history(warehouse, ingest.accepted_games(matched), initial),
+            lambda: quarantine_rejects(warehouse, scoreboards, matched),
+        ],
+    )
+    loaded.patch(due, due.select("fetch_id"))
+    return history

@@ -1,8 +1,8 @@
 """DuckDB statements for :mod:`goose_egg.queries.archives`."""
 
-from goose_egg.queries.common_sql import count_where, csv_fields, csv_lines, runs
+from goose_egg.queries.common_sql import KEY, MERGED_GAMES, count_where, csv_fields, csv_lines, decoded, forecast, runs
 from goose_egg.queries.forecasts_sql import RESULTS
-from goose_egg.queries.pitchers_sql import NORMALIZED_STARTERS
+from goose_egg.queries.pitchers_sql import LATEST_STARTERS, NORMALIZED_STARTERS
 from goose_egg.schemas import TEXT
 from goose_egg.sources.csv_tables import HISTORY_FILE
 
@@ -65,7 +65,16 @@ FROM typed GROUP BY ALL
 
 EXPORTED_HISTORY = f"SELECT {_EXPORTED_FIELDS}, ({runs('away_1')} + {runs('home_1')} > 0)::INT AS yrfi FROM boxscores"
 
-EXPORTED_STARTERS = f"SELECT * EXCLUDE (grid_id, block_no, column_no) FROM ({NORMALIZED_STARTERS})"
+EXPORTED_STARTERS = f"""
+SELECT * EXCLUDE (grid_id, block_no, column_no)
+FROM ({NORMALIZED_STARTERS}) SEMI JOIN ({LATEST_STARTERS}) USING (team_code, game_date, grid_id)
+"""
+
+TRAINING_FILES = rf"""
+SELECT {KEY}, probability, away_batting_rate, home_pitching_rate, hit::INT AS label
+FROM {forecast(decoded(MERGED_GAMES))}
+WHERE NOT pending AND regexp_full_match(away_team, '[^\r\n]+') AND regexp_full_match(home_team, '[^\r\n]+')
+"""
 
 EXPORTED_RESULTS = f"""
 SELECT * EXCLUDE (game_id) REPLACE (nullif(away_1, '') AS away_1, nullif(home_1, '') AS home_1) FROM ({RESULTS})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from goose_egg.ml.frozen import frozen_scorer
 from goose_egg.operators import board, grading, records, trends
 from goose_egg.operators.games import latest_completed_date
+from goose_egg.plans.dashboard import Dashboard
 from goose_egg.queries.forecasts import graded_warehouse, results
 from goose_egg.schemas import GAME_KEY
 from goose_egg.sources.inputs import Inputs
@@ -33,6 +34,21 @@ def day_slate(spark: SparkSession, data_dir: str, day: date | None = None) -> Da
     return slate.select("slate_no", "game_id", *GAME_KEY, "tier_label", *_PICK_AND_OUTCOME)
 
 
+def dashboard_as_of(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """One day's record, the record through it and the win trend up to it, from stored predictions and results.
+
+    The default is the last day with a known first inning; if there is none, there are no rows.
+    """
+    inputs = Inputs(spark, data_dir)
+    day = day or latest_completed_date(inputs.read("boxscores"))
+    forest = frozen_scorer(inputs.read("model_leaves"), "forest")
+    overview = Dashboard(graded_warehouse(spark, data_dir), forest, day).publish()
+    return overview.dropna(subset="game_date").select(
+        *("scope", "section", "line_no", "game_date", "confidence"),
+        *("total", "wins", "model_hits", "win_pct", "smoothed_win_pct"),
+    )
+
+
 def best_bets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's games with a probability of 70 or more, most confident first."""
     bets = board.best_bets(pick_board(spark, data_dir))

@@ -114,3 +114,24 @@ SELECT scope, max(game_date) AS last_date, count(*) AS games, {_WINS} AS wins,
        wins / games * 100 AS final_win_pct, wins * 100 >= games * 60 AS on_track
 FROM scoped GROUP BY scope
 """
+
+DASHBOARD_AS_OF = f"""
+WITH {_scoped(PICK_BOARD)},
+chosen AS (SELECT max(game_date) AS day FROM {decoded()} WHERE completed HAVING day IS NOT NULL),
+lines AS (
+    FROM chosen, (VALUES ('all'), ('high_tier')) a(scope), (VALUES ('day'), ('cumulative')) b(section),
+         range(5) c(line_no)),
+trend AS (SELECT 'all' AS scope, * FROM ({WIN_TREND}) UNION ALL SELECT 'high_tier', * FROM ({HIGH_TIER_TREND}))
+SELECT l.scope, section, line_no, day AS game_date, {_LABELS}[line_no] AS confidence, count(result) AS total,
+       {_WINS} AS wins, {count_where("model_correct = 1")} AS model_hits,
+       coalesce({rounded("wins / nullif(total, 0) * 100")}, CASE WHEN line_no = 0 THEN 0 END) AS win_pct,
+       NULL::DOUBLE AS smoothed_win_pct
+FROM lines l LEFT JOIN scoped s
+  ON s.scope = l.scope AND (s.game_date = day OR section = 'cumulative' AND s.game_date < day)
+ AND line_no IN (0, list_position({_LABELS}, s.confidence))
+GROUP BY l.scope, section, line_no, day HAVING total > 0 OR section = 'day'
+UNION ALL
+SELECT scope, 'trend', running_games, game_date, NULL, running_games, running_wins, NULL,
+       running_win_pct, smoothed_win_pct
+FROM trend, chosen WHERE game_date <= day
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goose_egg.operators import ingest
-from goose_egg.plans import history
+from goose_egg.plans import consolidation, history
 from goose_egg.schemas import GAME_HEADER, INNING_CELLS
 from goose_egg.sources.inputs import Inputs
 from goose_egg.sources.pages import parse_pages
@@ -61,3 +61,8 @@ def upsert_games(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     history.seed_history(warehouse, inputs.read("boxscores"))
     return history.upsert_history(warehouse, inputs.read("boxscore_updates"))
+
+
+def consolidate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One history from the CSV archives, the stored games, the pages and the parsed fetches, with each row's origin."""
+    return consolidation.consolidate_inputs(Warehouse.scratch(spark), Inputs(spark, data_dir)).drop("fetch_id")

@@ -27,7 +27,7 @@ def normalize_starters(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_starters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's starters per day according to the newest grid that covers them."""
     latest = starters.latest_starters(_blocks(spark, data_dir))
-    return Warehouse.scratch(spark).dated_table(CURRENT_STARTERS).replace(latest)
+    return Warehouse.scratch(spark).table(CURRENT_STARTERS).replace(latest)
 
 
 def starter_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_team_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's rates, kept current while fetches add, settle and correct games."""
-    return _follow(spark, data_dir, FIRST_INNING, history.team_rates_view).table(history.LIVE_TEAM_RATES).read()
+    warehouse = _follow(spark, data_dir, FIRST_INNING, history.team_rates_view)
+    return warehouse.table(history.LIVE_TEAM_RATES).read().select("team", "games", "batting_rate", "pitching_rate")
 
 
 def stream_grade_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +34,23 @@ def stream_daily_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parsed games, kept current as pages land."""
-    inputs = Inputs(spark, data_dir)
-    return landing.follow_pages(Warehouse.scratch(spark), inputs.read("scoreboards"), inputs.stream("boxscore_pages"))
+    """The parsed games, kept current as scoreboards and pages land."""
+    scoreboards, pages = map(Inputs(spark, data_dir).stream, ["scoreboards", "boxscore_pages"])
+    return landing.follow_pages(Warehouse.scratch(spark), scoreboards, pages)
+
+
+def stream_refresh_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pick board at the end of the whole chain, from streams of raw scoreboards and pages."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    snapshot, forest = inputs.read("team_rates"), frozen_scorer(inputs.read("model_leaves"), "forest")
+    views = [
+        history.predictions_view(snapshot),
+        history.results_view(snapshot),
+        history.pick_board_view(snapshot, forest, "forest"),
+    ]
+    scoreboards, pages = inputs.stream("scoreboards"), inputs.stream("boxscore_pages")
+    history.follow_payloads(warehouse, scoreboards, pages, inputs.read("boxscores"), views)
+    return warehouse.table(history.PICK_BOARD).read()
 
 
 def stream_latest_starters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """Archived history files, whose columns and column order differ from file to file.
 
-Every function takes one row per file, with the whole file in ``csv_text`` and any other columns
-identifying it.
+``files`` have one row per file, with the whole file in ``csv_text`` and any other columns identifying it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goose_egg.functions.csv_text import csv_fields, csv_lines
 from goose_egg.functions.dates import iso_date
 from goose_egg.functions.text import empty_to_null, header_index, whole_number
+from goose_egg.operators.skew import join_lookup
 from goose_egg.schemas import DATE, INT
+from goose_egg.session import scratch_table
 from goose_egg.sources.csv_tables import HISTORY_FILE
 
 # The columns without which a file's games can be neither rated nor graded.
@@ -21,7 +22,7 @@ INFERRED_TYPES = ["empty", "integer", "decimal", "text"]
 _CONVERSIONS = {DATE: iso_date, INT: whole_number}
 
 
-def parse_history_lines(files: DataFrame) -> DataFrame:
+def parse_history_files(files: DataFrame) -> DataFrame:
     """One row per data line, bound by header name to the declared history columns.
 
     ``reason`` is null for a valid line, else "field_count", "missing_team" or "bad_date". Only
@@ -31,6 +32,13 @@ def parse_history_lines(files: DataFrame) -> DataFrame:
     return _parse_lines(_split_files(files), identity).where(F.col("line_no").isNotNull())
 
 
+def parse_history_lines(lines: DataFrame) -> DataFrame:
+    """The same for the rows of :func:`~goose_egg.sources.text_files.read_data_lines`."""
+    headers = lines.select("header").distinct().withColumn("names", csv_fields(F.col("header")))
+    layouts = scratch_table(headers.select("header", *_layout(F.col("names"))))
+    return _bind_fields(join_lookup(lines, layouts, ["header"], "inner"), ["file_name"])
+
+
 def file_health(files: DataFrame) -> DataFrame:
     """One row per file: "missing", "empty", "missing_column" or "ok", with its line counts."""
     first_missing = F.get(F.array_except(F.lit(REQUIRED_HEADERS), "header"), 0)
@@ -97,19 +105,23 @@ def _split_files(files: DataFrame) -> DataFrame:
 
 def _parse_lines(split: DataFrame, kept: list[str]) -> DataFrame:
     """Parse the data lines of split files. A file that has none gives one row with a null ``line_no``."""
-    headers = F.lit([column.header for column in HISTORY_FILE.values()])
-    bound = split.select(
-        *kept,
-        F.size("header").alias("width"),
-        F.transform(headers, lambda name: header_index(F.col("header"), name)).alias("places"),
-        F.slice("lines", 2, F.array_size("lines")).alias("data"),
-    )
+    bound = split.select(*kept, *_layout(F.col("header")), F.slice("lines", 2, F.array_size("lines")).alias("data"))
     lines = bound.select(*kept, "width", "places", F.posexplode_outer("data").alias("position", "line"))
+    return _bind_fields(lines.withColumn("line_no", F.col("position") + 1), kept)
+
+
+def _layout(header: Column) -> list[Column]:
+    """A header's ``width``, and the ``places`` of the history's columns in it."""
+    names = F.lit([column.header for column in HISTORY_FILE.values()])
+    return [F.size(header).alias("width"), F.transform(names, lambda name: header_index(header, name)).alias("places")]
+
+
+def _bind_fields(lines: DataFrame, kept: list[str]) -> DataFrame:
     fields = lines.withColumn("fields", csv_fields(F.col("line")))
     values = F.transform("places", lambda at: empty_to_null(F.get("fields", at)))
     texts = fields.withColumn("values", values).selectExpr(
         *kept,
-        "position + 1 AS line_no",
+        "line_no",
         "line",
         "size(fields) = width AS fits_header",
         *(f"get(values, {at}) AS {name}" for at, name in enumerate(HISTORY_FILE)),

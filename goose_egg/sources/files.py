@@ -37,6 +37,12 @@ def create_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with its content. Only for one that the caller has itself created in this run."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _locate(spark, path)

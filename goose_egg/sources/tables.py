@@ -1,21 +1,29 @@
-"""Stored Parquet tables that survive a stop in the middle of a write."""
+"""Stored Parquet tables whose updates cost what they change, and survive a stop in the middle of a write.
 
-from collections.abc import Callable, Collection, Sequence
-from datetime import date
+A table is a base folder and the patches written since. A patch names some keys and holds all the rows
+that they now have. Reading joins the two, and :meth:`Table.compact` folds them into a new base.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
-from goose_egg.sources import files
-from goose_egg.sources.versions import WHOLE, Version, VersionedFolder
+from goose_egg.operators.skew import join_lookup, sort_evenly
+from goose_egg.sources.versions import Version, VersionedFolder
 
-PERIODS = ("month", "week", "day")
+# Beyond this many patches, the newest ones are merged into one.
+MAX_PATCHES = 12
 
-_SALTS_PER_PART = 8
+# Marks the rows of a patch that only name one of its keys.
+_IS_KEY = "_is_key"
 
 Change = Callable[[DataFrame], DataFrame]
+Revision = Callable[["Changes"], tuple[DataFrame, DataFrame]]
 
 
 class MicroBatch(NamedTuple):
@@ -26,140 +34,161 @@ class MicroBatch(NamedTuple):
 
 
 class Table(VersionedFolder):
-    """A table that is replaced whole or appended to."""
+    """A table whose files are sorted by ``order_by``. Each part is named after the version of its last change."""
+
+    def __init__(self, spark: SparkSession, path: str, order_by: Sequence[str] = ()):
+        super().__init__(spark, path)
+        self._order_by = order_by
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The rows as they stand now, optionally only some parts. Later writes do not affect them."""
-        return self._read(self._published(), parts)
+    def read(self, keys: DataFrame | None = None, *, bookkeeping: bool = False) -> DataFrame:
+        """The rows as they stand now, or only those of some distinct ``keys``. Later writes do not affect them.
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+        Columns whose names start with an underscore are a writer's ``bookkeeping``.
+        """
+        version = self._published()
+        return self._resolve(version, list(version.parts), keys, bookkeeping)
+
+    def replace(self, rows: DataFrame, batch: MicroBatch | None = None, **details: Any) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self.replace_with(rows.write.parquet, schema=_schema_of(rows), derived_from=None)
+        previous = self.current()
+        parts = {str(previous.number + 1): self._write(rows)}
+        self._publish(previous, parts, **_describe(previous, rows, None, batch) | details)
         return self.read()
 
     def create_like(self, rows: DataFrame) -> None:
         """Create the table empty, with the columns of ``rows``, unless it exists."""
         previous = self.current()
         if not previous.number:
-            self._publish(previous, {}, schema=_schema_of(rows))
-
-    def derive_from(self, source: "Table", compute: Change) -> None:
-        """Replace the table by ``compute(source)``, unless ``source`` is unchanged since the last time."""
-        now = source._published()
-        if self.current().details.get("derived_from") != now.parts:
-            rows = compute(source._read(now, None))
-            self.replace_with(rows.write.parquet, schema=_schema_of(rows), derived_from=now.parts)
+            self._publish(previous, {}, **_describe(previous, rows, None, None))
 
-    def append(self, rows: DataFrame, batch: MicroBatch) -> None:
-        """Add the rows of a micro-batch, unless the table has already taken it.
+    def patch(self, rows: DataFrame, keys: DataFrame, batch: MicroBatch | None = None, **details: Any) -> None:
+        """Let ``rows`` take the place of all rows of the distinct ``keys``. A key without new rows is removed.
 
-        Each batch becomes a part. ``table.replace(table.read())`` merges the parts into one.
+        Every row must belong to one of the keys, which must not be null. Nothing is read or rewritten.
         """
-        previous, subfolder = self.current(), self._new_subfolder()
-        # Written even on a replay, because a stream saves its state only for batches that are computed.
-        rows.write.parquet(f"{self.path}/{subfolder}")
-        if not self._has_taken(previous, batch):
-            parts = {**previous.parts, f"{batch.stream}-{batch.number}": subfolder}
-            self._publish(previous, parts, schema=_schema_of(rows), **_progress(previous, batch))
-
-    def _read(self, version: Version, parts: Collection[str] | None) -> DataFrame:
-        schema = StructType.fromJson(version.details["schema"])
-        folders = [f"{self.path}/{at}" for part, at in version.parts.items() if parts is None or part in parts]
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _has_taken(self, version: Version, batch: MicroBatch) -> bool:
-        last = version.details.get("last_batches", {}).get(batch.stream, -1)
+        previous = self.current()
+        if not previous.parts:
+            self.replace(rows, batch, **details)
+            return
+        if previous.details["key"] not in (None, keys.columns):
+            raise ValueError(f"{self.path} is patched by {previous.details['key']}, not by {keys.columns}.")
+        rows = self._scan(previous, []).drop(_IS_KEY).unionByName(rows, allowMissingColumns=True)
+        subfolder = self._write(_with_keys(rows, keys))
+        parts = {**self._fewer_parts(previous), str(previous.number + 1): subfolder}
+        self._publish(previous, parts, **_describe(previous, rows, keys.columns, batch) | details)
+
+    def has_taken(self, batch: MicroBatch) -> bool:
+        """Whether a write has recorded ``batch``, which a stream then replays only because it was stopped."""
+        last = self.current().details.get("last_batches", {}).get(batch.stream, -1)
         if batch.number < last:
             raise RuntimeError(f"{self.path} is ahead of the checkpoint of stream {batch.stream!r}.")
         return batch.number == last
 
+    def compact(self) -> None:
+        """Fold all patches into a new base that is sorted across its files. Tables that follow it are not redone."""
+        previous = self._published()
+        if len(previous.parts) > 1:
+            rows = self.read(bookkeeping=True)
+            base = self._write(sort_evenly(rows, self._order_by) if self._order_by else rows)
+            self._publish(previous, {list(previous.parts)[-1]: base})
 
-class DatedTable(Table):
-    """A table kept in one part per period of ``game_date``, so that an update rewrites only what it touches.
-
-    Parts are named after their first day. The ``period`` given at the first write stays in force.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, period: str = "month", sort_by: Sequence[str] = ("game_date",)):
-        if period not in PERIODS:
-            raise ValueError(f"period must be one of {PERIODS}, not {period!r}.")
-        super().__init__(spark, path)
-        self.period = self.current().details.get("period", period)
-        self._sort_by = sort_by
-
-    def period_start(self) -> Column:
-        """The first day of the period into which a row falls."""
-        return F.col("game_date") if self.period == "day" else F.trunc("game_date", self.period)
-
-    def parts_of(self, rows: DataFrame) -> list[str]:
-        """The parts into which ``rows`` fall. The calendar bounds their number."""
-        return sorted(row[0] for row in rows.select(self.period_start().cast("string")).distinct().collect())
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        previous = self.current()
-        self._write(previous, previous.parts, rows)
-        return self.read()
-
-    def update(
-        self, parts: Collection[str], change: Change, initial: DataFrame | None = None, batch: MicroBatch | None = None
-    ) -> None:
-        """Replace the rows of ``parts`` by ``change(those rows)``, which must stay within these parts.
+    def follow(self, source: "Table", rebuild: Change, revise: Revision, recipe: str = "") -> None:
+        """Keep this table equal to ``rebuild(source)``, by patching it with the rows and keys that ``revise`` gives.
 
-        A table that does not exist yet starts from the rows ``initial``. One that does is not
-        written if there are no parts, or if it has already taken ``batch``.
+        ``recipe`` stands for whatever else the rows depend on. The table is rebuilt when that changes, when
+        the source is replaced, or when the source has merged patches that this table has not seen yet.
         """
-        previous = self._published() if initial is None else self.current()
-        if WHOLE in previous.parts:
-            raise ValueError(f"{self.path} was last written whole, so it has no periods to update.")
-        if not previous.number:
-            touched = self.period_start().isin([date.fromisoformat(part) for part in parts])
-            rows = initial.where(~touched).unionByName(change(initial.where(touched)))
-        elif parts and not (batch and self._has_taken(previous, batch)):
-            rows = change(self._read(previous, parts))
-        else:
-            return
-        self._write(previous, parts, rows, **_progress(previous, batch))
-
-    def derive_from(self, source: "DatedTable", compute: Change, recipe: str = "") -> None:
-        """Keep this table equal to ``compute(source)``, redoing only the periods that changed there.
-
-        ``compute`` must treat each period on its own. ``recipe`` stands for whatever else it depends
-        on: when that changes, all periods are redone.
-        """
-        if source.period != self.period:
-            raise ValueError(f"{self.path} is kept by {self.period}, but {source.path} by {source.period}.")
-        previous, now = self.current(), source._published()
-        seen = previous.details.get("derived_from") if previous.details.get("recipe") == recipe else None
-        known = now.parts.keys() | previous.parts.keys()
-        changed = [part for part in known if seen is None or seen.get(part) != now.parts.get(part)]
-        if changed or seen is None:
-            self._write(previous, changed, compute(source._read(now, changed)), derived_from=now.parts, recipe=recipe)
-
-    def _write(self, previous: Version, replaced: Collection[str], rows: DataFrame, **details: Any) -> None:
+        now, known = source._published(), self.current().details
+        editions = list(now.parts) or ["empty"]
+        seen = known.get("follows") if known.get("recipe") == recipe else None
+        if seen not in editions:
+            self.replace(rebuild(source._resolve(now, list(now.parts))), follows=editions[-1], recipe=recipe)
+        elif seen != editions[-1]:
+            self.patch(*revise(Changes(source, now, editions.index(seen) + 1)), follows=editions[-1], recipe=recipe)
+
+    def derive_from(self, source: "Table", compute: Change, recipe: str = "") -> None:
+        """:meth:`follow` for a ``compute`` that treats each key of the source on its own, and keeps its columns."""
+        self.follow(source, compute, lambda changes: (compute(changes.after()), changes.keys()), recipe)
+
+    def _write(self, rows: DataFrame) -> str:
         subfolder = self._new_subfolder()
-        folder = f"{self.path}/{subfolder}"
-        # Rebalancing merges small parts into few files and spreads a large one over many tasks. It
-        # goes by compressed bytes, so the salt also spreads a part that is full of repeated rows.
-        placed = rows.withColumns({"part": self.period_start(), "_salt": F.spark_partition_id() % _SALTS_PER_PART})
-        balanced = placed.hint("rebalance", "part", "_salt").drop("_salt")
-        balanced.sortWithinPartitions("part", *self._sort_by).write.parquet(folder, partitionBy="part")
-        names = [name for name in files.list_names(self.spark, folder) if name.startswith("part=")]
-        written = {name.removeprefix("part="): f"{subfolder}/{name}" for name in names}
-        kept = {part: at for part, at in previous.parts.items() if part not in replaced}
-        if strays := sorted(kept.keys() & written.keys()):
-            raise ValueError(f"The update has rows in parts that it did not read: {strays}.")
-        details = {"schema": _schema_of(rows), "period": self.period, "derived_from": None, **details}
-        self._publish(previous, {**kept, **written}, **details)
-
-
-def _schema_of(rows: DataFrame) -> dict:
-    return rows.schema.toNullable().jsonValue()
-
-
-def _progress(previous: Version, batch: MicroBatch | None) -> dict:
-    if batch is None:
-        return {}
-    return {"last_batches": {**previous.details.get("last_batches", {}), batch.stream: batch.number}}
+        ordered = rows.sortWithinPartitions(*self._order_by) if self._order_by else rows
+        ordered.write.parquet(f"{self.path}/{subfolder}")
+        return subfolder
+
+    def _scan(self, version: Version, parts: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(version.details["schema"]).add(_IS_KEY, "boolean")
+        if not parts:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{version.parts[part]}" for part in parts))
+
+    def _keys(self, version: Version, patches: Sequence[str]) -> DataFrame:
+        named = self._scan(version, patches).where(_IS_KEY).select(*version.details["key"])
+        return named.distinct() if len(patches) > 1 else named
+
+    def _resolve(
+        self, version: Version, parts: Sequence[str], keys: DataFrame | None = None, bookkeeping: bool = False
+    ) -> DataFrame:
+        """The rows of ``parts`` that no later one among them replaces."""
+        near = F.lit(True) if keys is None else _may_match(keys)
+        scans = [self._scan(version, [part]).withColumn("_part", F.lit(int(part))) for part in parts]
+        stored = reduce(DataFrame.union, scans or [self._scan(version, [])]).where(near & F.col(_IS_KEY).isNull())
+        if len(parts) > 1:
+            key, named = version.details["key"], reduce(DataFrame.union, scans[1:]).where(_IS_KEY)
+            named = named.where(near) if keys is not None and keys.columns[0] in key else named
+            newest = named.groupBy(*key).agg(F.max("_part").alias("_newest"))
+            stored = join_lookup(stored, newest, key).where("_newest IS NULL OR _part = _newest")
+        if keys is not None:
+            stored = join_lookup(stored, keys, keys.columns, "left_semi")
+        names = StructType.fromJson(version.details["schema"]).names
+        return stored.select(*(name for name in names if bookkeeping or not name.startswith("_")))
+
+    def _fewer_parts(self, version: Version) -> dict[str, str]:
+        """Merge the newest patches, back to one that spans more versions than they, so rows are seldom rewritten."""
+        names = list(version.parts)
+        if len(names) <= MAX_PATCHES:
+            return version.parts
+        ends, cut = list(map(int, names)), len(names) - 2
+        while cut > 1 and ends[cut - 1] - ends[cut - 2] <= ends[-1] - ends[cut - 1]:
+            cut -= 1
+        merged = _with_keys(self._resolve(version, names[cut:], bookkeeping=True), self._keys(version, names[cut:]))
+        return {name: version.parts[name] for name in names[:cut]} | {names[-1]: self._write(merged)}
+
+
+@dataclass(frozen=True)
+class Changes:
+    """What has happened to a table since it had ``seen`` parts."""
+
+    table: Table
+    version: Version
+    seen: int
+
+    def keys(self) -> DataFrame:
+        """The keys that were patched."""
+        return self.table._keys(self.version, list(self.version.parts)[self.seen :])
+
+    def before(self) -> DataFrame:
+        """The rows that these keys had."""
+        return self.table._resolve(self.version, list(self.version.parts)[: self.seen], self.keys())
+
+    def after(self) -> DataFrame:
+        """The rows that they have now. Only the new patches are read."""
+        return self.table._resolve(self.version, list(self.version.parts)[self.seen :])
+
+
+def _may_match(keys: DataFrame) -> Column:
+    """A filter on the first key column, which unlike a join reaches the scan. The calendar bounds a list of days."""
+    first = F.col(keys.columns[0])
+    if keys.schema[0].dataType == DateType():
+        days = ", ".join(f"DATE '{day}'" for day, in keys.select(first).distinct().collect())
+        return F.expr(f"{keys.columns[0]} IN ({days or 'NULL'})")
+    return first.between(*map(F.lit, keys.agg(F.min(first), F.max(first)).first()))
+
+
+def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.unionByName(keys.withColumn(_IS_KEY, F.lit(True)), allowMissingColumns=True)
+
+
+def _describe(previous: Version, rows: DataFrame, key: list[str] | None, batch: MicroBatch | None) -> dict[str, Any]:
+    batches = {**previous.details.get("last_batches", {}), **({batch.stream: batch.number} if batch else {})}
+    return {"schema": rows.schema.toNullable().jsonValue(), "key": key, "follows": None, "last_batches": batches}

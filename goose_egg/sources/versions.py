@@ -10,13 +10,14 @@ numbered note then says which subfolders are current::
         versions/00000001.json
         versions/00000002.json   the highest number is what readers see
 
-A job that stops before its note leaves the earlier version in force. Nothing is ever deleted;
-:meth:`VersionedFolder.unused_folders` tells a retention job what it may remove (never the notes).
+A job that stops before its note leaves the earlier version in force. What earlier runs wrote is never
+deleted; :meth:`VersionedFolder.unused_folders` tells a retention job what it may remove (never the notes).
 There should be one writer per folder at a time.
 """
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -25,8 +26,8 @@ from pyspark.sql import SparkSession
 
 from goose_egg.sources import files
 
-# The name of the only part of content that is not divided.
-WHOLE = "whole"
+# The subfolders that this process has itself filled through ``replace_with``, by the folder that holds them.
+_filled_here: defaultdict[str, set[str]] = defaultdict(set)
 
 
 @dataclass(frozen=True)
@@ -66,11 +67,18 @@ class VersionedFolder:
         """Let ``write`` fill a new subfolder, then make that the whole content."""
         previous, subfolder = self.current(), self._new_subfolder()
         write(f"{self.path}/{subfolder}")
-        self._publish(previous, {WHOLE: subfolder}, **details)
+        _filled_here[self.path].add(subfolder)
+        self._publish(previous, {str(previous.number + 1): subfolder}, **details)
+
+    def discard_own_drafts(self) -> None:
+        """Remove the subfolders that this very process has filled and since replaced."""
+        for subfolder in _filled_here[self.path] - set(self.current().parts.values()):
+            files.remove_folder(self.spark, f"{self.path}/{subfolder}")
+            _filled_here[self.path].remove(subfolder)
 
     def location(self) -> str:
         """The subfolder that :meth:`replace_with` filled last."""
-        return f"{self.path}/{self._published().parts[WHOLE]}"
+        return f"{self.path}/{next(iter(self._published().parts.values()))}"
 
     def unused_folders(self) -> list[str]:
         """Subfolders that only older versions and stopped jobs wrote. Ask while no job is writing."""

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goose_egg.schemas import HISTORY_ORDER
 from goose_egg.session import run_together, scratch_folder
-from goose_egg.sources.tables import DatedTable, Table
+from goose_egg.sources import files
+from goose_egg.sources.tables import Table
 from goose_egg.sources.versions import VersionedFolder
 
 HISTORY = "boxscores"
@@ -18,15 +19,10 @@ RESULTS = "results"
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Everything stored under ``root``.
-
-    ``period`` ("month", "week" or "day") is how much of a new history one update has to rewrite.
-    Choose "day" once a single day fills whole files. The other dated tables follow the history.
-    """
+    """Everything stored under ``root``."""
 
     spark: SparkSession
     root: str
-    period: str = "month"
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -34,33 +30,34 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     @cached_property
-    def history(self) -> DatedTable:
+    def history(self) -> Table:
         """One row per game."""
-        return DatedTable(self.spark, f"{self.root}/tables/{HISTORY}", self.period, HISTORY_ORDER)
+        return self.table(HISTORY)
 
     @cached_property
-    def predictions(self) -> DatedTable:
+    def predictions(self) -> Table:
         """One row per matchup, with its rates and probability."""
-        return self.dated_table(PREDICTIONS)
+        return self.table(PREDICTIONS)
 
     @cached_property
-    def results(self) -> DatedTable:
+    def results(self) -> Table:
         """One row per graded game, with its prediction and result."""
-        return self.dated_table(RESULTS)
+        return self.table(RESULTS)
 
     def table(self, name: str) -> Table:
-        """A table that is replaced whole or appended to. Any table can be read this way."""
-        return Table(self.spark, f"{self.root}/tables/{name}")
-
-    def dated_table(self, name: str) -> DatedTable:
-        """A table that is updated period by period."""
-        return DatedTable(self.spark, f"{self.root}/tables/{name}", self.history.period)
+        """A table by name, whether or not it exists yet."""
+        return Table(self.spark, f"{self.root}/tables/{name}", HISTORY_ORDER if name == HISTORY else ())
 
     def replace_tables(self, contents: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side, each on its own, and return their rows as stored."""
         writes = [partial(self.table(name).replace, rows) for name, rows in contents.items()]
         return dict(zip(contents, run_together(self.spark, writes)))
 
+    def compact(self) -> None:
+        """Fold every table's patches into its base. Run it now and then, while no other job writes."""
+        tables = map(self.table, files.list_names(self.spark, f"{self.root}/tables"))
+        run_together(self.spark, [table.compact for table in tables if table.exists()])
+
     def model(self, name: str) -> VersionedFolder:
         """Where a fitted model is saved."""
         return VersionedFolder(self.spark, f"{self.root}/models/{name}")

@@ -1,7 +1,7 @@
-"""Keeping the history, and tables that follow from it, current from a stream of parsed fetches.
+"""Keeping the history, and tables that follow from it, current from a stream.
 
-The stored history is the stream's state. A micro-batch rewrites only the periods that it touches,
-and each *view* then recomputes only the periods that have changed since it last looked.
+The stored history is the stream's state. A micro-batch patches only the game keys that it touches, and
+each *view* then works from those keys alone.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,17 +10,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goose_egg.operators import grading, merge, predictions, rates, records
-from goose_egg.plans.history import seed_history
-from goose_egg.sources.tables import MicroBatch
+from goose_egg.operators import board, grading, merge, predictions, rates, records
+from goose_egg.operators.skew import join_lookup
+from goose_egg.plans.history import extend_history, seed_history
+from goose_egg.schemas import GAME_KEY
+from goose_egg.session import run_together, scratch_table
+from goose_egg.sources.tables import Change, Changes, MicroBatch, Table
 from goose_egg.sources.warehouse import Warehouse
+from goose_egg.streaming import landing
 from goose_egg.streaming.runner import no_rows_like, run_stream
 
 View = Callable[[Warehouse], None]
 
-TEAM_TALLIES = "team_tallies"
 LIVE_TEAM_RATES = "live_team_rates"
 DAILY_RECORD = "daily_record"
+PICK_BOARD = "pick_board"
 
 
 def follow_history(
@@ -30,25 +34,20 @@ def follow_history(
     initial: DataFrame | None = None,
     every: str | None = None,
 ) -> None:
-    """Merge a stream of fetches into the history, and bring each view up to date after every batch.
+    """Merge a stream of parsed fetches into the history, and bring each view up to date after every batch.
 
     For each game key, the rows of the highest fetch seen replace all others, in whatever order and
-    batches they arrive. A warehouse without a history starts from the games in ``initial``.
-
-    Rows of one fetch add up, so do not stream fetches that a batch job has already merged.
+    batches they arrive. Fetches that a batch job has merged are skipped. A warehouse without a history
+    starts from the games in ``initial``.
     """
-    history = warehouse.history
     initial = no_rows_like(warehouse, updates) if initial is None else initial
-    first_rows = merge.as_history(initial)
 
     def catch_up() -> None:
         seed_history(warehouse, initial)
-        for view in views:
-            view(warehouse)
+        _update_views(warehouse, views)
 
     def handle(arrivals: DataFrame, batch: MicroBatch) -> None:
-        games = merge.as_history(arrivals)
-        history.update(history.parts_of(games), lambda stored: merge.extend_games(stored, games), first_rows, batch)
+        extend_history(warehouse, arrivals, batch, initial)
         catch_up()
 
     # The tables must be complete even if no batch ever comes.
@@ -58,11 +57,46 @@ def follow_history(
     catch_up()
 
 
+def follow_payloads(
+    warehouse: Warehouse,
+    scoreboards: DataFrame,
+    pages: DataFrame,
+    initial: DataFrame,
+    views: Sequence[View] = (),
+    every: str | None = None,
+) -> None:
+    """Keep the history and its views current from streams of raw scoreboards and pages.
+
+    The history always equals the games in ``initial`` with each game key's newest parsed fetch in their
+    place. A rejected retry withdraws a game, so a key can fall back to an older fetch or to ``initial``,
+    which must therefore stay the same. For the same reason no other job may write this history.
+    """
+    history, first_rows = warehouse.history, merge.as_history(initial)
+
+    def merged(known: DataFrame, parsed: DataFrame) -> DataFrame:
+        return merge.extend_games(known, merge.as_history(parsed)).withColumn(merge.DIGEST, F.lit(None).cast("long"))
+
+    def revise(changes: Changes) -> tuple[DataFrame, DataFrame]:
+        keys = scratch_table(predictions.distinct_matchups(changes.before().union(changes.after())))
+        return merged(join_lookup(first_rows, keys, GAME_KEY, "left_semi"), changes.table.read(keys)), keys
+
+    def catch_up(games: Table) -> None:
+        if history.exists() and not history.current().details["follows"]:
+            raise ValueError(f"{history.path} is kept by another job, whose changes this stream would undo.")
+        history.follow(games, partial(merged, first_rows), revise)
+        _update_views(warehouse, views)
+
+    landing.follow_pages(warehouse, scoreboards, pages, every, then=catch_up)
+
+
 def team_rates_view(warehouse: Warehouse) -> None:
-    """Keep every team's rates current, from counts that are stored per team and period."""
-    tallies = warehouse.dated_table(TEAM_TALLIES)
-    tallies.derive_from(warehouse.history, partial(rates.tally_teams, by=[tallies.period_start().alias("game_date")]))
-    warehouse.table(LIVE_TEAM_RATES).derive_from(tallies, _rates_over_all_periods)
+    """Keep every team's counts and rates current."""
+    _follow_totals(warehouse, LIVE_TEAM_RATES, rates.tally_teams, lambda tally: tally.withColumns(rates.rate_columns()))
+
+
+def daily_record_view(warehouse: Warehouse) -> None:
+    """Keep each game date's win-loss record current."""
+    _follow_totals(warehouse, DAILY_RECORD, records.history_counts, records.with_losses)
 
 
 def predictions_view(snapshot: DataFrame) -> View:
@@ -77,10 +111,31 @@ def results_view(snapshot: DataFrame) -> View:
     return lambda warehouse: warehouse.results.derive_from(warehouse.history, grade, recipe)
 
 
-def daily_record_view(warehouse: Warehouse) -> None:
-    """Keep each game date's win-loss record current."""
-    warehouse.dated_table(DAILY_RECORD).derive_from(warehouse.history, records.history_record)
+def pick_board_view(snapshot: DataFrame, scorer: board.Scorer, model: str) -> View:
+    """Keep the pick board current, with the ``fetch_id`` behind each row. Another ``model`` name redoes it."""
+
+    def pick(games: DataFrame) -> DataFrame:
+        return board.pick_board(grading.outcome_board(games, snapshot, carry=["fetch_id"]), scorer)
+
+    recipe = f"{rates.fingerprint(snapshot)}:{model}"
+    return lambda warehouse: warehouse.table(PICK_BOARD).derive_from(warehouse.history, pick, recipe)
+
+
+def _update_views(warehouse: Warehouse, views: Sequence[View]) -> None:
+    run_together(warehouse.spark, [partial(view, warehouse) for view in views])
+
+
+def _follow_totals(warehouse: Warehouse, name: str, tally: Change, describe: Change) -> None:
+    """Keep a table of counts per value of their first column: add the changed games, and take off their old selves."""
+    table = warehouse.table(name)
 
+    def revise(changes: Changes) -> tuple[DataFrame, DataFrame]:
+        added = tally(changes.after())
+        key, *counts = added.columns
+        taken_off = tally(changes.before()).select(key, *(-F.col(count) for count in counts))
+        moves = scratch_table(added.union(taken_off))
+        keys = moves.select(key).distinct()
+        totals = table.read(keys).select(*moves.columns).union(moves).groupBy(key).sum(*counts).toDF(*moves.columns)
+        return describe(totals.where(F.greatest(*counts) > 0)), keys
 
-def _rates_over_all_periods(tallies: DataFrame) -> DataFrame:
-    return rates.with_rates(tallies.groupBy("team").agg(*(F.sum(name).alias(name) for name in rates.TALLY)))
+    table.follow(warehouse.history, lambda games: describe(tally(games)), revise)

@@ -1,67 +1,97 @@
-"""Parsing game pages and starter grids as they land.
+"""Parsing scoreboards, game pages and starter grids as they land.
 
 Each stream stores the newest document per key even if that one is unusable or names nobody, so
 that an older one which arrives later cannot come back. The published table leaves those rows out.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from goose_egg.operators import ingest, starters
-from goose_egg.session import materialize
+from goose_egg.session import run_together, scratch_table
 from goose_egg.sources.pages import parse_pages
-from goose_egg.sources.scoreboards import listed_games
+from goose_egg.sources.scoreboards import scoreboard_entries
 from goose_egg.sources.starter_grids import grid_blocks
-from goose_egg.sources.tables import MicroBatch
+from goose_egg.sources.tables import Change, MicroBatch, Table
 from goose_egg.sources.warehouse import Warehouse
 from goose_egg.streaming.runner import no_rows_like, run_stream
 
-LATEST_PAGES = "latest_pages"
+PARSED_PAYLOADS = "parsed_payloads"
 STREAMED_GAMES = "streamed_games"
-REJECTED_PAGES = "rejected_pages"
+STREAMED_REJECTS = "streamed_rejects"
 NEWEST_PROJECTIONS = "newest_projections"
 CURRENT_STARTERS = "current_starters"
 
 
-def follow_pages(warehouse: Warehouse, scoreboards: DataFrame, pages: DataFrame, every: str | None = None) -> DataFrame:
-    """Keep one parsed game per listing, from its last downloaded page, and quarantine bad pages.
+def follow_pages(
+    warehouse: Warehouse,
+    scoreboards: DataFrame,
+    pages: DataFrame,
+    every: str | None = None,
+    then: Callable[[Table], None] | None = None,
+) -> DataFrame:
+    """Keep one parsed game per listing, from its last downloaded page, and quarantine all other listings.
 
-    ``scoreboards`` is a table that already lists the games; ``pages`` is the stream. Returns the games.
+    Both inputs are streams, and a page that lands before its scoreboard waits for it. ``then`` is called
+    with the table of games whenever that is up to date. Returns the games.
     """
-    listings = materialize(listed_games(scoreboards))
-    parsed = parse_pages(pages)
-    latest, games = warehouse.dated_table(LATEST_PAGES), warehouse.dated_table(STREAMED_GAMES)
-    latest.create_like(ingest.listed_pages(listings, no_rows_like(warehouse, parsed)))
+    entries, parsed = scoreboard_entries(scoreboards.drop("fetched_at")), parse_pages(pages)
+    payloads, games, rejects = map(warehouse.table, (PARSED_PAYLOADS, STREAMED_GAMES, STREAMED_REJECTS))
 
-    def handle(arrivals: DataFrame, batch: MicroBatch) -> None:
-        matched = materialize(ingest.listed_pages(listings, arrivals))
-        warehouse.table(REJECTED_PAGES).append(ingest.rejected_entries(matched), batch)
-        latest.update(
-            latest.parts_of(matched),
-            lambda stored: ingest.latest_pages(stored.unionByName(matched), ["fetch_id", "event_no"]),
-            batch=batch,
-        )
-        games.derive_from(latest, ingest.accepted_games)
-
-    run_stream(warehouse, "pages", parsed, handle, every=every)
-    games.derive_from(latest, ingest.accepted_games)
+    def derive(table: Table, choose: Change) -> None:
+        def match(stored: DataFrame) -> DataFrame:
+            is_page = F.col("page_id").isNotNull()
+            listed = stored.where(~is_page).select(*entries.columns)
+            return choose(ingest.match_parsed(listed, stored.where(is_page).select(*parsed.columns)))
+
+        table.derive_from(payloads, match)
+
+    def catch_up() -> None:
+        steps = [partial(derive, games, ingest.accepted_games), partial(derive, rejects, ingest.rejected_entries)]
+        run_together(warehouse.spark, steps)
+        if then:
+            then(games)
+
+    arriving = entries.unionByName(parsed, allowMissingColumns=True)
+    newest = partial(ingest.latest_pages, key=[*ingest.DOWNLOAD_KEY, "event_no"])
+    _keep_newest(warehouse, "payloads", arriving, payloads, ["fetch_id"], newest, catch_up, every)
     return games.read()
 
 
 def follow_grids(warehouse: Warehouse, grids: DataFrame, every: str | None = None) -> DataFrame:
     """Keep the projected starters of each team and day current from a stream of grids, and return them."""
-    projected = starters.projections(grid_blocks(grids))
-    newest, current = warehouse.dated_table(NEWEST_PROJECTIONS), warehouse.dated_table(CURRENT_STARTERS)
-    newest.create_like(no_rows_like(warehouse, projected))
+    key = ["game_date", "team_code"]
+    projected = starters.projections(grid_blocks(grids)).dropna(subset=key)
+    newest, current = warehouse.table(NEWEST_PROJECTIONS), warehouse.table(CURRENT_STARTERS)
+    catch_up = partial(current.derive_from, newest, starters.number_starters)
+    _keep_newest(warehouse, "grids", projected, newest, key, starters.newest_projections, catch_up, every)
+    return current.read()
+
+
+def _keep_newest(
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    table: Table,
+    key: list[str],
+    newest: Change,
+    catch_up: Callable[[], None],
+    every: str | None,
+) -> None:
+    """Patch ``table`` with the ``newest`` of the stored and the arriving rows of each ``key`` that a batch has."""
 
     def handle(arrivals: DataFrame, batch: MicroBatch) -> None:
-        arrivals = materialize(arrivals)
-        newest.update(
-            newest.parts_of(arrivals),
-            lambda stored: starters.newest_projections(stored.unionByName(arrivals)),
-            batch=batch,
-        )
-        current.derive_from(newest, starters.number_starters)
-
-    run_stream(warehouse, "grids", projected, handle, every=every)
-    current.derive_from(newest, starters.number_starters)
-    return current.read()
+        if not table.exists():
+            table.replace(newest(arrivals), batch)
+        elif not table.has_taken(batch):
+            arrivals = scratch_table(arrivals)
+            keys = arrivals.select(*key).distinct()
+            table.patch(newest(table.read(keys).unionByName(arrivals)), keys, batch)
+        catch_up()
+
+    run_stream(warehouse, name, stream, handle, every=every)
+    table.create_like(no_rows_like(warehouse, stream))
+    catch_up()

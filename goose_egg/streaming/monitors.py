@@ -4,8 +4,7 @@ State is never dropped, so on a long feed choose the RocksDB provider
 (``spark.sql.streaming.stateStore.providerClass``), which keeps it off the heap.
 """
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from goose_egg.operators import feed
 from goose_egg.operators.board import Scorer, with_picks
@@ -18,22 +17,23 @@ from goose_egg.sources.warehouse import Warehouse
 from goose_egg.streaming.runner import no_rows_like, run_stream
 
 PICKS = "picks"
-SETTLEMENT_LOG = "settlement_log"
+SETTLEMENT = "settlement"
 FETCH_ACTIVITY = "fetch_activity"
 
 
 def publish_picks(
     warehouse: Warehouse, updates: DataFrame, snapshot: DataFrame, scorer: Scorer, every: str | None = None
 ) -> DataFrame:
-    """Append one pick per matchup as soon as the feed first shows it, and return all picks."""
+    """Add one pick per matchup as soon as the feed first shows it, and return all picks."""
     picks, matchups = warehouse.table(PICKS), distinct_in_stream(updates.select(*GAME_KEY))
 
     def pick(new_matchups: DataFrame) -> DataFrame:
         return with_picks(with_forecast(new_matchups, snapshot), scorer)
 
     def handle(new_matchups: DataFrame, batch: MicroBatch) -> None:
-        # A scorer may read its input twice, and the state store should be asked only once.
-        picks.append(pick(materialize(new_matchups)), batch)
+        # The batch is read more than once, and the state store should be asked only once.
+        new_matchups = materialize(new_matchups)
+        picks.patch(pick(new_matchups), new_matchups, batch)
 
     picks.create_like(pick(no_rows_like(warehouse, matchups)))
     run_stream(warehouse, "picks", matchups, handle, every=every)
@@ -41,22 +41,16 @@ def publish_picks(
 
 
 def track_settlement(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> DataFrame:
-    """Log each game's :func:`~goose_egg.operators.feed.game_settlement` whenever it is fetched.
-
-    Returns the latest entry of each game.
-    """
-    log, games = warehouse.table(SETTLEMENT_LOG), feed.game_settlement(updates)
-
-    def entries(changed: DataFrame, batch_no: int) -> DataFrame:
-        return changed.withColumn("batch_no", F.lit(batch_no).cast("long"))
+    """Keep each game's :func:`~goose_egg.operators.feed.game_settlement` current, and return all of them."""
+    settlement, games = warehouse.table(SETTLEMENT), feed.game_settlement(updates)
 
     def handle(changed: DataFrame, batch: MicroBatch) -> None:
-        log.append(entries(changed, batch.number), batch)
+        changed = materialize(changed)
+        settlement.patch(changed, changed.select("game_id"), batch)
 
-    log.create_like(entries(no_rows_like(warehouse, games), 0))
+    settlement.create_like(no_rows_like(warehouse, games))
     run_stream(warehouse, "settlement", games, handle, "update", every)
-    age = F.row_number().over(Window.partitionBy("game_id").orderBy(F.desc("batch_no")))
-    return log.read().withColumn("age", age).where(F.col("age") == 1).drop("age", "batch_no")
+    return settlement.read()
 
 
 def track_activity(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> DataFrame:

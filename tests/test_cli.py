@@ -3,7 +3,7 @@
 import pytest
 
 from goose_egg.cli import main
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, tuples
 
 
 @pytest.fixture
@@ -46,9 +46,13 @@ def test_exports_can_start_another_warehouse(run, spark, warehouse, awkward_dir,
 
 def test_a_backfill_and_then_a_stream_fill_the_dashboard_tables(run, warehouse, awkward_dir):
     run("backfill", "--inputs", awkward_dir, "2024-01-01", "2024-12-31")
-    assert list(warehouse.history.current().parts) == ["2024-02-01"]
+    assert set(tuples(warehouse.history.read().selectExpr("date_format(game_date, 'yyyy-MM')"))) == {("2024-02",)}
     run("stream", "history", "--inputs", awkward_dir)
     assert run("health")[0] == 0
+    results = warehouse.results.read()
+    run("compact")
+    assert len(warehouse.history.current().parts) == 1
+    assert_same_rows(warehouse.results.read(), results)
 
 
 def test_a_refresh_can_skip_older_fetches(run, warehouse, awkward_dir):

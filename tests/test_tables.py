@@ -10,15 +10,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from goose_egg import session
+from goose_egg.operators import ingest
 from goose_egg.operators.grading import grade_predictions
 from goose_egg.operators.merge import as_history
-from goose_egg.operators.predictions import predict_snapshot
+from goose_egg.operators.predictions import distinct_matchups, predict_live, predict_snapshot
 from goose_egg.plans import history, refresh
-from goose_egg.sources import files
+from goose_egg.sources import files, tables
 from goose_egg.sources.inputs import Inputs
 from goose_egg.sources.tables import MicroBatch
 from goose_egg.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, dicts, fetched, frame, game, tuples
+from tests import brute_force
+from tests.support import assert_same_rows, dicts, fetched, frame, game, read_dicts, tuples
 
 GAMES = [
     game(1, "2025-04-30", "Owls", "Bears", "2.0", "0.0"),
@@ -51,30 +53,31 @@ def test_a_fetch_replaces_every_row_of_its_key(seeded):
     ]
 
 
-def test_a_repeated_or_older_batch_changes_nothing(seeded):
+def test_a_repeated_older_or_empty_batch_writes_nothing(seeded):
     batch = [fetched(5, FINAL), fetched(5, FINAL)]
-    merged = dicts(upsert(seeded, *batch))
+    merged, version = dicts(upsert(seeded, *batch)), seeded.history.current()
     assert len(merged) == 4
-    assert_same_rows(upsert(seeded, *batch), merged)
-    assert_same_rows(upsert(seeded, fetched(4, GAMES[1])), merged)
+    for stale in (batch, [fetched(4, GAMES[1])], []):
+        assert_same_rows(upsert(seeded, *stale), merged)
+    assert seeded.history.current() == version
+    assert upsert(seeded, batch[0]).count() == 3
 
 
-def test_only_touched_periods_are_rewritten(seeded):
-    before = seeded.history.current()
-    upsert(seeded)
-    assert seeded.history.current() == before
-    upsert(seeded, fetched(5, FINAL))
-    after = seeded.history.current()
-    assert after.parts["2025-04-01"] == before.parts["2025-04-01"]
-    assert after.parts["2025-05-01"] != before.parts["2025-05-01"]
+def test_the_rows_written_follow_the_batch_and_not_the_history(spark, warehouse):
+    season = [game(no, date(2025, 4 + no % 6, 1 + no % 28), f"team {no}", "Owls") for no in range(600)]
+    corrections = [fetched(5, {**row, "away_1": "3"}) for row in season[:6]]
+    snapshot = frame(spark, "team_rates", [])
 
+    def rows_stored_after(*updates):
+        batch = frame(spark, "boxscore_updates", updates)
+        refresh.refresh_from_updates(warehouse, batch, snapshot, frame(spark, "boxscores", season))
+        folders = (Path(warehouse.table(name).path) for name in refresh.DASHBOARD_TABLES)
+        return [sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet")) for folder in folders]
 
-@pytest.mark.parametrize(("period", "parts"), [("day", ["2025-04-30", "2025-05-01"]), ("week", ["2025-04-28"])])
-def test_the_first_period_stays_in_force(spark, tmp_path, period, parts):
-    history.seed_history(Warehouse(spark, str(tmp_path), period), frame(spark, "boxscores", GAMES))
-    reopened = Warehouse(spark, str(tmp_path))
-    assert upsert(reopened, fetched(5, FINAL)).count() == 3
-    assert sorted(reopened.history.current().parts) == parts
+    assert rows_stored_after() == [600] * 3
+    # One game in every month is corrected. Each costs its row, and another that names its key.
+    assert rows_stored_after(*corrections) == [612] * 3
+    assert tuples(warehouse.results.read().groupBy("actual_runs").count()) == [(0, 594), (3, 6)]
 
 
 def test_files_are_ordered_by_date_and_home_team(spark, warehouse, awkward_dir):
@@ -87,26 +90,20 @@ def test_files_are_ordered_by_date_and_home_team(spark, warehouse, awkward_dir):
 
 
 def test_a_write_that_fails_loses_nothing(seeded):
-    before = dicts(seeded.history.read())
+    stored = seeded.history.read()
     broken = F.when(F.col("game_id") == 4, F.raise_error(F.lit("made-up failure"))).otherwise(F.col("away_1"))
     with pytest.raises(PySparkException):
-        seeded.history.update(["2025-05-01"], lambda stored: stored.withColumn("away_1", broken))
-    assert_same_rows(seeded.history.read(), before)
+        seeded.history.patch(stored.withColumn("away_1", broken), distinct_matchups(stored))
+    assert_same_rows(seeded.history.read(), stored)
 
 
-def test_an_update_may_not_stray_into_parts_it_did_not_read(seeded):
-    with pytest.raises(ValueError, match="2025-04-01"):
-        seeded.history.update(["2025-05-01"], lambda stored: stored.withColumn("game_date", F.lit(date(2025, 4, 2))))
-
-
-def test_of_two_writers_the_slower_one_fails(seeded):
-    def interrupted(stored):
-        upsert(seeded, fetched(5, FINAL))
-        return stored
+def test_of_two_writers_the_slower_one_fails(warehouse):
+    def overtaken(_):
+        warehouse.export("notes").replace_with(lambda folder: None, writer="fast")
 
     with pytest.raises(FileExistsError):
-        seeded.history.update(["2025-05-01"], interrupted)
-    assert seeded.history.read().count() == 3
+        warehouse.export("notes").replace_with(overtaken, writer="slow")
+    assert warehouse.export("notes").current().details == {"writer": "fast"}
 
 
 def test_readers_keep_their_version_and_old_folders_are_reported(spark, warehouse):
@@ -126,42 +123,82 @@ def test_the_newest_of_many_versions_is_found(warehouse):
         assert warehouse.export("notes").current().details == {"written": number}
 
 
-def test_a_batch_is_appended_once(spark, warehouse):
+def test_a_table_knows_the_batches_that_it_has_taken(spark, warehouse):
     table = warehouse.table("numbers")
-    for number in (0, 1, 1):
-        table.append(spark.range(2), MicroBatch("feed", number))
-        table.replace(table.read())
-    assert table.read().count() == 4
+    table.replace(spark.range(2), MicroBatch("feed", 0))
+    table.patch(spark.range(1), spark.range(1), MicroBatch("feed", 1))
+    assert [table.has_taken(MicroBatch(*batch)) for batch in [("feed", 1), ("feed", 2), ("other", 0)]] == [1, 0, 0]
     with pytest.raises(RuntimeError, match="ahead of the checkpoint"):
-        table.append(spark.range(2), MicroBatch("feed", 0))
-
-
-def test_a_derived_table_redoes_only_changed_periods(seeded):
-    pending = seeded.dated_table("pending")
-
-    def derive():
-        pending.derive_from(seeded.history, lambda games: games.where("yrfi IS NULL OR game_id = 1"))
-        return pending.current()
-
-    first = derive()
-    assert derive() == first
-    upsert(seeded, fetched(5, FINAL), fetched(5, game(4, "2025-05-01", "Foxes", "Bears")))
-    assert derive().parts == {"2025-04-01": first.parts["2025-04-01"]}
-
-
-def test_a_refresh_redoes_old_periods_only_when_the_snapshot_changes(spark, seeded):
+        table.has_taken(MicroBatch("feed", 0))
+    with pytest.raises(ValueError, match="patched by"):
+        table.patch(spark.range(1), spark.range(1).toDF("other"))
+
+
+def test_patches_are_merged_and_compacted_without_changing_any_rows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PATCHES", 3)
+    table, eager, lagging = map(warehouse.table, ("numbers", "eager", "lagging"))
+    table.replace(spark.range(6).withColumn("step", F.lit(0)))
+    lagging.derive_from(table, lambda rows: rows)
+    expected = dict.fromkeys(range(6), 0)
+    for step in range(1, 7):
+        # Each step removes one key and sets the next two.
+        keys = spark.range(step, step + 3, numPartitions=1)
+        table.patch(keys.where(F.col("id") > step).withColumn("step", F.lit(step)), keys)
+        expected = {key: value for key, value in expected.items() if key != step} | {step + 1: step, step + 2: step}
+        eager.derive_from(table, lambda rows: rows)
+        assert len(table.current().parts) <= 4
+    first_part = next(iter(eager.current().parts))
+    table.compact()
+    for follower in (eager, lagging):
+        follower.derive_from(table, lambda rows: rows)
+    assert all(tuples(stored.read()) == sorted(expected.items()) for stored in (table, eager, lagging))
+    assert len(table.current().parts) == 1
+    assert first_part == next(iter(eager.current().parts)) == "1"
+
+
+def test_a_refresh_redoes_unchanged_games_only_when_the_snapshot_changes(spark, seeded):
     def run(batting_rate, *updates):
         snapshot = frame(spark, "team_rates", [{"team": "Owls", "batting_rate": batting_rate}])
         refresh.refresh_from_updates(seeded, frame(spark, "boxscore_updates", updates), snapshot)
         games = seeded.history.read()
         assert_same_rows(seeded.predictions.read(), predict_snapshot(games, snapshot))
         assert_same_rows(seeded.results.read(), grade_predictions(seeded.predictions.read(), games))
-        return [table.current().parts["2025-04-01"] for table in (seeded.predictions, seeded.results)]
+        return [table.location() for table in (seeded.predictions, seeded.results)]
 
     refresh.store_predictions(seeded, seeded.history.read(), frame(spark, "team_rates", []))
-    april = run(80.0)
-    assert run(80.0, fetched(5, FINAL)) == april
-    assert set(run(81.0)).isdisjoint(april)
+    bases = run(80.0)
+    assert run(80.0, fetched(5, FINAL), fetched(5, {**GAMES[0], "home_1": "Pending"})) == bases
+    assert set(run(81.0)).isdisjoint(bases)
+
+
+def test_a_refresh_parses_only_fetches_with_new_pages(spark, warehouse, awkward_dir, monkeypatch):
+    scoreboards, pages = (read_dicts(awkward_dir, table) for table in ("scoreboards", "boxscore_pages"))
+    daily = brute_force.daily_games(scoreboards, pages)
+    late = max(daily, key=lambda row: row["fetch_id"])
+    parsed_fetches, parse_pages = [], ingest.parse_pages
+
+    def watched(rows):
+        parsed_fetches.append(set(tuples(rows, "fetch_id")))
+        return parse_pages(rows)
+
+    def versions_after(landed):
+        inputs = frame(spark, "scoreboards", scoreboards), frame(spark, "boxscore_pages", landed)
+        refresh.daily_refresh(warehouse, *inputs, frame(spark, "team_rates", []))
+        return [warehouse.table(name).current().number for name in refresh.DASHBOARD_TABLES]
+
+    download = late["fetch_id"], str(late["game_id"])
+    on_time = [page for page in pages if (page["fetch_id"], page["event_id"]) != download]
+    assert versions_after(on_time) == [1, 1, 1]
+    monkeypatch.setattr(ingest, "parse_pages", watched)
+    assert (versions_after(on_time), parsed_fetches) == ([1, 1, 1], [])
+    assert (versions_after(pages), parsed_fetches) == ([2, 2, 2], [{(late["fetch_id"],)}])
+    assert_same_rows(warehouse.history.read(), brute_force.merge([], daily))
+
+
+def test_live_predictions_give_one_result_per_graded_game(spark, warehouse):
+    doubleheader = frame(spark, "boxscores", [FINAL, {**FINAL, "game_id": 3}])
+    warehouse.predictions.replace(predict_live(doubleheader))
+    assert tuples(refresh.store_results(warehouse, doubleheader), "game_id") == [(2,), (3,)]
 
 
 def test_health_tells_missing_from_empty(spark, seeded):

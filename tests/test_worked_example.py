@@ -113,6 +113,20 @@ def test_the_dashboard_switches(dashboard):
     assert dashboard(9).slate().isEmpty()
 
 
+def test_the_published_dashboard_of_a_day_without_games(dashboard, warehouse):
+    overview = dashboard(9).publish().where("scope = 'high_tier'")
+    lines = tuples(overview, "section", "line_no", "total", "wins", "model_hits", F.round("win_pct", 2))
+    assert lines == [
+        *[("cumulative", 0, 4, 3, 2, 75.0), ("cumulative", 1, 3, 2, 2, 66.67), ("cumulative", 3, 1, 1, 0, 100.0)],
+        *[("day", line_no, 0, 0, 0, None if line_no else 0.0) for line_no in range(5)],
+        *[("trend", 1, 1, 1, None, 100.0), ("trend", 2, 2, 1, None, 50.0)],
+        *[("trend", 3, 3, 2, None, 66.67), ("trend", 4, 4, 3, None, 75.0)],
+    ]
+    status = warehouse.table("dashboard_status").read()
+    assert tuples(status, "scope", "on_track") == [("all", False), ("high_tier", True)]
+    assert warehouse.table("dashboard_slate").read().isEmpty()
+
+
 def test_a_projection_names_the_first_absent_column(games):
     assert project(games, ["home_team", "game_id"], {"game_id": "id"}).columns == ["home_team", "id"]
     with pytest.raises(ValueError, match="'umpire'"):
