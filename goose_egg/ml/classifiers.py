@@ -1,5 +1,6 @@
 """Logistic, forest and boosted classifiers for a scoreless first inning."""
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -22,15 +23,19 @@ from goose_egg.operators.skew import join_lookup
 from goose_egg.session import scratch_table
 from goose_egg.sources.versions import VersionedFolder
 
+log = logging.getLogger(__name__)
+
 _COLUMNS = {"featuresCol": "_features", "weightCol": "weight", "predictionCol": "_class"}
 # "probability" is one of our features, so Spark ML has to use another name for its own.
 _CHANCES = "_chances"
 # Tells a forest that there are two classes, even if the examples show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-# A forest resamples rows for each tree. Dividing heavy examples until none holds more than this
-# share of the games keeps a tree from drawing or missing a large block of games at once.
-_MAX_RESAMPLED_SHARE = 1 / 20_000
+# A forest learns from at most this many labelled games unless it is told otherwise.
+MAX_FOREST_GAMES = 10_000_000
+
+# A logistic fit has converged if the mean loss has no steeper slope than this along any weight.
+_LARGEST_SLOPE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -74,27 +79,39 @@ class Classifier:
         return scored.withColumn("prediction", (F.col("score") > 0.5).cast("int"))
 
 
+def no_scores(rows: DataFrame) -> DataFrame:
+    """What stands for :meth:`Classifier.score` where there was nothing to fit: its columns, without rows."""
+    return rows.limit(0).selectExpr("*", "0D AS score", "0 AS prediction")
+
+
 def fit_logistic(examples: Examples, max_iterations: int = 1000) -> Classifier:
-    """Minimise the summed log loss plus half the squared weights, on unscaled features."""
+    """Minimise the summed log loss plus half the squared weights, on unscaled features. Warns if that fails."""
     estimator = LogisticRegression(
         family="binomial",
         maxIter=max_iterations,
         # Spark minimises the mean loss, so the penalty shrinks with the number of games.
         regParam=1 / max(examples.games, 1),
         standardization=False,
-        tol=1e-10,
+        tol=1e-8,
         **_COLUMNS,
     )
-    return _fit(estimator, examples, examples.for_fitting())
+    classifier = _fit(estimator, examples, examples.weighted())
+    if (slope := _steepest_slope(classifier, examples)) > _LARGEST_SLOPE:
+        log.warning("The logistic fit stopped short of the minimum, where the mean loss has a slope of %.2g", slope)
+    return classifier
 
 
-def fit_forest(examples: Examples, trees: int = 100, max_depth: int = 6, seed: int = SEED) -> Classifier:
-    """A random forest in which each split chooses from a third of the features."""
+def fit_forest(
+    examples: Examples, trees: int = 100, max_depth: int = 6, seed: int = SEED, max_games: int = MAX_FOREST_GAMES
+) -> Classifier:
+    """A random forest in which each tree resamples single games, and each split chooses from a third of the features.
+
+    It learns from a random sample of ``max_games`` labelled games if there are more.
+    """
     estimator = RandomForestClassifier(
         numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="onethird", cacheNodeIds=True, seed=seed, **_COLUMNS
     )
-    rows = examples.for_fitting(max_weight=math.ceil(examples.games * _MAX_RESAMPLED_SHARE))
-    return _fit(estimator, examples, rows.withMetadata("label", _TWO_CLASSES))
+    return _fit(estimator, examples, examples.single_games(max_games, seed).withMetadata("label", _TWO_CLASSES))
 
 
 def fit_boosted(
@@ -103,6 +120,7 @@ def fit_boosted(
     learning_rate: float = 0.1,
     max_depth: int = 5,
     min_leaf_games: int = 20,
+    bins: int = 255,
     seed: int = SEED,
 ) -> Classifier:
     """Gradient-boosted trees. A depth of 5 allows 32 leaves."""
@@ -110,11 +128,20 @@ def fit_boosted(
         maxIter=trees,
         stepSize=learning_rate,
         maxDepth=max_depth,
+        maxBins=bins,
         minWeightFractionPerNode=_leaf_share(examples, min_leaf_games),
         seed=seed,
         **_COLUMNS,
     )
-    return _fit(estimator, examples, examples.for_fitting())
+    return _fit(estimator, examples, examples.weighted())
+
+
+def _steepest_slope(classifier: Classifier, examples: Examples) -> float:
+    """The largest component of the gradient of a logistic model's penalised loss, per game."""
+    sums = [f"sum(weight * (score - label) * {name})" for name in ("1", *examples.features)]
+    slopes = classifier.score_each(examples.rows).selectExpr(*sums).first()
+    penalties = [0.0, *classifier.model.coefficients.toArray()]
+    return max(abs(slope + penalty) for slope, penalty in zip(slopes, penalties)) / examples.games
 
 
 def _leaf_share(examples: Examples, min_leaf_games: int) -> float:

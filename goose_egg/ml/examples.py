@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goose_egg.operators.columns import require_columns
+from goose_egg.operators.skew import repeat_rows
 from goose_egg.schemas import FEATURES
 from goose_egg.session import materialize
 
-# A fit launches hundreds of jobs, so smaller tasks than this cost more than they save.
-_MIN_ROWS_PER_TASK = 10_000
-_MAX_ROWS_PER_TASK = 1_000_000
-_STAND_IN_MISSES = 50
+# A fit launches hundreds of jobs, so its tasks grow along with their number: n tasks have n times this many rows each.
+_ROWS_PER_TASK_UNIT = 3_000
 
 
 @dataclass(frozen=True)
@@ -43,25 +42,26 @@ class Examples:
         """Whether there is at least one hit and one miss."""
         return 0 < self.hits < self.games
 
-    def for_fitting(self, max_weight: int | None = None) -> DataFrame:
-        """The rows in an order fixed by their values, so that a seeded fit is repeatable, retries included.
+    def weighted(self) -> DataFrame:
+        """The distinct rows, for a fit that takes a weight as that many games."""
+        return self._in_fixed_order(self.rows, self.distinct)
 
-        An example that weighs more than ``max_weight`` is divided into several rows. Spark ML cannot
-        fit on nothing, so without examples it gets a few misses, and the model never calls a hit.
+    def single_games(self, max_games: int, seed: int) -> DataFrame:
+        """One row of weight 1 per game, for a fit that resamples rows.
+
+        Of more than ``max_games`` games, that many are drawn at random, give or take rounding.
         """
-        rows, spark = self.rows, self.rows.sparkSession
+        share = min(1.0, max_games / max(self.games, 1))
+        draw = F.pmod(F.xxhash64(F.lit(seed), *self.features, "label"), F.lit(1 << 52)) / (1 << 52)
+        drawn = self.rows.withColumn("weight", F.floor(F.col("weight") * share + draw)).where("weight > 0")
+        games = repeat_rows(drawn, "weight", "copy_no").withColumn("weight", F.lit(1))
+        return self._in_fixed_order(games, min(self.games, max_games))
+
+    def _in_fixed_order(self, rows: DataFrame, count: int) -> DataFrame:
+        """Spark seeds each partition apart, so only the data may decide where a row goes, never the cluster's size."""
         if not self.games:
-            return spark.range(_STAND_IN_MISSES, numPartitions=1).selectExpr(
-                *(f"double(id) AS {name}" for name in self.features), "0 AS label", "1 AS weight"
-            )
-        if max_weight:
-            starts = F.sequence(F.lit(0), F.col("weight") - 1, F.lit(max_weight))
-            rows = rows.withColumn("taken", F.explode(starts)).withColumn(
-                "weight", F.least(F.col("weight") - F.col("taken"), F.lit(max_weight))
-            )
-        cores = spark.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(self.distinct / _MIN_ROWS_PER_TASK))
-        tasks = max(worthwhile, math.ceil(self.distinct / _MAX_ROWS_PER_TASK))
+            raise ValueError("There are no examples to fit.")
+        tasks = math.ceil(math.sqrt(count / _ROWS_PER_TASK_UNIT))
         ordered = rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
         return ordered.select(*self.features, "label", "weight")
 

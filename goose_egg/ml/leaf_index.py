@@ -11,6 +11,7 @@ class LeafIndex:
     """For each feature, the set of leaves that holds each interval between two neighbouring bounds.
 
     ``bounds[feature][leaf]`` is (low, high), meaning low < value <= high; None leaves a side open.
+    NaN has an interval of its own, which only leaves without bounds hold.
     """
 
     def __init__(self, bounds: Sequence[Bounds], votes: Sequence[int]):
@@ -21,7 +22,10 @@ class LeafIndex:
 
     def total_votes(self, features: Sequence[np.ndarray]) -> np.ndarray:
         """For each game, the summed votes of the leaves that hold all its features."""
-        leaf_sets = [sets[np.searchsorted(cuts, values)] for (cuts, sets), values in zip(self._features, features)]
+        leaf_sets = [
+            sets[np.where(np.isnan(values), -1, np.searchsorted(cuts, values))]
+            for (cuts, sets), values in zip(self._features, features)
+        ]
         holding = np.bitwise_and.reduce(leaf_sets)
         totals = np.zeros(len(holding), np.int64)
         for votes, byte in zip(self._byte_votes, holding.T):
@@ -34,4 +38,6 @@ class LeafIndex:
         first = np.array([0 if low is None else cuts.searchsorted(low) + 1 for low, _ in bounds])
         last = np.array([len(cuts) if high is None else cuts.searchsorted(high) for _, high in bounds])
         intervals = np.arange(len(cuts) + 1)[:, None]
-        return cuts, np.packbits((first <= intervals) & (intervals <= last), axis=1)
+        unbounded = [low is None and high is None for low, high in bounds]
+        holds = np.vstack([(first <= intervals) & (intervals <= last), np.array(unbounded, bool)])
+        return cuts, np.packbits(holds, axis=1)

@@ -1,6 +1,6 @@
 """Repeatable random splits that do not depend on row order or partitioning."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goose_egg.operators.skew import repeat_rows
@@ -30,13 +30,19 @@ def in_test() -> Column:
 
 
 def _with_draw(examples: DataFrame, seed: int) -> DataFrame:
-    """Add ``_draw``, uniform from 0 to 1: a hash of the seed and of which game the row is, never of its label.
+    """Add ``_draw``, uniform from 0 to 1: a hash of the seed, of which game a row is, and of its number in that game.
 
-    Identical rows are numbered first and draw separately, or one much-repeated row would tip the split.
+    The rows of a game draw separately, or one much-repeated row would tip the split. Labels have no say in
+    how many of them are held out. Only where rows of one game disagree about its label does their order,
+    and so the label, decide which row gets which draw.
     """
     columns = examples.columns
     identity = [name for name in ("game_id", *GAME_KEY) if name in columns]
     if not identity:
         raise ValueError("Examples need a game id or a game key to be split by.")
-    copies = repeat_rows(examples.groupBy(*columns).agg(F.count("*").alias("_copies")), "_copies", "_copy_no")
-    return copies.withColumn("_draw", F.pmod(F.xxhash64(F.lit(seed), *identity, "_copy_no"), _DRAW_STEPS) / _DRAW_STEPS)
+    versions = examples.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    in_game = Window.partitionBy(*identity).orderBy(*sorted(columns, key=lambda name: (name == "label", name)))
+    numbered = versions.withColumn("_before", F.sum("_copies").over(in_game) - F.col("_copies"))
+    number = F.col("_before") + F.col("_copy_no")
+    draw = F.pmod(F.xxhash64(F.lit(seed), *identity, number), _DRAW_STEPS) / _DRAW_STEPS
+    return repeat_rows(numbered, "_copies", "_copy_no").withColumn("_draw", draw)

@@ -4,15 +4,16 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from goose_egg.functions.picks import pseudo_label
 from goose_egg.ml import metrics, splits
-from goose_egg.ml.classifiers import Classifier, fit_boosted, fit_forest, fit_logistic
+from goose_egg.ml.classifiers import Classifier, fit_boosted, fit_forest, fit_logistic, no_scores
 from goose_egg.ml.examples import Examples, condense, count_examples
-from goose_egg.operators import grading
+from goose_egg.operators import board, grading, records
 from goose_egg.operators.columns import require_columns
 from goose_egg.schemas import FEATURES
 from goose_egg.session import materialize, run_together
@@ -29,6 +30,13 @@ PSEUDO_LABEL_MODEL = "pseudo_label_logistic"
 PSEUDO_LABEL_LEARNER: Learner = partial(fit_logistic, max_iterations=100)
 
 
+class Fit(NamedTuple):
+    """A fitted model, or None if there was nothing to fit, and its hold-out metrics."""
+
+    classifier: Classifier | None
+    report: DataFrame
+
+
 def store_training_set(warehouse: Warehouse) -> DataFrame:
     """Replace the training table by examples from the stored predictions and results."""
     examples = grading.training_set(warehouse.predictions.read(), warehouse.results.read())
@@ -48,27 +56,27 @@ def train_model(
 ) -> DataFrame:
     """Fit on four fifths of ``examples`` and return all of them with ``subset``, ``score`` and ``prediction``.
 
-    The model is saved and measured as by :func:`fit_on_split`.
+    The model is saved and measured as by :func:`fit_on_split`. Without training rows, no row is returned.
     """
     split = materialize(splits.split_train_test(require_columns(examples, features)))
-    return fit_on_split(warehouse, {name: learner}, split, features)[name].score(split)
+    classifier, _ = fit_on_split(warehouse, {name: learner}, split, features)[name]
+    return classifier.score(split) if classifier else no_scores(split)
 
 
 def fit_on_split(
     warehouse: Warehouse, learners: Mapping[str, Learner], split: DataFrame, features: Sequence[str] = FEATURES
-) -> dict[str, Classifier]:
+) -> dict[str, Fit]:
     """Fit each learner on the "train" rows of ``split``, which is read once for all of them.
 
     Each model is saved under its name. Its confusion counts, accuracy, precision and recall on the
-    "test" rows go to the table ``<name>_metrics``.
+    "test" rows go to the table ``<name>_metrics``. Without training rows, nothing is fitted or stored.
     """
     counts = count_examples(split, features, by=["subset"])
     training = Examples.of(counts.where(~splits.in_test()), features)
 
-    def fit(name: str) -> Classifier:
-        classifier = learners[name](training)
-        measured = metrics.binary_metrics(classifier.score_each(counts.where(splits.in_test())))
-        report = measured.select(
+    def fit(name: str) -> Fit:
+        classifier = learners[name](training) if training.games else None
+        report = _measure(classifier, counts.where(splits.in_test())).select(
             F.lit(name).alias("model_name"),
             (F.col("row_count") + training.games).alias("games"),
             F.col("row_count").alias("test_rows"),
@@ -76,12 +84,23 @@ def fit_on_split(
             *metrics.SHARES,
         )
         _save(warehouse, name, classifier, training)
-        metrics_table(warehouse, name).replace(report)
-        return classifier
+        return Fit(classifier, metrics_table(warehouse, name).replace(report) if classifier else report)
 
     return dict(zip(learners, run_together(warehouse.spark, [partial(fit, name) for name in learners])))
 
 
+def saved_scorer(warehouse: Warehouse, name: str) -> board.Scorer:
+    """The scorer of a saved model, which needs no training data. If none is saved, it gives no rows."""
+    folder = warehouse.model(name)
+    return Classifier.load(folder).score if folder.exists() else no_scores
+
+
+def saved_model_board(warehouse: Warehouse, name: str) -> DataFrame:
+    """A saved model's page: each stored result with its pick, and the share of hits picked on and through its day."""
+    graded = materialize(grading.join_results(warehouse.predictions.read(), warehouse.results.read()))
+    return records.with_pick_shares(materialize(board.model_board(graded, saved_scorer(warehouse, name))))
+
+
 def metrics_table(warehouse: Warehouse, name: str) -> Table:
     """The hold-out metrics of a saved model."""
     return warehouse.table(f"{name}_metrics")
@@ -89,8 +108,8 @@ def metrics_table(warehouse: Warehouse, name: str) -> Table:
 
 def compare_models(warehouse: Warehouse, learners: Mapping[str, Learner] = LEARNERS) -> DataFrame:
     """Fit and save every learner on one split of the stored training table; one row of metrics each."""
-    fit_on_split(warehouse, learners, splits.split_train_test(warehouse.table(TRAINING).read()))
-    return reduce(DataFrame.unionByName, (metrics_table(warehouse, name).read() for name in learners))
+    fits = fit_on_split(warehouse, learners, splits.split_train_test(warehouse.table(TRAINING).read()))
+    return reduce(DataFrame.unionByName, (fit.report for fit in fits.values()))
 
 
 def walk_forward(examples: DataFrame, learner: Learner = fit_logistic) -> DataFrame:
@@ -105,7 +124,7 @@ def walk_forward(examples: DataFrame, learner: Learner = fit_logistic) -> DataFr
         games = dated.where(F.col("game_date").between(date(season, 1, 1), date(season, 12, 31)))
         return learner(earlier).score(games.withColumn("train_rows", F.lit(earlier.games).cast("long")))
 
-    unscored = dated.limit(0).selectExpr("*", "0L AS train_rows", "0D AS score", "0 AS prediction")
+    unscored = no_scores(dated.selectExpr("*", "0L AS train_rows"))
     scored = run_together(examples.sparkSession, [partial(score_season, season) for season in seasons[1:]])
     return reduce(DataFrame.unionByName, scored, unscored)
 
@@ -121,15 +140,16 @@ def cross_validate_forest(
     training = {fold: condense(counts.where(F.col("fold") != fold)) for fold in range(1, folds + 1)}
 
     def measure(depth: int, fold: int) -> DataFrame:
-        forest = fit_forest(training[fold], trees, depth)
-        held_out = metrics.binary_metrics(forest.score_each(counts.where(F.col("fold") == fold)))
+        forest = fit_forest(training[fold], trees, depth) if training[fold].games else None
+        held_out = _measure(forest, counts.where(F.col("fold") == fold))
         trial = held_out.selectExpr(f"{depth} AS max_depth", f"{fold} AS fold", "row_count AS test_rows", "accuracy")
         return materialize(trial)
 
     trials = [partial(measure, depth, fold) for depth in sorted(depths, reverse=True) for fold in training]
     everything = condense(counts)
     report = materialize(_choose_depth(reduce(DataFrame.unionByName, run_together(warehouse.spark, trials))))
-    _save(warehouse, "forest", fit_forest(everything, trees, report.where("chosen").first().max_depth), everything)
+    best = fit_forest(everything, trees, report.where("chosen").first().max_depth) if everything.games else None
+    _save(warehouse, "forest", best, everything)
     return report.withColumn("games", F.lit(everything.games).cast("long"))
 
 
@@ -142,12 +162,18 @@ def logistic_coefficients(examples: DataFrame) -> DataFrame:
     return metrics.logistic_objective(fit_logistic(everything), everything)
 
 
-def _save(warehouse: Warehouse, name: str, classifier: Classifier, training: Examples) -> None:
-    folder = warehouse.model(name)
-    if not training.games and folder.exists():
-        raise ValueError(f"There are no training rows, so the saved model {name!r} is left as it is.")
-    classifier.save(folder)
-    log.log(logging.INFO if training.games else logging.WARNING, "Fitted model %s on %d games", name, training.games)
+def _measure(classifier: Classifier | None, held_out: DataFrame) -> DataFrame:
+    """Where there is no model, no hit is called."""
+    scored = classifier.score_each(held_out) if classifier else held_out.withColumn("prediction", F.lit(0))
+    return metrics.binary_metrics(scored)
+
+
+def _save(warehouse: Warehouse, name: str, classifier: Classifier | None, training: Examples) -> None:
+    if classifier:
+        classifier.save(warehouse.model(name))
+        log.info("Fitted model %s on %d games", name, training.games)
+    else:
+        log.warning("There are no training rows, so no model %s is saved", name)
 
 
 def _choose_depth(trials: DataFrame) -> DataFrame:

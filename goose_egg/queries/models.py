@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from goose_egg.ml import splits
-from goose_egg.ml.classifiers import Classifier, fit_forest, fit_logistic
+from goose_egg.ml.classifiers import fit_boosted, fit_forest, fit_logistic
 from goose_egg.operators import board, grading, predictions
 from goose_egg.operators.games import completed_games
 from goose_egg.plans import training
@@ -96,7 +96,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrained_pick_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pick board from a forest that is fitted, saved and then loaded again."""
     forest = _saved_and_loaded("forest", fit_forest, _examples(spark, data_dir))
-    return board.pick_board(materialize(outcome_board(spark, data_dir)), forest.score).select(
+    return board.pick_board(materialize(outcome_board(spark, data_dir)), forest).select(
         *grading.BOARD_COLUMNS, "score", "tier", "tier_label", "prediction", "model_pick", "confidence", "model_correct"
     )
 
@@ -105,11 +105,19 @@ def logistic_model_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every graded game with the pick of the saved pseudo-label model next to its outcome."""
     name, learner = training.PSEUDO_LABEL_MODEL, training.PSEUDO_LABEL_LEARNER
     saved = _saved_and_loaded(name, learner, _pseudo_examples(spark, data_dir))
-    return board.model_board(results(spark, data_dir), saved.score).select(
+    return board.model_board(results(spark, data_dir), saved).select(
         "game_id", *GAME_KEY, *FORECAST, "prediction", "model_pick", "actual_runs", "result"
     )
 
 
+def boosted_model_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every graded game with the pick of a boosted model that is fitted, saved and loaded, and its pick shares."""
+    warehouse = graded_warehouse(spark, data_dir)
+    split = splits.split_train_test(grading.label_results(warehouse.results.read()))
+    training.fit_on_split(warehouse, {"boosted": fit_boosted}, split)
+    return training.saved_model_board(warehouse, "boosted")
+
+
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return grading.label_results(results(spark, data_dir))
 
@@ -125,7 +133,7 @@ def _train(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return training.train_model(Warehouse.scratch(spark), name, training.LEARNERS[name], examples)
 
 
-def _saved_and_loaded(name: str, learner: training.Learner, examples: DataFrame) -> Classifier:
+def _saved_and_loaded(name: str, learner: training.Learner, examples: DataFrame) -> board.Scorer:
     warehouse = Warehouse.scratch(examples.sparkSession)
     training.fit_on_split(warehouse, {name: learner}, splits.split_train_test(examples))
-    return Classifier.load(warehouse.model(name))
+    return training.saved_scorer(warehouse, name)

@@ -5,8 +5,10 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from goose_egg.functions.innings import HIT, PENDING
 from goose_egg.ml import metrics, splits
 from goose_egg.ml.classifiers import Classifier, fit_boosted, fit_forest, fit_logistic
 from goose_egg.ml.examples import condense
@@ -81,6 +83,14 @@ def test_the_split_ignores_layout_and_labels_but_not_the_seed(examples):
     assert subsets(examples) != subsets(examples, seed=1)
 
 
+def test_labels_do_not_decide_how_many_rows_of_a_game_are_held_out(examples):
+    def held_out(second_label):
+        twice = examples.unionByName(examples.withColumn("label", second_label))
+        return tuples(splits.split_train_test(twice).where(splits.in_test()), "game_id")
+
+    assert held_out(F.col("label")) == held_out(1 - F.col("label"))
+
+
 def test_a_much_repeated_row_does_not_tip_the_split(examples):
     copies = examples.where("game_id = 1").selectExpr("*", "explode(sequence(1, 900)) AS n").drop("n")
     repeated = examples.unionByName(copies)
@@ -135,11 +145,39 @@ def test_training_names_the_first_absent_feature(examples):
 
 
 @pytest.mark.parametrize("name", SMALL_LEARNERS)
-def test_a_model_without_training_rows_calls_no_hit_and_replaces_no_other(warehouse, examples, name):
+def test_without_training_rows_nothing_is_scored_or_saved(warehouse, examples, name):
     assert training.train_model(warehouse, name, SMALL_LEARNERS[name], examples.limit(0)).isEmpty()
-    assert set(tuples(Classifier.load(warehouse.model(name)).score(examples), "prediction")) == {(0,)}
-    with pytest.raises(ValueError, match="left as it is"):
-        training.train_model(warehouse, name, SMALL_LEARNERS[name], examples.limit(0))
+    assert not warehouse.model(name).exists()
+    assert not training.metrics_table(warehouse, name).exists()
+    assert training.saved_scorer(warehouse, name)(examples).isEmpty()
+    with pytest.raises(ValueError, match="no examples"):
+        SMALL_LEARNERS[name](condense(examples.limit(0)))
+
+
+def test_a_forest_resamples_single_games_up_to_its_stated_limit(examples):
+    heavy = condense(examples.withColumn("weight", F.lit(100)))
+    assert tuples(heavy.single_games(100_000, seed=1).groupBy("weight").count()) == [(1, 90_000)]
+    drawn, hit_share = heavy.single_games(5000, seed=1).agg(F.count("*"), F.avg("label")).first()
+    assert (drawn, hit_share) == pytest.approx((5000, heavy.hits / heavy.games), rel=0.02)
+
+
+def test_a_seeded_forest_does_not_depend_on_the_size_of_the_cluster(spark, configure, monkeypatch):
+    def forest(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        configure({"spark.sql.shuffle.partitions": str(cores)})
+        features = [f"pmod(hash(id, '{name}'), 10000) / 100 AS {name}" for name in FEATURES]
+        many = condense(spark.range(25_000, numPartitions=cores).selectExpr(*features, "pmod(hash(id), 2) AS label"))
+        return [tree.toDebugString.split("\n", 1)[1] for tree in fit_forest(many, trees=3).model.trees]
+
+    assert forest(2) == forest(7)
+
+
+def test_a_logistic_fit_that_stops_short_says_so(examples, caplog):
+    noisy = condense(examples.withColumn("label", F.expr("if(game_id % 5 = 0, 1 - label, label)")))
+    fit_logistic(noisy)
+    assert "stopped short" not in caplog.text
+    fit_logistic(noisy, max_iterations=1)
+    assert "stopped short" in caplog.text
 
 
 def test_the_coefficients_reach_the_minimum(spark, data_dir):
@@ -216,6 +254,42 @@ def test_a_retrained_forest_changes_only_the_picks(spark, data_dir):
     assert board.where("(confidence = 'Strong') != (tier > 2 AND prediction = 1)").isEmpty()
 
 
+def test_a_retrained_forest_ranks_games_about_as_well_as_the_probability(spark, larger_dir):
+    board = models.retrained_pick_board(spark, larger_dir).where(F.col("result") != PENDING)
+    table = board.withColumn("label", (F.col("result") == HIT).cast("int")).toPandas()
+    assert auc(table, "score") >= auc(table, "probability") - 0.02
+
+
+def test_the_boosted_board_shows_every_result_with_its_pick_shares(spark, larger_dir):
+    board = models.boosted_model_board(spark, larger_dir)
+    results = without(run_sql(larger_dir, forecasts_sql.RESULTS), "away_1", "home_1")
+    assert_same_rows(board.select(*results[0]), results)
+    table = board.withColumn("label", (F.col("result") == HIT).cast("int")).toPandas()
+    assert auc(table, "score") >= auc(table, "probability") - 0.02
+    assert ((table["model_pick"] == HIT) == (table["score"] > 0.5)).all()
+    days = table.groupby("game_date")["prediction"].agg(["sum", "count"])
+    for column, counts in {"pick_pct": days, "cumulative_pick_pct": days.cumsum()}.items():
+        assert table[column].tolist() == pytest.approx(table["game_date"].map(100 * counts["sum"] / counts["count"]))
+
+
+def test_the_full_comparison_is_consistent_and_no_model_is_far_below_guessing(spark, larger_dir):
+    report = models.compare_models(spark, larger_dir).collect()
+    assert len(report) == 3
+    assert len({(row.games, row.test_rows, row.tp + row.fn) for row in report}) == 1
+    for row in report:
+        assert row.tp + row.fp + row.fn + row.tn == row.test_rows >= 2000
+        assert row.accuracy == (row.tp + row.tn) / row.test_rows
+        assert row.accuracy >= max(row.tp + row.fn, row.fp + row.tn) / row.test_rows - 0.03
+
+
+def test_the_full_cross_validation_covers_every_game_at_every_depth(spark, larger_dir):
+    report = models.cross_validate_forest(spark, larger_dir).toPandas()
+    labels = [row["label"] for row in run_sql(larger_dir, models_sql.TRAINING_SET)]
+    assert report.groupby("max_depth")["test_rows"].sum().to_dict() == dict.fromkeys((4, 8, 12), len(labels))
+    assert (report["accuracy"] >= max(np.mean(labels), 1 - np.mean(labels)) - 0.03).all()
+    assert report[report["chosen"]]["mean_accuracy"].tolist() == [report["mean_accuracy"].max()] * 3
+
+
 def test_models_are_compared_on_one_split(warehouse, examples):
     warehouse.table(training.TRAINING).replace(examples)
     held_out = splits.split_train_test(examples).where(splits.in_test())
