@@ -11,6 +11,12 @@ from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
 
+def sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01.", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -31,13 +37,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir():
     """Sample tables with enough games to measure a model."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
