@@ -50,7 +50,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, symbol and repeat counts, the lines that cleaning removes, and whether it is ``kept``."""
-    return quality.clean_lines(read_documents(spark, data_dir)).drop("clean_text")
+    return quality.clean_lines(read_documents(spark, data_dir)).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"),
+        *("n_navigation_lines", "n_boilerplate_lines", "n_punctuation_lines", "lost_chars"),
+    )
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
