@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from goose_egg.llm.text import map_texts
-from goose_egg.session import scratch_table
 
 UNDETERMINED = "und"
 
@@ -35,16 +34,19 @@ def fit_dictionaries(
     median one, or ``dictionary_bytes``. Rows with a null in one of the three columns are ignored, and so
     is a language whose examples have no letters. More than ``max_languages`` languages are an error.
     """
-    known = labelled.select("doc_id", "lang", "text").dropna()
-    ids = known.select("doc_id", "lang")
-    in_language = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    frequencies = labelled.dropna(subset="lang").groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [row.lang for row in frequencies.take(max_languages + 1)]
+    known = labelled.select("doc_id", "lang", "text").dropna(subset=["doc_id", "lang"])
+    languages = dict(known.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages + 1))
     if len(languages) > max_languages:
         raise ValueError(f"There are more than {max_languages} languages.")
-
-    chosen = scratch_table(ids.withColumn("no", F.row_number().over(in_language)).where(F.col("no") <= max_examples))
-    examples = known.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
+    if not languages:
+        return {}
+
+    # Only the lowest draws can be chosen, so the scan passes on about twice as many documents as are needed.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)
+    documents = F.map_from_arrays(F.lit(list(languages)), F.lit(list(languages.values())))[F.col("lang")]
+    drawn = known.where(draw * documents <= 2 * max_examples).dropna()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "doc_id", "text"))
+    examples = drawn.withColumn("place", place).where(F.col("place") <= max_examples)
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}[\p{L}\p{M}]*"), 0))
     counts = examples.select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"), "word")
