@@ -5,7 +5,7 @@ A line fails the first of these rules that applies to it:
 ===========  ================================================================================
 navigation   it is a row of short items between separators, or just the label of a site's link
 boilerplate  it is a short legal, cookie or sign-up notice, or repeats an earlier line
-punctuation  it does not end a sentence, or it is crowded with symbols and exclamation marks
+punctuation  no sentence ends near its end, or it is crowded with symbols and exclamation marks
 ===========  ================================================================================
 """
 
@@ -22,7 +22,8 @@ from goose_egg.llm.text import Words, map_texts, struct_of
 
 SYMBOLS = r"[#*$%&|<>]"
 SEPARATORS = r"[|•·›]| [>/] "
-SENTENCE_END = r"""[.!?…:。！？؟।]["'”’»)\]]*[\s\v]*$"""
+# A few stray words after the last sentence, such as a name or a number, do not cost a paragraph.
+SENTENCE_END = r"""[.!?…:。！？؟।]["'”’»)\]]*(\s+\S+){0,3}[\s\v]*$"""
 # The labels of links that most sites have.
 LINK_LABELS = (
     "about us|back to top|contact|contact us|home|log in|login|menu|next|previous|read more|search|share|"

@@ -37,7 +37,7 @@ def test_counts_match_plain_python(spark):
 
 
 def test_lines_are_removed_by_rule_and_heavy_losses_reject_the_document(spark):
-    body = [sentence(1, 40), "", f'"{sentence(2, 30)}"\r']
+    body = [f"{sentence(1, 40)} Jo Doe", "", f'"{sentence(2, 30)}"\r']
     junk = ["Home | News | About us", "Read more", "© 2025. All rights reserved.", "no stop", "BUY!! NOW!!", "a$$ b##."]
     texts = ["\n".join([junk[0], *body, *junk[1:]]), "\n".join([sentence(3, 15), *junk]), f"{body[0]}\nOk.\nOk."]
     cleaned = by_id(clean_lines(documents(spark, texts)))
