@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from goose_egg.session import scratch_table
 
-LINKS_PER_TASK = 1_000_000
+LINKS_PER_TASK = 500_000
 
 _FEWEST_PARTS = 4
 _TREE = "child long, parent long, root long, at_home boolean, moved boolean"

@@ -110,7 +110,7 @@ def _crowds(originals: DataFrame) -> DataFrame:
 def _link_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of all links within crowds."""
     # The members grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
-    texts = scratch_table(texts.join(members.hint("shuffle_hash"), "doc_id", "left_semi"))
+    texts = scratch_table(texts.join(members.hint("shuffle_hash"), "doc_id", "left_semi").distinct())
     hot = HotKeys(members, ["hub"])
     sizes = members.groupBy("hub").agg(
         _blocks_for(F.sum(_room()), similarity).alias("blocks"), F.min("n_shingles").alias("fewest_shingles")

@@ -79,6 +79,12 @@ def test_repeated_rows_rows_without_id_and_no_rows(spark):
     assert group_near_duplicates(documents(spark, [])).isEmpty()
 
 
+def test_a_much_repeated_row_is_compared_only_once(spark):
+    rows = [{"doc_id": 1, "text": " ".join(prose(1, 30))}] * 100_000 + [{"doc_id": 2, "text": " ".join(prose(1, 29))}]
+    groups = group_near_duplicates(documents(spark, rows)).groupBy("doc_id", "component_id").count()
+    assert tuples(groups) == [(1, 1, 100_000), (2, 1, 1)]
+
+
 def test_the_query_matches_its_statement(spark, larger_dir):
     expected = run_sql(larger_dir, queries_sql.NEAR_DUPLICATE_GROUPS)
     assert_same_rows(queries.near_duplicate_groups(spark, larger_dir), expected)
