@@ -165,6 +165,31 @@ def numbering(name: str) -> Calculation:
     return lambda rows, window: window.numbered(rows, name)
 
 
+def with_lookback(
+    numbered: DataFrame,
+    number: str,
+    lookback: int,
+    calculate: Callable[[DataFrame, WindowSpec], DataFrame],
+    **amounts: str,
+) -> DataFrame:
+    """Add running sums of ``amounts`` to numbered rows, then ``calculate`` over each and the ``lookback`` before it.
+
+    Both take one shuffle together. The table is cut into one run per partition, and each run borrows the
+    last rows of the one before.
+    """
+    width = max(-(-numbered.count() // shuffle_partitions(numbered.sparkSession)), lookback, 1)
+    own_run, last_run = (F.expr(f"({number} - 1 + {ahead}) div {width}") for ahead in (0, lookback))
+    totals = numbered.groupBy(last_run).sum(*amounts.values()).toDF("_run", *amounts)
+    earlier = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumns({name: F.zeroifnull(F.sum(name).over(earlier)) for name in amounts})
+    runs = numbered.withColumn("_run", F.explode(F.sequence(own_run, last_run)))
+    runs = runs.join(F.broadcast(offsets), "_run", "left")
+    in_run = Window.partitionBy("_run").orderBy(number)
+    sums = {name: F.zeroifnull(name) + F.sum(amount).over(in_run) for name, amount in amounts.items()}
+    calculated = calculate(runs.withColumns(sums), in_run.rowsBetween(-lookback, Window.currentRow))
+    return calculated.where(F.col("_run") == own_run).drop("_run")
+
+
 def first_rows(rows: DataFrame, order_by: Sequence[str], count: int) -> DataFrame:
     """The first ``count`` rows in ascending order, numbered from 1 in ``place``."""
     return _with_place(rows.orderBy(*order_by).limit(count), order_by)

@@ -25,8 +25,8 @@ class HotKeys:
     It is taken once, when first needed, and can serve any number of joins on keys of the same types.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS, max_keys: int = MAX_HOT_KEYS):
-        self._rows, self._keys, self._hot_rows, self._max_keys = rows, keys, hot_rows, max_keys
+    def __init__(self, rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS):
+        self._rows, self._keys, self._hot_rows = rows, keys, hot_rows
 
     @property
     def found(self) -> bool:
@@ -36,18 +36,18 @@ class HotKeys:
     @property
     def complete(self) -> bool:
         """Whether all hot keys are listed."""
-        return len(self._hashes) <= self._max_keys
+        return len(self._hashes) <= MAX_HOT_KEYS
 
     def listed(self, keys: Sequence[str]) -> Column:
-        """Whether the columns ``keys`` hold one of the ``max_keys`` hottest values."""
-        return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, self._hashes[: self._max_keys]))})")
+        """Whether the columns ``keys`` hold one of the :data:`MAX_HOT_KEYS` hottest values."""
+        return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, self._hashes[:MAX_HOT_KEYS]))})")
 
     def pieces(self, keys: Sequence[str], partitions: int) -> Column:
         """Over how many of the ``partitions`` the rows of a key are spread.
 
-        A key that is not listed holds under 1 / ``max_keys`` of the rows, so a few are enough for it.
+        A key that is not listed holds under 1 / :data:`MAX_HOT_KEYS` of the rows, so a few are enough for it.
         """
-        unlisted = 1 if self.complete else min(2 + partitions // self._max_keys, partitions)
+        unlisted = 1 if self.complete else min(2 + partitions // MAX_HOT_KEYS, partitions)
         return F.when(self.listed(keys), partitions).otherwise(unlisted)
 
     @cached_property
@@ -55,7 +55,7 @@ class HotKeys:
         share = min(1.0, _SAMPLED_HOT_ROWS / self._hot_rows)
         counts = self._rows.select(*self._keys).sample(share, seed=0).groupBy(F.xxhash64(*self._keys)).count()
         hottest = counts.where(F.col("count") > self._hot_rows * share).orderBy(F.desc("count"))
-        return [row[0] for row in hottest.take(self._max_keys + 1)]
+        return [row[0] for row in hottest.take(MAX_HOT_KEYS + 1)]
 
 
 def join_lookup(

@@ -1,13 +1,13 @@
 """Series that follow games one by one: the overall win trend, team form and streaks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from goose_egg.functions.arithmetic import percent
 from goose_egg.functions.innings import HIT
 from goose_egg.functions.picks import TARGET_WIN_PCT
 from goose_egg.operators.games import team_innings
-from goose_egg.operators.ordering import GroupWindow, over_groups, over_table
+from goose_egg.operators.ordering import GroupWindow, numbering, over_groups, over_table, with_lookback
 from goose_egg.schemas import GAME_KEY, HISTORY_ORDER
 
 # How many games the smoothed trend and a team's form look back over.
@@ -20,13 +20,13 @@ def win_trend(board: DataFrame, smoothing: int = RECENT_GAMES, target_pct: float
     Rows follow the history's order, then ``game_id``, with hits before misses.
     """
 
-    def follow(rows: DataFrame, window: GroupWindow) -> DataFrame:
-        counted = window.running_sums(rows, running_games=F.lit(1), running_wins=F.col("won"))
+    def smooth(counted: DataFrame, recent: WindowSpec) -> DataFrame:
         rated = counted.withColumn("running_win_pct", percent("running_wins", "running_games"))
-        return window.trailing_means(rated, "running_games", smoothing, smoothed_win_pct=F.col("running_win_pct"))
+        return rated.withColumn("smoothed_win_pct", F.avg("running_win_pct").over(recent))
 
     games = board.select("game_id", *GAME_KEY, "result", (F.col("result") == HIT).cast("int").alias("won"))
-    return over_table(games, [*HISTORY_ORDER, "game_id", F.desc("won")], follow).select(
+    numbered = over_table(games, [*HISTORY_ORDER, "game_id", F.desc("won")], numbering("running_games"))
+    return with_lookback(numbered, "running_games", smoothing - 1, smooth, running_wins="won").select(
         "running_games",
         "game_id",
         *GAME_KEY,

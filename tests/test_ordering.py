@@ -14,6 +14,7 @@ from goose_egg.operators.ordering import (
     numbering,
     over_groups,
     over_table,
+    with_lookback,
 )
 from tests.support import assert_same_rows, tuples
 
@@ -53,6 +54,15 @@ def test_whole_table(rows, calculate):
     assert_same_rows(over_table(rows, ["day", "team"], calculate, max_rows=10), expected)
 
 
+@pytest.mark.parametrize("count", [0, 5, 40, 301])
+def test_sums_and_means_over_runs_that_overlap(rows, count):
+    def add_mean(summed, recent):
+        return summed.withColumn("mean", F.avg("total").over(recent))
+
+    expected = everything(rows, GroupWindow([], ["day", "team"])).where(F.col("n") <= count)
+    assert_same_rows(with_lookback(expected.drop("total", "mean"), "n", 6, add_mean, total="amount"), expected)
+
+
 def test_too_many_large_groups_to_list(rows, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     expected = everything(rows, GroupWindow(["team"], ["day"]))

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from goose_egg.operators import adjustment, grading, merge, predictions, rates, trends
+from goose_egg.operators import adjustment, grading, merge, predictions, rates, skew, trends
 from goose_egg.operators.skew import HotKeys, join_lookup, repeat_rows, sort_evenly
 from goose_egg.queries import archives, dashboard, evaluation, ingestion, pitchers, teams
 from goose_egg.session import materialize, scratch_table
@@ -75,10 +75,11 @@ def test_the_board_samples_hot_teams_once_and_scans_the_history_twice(spark, ske
     assert (len(samples), len(re.findall(r"FileScan parquet \[[^\]]*away_1", plan))) == (1, 2)
 
 
-def test_hot_keys_beyond_the_listed_ones_are_split_too(spark, configure):
+def test_hot_keys_beyond_the_listed_ones_are_split_too(spark, configure, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
     configure(AS_IF_LARGE)
     rows = spark.range(6000, numPartitions=8).selectExpr("id % 6 AS key")
-    hot = HotKeys(rows, ["key"], hot_rows=100, max_keys=2)
+    hot = HotKeys(rows, ["key"], hot_rows=100)
     joined = join_lookup(rows, spark.range(6).selectExpr("id AS key", "-id AS value"), ["key"], hot=hot)
     per_key = joined.withColumn("task", F.spark_partition_id()).groupBy("value")
     spread = per_key.agg(F.count("*"), F.count_distinct("task"))
@@ -97,7 +98,9 @@ def test_a_club_that_meets_everyone_is_spread_without_adaptive_skew_handling(ske
 
 def test_no_task_sees_a_large_share_of_the_trend(skewed):
     trend = trends.win_trend(grading.game_outcomes(skewed))
-    single_task_inputs = re.findall(r"Exchange SinglePartition.*\n[\W\d]*(\w+)", executed_plan(trend))
+    plan = executed_plan(trend)
+    assert len(re.findall(r"Exchange (?:hash|shuffle).*\n[\W\d]*+(?!HashAggregate)", plan)) == 1
+    single_task_inputs = re.findall(r"Exchange SinglePartition.*\n[\W\d]*(\w+)", plan)
     assert set(single_task_inputs) == {"HashAggregate"}
 
 
