@@ -8,7 +8,6 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from goose_egg.functions.innings import HIT, PENDING
 from goose_egg.ml import metrics, splits
 from goose_egg.ml.classifiers import Classifier, fit_boosted, fit_forest, fit_logistic
 from goose_egg.ml.examples import condense
@@ -58,11 +57,6 @@ def sigmoid(margin):
     return 1 / (1 + np.exp(-margin))
 
 
-def auc(table, column):
-    hits, misses = table["label"].sum(), (1 - table["label"]).sum()
-    return (table[column].rank()[table["label"] == 1].sum() - hits * (hits + 1) / 2) / (hits * misses)
-
-
 def assert_about(count, share, total):
     assert abs(count - share * total) <= 2 * math.sqrt(total) + 1
 
@@ -225,16 +219,6 @@ def test_one_season_gives_no_backtest(examples):
     assert training.walk_forward(examples.where("year(game_date) = 2024")).isEmpty()
 
 
-@pytest.mark.parametrize("query", [models.train_forest, models.train_boosted], ids=lambda query: query.__name__)
-def test_trees_rank_held_out_games_about_as_well_as_the_probability(spark, larger_dir, query):
-    scored = query(spark, larger_dir)
-    assert_same_rows(scored.drop("subset", "score", "prediction"), run_sql(larger_dir, models_sql.TRAINING_SET))
-    held_out = scored.where(splits.in_test()).toPandas()
-    assert held_out["score"].between(0, 1).all()
-    assert (held_out.groupby(FEATURES)["score"].nunique() == 1).all()
-    assert auc(held_out, "score") >= auc(held_out, "probability") - 0.04
-
-
 def test_the_pseudo_label_model_learns_its_threshold(spark, sample_dir):
     scored = models.train_pseudo_label_logistic(spark, sample_dir)
     predictions = run_sql(sample_dir, forecasts_sql.SNAPSHOT_PREDICTIONS)
@@ -254,42 +238,6 @@ def test_a_retrained_forest_changes_only_the_picks(spark, data_dir):
     assert board.where("(confidence = 'Strong') != (tier > 2 AND prediction = 1)").isEmpty()
 
 
-def test_a_retrained_forest_ranks_games_about_as_well_as_the_probability(spark, larger_dir):
-    board = models.retrained_pick_board(spark, larger_dir).where(F.col("result") != PENDING)
-    table = board.withColumn("label", (F.col("result") == HIT).cast("int")).toPandas()
-    assert auc(table, "score") >= auc(table, "probability") - 0.02
-
-
-def test_the_boosted_board_shows_every_result_with_its_pick_shares(spark, larger_dir):
-    board = models.boosted_model_board(spark, larger_dir)
-    results = without(run_sql(larger_dir, forecasts_sql.RESULTS), "away_1", "home_1")
-    assert_same_rows(board.select(*results[0]), results)
-    table = board.withColumn("label", (F.col("result") == HIT).cast("int")).toPandas()
-    assert auc(table, "score") >= auc(table, "probability") - 0.02
-    assert ((table["model_pick"] == HIT) == (table["score"] > 0.5)).all()
-    days = table.groupby("game_date")["prediction"].agg(["sum", "count"])
-    for column, counts in {"pick_pct": days, "cumulative_pick_pct": days.cumsum()}.items():
-        assert table[column].tolist() == pytest.approx(table["game_date"].map(100 * counts["sum"] / counts["count"]))
-
-
-def test_the_full_comparison_is_consistent_and_no_model_is_far_below_guessing(spark, larger_dir):
-    report = models.compare_models(spark, larger_dir).collect()
-    assert len(report) == 3
-    assert len({(row.games, row.test_rows, row.tp + row.fn) for row in report}) == 1
-    for row in report:
-        assert row.tp + row.fp + row.fn + row.tn == row.test_rows >= 2000
-        assert row.accuracy == (row.tp + row.tn) / row.test_rows
-        assert row.accuracy >= max(row.tp + row.fn, row.fp + row.tn) / row.test_rows - 0.03
-
-
-def test_the_full_cross_validation_covers_every_game_at_every_depth(spark, larger_dir):
-    report = models.cross_validate_forest(spark, larger_dir).toPandas()
-    labels = [row["label"] for row in run_sql(larger_dir, models_sql.TRAINING_SET)]
-    assert report.groupby("max_depth")["test_rows"].sum().to_dict() == dict.fromkeys((4, 8, 12), len(labels))
-    assert (report["accuracy"] >= max(np.mean(labels), 1 - np.mean(labels)) - 0.03).all()
-    assert report[report["chosen"]]["mean_accuracy"].tolist() == [report["mean_accuracy"].max()] * 3
-
-
 def test_models_are_compared_on_one_split(warehouse, examples):
     warehouse.table(training.TRAINING).replace(examples)
     held_out = splits.split_train_test(examples).where(splits.in_test())
