@@ -92,7 +92,8 @@ def fit_logistic(examples: Examples, max_iterations: int = 1000) -> Classifier:
         # Spark minimises the mean loss, so the penalty shrinks with the number of games.
         regParam=1 / max(examples.games, 1),
         standardization=False,
-        tol=1e-8,
+        # Rounding in the summed loss hides any slope much below this from the line search.
+        tol=1e-7,
         **_COLUMNS,
     )
     classifier = _fit(estimator, examples, examples.weighted())
