@@ -3,16 +3,15 @@
 ``files`` have one row per file, with the whole file in ``csv_text`` and any other columns identifying it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goose_egg.functions.csv_text import csv_fields, csv_lines
 from goose_egg.functions.dates import iso_date
 from goose_egg.functions.text import empty_to_null, header_index, whole_number
-from goose_egg.operators.skew import join_lookup
 from goose_egg.schemas import DATE, INT
-from goose_egg.session import scratch_table
 from goose_egg.sources.csv_tables import HISTORY_FILE
+from goose_egg.sources.text_files import read_data_lines
 
 # The columns without which a file's games can be neither rated nor graded.
 REQUIRED_HEADERS = [HISTORY_FILE[name].header for name in ("game_date", "away_team", "home_team", "away_1", "home_1")]
@@ -32,11 +31,9 @@ def parse_history_files(files: DataFrame) -> DataFrame:
     return _parse_lines(_split_files(files), identity).where(F.col("line_no").isNotNull())
 
 
-def parse_history_lines(lines: DataFrame) -> DataFrame:
-    """The same for the rows of :func:`~goose_egg.sources.text_files.read_data_lines`."""
-    headers = lines.select("header").distinct().withColumn("names", csv_fields(F.col("header")))
-    layouts = scratch_table(headers.select("header", *_layout(F.col("names"))))
-    return _bind_fields(join_lookup(lines, layouts, ["header"], "inner"), ["file_name"])
+def parse_history_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The same, by ``file_name``, for a folder of files that may be of any size."""
+    return _bind_fields(read_data_lines(spark, folder, lambda header: _layout(csv_fields(header))), ["file_name"])
 
 
 def file_health(files: DataFrame) -> DataFrame:
@@ -113,7 +110,9 @@ def _parse_lines(split: DataFrame, kept: list[str]) -> DataFrame:
 def _layout(header: Column) -> list[Column]:
     """A header's ``width``, and the ``places`` of the history's columns in it."""
     names = F.lit([column.header for column in HISTORY_FILE.values()])
-    return [F.size(header).alias("width"), F.transform(names, lambda name: header_index(header, name)).alias("places")]
+    # The outer lambda keeps Spark from splitting the header once for every name.
+    places = F.transform(F.array(header), lambda fields: F.transform(names, lambda name: header_index(fields, name)))
+    return [F.size(header).alias("width"), places[0].alias("places")]
 
 
 def _bind_fields(lines: DataFrame, kept: list[str]) -> DataFrame:

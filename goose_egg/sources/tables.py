@@ -136,8 +136,8 @@ class Table(VersionedFolder):
         if len(parts) > 1:
             key, named = version.details["key"], reduce(DataFrame.union, scans[1:]).where(_IS_KEY)
             named = named.where(near) if keys is not None and keys.columns[0] in key else named
-            newest = named.groupBy(*key).agg(F.max("_part").alias("_newest"))
-            stored = join_lookup(stored, newest, key).where("_newest IS NULL OR _part = _newest")
+            newest = named.groupBy(*key).max("_part") if len(parts) > 2 else named.select(*key, "_part")
+            stored = join_lookup(stored, newest.toDF(*key, "_newest"), key).where("_newest IS NULL OR _part = _newest")
         if keys is not None:
             stored = join_lookup(stored, keys, keys.columns, "left_semi")
         names = StructType.fromJson(version.details["schema"]).names

@@ -70,7 +70,7 @@ class VersionedFolder:
         _filled_here[self.path].add(subfolder)
         self._publish(previous, {str(previous.number + 1): subfolder}, **details)
 
-    def discard_own_drafts(self) -> None:
+    def discard_replaced(self) -> None:
         """Remove the subfolders that this very process has filled and since replaced."""
         for subfolder in _filled_here[self.path] - set(self.current().parts.values()):
             files.remove_folder(self.spark, f"{self.path}/{subfolder}")
