@@ -58,7 +58,7 @@ class Archive:
 
         A null page is an empty payload and a null URL is ``about:blank``. Repeated rows each get a record,
         with the same id. A page without an id never becomes the response that others refer to. A record
-        is never split, however long, and no pages give an archive without bundles.
+        is never split, however long, and no pages give an archive without bundles. Other columns are ignored.
         """
         payload = F.coalesce("html", F.lit("")).cast("binary")
         hashed = pages.select(

@@ -51,6 +51,7 @@ def remove_boilerplate(
 
     Pages without a host form one site. A null text stays null and has no lines, but counts as a page,
     as does each repeated row. A page of nothing but boilerplate becomes empty. Texts are read in full.
+    A line at exactly the ratio stays. Other columns travel in ``doc``, and no rows give no rows.
     """
     found = boilerplate_lines(docs, host, max_ratio, min_pages)
     per_site = scratch_table(found.groupBy("site").agg(F.sort_array(F.collect_list("line_hash")).alias("boilerplate")))

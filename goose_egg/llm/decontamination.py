@@ -57,6 +57,7 @@ def find_leaks(
 
     Null and empty texts, on either side, match nothing. Null ids are carried along. A repeated item
     counts once, and a repeated document each time. Texts of any length are searched in full.
+    Other columns are ignored, whatever their names. If either table is empty, so is the result.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     items = items.dropna(subset="text").distinct()

@@ -70,6 +70,7 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     A null text, one without letters, or any text if there is no dictionary, is ``und`` with a score of 0.
     With a single dictionary, the runner-up is compression without one. Texts of any length are encoded
     in full. Repeated rows, and rows without an id, each get their result.
+    Other columns are ignored, whatever their names, and no rows give no rows.
     """
 
     def compete(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:

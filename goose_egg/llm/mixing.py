@@ -55,7 +55,8 @@ def plan_mix(
 
     Null sources form one source. One without a positive weight gets nothing. A null or empty text has size
     0 and is not taken. A null, NaN or non-positive quality is drawn last. Repeated rows, and rows without
-    an id, are documents of their own that draw alike; they are taken in order of size.
+    an id, are documents of their own that draw alike; they are taken in order of size. Texts are counted in full.
+    Other columns are ignored, whatever their names, and no rows give no rows.
     """
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long")
     measures = F.inline(F.transform(F.array(size), lambda n: F.struct(n.alias("size"), quality(n).alias("quality"))))

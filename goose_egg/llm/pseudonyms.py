@@ -60,6 +60,7 @@ def pseudonymize(docs: DataFrame, key: str, *, undo: bool = False) -> DataFrame:
     With ``undo``, the same key gives the original text back. Anything that fails validation is left as it
     is. A null text stays null and an empty one empty, with nothing replaced. Texts of any length are
     searched in full. Repeated rows, and rows without an id, each get their result.
+    Other columns are ignored, whatever their names, and no rows give no rows.
     """
     if not key:
         raise ValueError("Pseudonyms need a key.")

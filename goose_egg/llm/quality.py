@@ -68,6 +68,7 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
 
     Lines without words always stay. A null text counts as empty: all counts are 0 and it is not kept.
     Texts of any length are read in full. Repeated rows, and rows without an id, each get their result.
+    Other columns are ignored, whatever their names, and no rows give no rows.
     """
 
     def clean_all(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:

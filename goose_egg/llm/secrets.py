@@ -67,6 +67,7 @@ def find_candidates(docs: DataFrame, path: Column | None = None) -> DataFrame:
     ``start`` counts characters from 1. ``before`` and ``after`` hold the nearest text on the same line,
     up to the next candidate. Null and empty texts have no candidates, a null ``path`` is of no kind, and
     a null id is carried along. Repeated rows give their candidates once. Texts are searched in full.
+    Other columns are ignored, whatever their names, and no rows give no rows.
     """
     path = (F.lit(None) if path is None else path).cast("string").alias("path")
     # The text is these gaps with the matches between them. Only the ends of each gap are passed on.
@@ -156,7 +157,7 @@ def fit_forest(
 def scan_secrets(
     docs: DataFrame, forest: SecretForest, path: Column | None = None, threshold: float = 0.5
 ) -> DataFrame:
-    """Every :func:`find_candidates` row, with its ``score`` and whether it ``is_secret``.
+    """Every :func:`find_candidates` row, with its ``score`` and whether it ``is_secret``: from ``threshold`` up.
 
     A report must not spread what it found: it has the span (``start``, ``length``) and a short ``preview``.
     """

@@ -73,7 +73,11 @@ class ToxicityModel:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
-    """``doc_id`` and the fields of :meth:`ToxicityModel.assess` for each row, also a repeated one or one without id."""
+    """``doc_id`` and the fields of :meth:`ToxicityModel.assess` for each row, also a repeated one or one without id.
+
+    Of equally bad clauses the first is the worst.
+    Other columns are ignored, whatever their names, and no rows give no rows.
+    """
     return docs.select("doc_id", model.assess(F.col("text")).alias("toxicity")).select("doc_id", "toxicity.*")
 
 

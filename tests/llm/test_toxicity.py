@@ -68,6 +68,7 @@ def test_odd_rows(spark):
         (3, False, 1),
     ]
     assert score_toxicity(documents(spark, [])).isEmpty()
+    assert tuples(score_toxicity(documents(spark, ["You moron. You idiot."])), "worst_clause") == [("you moron",)]
 
 
 def test_a_new_stem_is_learned_and_the_words_of_a_copied_document_are_not(spark):
