@@ -5,30 +5,34 @@
    buckets of one hub form a *crowd*, so that copies which share many bands meet only once.
 3. Crowds are cut into blocks of bounded size. A task compares the full sets of one block and returns
    a spanning forest. Pairs are never listed.
-4. A crowd of several blocks may hide links between them. Its documents are first checked, at linear
-   cost, for whether they share enough shingles with other components. Of the rest, those outside the
-   crowd's main component are compared with every block.
+4. A crowd of several blocks may hide links between them. Its documents are put in new buckets by their
+   rarest shingles, which is exact and breaks up a large family or the holders of a common passage.
+   Buckets within one component are dropped. In the others, only the documents outside the main
+   component are compared with every block.
 
 Nothing is capped: any two documents that share a bucket and are similar enough end up together.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goose_egg.llm.components import connected_components, union_find
 from goose_egg.llm.sketches import band_buckets, bands_needed, overlaps, shingle_sets, super_minhash
 from goose_egg.llm.text import map_texts, struct_of
-from goose_egg.operators.skew import HotKeys, join_lookup
+from goose_egg.operators.skew import join_lookup
 from goose_egg.session import scratch_table
 
 # A document takes at least this much of a block's room, in shingles; a longer one takes its own size.
 _SHINGLES_PER_PLACE = 2000
+# Sets whose sizes differ by this factor fall in neighbouring size classes.
+_SIZE_STEP = 1.02
+_CLASSES = ("own_class", "partner_class")
 
 
 @dataclass(frozen=True)
@@ -58,7 +62,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     ``component_id`` is the smallest id that links lead to, the document's own included, and that document
     is the one ``kept``. A null text or one without words has no shingles and is linked with nothing. So
     is a row without an id; its component is null and it is not kept. Repeated rows each get their row.
-    Texts of any length are compared in full.
+    Texts of any length are compared in full, and a similarity of exactly ``percent`` links.
+    Other columns are ignored, whatever their names, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = scratch_table(texts.select("doc_id", _sketch(similarity).alias("sketch")).select("doc_id", "sketch.*"))
@@ -67,7 +72,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
         .groupBy("fingerprint")
         .agg(F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in ("n_shingles", "buckets")))
     )
-    components = _link_crowds(_crowds(originals), texts, similarity)
+    entries = originals.selectExpr("doc_id", "n_shingles", "explode(buckets) AS bucket")
+    components = _link_crowds(_crowds(entries, "min(doc_id) < max(doc_id)"), texts, similarity)
     classes = _with_component(originals, components).select("fingerprint", "component_id")
     labelled = join_lookup(sketches.select("doc_id", "n_shingles", "fingerprint"), classes, ["fingerprint"])
     component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
@@ -99,11 +105,10 @@ def _sketch(similarity: Similarity) -> Column:
     return map_texts(F.col("text"), sketch, "n_shingles long, fingerprint binary, buckets array<long>")
 
 
-def _crowds(originals: DataFrame) -> DataFrame:
-    """``hub``, ``doc_id`` and ``n_shingles`` for each document and each crowd that it belongs to."""
-    entries = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-    hubs = scratch_table(buckets.where("hub < last").select("bucket", "hub"))
+def _crowds(entries: DataFrame, may_link: str) -> DataFrame:
+    """The entries of each ``bucket`` for which the aggregate ``may_link`` holds, once per ``hub`` of such buckets."""
+    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.expr(may_link).alias("may_link"))
+    hubs = scratch_table(buckets.where("may_link").select("bucket", "hub"))
     return scratch_table(join_lookup(entries, hubs, ["bucket"], "inner").drop("bucket").distinct())
 
 
@@ -111,27 +116,28 @@ def _link_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -
     """The components of all links within crowds."""
     # The members grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
     texts = scratch_table(texts.join(members.hint("shuffle_hash"), "doc_id", "left_semi").distinct())
-    hot = HotKeys(members, ["hub"])
-    sizes = members.groupBy("hub").agg(
-        _blocks_for(F.sum(_room()), similarity).alias("blocks"), F.min("n_shingles").alias("fewest_shingles")
-    )
+    sizes = members.groupBy("hub").agg(_blocks_for(F.sum(_room()), similarity).alias("blocks"))
     large = scratch_table(sizes.where("blocks > 1"))
-    members = join_lookup(members, large, ["hub"], hot=hot)
+    members = join_lookup(members, large, ["hub"])
     blocks = members.select("doc_id", F.array("hub", _block_among(F.coalesce("blocks", F.lit(1)))).alias("tile"))
     components = connected_components(_verified_links(blocks, texts, similarity))
     if large.isEmpty():
         return components
 
-    crowded = _with_component(members.where("blocks > 1"), components)
-    undecided = scratch_table(_may_link_further(scratch_table(crowded), texts, similarity))
-    across = _verified_links(_tiles_across_blocks(undecided, hot, similarity), texts, similarity)
+    crowded = _with_component(members.where("blocks > 1").select("doc_id").distinct(), components)
+    entries = _rare_shingle_buckets(crowded.join(texts, "doc_id"), similarity)
+    undecided = _crowds(entries, "min(component_id) < max(component_id) AND min(own_class) = min(partner_class)")
+    across = _verified_links(_tiles_across_blocks(undecided, similarity), texts, similarity)
     return connected_components(across.union(components))
 
 
-def _may_link_further(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that share enough shingles with other components for a link to be possible.
+def _rare_shingle_buckets(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Buckets of which any two linked documents of different components share one (prefix filtering).
 
-    This clears a crowd of documents that merely have a passage in common without comparing any two.
+    All shingles are ordered: those within one component first, then the others from the rarest up. Whatever
+    precedes the first shingle that two documents have in common is lost to their intersection. So that shingle
+    comes early in both, and the later it comes in one, the smaller the other must be. A bucket is such a
+    shingle with the size classes of the two documents.
     """
 
     def shingles_of(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -139,34 +145,44 @@ def _may_link_further(members: DataFrame, texts: DataFrame, similarity: Similari
             sets = shingle_sets(batch, similarity.shingle_words)
             yield pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64()))
 
-    docs = texts.join(members.select("doc_id", "component_id").distinct(), "doc_id")
     sets = scratch_table(docs.withColumn("shingles", map_texts(F.col("text"), shingles_of, "array<long>")).drop("text"))
-    held = sets.select("doc_id", "component_id", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_shared"))
-    shared = scratch_table(holders.where("is_shared").select("shingle"))
-    counts = join_lookup(held, shared, ["shingle"], "left_semi").groupBy("doc_id").agg(F.count("*").alias("shared"))
-    # The best partner would hold all the shared shingles, and as few others as any member can.
-    smallest_union = F.col("n_shingles") - F.col("shared") + F.greatest("shared", "fewest_shingles")
-    return members.join(counts, "doc_id").where(100 * F.col("shared") >= similarity.percent * smallest_union)
-
-
-def _tiles_across_blocks(members: DataFrame, hot: HotKeys, similarity: Similarity) -> DataFrame:
-    """Pair each block of a crowd's strays, the members outside its main component, with each of its blocks."""
+    held = sets.selectExpr("doc_id", "component_id", "bigint(size(shingles)) AS n_shingles", "shingles")
+    held = held.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    is_shared = (F.min("component_id") < F.max("component_id")).alias("is_shared")
+    shared = scratch_table(held.groupBy("shingle").agg(F.count("*").alias("holders"), is_shared).where("is_shared"))
+
+    size, percent = F.col("n_shingles"), similarity.percent
+    backwards = Window.partitionBy("doc_id", size).orderBy(F.desc("holders"), "shingle")
+    ranked = join_lookup(held, shared, ["shingle"], "inner").withColumn("from_here", F.row_number().over(backwards))
+    smallest_partner = F.expr(f"({percent} * n_shingles + 99) div 100")
+    largest_partner = F.expr(f"bigint(from_here) * {100 + percent} div {percent}") - size
+    own, lowest, highest = (F.floor(F.log(_SIZE_STEP, count)) for count in (size, smallest_partner, largest_partner))
+    early = ranked.where(smallest_partner <= largest_partner)
+    classed = early.withColumn("own_class", own).withColumn("partner_class", F.explode(F.sequence(lowest, highest)))
+    bucket = F.xxhash64("shingle", F.least(*_CLASSES), F.greatest(*_CLASSES)).alias("bucket")
+    return scratch_table(classed.select("doc_id", size, "component_id", *_CLASSES, bucket))
+
+
+def _tiles_across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pair each block of strays, the members outside a crowd's main component, with each block of partners."""
+    side = ["hub", *_CLASSES]
     rooms = members.groupBy("hub", "component_id").agg(F.sum(_room()).alias("room"))
-    crowds = rooms.groupBy("hub").agg(
-        F.max_by("component_id", "room").alias("main"),
-        _blocks_for(F.sum("room"), similarity).alias("all_blocks"),
-        _blocks_for(F.sum("room") - F.max("room"), similarity).alias("stray_blocks"),
+    mains = rooms.groupBy("hub").agg(F.max(F.struct("room", "component_id"))["component_id"].alias("main"))
+    members = scratch_table(join_lookup(members, mains, ["hub"]).withColumn("is_stray", F.expr("component_id != main")))
+    own = members.groupBy(*side).agg(
+        _blocks_for(F.sum(_room()), similarity).alias("blocks"),
+        _blocks_for(F.sum(_room() * F.col("is_stray").cast("int")), similarity).alias("stray_blocks"),
     )
-    members = join_lookup(members, scratch_table(crowds.where("stray_blocks > 0")), ["hub"], "inner", hot)
+    opposite = own.toDF("hub", *reversed(_CLASSES), "partner_blocks", "partner_stray_blocks")
+    members = join_lookup(members, scratch_table(own.join(opposite, side)), side, "inner")
 
-    def each_of(blocks: str) -> Column:
-        return F.sequence(F.lit(0), F.col(blocks) - 1)
+    def for_each_of(blocks: str, tile: Callable[[Column], Column]) -> Column:
+        return F.transform(F.array_repeat(F.lit(0), F.col(blocks).cast("int")), lambda _, block: tile(block))
 
-    own_block, own_stray_block = _block_among(F.col("all_blocks")), _block_among(F.col("stray_blocks"))
-    as_member = F.transform(each_of("stray_blocks"), lambda strays: F.array("hub", own_block, strays))
-    as_stray = F.transform(each_of("all_blocks"), lambda block: F.array("hub", block, own_stray_block))
-    tiles = F.when(F.col("component_id") == F.col("main"), as_member).otherwise(F.array_union(as_member, as_stray))
+    block, stray_block = _block_among(F.col("blocks")), _block_among(F.col("stray_blocks"))
+    as_partner = for_each_of("partner_stray_blocks", lambda strays: F.array(*side, block, strays))
+    as_stray = for_each_of("partner_blocks", lambda others: F.array("hub", *reversed(_CLASSES), others, stray_block))
+    tiles = F.when(F.col("is_stray"), F.array_union(as_partner, as_stray)).otherwise(as_partner)
     return members.select("doc_id", F.explode(tiles).alias("tile"))
 
 

@@ -62,6 +62,15 @@ def test_families_chains_and_shared_passages_group_as_all_pairs_do(spark, block_
     assert tuples(group_near_duplicates(documents(spark, texts), Similarity(block_docs=block_docs))) == expected
 
 
+def test_with_one_document_per_block_the_rare_shingles_find_every_link_between_unequal_sizes(spark):
+    chance = random.Random(4)
+    cuts = [(family, chance.randint(0, 12), chance.randint(25, 70)) for family in range(25) for _ in range(8)]
+    texts = [" ".join(edited(prose(seed, 70)[start:end], chance.randint(0, 1), chance)) for seed, start, end in cuts]
+    expected = all_pairs_groups(texts, 3, 85)
+    assert 100 < sum(kept for *_, kept in expected) < 190
+    assert tuples(group_near_duplicates(documents(spark, texts), Similarity(3, 85, block_docs=1))) == expected
+
+
 def test_the_threshold_short_texts_case_and_long_texts(spark):
     base, long = prose("base", 22), prose("long", 200_000)
     texts = [None, "", " \t\n", None, "One", "one\x0b", "one two", "ONE\n two", "É", "é", "a\xa0b", "a b"]
