@@ -31,12 +31,12 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     parts = _FEWEST_PARTS + links.count() // links_per_task
 
     def part_of(*columns: str) -> Column:
-        return F.pmod(F.xxhash64(*columns), F.lit(parts))
+        return F.pmod(F.xxhash64(*columns), F.lit(parts)).cast("int")
 
     def unite(rows: DataFrame, task: Column) -> DataFrame:
         homes = [part_of(end).alias(f"{end}_part") for end in ("child", "parent")]
         dealt = rows.select("child", "parent", *homes, task.alias("task"))
-        return dealt.groupBy("task").applyInArrow(_as_trees, _TREE)
+        return dealt.repartitionById(parts, "task").groupBy("task").applyInArrow(_as_trees, _TREE)
 
     # The first pass deals links out evenly, because any one document may have most of them.
     trees = unite(links, part_of("child", "parent"))

@@ -119,7 +119,8 @@ def _link_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -
     sizes = members.groupBy("hub").agg(_blocks_for(F.sum(_room()), similarity).alias("blocks"))
     large = scratch_table(sizes.where("blocks > 1"))
     members = join_lookup(members, large, ["hub"])
-    blocks = members.select("doc_id", F.array("hub", _block_among(F.coalesce("blocks", F.lit(1)))).alias("tile"))
+    tile = F.array("hub", _block_among(F.coalesce("blocks", F.lit(1))))
+    blocks = members.select("doc_id", F.col("doc_id").alias("component_id"), tile.alias("tile"))
     components = connected_components(_verified_links(blocks, texts, similarity))
     if large.isEmpty():
         return components
@@ -127,8 +128,9 @@ def _link_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -
     crowded = _with_component(members.where("blocks > 1").select("doc_id").distinct(), components)
     entries = _rare_shingle_buckets(crowded.join(texts, "doc_id"), similarity)
     undecided = _crowds(entries, "min(component_id) < max(component_id) AND min(own_class) = min(partner_class)")
-    across = _verified_links(_tiles_across_blocks(undecided, similarity), texts, similarity)
-    return connected_components(across.union(components))
+    merges = connected_components(_verified_links(_tiles_across_blocks(undecided, similarity), texts, similarity))
+    moved = join_lookup(components, merges.toDF("component_id", "merged_into"), ["component_id"])
+    return merges.union(moved.select("doc_id", F.coalesce("merged_into", "component_id")))
 
 
 def _rare_shingle_buckets(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -183,15 +185,15 @@ def _tiles_across_blocks(members: DataFrame, similarity: Similarity) -> DataFram
     as_partner = for_each_of("partner_stray_blocks", lambda strays: F.array(*side, block, strays))
     as_stray = for_each_of("partner_blocks", lambda others: F.array("hub", *reversed(_CLASSES), others, stray_block))
     tiles = F.when(F.col("is_stray"), F.array_union(as_partner, as_stray)).otherwise(as_partner)
-    return members.select("doc_id", F.explode(tiles).alias("tile"))
+    return members.select("doc_id", "component_id", F.explode(tiles).alias("tile"))
 
 
 def _verified_links(places: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """A spanning forest of the true links among the documents of each ``tile``."""
+    """A spanning forest of the true links among the documents of each ``tile``, named by their ``component_id``."""
 
     def forest(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("doc_id")
-        ids = tile["doc_id"].to_numpy()
+        tile = tile.sort_by("component_id")
+        ids = tile["component_id"].to_numpy()
         sets = shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
         sizes, common = np.array([len(shingles) for shingles in sets]), overlaps(sets)
         linked = (common > 0) & (100 * common >= similarity.percent * (sizes + sizes[:, None] - common))
