@@ -24,8 +24,9 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Remove each source's boilerplate lines and recount ``n_chars``.
 
     A document that had nothing else goes. One that was null or empty already stays, as do repeated rows.
+    Copies of a page count once, so that a much-copied text is not lost before the next stage keeps one of it.
     """
-    cleaned = boilerplate.remove_boilerplate(docs, host=F.col("source"))
+    cleaned = boilerplate.remove_boilerplate(docs, host=F.col("source"), copies_once=True)
     survivors = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD))
     renewed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return survivors.select(*(renewed.get(name, F.col("doc")[name]).alias(name) for name in docs.columns))

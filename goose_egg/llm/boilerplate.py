@@ -24,16 +24,22 @@ def url_host(url: Column) -> Column:
 
 
 def boilerplate_lines(
-    docs: DataFrame, host: Column, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    docs: DataFrame, host: Column, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES, copies_once: bool = False
 ) -> DataFrame:
     """``site``, ``line_hash``, ``pages`` and ``ratio`` of each line that is on over ``max_ratio`` of a host's pages.
 
-    A line must also be on ``min_pages`` pages, or a host with few pages would lose all its text.
+    A line must also be on ``min_pages`` pages, or a host with few pages would lose all its text. With
+    ``copies_once``, a host's pages that have the same lines count as one page. A much-copied text then
+    does not pass for boilerplate, and is left for document deduplication to keep one of.
     """
-    pages = docs.select(group_key(host).alias("site"), "text")
-    totals = scratch_table(pages.groupBy("site").agg(F.count("*").alias("site_pages")))
     hashes = F.array_distinct(F.transform(_lines(), _line_hash))
-    uses = pages.select("site", F.explode(hashes).alias("line_hash")).where(F.col("line_hash") != _line_hash(F.lit("")))
+    pages = docs.select(group_key(host).alias("site"), hashes.alias("line_hashes"))
+    if copies_once:
+        pages = scratch_table(pages.distinct())
+    totals = scratch_table(pages.groupBy("site").agg(F.count("*").alias("site_pages")))
+    # For a plain explode Spark would infer a filter, and hash every line twice.
+    uses = pages.select("site", F.explode_outer("line_hashes").alias("line_hash"))
+    uses = uses.where(F.col("line_hash") != _line_hash(F.lit("")))
     counts = uses.groupBy("site", "line_hash").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
     rated = join_lookup(scratch_table(counts), totals, ["site"], "inner")
     rated = rated.selectExpr("site", "line_hash", "pages", "pages / site_pages AS ratio")
@@ -41,7 +47,7 @@ def boilerplate_lines(
 
 
 def remove_boilerplate(
-    docs: DataFrame, host: Column, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    docs: DataFrame, host: Column, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES, copies_once: bool = False
 ) -> DataFrame:
     """Remove every :func:`boilerplate_lines` line from the ``text`` of its host's pages.
 
@@ -50,10 +56,10 @@ def remove_boilerplate(
     and a line counts once per page however often the page repeats it.
 
     Pages without a host form one site. A null text stays null and has no lines, but counts as a page,
-    as does each repeated row. A page of nothing but boilerplate becomes empty. Texts are read in full.
-    A line at exactly the ratio stays. Other columns travel in ``doc``, and no rows give no rows.
+    as does each repeated row unless ``copies_once``. A page of nothing but boilerplate becomes empty. Texts are
+    read in full. A line at exactly the ratio stays. Other columns travel in ``doc``, and no rows give no rows.
     """
-    found = boilerplate_lines(docs, host, max_ratio, min_pages)
+    found = boilerplate_lines(docs, host, max_ratio, min_pages, copies_once)
     per_site = scratch_table(found.groupBy("site").agg(F.sort_array(F.collect_list("line_hash")).alias("boilerplate")))
     pages = join_lookup(docs.select(group_key(host).alias("site"), F.struct("*").alias("doc")), per_site, ["site"])
     known = F.col("boilerplate")

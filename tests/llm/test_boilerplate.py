@@ -37,6 +37,13 @@ def test_null_hosts_tiny_hosts_and_long_repeated_pages(spark, configure):
     assert cleaned(spark, []) == []
 
 
+def test_counting_copies_once_spares_a_much_copied_page_but_not_its_menu(spark):
+    rows = [("web", "Menu\nstory")] * 6 + [("web", "Menu\none"), ("web", "Menu\ntwo"), ("web", None)]
+    assert cleaned(spark, rows, max_ratio=0.5)[0] == ("", 2, 2)
+    spared = cleaned(spark, rows, max_ratio=0.5, copies_once=True)
+    assert spared == [*[("story", 2, 1)] * 6, ("one", 2, 1), ("two", 2, 1), (None, 0, 0)]
+
+
 def test_hosts_of_urls(spark):
     urls = ["https://WWW.Example.com:8080/a?b", "http://m.example.com", "not a url", None]
     assert evaluate(spark, url_host, urls) == ["example.com", "m.example.com", None, None]

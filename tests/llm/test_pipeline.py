@@ -54,6 +54,13 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, corpus_dir):
     assert tuples(mix_sources(spark, docs, corpus_dir), "source", "epoch") == [(None, 1), (None, 2), ("web", 1)]
 
 
+def test_one_copy_survives_of_a_text_that_fills_a_third_of_its_source(spark, corpus_dir):
+    docs = documents(spark, [f"{sentence(max(no, 9), 30)}\n{FOOTER}" for no in range(30)])
+    for stage in (corpus_pipeline.drop_boilerplate_lines, corpus_pipeline.drop_near_duplicates):
+        docs = scratch_table(stage(spark, docs, corpus_dir))
+    assert tuples(docs, "doc_id", "text") == [(no, sentence(max(no, 9), 30)) for no in (0, *range(10, 30))]
+
+
 def test_the_whole_run_ends_in_the_mix(spark, corpus_dir):
     mix = corpus_pipeline.run(spark, corpus_dir)
     assert mix.columns == [*DOCUMENTS.names, "epoch"]
