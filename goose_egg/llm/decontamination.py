@@ -5,26 +5,35 @@ words inserted, deleted or replaced. Case and punctuation are ignored. An item w
 is cut into ``k + 1`` pieces, at least one of which any such run must contain unchanged. So tasks look
 for the pieces, and measure the distance only around their hits, with Myers' bit-parallel algorithm.
 
-The benchmark travels to the tasks in blocks of bounded size. The corpus is scanned once per block
-and never shuffled.
+Items made from one template share pieces, so most hits can be false. Those with too few of the item's
+words nearby are dismissed in bulk first, which loses no match.
+
+The benchmark is indexed once and travels to the tasks in blocks of bounded size. The corpus is scanned
+once per block and never shuffled.
 """
 
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goose_egg.llm.text import Words, map_texts
+from goose_egg.llm.text import Words, chain_hashes, map_texts
 from goose_egg.session import scratch_table
 
+# The text of one block of items. For ordinary prose, its index takes about twice as much.
+BLOCK_BYTES = 32_000_000
+
 _FILTER_BITS = 24
+_HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
+# Hits, and their items' words, are looked at this many at a time.
+_CHUNK = 1 << 18
 _MATCH = pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "item_words": pa.int32(), "end_word": pa.int32()})
 
 
@@ -42,13 +51,13 @@ class EditBudget:
         if not 0 <= self.error_pct < 100 or self.min_words < 1:
             raise ValueError("The error budget must be 0 to 99 percent, and items need at least one word.")
 
-    def edits(self, words: int) -> int:
+    def edits(self, words: int | np.ndarray) -> int | np.ndarray:
         """The budget of an item with so many words."""
         return words * self.error_pct // 100
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, budget: EditBudget = EditBudget(), block_bytes: int = 4_000_000
+    docs: DataFrame, benchmark: DataFrame, budget: EditBudget = EditBudget(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """One row for each row of ``docs`` (``doc_id``, ``text``) and each item (``item_id``, ``text``) that it holds.
 
@@ -59,14 +68,26 @@ def find_leaks(
     counts once, and a repeated document each time. Texts of any length are searched in full.
     Other columns are ignored, whatever their names. If either table is empty, so is the result.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    items = items.dropna(subset="text").distinct()
-    blocks = 1 + (benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
-    block_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = (_search_block(docs, items.where(block_of_item == block).toArrow(), budget) for block in range(blocks))
+    found = []
+    for block in _indexed_blocks(benchmark, budget, block_bytes):
+        found.append(scratch_table(docs.select("doc_id", F.inline(_matches_in(block)))))
+        block.destroy()
     return reduce(DataFrame.unionByName, found)
 
 
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, budget: EditBudget = EditBudget(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The rows, unchanged, in which :func:`find_leaks` finds nothing. They are filtered in the scan, without a join.
+
+    Each row is judged by its own text, also a repeated one or one without an id. Null and empty texts stay.
+    With several blocks of items, what each block leaves is stored for the next.
+    """
+    for number, block in enumerate(_indexed_blocks(benchmark, budget, block_bytes)):
+        docs = (scratch_table(docs) if number else docs).where(F.size(_matches_in(block)) == 0)
+    return docs
+
+
 def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """For each row of ``docs``: whether it is ``contaminated``, by how many items, and the closest of them.
 
@@ -112,68 +133,121 @@ def myers_search(pattern: Sequence[Hashable], text: Iterable[Hashable]) -> tuple
     return best
 
 
-def _search_block(docs: DataFrame, items: pa.Table, budget: EditBudget) -> DataFrame:
-    block = docs.sparkSession.sparkContext.broadcast(items)
+def _indexed_blocks(benchmark: DataFrame, budget: EditBudget, block_bytes: int) -> Iterator[Broadcast]:
+    """The fields of a :class:`_PieceIndex` for each block of items. Executors can load those without this package."""
+    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    items = items.dropna(subset="text").distinct()
+    blocks = 1 + (benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
+    for block in range(blocks):
+        of_block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        yield benchmark.sparkSession.sparkContext.broadcast(vars(_PieceIndex.of(of_block, budget)))
+
 
+def _matches_in(block: Broadcast) -> Column:
     def search(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = _PieceIndex(block.value, budget)
+        index = _PieceIndex(**block.value)
         return (pa.array(index.matches(texts), pa.list_(_MATCH)) for texts in slices)
 
-    returns = "array<struct<item_id long, distance int, item_words int, end_word int>>"
-    found = scratch_table(docs.select("doc_id", F.inline(map_texts(F.col("text"), search, returns))))
-    block.destroy()
-    return found
+    return map_texts(F.col("text"), search, "array<struct<item_id long, distance int, item_words int, end_word int>>")
 
 
+@dataclass(frozen=True)
 class _PieceIndex:
-    """The pieces of a block of items, by their length and hash."""
-
-    def __init__(self, items: pa.Table, budget: EditBudget):
-        self._ids, self._budget = items["item_id"].to_pylist(), budget
-        self._items = _plain_words(items["text"].combine_chunks())
-        places = defaultdict(list)
-        for first, size in zip(self._items.bounds.tolist(), self._items.counts().tolist()):
-            if size >= budget.min_words:
-                count = budget.edits(size) + 1
-                for start, end in pairwise(size * cut // count for cut in range(count + 1)):
-                    places[end - start].append(first + start)
-        self._lengths, self._pieces = list(places), defaultdict(list)
-        self._may_be_piece = np.zeros(1 << _FILTER_BITS, bool)
-        for length, of_length in places.items():
-            starts, hashes = self._items.windows(length)
-            hashes = hashes[np.searchsorted(starts, of_length)]
-            self._may_be_piece[hashes >> 64 - _FILTER_BITS] = True
-            for piece, place in zip(hashes.tolist(), of_length):
-                item = int(self._items.owners[place])
-                self._pieces[piece].append((item, place - int(self._items.bounds[item])))
+    """A block of items, and the sorted hashes of their ``pieces``, each with its item and its offset in it.
+
+    Item ``n`` has the words ``words[bounds[n]:bounds[n + 1]]`` and a budget of ``edits[n]``.
+    """
+
+    ids: pa.Array
+    words: np.ndarray
+    bounds: np.ndarray
+    edits: np.ndarray
+    piece_lengths: list[int]
+    pieces: np.ndarray
+    piece_items: np.ndarray
+    piece_offsets: np.ndarray
+
+    @classmethod
+    def of(cls, items: pa.Table, budget: EditBudget) -> "_PieceIndex":
+        words = _plain_words(items["text"].combine_chunks())
+        sizes, edits = words.counts(), budget.edits(words.counts())
+        counts = np.where(sizes >= budget.min_words, edits + 1, 0)
+        item = np.repeat(np.arange(len(sizes), dtype=np.int32), counts)
+        number = np.arange(len(item)) - (np.cumsum(counts) - counts)[item]
+        offsets, ends = (sizes[item] * cut // counts[item] for cut in (number, number + 1))
+        lengths, pieces = np.unique(ends - offsets).tolist(), np.zeros(len(item), np.uint64)
+        for length in lengths:
+            chosen = ends - offsets == length
+            starts = words.bounds[item[chosen]] + offsets[chosen]
+            pieces[chosen] = chain_hashes(words.hashes[starts + shift] for shift in range(length))
+        ids, order = items["item_id"].combine_chunks(), np.argsort(pieces)
+        return cls(ids, words.hashes, words.bounds, edits, lengths, pieces[order], item[order], offsets[order])
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         words = _plain_words(texts)
         found = [[] for _ in range(len(texts))]
         for (text, item), starts in self._likely_starts(words).items():
-            pattern, sequence = self._items.of_text(item).tolist(), words.of_text(text)
-            edits, results = self._budget.edits(len(pattern)), []
+            pattern, sequence = self.words[self.bounds[item] : self.bounds[item + 1]].tolist(), words.of_text(text)
+            edits, results = int(self.edits[item]), []
             for low, high in _merged((max(start - edits, 0), start + len(pattern) + edits) for start in sorted(starts)):
                 distance, end = myers_search(pattern, sequence[low:high].tolist())
                 results.append((distance, low + end))
             distance, end = min(results)
             if distance <= edits:
-                found[text].append((self._ids[item], distance, len(pattern), end))
+                found[text].append((self.ids[item].as_py(), distance, len(pattern), end))
         return found
 
     def _likely_starts(self, words: Words) -> dict[tuple[int, int], set[int]]:
-        """For each text and item with a piece in common, where the item would start if nothing were edited."""
+        """For each text and item that may match, where the item would start if nothing were edited."""
         likely = defaultdict(set)
-        for length in self._lengths:
-            starts, hashes = words.windows(length)
-            passes = np.flatnonzero(self._may_be_piece[hashes >> 64 - _FILTER_BITS])
-            texts = words.owners[starts[passes]]
-            places = starts[passes] - words.bounds[texts]
-            for piece, text, place in zip(hashes[passes].tolist(), texts.tolist(), places.tolist()):
-                for item, offset in self._pieces.get(piece, ()):
-                    likely[text, item].add(place - offset)
+        occurrences = np.sort(_occurrence(words.hashes, np.arange(len(words.hashes))))
+        for places, pieces in self._piece_hits(words):
+            texts, items, starts = words.owners[places], self.piece_items[pieces], places - self.piece_offsets[pieces]
+            hits = np.column_stack([texts, items, starts - words.bounds[texts]])
+            for text, item, start in hits[self._absent_words(occurrences, items, starts) <= self.edits[items]].tolist():
+                likely[text, item].add(start)
         return likely
 
+    def _piece_hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Chunks of places in ``words``, with the number of a piece that starts there."""
+        for length in self.piece_lengths:
+            places, hashes = words.windows(length)
+            passes = np.flatnonzero(self._may_be_piece[hashes >> 64 - _FILTER_BITS])
+            first, last = (np.searchsorted(self.pieces, hashes[passes], side) for side in ("left", "right"))
+            for hit, number in _repeats(last - first):
+                yield places[passes[hit]], first[hit] + number
+
+    def _absent_words(self, occurrences: np.ndarray, items: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """How many words of each item are not within its budget of their place. Each of them costs an edit."""
+        absent = np.zeros(len(items), np.int64)
+        for hit, offset in _repeats(self.bounds[items + 1] - self.bounds[items]):
+            item, place = items[hit], starts[hit] + offset
+            word, reach = self.words[self.bounds[item] + offset], self.edits[item]
+            low, high = _occurrence(word, place - reach), _occurrence(word, place + reach)
+            nearest = occurrences.take(np.searchsorted(occurrences, low), mode="clip")
+            absent += np.bincount(hit[(nearest < low) | (nearest > high)], minlength=len(items))
+        return absent
+
+    @cached_property
+    def _may_be_piece(self) -> np.ndarray:
+        marks = np.zeros(1 << _FILTER_BITS, bool)
+        marks[self.pieces >> 64 - _FILTER_BITS] = True
+        return marks
+
+
+def _occurrence(words: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Numbers that sort by word, then by place."""
+    return words & _HIGH_HALF | np.maximum(places, 0).astype(np.uint64)
+
+
+def _repeats(counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each index of ``counts`` that many times, with its repeats numbered from 0, in chunks of bounded size."""
+    ends, total = np.cumsum(counts), int(counts.sum())
+    for first in range(0, total, _CHUNK):
+        numbers = np.arange(first, min(first + _CHUNK, total))
+        index = np.searchsorted(ends, numbers, "right")
+        yield index, numbers - ends[index] + counts[index]
+
 
 def _plain_words(texts: pa.Array) -> Words:
     return Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN \n]+", " "))
