@@ -48,9 +48,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix itself: one row for each time that a document is taken, numbered in ``epoch``.
 
-    Texts without words, and rows without an id, are not taken.
+    Texts without words are not taken. Repeated rows are taken equally often, and a row needs no id.
     """
-    return mixing.apply_mix(docs, mixing.plan_mix(docs, mixing.repeating_weights(docs, WEIGHT_CYCLE)))
+    return mixing.mix_documents(docs, mixing.repeating_weights(docs, WEIGHT_CYCLE))
 
 
 STAGES = [

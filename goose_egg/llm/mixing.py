@@ -4,8 +4,9 @@ Each source gets a budget of words. It is first repeated whole as often as fits.
 document draws an exponential key divided by its quality, and the source's documents are taken in key
 order until the budget is used: weighted sampling without replacement.
 
-Keys come from a hash of the id, so reruns and retried tasks agree. The text is read once, for sizes
-and qualities; everything after that moves a few numbers per document.
+Keys come from a hash of the id, so reruns and retried tasks agree. A plan reads the text once, for sizes
+and qualities; everything after that moves a few numbers per document. A source's whole plan comes down to
+its epochs and the last key taken, so the mix itself is a second scan rather than a join of all texts.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,10 +18,11 @@ from goose_egg.llm.expressions import group_key, group_name
 from goose_egg.llm.quality import SYMBOLS
 from goose_egg.llm.text import WORD
 from goose_egg.operators.ordering import numbering, over_table
-from goose_egg.operators.skew import join_lookup
+from goose_egg.operators.skew import HotKeys, join_lookup
 from goose_egg.session import scratch_table, shuffle_partitions
 
 _LEAST_QUALITY = 1e-9
+_DRAW_ORDER = ("key", "doc_id", "size")
 
 
 def prose_quality(size: Column) -> Column:
@@ -30,7 +32,7 @@ def prose_quality(size: Column) -> Column:
 
 def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the sources of ``docs`` in code point order, null last, take ``cycle`` in turn."""
-    sources = docs.select(group_key(F.col("source")).alias("pool")).distinct()
+    sources = docs.select(_pool()).distinct()
     weight = F.get(F.lit([float(weight) for weight in cycle]), ((F.col("no") - 1) % len(cycle)).cast("int"))
     numbered = over_table(sources, ["pool"], numbering("no"))
     return numbered.select(group_name(F.col("pool")).alias("source"), weight.alias("weight"))
@@ -58,12 +60,62 @@ def plan_mix(
     an id, are documents of their own that draw alike; they are taken in order of size. Texts are counted in full.
     Other columns are ignored, whatever their names, and no rows give no rows.
     """
+    placed = _placed(docs.select("doc_id", *_measures(quality)), weights, budget_share, max_epochs, seed)
+    source, copies = group_name(F.col("pool")).alias("source"), _copies(F.col("selected")).alias("copies")
+    planned = placed.select("doc_id", source, "size", "source_size", "target", copies)
+    return planned.withColumn("taken", F.col("copies") * F.col("size"))
+
+
+def mix_documents(
+    docs: DataFrame,
+    weights: DataFrame,
+    budget_share: float = 1.0,
+    max_epochs: int = 3,
+    quality: Callable[[Column], Column] = prose_quality,
+    seed: int = 0,
+) -> DataFrame:
+    """The rows of ``docs`` as often as :func:`plan_mix` takes them, with the ``epoch`` of each copy from 1.
+
+    Texts are shuffled only if one row per source is too much to broadcast. An ``epoch`` column of ``docs``
+    is replaced, and all others stay. Rows that tie in key, id and size, such as repeated ones, are all
+    taken as often as the most taken of them. Other odd rows are treated as in the plan.
+    """
+    placed = _placed(docs.select("doc_id", *_measures(quality)), weights, budget_share, max_epochs, seed)
+    draw = F.struct(*_DRAW_ORDER)
+    last_taken = F.max(F.when(F.col("selected"), draw)).alias("last_taken")
+    cutoffs = scratch_table(placed.groupBy("pool").agg(F.max("epochs").alias("epochs"), last_taken))
+    drawn = docs.select(F.struct("*").alias("doc"), "doc_id", *_measures(quality)).withColumn("key", _log_key(seed))
+    rows = join_lookup(drawn, cutoffs, ["pool"], hot=HotKeys(docs.select(_pool()), ["pool"]))
+    return _in_epochs(rows, _copies(F.coalesce(draw <= F.col("last_taken"), F.lit(False))))
+
+
+def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """Like :func:`mix_documents` for a ``plan`` that was stored or edited. This joins all texts to it by id.
+
+    An ``epoch`` column of ``docs`` is replaced. Rows without an id are left out, and rows that share one
+    are all taken as often as the most taken of them.
+    """
+    taken = plan.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    rows = docs.select("doc_id", F.struct("*").alias("doc")).join(taken.hint("shuffle_hash"), "doc_id")
+    return _in_epochs(rows, F.col("copies"))
+
+
+def _pool() -> Column:
+    return group_key(F.col("source")).alias("pool")
+
+
+def _measures(quality: Callable[[Column], Column]) -> list[Column]:
+    """A document's ``pool``, ``size`` and ``quality``, with its words counted once."""
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long")
-    measures = F.inline(F.transform(F.array(size), lambda n: F.struct(n.alias("size"), quality(n).alias("quality"))))
-    measured = docs.select("doc_id", group_key(F.col("source")).alias("pool"), measures)
+    both = F.transform(F.array(size), lambda words: F.struct(words.alias("size"), quality(words).alias("quality")))
+    return [_pool(), F.inline(both)]
+
+
+def _placed(measured: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int, seed: int) -> DataFrame:
+    """Each document's ``key``, its source's target and whole ``epochs``, and whether it is ``selected`` once more."""
     drawn = measured.select("doc_id", "pool", "size", _log_key(seed).alias("key"))
     # Strata cut a source's key order into pieces, the largest with about a third of a task's fair share.
-    drawn = scratch_table(drawn.withColumn("stratum", F.floor(F.col("key") * shuffle_partitions(docs.sparkSession))))
+    drawn = scratch_table(drawn.withColumn("stratum", F.floor(F.col("key") * shuffle_partitions(drawn.sparkSession))))
 
     strata = drawn.groupBy("pool", "stratum").agg(F.sum("size").alias("words"))
     targets = _source_targets(drawn, weights, budget_share, max_epochs)
@@ -71,24 +123,18 @@ def plan_mix(
     placed = join_lookup(drawn, scratch_table(strata.join(targets, "pool")), ["pool", "stratum"], "inner")
 
     size, source_size, target = F.col("size"), F.col("source_size"), F.col("target")
-    in_stratum = Window.partitionBy("pool", "stratum").orderBy("key", "doc_id", "size")
+    in_stratum = Window.partitionBy("pool", "stratum").orderBy(*_DRAW_ORDER)
     epochs = F.zeroifnull(F.floor(F.try_divide(target, source_size)))
     selected = F.col("before") + _sum_before("size", in_stratum) + size / 2 <= target - epochs * source_size
-    copies = F.when(size > 0, epochs + selected.cast("long")).otherwise(0).cast("int")
-    source = group_name(F.col("pool")).alias("source")
-    planned = placed.select("doc_id", source, size, source_size, target, copies.alias("copies"))
-    return planned.withColumn("taken", F.col("copies") * size)
+    return placed.withColumns({"epochs": epochs, "selected": selected})
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as often as :func:`plan_mix` takes them, with the ``epoch`` of each copy from 1.
+def _copies(selected: Column) -> Column:
+    return F.when(F.col("size") > 0, F.col("epochs") + selected.cast("long")).otherwise(0).cast("int")
 
-    An ``epoch`` column of ``docs`` is replaced. Rows without an id are left out, and rows that share one
-    are all taken as often as the most taken of them.
-    """
-    taken = plan.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    rows = docs.select("doc_id", F.struct("*").alias("doc")).join(taken.hint("shuffle_hash"), "doc_id")
-    repeated = rows.select("doc", F.explode(F.sequence(F.lit(1), "copies")).alias("epoch"))
+
+def _in_epochs(rows: DataFrame, copies: Column) -> DataFrame:
+    repeated = rows.select("doc", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))).alias("epoch"))
     return repeated.select(F.col("doc").withField("epoch", F.col("epoch")).alias("doc")).select("doc.*")
 
 
@@ -100,7 +146,7 @@ def _source_targets(drawn: DataFrame, weights: DataFrame, budget_share: float, m
     is never too high, and right for one of them; so the level is the highest of those.
     """
     usable = weights.where((F.col("weight") > 0) & ~F.isnan("weight"))
-    usable = usable.groupBy(group_key(F.col("source")).alias("pool")).agg(F.max("weight").alias("weight"))
+    usable = usable.groupBy(_pool()).agg(F.max("weight").alias("weight"))
     sizes = drawn.groupBy("pool").agg(F.sum("size").alias("source_size"))
     sources = scratch_table(sizes.join(usable, "pool", "left").withColumn("cap", F.col("source_size") * max_epochs))
     all_words, all_weights = sources.agg(*(F.zeroifnull(F.sum(name)) for name in ("source_size", "weight"))).first()
