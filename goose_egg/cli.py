@@ -16,7 +16,7 @@ from goose_egg.operators.board import Scorer
 from goose_egg.operators.games import latest_completed_date
 from goose_egg.plans import consolidation, exchange, file_refresh, history, refresh, training
 from goose_egg.plans.dashboard import Dashboard
-from goose_egg.session import build_session
+from goose_egg.session import build_session, temporary_tables
 from goose_egg.sources import csv_tables
 from goose_egg.sources.inputs import Inputs
 from goose_egg.sources.warehouse import Warehouse
@@ -32,7 +32,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("goose_egg").setLevel(logging.INFO)
     warehouse = Warehouse(build_session(), arguments.warehouse)
-    return arguments.run(warehouse, arguments) or 0
+    with temporary_tables(warehouse.spark):
+        return arguments.run(warehouse, arguments) or 0
 
 
 def _refresh(warehouse: Warehouse, arguments: Arguments) -> int:

@@ -4,13 +4,17 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from goose_egg.sources import files
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -18,6 +22,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # By default Spark does not give a scan task less than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
+# The folders that the innermost temporary_tables block has written.
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -77,9 +84,27 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
+    _temporary_folders.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove each :func:`scratch_table` that it wrote, and nothing else.
+
+    Its :func:`run_together` steps count as part of it, but other threads do not. A result that is
+    computed from such tables must be stored elsewhere within the block.
+    """
+    written = []
+    outer = _temporary_folders.set(written)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in written:
+            files.remove_folder(spark, folder)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark plans with: that of the files for a scan, and a cautious guess after a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -108,5 +133,5 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 4) -> list[T]:
     """Submit independent steps side by side and return their results in the order given."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

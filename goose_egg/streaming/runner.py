@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from goose_egg.session import temporary_tables
 from goose_egg.sources.tables import MicroBatch
 from goose_egg.sources.warehouse import Warehouse
 
@@ -21,7 +22,7 @@ def run_stream(
     output_mode: str = "append",
     every: str | None = None,
 ) -> None:
-    """Pass each micro-batch of ``rows`` to ``handle``.
+    """Pass each micro-batch of ``rows`` to ``handle``, whose scratch tables last only as long as the batch.
 
     Returns once all files that have landed are done. With ``every`` (such as "1 minute"), it keeps
     looking for new files until the query is stopped.
@@ -31,7 +32,8 @@ def run_stream(
     def handle_batch(batch: DataFrame, number: int) -> None:
         # A stateful stream turns adaptive execution off in its own session, and skew handling with
         # it. The union moves the batch to the caller's session.
-        handle(nothing.union(batch), MicroBatch(name, number))
+        with temporary_tables(warehouse.spark):
+            handle(nothing.union(batch), MicroBatch(name, number))
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
