@@ -4,10 +4,10 @@ Words are first mapped to symbols. Five small transducers are then composed into
 
 ================  ============================================================================
 insult            an abusive word is an insult, and a stronger one after an intensifier
-threat            a harmful verb aimed at a person is a threat, and a stronger one with intent
+threat            a harmful verb aimed at people is a threat, and a stronger one with intent
 target            an insult shortly after a person weighs more
 negation          an attack shortly after a negation weighs almost nothing
-reported speech   so does one that is quoted, or that follows a verb of saying in its clause
+reported speech   so does one that is quoted, or that its clause says someone else made
 ================  ============================================================================
 
 Weights multiply along the way, so "you are an idiot" outweighs "what an idiot", which outweighs
@@ -15,6 +15,7 @@ Weights multiply along the way, so "you are an idiot" outweighs "what an idiot",
 """
 
 import re
+import string
 from collections.abc import Callable, Hashable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -25,10 +26,16 @@ WORD_CLASSES = {
     "intensifier": "absolute bloody complete damn filthy fucking really such total totally utter very",
     "harm": "beat burn choke destroy hang hurt kill murder punch shoot stab strangle torture matar tuer",
     "intent": "i'll we'll gonna going shall should wanna want will voy vais",
-    "person": "you you're your u ur he he's him she she's her they they're them dich euch toi vous usted",
+    "speaker": "i we ich je yo",
+    "person": "you you're u he he's him she she's her they they're them dich euch toi vous usted",
+    "possessive": "your ur",
+    "kin": "brother children daughter family father husband kids mother parents sister wife",
+    "quantifier": "all both each entire every last of one whole",
     "oneself": "yourself yourselves urself",
     "negation": "not no never nobody nor ain't aren't can't don't doesn't isn't wasn't weren't won't wouldn't"
     " nicht kein keine nie pas jamais nunca",
+    "opinion": "believe call consider say think",
+    "limiter": "just merely only nur seulement",
     "report": "said says wrote writes called calls claimed claims told quoted shouted yelled sagte nannte dit dijo",
     "contrast": "but however yet aber mais pero",
     "pause": ", : ( )",
@@ -39,6 +46,15 @@ SYMBOLS = {word: symbol for symbol, words in WORD_CLASSES.items() for word in wo
 
 _TOKEN = re.compile(r"""[^\W\d_]+(?:'(?:t|s|re|ll)\b)?|[,:()"“”„«».!?;]""")
 
+# What disguised letters stand for: digits that resemble them, full-width forms, and invisible characters.
+_UNDISGUISED = {
+    **dict(zip("01345", "oieas")),
+    **{chr(0xFF41 + place): letter for place, letter in enumerate(string.ascii_lowercase)},
+    **dict.fromkeys("\u00ad\u200b\u200c\u200d\u2060\ufeff", ""),
+}
+# A digit is a disguise only between two letters.
+_DISGUISE = re.compile(rf"[{''.join(_UNDISGUISED)}](?:(?<!\d)|(?<=[a-z].)(?=[a-z]))")
+
 Step = tuple[Hashable, str, float]
 
 
@@ -82,25 +98,34 @@ def _threat(state: tuple[int, float], symbol: str) -> Step:
     intent_reach, verb_weight = state
     if symbol == "harm":
         return (0, 1.0 if intent_reach else 0.3), symbol, 1.0
-    if verb_weight and symbol in ("person", "oneself"):
+    if verb_weight and symbol in ("person", "kin", "oneself"):
         return (0, 0.0), "threat", 1.0 if symbol == "oneself" else verb_weight
+    if verb_weight and symbol in ("quantifier", "possessive"):
+        return state, symbol, 1.0
     return (_reach(intent_reach, symbol, "intent", 4), 0.0), symbol, 1.0
 
 
 def _target(reach: int, symbol: str) -> Step:
-    return _reach(reach, symbol, "person", 5), symbol, 2.5 if reach and symbol == "insult" else 1.0
+    weight = 2.5 if reach and symbol == "insult" else 1.0
+    return _reach(reach, "person" if symbol == "possessive" else symbol, "person", 5), symbol, weight
 
 
-def _negation(reach: int, symbol: str) -> Step:
+def _negation(state: tuple[int, bool], symbol: str) -> Step:
+    """The scope goes on after "don't think", and there is none in "not only" or "aren't you"."""
+    reach, after_negation = state
     weight = 0.1 if reach and symbol in ("insult", "threat") else 1.0
-    return 0 if symbol == "pause" else _reach(reach, symbol, "negation", 4), symbol, weight
+    if symbol == "pause" or after_negation and symbol in ("limiter", "person"):
+        return (0, False), symbol, weight
+    reach = _reach(reach, "negation" if reach and symbol == "opinion" else symbol, "negation", 4)
+    return (reach, symbol == "negation"), symbol, weight
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: str) -> Step:
-    quoted, reported = state
+def _reported_speech(state: tuple[bool, bool, bool], symbol: str) -> Step:
+    """What follows "I said" is still the speaker's own."""
+    quoted, reported, after_speaker = state
     weight = 0.1 if (quoted or reported) and symbol in ("insult", "threat") else 1.0
-    reported = symbol == "report" or reported and symbol not in ("stop", "contrast")
-    return (quoted != (symbol == "quote"), reported), symbol, weight
+    reported = symbol == "report" and not after_speaker or reported and symbol not in ("stop", "contrast")
+    return (quoted != (symbol == "quote"), reported, symbol == "speaker"), symbol, weight
 
 
 def _reach(reach: int, symbol: str, opener: str, words: int) -> int:
@@ -114,8 +139,8 @@ CASCADE = (
     Transducer(False, _insult),
     Transducer((0, 0.0), _threat),
     Transducer(0, _target),
-    Transducer(0, _negation),
-    Transducer((False, False), _reported_speech),
+    Transducer((0, False), _negation),
+    Transducer((False, False, False), _reported_speech),
 )
 _ARCS = reduce(Transducer.then, CASCADE).table([*WORD_CLASSES, "abuse", "other"])
 
@@ -135,14 +160,18 @@ def words_of(text: str) -> set[str]:
 
 
 def fold(text: str) -> str:
-    """The text in lower case and with plain apostrophes, as the grammar reads it."""
-    return text.lower().replace("’", "'")
+    """The text as the grammar reads it: in lower case, with plain apostrophes and without disguised letters."""
+    return _DISGUISE.sub(lambda found: _UNDISGUISED[found[0]], text.lower().replace("’", "'"))
 
 
 def attacks(line: str, is_abusive: Callable[[str], object]) -> Iterator[Attack]:
-    """Run the grammar over one folded line. A quotation may span its clauses."""
+    """Run the grammar over one folded line. A quotation may span its clauses, but needs its closing mark."""
+    marks = WORD_CLASSES["quote"].split()
+    unclosed = max(map(line.rfind, marks)) if sum(map(line.count, marks)) % 2 else None
     state, clause_start, pending = 0, 0, []
     for token in _TOKEN.finditer(line + "."):
+        if token.start() == unclosed:
+            continue
         word = token[0].removesuffix("'s")
         symbol = SYMBOLS.get(token[0]) or ("abuse" if is_abusive(word) else "other")
         state, output, weight = _ARCS[state][symbol]

@@ -18,6 +18,16 @@ TOXIC = [
     "Go kill yourself",
     "It is not my fault, you idiot.",
     "He said it was fine, but you are a loser.",
+    'The screen is 24" wide. You are an idiot.',
+    "I said you are an idiot.",
+    "I told you I will kill you.",
+    "You are not only stupid.",
+    "Aren't you an idiot?",
+    "I will kill every last one of you.",
+    "I am going to hurt your family.",
+    "You are an id1ot.",
+    "You are an i\u200bdiot.",
+    "You are a ＭＯＲＯＮ.",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -27,6 +37,10 @@ HARMLESS = [
     "I will kill the process.",
     "I made a stupid mistake.",
     "Thank you. Stupid bugs take time.",
+    "I will kill your process.",
+    "I don't think you are an idiot.",
+    "I would never hurt your family.",
+    'He wrote "you idiot" on a 24" screen.',
 ]
 
 
@@ -45,7 +59,11 @@ def test_the_composed_machine_equals_running_the_transducers_in_turn():
     examples |= {"abuse": "idiot", "other": "table"}
     for _ in range(500):
         symbols = chance.choices(list(examples), k=15)
-        line, weights = " ".join(examples[symbol] for symbol in symbols), [1.0] * len(symbols)
+        line = " ".join(examples[symbol] for symbol in symbols)
+        # A quotation mark that nothing closes does not reach the machine.
+        if len(marks := [at for at, symbol in enumerate(symbols) if symbol == "quote"]) % 2:
+            del symbols[marks[-1]]
+        weights = [1.0] * len(symbols)
         for transducer in grammar.CASCADE:
             state = transducer.start
             for at, symbol in enumerate(symbols):
