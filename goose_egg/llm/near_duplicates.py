@@ -65,8 +65,30 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     Texts of any length are compared in full, and a similarity of exactly ``percent`` links.
     Other columns are ignored, whatever their names, and no rows give no rows.
     """
+    return _grouped(docs, similarity).drop("text_hash")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The kept document of each group, with all its columns. Of rows with the same id and text, one stays.
+
+    A row without an id is linked with nothing, so it stays. Different texts under one id each get their
+    own verdict, and are not duplicates of one another.
+    """
+
+    def identity(text_hash: Column) -> Column:
+        return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash.alias("text_hash")).alias("identity")
+
+    kept = _grouped(docs, similarity).where("kept OR doc_id IS NULL").select(identity(F.col("text_hash"))).distinct()
+    # Each task drops its own repeats first. One shuffle and sort then serves the other repeats and the join.
+    rows = docs.select(identity(F.xxhash64("text")), F.struct("*").alias("doc")).dropDuplicates(["identity"])
+    return rows.join(kept.hint("merge"), "identity").select("doc.*")
+
+
+def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rows of :func:`group_near_duplicates`, each with the ``text_hash`` that tells rows of one id apart."""
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = scratch_table(texts.select("doc_id", _sketch(similarity).alias("sketch")).select("doc_id", "sketch.*"))
+    sketched = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), _sketch(similarity).alias("sketch"))
+    sketches = scratch_table(sketched.select("doc_id", "text_hash", "sketch.*"))
     originals = scratch_table(
         sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("fingerprint")
@@ -75,17 +97,10 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     entries = originals.selectExpr("doc_id", "n_shingles", "explode(buckets) AS bucket")
     components = _link_crowds(_crowds(entries, "min(doc_id) < max(doc_id)"), texts, similarity)
     classes = _with_component(originals, components).select("fingerprint", "component_id")
-    labelled = join_lookup(sketches.select("doc_id", "n_shingles", "fingerprint"), classes, ["fingerprint"])
+    labelled = join_lookup(sketches.drop("buckets"), classes, ["fingerprint"])
     component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     kept = F.coalesce(component_id == F.col("doc_id"), F.lit(False))
-    return labelled.select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The kept document of each group, with all its columns, once even if its row is repeated."""
-    kept = group_near_duplicates(docs, similarity).where("kept").select("doc_id")
-    # One shuffle and sort by id then serves both the join and the removal of repeats.
-    return docs.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs["*"])
+    return labelled.select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"), "text_hash")
 
 
 def _sketch(similarity: Similarity) -> Column:
@@ -115,7 +130,8 @@ def _crowds(entries: DataFrame, may_link: str) -> DataFrame:
 def _link_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of all links within crowds."""
     # The members grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
-    texts = scratch_table(texts.join(members.hint("shuffle_hash"), "doc_id", "left_semi").distinct())
+    wanted = members.select("doc_id").hint("shuffle_hash")
+    texts = scratch_table(join_lookup(texts, wanted, ["doc_id"], "left_semi").distinct())
     sizes = members.groupBy("hub").agg(_blocks_for(F.sum(_room()), similarity).alias("blocks"))
     large = scratch_table(sizes.where("blocks > 1"))
     members = join_lookup(members, large, ["hub"])

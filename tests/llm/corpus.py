@@ -14,7 +14,7 @@ DOCUMENTS = pa.schema(
 # Names that the operators use for their own columns.
 CLASHING = (
     "score kept size key weight copies epoch site doc lines boilerplate component_id n_shingles hub tile path "
-    "value start payload digest item_id distance target toxic margin no word count n_words replaced"
+    "value start payload digest item_id distance target toxic margin no word count n_words replaced identity lot"
 ).split()
 
 

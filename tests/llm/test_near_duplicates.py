@@ -10,10 +10,11 @@ from hypothesis import strategies as st
 
 from goose_egg.llm import queries, queries_sql
 from goose_egg.llm.components import connected_components, union_find
-from goose_egg.llm.near_duplicates import Similarity, group_near_duplicates
+from goose_egg.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from goose_egg.llm.sketches import bands_needed, overlaps, super_minhash
-from tests.llm.corpus import documents, prose, run_sql, words_of
-from tests.support import assert_same_rows, tuples
+from goose_egg.session import scratch_table
+from tests.llm.corpus import documents, prose, run_sql, sentence, words_of
+from tests.support import assert_same_rows, executed_plan, tuples
 
 
 def smallest_reachable(nodes, links):
@@ -94,6 +95,18 @@ def test_a_much_repeated_row_is_compared_only_once(spark):
     assert tuples(groups) == [(1, 1, 100_000), (2, 1, 1)]
 
 
+def test_dropping_loses_no_unique_text_to_a_shared_or_missing_id(spark, configure):
+    stay = [(None, sentence("a")), (None, sentence("b")), (1, sentence("c", 40)), (2, sentence("d")), (3, None)]
+    go = [(2, sentence("c", 40)), (4, sentence("c", 39)), stay[0], *[stay[2]] * 80_000]
+    docs = scratch_table(documents(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in go + stay]))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert tuples(kept, "doc_id", "text") == [*sorted(stay[:2], key=lambda row: row[1]), *stay[2:]]
+    plan = executed_plan(kept)
+    assert plan.count("Exchange hashpartitioning(identity") == 2 and "partial_first(doc" in plan
+
+
 def test_the_query_matches_its_statement(spark, larger_dir):
     expected = run_sql(larger_dir, queries_sql.NEAR_DUPLICATE_GROUPS)
     assert_same_rows(queries.near_duplicate_groups(spark, larger_dir), expected)
