@@ -4,9 +4,10 @@ Each source gets a budget of words. It is first repeated whole as often as fits.
 document draws an exponential key divided by its quality, and the source's documents are taken in key
 order until the budget is used: weighted sampling without replacement.
 
-Keys come from a hash of the id, so reruns and retried tasks agree. A plan reads the text once, for sizes
-and qualities; everything after that moves a few numbers per document. A source's whole plan comes down to
-its epochs and the last key taken, so the mix itself is a second scan rather than a join of all texts.
+Keys come from a hash of the id, or of the text if there is none, so reruns and retried tasks agree. A plan
+reads the text once, for sizes and qualities; everything after that moves a few numbers per document. A
+source's whole plan comes down to its epochs and the last key taken, so the mix itself is a second scan
+rather than a join of all texts.
 """
 
 from collections.abc import Callable, Sequence
@@ -56,11 +57,11 @@ def plan_mix(
     and the words ``taken``. Documents are taken whole, so a source ends within half a document of its target.
 
     Null sources form one source. One without a positive weight gets nothing. A null or empty text has size
-    0 and is not taken. A null, NaN or non-positive quality is drawn last. Repeated rows, and rows without
-    an id, are documents of their own that draw alike; they are taken in order of size. Texts are counted in full.
+    0 and is not taken. A null, NaN or non-positive quality is drawn last. Repeated rows are documents of
+    their own that draw alike, and a row without an id draws by its text. Texts are counted in full.
     Other columns are ignored, whatever their names, and no rows give no rows.
     """
-    placed = _placed(docs.select("doc_id", *_measures(quality)), weights, budget_share, max_epochs, seed)
+    placed = _placed(docs.select("doc_id", *_measures(quality, seed)), weights, budget_share, max_epochs)
     source, copies = group_name(F.col("pool")).alias("source"), _copies(F.col("selected")).alias("copies")
     planned = placed.select("doc_id", source, "size", "source_size", "target", copies)
     return planned.withColumn("taken", F.col("copies") * F.col("size"))
@@ -80,11 +81,11 @@ def mix_documents(
     is replaced, and all others stay. Rows that tie in key, id and size, such as repeated ones, are all
     taken as often as the most taken of them. Other odd rows are treated as in the plan.
     """
-    placed = _placed(docs.select("doc_id", *_measures(quality)), weights, budget_share, max_epochs, seed)
+    placed = _placed(docs.select("doc_id", *_measures(quality, seed)), weights, budget_share, max_epochs)
     draw = F.struct(*_DRAW_ORDER)
     last_taken = F.max(F.when(F.col("selected"), draw)).alias("last_taken")
     cutoffs = scratch_table(placed.groupBy("pool").agg(F.max("epochs").alias("epochs"), last_taken))
-    drawn = docs.select(F.struct("*").alias("doc"), "doc_id", *_measures(quality)).withColumn("key", _log_key(seed))
+    drawn = docs.select(F.struct("*").alias("doc"), "doc_id", *_measures(quality, seed)).withColumn("key", _log_key())
     rows = join_lookup(drawn, cutoffs, ["pool"], hot=HotKeys(docs.select(_pool()), ["pool"]))
     return _in_epochs(rows, _copies(F.coalesce(draw <= F.col("last_taken"), F.lit(False))))
 
@@ -104,16 +105,18 @@ def _pool() -> Column:
     return group_key(F.col("source")).alias("pool")
 
 
-def _measures(quality: Callable[[Column], Column]) -> list[Column]:
-    """A document's ``pool``, ``size`` and ``quality``, with its words counted once."""
+def _measures(quality: Callable[[Column], Column], seed: int) -> list[Column]:
+    """A document's ``pool``, its random ``lot``, its ``size`` and its ``quality``, with its words counted once."""
+    by_id, by_text = (F.xxhash64(name, F.lit(seed)) for name in ("doc_id", "text"))
+    lot = F.when(F.col("doc_id").isNotNull(), by_id).otherwise(by_text).alias("lot")
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long")
     both = F.transform(F.array(size), lambda words: F.struct(words.alias("size"), quality(words).alias("quality")))
-    return [_pool(), F.inline(both)]
+    return [_pool(), lot, F.inline(both)]
 
 
-def _placed(measured: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int, seed: int) -> DataFrame:
+def _placed(measured: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
     """Each document's ``key``, its source's target and whole ``epochs``, and whether it is ``selected`` once more."""
-    drawn = measured.select("doc_id", "pool", "size", _log_key(seed).alias("key"))
+    drawn = measured.select("doc_id", "pool", "size", _log_key().alias("key"))
     # Strata cut a source's key order into pieces, the largest with about a third of a task's fair share.
     drawn = scratch_table(drawn.withColumn("stratum", F.floor(F.col("key") * shuffle_partitions(drawn.sparkSession))))
 
@@ -162,9 +165,9 @@ def _source_targets(drawn: DataFrame, weights: DataFrame, budget_share: float, m
     return sources.select("pool", "source_size", F.least(cap, F.zeroifnull(weight) * float(level)).alias("target"))
 
 
-def _log_key(seed: int) -> Column:
+def _log_key() -> Column:
     """The logarithm of an exponential draw divided by the document's quality."""
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / float(1 << 52)
+    uniform = (F.shiftrightunsigned("lot", 12) + 0.5) / float(1 << 52)
     quality = F.greatest(F.nanvl(F.col("quality").cast("double"), F.lit(0.0)), F.lit(_LEAST_QUALITY))
     return F.log(-F.log(uniform)) - F.log(F.least(quality, F.lit(1 / _LEAST_QUALITY)))
 
