@@ -4,7 +4,7 @@ import argparse
 from collections.abc import Sequence
 
 from goose_egg.llm import queries
-from goose_egg.session import build_session
+from goose_egg.session import build_session, temporary_tables
 
 QUERIES = (
     queries.near_duplicate_groups,
@@ -29,7 +29,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         options.add_argument("output", help="a new folder for the result")
         options.set_defaults(query=query)
     arguments = parser.parse_args(argv)
-    arguments.query(build_session(), arguments.inputs).write.parquet(arguments.output)
+    spark = build_session()
+    if arguments.query is queries.pseudonymized_texts and not spark.conf.get(queries.PSEUDONYM_KEY_SETTING, None):
+        parser.error(f"set {queries.PSEUDONYM_KEY_SETTING}: anyone could undo pseudonyms made with the trial key")
+    with temporary_tables(spark):
+        arguments.query(spark, arguments.inputs).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

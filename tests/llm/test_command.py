@@ -1,9 +1,19 @@
 """The command line of the corpus queries, run in this process."""
 
+import pytest
+
 from goose_egg.llm.__main__ import main
+from goose_egg.llm.queries import PSEUDONYM_KEY_SETTING
 from tests.support import read_dicts
 
 
 def test_a_query_writes_one_row_per_document(spark, sample_dir, tmp_path):
     main(["quality_verdicts", sample_dir, str(tmp_path / "verdicts.parquet")])
     assert len(read_dicts(tmp_path, "verdicts")) == len(read_dicts(sample_dir, "documents"))
+
+
+def test_pseudonyms_are_not_written_without_a_key(spark, sample_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["pseudonymized_texts", sample_dir, str(tmp_path / "texts.parquet")])
+    assert PSEUDONYM_KEY_SETTING in capsys.readouterr().err
+    assert not (tmp_path / "texts.parquet").exists()
