@@ -12,7 +12,7 @@ from goose_egg.llm import boilerplate, decontamination, mixing, near_duplicates,
 from goose_egg.llm.queries import WEIGHT_CYCLE, toxicity_model
 from goose_egg.llm.tables import read_table
 from goose_egg.llm.text import WORD
-from goose_egg.session import fill_cores, scratch_table
+from goose_egg.session import fill_cores, scratch_folder, temporary_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked at 80% similarity of five-word shingles.
 
-    Texts without words all stay. Of repeated rows one stays, and rows without an id go.
+    Texts without words all stay, and so do rows without an id. Of rows with the same id and text, one stays.
     """
     return near_duplicates.drop_near_duplicates(docs)
 
@@ -63,8 +63,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``. Their results go to the session's shared folder."""
+    """Apply all stages to the documents in ``sf_dir``.
+
+    Each stage's result stays in the session's shared folder under its name. Its working tables are removed.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, fill_cores(docs), sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with temporary_tables(spark):
+            stage(spark, fill_cores(docs), sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs

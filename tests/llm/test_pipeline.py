@@ -5,7 +5,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from goose_egg.session import scratch_table
+from goose_egg.session import scratch_table, shared_folder
+from goose_egg.sources import files
 from tests.llm.corpus import DOCUMENTS, by_id, documents, sentence
 from tests.support import tuples
 
@@ -39,8 +40,8 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, corpus_dir):
     survivors = {
         "toxicity": [None, 0, 2, 3, 4, 5, 6, 7, 8, 8],
         "line_dedup": [None, 0, 2, 3, 5, 6, 7, 8, 8],
-        "near_dedup": [0, 2, 5, 6, 7, 8],
-        "decontamination": [0, 2, 6, 7, 8],
+        "near_dedup": [None, 0, 2, 5, 6, 7, 8],
+        "decontamination": [None, 0, 2, 6, 7, 8],
     }
     *filters, (_, mix_sources) = corpus_pipeline.STAGES
     assert [name for name, _ in filters] == list(survivors)
@@ -50,8 +51,9 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, corpus_dir):
         assert [doc_id for doc_id, in tuples(kept, "doc_id")] == survivors[name]
         docs = kept
     assert (by_id(docs)[0]["text"], by_id(docs)[0]["n_chars"]) == (sentence(0, 60), len(sentence(0, 60)))
-    # Of 180 words, "web" is to give a third and the null source two thirds.
-    assert tuples(mix_sources(spark, docs, corpus_dir), "source", "epoch") == [(None, 1), (None, 2), ("web", 1)]
+    # Of 240 words, "web" is to give a third and the null source two thirds.
+    mix = mix_sources(spark, docs, corpus_dir)
+    assert tuples(mix, "source", "epoch") == [(None, 1), (None, 1), (None, 2), ("web", 1)]
 
 
 def test_one_copy_survives_of_a_text_that_fills_a_third_of_its_source(spark, corpus_dir):
@@ -61,8 +63,11 @@ def test_one_copy_survives_of_a_text_that_fills_a_third_of_its_source(spark, cor
     assert tuples(docs, "doc_id", "text") == [(no, sentence(max(no, 9), 30)) for no in (0, *range(10, 30))]
 
 
-def test_the_whole_run_ends_in_the_mix(spark, corpus_dir):
+def test_the_whole_run_ends_in_the_mix_and_leaves_only_the_results_of_its_stages(spark, corpus_dir):
+    before = set(files.list_names(spark, shared_folder(spark)))
     mix = corpus_pipeline.run(spark, corpus_dir)
+    left = set(files.list_names(spark, shared_folder(spark))) - before
+    assert sorted(name.split("-")[0] for name in left) == sorted(dict(corpus_pipeline.STAGES))
     assert mix.columns == [*DOCUMENTS.names, "epoch"]
     assert tuples(mix, "source", "epoch") == [(None, 1), (None, 2), ("web", 1)]
 
