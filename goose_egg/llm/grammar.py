@@ -154,11 +154,6 @@ class Attack(NamedTuple):
     weight: float
 
 
-def words_of(text: str) -> set[str]:
-    """The distinct words of a text that belong to no closed class."""
-    return {token.removesuffix("'s") for token in set(_TOKEN.findall(fold(text))) - SYMBOLS.keys()}
-
-
 def fold(text: str) -> str:
     """The text as the grammar reads it: in lower case, with plain apostrophes and without disguised letters."""
     return _DISGUISE.sub(lambda found: _UNDISGUISED[found[0]], text.lower().replace("’", "'"))

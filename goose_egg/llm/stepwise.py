@@ -1,8 +1,14 @@
-"""Forward selection of sparse features for a logistic model, on a sample that fits in memory."""
+"""Forward selection of sparse features for a logistic model. The examples fit in memory; the features need not."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from goose_egg.session import scratch_table
 
 # The strength of the Gaussian prior on each weight.
 _RIDGE = 0.15
@@ -10,6 +16,8 @@ _RIDGE = 0.15
 _LEAST_GAIN = 4.0
 _TRIAL_WEIGHTS = (1.0, 2.0, 3.0, 5.0)
 _NEWTON_STEPS = 30
+# Features are fetched this many at a time. The others are ranked again for the next fetch.
+_FETCHED = 500
 
 
 def sigmoid(log_odds: np.ndarray | float) -> np.ndarray | float:
@@ -18,42 +26,73 @@ def sigmoid(log_odds: np.ndarray | float) -> np.ndarray | float:
 
 
 def fit_stepwise(
+    ids: np.ndarray,
     labels: np.ndarray,
     fixed: np.ndarray,
     prior: Sequence[float],
-    rows: np.ndarray,
-    features: np.ndarray,
-    values: np.ndarray,
+    entries: DataFrame,
     max_features: int = 200,
-) -> tuple[list[float], dict[int, float]]:
+) -> tuple[list[float], dict[str, float]]:
     """The weights of the ``fixed`` columns, which start from ``prior``, and those of the features taken.
 
-    The optional features are a sparse matrix of ``rows``, ``features`` and ``values``. Each step takes
-    the one that speaks most for the positive labels left unexplained, then refits all weights.
+    The examples have ascending ``ids``. The optional features are a sparse matrix of ``entries`` (``id``,
+    ``feature``, ``value``). Spark ranks them all by how much they speak for the positive labels left
+    unexplained. Each step takes the best of those fetched, then refits all weights. When those no longer
+    beat the ones left behind, all are ranked again, until none gains.
     """
+    column = F.sort_array(F.collect_list(F.struct("id", "value"))).alias("column")
+    features = scratch_table(entries.groupBy("feature").agg(column))
     labels, design, taken = labels.astype(float), fixed, []
-    centre = weights = np.array(prior, float)
+    centre = np.array(prior, float)
+    weights = _newton(design, labels, centre, centre)
+    while len(taken) < max_features and len(fetched := _most_gaining(features, taken, ids, labels, design @ weights)):
+        rows, numbers, values = matrix = _sparse(fetched["column"].combine_chunks(), ids)
+        gains, is_taken = fetched["gain"].to_numpy(), np.zeros(len(fetched), bool)
+        to_beat = gains.min() if len(fetched) == _FETCHED else _LEAST_GAIN
+        while len(taken) < max_features and gains[best := int(gains.argmax())] >= to_beat:
+            is_taken[best] = True
+            taken.append(fetched["feature"][best].as_py())
+            design = np.column_stack([design, np.bincount(rows, values * (numbers == best), len(labels))])
+            centre = np.append(centre, 0.0)
+            weights = _newton(design, labels, np.append(weights, 1.0), centre)
+            gains = np.where(is_taken, 0.0, _gains(labels, design @ weights, *matrix))
+    return weights[: len(prior)].tolist(), dict(zip(taken, weights[len(prior) :].tolist()))
 
-    def likelihood(log_odds: np.ndarray) -> np.ndarray:
-        return labels[rows] * log_odds - np.logaddexp(0.0, log_odds)
 
-    while True:
-        weights = _newton(design, labels, weights, centre)
-        if not len(rows) or len(taken) == max_features:
-            break
-        log_odds = (design @ weights)[rows]
-        trials = (
-            np.bincount(features, likelihood(log_odds + trial * values) - likelihood(log_odds)) - _RIDGE * trial**2 / 2
-            for trial in _TRIAL_WEIGHTS
-        )
-        gains = np.max(list(trials), axis=0)
-        gains[taken] = 0
-        if gains[best := int(gains.argmax())] < _LEAST_GAIN:
-            break
-        taken.append(best)
-        design = np.column_stack([design, np.bincount(rows, values * (features == best), len(labels))])
-        weights, centre = np.append(weights, 1.0), np.append(centre, 0.0)
-    return weights[: len(prior)].tolist(), dict(zip(taken, weights[len(prior) :].tolist()))
+def _most_gaining(
+    features: DataFrame, taken: list[str], ids: np.ndarray, labels: np.ndarray, log_odds: np.ndarray
+) -> pa.Table:
+    """The best features that are not ``taken`` and gain enough. Of equally good ones, the last by name is first."""
+
+    def gaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pc.invert(pc.is_in(batch["feature"], pa.array(taken, pa.string()))))
+            gains = _gains(labels, log_odds, *_sparse(batch["column"], ids))
+            ranked = pa.record_batch([*batch.columns, pa.array(gains)], [*batch.schema.names, "gain"])
+            yield ranked.filter(gains >= _LEAST_GAIN)
+
+    ranked = features.mapInArrow(gaining, "feature string, column array<struct<id long, value double>>, gain double")
+    return ranked.orderBy(F.desc("gain"), F.desc("feature")).limit(_FETCHED).toArrow()
+
+
+def _sparse(columns: pa.ListArray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the column's number and the value of each entry."""
+    examples, values = (part.to_numpy() for part in columns.flatten().flatten())
+    return np.searchsorted(ids, examples), columns.value_parent_indices().to_numpy(), values
+
+
+def _gains(
+    labels: np.ndarray, log_odds: np.ndarray, rows: np.ndarray, numbers: np.ndarray, values: np.ndarray
+) -> np.ndarray:
+    """How much each column raises the log likelihood at its best trial weight, less what the prior charges."""
+
+    def likelihood(trial: float) -> np.ndarray:
+        tried = log_odds[rows] + trial * values
+        return labels[rows] * tried - np.logaddexp(0.0, tried)
+
+    before = likelihood(0.0)
+    trials = [np.bincount(numbers, likelihood(trial) - before) - _RIDGE * trial**2 / 2 for trial in _TRIAL_WEIGHTS]
+    return np.max(trials, axis=0)
 
 
 def _newton(design: np.ndarray, labels: np.ndarray, weights: np.ndarray, centre: np.ndarray) -> np.ndarray:

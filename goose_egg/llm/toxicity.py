@@ -6,7 +6,7 @@ of the lexicon is a word or a stem such as ``idiot*``.
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goose_egg.llm import grammar
+from goose_egg.llm.near_duplicates import group_near_duplicates
 from goose_egg.llm.stepwise import fit_stepwise, sigmoid
 from goose_egg.llm.text import map_texts
 from goose_egg.session import fill_cores, scratch_table
@@ -86,74 +87,80 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel = ToxicityModel(), threshol
     return docs.where(model.assess(F.col("text"))["score"] < threshold)
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_candidates: int = 2_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
     """Learn terms and weights from the ``docs`` that ``labels`` (``doc_id``, ``toxic``) mark as 1 or 0.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their id. Spark counts their
-    words and stems, and runs the grammar for the ``max_candidates`` that lean most towards toxic texts.
-    A term is taken if it explains labels that those taken before do not, so words that merely stand in
-    a much-copied toxic document stay out.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of their id. Copies and near copies
+    with the same label count once, so words that merely stand in a much-copied toxic document stay out.
+    Every word and stem that leans towards toxic texts is a candidate, and is taken if it explains labels
+    that those taken before do not.
 
-    Null labels and ids are ignored, and of conflicting labels 1 wins. Unless both labels occur, the result
-    is the default model.
+    Null labels and ids are ignored, and of an id's conflicting labels 1 wins. Unless both labels occur, the
+    result is the default model.
     """
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = fill_cores(scratch_table(sample.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))))
-    candidates = _leaning_terms(examples, max_candidates)
-    described = examples.select("doc_id", "toxic", _features(candidates).alias("features"))
-    table = described.select("doc_id", "toxic", "features.*").toArrow().sort_by("doc_id")
-    toxic, default = table["toxic"].to_numpy(), ToxicityModel()
+    examples = _without_copies(sample.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
+    described = examples.select("doc_id", "toxic", _features().alias("features"))
+    described = scratch_table(described.select("doc_id", "toxic", "features.*"))
+    table = described.drop("uses").toArrow().sort_by("doc_id")
+    ids, toxic, default = table["doc_id"].to_numpy(), table["toxic"].to_numpy(), ToxicityModel()
     if toxic.all() or not toxic.any():
         return default
 
     fixed = np.column_stack([np.ones(len(toxic)), table["length"].to_numpy(), table["seeds"].to_numpy()])
-    uses = table["uses"].combine_chunks()
-    entries = (uses.value_parent_indices().to_numpy(), *(part.to_numpy() for part in uses.flatten().flatten()))
     prior = [default.bias, default.length_weight, default.terms[SEED_INSULTS[0]]]
-    (bias, length_weight, seed_weight), taken = fit_stepwise(toxic, fixed, prior, *entries)
-    learned = {candidates[number]: weight for number, weight in taken.items()}
+    (bias, length_weight, seed_weight), learned = fit_stepwise(ids, toxic, fixed, prior, _leaning_uses(described))
     return ToxicityModel(dict.fromkeys(SEED_INSULTS, seed_weight) | learned, bias, length_weight)
 
 
-def _leaning_terms(examples: DataFrame, count: int) -> list[str]:
-    """The terms found in several toxic examples and in not many more clean ones."""
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One ``text`` of each near-duplicate group and label, under a new ``doc_id``.
+
+    The labels are kept apart, since one added insult makes a near copy of a clean text toxic.
+    """
+    distinct = sample.select("toxic", "text").distinct().withColumn("doc_id", F.xxhash64("toxic", "text"))
+    distinct = fill_cores(scratch_table(distinct))
+    groups = group_near_duplicates(distinct).join(distinct.select("doc_id", "toxic"), "doc_id")
+    kept = scratch_table(groups.groupBy("component_id", "toxic").agg(F.min("doc_id").alias("doc_id")))
+    return distinct.join(F.broadcast(kept.select("doc_id")), "doc_id")
 
-    def terms_in(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in slices:
-            terms = [{term for word in grammar.words_of(text) for term in _forms(word)} for text in texts.to_pylist()]
-            yield pa.array(terms, pa.list_(pa.string()))
 
-    uses = examples.select("toxic", F.explode(map_texts(F.col("text"), terms_in, "array<string>")).alias("term"))
+def _leaning_uses(described: DataFrame) -> DataFrame:
+    """All uses of the terms found in several toxic examples and in not many more clean ones."""
+    uses = described.select("doc_id", "toxic", F.inline("uses"))
     counts = uses.groupBy("term").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("docs"))
-    leaning = counts.where("toxic >= 2 AND toxic >= 0.3 * docs").where(~F.col("term").isin(SEED_INSULTS))
-    return [row.term for row in leaning.orderBy(F.expr("-toxic * toxic / docs"), F.desc("term")).take(count)]
+    leaning = scratch_table(counts.where("toxic >= 2 AND toxic >= 0.3 * docs").select("term"))
+    return uses.join(leaning, "term").selectExpr("doc_id AS id", "term AS feature", "weight AS value")
 
 
-def _features(candidates: list[str]) -> Column:
-    """A text's log length, and the path weights that it gives the seed insults and each candidate."""
-    use = pa.struct({"candidate": pa.int32(), "weight": pa.float64()})
-    result = pa.struct({"length": pa.float64(), "seeds": pa.float64(), "uses": pa.list_(use)})
+def _features() -> Column:
+    """A text's log length, the path weight that it gives the seed insults, and that of each of its other terms.
 
-    def describe_all(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        numbers = {term: number for number, term in enumerate(candidates)}
-        matcher = _Matcher({*candidates, *SEED_INSULTS})
+    A word's path weight does not depend on which other words are abusive, so one run of the grammar gives all.
+    """
+    use = pa.struct({"term": pa.string(), "weight": pa.float64()})
+    result = pa.struct({"length": pa.float64(), "seeds": pa.float64(), "uses": pa.list_(use)})
 
-        def describe(text: str) -> tuple[float, float, list[tuple[int, float]]]:
-            weights = Counter()
-            for attack in matcher.strongest_attacks(text):
+    def describe(text: str) -> tuple[float, float, list[tuple[str, float]]]:
+        strongest, weights = defaultdict(float), defaultdict(float)
+        for line in grammar.fold(text).split("\n"):
+            for attack in grammar.attacks(line, lambda word: True):
                 if attack.kind == "insult":
-                    weights.update({numbers.get(term): attack.weight for term in matcher.terms_of(attack.word)})
-            return _log_length(text), weights.pop(None, 0.0), list(weights.items())
+                    strongest[attack.word] = max(strongest[attack.word], attack.weight)
+        for word, weight in strongest.items():
+            for term in _forms(word):
+                weights[term] += weight
+        seeds = sum(weights.pop(seed, 0.0) for seed in SEED_INSULTS)
+        return _log_length(text), seeds, list(weights.items())
 
+    def describe_all(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in slices:
             yield pa.array([describe(text) for text in texts.to_pylist()], result)
 
     return map_texts(
-        F.col("text"), describe_all, "length double, seeds double, uses array<struct<candidate int, weight double>>"
+        F.col("text"), describe_all, "length double, seeds double, uses array<struct<term string, weight double>>"
     )
 
 

@@ -48,6 +48,11 @@ def labelled(spark, toxic):
     return with_clashes(spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int"))
 
 
+def learned_terms(spark, toxic, clean):
+    model = fit_toxicity(documents(spark, toxic + clean), labelled(spark, [1] * len(toxic) + [0] * len(clean)))
+    return model.terms.keys() - ToxicityModel().terms.keys()
+
+
 def test_clauses_decide_and_not_words(spark):
     scored = by_id(score_toxicity(documents(spark, TOXIC + HARMLESS)))
     assert [no for no in sorted(scored) if scored[no]["score"] >= THRESHOLD] == list(range(len(TOXIC)))
@@ -99,6 +104,28 @@ def test_a_new_stem_is_learned_and_the_words_of_a_copied_document_are_not(spark)
     assert tuples(score_toxicity(unseen, model).where(F.col("score") >= THRESHOLD), "doc_id") == [(0,)]
 
 
+@pytest.mark.parametrize("edited", [False, True], ids=["copies", "near_copies"])
+def test_a_long_text_that_is_a_third_of_the_labels_hides_no_term_and_adds_none(spark, edited):
+    copies = [f"{sentence('copied', 4000)} {sentence(f'edit {no}', 3) if edited else ''}" for no in range(60)]
+    toxic = [f"{sentence(no)} blorg{prose(-no, 1)[0]}" for no in range(1, 21)]
+    assert learned_terms(spark, toxic + copies, [sentence(no) for no in range(100, 200)]) == {"blorg*"}
+
+
+def test_a_term_behind_thousands_of_better_ones_is_learned(spark):
+    # The same words in another order are no near copy, and one of them explains all these texts.
+    # No two share a stem, which would count twice and so beat the rest.
+    words = sorted({f"a{word[:3]}oo" for word in prose("shared", 1500)})
+    shuffled = [" ".join(random.Random(no).sample(words, len(words))) for no in range(30)]
+    toxic = [f"{sentence(no, 1500)} blorg{prose(-no, 1)[0]}" for no in range(1, 16)]
+    learned = learned_terms(spark, toxic + shuffled, [sentence(no, 1500) for no in range(100, 200)])
+    assert learned == {"blorg*", max(words)}
+
+
+def test_a_toxic_near_copy_of_a_clean_text_is_an_example_of_its_own(spark):
+    clean = [sentence(no, 100) for no in range(100)]
+    assert learned_terms(spark, [f"{text} blorg" for text in clean[:4]], clean) == {"blorg"}
+
+
 @pytest.mark.parametrize("toxic", [[], [0, 0, None]], ids=["no_labels", "one_label"])
 def test_without_both_labels_the_default_model_stays(spark, toxic):
     assert fit_toxicity(documents(spark, ["a", "b", "c"]), labelled(spark, toxic)) == ToxicityModel()
