@@ -1,6 +1,7 @@
 """Forward selection of sparse features for a logistic model. The examples fit in memory; the features need not."""
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +27,7 @@ def sigmoid(log_odds: np.ndarray | float) -> np.ndarray | float:
 
 
 def fit_stepwise(
-    ids: np.ndarray,
-    labels: np.ndarray,
-    fixed: np.ndarray,
-    prior: Sequence[float],
-    entries: DataFrame,
-    max_features: int = 200,
+    ids: np.ndarray, labels: np.ndarray, fixed: np.ndarray, prior: Sequence[float], entries: DataFrame
 ) -> tuple[list[float], dict[str, float]]:
     """The weights of the ``fixed`` columns, which start from ``prior``, and those of the features taken.
 
@@ -42,20 +38,20 @@ def fit_stepwise(
     """
     column = F.sort_array(F.collect_list(F.struct("id", "value"))).alias("column")
     features = scratch_table(entries.groupBy("feature").agg(column))
-    labels, design, taken = labels.astype(float), fixed, []
+    labels, design, taken = labels.astype(float), _Design(*np.nonzero(fixed), fixed[fixed != 0], *fixed.shape), []
     centre = np.array(prior, float)
     weights = _newton(design, labels, centre, centre)
-    while len(taken) < max_features and len(fetched := _most_gaining(features, taken, ids, labels, design @ weights)):
+    while len(fetched := _most_gaining(features, taken, ids, labels, design.times(weights))):
         rows, numbers, values = matrix = _sparse(fetched["column"].combine_chunks(), ids)
         gains, is_taken = fetched["gain"].to_numpy(), np.zeros(len(fetched), bool)
         to_beat = gains.min() if len(fetched) == _FETCHED else _LEAST_GAIN
-        while len(taken) < max_features and gains[best := int(gains.argmax())] >= to_beat:
+        while gains[best := int(gains.argmax())] >= to_beat:
             is_taken[best] = True
             taken.append(fetched["feature"][best].as_py())
-            design = np.column_stack([design, np.bincount(rows, values * (numbers == best), len(labels))])
+            design = design.with_column(rows[numbers == best], values[numbers == best])
             centre = np.append(centre, 0.0)
             weights = _newton(design, labels, np.append(weights, 1.0), centre)
-            gains = np.where(is_taken, 0.0, _gains(labels, design @ weights, *matrix))
+            gains = np.where(is_taken, 0.0, _gains(labels, design.times(weights), *matrix))
     return weights[: len(prior)].tolist(), dict(zip(taken, weights[len(prior) :].tolist()))
 
 
@@ -95,13 +91,47 @@ def _gains(
     return np.max(trials, axis=0)
 
 
-def _newton(design: np.ndarray, labels: np.ndarray, weights: np.ndarray, centre: np.ndarray) -> np.ndarray:
+class _Design(NamedTuple):
+    """A sparse matrix, so that a refit costs what the features hold and not the square of their number."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    height: int
+    width: int
+
+    def with_column(self, rows: np.ndarray, values: np.ndarray) -> "_Design":
+        added = rows, np.full(len(rows), self.width), values
+        return _Design(*map(np.append, self[:3], added), self.height, self.width + 1)
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * weights[self.columns], self.height)
+
+    def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, self.values * row_weights[self.rows], self.width)
+
+
+def _newton(design: _Design, labels: np.ndarray, weights: np.ndarray, centre: np.ndarray) -> np.ndarray:
     for _ in range(_NEWTON_STEPS):
-        chances = sigmoid(design @ weights)
-        curvature = (design.T * (chances * (1 - chances))) @ design + _RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, design.T @ (labels - chances) - _RIDGE * (weights - centre))
+        chances = sigmoid(design.times(weights))
+        slope = design.column_sums(labels - chances) - _RIDGE * (weights - centre)
+        step = _newton_step(design, chances * (1 - chances), slope)
         longest = np.abs(step).max()
         weights = weights + step / max(1.0, longest)
         if longest < 1e-6:
             break
     return weights
+
+
+def _newton_step(design: _Design, variances: np.ndarray, slope: np.ndarray) -> np.ndarray:
+    """Divide ``slope`` by the curvature, by conjugate gradients scaled with its diagonal."""
+    diagonal = design._replace(values=design.values**2).column_sums(variances) + _RIDGE
+    step, residual, direction = np.zeros(len(slope)), slope, slope / diagonal
+    error = first_error = np.sum(residual**2 / diagonal)
+    while error > 1e-12 * first_error:
+        curved = design.column_sums(variances * design.times(direction)) + _RIDGE * direction
+        length = error / np.sum(direction * curved)
+        step, residual = step + length * direction, residual - length * curved
+        last_error, error = error, np.sum(residual**2 / diagonal)
+        direction = residual / diagonal + error / last_error * direction
+    return step

@@ -126,6 +126,13 @@ def test_a_toxic_near_copy_of_a_clean_text_is_an_example_of_its_own(spark):
     assert learned_terms(spark, [f"{text} blorg" for text in clean[:4]], clean) == {"blorg"}
 
 
+def test_the_lexicon_grows_as_long_as_terms_gain(spark):
+    insults = {word[:4] for word in prose("insults", 230)}
+    toxic = [f"{sentence(f'{word} {no}', 3)} You {word}." for word in sorted(insults) for no in range(8)]
+    assert len(insults) > 200
+    assert learned_terms(spark, toxic, [sentence(no, 5) for no in range(4000)]) == insults
+
+
 @pytest.mark.parametrize("toxic", [[], [0, 0, None]], ids=["no_labels", "one_label"])
 def test_without_both_labels_the_default_model_stays(spark, toxic):
     assert fit_toxicity(documents(spark, ["a", "b", "c"]), labelled(spark, toxic)) == ToxicityModel()
