@@ -8,10 +8,14 @@ for the pieces, and measure the distance only around their hits, with Myers' bit
 Items made from one template share pieces, so most hits can be false. Those with too few of the item's
 words nearby are dismissed in bulk first, which loses no match.
 
+An item with few words but many characters, or in a script without spaces, is sought in the same way among
+the characters of the documents. See :class:`EditBudget`.
+
 The benchmark is indexed once and travels to the tasks in blocks of bounded size. The corpus is scanned
 once per block and never shuffled.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -30,6 +34,15 @@ from goose_egg.session import scratch_table
 # The text of one block of items. For ordinary prose, its index takes about twice as much.
 BLOCK_BYTES = 32_000_000
 
+_LOG = logging.getLogger(__name__)
+
+# Scripts that put no spaces between words, and those in which a character is a whole syllable.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+_SYLLABIC = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Hangul}]"
+# Spreads code points over all 64 bits, and being odd keeps them distinct.
+_SPREAD = np.uint64(0xD6E8FEB86659FD93)
+# A longer piece is looked up by its beginning, which every run that holds the piece holds too.
+_LONGEST_PIECE = 16
 _FILTER_BITS = 24
 _HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
 # Hits, and their items' words, are looked at this many at a time.
@@ -41,15 +54,20 @@ _MATCH = pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "item_words":
 class EditBudget:
     """An item may differ in ``error_pct`` percent of its words, rounded down.
 
-    Items of fewer than ``min_words`` words are not sought, since ordinary text has them by chance.
+    Items of fewer than ``min_words`` words, and those mostly in a script without spaces, are sought by their
+    letters and digits if they have ``min_chars`` of them. A Chinese, Japanese or Korean one counts double there.
+    The budget is then a share of the characters in scripts without spaces, so other short items must be exact.
+
+    Items too short by both measures are not sought, since ordinary text has them by chance. Their number is logged.
     """
 
     error_pct: int = 20
     min_words: int = 5
+    min_chars: int = 20
 
     def __post_init__(self):
-        if not 0 <= self.error_pct < 100 or self.min_words < 1:
-            raise ValueError("The error budget must be 0 to 99 percent, and items need at least one word.")
+        if not 0 <= self.error_pct < 100 or min(self.min_words, self.min_chars) < 1:
+            raise ValueError("The error budget must be 0 to 99 percent, and items need at least one word and letter.")
 
     def edits(self, words: int | np.ndarray) -> int | np.ndarray:
         """The budget of an item with so many words."""
@@ -62,7 +80,8 @@ def find_leaks(
     """One row for each row of ``docs`` (``doc_id``, ``text``) and each item (``item_id``, ``text``) that it holds.
 
     Next to the two ids are the least ``distance``, the number of ``item_words``, and the ``end_word`` of
-    the first best match, counted from 1. A block of items has about ``block_bytes`` of text.
+    the first best match, counted from 1. All three count letters and digits for an item that is found only
+    by its characters. A block of items has about ``block_bytes`` of text.
 
     Null and empty texts, on either side, match nothing. Null ids are carried along. A repeated item
     counts once, and a repeated document each time. Texts of any length are searched in full.
@@ -134,19 +153,42 @@ def myers_search(pattern: Sequence[Hashable], text: Iterable[Hashable]) -> tuple
 
 
 def _indexed_blocks(benchmark: DataFrame, budget: EditBudget, block_bytes: int) -> Iterator[Broadcast]:
-    """The fields of a :class:`_PieceIndex` for each block of items. Executors can load those without this package."""
+    """The fields of the :func:`_indexes` of each block of items. Executors can load those without this package."""
     items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     items = items.dropna(subset="text").distinct()
     blocks = 1 + (benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
+    skipped = 0
     for block in range(blocks):
         of_block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        yield benchmark.sparkSession.sparkContext.broadcast(vars(_PieceIndex.of(of_block, budget)))
+        by_words, by_chars = _indexes(of_block, budget)
+        skipped += len(of_block) - len(np.union1d(by_words.piece_items, by_chars.piece_items))
+        yield benchmark.sparkSession.sparkContext.broadcast((vars(by_words), vars(by_chars)))
+    if skipped:
+        _LOG.warning("Benchmark items too short to be sought under %s: %d", budget, skipped)
+
+
+def _indexes(items: pa.Table, budget: EditBudget) -> tuple["_PieceIndex", "_PieceIndex"]:
+    """One index of the items sought by words, and one of those sought by characters. Both number all items."""
+    ids, texts = (items[name].combine_chunks() for name in ("item_id", "text"))
+    words, letters = _plain_words(texts), _letters(texts)
+    has_words, length = words.counts() >= budget.min_words, pc.utf8_length(letters).to_numpy()
+    unspaced, syllabic = (pc.count_substring_regex(letters, script).to_numpy() for script in (_UNSPACED, _SYLLABIC))
+    has_chars = (~has_words | (2 * unspaced > length)) & (length + syllabic >= budget.min_chars)
+    chars = _plain_chars(pc.if_else(has_chars, letters, ""))
+    return (
+        _PieceIndex.of(ids, words, budget.edits(words.counts()), has_words),
+        _PieceIndex.of(ids, chars, budget.edits(unspaced.astype(np.int64)), has_chars),
+    )
 
 
 def _matches_in(block: Broadcast) -> Column:
     def search(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = _PieceIndex(**block.value)
-        return (pa.array(index.matches(texts), pa.list_(_MATCH)) for texts in slices)
+        by_words, by_chars = (_PieceIndex(**fields) for fields in block.value)
+        for texts in slices:
+            found = by_words.matches(_plain_words(texts))
+            if len(by_chars.pieces):
+                found = [chars | words for chars, words in zip(by_chars.matches(_plain_chars(texts)), found)]
+            yield pa.array([list(matches.values()) for matches in found], pa.list_(_MATCH))
 
     return map_texts(F.col("text"), search, "array<struct<item_id long, distance int, item_words int, end_word int>>")
 
@@ -155,7 +197,8 @@ def _matches_in(block: Broadcast) -> Column:
 class _PieceIndex:
     """A block of items, and the sorted hashes of their ``pieces``, each with its item and its offset in it.
 
-    Item ``n`` has the words ``words[bounds[n]:bounds[n + 1]]`` and a budget of ``edits[n]``.
+    Item ``n`` has the words ``words[bounds[n]:bounds[n + 1]]`` and a budget of ``edits[n]``. In an index
+    by characters, each character stands for a word.
     """
 
     ids: pa.Array
@@ -168,24 +211,23 @@ class _PieceIndex:
     piece_offsets: np.ndarray
 
     @classmethod
-    def of(cls, items: pa.Table, budget: EditBudget) -> "_PieceIndex":
-        words = _plain_words(items["text"].combine_chunks())
-        sizes, edits = words.counts(), budget.edits(words.counts())
-        counts = np.where(sizes >= budget.min_words, edits + 1, 0)
+    def of(cls, ids: pa.Array, words: Words, edits: np.ndarray, sought: np.ndarray) -> "_PieceIndex":
+        sizes, counts = words.counts(), np.where(sought, edits + 1, 0)
         item = np.repeat(np.arange(len(sizes), dtype=np.int32), counts)
         number = np.arange(len(item)) - (np.cumsum(counts) - counts)[item]
         offsets, ends = (sizes[item] * cut // counts[item] for cut in (number, number + 1))
+        ends = np.minimum(ends, offsets + _LONGEST_PIECE)
         lengths, pieces = np.unique(ends - offsets).tolist(), np.zeros(len(item), np.uint64)
         for length in lengths:
             chosen = ends - offsets == length
             starts = words.bounds[item[chosen]] + offsets[chosen]
             pieces[chosen] = chain_hashes(words.hashes[starts + shift] for shift in range(length))
-        ids, order = items["item_id"].combine_chunks(), np.argsort(pieces)
+        order = np.argsort(pieces)
         return cls(ids, words.hashes, words.bounds, edits, lengths, pieces[order], item[order], offsets[order])
 
-    def matches(self, texts: pa.Array) -> list[list[tuple]]:
-        words = _plain_words(texts)
-        found = [[] for _ in range(len(texts))]
+    def matches(self, words: Words) -> list[dict[int, tuple]]:
+        """For each text, its matches by the number of their item."""
+        found = [{} for _ in words.counts()]
         for (text, item), starts in self._likely_starts(words).items():
             pattern, sequence = self.words[self.bounds[item] : self.bounds[item + 1]].tolist(), words.of_text(text)
             edits, results = int(self.edits[item]), []
@@ -194,7 +236,7 @@ class _PieceIndex:
                 results.append((distance, low + end))
             distance, end = min(results)
             if distance <= edits:
-                found[text].append((self.ids[item].as_py(), distance, len(pattern), end))
+                found[text][item] = self.ids[item].as_py(), distance, len(pattern), end
         return found
 
     def _likely_starts(self, words: Words) -> dict[tuple[int, int], set[int]]:
@@ -253,6 +295,18 @@ def _plain_words(texts: pa.Array) -> Words:
     return Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN \n]+", " "))
 
 
+def _letters(texts: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN]+", "")
+
+
+def _plain_chars(texts: pa.Array) -> Words:
+    """The letters and digits of the texts, each as a word of its own."""
+    letters = _letters(texts)
+    counts = pc.utf8_length(letters).to_numpy()
+    points = np.frombuffer("".join(letters.to_pylist()).encode("utf-32-le"), "<u4").astype(np.uint64)
+    return Words(points * _SPREAD, np.repeat(np.arange(len(counts)), counts), np.append(0, np.cumsum(counts)))
+
+
 def _merged(ranges: Iterable[tuple[int, int]]) -> list[list[int]]:
     """Ascending ranges with those that overlap joined, so that no word is compared with an item twice."""
     merged = []
