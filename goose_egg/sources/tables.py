@@ -6,7 +6,6 @@ that they now have. Reading joins the two, and :meth:`Table.compact` folds them
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,9 +15,6 @@ from pyspark.sql.types import DateType, StructType
 from goose_egg.operators.skew import join_lookup, sort_evenly
 from goose_egg.sources.versions import Version, VersionedFolder
 
-# Beyond this many patches, the newest ones are merged into one.
-MAX_PATCHES = 12
-
 # Marks the rows of a patch that only name one of its keys.
 _IS_KEY = "_is_key"
 
@@ -74,7 +70,7 @@ class Table(VersionedFolder):
             raise ValueError(f"{self.path} is patched by {previous.details['key']}, not by {keys.columns}.")
         rows = self._scan(previous, []).drop(_IS_KEY).unionByName(rows, allowMissingColumns=True)
         subfolder = self._write(_with_keys(rows, keys))
-        parts = {**self._fewer_parts(previous), str(previous.number + 1): subfolder}
+        parts = {**previous.parts, str(previous.number + 1): subfolder}
         self._publish(previous, parts, **_describe(previous, rows, keys.columns, batch) | details)
 
     def has_taken(self, batch: MicroBatch) -> bool:
@@ -122,6 +118,14 @@ class Table(VersionedFolder):
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{version.parts[part]}" for part in parts))
 
+    def _numbered(self, version: Version, parts: Sequence[str]) -> DataFrame:
+        """One scan of any number of ``parts``. Each row has the number of its ``_part``, known by its folder."""
+        if len(parts) < 2:
+            return self._scan(version, parts).withColumn("_part", F.lit(int(parts[0]) if parts else 0))
+        numbers = ", ".join(f"'{version.parts[part].split('/')[-1]}', {int(part)}" for part in parts)
+        folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+        return self._scan(version, parts).withColumn("_part", F.expr(f"map({numbers})[{folder}]"))
+
     def _keys(self, version: Version, patches: Sequence[str]) -> DataFrame:
         named = self._scan(version, patches).where(_IS_KEY).select(*version.details["key"])
         return named.distinct() if len(patches) > 1 else named
@@ -131,10 +135,11 @@ class Table(VersionedFolder):
     ) -> DataFrame:
         """The rows of ``parts`` that no later one among them replaces."""
         near = F.lit(True) if keys is None else _may_match(keys)
-        scans = [self._scan(version, [part]).withColumn("_part", F.lit(int(part))) for part in parts]
-        stored = reduce(DataFrame.union, scans or [self._scan(version, [])]).where(near & F.col(_IS_KEY).isNull())
+        stored = self._numbered(version, parts[:1]).where(near & F.col(_IS_KEY).isNull())
         if len(parts) > 1:
-            key, named = version.details["key"], reduce(DataFrame.union, scans[1:]).where(_IS_KEY)
+            patches = self._numbered(version, parts[1:])
+            stored = stored.union(patches.where(near & F.col(_IS_KEY).isNull()))
+            key, named = version.details["key"], patches.where(_IS_KEY)
             named = named.where(near) if keys is not None and keys.columns[0] in key else named
             newest = named.groupBy(*key).max("_part") if len(parts) > 2 else named.select(*key, "_part")
             stored = join_lookup(stored, newest.toDF(*key, "_newest"), key).where("_newest IS NULL OR _part = _newest")
@@ -143,17 +148,6 @@ class Table(VersionedFolder):
         names = StructType.fromJson(version.details["schema"]).names
         return stored.select(*(name for name in names if bookkeeping or not name.startswith("_")))
 
-    def _fewer_parts(self, version: Version) -> dict[str, str]:
-        """Merge the newest patches, back to one that spans more versions than they, so rows are seldom rewritten."""
-        names = list(version.parts)
-        if len(names) <= MAX_PATCHES:
-            return version.parts
-        ends, cut = list(map(int, names)), len(names) - 2
-        while cut > 1 and ends[cut - 1] - ends[cut - 2] <= ends[-1] - ends[cut - 1]:
-            cut -= 1
-        merged = _with_keys(self._resolve(version, names[cut:], bookkeeping=True), self._keys(version, names[cut:]))
-        return {name: version.parts[name] for name in names[:cut]} | {names[-1]: self._write(merged)}
-
 
 @dataclass(frozen=True)
 class Changes:

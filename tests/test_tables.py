@@ -15,12 +15,12 @@ from goose_egg.operators.grading import grade_predictions
 from goose_egg.operators.merge import as_history
 from goose_egg.operators.predictions import distinct_matchups, predict_live, predict_snapshot
 from goose_egg.plans import history, refresh
-from goose_egg.sources import files, tables
+from goose_egg.sources import files
 from goose_egg.sources.inputs import Inputs
 from goose_egg.sources.tables import MicroBatch
 from goose_egg.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.support import assert_same_rows, dicts, fetched, frame, game, read_dicts, tuples
+from tests.support import assert_same_rows, dicts, executed_plan, fetched, frame, game, read_dicts, tuples
 
 GAMES = [
     game(1, "2025-04-30", "Owls", "Bears", "2.0", "0.0"),
@@ -134,8 +134,20 @@ def test_a_table_knows_the_batches_that_it_has_taken(spark, warehouse):
         table.patch(spark.range(1), spark.range(1).toDF("other"))
 
 
-def test_patches_are_merged_and_compacted_without_changing_any_rows(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PATCHES", 3)
+def test_patches_are_only_appended_and_their_number_adds_no_scans(spark, warehouse):
+    table, scans = warehouse.table("numbers"), set()
+    table.replace(spark.range(4).withColumn("step", F.lit(0)))
+    for step in range(1, 16):
+        keys = spark.range(step % 3, step % 3 + 1, numPartitions=1)
+        table.patch(keys.withColumn("step", F.lit(step)), keys)
+        if step in (2, 15):
+            scans.add(executed_plan(table.read()).count("FileScan"))
+    assert (len(table.current().parts), table.unused_folders()) == (16, [])
+    assert len(scans) == 1 and 0 not in scans
+    assert tuples(table.read()) == [(0, 15), (1, 13), (2, 14), (3, 0)]
+
+
+def test_patches_are_resolved_and_compacted_without_changing_any_rows(spark, warehouse):
     table, eager, lagging = map(warehouse.table, ("numbers", "eager", "lagging"))
     table.replace(spark.range(6).withColumn("step", F.lit(0)))
     lagging.derive_from(table, lambda rows: rows)
@@ -146,7 +158,7 @@ def test_patches_are_merged_and_compacted_without_changing_any_rows(spark, wareh
         table.patch(keys.where(F.col("id") > step).withColumn("step", F.lit(step)), keys)
         expected = {key: value for key, value in expected.items() if key != step} | {step + 1: step, step + 2: step}
         eager.derive_from(table, lambda rows: rows)
-        assert len(table.current().parts) <= 4
+        assert len(table.current().parts) == step + 1
     first_part = next(iter(eager.current().parts))
     table.compact()
     for follower in (eager, lagging):
