@@ -113,7 +113,7 @@ def test_a_long_text_that_is_a_third_of_the_labels_hides_no_term_and_adds_none(s
 
 def test_a_term_behind_thousands_of_better_ones_is_learned(spark):
     # The same words in another order are no near copy, and one of them explains all these texts.
-    # No two share a stem, which would count twice and so beat the rest.
+    # They share no stem with each other or with the other texts, so they are equally good.
     words = sorted({f"a{word[:3]}oo" for word in prose("shared", 1500)})
     shuffled = [" ".join(random.Random(no).sample(words, len(words))) for no in range(30)]
     toxic = [f"{sentence(no, 1500)} blorg{prose(-no, 1)[0]}" for no in range(1, 16)]
