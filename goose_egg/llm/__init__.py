@@ -4,12 +4,15 @@
 archives           write and read WARC records in seekable Zstandard bundles
 boilerplate        drop lines that a site repeats on many of its pages
 decontamination    find benchmark items in documents, allowing for edits
+extraction         take the article out of a web page, by scoring its tree
 languages          name a text's language by how well it compresses
 mixing             sample sources up or down to target weights
 near_duplicates    group documents whose word shingles are nearly the same
+negatives          mine vectors of another label that score almost like a positive
 pseudonyms         replace personal numbers, dates and addresses by keyed look-alikes
 quality            clean documents line by line, and reject those that lose too much
 secrets            find credentials, with a random forest against false alarms
+spelling           group rare spellings under the common word one edit away
 toxicity           score insults and threats clause by clause
 queries            the operators applied to the tables of a folder
 =================  ==========================================================================

@@ -16,6 +16,9 @@ QUERIES = (
     queries.predicted_languages,
     queries.source_mix,
     queries.pseudonymized_texts,
+    queries.main_texts,
+    queries.spelling_variants,
+    queries.hard_negatives,
 )
 
 

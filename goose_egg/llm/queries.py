@@ -5,11 +5,22 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goose_egg.llm import boilerplate, decontamination, languages, mixing, pseudonyms, quality, toxicity
+from goose_egg.llm import (
+    boilerplate,
+    decontamination,
+    extraction,
+    languages,
+    mixing,
+    negatives,
+    pseudonyms,
+    quality,
+    spelling,
+    toxicity,
+)
 from goose_egg.llm.archives import Archive, resolve_revisits
 from goose_egg.llm.near_duplicates import Similarity, group_near_duplicates
-from goose_egg.llm.tables import held_out, read_documents, read_table
-from goose_egg.session import scratch_folder, scratch_table
+from goose_egg.llm.tables import held_out, is_anchor, read_documents, read_table
+from goose_egg.session import fill_cores, scratch_folder, scratch_table
 
 # The session setting with the key for pseudonyms, and the key that stands in for it in trials.
 PSEUDONYM_KEY_SETTING = "spark.gooseEgg.pseudonyms.secret"
@@ -17,6 +28,8 @@ TRIAL_KEY = "trial key, not for real data"
 
 # Sources in order of their names take these weights in turn.
 WEIGHT_CYCLE = (1, 2, 3)
+# Shorter words are one edit from too many others to tell a misspelling from another word.
+MIN_WORD_LENGTH = 6
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +106,23 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     changed = pseudonyms.pseudonymize(read_documents(spark, data_dir), key)
     kinds = F.array_join(F.array_sort(F.array_distinct("replaced.kind")), ",")
     return changed.select("doc_id", "text", F.size("replaced").alias("n_replaced"), kinds.alias("kinds"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as one line of ``text``, without menus, adverts, comments and other furniture."""
+    articles = extraction.extract_main_text(fill_cores(read_table(spark, data_dir, "pages")))
+    text = F.array_join("blocks", " ")
+    return articles.select(
+        "page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"), "container", "score"
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of six letters or more that occurs five times, with the common ``form`` that it may misspell."""
+    words = spelling.split_words(read_documents(spark, data_dir), MIN_WORD_LENGTH)
+    return spelling.group_variants(spelling.count_words(words, MIN_WORD_LENGTH))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triplets of an anchor, a positive and a negative that scores nearly as well, for one vector in a hundred."""
+    return negatives.mine_hard_negatives(read_table(spark, data_dir, "embeddings"), is_anchor())

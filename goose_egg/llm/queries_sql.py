@@ -45,3 +45,51 @@ SELECT doc_id,
        count(line)::INT AS n_lines, (count(*) FILTER (WHERE dropped))::INT AS n_dropped
 FROM (SELECT doc_id FROM documents) LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
+
+# Over a table ``words`` with one row per occurrence. Near words agree once the edited letter is left out.
+VARIANTS_OF_WORDS = """
+WITH RECURSIVE vocabulary AS MATERIALIZED (
+    SELECT word, count(*) AS n FROM words WHERE length(word) >= 6 GROUP BY word HAVING n >= 5),
+gapped AS MATERIALIZED (
+    SELECT word, n, gap, word[:gap - 1] || word[gap + 1:] AS rest
+    FROM (SELECT *, unnest(range(1, length(word) + 1)) AS gap FROM vocabulary)),
+near AS (
+    SELECT a.word, b.word AS other, b.n AS other_n FROM gapped a JOIN gapped b USING (gap, rest) WHERE a.word <> b.word
+    UNION SELECT a.word, b.word, b.n FROM gapped a JOIN vocabulary b ON a.rest = b.word
+    UNION SELECT b.word, a.word, a.n FROM gapped a JOIN vocabulary b ON a.rest = b.word),
+linked AS MATERIALIZED (
+    SELECT word, n, count(other) AS n_near,
+           CASE WHEN max(other_n) >= 5 * n THEN first(other ORDER BY other_n DESC, other) END AS form,
+           CASE WHEN max(other_n) >= 5 * n THEN max(other_n) END AS form_n
+    FROM vocabulary LEFT JOIN near USING (word) GROUP BY word, n),
+rooted AS (
+    SELECT word, word AS root FROM linked WHERE form IS NULL
+    UNION ALL SELECT linked.word, root FROM rooted JOIN linked ON form = rooted.word)
+SELECT word, form, root, n, n_near, form_n FROM linked JOIN rooted USING (word)
+"""
+
+DOCUMENT_WORDS = r"""
+SELECT doc_id, translate(unnest(regexp_extract_all(text, '[A-Za-z\x{C0}-\x{FF}]+')),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word
+FROM documents
+"""
+
+SPELLING_VARIANTS = f"WITH words AS ({DOCUMENT_WORDS}) FROM ({VARIANTS_OF_WORDS})"
+
+HARD_NEGATIVES = """
+WITH usable AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0),
+scored AS MATERIALIZED (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS alike,
+           list_dot_product(a.vector, b.vector)::BIGINT AS score
+    FROM usable a JOIN usable b ON a.vec_id <> b.vec_id WHERE a.vec_id % 100 = 0),
+positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scored WHERE alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+SELECT anchor_id, positive_id,
+       (row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id))::INT AS rank,
+       vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scored USING (anchor_id)
+WHERE NOT alike AND 100 * score BETWEEN 80 * positive_score AND 100 * positive_score QUALIFY rank <= 5
+"""

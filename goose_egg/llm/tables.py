@@ -1,11 +1,12 @@
 """The tables of a corpus: one Parquet file or folder named ``<table>.parquet`` each.
 
-=========  ===========================================================
-documents  doc_id, text, lang, source, n_chars
-labels     doc_id, quality, toxic: judgements (1 or 0) of some documents
-benchmark  item_id, text: evaluation items that must not be trained on
-pages      page_id, url, html: raw web pages
-=========  ===========================================================
+==========  ===========================================================
+documents   doc_id, text, lang, source, n_chars
+labels      doc_id, quality, toxic: judgements (1 or 0) of some documents
+benchmark   item_id, text: evaluation items that must not be trained on
+pages       page_id, url, html: raw web pages
+embeddings  vec_id, embedding, label: vectors with the class of each
+==========  ===========================================================
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,3 +28,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def held_out() -> Column:
     """Marks a fixed quarter of all ``doc_id`` values, from which no model learns."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False)).alias("held_out")
+
+
+def is_anchor() -> Column:
+    """Marks the one ``vec_id`` in a hundred for which negatives are mined."""
+    return F.col("vec_id") % 100 == 0

@@ -14,7 +14,8 @@ DOCUMENTS = pa.schema(
 # Names that the operators use for their own columns.
 CLASHING = (
     "score kept size key weight copies epoch site doc lines boilerplate component_id n_shingles hub tile path "
-    "value start payload digest item_id distance target toxic margin no word count n_words replaced identity lot"
+    "value start payload digest item_id distance target toxic margin no word count n_words replaced identity lot "
+    "page article blocks container n form root cell length other vector version is_anchor windows shard rank"
 ).split()
 
 
@@ -49,7 +50,7 @@ def by_id(rows, key="doc_id"):
 def run_sql(folder, statement):
     """The rows that DuckDB gives for a statement over the corpus tables in ``folder``."""
     with duckdb.connect() as database:
-        for table in ("documents", "pages"):
+        for table in ("documents", "pages", "embeddings"):
             if (path := Path(folder) / f"{table}.parquet").exists():
                 database.read_parquet(str(path)).create_view(table)
         result = database.sql(statement)
