@@ -26,6 +26,11 @@ def season_label(day: Column | str) -> Column:
     return F.year(day).cast("string")
 
 
+def month_number(day: Column | str) -> Column:
+    """The year and month as one number that sorts like the date, such as 202504."""
+    return F.year(day) * 100 + F.month(day)
+
+
 def refresh_window(run_day: Column) -> Column:
     """An array of the days that a refresh on ``run_day`` fetches."""
     return date_spine(F.date_sub(run_day, REFRESH_DAYS_BACK), F.date_add(run_day, REFRESH_DAYS_AHEAD))

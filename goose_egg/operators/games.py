@@ -1,22 +1,34 @@
 """Filtering and reshaping game rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from goose_egg.functions.dates import month_number
 from goose_egg.functions.innings import inning_runs, is_completed, is_pending, scored_flag, yrfi_flag
+from goose_egg.schemas import MONTH
 
 
 def on_date(rows: DataFrame, day: date | None) -> DataFrame:
-    """The rows of one day; none if ``day`` is None."""
-    return rows.where(F.col("game_date") == F.lit(day))
+    """The rows of one day; none if ``day`` is None. Of a table that is partitioned by month, only one is opened."""
+    return rows.where(is_on_days(rows, [day] if day else []))
 
 
-def through_date(rows: DataFrame, day: date) -> DataFrame:
-    """The rows up to and including a day."""
-    return rows.where(F.col("game_date") <= F.lit(day))
+def through_date(rows: DataFrame, day: date | None) -> DataFrame:
+    """The rows up to and including a day; none if ``day`` is None. Later months are not opened."""
+    last = F.lit(day).cast("date")
+    in_months = F.col(MONTH) <= month_number(last) if MONTH in rows.columns else F.lit(True)
+    return rows.where(in_months & (F.col("game_date") <= last))
+
+
+def is_on_days(rows: DataFrame, days: Collection[date]) -> Column:
+    """Whether a row is on one of the ``days``, with a partition filter if ``rows`` have a column for it."""
+    on_days = F.expr("game_date IN ({})".format(", ".join(f"DATE '{day}'" for day in days) or "NULL"))
+    if MONTH not in rows.columns:
+        return on_days
+    return F.col(MONTH).isin(sorted({day.year * 100 + day.month for day in days})) & on_days
 
 
 def drop_pending(games: DataFrame) -> DataFrame:

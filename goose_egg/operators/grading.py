@@ -15,11 +15,12 @@ from goose_egg.functions.innings import (
 )
 from goose_egg.operators.games import drop_pending
 from goose_egg.operators.predictions import distinct_matchups, with_forecast
-from goose_egg.operators.skew import join_lookup
+from goose_egg.operators.skew import HotKeys, join_lookup
 from goose_egg.schemas import FEATURES, FIRST_INNING, FORECAST, GAME_KEY
 
 RESULT_COLUMNS = ["game_id", *GAME_KEY, *FORECAST, "away_1", "home_1", "actual_runs", "result"]
 BOARD_COLUMNS = ["game_id", *GAME_KEY, *FORECAST, "actual_runs", "result"]
+_OUTCOME_COLUMNS = ["game_id", *GAME_KEY, "actual_runs", "result"]
 
 # Results from this probability up count as confident.
 CONFIDENT_PROBABILITY = 65
@@ -53,15 +54,18 @@ def confident_results(results: DataFrame, threshold: float = CONFIDENT_PROBABILI
 
 def join_results(predictions: DataFrame, results: DataFrame) -> DataFrame:
     """Each prediction once for every result of its matchup. Predictions without one are dropped."""
-    outcomes = results.select("game_id", *GAME_KEY, "actual_runs", "result")
-    return _with_prediction(outcomes, predictions).select(*BOARD_COLUMNS)
+    return _with_prediction(results.select(*_OUTCOME_COLUMNS), predictions).select(*BOARD_COLUMNS)
 
 
 def join_results_left(predictions: DataFrame, results: DataFrame) -> DataFrame:
     """The board from stored tables: :func:`join_results` plus a "Pending" row per prediction without result.
 
-    It is a union because a left join would send all results of one matchup to one task.
+    Tables that share their buckets are scanned once each, and not shuffled. Only if a matchup is hot, and a left
+    join would send all its results to one task, is the board put together from two joins.
     """
+    if not HotKeys(results, GAME_KEY).found:
+        joined = _one_per_matchup(predictions).join(results.select(*_OUTCOME_COLUMNS), GAME_KEY, "left")
+        return fill_pending(joined.select(*BOARD_COLUMNS))
     waiting = _one_per_matchup(predictions).join(distinct_matchups(results), GAME_KEY, "left_anti")
     return fill_pending(join_results(predictions, results).unionByName(waiting, allowMissingColumns=True))
 

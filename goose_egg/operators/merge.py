@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goose_egg.operators.games import settle_first_inning
+from goose_egg.operators.key_filter import KeyFilter
 from goose_egg.operators.skew import join_lookup
 from goose_egg.schemas import GAME_COLUMNS, GAME_KEY
 
@@ -23,7 +24,7 @@ def as_history(games: DataFrame) -> DataFrame:
 
 def untouched_history(history: DataFrame, fetched: DataFrame) -> DataFrame:
     """The history rows whose game key was not fetched."""
-    return join_lookup(history, fetched.select(*GAME_KEY).distinct(), GAME_KEY, "left_anti").select(*history.columns)
+    return KeyFilter(fetched.select(*GAME_KEY).distinct()).drop(history)
 
 
 def newest_fetch(games: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def join_lookup(
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` for a ``lookup`` with one row per key, however skewed ``rows`` are.
 
-    Spark broadcasts a side that it finds small enough. Beyond that, the join is salted: the lookup
+    Spark broadcasts a lookup that it finds small enough. Beyond that, the join is salted: the lookup
     rows of hot keys are repeated, and each task sends its share of such a key to one of the copies.
     The salt is the task's partition number, which a retry reproduces whatever the order of its rows.
     Adaptive execution alone is not enough: it goes by compressed bytes, and copies of one row
@@ -74,7 +74,7 @@ def join_lookup(
     """
     keys = list(keys)
     hot = hot or HotKeys(rows, keys)
-    if fits_broadcast(lookup) or fits_broadcast(rows) or not hot.found:
+    if fits_broadcast(lookup) or not hot.found:
         return rows.join(lookup, keys, how)
     partitions = shuffle_partitions(rows.sparkSession)
     pieces = hot.pieces(keys, partitions)

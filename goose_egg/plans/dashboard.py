@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -128,9 +128,9 @@ class Dashboard:
         return self._so_far.withColumn("game_date", F.lit(self.day))
 
     def _pick_board(self, choose: Callable[[DataFrame, date], DataFrame]) -> DataFrame:
-        """The pick board of the chosen days, computed once for all the panels that need it."""
+        """The pick board of the chosen days, from their months' files alone and once for all panels."""
         tables = (self.warehouse.predictions, self.warehouse.results)
-        rows = grading.join_results_left(*(choose(table.read(), self.day) for table in tables))
+        rows = grading.join_results_left(*(table.read(days=partial(choose, day=self.day)) for table in tables))
         return materialize(board.pick_board(board.settled(rows) if self.settled_only else rows, self.scorer))
 
     def _narrow(self, rows: DataFrame) -> DataFrame:

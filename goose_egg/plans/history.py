@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goose_egg.operators import ingest, merge, quality
+from goose_egg.operators.key_filter import KeyFilter
 from goose_egg.operators.skew import join_lookup
 from goose_egg.schemas import GAME_KEY
 from goose_egg.session import materialize, run_together, scratch_table
@@ -48,19 +49,22 @@ def merge_ranked(warehouse: Warehouse, batch: DataFrame, rank: Column, initial:
     return history.read()
 
 
-def extend_history(warehouse: Warehouse, arrivals: DataFrame, batch: MicroBatch, initial: DataFrame) -> None:
+def extend_history(
+    warehouse: Warehouse, arrivals: DataFrame, batch: MicroBatch, initial: DataFrame, **details: str
+) -> None:
     """Merge one micro-batch, whose rows add to those that their fetch has brought before.
 
     The rows of a fetch that :func:`upsert_history` has merged whole are there already, and are skipped.
+    Any ``details`` are noted with the write.
     """
     history, games = warehouse.history, _without_digest(arrivals)
     if not history.exists():
-        history.replace(merge.extend_games(_without_digest(initial), games), batch)
+        history.replace(merge.extend_games(_without_digest(initial), games), batch, **details)
     elif not history.has_taken(batch):
         keys, fetch = scratch_table(games.select(*GAME_KEY).distinct()), [*GAME_KEY, "fetch_id"]
         stored = scratch_table(history.read(keys, bookkeeping=True).dropna(subset="fetch_id"))
         unseen = join_lookup(games, stored.dropna(subset=merge.DIGEST).select(*fetch).distinct(), fetch, "left_anti")
-        history.patch(merge.extend_games(stored, unseen), keys, batch)
+        history.patch(merge.extend_games(stored, unseen), keys, batch, **details)
 
 
 def update_history(
@@ -68,7 +72,8 @@ def update_history(
 ) -> DataFrame:
     """Parse the landed daily fetches, quarantine what is unusable and merge the rest into the history.
 
-    A fetch that has been loaded is parsed again only when another page has landed for it.
+    A fetch that has been loaded is parsed again only when another page has landed for it. If that retry is
+    unreadable, it is quarantined and a game key without other games keeps what it had.
     """
     return _load_fetches(warehouse, ingest.daily_scoreboards(scoreboards), pages, initial)
 
@@ -78,7 +83,7 @@ def backfill_history(
 ) -> DataFrame:
     """Like :func:`update_history` for every fetch of the days from ``start`` to ``end``, however late.
 
-    Ranges may overlap and be loaded in any order.
+    Ranges may overlap and be loaded in any order. Only the pages of those days are parsed.
     """
     return _load_fetches(warehouse, ingest.scoreboards_between(scoreboards, start, end), pages, None)
 
@@ -120,17 +125,12 @@ def _load_fetches(
 ) -> DataFrame:
     """Parse and merge the fetches that are new or have new pages. They are noted last, so a stop only repeats work."""
     loaded, due = warehouse.table(LOADED_FETCHES), ingest.landed_pages(scoreboards, pages)
-    if loaded.exists():
-        due = scratch_table(due.join(loaded.read(), due.columns, "left_anti"))
-        first, last = due.agg(F.min("fetch_id"), F.max("fetch_id")).first()
-        if first is None:
-            return warehouse.history.read()
-        # Unlike the join, the range reaches the scan.
-        scoreboards, pages = (
-            landed.where(F.col("fetch_id").between(first, last)).join(due, "fetch_id", "left_semi")
-            for landed in (scoreboards, pages)
-        )
-    matched = materialize(ingest.match_pages(scoreboards, pages))
+    due = scratch_table(due.join(loaded.read(), due.columns, "left_anti") if loaded.exists() else due)
+    fetches = KeyFilter(due.select("fetch_id"))
+    if fetches.is_empty and loaded.exists():
+        return warehouse.history.read()
+    # Pages are chosen before they are parsed, and without moving them. A stray one matches no listing.
+    matched = materialize(ingest.match_pages(fetches.keep(scoreboards), fetches.likely(pages)))
     history, _ = run_together(
         warehouse.spark,
         [

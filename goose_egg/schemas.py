@@ -27,6 +27,8 @@ INNING_CELLS = [f"{side}_{inning}" for side in SIDES for inning in INNINGS]
 GAME_KEY = ["game_date", "away_team", "home_team"]
 # The order in which games are stored, listed and counted.
 HISTORY_ORDER = ["game_date", "home_team", "away_team"]
+# The partition column of stored tables: the month of ``game_date``, as in 202504.
+MONTH = "_month"
 # All that rates and grades need to know about a game.
 FIRST_INNING = ["game_id", *GAME_KEY, "away_1", "home_1"]
 # What a prediction adds to a matchup.

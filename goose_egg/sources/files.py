@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme, host and working folder that Spark's readers would assume for it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """``path`` for Arrow's file systems, with the scheme and host that Spark would assume for it."""
     system, location = _locate(spark, path)
@@ -37,6 +43,15 @@ def create_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another path, which must be free. Nothing is ever overwritten."""
+    system, location = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"Could not move {path} to {new_path}.")
+
+
 def remove_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder with its content. Only for one that the caller has itself created in this run."""
     system, location = _locate(spark, folder)

@@ -1,23 +1,22 @@
 """Stored Parquet tables whose updates cost what they change, and survive a stop in the middle of a write.
 
-A table is a base folder and the patches written since. A patch names some keys and holds all the rows
-that they now have. Reading joins the two, and :meth:`Table.compact` folds them into a new base.
+A table is a base folder and the patches written since. A patch names some keys and holds all the rows that they
+now have. Reading joins only the rows that may be patched, and :meth:`Table.compact` folds the patches.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
-from goose_egg.operators.skew import join_lookup, sort_evenly
+from goose_egg.operators.key_filter import KeyFilter
+from goose_egg.operators.patches import IS_KEY, as_patch, newest_rows, patched_keys
+from goose_egg.sources.layouts import Layout
 from goose_egg.sources.versions import Version, VersionedFolder
 
-# Marks the rows of a patch that only name one of its keys.
-_IS_KEY = "_is_key"
-
 Change = Callable[[DataFrame], DataFrame]
 Revision = Callable[["Changes"], tuple[DataFrame, DataFrame]]
 
@@ -30,48 +29,54 @@ class MicroBatch(NamedTuple):
 
 
 class Table(VersionedFolder):
-    """A table whose files are sorted by ``order_by``. Each part is named after the version of its last change."""
+    """A table whose files follow a ``layout``. Each part is named after the version of its last change."""
 
-    def __init__(self, spark: SparkSession, path: str, order_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
         super().__init__(spark, path)
-        self._order_by = order_by
+        self._layout = layout
 
-    def read(self, keys: DataFrame | None = None, *, bookkeeping: bool = False) -> DataFrame:
+    def read(self, keys: DataFrame | None = None, *, days: Change | None = None, bookkeeping: bool = False) -> DataFrame:
         """The rows as they stand now, or only those of some distinct ``keys``. Later writes do not affect them.
 
+        ``days`` filters by date before anything else, as :func:`~goose_egg.operators.games.on_date` does.
         Columns whose names start with an underscore are a writer's ``bookkeeping``.
         """
         version = self._published()
-        return self._resolve(version, list(version.parts), keys, bookkeeping)
+        return self._resolve(version, list(version.parts), keys, days, bookkeeping)
+
+    def row_count(self) -> int:
+        """The rows counted while the base was written, corrected by those of the patched keys alone."""
+        version = self._published()
+        base, *patches = version.details["written"] or [0]
+        if not patches:
+            return base
+        changes = Changes(self, version, 1)
+        return base - changes.before().count() + (changes.after().count() if patches[1:] else patches[0])
 
     def replace(self, rows: DataFrame, batch: MicroBatch | None = None, **details: Any) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         previous = self.current()
-        parts = {str(previous.number + 1): self._write(rows)}
-        self._publish(previous, parts, **_describe(previous, rows, None, batch) | details)
+        self._write(previous, 0, rows, **_describe(previous, rows, None, batch) | details)
         return self.read()
 
     def create_like(self, rows: DataFrame) -> None:
         """Create the table empty, with the columns of ``rows``, unless it exists."""
-        previous = self.current()
-        if not previous.number:
-            self._publish(previous, {}, **_describe(previous, rows, None, None))
+        if not (previous := self.current()).number:
+            self._publish(previous, {}, **_describe(previous, rows, None, None), layout={}, written=[])
 
     def patch(self, rows: DataFrame, keys: DataFrame, batch: MicroBatch | None = None, **details: Any) -> None:
         """Let ``rows`` take the place of all rows of the distinct ``keys``. A key without new rows is removed.
 
         Every row must belong to one of the keys, which must not be null. Nothing is read or rewritten.
         """
-        previous = self.current()
-        if not previous.parts:
+        if not (previous := self.current()).parts:
             self.replace(rows, batch, **details)
             return
         if previous.details["key"] not in (None, keys.columns):
             raise ValueError(f"{self.path} is patched by {previous.details['key']}, not by {keys.columns}.")
-        rows = self._scan(previous, []).drop(_IS_KEY).unionByName(rows, allowMissingColumns=True)
-        subfolder = self._write(_with_keys(rows, keys))
-        parts = {**previous.parts, str(previous.number + 1): subfolder}
-        self._publish(previous, parts, **_describe(previous, rows, keys.columns, batch) | details)
+        rows = self._resolve(previous, [], bookkeeping=True).unionByName(rows, allowMissingColumns=True)
+        described = _describe(previous, rows, keys.columns, batch) | details
+        self._write(previous, len(previous.parts), as_patch(rows, keys), **described)
 
     def has_taken(self, batch: MicroBatch) -> bool:
         """Whether a write has recorded ``batch``, which a stream then replays only because it was stopped."""
@@ -80,15 +85,14 @@ class Table(VersionedFolder):
             raise RuntimeError(f"{self.path} is ahead of the checkpoint of stream {batch.stream!r}.")
         return batch.number == last
 
-    def compact(self) -> None:
-        """Fold all patches into a new base that is sorted across its files. Tables that follow it are not redone."""
-        previous = self._published()
-        if len(previous.parts) > 1:
-            rows = self.read(bookkeeping=True)
-            base = self._write(sort_evenly(rows, self._order_by) if self._order_by else rows)
-            self._publish(previous, {list(previous.parts)[-1]: base})
+    def compact(self, *, keep_base: bool = False) -> None:
+        """Fold all patches into a new base, or with ``keep_base`` into one patch. Followers are not redone."""
+        previous, kept = self._published(), int(keep_base)
+        if len(folded := list(previous.parts)[kept:]) > 1:
+            rows = self._resolve(previous, folded, bookkeeping=True)
+            self._write(previous, kept, as_patch(rows, Changes(self, previous, 1).keys()) if kept else rows, folded[-1])
 
-    def follow(self, source: "Table", rebuild: Change, revise: Revision, recipe: str = "") -> None:
+    def follow(self, source: "Table", rebuild: Change, revise: Revision, recipe: str = "") -> "Table":
         """Keep this table equal to ``rebuild(source)``, by patching it with the rows and keys that ``revise`` gives.
 
         ``recipe`` stands for whatever else the rows depend on. The table is rebuilt when that changes, when
@@ -101,52 +105,43 @@ class Table(VersionedFolder):
             self.replace(rebuild(source._resolve(now, list(now.parts))), follows=editions[-1], recipe=recipe)
         elif seen != editions[-1]:
             self.patch(*revise(Changes(source, now, editions.index(seen) + 1)), follows=editions[-1], recipe=recipe)
+        return self
 
-    def derive_from(self, source: "Table", compute: Change, recipe: str = "") -> None:
+    def derive_from(self, source: "Table", compute: Change, recipe: str = "") -> "Table":
         """:meth:`follow` for a ``compute`` that treats each key of the source on its own, and keeps its columns."""
-        self.follow(source, compute, lambda changes: (compute(changes.after()), changes.keys()), recipe)
+        return self.follow(source, compute, lambda changes: (compute(changes.after()), changes.keys()), recipe)
 
-    def _write(self, rows: DataFrame) -> str:
-        subfolder = self._new_subfolder()
-        ordered = rows.sortWithinPartitions(*self._order_by) if self._order_by else rows
-        ordered.write.parquet(f"{self.path}/{subfolder}")
-        return subfolder
+    def _write(self, previous: Version, kept: int, rows: DataFrame, name: str = "", **details: Any) -> None:
+        """Publish the first ``kept`` parts, followed by a new one."""
+        layout = Layout(**previous.details["layout"]) if kept else self._layout.for_base(rows)
+        subfolder, count = layout.write(rows, self.path, previous.number + 1, is_base=not kept)
+        parts = dict([*list(previous.parts.items())[:kept], (name or str(previous.number + 1), subfolder)])
+        written = [*previous.details.get("written", [])[:kept], count]
+        self._publish(previous, parts, layout=asdict(layout), written=written, **details)
 
     def _scan(self, version: Version, parts: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(version.details["schema"]).add(_IS_KEY, "boolean")
-        if not parts:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{version.parts[part]}" for part in parts))
-
-    def _numbered(self, version: Version, parts: Sequence[str]) -> DataFrame:
-        """One scan of any number of ``parts``. Each row has the number of its ``_part``, known by its folder."""
-        if len(parts) < 2:
-            return self._scan(version, parts).withColumn("_part", F.lit(int(parts[0]) if parts else 0))
-        numbers = ", ".join(f"'{version.parts[part].split('/')[-1]}', {int(part)}" for part in parts)
-        folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-        return self._scan(version, parts).withColumn("_part", F.expr(f"map({numbers})[{folder}]"))
-
-    def _keys(self, version: Version, patches: Sequence[str]) -> DataFrame:
-        named = self._scan(version, patches).where(_IS_KEY).select(*version.details["key"])
-        return named.distinct() if len(patches) > 1 else named
+        folders, is_base = [f"{self.path}/{version.parts[part]}" for part in parts], parts == list(version.parts)[:1]
+        schema = StructType.fromJson(version.details["schema"])
+        return Layout(**version.details["layout"]).scan(self.spark, schema, folders, is_base=is_base)
 
     def _resolve(
-        self, version: Version, parts: Sequence[str], keys: DataFrame | None = None, bookkeeping: bool = False
+        self, version: Version, parts: list[str], keys=None, days: Change | None = None, bookkeeping: bool = False
     ) -> DataFrame:
         """The rows of ``parts`` that no later one among them replaces."""
-        near = F.lit(True) if keys is None else _may_match(keys)
-        stored = self._numbered(version, parts[:1]).where(near & F.col(_IS_KEY).isNull())
+        key, wanted = version.details["key"] or [], None if keys is None else KeyFilter(keys)
+        filters = [("game_date", days)] * bool(days) + ([(keys.columns[0], wanted.near)] if wanted else [])
+        stored = self._scan(version, parts[:1]).where(F.col(IS_KEY).isNull())
         if len(parts) > 1:
-            patches = self._numbered(version, parts[1:])
-            stored = stored.union(patches.where(near & F.col(_IS_KEY).isNull()))
-            key, named = version.details["key"], patches.where(_IS_KEY)
-            named = named.where(near) if keys is not None and keys.columns[0] in key else named
-            newest = named.groupBy(*key).max("_part") if len(parts) > 2 else named.select(*key, "_part")
-            stored = join_lookup(stored, newest.toDF(*key, "_newest"), key).where("_newest IS NULL OR _part = _newest")
-        if keys is not None:
-            stored = join_lookup(stored, keys, keys.columns, "left_semi")
-        names = StructType.fromJson(version.details["schema"]).names
-        return stored.select(*(name for name in names if bookkeeping or not name.startswith("_")))
+            patches = self._scan(version, parts[1:])
+            for narrow in (narrow for column, narrow in filters if column in key):
+                stored, patches = narrow(stored), narrow(patches)
+            layout, count = Layout(**version.details["layout"]), sum(version.details["written"][1:])
+            untouched = KeyFilter(patched_keys(patches, key, several=len(parts) > 2)).drop(stored)
+            # In this order, and not in the other, Spark sees that the union is still in the base's buckets.
+            stored = layout.like_base(newest_rows(patches, key, several=len(parts) > 2), count).unionByName(untouched)
+        stored = days(stored) if days else stored
+        names = [name for name in StructType.fromJson(version.details["schema"]).names if bookkeeping or name[0] != "_"]
+        return (wanted.keep(stored) if wanted else stored).select(*names)
 
 
 @dataclass(frozen=True)
@@ -159,7 +154,8 @@ class Changes:
 
     def keys(self) -> DataFrame:
         """The keys that were patched."""
-        return self.table._keys(self.version, list(self.version.parts)[self.seen :])
+        new = list(self.version.parts)[self.seen :]
+        return patched_keys(self.table._scan(self.version, new), self.version.details["key"], several=len(new) > 1)
 
     def before(self) -> DataFrame:
         """The rows that these keys had."""
@@ -170,19 +166,6 @@ class Changes:
         return self.table._resolve(self.version, list(self.version.parts)[self.seen :])
 
 
-def _may_match(keys: DataFrame) -> Column:
-    """A filter on the first key column, which unlike a join reaches the scan. The calendar bounds a list of days."""
-    first = F.col(keys.columns[0])
-    if keys.schema[0].dataType == DateType():
-        days = ", ".join(f"DATE '{day}'" for day, in keys.select(first).distinct().collect())
-        return F.expr(f"{keys.columns[0]} IN ({days or 'NULL'})")
-    return first.between(*map(F.lit, keys.agg(F.min(first), F.max(first)).first()))
-
-
-def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return rows.unionByName(keys.withColumn(_IS_KEY, F.lit(True)), allowMissingColumns=True)
-
-
 def _describe(previous: Version, rows: DataFrame, key: list[str] | None, batch: MicroBatch | None) -> dict[str, Any]:
     batches = {**previous.details.get("last_batches", {}), **({batch.stream: batch.number} if batch else {})}
     return {"schema": rows.schema.toNullable().jsonValue(), "key": key, "follows": None, "last_batches": batches}

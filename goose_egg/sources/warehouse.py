@@ -6,15 +6,24 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goose_egg.schemas import HISTORY_ORDER
+from goose_egg.schemas import GAME_KEY, HISTORY_ORDER
 from goose_egg.session import run_together, scratch_folder
 from goose_egg.sources import files
+from goose_egg.sources.layouts import Layout
 from goose_egg.sources.tables import Table
 from goose_egg.sources.versions import VersionedFolder
 
 HISTORY = "boxscores"
 PREDICTIONS = "predictions"
 RESULTS = "results"
+PICK_BOARD = "pick_board"
+LEDGER = "forecast_ledger"
+
+# Tables that are read by day are partitioned by month. The two that the dashboard joins share their buckets.
+LAYOUTS = {
+    **dict.fromkeys((HISTORY, PICK_BOARD, LEDGER), Layout(HISTORY_ORDER, by_month=True)),
+    **dict.fromkeys((PREDICTIONS, RESULTS), Layout(GAME_KEY, by_month=True, bucket_by=GAME_KEY)),
+}
 
 
 @dataclass(frozen=True)
@@ -46,7 +55,7 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """A table by name, whether or not it exists yet."""
-        return Table(self.spark, f"{self.root}/tables/{name}", HISTORY_ORDER if name == HISTORY else ())
+        return Table(self.spark, f"{self.root}/tables/{name}", LAYOUTS.get(name, Layout()))
 
     def replace_tables(self, contents: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side, each on its own, and return their rows as stored."""
@@ -54,7 +63,7 @@ class Warehouse:
         return dict(zip(contents, run_together(self.spark, writes)))
 
     def compact(self) -> None:
-        """Fold every table's patches into its base. Run it now and then, while no other job writes."""
+        """Fold every table's patches into its base. Run it only while no other job writes."""
         tables = map(self.table, files.list_names(self.spark, f"{self.root}/tables"))
         run_together(self.spark, [table.compact for table in tables if table.exists()])
 

@@ -1,7 +1,7 @@
 """Keeping the history, and tables that follow from it, current from a stream.
 
 The stored history is the stream's state. A micro-batch patches only the game keys that it touches, and
-each *view* then works from those keys alone.
+each *view* then works from those keys alone, and returns its table.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,20 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goose_egg.operators import board, grading, merge, predictions, rates, records
-from goose_egg.operators.skew import join_lookup
+from goose_egg.operators.key_filter import KeyFilter
+from goose_egg.plans import upkeep
 from goose_egg.plans.history import extend_history, seed_history
-from goose_egg.schemas import GAME_KEY
 from goose_egg.session import run_together, scratch_table
-from goose_egg.sources.tables import Change, Changes, MicroBatch, Table
-from goose_egg.sources.warehouse import Warehouse
+from goose_egg.sources.tables import Changes, MicroBatch, Table
+from goose_egg.sources.warehouse import PICK_BOARD, Warehouse
 from goose_egg.streaming import landing
 from goose_egg.streaming.runner import no_rows_like, run_stream
 
-View = Callable[[Warehouse], None]
+View = Callable[[Warehouse], Table]
 
-LIVE_TEAM_RATES = "live_team_rates"
+LIVE_TEAM_RATES = upkeep.LIVE_TEAM_RATES
 DAILY_RECORD = "daily_record"
-PICK_BOARD = "pick_board"
 
 
 def follow_history(
@@ -42,13 +41,13 @@ def follow_history(
     """
     initial = no_rows_like(warehouse, updates) if initial is None else initial
 
-    def catch_up() -> None:
+    def catch_up() -> list[Table]:
         seed_history(warehouse, initial)
-        _update_views(warehouse, views)
+        return _update_views(warehouse, views)
 
-    def handle(arrivals: DataFrame, batch: MicroBatch) -> None:
+    def handle(arrivals: DataFrame, batch: MicroBatch) -> list[Table]:
         extend_history(warehouse, arrivals, batch, initial)
-        catch_up()
+        return catch_up()
 
     # The tables must be complete even if no batch ever comes.
     if every:
@@ -78,25 +77,25 @@ def follow_payloads(
 
     def revise(changes: Changes) -> tuple[DataFrame, DataFrame]:
         keys = scratch_table(predictions.distinct_matchups(changes.before().union(changes.after())))
-        return merged(join_lookup(first_rows, keys, GAME_KEY, "left_semi"), changes.table.read(keys)), keys
+        return merged(KeyFilter(keys).keep(first_rows), changes.table.read(keys)), keys
 
-    def catch_up(games: Table) -> None:
+    def catch_up(games: Table) -> list[Table]:
         if history.exists() and not history.current().details["follows"]:
             raise ValueError(f"{history.path} is kept by another job, whose changes this stream would undo.")
         history.follow(games, partial(merged, first_rows), revise)
-        _update_views(warehouse, views)
+        return _update_views(warehouse, views)
 
     landing.follow_pages(warehouse, scoreboards, pages, every, then=catch_up)
 
 
-def team_rates_view(warehouse: Warehouse) -> None:
+def team_rates_view(warehouse: Warehouse) -> Table:
     """Keep every team's counts and rates current."""
-    _follow_totals(warehouse, LIVE_TEAM_RATES, rates.tally_teams, lambda tally: tally.withColumns(rates.rate_columns()))
+    return upkeep.follow_team_rates(warehouse)
 
 
-def daily_record_view(warehouse: Warehouse) -> None:
+def daily_record_view(warehouse: Warehouse) -> Table:
     """Keep each game date's win-loss record current."""
-    _follow_totals(warehouse, DAILY_RECORD, records.history_counts, records.with_losses)
+    return upkeep.follow_totals(warehouse, DAILY_RECORD, records.history_counts, records.with_losses)
 
 
 def predictions_view(snapshot: DataFrame) -> View:
@@ -121,21 +120,6 @@ def pick_board_view(snapshot: DataFrame, scorer: board.Scorer, model: str) -> Vi
     return lambda warehouse: warehouse.table(PICK_BOARD).derive_from(warehouse.history, pick, recipe)
 
 
-def _update_views(warehouse: Warehouse, views: Sequence[View]) -> None:
-    run_together(warehouse.spark, [partial(view, warehouse) for view in views])
-
-
-def _follow_totals(warehouse: Warehouse, name: str, tally: Change, describe: Change) -> None:
-    """Keep a table of counts per value of their first column: add the changed games, and take off their old selves."""
-    table = warehouse.table(name)
-
-    def revise(changes: Changes) -> tuple[DataFrame, DataFrame]:
-        added = tally(changes.after())
-        key, *counts = added.columns
-        taken_off = tally(changes.before()).select(key, *(-F.col(count) for count in counts))
-        moves = scratch_table(added.union(taken_off))
-        keys = moves.select(key).distinct()
-        totals = table.read(keys).select(*moves.columns).union(moves).groupBy(key).sum(*counts).toDF(*moves.columns)
-        return describe(totals.where(F.greatest(*counts) > 0)), keys
-
-    table.follow(warehouse.history, lambda games: describe(tally(games)), revise)
+def _update_views(warehouse: Warehouse, views: Sequence[View]) -> list[Table]:
+    """Bring the views up to date, and return their tables and the history."""
+    return [warehouse.history, *run_together(warehouse.spark, [partial(view, warehouse) for view in views])]

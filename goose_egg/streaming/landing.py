@@ -31,29 +31,27 @@ def follow_pages(
     scoreboards: DataFrame,
     pages: DataFrame,
     every: str | None = None,
-    then: Callable[[Table], None] | None = None,
+    then: Callable[[Table], list[Table]] | None = None,
 ) -> DataFrame:
     """Keep one parsed game per listing, from its last downloaded page, and quarantine all other listings.
 
     Both inputs are streams, and a page that lands before its scoreboard waits for it. ``then`` is called
-    with the table of games whenever that is up to date. Returns the games.
+    with the table of games whenever that is up to date, and names the tables that it keeps. Returns the games.
     """
     entries, parsed = scoreboard_entries(scoreboards.drop("fetched_at")), parse_pages(pages)
     payloads, games, rejects = map(warehouse.table, (PARSED_PAYLOADS, STREAMED_GAMES, STREAMED_REJECTS))
 
-    def derive(table: Table, choose: Change) -> None:
+    def derive(table: Table, choose: Change) -> Table:
         def match(stored: DataFrame) -> DataFrame:
             is_page = F.col("page_id").isNotNull()
             listed = stored.where(~is_page).select(*entries.columns)
             return choose(ingest.match_parsed(listed, stored.where(is_page).select(*parsed.columns)))
 
-        table.derive_from(payloads, match)
+        return table.derive_from(payloads, match)
 
-    def catch_up() -> None:
+    def catch_up() -> list[Table]:
         steps = [partial(derive, games, ingest.accepted_games), partial(derive, rejects, ingest.rejected_entries)]
-        run_together(warehouse.spark, steps)
-        if then:
-            then(games)
+        return run_together(warehouse.spark, steps) + (then(games) if then else [])
 
     arriving = entries.unionByName(parsed, allowMissingColumns=True)
     newest = partial(ingest.latest_pages, key=[*ingest.DOWNLOAD_KEY, "event_no"])
@@ -66,7 +64,10 @@ def follow_grids(warehouse: Warehouse, grids: DataFrame, every: str | None = Non
     key = ["game_date", "team_code"]
     projected = starters.projections(grid_blocks(grids)).dropna(subset=key)
     newest, current = warehouse.table(NEWEST_PROJECTIONS), warehouse.table(CURRENT_STARTERS)
-    catch_up = partial(current.derive_from, newest, starters.number_starters)
+
+    def catch_up() -> list[Table]:
+        return [current.derive_from(newest, starters.number_starters)]
+
     _keep_newest(warehouse, "grids", projected, newest, key, starters.newest_projections, catch_up, every)
     return current.read()
 
@@ -78,19 +79,19 @@ def _keep_newest(
     table: Table,
     key: list[str],
     newest: Change,
-    catch_up: Callable[[], None],
+    catch_up: Callable[[], list[Table]],
     every: str | None,
 ) -> None:
     """Patch ``table`` with the ``newest`` of the stored and the arriving rows of each ``key`` that a batch has."""
 
-    def handle(arrivals: DataFrame, batch: MicroBatch) -> None:
+    def handle(arrivals: DataFrame, batch: MicroBatch) -> list[Table]:
         if not table.exists():
             table.replace(newest(arrivals), batch)
         elif not table.has_taken(batch):
             arrivals = scratch_table(arrivals)
             keys = arrivals.select(*key).distinct()
             table.patch(newest(table.read(keys).unionByName(arrivals)), keys, batch)
-        catch_up()
+        return [table, *catch_up()]
 
     run_stream(warehouse, name, stream, handle, every=every)
     table.create_like(no_rows_like(warehouse, stream))

@@ -12,7 +12,7 @@ from goose_egg.operators.predictions import with_forecast
 from goose_egg.operators.skew import distinct_in_stream
 from goose_egg.schemas import GAME_KEY
 from goose_egg.session import materialize
-from goose_egg.sources.tables import MicroBatch
+from goose_egg.sources.tables import MicroBatch, Table
 from goose_egg.sources.warehouse import Warehouse
 from goose_egg.streaming.runner import no_rows_like, run_stream
 
@@ -30,10 +30,11 @@ def publish_picks(
     def pick(new_matchups: DataFrame) -> DataFrame:
         return with_picks(with_forecast(new_matchups, snapshot), scorer)
 
-    def handle(new_matchups: DataFrame, batch: MicroBatch) -> None:
+    def handle(new_matchups: DataFrame, batch: MicroBatch) -> list[Table]:
         # The batch is read more than once, and the state store should be asked only once.
         new_matchups = materialize(new_matchups)
         picks.patch(pick(new_matchups), new_matchups, batch)
+        return [picks]
 
     picks.create_like(pick(no_rows_like(warehouse, matchups)))
     run_stream(warehouse, "picks", matchups, handle, every=every)
@@ -44,9 +45,10 @@ def track_settlement(warehouse: Warehouse, updates: DataFrame, every: str | None
     """Keep each game's :func:`~goose_egg.operators.feed.game_settlement` current, and return all of them."""
     settlement, games = warehouse.table(SETTLEMENT), feed.game_settlement(updates)
 
-    def handle(changed: DataFrame, batch: MicroBatch) -> None:
+    def handle(changed: DataFrame, batch: MicroBatch) -> list[Table]:
         changed = materialize(changed)
         settlement.patch(changed, changed.select("game_id"), batch)
+        return [settlement]
 
     settlement.create_like(no_rows_like(warehouse, games))
     run_stream(warehouse, "settlement", games, handle, "update", every)
@@ -56,6 +58,11 @@ def track_settlement(warehouse: Warehouse, updates: DataFrame, every: str | None
 def track_activity(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> DataFrame:
     """Keep :func:`~goose_egg.operators.feed.hourly_activity` current and return it. It has 24 rows a day."""
     activity, hours = warehouse.table(FETCH_ACTIVITY), feed.hourly_activity(updates)
+
+    def handle(all_hours: DataFrame, _: MicroBatch) -> list[Table]:
+        activity.replace(all_hours)
+        return []
+
     activity.create_like(no_rows_like(warehouse, hours))
-    run_stream(warehouse, "activity", hours, lambda all_hours, _: activity.replace(all_hours), "complete", every)
+    run_stream(warehouse, "activity", hours, handle, "complete", every)
     return activity.read()

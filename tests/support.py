@@ -98,6 +98,22 @@ def executed_plan(rows: DataFrame):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_metric(rows: DataFrame, metric):
+    """The sum of a metric over the operators that computed ``rows``, those of subqueries included."""
+
+    def total(node):
+        own = node.metrics().get(metric)
+        inner = [parts.apply(no) for parts in (node.children(), node.subqueries()) for no in range(parts.size())]
+        if node.nodeName() == "AdaptiveSparkPlan":
+            inner.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            inner.append(node.plan())
+        return (own.get().value() if own.isDefined() else 0) + sum(map(total, inner))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def _sort_key(row):
     return [(0, 0) if value is None else (1, round(value, 6) if isinstance(value, float) else value) for value in row]
 
