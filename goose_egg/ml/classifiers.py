@@ -1,25 +1,30 @@
-"""Logistic, forest and boosted classifiers for a scoreless first inning."""
+"""Spark ML's logistic and forest classifiers for a scoreless first inning."""
 
 import logging
-import math
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import (
-    GBTClassifier,
     LogisticRegression,
     LogisticRegressionModel,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from goose_egg.ml.deep_forest import VOTE_SCALE
 from goose_egg.ml.examples import Examples
+from goose_egg.ml.leaves import BOUND_COLUMNS, GROWN_LEAVES
 from goose_egg.ml.splits import SEED
 from goose_egg.operators.columns import require_columns
 from goose_egg.operators.skew import join_lookup
+from goose_egg.schemas import FEATURES
 from goose_egg.session import scratch_table
 from goose_egg.sources.versions import VersionedFolder
 
@@ -51,7 +56,7 @@ class Classifier:
 
     def save(self, folder: VersionedFolder) -> None:
         """Make this the classifier in ``folder``. The earlier one stays in force until the save is complete."""
-        folder.replace_with(self.pipeline.save)
+        folder.replace_with(self.pipeline.save, kind="pipeline")
 
     @property
     def model(self) -> Model:
@@ -115,26 +120,33 @@ def fit_forest(
     return _fit(estimator, examples, examples.single_games(max_games, seed).withMetadata("label", _TWO_CLASSES))
 
 
-def fit_boosted(
-    examples: Examples,
-    trees: int = 100,
-    learning_rate: float = 0.1,
-    max_depth: int = 5,
-    min_leaf_games: int = 20,
-    bins: int = 255,
-    seed: int = SEED,
-) -> Classifier:
-    """Gradient-boosted trees. A depth of 5 allows 32 leaves."""
-    estimator = GBTClassifier(
-        maxIter=trees,
-        stepSize=learning_rate,
-        maxDepth=max_depth,
-        maxBins=bins,
-        minWeightFractionPerNode=_leaf_share(examples, min_leaf_games),
-        seed=seed,
-        **_COLUMNS,
-    )
-    return _fit(estimator, examples, examples.weighted())
+def forest_leaves(folder: VersionedFolder) -> DataFrame:
+    """The forest saved in ``folder`` as a table of leaves. A vote is the leaf's share of hits less a half, scaled."""
+    columns, scale = BOUND_COLUMNS, VOTE_SCALE
+
+    def leaves_of(tree: pa.Table) -> pa.Table:
+        nodes, leaves = {node["id"]: node for node in tree["nodeData"].to_pylist()}, []
+        pending = [(nodes[0], {"tree_no": tree["treeID"][0].as_py() + 1})]
+        while pending:
+            node, bounds = pending.pop()
+            if node["leftChild"] < 0:
+                misses, hits = node["impurityStats"]
+                vote = round(scale / 2 * (hits - misses) / (hits + misses or 1))
+                leaves.append({**bounds, "vote": vote, "games": round(hits + misses)})
+                continue
+            low, high = columns[2 * node["split"]["featureIndex"] :][:2]
+            (cut,) = node["split"]["leftCategoriesOrThreshold"]
+            pending.append((nodes[node["rightChild"]], bounds | {low: cut}))
+            pending.append((nodes[node["leftChild"]], bounds | {high: cut}))
+        return pa.Table.from_pylist(leaves, schema)
+
+    classifier = Classifier.load(folder)
+    features = classifier.pipeline.stages[0].getInputCols()
+    if not isinstance(classifier.model, RandomForestClassificationModel) or features != FEATURES:
+        raise ValueError(f"{folder.path} holds no forest over {FEATURES}.")
+    schema = to_arrow_schema(StructType.fromDDL(GROWN_LEAVES))
+    trees = folder.spark.read.parquet(f"{folder.location()}/stages/*_{classifier.model.uid}/data")
+    return trees.groupBy("treeID").applyInArrow(leaves_of, GROWN_LEAVES)
 
 
 def _steepest_slope(classifier: Classifier, examples: Examples) -> float:
@@ -145,14 +157,9 @@ def _steepest_slope(classifier: Classifier, examples: Examples) -> float:
     return max(abs(slope + penalty) for slope, penalty in zip(slopes, penalties)) / examples.games
 
 
-def _leaf_share(examples: Examples, min_leaf_games: int) -> float:
-    """A leaf's minimum as a share of all games, which Spark wants below a half.
-
-    Weights are whole numbers, so taking off half a game only guards against floating-point error.
-    """
-    return min((min_leaf_games - 0.5) / max(examples.games, 1), math.nextafter(0.5, 0))
-
-
 def _fit(estimator: Estimator, examples: Examples, rows: DataFrame) -> Classifier:
     assembler = VectorAssembler(inputCols=list(examples.features), outputCol=_COLUMNS["featuresCol"])
-    return Classifier(Pipeline(stages=[assembler, estimator.setProbabilityCol(_CHANCES)]).fit(rows))
+    fitted = Classifier(Pipeline(stages=[assembler, estimator.setProbabilityCol(_CHANCES)]).fit(rows))
+    # The training summary holds the session, which Spark 4.1 cannot send to a task once it has made an Observation.
+    fitted.model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return fitted

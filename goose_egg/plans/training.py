@@ -11,18 +11,21 @@ from pyspark.sql import functions as F
 
 from goose_egg.functions.picks import pseudo_label
 from goose_egg.ml import metrics, splits
-from goose_egg.ml.classifiers import Classifier, fit_boosted, fit_forest, fit_logistic, no_scores
+from goose_egg.ml.boosting import BoostedTrees, fit_boosted
+from goose_egg.ml.classifiers import Classifier, fit_forest, fit_logistic, no_scores
 from goose_egg.ml.examples import Examples, condense, count_examples
 from goose_egg.operators import board, grading, records
 from goose_egg.operators.columns import require_columns
 from goose_egg.schemas import FEATURES
 from goose_egg.session import materialize, run_together
 from goose_egg.sources.tables import Table
+from goose_egg.sources.versions import VersionedFolder
 from goose_egg.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-Learner = Callable[[Examples], Classifier]
+Model = Classifier | BoostedTrees
+Learner = Callable[[Examples], Model]
 
 TRAINING = "training"
 LEARNERS: dict[str, Learner] = {"logistic": fit_logistic, "forest": fit_forest, "boosted": fit_boosted}
@@ -33,7 +36,7 @@ PSEUDO_LABEL_LEARNER: Learner = partial(fit_logistic, max_iterations=100)
 class Fit(NamedTuple):
     """A fitted model, or None if there was nothing to fit, and its hold-out metrics."""
 
-    classifier: Classifier | None
+    classifier: Model | None
     report: DataFrame
 
 
@@ -89,10 +92,15 @@ def fit_on_split(
     return dict(zip(learners, run_together(warehouse.spark, [partial(fit, name) for name in learners])))
 
 
+def load_model(folder: VersionedFolder) -> Model:
+    """The model that was saved last in ``folder``, of whichever kind."""
+    return (BoostedTrees if folder.current().details.get("kind") == "leaves" else Classifier).load(folder)
+
+
 def saved_scorer(warehouse: Warehouse, name: str) -> board.Scorer:
     """The scorer of a saved model, which needs no training data. If none is saved, it gives no rows."""
     folder = warehouse.model(name)
-    return Classifier.load(folder).score if folder.exists() else no_scores
+    return load_model(folder).score if folder.exists() else no_scores
 
 
 def saved_model_board(warehouse: Warehouse, name: str) -> DataFrame:
@@ -162,13 +170,13 @@ def logistic_coefficients(examples: DataFrame) -> DataFrame:
     return metrics.logistic_objective(fit_logistic(everything), everything)
 
 
-def _measure(classifier: Classifier | None, held_out: DataFrame) -> DataFrame:
+def _measure(classifier: Model | None, held_out: DataFrame) -> DataFrame:
     """Where there is no model, no hit is called."""
     scored = classifier.score_each(held_out) if classifier else held_out.withColumn("prediction", F.lit(0))
     return metrics.binary_metrics(scored)
 
 
-def _save(warehouse: Warehouse, name: str, classifier: Classifier | None, training: Examples) -> None:
+def _save(warehouse: Warehouse, name: str, classifier: Model | None, training: Examples) -> None:
     if classifier:
         classifier.save(warehouse.model(name))
         log.info("Fitted model %s on %d games", name, training.games)

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from goose_egg.ml import splits
-from goose_egg.ml.classifiers import fit_boosted, fit_forest, fit_logistic
+from goose_egg.ml.boosting import fit_boosted
+from goose_egg.ml.classifiers import fit_forest, fit_logistic
+from goose_egg.ml.leaves import leaf_traffic
 from goose_egg.operators import board, grading, predictions
 from goose_egg.operators.games import completed_games
-from goose_egg.plans import training
+from goose_egg.plans import promotion, training
 from goose_egg.queries.dashboard import outcome_board
 from goose_egg.queries.forecasts import graded_warehouse, results
 from goose_egg.queries.pitchers import first_innings_with_starters
@@ -118,6 +120,18 @@ def boosted_model_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.saved_model_board(warehouse, "boosted")
 
 
+def promote_retrained_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaves of a full-depth forest that replaces the supplied one, with the rows of the new board in each."""
+    warehouse, supplied = graded_warehouse(spark, data_dir), Inputs(spark, data_dir).read("model_leaves")
+    leaves = promotion.promote_forest(warehouse, training.store_training_set(warehouse), supplied)
+    return leaf_traffic(promotion.rebuild_board(warehouse, "forest", supplied), leaves.drop("games"))
+
+
+def freeze_boosted_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaves of a boosted model grown leaf by leaf on all labelled games, with the games in each."""
+    return promotion.promote_boosted(Warehouse.scratch(spark), _examples(spark, data_dir))
+
+
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return grading.label_results(results(spark, data_dir))
 

@@ -9,7 +9,8 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from goose_egg.ml import metrics, splits
-from goose_egg.ml.classifiers import Classifier, fit_boosted, fit_forest, fit_logistic
+from goose_egg.ml.boosting import fit_boosted
+from goose_egg.ml.classifiers import fit_forest, fit_logistic
 from goose_egg.ml.examples import condense
 from goose_egg.plans import training
 from goose_egg.queries import dashboard_sql, forecasts_sql, models, models_sql, pitchers
@@ -107,7 +108,7 @@ def test_metrics_of_hand_counted_predictions(spark):
 def test_a_model_learns_a_rule_and_predicts_the_same_once_loaded(warehouse, examples, name):
     scored = training.train_model(warehouse, name, SMALL_LEARNERS[name], examples)
     assert training.metrics_table(warehouse, name).read().first().accuracy > 0.95
-    assert_same_rows(Classifier.load(warehouse.model(name)).score(scored.drop("score", "prediction")), scored)
+    assert_same_rows(training.load_model(warehouse.model(name)).score(scored.drop("score", "prediction")), scored)
 
 
 @pytest.mark.parametrize("name", SMALL_LEARNERS)
@@ -128,9 +129,9 @@ def test_held_out_labels_and_row_order_do_not_affect_a_model(warehouse, examples
 def test_a_boosted_leaf_holds_at_least_twenty_games(spark):
     def leaves(hits):
         rows = [(10.0, 10.0, 10.0, 0)] * 500 + [(90.0, 90.0, 90.0, 1)] * hits
-        return fit_boosted(condense(spark.createDataFrame(rows, [*FEATURES, "label"])), trees=1).model.trees[0].numNodes
+        return fit_boosted(condense(spark.createDataFrame(rows, [*FEATURES, "label"])), trees=1).leaves.count()
 
-    assert (leaves(19), leaves(20)) == (1, 3)
+    assert (leaves(19), leaves(20)) == (1, 2)
 
 
 def test_training_names_the_first_absent_feature(examples):
@@ -244,7 +245,7 @@ def test_models_are_compared_on_one_split(warehouse, examples):
     report = training.compare_models(warehouse, SMALL_LEARNERS).collect()
     assert sorted(row.model_name for row in report) == sorted(SMALL_LEARNERS)
     for row in report:
-        measured = metrics.binary_metrics(Classifier.load(warehouse.model(row.model_name)).score(held_out)).first()
+        measured = metrics.binary_metrics(training.load_model(warehouse.model(row.model_name)).score(held_out)).first()
         assert (row.games, row.test_rows) == (900, measured.row_count)
         assert [row[cell] for cell in metrics.CELLS] == [measured[cell] for cell in metrics.CELLS]
 
@@ -254,7 +255,7 @@ def test_cross_validation_saves_the_best_depth(warehouse, examples):
     assert report.groupby("max_depth")["test_rows"].sum().tolist() == [900, 900]
     assert report["mean_accuracy"].tolist() == pytest.approx(report.groupby("max_depth")["accuracy"].transform("mean"))
     assert report[report["chosen"]]["max_depth"].tolist() == [4, 4, 4]
-    assert Classifier.load(warehouse.model("forest")).model.getMaxDepth() == 4
+    assert training.load_model(warehouse.model("forest")).model.getMaxDepth() == 4
 
 
 def test_the_smallest_of_equally_good_depths_is_chosen(warehouse, examples):

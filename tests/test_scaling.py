@@ -121,6 +121,7 @@ def test_ties_do_not_pile_up_in_a_sort(skewed):
     "query",
     [
         dashboard.daily_record,
+        dashboard.pick_board,
         evaluation.probability_auc,
         teams.team_season_splits,
         ingestion.scoreboard_games,
@@ -134,7 +135,13 @@ def test_queries_stay_in_the_jvm_and_read_only_the_first_inning(spark, sample_di
     assert not re.search("Python|Arrow|CartesianProduct|NestedLoop|away_2", plan)
 
 
-def test_frozen_models_score_in_arrow_batches_without_a_join(spark, sample_dir):
+def test_frozen_models_score_in_the_jvm_without_a_join(spark, sample_dir):
     plan = executed_plan(evaluation.model_board(spark, sample_dir))
-    assert plan.count("ArrowEvalPython") == 1
-    assert not re.search("BatchEvalPython|NestedLoop|hashpartitioning", plan)
+    assert not re.search("Python|Arrow|NestedLoop|hashpartitioning", plan)
+
+
+def test_the_stage_that_scores_two_models_is_small_enough_for_the_jvm_to_compile(spark, sample_dir, capsys):
+    scored = evaluation.model_board(spark, sample_dir)
+    scored.collect()
+    scored.explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
