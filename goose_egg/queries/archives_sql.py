@@ -1,6 +1,7 @@
 """DuckDB statements for :mod:`goose_egg.queries.archives`."""
 
 from goose_egg.queries.common_sql import KEY, MERGED_GAMES, count_where, csv_fields, csv_lines, decoded, forecast, runs
+from goose_egg.queries.dashboard_sql import PICK_BOARD
 from goose_egg.queries.forecasts_sql import RESULTS
 from goose_egg.queries.pitchers_sql import LATEST_STARTERS, NORMALIZED_STARTERS
 from goose_egg.schemas import TEXT
@@ -79,3 +80,11 @@ WHERE NOT pending AND regexp_full_match(away_team, '[^\r\n]+') AND regexp_full_m
 EXPORTED_RESULTS = f"""
 SELECT * EXCLUDE (game_id) REPLACE (nullif(away_1, '') AS away_1, nullif(home_1, '') AS home_1) FROM ({RESULTS})
 """
+
+PUBLISHED_BOARDS = rf"""
+WITH merged AS MATERIALIZED {MERGED_GAMES}, boards AS (
+    SELECT 1 AS publication, * FROM ({PICK_BOARD})
+    UNION ALL SELECT 2, * FROM (WITH boxscores AS (FROM merged) FROM ({PICK_BOARD})))
+SELECT * EXCLUDE (game_id, tier_label, model_pick, model_correct) FROM boards
+WHERE regexp_full_match(away_team, '[^\r\n]+') AND regexp_full_match(home_team, '[^\r\n]+')
+"""

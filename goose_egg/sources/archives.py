@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from goose_egg.functions.csv_text import csv_fields, csv_lines
 from goose_egg.functions.dates import iso_date
-from goose_egg.functions.text import empty_to_null, header_index, whole_number
+from goose_egg.functions.text import header_index, whole_number
 from goose_egg.schemas import DATE, INT
 from goose_egg.sources.csv_tables import HISTORY_FILE
 from goose_egg.sources.text_files import read_data_lines
@@ -116,14 +116,14 @@ def _layout(header: Column) -> list[Column]:
 
 
 def _bind_fields(lines: DataFrame, kept: list[str]) -> DataFrame:
-    fields = lines.withColumn("fields", csv_fields(F.col("line")))
-    values = F.transform("places", lambda at: empty_to_null(F.get("fields", at)))
-    texts = fields.withColumn("values", values).selectExpr(
+    # As a generator, the split stays below any filter on its fields, which would otherwise repeat it for each.
+    fields = lines.withColumn("fields", F.explode(F.array(csv_fields(F.col("line")))))
+    texts = fields.selectExpr(
         *kept,
         "line_no",
         "line",
         "size(fields) = width AS fits_header",
-        *(f"get(values, {at}) AS {name}" for at, name in enumerate(HISTORY_FILE)),
+        *(f"nullif(get(fields, get(places, {at})), '') AS {name}" for at, name in enumerate(HISTORY_FILE)),
     )
     typed = texts.withColumns(
         {name: _CONVERSIONS[kind](F.col(name)) for name, (_, kind) in HISTORY_FILE.items() if kind in _CONVERSIONS}

@@ -63,10 +63,10 @@ class VersionedFolder:
         """Whether anything has been published."""
         return self.current().number > 0
 
-    def replace_with(self, write: Callable[[str], object], **details: Any) -> None:
-        """Let ``write`` fill a new subfolder, then make that the whole content."""
+    def replace_with(self, write: Callable[[str], dict | None], **details: Any) -> None:
+        """Let ``write`` fill a new subfolder, then make that the whole content. It may return further details."""
         previous, subfolder = self.current(), self._new_subfolder()
-        write(f"{self.path}/{subfolder}")
+        details |= write(f"{self.path}/{subfolder}") or {}
         _filled_here[self.path].add(subfolder)
         self._publish(previous, {str(previous.number + 1): subfolder}, **details)
 
