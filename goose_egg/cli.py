@@ -9,13 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goose_egg.ml.classifiers import Classifier
 from goose_egg.ml.frozen import frozen_scorer
 from goose_egg.ml.splits import split_train_test
 from goose_egg.operators.board import Scorer
 from goose_egg.operators.games import latest_completed_date
-from goose_egg.plans import consolidation, exchange, file_refresh, history, refresh, training
+from goose_egg.plans import consolidation, exchange, file_refresh, history, ledger, promotion, refresh, training
 from goose_egg.plans.dashboard import Dashboard
+from goose_egg.plans.publication import Publication
 from goose_egg.session import build_session, temporary_tables
 from goose_egg.sources import csv_tables
 from goose_egg.sources.inputs import Inputs
@@ -27,7 +27,7 @@ Arguments = argparse.Namespace
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit code: 1 if a health check failed, else 0."""
+    """Run one job and return the exit code: 1 if a check of tables or lines failed, else 0."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("goose_egg").setLevel(logging.INFO)
@@ -39,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _refresh(warehouse: Warehouse, arguments: Arguments) -> int:
     """Update the history, predict, grade and check the tables."""
     inputs = Inputs(warehouse.spark, arguments.inputs)
-    snapshot = None if arguments.rebuild_rates else _snapshot(inputs, arguments)
+    snapshot = None if arguments.rebuild_rates else _snapshot(warehouse, arguments)
     recent = F.col("fetched_at") >= arguments.since if arguments.since else F.lit(True)
     if arguments.parsed:
         updates = inputs.read("boxscore_updates").where(recent)
@@ -99,6 +99,40 @@ def _tune(warehouse: Warehouse, arguments: Arguments) -> None:
     training.cross_validate_forest(warehouse, training.store_training_set(warehouse), arguments.depths).show()
 
 
+def _promote(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Retrain a tree model, freeze it into the warehouse's leaves and rebuild the stored pick board with it."""
+    supplied = _supplied_leaves(warehouse, arguments)
+    if arguments.saved:
+        leaves = promotion.promote_saved(warehouse, arguments.model, supplied)
+    else:
+        grow = promotion.promote_forest if arguments.model == "forest" else promotion.promote_boosted
+        leaves = grow(warehouse, training.store_training_set(warehouse), supplied, arguments.trees)
+    promotion.rebuild_board(warehouse, arguments.model, supplied)
+    print(f"Promoted {leaves.count()} leaves as {arguments.model}")
+
+
+def _ledger(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Run the days that are due, keep their forecasts, and show the settled record per confidence label."""
+    inputs = Inputs(warehouse.spark, arguments.inputs)
+    scorer, updates = _scorer(warehouse, arguments), inputs.read("boxscore_updates")
+    forecasts = ledger.run_ledger(warehouse, updates, scorer, arguments.through, _initial(inputs))
+    forecasts.where("run_date = game_date").groupBy("confidence").sum("graded_games", "hits").show()
+
+
+def _publish(warehouse: Warehouse, arguments: Arguments) -> int:
+    """Publish tables as CSV under <folder>/current, at paths that stay the same."""
+    tables = {name: exchange.rows_to_export(warehouse, name) for name in arguments.tables}
+    return _verdict(Publication(warehouse.spark, arguments.folder).publish(tables))
+
+
+def _import_rates(warehouse: Warehouse, arguments: Arguments) -> int:
+    """Load a hand-kept CSV file of team rates, and show its broken lines; exits with 1 if there are any."""
+    exchange.import_team_rates(warehouse, arguments.path)
+    rejects = warehouse.table(exchange.RATE_REJECTS)
+    rejects.read().orderBy("file_name", "line_no").show(truncate=False)
+    return int(rejects.row_count() > 0)
+
+
 def _report(warehouse: Warehouse, arguments: Arguments) -> None:
     """Show panels of the dashboard for one day."""
     day = arguments.day or latest_completed_date(warehouse.results.read())
@@ -141,7 +175,7 @@ def _stream(warehouse: Warehouse, arguments: Arguments) -> None:
         return inputs.stream(table, arguments.files_per_batch)
 
     def views() -> list[history_stream.View]:
-        snapshot = _snapshot(inputs, arguments)
+        snapshot = _snapshot(warehouse, arguments)
         forecasts = [history_stream.predictions_view(snapshot), history_stream.results_view(snapshot)]
         return [*forecasts, history_stream.team_rates_view, history_stream.daily_record_view]
 
@@ -149,8 +183,9 @@ def _stream(warehouse: Warehouse, arguments: Arguments) -> None:
         case "history":
             history_stream.follow_history(warehouse, landed(), views(), _initial(inputs), every)
         case "board":
-            model = f"{arguments.model} {warehouse.model(arguments.model).current().number}"
-            picks = history_stream.pick_board_view(_snapshot(inputs, arguments), _scorer(warehouse, arguments), model)
+            editions = (warehouse.model(arguments.model), warehouse.table(promotion.LEAVES))
+            model = f"{arguments.model} {[edition.current().number for edition in editions]}"
+            picks = history_stream.pick_board_view(_snapshot(warehouse, arguments), _scorer(warehouse, arguments), model)
             payloads = landed("scoreboards"), landed("boxscore_pages")
             history_stream.follow_payloads(warehouse, *payloads, inputs.read("boxscores"), [*views(), picks], every)
         case "pages":
@@ -159,7 +194,7 @@ def _stream(warehouse: Warehouse, arguments: Arguments) -> None:
             landing.follow_grids(warehouse, landed("starter_grids"), every)
         case "picks":
             scorer = _scorer(warehouse, arguments)
-            monitors.publish_picks(warehouse, landed(), _snapshot(inputs, arguments), scorer, every)
+            monitors.publish_picks(warehouse, landed(), _snapshot(warehouse, arguments), scorer, every)
         case "settlement":
             monitors.track_settlement(warehouse, landed(), every)
         case "activity":
@@ -178,18 +213,27 @@ def _initial(inputs: Inputs) -> DataFrame | None:
     return inputs.read("boxscores") if inputs.has("boxscores") else None
 
 
-def _snapshot(inputs: Inputs, arguments: Arguments) -> DataFrame:
+def _snapshot(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
+    """The rates in the CSV file if one is named, else those last imported into the warehouse, else the input table."""
     if arguments.rates_csv:
-        return csv_tables.read_csv(inputs.spark, arguments.rates_csv, csv_tables.TEAM_RATES)
-    return inputs.read("team_rates")
+        return csv_tables.read_csv(warehouse.spark, arguments.rates_csv, csv_tables.TEAM_RATES)
+    imported = warehouse.table(exchange.IMPORTED_RATES)
+    return imported.read() if imported.exists() else Inputs(warehouse.spark, arguments.inputs).read("team_rates")
+
+
+def _supplied_leaves(warehouse: Warehouse, arguments: Arguments) -> DataFrame | None:
+    inputs = Inputs(warehouse.spark, arguments.inputs)
+    return inputs.read("model_leaves") if arguments.inputs and inputs.has("model_leaves") else None
 
 
 def _scorer(warehouse: Warehouse, arguments: Arguments) -> Scorer:
-    """The warehouse's saved model of the chosen name, or else the frozen one among the inputs."""
-    saved = warehouse.model(arguments.model)
-    if saved.exists() or not arguments.inputs:
-        return Classifier.load(saved).score
-    return frozen_scorer(Inputs(warehouse.spark, arguments.inputs).read("model_leaves"), arguments.model)
+    """The model of the chosen name: the promoted one, else the saved one, else the frozen one among the inputs."""
+    name, supplied = arguments.model, _supplied_leaves(warehouse, arguments)
+    if promotion.is_promoted(warehouse, name):
+        return frozen_scorer(promotion.current_leaves(warehouse), name)
+    if warehouse.model(name).exists() or supplied is None:
+        return training.load_model(warehouse.model(name)).score
+    return frozen_scorer(supplied, name)
 
 
 def _verdict(health: DataFrame) -> int:
@@ -239,6 +283,21 @@ def _parser() -> argparse.ArgumentParser:
 
     command("tune", _tune).add_argument("--depths", nargs="+", type=int, default=[4, 8, 12])
 
+    options = command("promote", _promote)
+    options.add_argument("model", choices=["forest", "boosted"])
+    options.add_argument("--inputs", help="where to find the supplied leaves, of which the other models are kept")
+    options.add_argument("--trees", type=int, default=100)
+    options.add_argument("--saved", action="store_true", help="freeze the model that train or tune has saved")
+
+    options = command("ledger", _ledger)
+    options.add_argument("--inputs", required=True, help=inputs_help)
+    options.add_argument("--through", type=date.fromisoformat, help="the last day to run; it must have landed in full")
+    options.add_argument("--model", default="forest")
+
+    options = command("publish", _publish)
+    options.add_argument("folder")
+    options.add_argument("--tables", nargs="+", choices=list(exchange.EXPORTS), default=refresh.DASHBOARD_TABLES)
+
     options = command("report", _report)
     options.add_argument("--panels", nargs="+", choices=Dashboard.PANELS, default=Dashboard.PANELS)
     options.add_argument("--day", type=date.fromisoformat, help="default: the last day with a known first inning")
@@ -251,6 +310,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("import-history", _import_history).add_argument("path", help="a CSV file or a folder of them")
     command("import-grids", _import_grids).add_argument("path", help="a CSV file or a folder of them")
+    command("import-rates", _import_rates).add_argument("path", help="a CSV file or a folder of them")
     command("export", _export).add_argument("table", choices=list(exchange.EXPORTS))
 
     options = command("query", _query)

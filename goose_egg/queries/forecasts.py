@@ -1,12 +1,15 @@
 """Predictions, their results and the refresh that keeps both current."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goose_egg.functions.innings import HIT
+from goose_egg.ml.frozen import frozen_scorer
 from goose_egg.operators import grading, predictions
 from goose_egg.operators.ordering import first_rows, last_distinct_rows
-from goose_egg.plans import history, refresh
+from goose_egg.plans import history, ledger, refresh
 from goose_egg.schemas import GAME_KEY, HISTORY_ORDER
 from goose_egg.sources.inputs import Inputs
 from goose_egg.sources.warehouse import PREDICTIONS, Warehouse
@@ -29,6 +32,13 @@ def refresh_with_new_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.predictions.read().join(graded, GAME_KEY, "left").fillna(0, ["graded_games", "hits"])
 
 
+def daily_forecast_ledger(spark: SparkSession, data_dir: str, through: date | None = None) -> DataFrame:
+    """Every forecast as a daily run published it before its game, with the game's final outcome."""
+    inputs = Inputs(spark, data_dir)
+    forest, updates = frozen_scorer(inputs.read("model_leaves"), "forest"), inputs.read("boxscore_updates")
+    return ledger.run_ledger(Warehouse.scratch(spark), updates, forest, through, initial=inputs.read("boxscores"))
+
+
 def table_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of the dashboard's tables "before" and "after" predictions and results are stored."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)

@@ -1,11 +1,16 @@
 """DuckDB statements for :mod:`goose_egg.queries.forecasts`."""
 
 from goose_egg.queries.common_sql import (
+    BATTING_RATE,
+    CONFIDENCE,
     KEY,
     MERGED_GAMES,
+    PITCHING_RATE,
+    TIER,
     count_where,
     decoded,
     forecast,
+    frozen_picks,
     known,
     rates_of,
     rounded,
@@ -86,3 +91,28 @@ FROM (SELECT DISTINCT {KEY} FROM boxscores) m
 JOIN prior a ON a.team = m.away_team AND a.game_date = m.game_date
 JOIN prior h ON h.team = m.home_team AND h.game_date = m.game_date
 """
+
+FORECAST_LEDGER = f"""
+WITH runs AS (SELECT DISTINCT fetched_at::DATE AS run_date FROM boxscore_updates),
+fetched AS (
+    FROM runs JOIN boxscore_updates ON fetched_at::DATE <= run_date
+    QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY run_date, {KEY})),
+histories AS (FROM fetched UNION ALL BY NAME FROM (FROM runs, boxscores) ANTI JOIN fetched USING (run_date, {KEY})),
+known AS MATERIALIZED (SELECT run_date, {KEY}, pending, away_runs, home_runs FROM {decoded("histories")}),
+rates AS (
+    SELECT run_date, team, {BATTING_RATE} AS batting_rate, {PITCHING_RATE} AS pitching_rate
+    FROM (SELECT run_date, away_team, coalesce(away_runs, 0), coalesce(home_runs, 0) FROM known
+          UNION ALL SELECT run_date, home_team, coalesce(home_runs, 0), coalesce(away_runs, 0) FROM known
+         ) sides(run_date, team, runs_for, runs_against) GROUP BY run_date, team),
+due AS (
+    SELECT run_date, {KEY} FROM known WHERE game_date BETWEEN run_date AND run_date + 2
+    GROUP BY ALL HAVING bool_and(pending)),
+forecasts AS (
+    SELECT due.*, a.batting_rate AS away_batting_rate, h.pitching_rate AS home_pitching_rate,
+           {rounded("away_batting_rate * home_pitching_rate / 100")} AS probability, {TIER} AS tier
+    FROM due JOIN rates a ON (a.run_date, a.team) = (due.run_date, away_team)
+             JOIN rates h ON (h.run_date, h.team) = (due.run_date, home_team)),
+outcomes AS (SELECT {KEY}, graded_games, hits FROM ({REFRESHED_MATCHUPS}))
+SELECT * EXCLUDE (model_pick), {CONFIDENCE} AS confidence
+FROM {frozen_picks("forecasts", "forest")} JOIN outcomes USING ({KEY})
+"""

@@ -58,3 +58,24 @@ def test_a_backfill_and_then_a_stream_fill_the_dashboard_tables(run, warehouse,
 def test_a_refresh_can_skip_older_fetches(run, warehouse, awkward_dir):
     run("refresh", "--inputs", awkward_dir, "--since", "2025-06-01")
     assert warehouse.history.read().where("fetch_id IS NOT NULL").isEmpty()
+
+
+def test_a_promoted_model_takes_over_the_report_and_the_tables_are_published(run, warehouse, awkward_dir, tmp_path):
+    run("refresh", "--inputs", awkward_dir)
+    assert "leaves as forest" in run("promote", "forest", "--trees", "3", "--inputs", awkward_dir)[1]
+    assert "model_pick" in run("report", "--panels", "slate")[1]
+    assert run("publish", str(tmp_path / "site"))[0] == 0
+    assert any((tmp_path / "site" / "current" / "results").glob("*.csv"))
+
+
+def test_imported_rates_become_the_snapshot_and_broken_lines_fail_the_command(run, warehouse, awkward_dir, tmp_path):
+    # Made up for the test, with one broken line.
+    (tmp_path / "rates.csv").write_text("Team,NRFI_Batting_Rate,NRFI_Pitching_Rate\nOwls,12.5,1\nBears,71.5%,2\n")
+    code, output = run("import-rates", str(tmp_path / "rates.csv"))
+    assert code == 1 and "Bears,71.5%,2" in output
+    run("refresh", "--inputs", awkward_dir, "--parsed")
+    assert set(tuples(warehouse.predictions.read(), "away_batting_rate")) == {(12.5,), (50.0,)}
+
+
+def test_the_ledger_reports_its_record(run, sample_dir):
+    assert "sum(hits)" in run("ledger", "--inputs", sample_dir, "--through", "2025-08-12")[1]
