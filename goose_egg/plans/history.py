@@ -130,7 +130,8 @@ def _load_fetches(
     if fetches.is_empty and loaded.exists():
         return warehouse.history.read()
     # Pages are chosen before they are parsed, and without moving them. A stray one matches no listing.
-    matched = materialize(ingest.match_pages(fetches.keep(scoreboards), fetches.likely(pages)))
+    scoreboards, pages = fetches.keep(scoreboards), fetches.likely(pages)
+    matched = materialize(ingest.match_pages(scoreboards, pages))
     history, _ = run_together(
         warehouse.spark,
         [
