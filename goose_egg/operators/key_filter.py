@@ -45,7 +45,7 @@ class KeyFilter:
         """The rows of the keys and at most a few others. They are never shuffled, which suits large payloads."""
         if fits_broadcast(self._keys):
             return self.near(rows).join(self._keys, self._columns, "left_semi").select(*rows.columns)
-        return self.near(rows).where(self._in_bloom_filter())
+        return rows.where(self.passes(rows))
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows of the keys."""
@@ -57,10 +57,14 @@ class KeyFilter:
         """All other rows."""
         if fits_broadcast(self._keys):
             return rows.join(self._keys, self._columns, "left_anti").select(*rows.columns)
-        is_suspect = self._is_near(rows) & self._in_bloom_filter()
+        is_suspect = self.passes(rows)
         cleared = join_lookup(rows.where(is_suspect), self._keys, self._columns, "left_anti")
         return rows.where(~is_suspect.eqNullSafe(True)).unionByName(cleared)
 
+    def passes(self, rows: DataFrame) -> Column:
+        """Both filters as one condition on ``rows``, for callers that do their own join."""
+        return self._is_near(rows) & self._in_bloom_filter()
+
     def _is_near(self, rows: DataFrame) -> Column:
         if self._columns[0] == "game_date":
             return is_on_days(rows, self._summary["span"])
