@@ -6,7 +6,6 @@ to their letters in lower case, and encoded with every dictionary.
 
 from collections.abc import Iterator, Mapping
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -30,9 +29,9 @@ def fit_dictionaries(
     """A dictionary for each ``lang`` of ``labelled`` (``doc_id``, ``text``, ``lang``), the most frequent first.
 
     Each comes from at most ``max_examples`` of the language's documents, chosen by a hash of their id.
-    A larger dictionary would win by its size alone, so none has more than four times the bytes of the
-    median one, or ``dictionary_bytes``. Rows with a null in one of the three columns are ignored, and so
-    is a language whose examples have no letters. More than ``max_languages`` languages are an error.
+    It holds their most common words, up to ``dictionary_bytes``, and no other language has a say in it.
+    Rows with a null in one of the three columns are ignored, and so is a language whose examples have
+    no letters. More than ``max_languages`` languages are an error.
     """
     known = labelled.select("doc_id", "lang", "text").dropna(subset=["doc_id", "lang"])
     languages = dict(known.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages + 1))
@@ -55,8 +54,7 @@ def fit_dictionaries(
     # Matches near a dictionary's end cost the fewest bits, so the most common words go last.
     content = F.array_join(F.sort_array(F.collect_list(F.struct("bytes", "word")), asc=False)["word"], " ")
     contents = {lang: f" {text} ".encode() for lang, text in fitting.groupBy("lang").agg(content).collect()}
-    most = int(4 * np.median([len(text) for text in contents.values()] or [0]))
-    return {lang: contents[lang][-most:] for lang in languages if lang in contents}
+    return {lang: contents[lang] for lang in languages if lang in contents}
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02) -> DataFrame:

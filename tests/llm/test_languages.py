@@ -1,14 +1,16 @@
 """Language identification by held-out accuracy."""
 
 import random
+import re
+from collections import defaultdict
 
 import pytest
 
 from goose_egg.llm import queries
 from goose_egg.llm.languages import fit_dictionaries, identify_languages
 from goose_egg.llm.tables import read_table
-from tests.llm.corpus import documents, prose
-from tests.support import tuples
+from tests.llm.corpus import by_id, documents, prose
+from tests.support import read_dicts, tuples
 
 # Three languages made up for the test. The last has a script of its own.
 VOCABULARIES = {
@@ -65,3 +67,21 @@ def test_held_out_documents_get_their_language(spark, larger_dir):
     predicted = queries.predicted_languages(spark, larger_dir).where("held_out")
     table = predicted.join(read_table(spark, larger_dir, "documents"), "doc_id").toPandas()
     assert (table["lang_pred"] == table["lang"]).mean() >= 0.98
+
+
+def test_stray_labels_change_no_other_dictionary(spark):
+    rows = [{"lang": lang, "text": spoken(lang, 200, no)} for lang in ("aa", "bb") for no in range(3)]
+    strays = [{"lang": f"stray {no}", "text": "two words"} for no in range(5)]
+    alone, among_strays = (fit_dictionaries(documents(spark, labelled)) for labelled in (rows, rows + strays))
+    assert alone.items() <= among_strays.items()
+    assert verdicts(spark, [spoken("aa", 20), spoken("bb", 20)], among_strays) == [("aa", "aa"), ("bb", "bb")]
+
+
+def test_the_query_agrees_with_counting_known_words_in_plain_python(spark, larger_dir):
+    docs, predicted = read_dicts(larger_dir, "documents"), by_id(queries.predicted_languages(spark, larger_dir))
+    words, known = {doc["doc_id"]: set(re.findall(r"[^\W\d_]+", doc["text"].lower())) for doc in docs}, defaultdict(set)
+    for doc in docs:
+        if not predicted[doc["doc_id"]]["held_out"]:
+            known[doc["lang"]] |= words[doc["doc_id"]]
+    counted = {doc_id: max(known, key=lambda lang: len(own & known[lang])) for doc_id, own in words.items()}
+    assert sum(predicted[doc_id]["lang_pred"] == lang for doc_id, lang in counted.items()) >= 0.99 * len(docs)
