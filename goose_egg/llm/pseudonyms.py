@@ -5,17 +5,21 @@ network permutes the rank, and the value of the new rank is written in the old o
 same separators. So a pseudonym is as valid as its original, equal values stay equal across documents,
 and different ones stay different. No table of values is kept, and nothing is shuffled.
 
-======  ===================================  ======================================
+======  ===================================  =====================================================
 Kind    Valid if                             What stays
-======  ===================================  ======================================
+======  ===================================  =====================================================
+email                                        the domain, and each character's script and class
 card    it starts with 2 to 6; Luhn check    the first digit, which names the network
-iban    its remainder modulo 97 is 1         the letters, and all but the last 16 digits
+iban    its remainder modulo 97 is 1         the letters
 ssn     area, group and serial may be issued
-date    it is a real day from 1900 to 2099
+date    it is a real day from 1900 to 2099   what its layouts need; see :func:`_days_alike`
 ipv4    it has four plain numbers to 255
-phone   it has 10 to 15 digits               all but the last nine digits
-email                                        the domain, and each character's class
-======  ===================================  ======================================
+phone   it has 10 to 15 digits               the country code
+======  ===================================  =====================================================
+
+Where two formats overlap, the one that starts first wins, and at the same start the first in this table.
+Digits that follow a value do not shield it: an IBAN ends at its country's length, and a phone number with
+the last whole group that fits.
 
 Whoever has the key can undo the change. It is part of the query plan, so guard plans and event logs
 as you guard the key.
@@ -24,8 +28,7 @@ as you guard the key.
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
-from functools import reduce
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,15 +36,33 @@ from pyspark.sql import functions as F
 from goose_egg.llm.expressions import let
 
 _ROUNDS = 10
-_FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
-# The classes within which the characters of a mailbox name are permuted.
-_ALPHABETS = (
-    string.ascii_lowercase,
-    string.ascii_uppercase,
-    string.digits,
-    "àáâãäåæçèéêëìíîïñòóôõöøùúûüýÿß",
-    "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝ",
-)
+# An account number has up to 30 digits, which is beyond a long. Each half of it is not.
+_RANK, _HALF = "decimal(38, 0)", "decimal(18, 0)"
+_FIRST_YEAR, _YEARS, _LEAP_DAY = 1900, 200, 229
+# A character of a mailbox name is permuted among those of its class in its block of 128 code points.
+_CHARACTER_CLASSES = (r"\p{Ll}", r"\p{Lu}", r"\p{L}", r"\p{M}", r"\p{Nd}")
+_ASCII_ALPHABETS = (string.ascii_lowercase, string.ascii_uppercase, string.digits)
+# Calling codes are a prefix code: these of one and two digits, and all others of three.
+_COUNTRY_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# The countries whose IBANs have each length.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+}
 
 
 @dataclass(frozen=True)
@@ -58,7 +79,8 @@ def pseudonymize(docs: DataFrame, key: str, *, undo: bool = False) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, the new ``text``, and the kind and pseudonym of all it ``replaced``.
 
     With ``undo``, the same key gives the original text back. Anything that fails validation is left as it
-    is. A null text stays null and an empty one empty, with nothing replaced. Texts of any length are
+    is, and of overlapping values the first is taken.
+    A null text stays null and an empty one empty, with nothing replaced. Texts of any length are
     searched in full. Repeated rows, and rows without an id, each get their result.
     Other columns are ignored, whatever their names, and no rows give no rows.
     """
@@ -93,27 +115,33 @@ class _Feistel:
             return F.pmod(half + self._offset(kind, rows, columns, round_no, other), size)
 
         return self._run(
-            F.array(_quotient(rank, columns), rank % columns),
+            F.array(_quotient(rank, columns), (rank % columns).cast("long")),
             lambda half, no, other: advance(half, F.when(no % 2 == 0, rows).otherwise(columns), no, other),
-            lambda halves: halves[0] * columns + halves[1],
+            lambda halves: halves[0].cast(_HALF) * columns.cast(_HALF) + halves[1],
         )
 
     def permute_name(self, name: Column) -> Column:
-        """Permute the strings whose characters are of the same classes, with their two ends as halves."""
+        """Permute the strings whose characters are of the same alphabets, with their two ends as halves."""
 
         def advance(half: Column, round_no: Column, other: Column) -> Column:
             def rotate(char: Column, place: Column) -> Column:
-                offset, rotated = self._offset(F.length(name), round_no, place, other), char
-                for alphabet in _ALPHABETS:
-                    found = F.instr(F.lit(alphabet), char)
-                    new = F.substr(F.lit(alphabet), F.pmod(found - 1 + offset, len(alphabet)).cast("int") + 1, F.lit(1))
-                    rotated = F.when((found > 0) & (char != ""), new).otherwise(rotated)
-                return rotated
+                offset = self._offset(F.length(name), round_no, place, F.to_json(other["at"]))
+                return _letter(char["alphabet"], F.pmod(char["at"] + offset, F.length(char["alphabet"])))
+
+            return F.transform(half, rotate)
+
+        def permuted(chars: Column) -> Column:
+            middle = _quotient(F.size(chars), 2).cast("int")
+            halves = F.array(F.slice(chars, 1, middle), F.slice(chars, middle + 1, F.size(chars)))
+            return self._run(halves, advance, lambda ends: _join(F.transform(F.flatten(ends), written)))
 
-            return F.array_join(F.transform(F.split(half, ""), rotate), "")
+        def placed(char: Column) -> Column:
+            return let(_alphabet_of(char), lambda alphabet: _letter(alphabet, F.instr(alphabet, char) - 1))
 
-        middle = _quotient(F.length(name), 2).cast("int")
-        return self._run(F.array(F.left(name, middle), F.substr(name, middle + 1)), advance, lambda ends: _join(ends))
+        def written(char: Column) -> Column:
+            return F.substr(char["alphabet"], char["at"] + 1, F.lit(1))
+
+        return let(F.transform(F.split(name, ""), placed), permuted)
 
     def _run(self, halves: Column, advance: Callable[..., Column], finish: Callable[[Column], Column]) -> Column:
         def one_round(pair: Column, round_no: Column) -> Column:
@@ -154,10 +182,27 @@ def _replacement(value: Column, cipher: _Feistel) -> Column:
     return F.when(value.contains("@"), email).otherwise(let(format_no, of_number))
 
 
+def _letter(alphabet: Column, at: Column) -> Column:
+    return F.struct(alphabet.alias("alphabet"), at.cast("int").alias("at"))
+
+
+def _alphabet_of(char: Column) -> Column:
+    """The characters that may stand in for one, in order. Punctuation has only itself."""
+
+    def class_of(one: Column) -> Column:
+        return F.coalesce(*(F.when(one.rlike(pattern), number) for number, pattern in enumerate(_CHARACTER_CLASSES)))
+
+    first = F.ascii(char).bitwiseAND(-128)
+    block = F.transform(F.sequence(first, first + 127), lambda at: F.decode(F.unhex(_padded(F.hex(at), 8)), "UTF-32"))
+    alike = let(class_of(char), lambda own: _join(F.filter(block, lambda other: class_of(other) == own)))
+    in_ascii = (F.when(F.lit(alphabet).contains(char), alphabet) for alphabet in _ASCII_ALPHABETS)
+    return F.when(first > 0, alike).otherwise(F.coalesce(*in_ascii, char))
+
+
 def _ranked(rank: Column, rows: Column | int, columns: Column | int) -> Column:
     """A value's ``rank`` among the ``rows * columns`` values of its shape."""
-    parts = {"rank": rank, "rows": F.lit(rows), "columns": F.lit(columns)}
-    return F.struct(*(part.cast("long").alias(name) for name, part in parts.items()))
+    sizes = F.lit(rows).cast("long").alias("rows"), F.lit(columns).cast("long").alias("columns")
+    return F.struct(rank.cast(_RANK).alias("rank"), *sizes)
 
 
 def _ranked_digits(digits: Column) -> Column:
@@ -218,12 +263,12 @@ def _with_iban_check(value: Column) -> Column:
 
 
 def _account_digits(iban: Column) -> Column:
-    return F.right(_digits(F.substr(iban, F.lit(5))), F.lit(16))
+    return _digits(F.substr(iban, F.lit(5)))
 
 
 def _rank_iban(value: Column) -> Column:
     account = _account_digits(value)
-    return F.when((F.length(account) >= 6) & (_with_iban_check(value) == value), _ranked_digits(account))
+    return F.when((account != "") & (_with_iban_check(value) == value), _ranked_digits(account))
 
 
 def _spell_iban(value: Column, rank: Column) -> Column:
@@ -239,7 +284,7 @@ def _rank_ssn(value: Column) -> Column:
 
 def _spell_ssn(_: Column, rank: Column) -> Column:
     area = _quotient(rank, 99 * 9999) + 1
-    parts = area + (area >= 666).cast("int"), _quotient(rank, 9999) % 99 + 1, rank % 9999 + 1
+    parts = area + (area >= 666).cast("int"), _quotient(rank, 9999) % 99 + 1, rank.cast("long") % 9999 + 1
     return F.format_string("%03d-%02d-%04d", *parts)
 
 
@@ -249,45 +294,102 @@ def _rank_ipv4(value: Column) -> Column:
 
 
 def _spell_ipv4(_: Column, rank: Column) -> Column:
-    return F.format_string("%d.%d.%d.%d", *(F.shiftright(rank, bits) % 256 for bits in (24, 16, 8, 0)))
+    return F.format_string("%d.%d.%d.%d", *(F.shiftright(rank.cast("long"), bits) % 256 for bits in (24, 16, 8, 0)))
+
+
+def _subscriber_digits(phone: Column) -> Column:
+    return F.when(phone.startswith("+"), F.regexp_replace(_digits(phone), _COUNTRY_CODE, "")).otherwise(_digits(phone))
 
 
 def _rank_phone(value: Column) -> Column:
-    return F.when(F.length(_digits(value)).between(10, 15), _ranked_digits(F.right(_digits(value), F.lit(9))))
+    return _ranked_digits(_subscriber_digits(value))
 
 
 def _spell_phone(value: Column, rank: Column) -> Column:
-    return _with_last_digits(value, _padded(rank, 9))
+    return _with_last_digits(value, _padded(rank, F.length(_subscriber_digits(value))))
+
 
+def _days_alike() -> list[list[int]]:
+    """The days of the year, as month * 100 + day, in the groups within which dates are permuted.
 
-def _date_format(layout: str) -> _Format:
-    """Dates written as ``layout``. The 73,049 days of the two centuries are 17 rows of 4,297."""
-    fields = ("yyyy", "MM", "dd")
+    They agree in having one or two digits in the month and in the day, and in whether the day could be a month.
+    So a pseudonym fits any layout that its original does, and is read the same way. The leap day is on its own.
+    """
+    groups = {}
+    for day in (date(2001, 1, 1) + timedelta(days) for days in range(365)):
+        groups.setdefault((day.month > 9, day.day > 9, day.day > 12), []).append(day.month * 100 + day.day)
+    return [*groups.values(), [_LEAP_DAY]]
+
+
+def _with_date(value: Column, use: Callable[[Column, Column, Column, Column], Column]) -> Column:
+    """``use`` a date's fields, where its year, month and day stand, the last two as one number, and its group.
+
+    Hyphens put the year first and dots the day. With slashes the month is first, unless that is above 12.
+    """
+
+    def read(fields: Column) -> Column:
+        day_first = value.contains(".") | (fields[0].cast("int") > 12)
+        order = F.when(value.contains("-"), F.lit([0, 1, 2])).when(day_first, F.lit([2, 1, 0]))
+        return let(order.otherwise(F.lit([2, 0, 1])), lambda places: grouped(fields, places))
+
+    def grouped(fields: Column, places: Column) -> Column:
+        day = F.get(fields, places[1]).cast("int") * 100 + F.get(fields, places[2]).cast("int")
+        groups = F.from_json(F.lit(str(_days_alike())), "array<array<int>>")
+        own = F.get(F.filter(groups, lambda group: F.array_contains(group, day)), 0)
+        return let(own, lambda group: use(fields, places, day, group))
 
-    def rank(value: Column) -> Column:
-        day = F.concat_ws("-", *(F.substring(value, layout.index(part) + 1, len(part)) for part in fields))
-        day = day.try_cast("date")
-        return F.when(day.between(_FIRST_DAY, _LAST_DAY), _ranked(F.datediff(day, F.lit(_FIRST_DAY)), 17, 4297))
+    return let(F.split(value, "[-/.]"), read)
 
-    def spell(_: Column, days: Column) -> Column:
-        day = F.date_add(F.lit(_FIRST_DAY), days.cast("int"))
-        return F.date_format(day, layout)
 
-    pattern = reduce(lambda text, part: text.replace(part, f"[0-9]{{{len(part)}}}"), fields, layout.replace(".", "[.]"))
-    return _Format("date", pattern, rank, spell)
+def _rank_date(value: Column) -> Column:
+    def rank(fields: Column, places: Column, day: Column, group: Column) -> Column:
+        years = F.get(fields, places[0]).cast("int") - _FIRST_YEAR
+        ordinary = _ranked(years * F.size(group) + F.array_position(group, day) - 1, _YEARS, F.size(group))
+        leap = F.when((years % 4 == 0) & (years > 0), _ranked(_quotient(years, 4) - 1, 7, 7))
+        is_real = years.between(0, _YEARS - 1) & group.isNotNull()
+        return F.when(is_real, F.when(day == _LEAP_DAY, leap).otherwise(ordinary))
 
+    return _with_date(value, rank)
 
-_IBAN = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: \d{4}){1,6}(?: \d{1,3})?)"
-_PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d{1,3}(?:[ -]\d{1,8}){2,5}|\+\d{10,15}"
+
+def _spell_date(value: Column, rank: Column) -> Column:
+    def spell(fields: Column, places: Column, old_day: Column, group: Column) -> Column:
+        number = rank.cast("int")
+        years = F.when(old_day == _LEAP_DAY, 4 * number + 4).otherwise(_quotient(number, F.size(group)))
+        day = F.get(group, number % F.size(group))
+        by_place = F.map_from_arrays(places, F.array(_FIRST_YEAR + years, _quotient(day, 100), day % 100))
+        written = F.transform(fields, lambda old, place: _padded(by_place[place], F.length(old)))
+        return let(_join(written), lambda digits: _with_last_digits(value, digits))
+
+    return _with_date(value, spell)
+
+
+def _iban_pattern() -> str:
+    """Written in one piece, or in groups of four up to the country's length. Other countries' groups hold digits."""
+    grouped = [
+        rf"(?:{countries.replace(' ', '|')})\d\d(?: [A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+        + (f" [A-Z0-9]{{{length % 4}}}" if length % 4 else "")
+        for length, countries in _IBAN_LENGTHS.items()
+    ]
+    anywhere = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: \d{4}){1,6}(?: \d{1,3})?)"
+    return rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(grouped)}|{anywhere})"
+
+
+_CARD = r"(?=[2-6])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})"
+_PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){9,14}"
 _FORMATS = (
-    _Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _rank_card, _spell_card),
-    _Format("iban", _IBAN, _rank_iban, _spell_iban),
+    _Format("card", _CARD, _rank_card, _spell_card),
+    _Format("iban", _iban_pattern(), _rank_iban, _spell_iban),
     _Format("ssn", r"\d{3}-\d\d-\d{4}", _rank_ssn, _spell_ssn),
-    *map(_date_format, ("yyyy-MM-dd", "MM/dd/yyyy", "dd.MM.yyyy")),
+    _Format("date", r"\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4}", _rank_date, _spell_date),
     _Format("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}", _rank_ipv4, _spell_ipv4),
     _Format("phone", _PHONE, _rank_phone, _spell_phone),
 )
-_EMAIL = r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]{1,64}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,8}"
-# A number stands alone: it is no part of a word or of a longer number. A date may go on with a time.
-_NUMBER = r"(?=[\d+(A-Z])(?<![\p{L}\d_]|\d[.-])(?:%s)(?=T\d|(?![\p{L}\d_]|[.-]\d))"
-_ANY_VALUE = f"{_EMAIL}|{_NUMBER % '|'.join(form.pattern for form in _FORMATS)}"
+_MAILBOX, _LABEL = r"[\p{L}\p{M}\d._%+-]", r"[\p{L}\p{M}\d-]++"
+_EMAIL = rf"(?<!{_MAILBOX}){_MAILBOX}{{1,64}}+@{_LABEL}(?:\.{_LABEL})++"
+# A number is no part of a word or of a longer number. A date may go on with a time, and a card with a hyphen.
+_NUMBER = (
+    rf"(?=[\d+(A-Z])(?<![\p{{L}}\d_]|\d\.)(?:{_CARD}(?![\p{{L}}\d_]|\.\d)"
+    rf"|(?<!\d-)(?:{'|'.join(form.pattern for form in _FORMATS[1:])})(?=T\d|(?![\p{{L}}\d_]|[.-]\d)))"
+)
+_ANY_VALUE = f"{_EMAIL}|{_NUMBER}"

@@ -4,6 +4,7 @@ import ipaddress
 import random
 import re
 from datetime import date, datetime, timedelta
+from hashlib import sha256
 
 import pytest
 
@@ -106,3 +107,42 @@ def test_the_query_leaves_no_address_phone_or_card_and_nothing_else_changes(spar
         assert re.sub(personal, "", text) == re.sub(personal, "", doc["text"])
         found += len(values)
     assert found > 30
+
+
+def test_other_scripts_and_layouts_and_values_next_to_digits_change_and_come_back(spark):
+    values = ["иван.петров@example.com", "田中太郎@example.jp", "jo.smith@münchen.de", "25/12/1984", "7/4/1984"]
+    values += ["202 555 0113", "FR14 2004 1010 0505 0001 3M02 606", "4111111111111111", "+44 20 7946 0958"]
+    values += ["BE68 5390 0754 7034", "1984-12-25"]
+    text = "; ".join(map("".join, zip(values, [""] * 7 + ["-12/27", " 1234 5678", " 2024", ""])))
+    changed = scratch_table(pseudonymize(documents(spark, [text]), KEY))
+    new = [entry["pseudonym"] for entry in changed.first().replaced]
+    assert [len(pseudonym) for pseudonym in new] == [len(value) for value in values]
+    assert not any(value.split("@")[0] in changed.first().text for value in values)
+    assert re.fullmatch(r"[\u0430-\u047f]{4}\.[\u0430-\u047f]{6}@example\.com", new[0]) and passes_mod_97(new[6])
+    assert datetime.strptime(new[3], "%d/%m/%Y") == datetime.fromisoformat(new[-1])
+    assert pseudonymize(changed, KEY, undo=True).first().text == text
+
+
+def plain_feistel(kind, digits):
+    """Ten rounds over the two halves of a string of digits."""
+    sizes = 10 ** (len(digits) // 2), 10 ** (len(digits) - len(digits) // 2)
+    halves = list(divmod(int(digits), sizes[1]))
+    for number in range(10):
+        message = "|".join(map(str, (KEY, kind, *sizes, number, halves[1 - number % 2])))
+        offset = int(sha256(message.encode()).hexdigest()[:15], 16)
+        halves[number % 2] = (halves[number % 2] + offset) % sizes[number % 2]
+    return str(halves[0] * sizes[1] + halves[1]).zfill(len(digits))
+
+
+def test_every_account_and_subscriber_digit_is_permuted_as_plain_python_does(spark):
+    phone, iban, card = "+353871234567890", "PL61109010140000071219812874", "4111111111111111"
+    new_phone, new_iban, new_card = texts_after(spark, [phone, iban, card])
+    assert new_phone == "+353" + plain_feistel("phone", phone[4:])
+    assert new_iban[4:] == plain_feistel("iban", iban[4:]) and passes_mod_97(new_iban)
+    assert new_card[:-1] == "4" + plain_feistel("card", card[1:-1])
+
+
+def test_of_overlapping_formats_the_earlier_start_and_then_the_earlier_kind_wins(spark):
+    texts = ["+378282246310005", "378282246310005", "4111111111111111@example.com"]
+    kinds = tuples(pseudonymize(documents(spark, texts), KEY), "doc_id", "replaced.kind")
+    assert kinds == [(0, ["phone"]), (1, ["card"]), (2, ["email"])]
