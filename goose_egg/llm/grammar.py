@@ -4,7 +4,7 @@ Words are first mapped to symbols. Five small transducers are then composed into
 
 ================  ============================================================================
 insult            an abusive word is an insult, and a stronger one after an intensifier
-threat            a harmful verb aimed at people is a threat, and a stronger one with intent
+threat            a harmful verb aimed at people is a threat, stronger with intent or as an order
 target            an insult shortly after a person weighs more
 negation          an attack shortly after a negation weighs almost nothing
 reported speech   so does one that is quoted, or that its clause says someone else made
@@ -24,8 +24,13 @@ from typing import NamedTuple
 # The closed word classes of the grammar, in English with a few German, French and Spanish forms.
 WORD_CLASSES = {
     "intensifier": "absolute bloody complete damn filthy fucking really such total totally utter very",
-    "harm": "beat burn choke destroy hang hurt kill murder punch shoot stab strangle torture matar tuer",
-    "intent": "i'll we'll gonna going shall should wanna want will voy vais",
+    "harm": "burn choke hang hurt kill murder punch shoot stab strangle torture matar tuer",
+    "defeat": "beat destroy",
+    "violently": "dead death senseless unconscious up",
+    "intent": "i'll we'll gonna going shall wanna want will voy vais",
+    "urging": "go please should",
+    "article": "a an another some",
+    "conjunction": "and so und et",
     "speaker": "i we ich je yo",
     "person": "you you're u he he's him she she's her they they're them dich euch toi vous usted",
     "possessive": "your ur",
@@ -42,6 +47,7 @@ WORD_CLASSES = {
     "quote": '" “ ” „ « »',
     "stop": ". ! ? ;",
 }
+THREAT_VERBS = [*WORD_CLASSES["harm"].split(), *WORD_CLASSES["defeat"].split()]
 SYMBOLS = {word: symbol for symbol, words in WORD_CLASSES.items() for word in words.split()}
 
 _TOKEN = re.compile(r"""[^\W\d_]+(?:'(?:t|s|re|ll)\b)?|[,:()"“”„«».!?;]""")
@@ -75,18 +81,6 @@ class Transducer:
 
         return Transducer((self.start, other.start), step)
 
-    def table(self, alphabet: list[str]) -> list[dict[str, Step]]:
-        """The arcs of all reachable states, which are numbered from 0 for the start."""
-        numbers, states, arcs = {self.start: 0}, [self.start], []
-        for state in states:
-            arcs.append({})
-            for symbol in alphabet:
-                target, output, weight = self.step(state, symbol)
-                if numbers.setdefault(target, len(states)) == len(states):
-                    states.append(target)
-                arcs[-1][symbol] = numbers[target], output, weight
-        return arcs
-
 
 def _insult(intensified: bool, symbol: str) -> Step:
     if symbol == "abuse":
@@ -94,15 +88,34 @@ def _insult(intensified: bool, symbol: str) -> Step:
     return symbol == "intensifier", symbol, 1.0
 
 
-def _threat(state: tuple[int, float], symbol: str) -> Step:
-    intent_reach, verb_weight = state
-    if symbol == "harm":
-        return (0, 1.0 if intent_reach else 0.3), symbol, 1.0
-    if verb_weight and symbol in ("person", "kin", "oneself"):
-        return (0, 0.0), "threat", 1.0 if symbol == "oneself" else verb_weight
-    if verb_weight and symbol in ("quantifier", "possessive"):
+class _Menace(NamedTuple):
+    """How far a threat has got: its ``stage`` is "verb", "aimed" right after its object, or "open" one word later."""
+
+    intent_reach: int = 0
+    is_order: bool = True
+    stage: str = ""
+    weight: float = 0.0
+    is_contest: bool = False
+
+
+def _threat(state: _Menace, symbol: str) -> Step:
+    """Harm to "yourself" must be an order. "Beat them" is sport unless it is "up", and "shoot you a line" an idiom."""
+    if symbol in ("harm", "defeat"):
+        return _Menace(0, state.is_order, "verb", 1.0 if state.intent_reach else 0.3, symbol == "defeat"), symbol, 1.0
+    if state.stage == "verb" and symbol in ("quantifier", "possessive"):
         return state, symbol, 1.0
-    return (_reach(intent_reach, symbol, "intent", 4), 0.0), symbol, 1.0
+    if state.stage == "verb" and (symbol in ("person", "kin") or symbol == "oneself" and state.is_order):
+        weight = 1.0 if symbol == "oneself" else state.weight
+        return _Menace(0, False, "aimed", weight, state.is_contest), "threat", weight * (0.3 if state.is_contest else 1)
+    if state.stage in ("aimed", "open") and state.is_contest and symbol == "violently":
+        return _Menace(0, False), "threat", state.weight
+    if state.stage == "aimed" and symbol == "article":
+        return _Menace(0, False), "idiom", 1.0
+    if state.stage == "aimed" and state.is_contest and symbol in ("other", "insult"):
+        return state._replace(stage="open"), symbol, 1.0
+    is_order = symbol in ("stop", "pause", "quote", "urging") or state.is_order and symbol in ("limiter", "conjunction")
+    reach = _reach(state.intent_reach, "intent" if symbol == "urging" else symbol, "intent", 4)
+    return _Menace(reach, is_order), symbol, 1.0
 
 
 def _target(reach: int, symbol: str) -> Step:
@@ -120,12 +133,17 @@ def _negation(state: tuple[int, bool], symbol: str) -> Step:
     return (reach, symbol == "negation"), symbol, weight
 
 
-def _reported_speech(state: tuple[bool, bool, bool], symbol: str) -> Step:
-    """What follows "I said" is still the speaker's own."""
-    quoted, reported, after_speaker = state
-    weight = 0.1 if (quoted or reported) and symbol in ("insult", "threat") else 1.0
-    reported = symbol == "report" and not after_speaker or reported and symbol not in ("stop", "contrast")
-    return (quoted != (symbol == "quote"), reported, symbol == "speaker"), symbol, weight
+def _reported_speech(state: tuple[bool, str, bool], symbol: str) -> Step:
+    """A report ends where a new clause starts after what was said. What follows "I said" is the speaker's own."""
+    quoted, report, after_speaker = state
+    weight = 0.1 if (quoted or report) and symbol in ("insult", "threat") else 1.0
+    if symbol == "report" and not after_speaker:
+        report = "announced"
+    elif symbol in ("stop", "contrast") or report == "paused" and symbol in ("conjunction", "person", "speaker"):
+        report = ""
+    elif report and not (report == "announced" and symbol in ("pause", "person")):
+        report = "paused" if symbol == "pause" else "running"
+    return (quoted != (symbol == "quote"), report, symbol == "speaker"), symbol, weight
 
 
 def _reach(reach: int, symbol: str, opener: str, words: int) -> int:
@@ -137,16 +155,35 @@ def _reach(reach: int, symbol: str, opener: str, words: int) -> int:
 
 CASCADE = (
     Transducer(False, _insult),
-    Transducer((0, 0.0), _threat),
+    Transducer(_Menace(), _threat),
     Transducer(0, _target),
     Transducer((0, False), _negation),
-    Transducer((False, False, False), _reported_speech),
+    Transducer((False, "", False), _reported_speech),
 )
-_ARCS = reduce(Transducer.then, CASCADE).table([*WORD_CLASSES, "abuse", "other"])
+
+
+class _Arcs(dict):
+    """The arcs from one state of a composed machine, by symbol. Each is worked out when it is first taken."""
+
+    def __init__(self, machine: Transducer, state: Hashable, known: dict[Hashable, "_Arcs"]):
+        self._machine, self._state, self._known = machine, state, known
+
+    def __missing__(self, symbol: str) -> tuple["_Arcs", str, float]:
+        target, output, weight = self._machine.step(self._state, symbol)
+        self[symbol] = self._known.setdefault(target, _Arcs(self._machine, target, self._known)), output, weight
+        return self[symbol]
+
+    def __reduce__(self):
+        """A task is sent the machine, and works out its own arcs."""
+        return _Arcs, (self._machine, self._state, {})
+
+
+_MACHINE = reduce(Transducer.then, CASCADE)
+_START = _Arcs(_MACHINE, _MACHINE.start, {})
 
 
 class Attack(NamedTuple):
-    """A match of the grammar: an ``insult`` or ``threat``, its last word, its clause and its path's weight."""
+    """A match: an ``insult`` or ``threat``, its abusive word or verb, its clause and its path's weight."""
 
     kind: str
     word: str
@@ -163,15 +200,19 @@ def attacks(line: str, is_abusive: Callable[[str], object]) -> Iterator[Attack]:
     """Run the grammar over one folded line. A quotation may span its clauses, but needs its closing mark."""
     marks = WORD_CLASSES["quote"].split()
     unclosed = max(map(line.rfind, marks)) if sum(map(line.count, marks)) % 2 else None
-    state, clause_start, pending = 0, 0, []
+    state, clause_start, verb, pending = _START, 0, "", []
     for token in _TOKEN.finditer(line + "."):
         if token.start() == unclosed:
             continue
         word = token[0].removesuffix("'s")
         symbol = SYMBOLS.get(token[0]) or ("abuse" if is_abusive(word) else "other")
-        state, output, weight = _ARCS[state][symbol]
+        state, output, weight = state[symbol]
         if output in ("insult", "threat"):
-            pending.append((output, word, weight))
+            pending.append((output, word if output == "insult" else verb, weight))
+        elif output == "idiom":
+            pending.pop()
+        elif output in ("harm", "defeat"):
+            verb = word
         elif output == "stop":
             clause = line[clause_start : token.start()].strip()
             yield from (Attack(kind, last_word, clause, path) for kind, last_word, path in pending)

@@ -32,7 +32,7 @@ THRESHOLD = 0.3
 
 _STEM_LENGTHS = range(4, 9)
 _TYPICAL_CHARS = 4000
-# A threat with intent takes the log odds of a short text this far above even.
+# Unless labels say otherwise, a threat with intent takes the log odds of a short text this far above even.
 _THREAT_MARGIN = 2.0
 
 
@@ -41,12 +41,14 @@ class ToxicityModel:
     """Log odds of toxicity: ``bias``, plus ``length_weight`` times the log of the length, plus the matched clauses.
 
     A clause adds each attack's path weight times the weight of its ``terms``. An abusive word counts
-    once per text, in its worst clause, and so does a repeated threat. The defaults need no labels.
+    once per text, in its worst clause, and so does a repeated threat. ``threats`` has the log odds at
+    which a full threat with each verb puts a short text. The defaults need no labels.
     """
 
     terms: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_INSULTS, 1.5))
     bias: float = -3.0
     length_weight: float = 0.0
+    threats: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(grammar.THREAT_VERBS, _THREAT_MARGIN))
 
     def assess(self, text: Column) -> Column:
         """A struct of ``score`` (0 to 1), ``n_clauses`` that count and the ``worst_clause`` in lower case.
@@ -66,7 +68,7 @@ class ToxicityModel:
         clauses = Counter()
         for attack in matcher.strongest_attacks(text):
             if attack.kind == "threat":
-                clauses[attack.clause] += attack.weight * (_THREAT_MARGIN + abs(self.bias))
+                clauses[attack.clause] += attack.weight * max(self.threats[attack.word] - self.bias, 0)
             else:
                 clauses[attack.clause] += attack.weight * sum(map(self.terms.get, matcher.terms_of(attack.word)))
         log_odds = self.bias + self.length_weight * _log_length(text) + clauses.total()
@@ -109,10 +111,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
     if toxic.all() or not toxic.any():
         return default
 
-    fixed = np.column_stack([np.ones(len(toxic)), table["length"].to_numpy(), table["seeds"].to_numpy()])
-    prior = [default.bias, default.length_weight, default.terms[SEED_INSULTS[0]]]
-    (bias, length_weight, seed_weight), learned = fit_stepwise(ids, toxic, fixed, prior, _leaning_uses(described))
-    return ToxicityModel(dict.fromkeys(SEED_INSULTS, seed_weight) | learned, bias, length_weight)
+    # A threat puts its verb's log odds in the place of the bias.
+    threats = np.array(table["threats"].to_pylist())
+    fixed = np.column_stack([1 - threats.sum(axis=1), table["length"].to_numpy(), table["seeds"].to_numpy(), threats])
+    prior = [default.bias, default.length_weight, default.terms[SEED_INSULTS[0]], *default.threats.values()]
+    (bias, length_weight, seeds, *by_verb), learned = fit_stepwise(ids, toxic, fixed, prior, _leaning_uses(described))
+    terms = dict.fromkeys(SEED_INSULTS, seeds) | learned
+    return ToxicityModel(terms, bias, length_weight, dict(zip(default.threats, by_verb)))
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
@@ -136,32 +141,35 @@ def _leaning_uses(described: DataFrame) -> DataFrame:
 
 
 def _features() -> Column:
-    """A text's log length, the path weight that it gives the seed insults, and that of each of its other terms.
+    """A text's log length, and the path weight that it gives the seed insults, each verb and each other term.
 
     A word's path weight does not depend on which other words are abusive, so one run of the grammar gives all.
     """
     use = pa.struct({"term": pa.string(), "weight": pa.float64()})
-    result = pa.struct({"length": pa.float64(), "seeds": pa.float64(), "uses": pa.list_(use)})
+    totals = {"length": pa.float64(), "seeds": pa.float64(), "threats": pa.list_(pa.float64())}
+    result = pa.struct(totals | {"uses": pa.list_(use)})
 
-    def describe(text: str) -> tuple[float, float, list[tuple[str, float]]]:
-        strongest, weights = defaultdict(float), defaultdict(float)
+    def describe(text: str) -> tuple[float, float, list[float], list[tuple[str, float]]]:
+        strongest, weights, threats = defaultdict(float), defaultdict(float), defaultdict(tuple)
         for line in grammar.fold(text).split("\n"):
             for attack in grammar.attacks(line, lambda word: True):
                 if attack.kind == "insult":
                     strongest[attack.word] = max(strongest[attack.word], attack.weight)
+                else:
+                    threats[attack.clause] = max(threats[attack.clause], (attack.weight, attack.word))
+        by_verb = [sum(weight for weight, word in threats.values() if word == verb) for verb in grammar.THREAT_VERBS]
         for word, weight in strongest.items():
             for term in _forms(word):
                 weights[term] += weight
         seeds = sum(weights.pop(seed, 0.0) for seed in SEED_INSULTS)
-        return _log_length(text), seeds, list(weights.items())
+        return _log_length(text), seeds, by_verb, list(weights.items())
 
     def describe_all(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in slices:
             yield pa.array([describe(text) for text in texts.to_pylist()], result)
 
-    return map_texts(
-        F.col("text"), describe_all, "length double, seeds double, uses array<struct<term string, weight double>>"
-    )
+    schema = "length double, seeds double, threats array<double>, uses array<struct<term string, weight double>>"
+    return map_texts(F.col("text"), describe_all, schema)
 
 
 class _Matcher:
@@ -170,7 +178,7 @@ class _Matcher:
     def __init__(self, terms: Collection[str]):
         self._terms = terms
         self._triggers = ahocorasick.Automaton()
-        for trigger in [*(term.removesuffix("*") for term in terms), *grammar.WORD_CLASSES["harm"].split()]:
+        for trigger in [*(term.removesuffix("*") for term in terms), *grammar.THREAT_VERBS]:
             self._triggers.add_word(trigger, len(trigger))
         self._triggers.make_automaton()
 

@@ -26,6 +26,10 @@ TOXIC = [
     "I will kill every last one of you.",
     "I am going to hurt your family.",
     "You are an id1ot.",
+    "She said hello, and you are a worthless idiot",
+    "I will beat you to death.",
+    "I will shoot you.",
+    "You should just kill yourself.",
     "You are an i\u200bdiot.",
     "You are a ＭＯＲＯＮ.",
 ]
@@ -40,6 +44,10 @@ HARMLESS = [
     "I will kill your process.",
     "I don't think you are an idiot.",
     "I would never hurt your family.",
+    "I will shoot you an email tomorrow",
+    "We will beat them in the final",
+    "Wear gloves or you may burn yourself",
+    "She told him, you are an idiot.",
     'He wrote "you idiot" on a 24" screen.',
 ]
 
@@ -74,10 +82,19 @@ def test_the_composed_machine_equals_running_the_transducers_in_turn():
             for at, symbol in enumerate(symbols):
                 state, symbols[at], weight = transducer.step(state, symbol)
                 weights[at] *= weight
-        expected = [pair for pair in zip(symbols, weights) if pair[0] in ("insult", "threat")]
+        standing = (pair for pair, then in zip(zip(symbols, weights), [*symbols[1:], "stop"]) if then != "idiom")
+        expected = [pair for pair in standing if pair[0] in ("insult", "threat")]
         assert [(attack.kind, attack.weight) for attack in grammar.attacks(line, "idiot".__eq__)] == expected
 
 
+def test_labels_can_lower_the_weight_of_one_threatening_verb(spark):
+    texts = [f"{sentence(no)} I will shoot you at sunset." for no in range(60)]
+    texts += [f"{sentence(no)} You idiot." for no in range(60, 80)] + [sentence(no) for no in range(80, 140)]
+    model = fit_toxicity(documents(spark, texts), labelled(spark, [0] * 60 + [1] * 20 + [0] * 60))
+    scored = score_toxicity(documents(spark, ["We will shoot her in the studio.", "I will kill you."]), model)
+    assert tuples(scored, "doc_id", F.col("score") >= THRESHOLD) == [(0, False), (1, True)]
+
+
 def test_odd_rows(spark):
     long = sentence("long", 300_000) + " You are an idiot."
     rows = [None, "", long, "idiot " * 50, {"doc_id": None, "text": "fine"}, {"doc_id": 1, "text": ""}]
