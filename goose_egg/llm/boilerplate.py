@@ -14,6 +14,7 @@ from goose_egg.session import scratch_table
 
 MAX_RATIO = 0.02
 MIN_PAGES = 3
+COPY_SHARE = 0.8
 
 _PADDING = " \t\x0b\x0c\r"
 
@@ -29,21 +30,24 @@ def boilerplate_lines(
     """``site``, ``line_hash``, ``pages`` and ``ratio`` of each line that is on over ``max_ratio`` of a host's pages.
 
     A line must also be on ``min_pages`` pages, or a host with few pages would lose all its text. With
-    ``copies_once``, a host's pages that have the same lines count as one page. A much-copied text then
+    ``copies_once``, a host's pages that have the same lines count as one page. So do edited copies: pages
+    that would lose :data:`COPY_SHARE` of their text, and of it the same longest line. A much-copied text then
     does not pass for boilerplate, and is left for document deduplication to keep one of.
     """
-    hashes = F.array_distinct(F.transform(_lines(), _line_hash))
-    pages = docs.select(group_key(host).alias("site"), hashes.alias("line_hashes"))
-    if copies_once:
-        pages = scratch_table(pages.distinct())
-    totals = scratch_table(pages.groupBy("site").agg(F.count("*").alias("site_pages")))
-    # For a plain explode Spark would infer a filter, and hash every line twice.
-    uses = pages.select("site", F.explode_outer("line_hashes").alias("line_hash"))
-    uses = uses.where(F.col("line_hash") != _line_hash(F.lit("")))
-    counts = uses.groupBy("site", "line_hash").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
-    rated = join_lookup(scratch_table(counts), totals, ["site"], "inner")
-    rated = rated.selectExpr("site", "line_hash", "pages", "pages / site_pages AS ratio")
-    return rated.where(F.col("ratio") > max_ratio)
+    site = group_key(host).alias("site")
+    if not copies_once:
+        hashes = F.array_distinct(F.transform(_lines(), _line_hash)).alias("line_hashes")
+        return _frequent_lines(docs.select(site, hashes), max_ratio, min_pages)
+    pages = docs.select(site, F.transform(_lines(), _measured).alias("lines"))
+    pages = pages.withColumn("line_hashes", F.array_distinct("lines.hash"))
+    pages = scratch_table(pages.groupBy("site", "line_hashes").agg(F.min("lines").alias("lines")))
+    judged = join_lookup(pages, _per_site(_frequent_lines(pages, max_ratio, min_pages)), ["site"])
+    judged = judged.withColumn("lost", F.filter("lines", lambda line: _holds(F.col("boilerplate"), line["hash"])))
+    lost, whole = (F.expr(f"aggregate({lines}.bytes, 0L, (sum, bytes) -> sum + bytes)") for lines in ("lost", "lines"))
+    copy_of = F.when(lost >= COPY_SHARE * whole, F.array_max("lost")["hash"])
+    originals = judged.groupBy("site", F.coalesce(copy_of, F.xxhash64("line_hashes")))
+    voting = originals.agg(F.min("line_hashes").alias("line_hashes")).select("site", "line_hashes")
+    return _frequent_lines(scratch_table(voting), max_ratio, min_pages)
 
 
 def remove_boilerplate(
@@ -59,8 +63,7 @@ def remove_boilerplate(
     as does each repeated row unless ``copies_once``. A page of nothing but boilerplate becomes empty. Texts are
     read in full. A line at exactly the ratio stays. Other columns travel in ``doc``, and no rows give no rows.
     """
-    found = boilerplate_lines(docs, host, max_ratio, min_pages, copies_once)
-    per_site = scratch_table(found.groupBy("site").agg(F.sort_array(F.collect_list("line_hash")).alias("boilerplate")))
+    per_site = _per_site(boilerplate_lines(docs, host, max_ratio, min_pages, copies_once))
     pages = join_lookup(docs.select(group_key(host).alias("site"), F.struct("*").alias("doc")), per_site, ["site"])
     known = F.col("boilerplate")
 
@@ -76,6 +79,25 @@ def remove_boilerplate(
     return pages.select("doc", F.inline(F.transform(F.array(_lines("doc.text")), clean)))
 
 
+def _frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    totals = scratch_table(pages.groupBy("site").agg(F.count("*").alias("site_pages")))
+    # For a plain explode Spark would infer a filter, and hash every line twice.
+    uses = pages.select("site", F.explode_outer("line_hashes").alias("line_hash"))
+    uses = uses.where(F.col("line_hash") != _line_hash(F.lit("")))
+    counts = uses.groupBy("site", "line_hash").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    rated = join_lookup(scratch_table(counts), totals, ["site"], "inner")
+    rated = rated.selectExpr("site", "line_hash", "pages", "pages / site_pages AS ratio")
+    return rated.where(F.col("ratio") > max_ratio)
+
+
+def _per_site(found: DataFrame) -> DataFrame:
+    return scratch_table(found.groupBy("site").agg(F.sort_array(F.collect_list("line_hash")).alias("boilerplate")))
+
+
+def _measured(line: Column) -> Column:
+    return F.struct(F.octet_length(line).alias("bytes"), _line_hash(line).alias("hash"))
+
+
 def _lines(text: str = "text") -> Column:
     return F.split(text, "\n")
 

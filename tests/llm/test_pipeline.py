@@ -63,6 +63,15 @@ def test_one_copy_survives_of_a_text_that_fills_a_third_of_its_source(spark, cor
     assert tuples(docs, "doc_id", "text") == [(no, sentence(max(no, 9), 30)) for no in (0, *range(10, 30))]
 
 
+def test_one_of_three_edited_copies_survives_whole(spark, corpus_dir):
+    article = "\n".join(sentence(f"line {no}") for no in range(20))
+    texts = [f"{article}\nEdition {no}." if no < 3 else sentence(no, 30) for no in range(100)]
+    docs = documents(spark, [f"{text}\n{FOOTER}" for text in texts])
+    for stage in (corpus_pipeline.drop_boilerplate_lines, corpus_pipeline.drop_near_duplicates):
+        docs = scratch_table(stage(spark, docs, corpus_dir))
+    assert tuples(docs, "doc_id", "text") == [(no, texts[no]) for no in (0, *range(3, 100))]
+
+
 def test_the_whole_run_ends_in_the_mix_and_leaves_only_the_results_of_its_stages(spark, corpus_dir):
     before = set(files.list_names(spark, shared_folder(spark)))
     mix = corpus_pipeline.run(spark, corpus_dir)
