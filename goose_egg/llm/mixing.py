@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from goose_egg.llm.expressions import group_key, group_name
 from goose_egg.llm.quality import SYMBOLS
 from goose_egg.llm.text import WORD
-from goose_egg.operators.ordering import numbering, over_table
+from goose_egg.operators.ordering import numbering, over_groups, over_table
 from goose_egg.operators.skew import HotKeys, join_lookup
 from goose_egg.session import scratch_table, shuffle_partitions
 
@@ -78,16 +78,27 @@ def mix_documents(
     """The rows of ``docs`` as often as :func:`plan_mix` takes them, with the ``epoch`` of each copy from 1.
 
     Texts are shuffled only if one row per source is too much to broadcast. An ``epoch`` column of ``docs``
-    is replaced, and all others stay. Rows that tie in key, id and size, such as repeated ones, are all
-    taken as often as the most taken of them. Other odd rows are treated as in the plan.
+    is replaced, and all others stay. Rows that tie in key, id and size, such as repeated ones, are
+    numbered if the cutoff falls among them, and only as many are taken as fit.
+    Other odd rows are treated as in the plan.
     """
     placed = _placed(docs.select("doc_id", *_measures(quality, seed)), weights, budget_share, max_epochs)
     draw = F.struct(*_DRAW_ORDER)
-    last_taken = F.max(F.when(F.col("selected"), draw)).alias("last_taken")
-    cutoffs = scratch_table(placed.groupBy("pool").agg(F.max("epochs").alias("epochs"), last_taken))
+    ties = placed.groupBy("pool", "stratum", "epochs", draw.alias("last_taken")).agg(
+        F.count_if("selected").alias("taken"), F.count("*").alias("tied")
+    )
+    last = F.max(F.when(F.col("taken") > 0, F.struct("last_taken", "taken", "tied"))).alias("last")
+    cutoffs = scratch_table(ties.groupBy("pool", "epochs").agg(last).select("pool", "epochs", "last.*"))
     drawn = docs.select(F.struct("*").alias("doc"), "doc_id", *_measures(quality, seed)).withColumn("key", _log_key())
     rows = join_lookup(drawn, cutoffs, ["pool"], hot=HotKeys(docs.select(_pool()), ["pool"]))
-    return _in_epochs(rows, _copies(F.coalesce(draw <= F.col("last_taken"), F.lit(False))))
+    copies = _copies(F.coalesce(draw <= F.col("last_taken"), F.lit(False)))
+    if cutoffs.where("taken < tied").isEmpty():
+        return _in_epochs(rows, copies)
+    is_split = ((draw == F.col("last_taken")) & (F.col("taken") < F.col("tied"))).eqNullSafe(True)
+    tied = scratch_table(rows.where(is_split).withColumn("version", F.xxhash64(F.to_json("doc"))))
+    numbered = over_groups(tied, ["pool"], ["version"], numbering("place"))
+    fitting = _in_epochs(numbered, _copies(F.col("place") <= F.col("taken")))
+    return _in_epochs(rows.where(~is_split), copies).union(fitting)
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
