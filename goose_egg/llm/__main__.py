@@ -9,8 +9,10 @@ from goose_egg.session import build_session, temporary_tables
 QUERIES = (
     queries.near_duplicate_groups,
     queries.toxicity_scores,
+    queries.secret_scan,
     queries.archived_pages,
     queries.quality_verdicts,
+    queries.cleaned_texts,
     queries.texts_without_boilerplate,
     queries.benchmark_contamination,
     queries.predicted_languages,

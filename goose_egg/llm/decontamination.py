@@ -8,8 +8,8 @@ for the pieces, and measure the distance only around their hits, with Myers' bit
 Items made from one template share pieces, so most hits can be false. Those with too few of the item's
 words nearby are dismissed in bulk first, which loses no match.
 
-An item with few words but many characters, or in a script without spaces, is sought in the same way among
-the characters of the documents. See :class:`EditBudget`.
+An item in a script without spaces is also sought in the same way among the characters of those documents
+that use such a script. See :class:`EditBudget`.
 
 The benchmark is indexed once and travels to the tasks in blocks of bounded size. The corpus is scanned
 once per block and never shuffled.
@@ -36,9 +36,8 @@ BLOCK_BYTES = 32_000_000
 
 _LOG = logging.getLogger(__name__)
 
-# Scripts that put no spaces between words, and those in which a character is a whole syllable.
+# Scripts that put no spaces between words.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
-_SYLLABIC = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Hangul}]"
 # Spreads code points over all 64 bits, and being odd keeps them distinct.
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 # A longer piece is looked up by its beginning, which every run that holds the piece holds too.
@@ -54,20 +53,16 @@ _MATCH = pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "item_words":
 class EditBudget:
     """An item may differ in ``error_pct`` percent of its words, rounded down.
 
-    Items of fewer than ``min_words`` words, and those mostly in a script without spaces, are sought by their
-    letters and digits if they have ``min_chars`` of them. A Chinese, Japanese or Korean one counts double there.
-    The budget is then a share of the characters in scripts without spaces, so other short items must be exact.
-
-    Items too short by both measures are not sought, since ordinary text has them by chance. Their number is logged.
+    Every item is sought, however short; one of under five words must then be exact. Ordinary text can hold
+    such an item by chance, so each match comes with the item's length. An item mostly in a script without
+    spaces is also sought by its letters and digits, with that share of its unspaced characters as the budget.
     """
 
     error_pct: int = 20
-    min_words: int = 5
-    min_chars: int = 20
 
     def __post_init__(self):
-        if not 0 <= self.error_pct < 100 or min(self.min_words, self.min_chars) < 1:
-            raise ValueError("The error budget must be 0 to 99 percent, and items need at least one word and letter.")
+        if not 0 <= self.error_pct < 100:
+            raise ValueError("The error budget must be 0 to 99 percent.")
 
     def edits(self, words: int | np.ndarray) -> int | np.ndarray:
         """The budget of an item with so many words."""
@@ -95,31 +90,41 @@ def find_leaks(
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, budget: EditBudget = EditBudget(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    budget: EditBudget = EditBudget(),
+    block_bytes: int = BLOCK_BYTES,
+    min_item_words: int = 1,
 ) -> DataFrame:
     """The rows, unchanged, in which :func:`find_leaks` finds nothing. They are filtered in the scan, without a join.
 
+    Raise ``min_item_words`` to spare documents that hold only an item as short as "yes".
     Each row is judged by its own text, also a repeated one or one without an id. Null and empty texts stay.
     With several blocks of items, what each block leaves is stored for the next.
     """
     for number, block in enumerate(_indexed_blocks(benchmark, budget, block_bytes)):
-        docs = (scratch_table(docs) if number else docs).where(F.size(_matches_in(block)) == 0)
+        longest = F.zeroifnull(F.array_max(_matches_in(block)["item_words"]))
+        docs = (scratch_table(docs) if number else docs).where(longest < max(min_item_words, 1))
     return docs
 
 
-def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """For each row of ``docs``: whether it is ``contaminated``, by how many items, and the closest of them.
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, budget: EditBudget = EditBudget(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """For each row of ``docs``: whether it is ``contaminated``, by how many items, the closest and the longest of them.
 
-    Of equally close items the smallest id is named. Rows without an id cannot be traced, and are not flagged.
+    Of equally close items the smallest id is named. Each row is judged by its own text, also one that shares its
+    id or has none. Other odd rows are treated as by :func:`find_leaks`.
     """
-    closest = F.min(F.struct("distance", "item_id"))
-    per_doc = leaks.groupBy("doc_id").agg(
-        F.count_distinct(F.struct("item_id")).alias("n_items"),
-        closest["item_id"].alias("closest_item"),
-        closest["distance"].alias("distance"),
+    rows = docs.select("doc_id", "text", F.array().alias("found"))
+    for number, block in enumerate(_indexed_blocks(benchmark, budget, block_bytes)):
+        rows = (scratch_table(rows) if number else rows).withColumn("found", F.concat("found", _matches_in(block)))
+    closest = "array_min(transform(found, one -> struct(one.distance, one.item_id)))"
+    return rows.selectExpr(
+        *("doc_id", "size(found) > 0 AS contaminated", "bigint(size(array_distinct(found.item_id))) AS n_items"),
+        *(f"{closest}.item_id AS closest_item", f"{closest}.distance AS distance"),
+        "array_max(found.item_words) AS longest_item_words",
     )
-    flagged = docs.select("doc_id").join(per_doc, "doc_id", "left").fillna(0, "n_items")
-    return flagged.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "closest_item", "distance")
 
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -164,17 +169,17 @@ def _indexed_blocks(benchmark: DataFrame, budget: EditBudget, block_bytes: int)
         skipped += len(of_block) - len(np.union1d(by_words.piece_items, by_chars.piece_items))
         yield benchmark.sparkSession.sparkContext.broadcast((vars(by_words), vars(by_chars)))
     if skipped:
-        _LOG.warning("Benchmark items too short to be sought under %s: %d", budget, skipped)
+        _LOG.warning("Benchmark items without a letter or digit, which cannot be sought: %d", skipped)
 
 
 def _indexes(items: pa.Table, budget: EditBudget) -> tuple["_PieceIndex", "_PieceIndex"]:
     """One index of the items sought by words, and one of those sought by characters. Both number all items."""
     ids, texts = (items[name].combine_chunks() for name in ("item_id", "text"))
     words, letters = _plain_words(texts), _letters(texts)
-    has_words, length = words.counts() >= budget.min_words, pc.utf8_length(letters).to_numpy()
-    unspaced, syllabic = (pc.count_substring_regex(letters, script).to_numpy() for script in (_UNSPACED, _SYLLABIC))
-    has_chars = (~has_words | (2 * unspaced > length)) & (length + syllabic >= budget.min_chars)
-    chars = _plain_chars(pc.if_else(has_chars, letters, ""))
+    unspaced = pc.count_substring_regex(letters, _UNSPACED).to_numpy()
+    has_chars = 2 * unspaced > pc.utf8_length(letters).to_numpy()
+    # One unspaced run is no word, and its characters find all that it would.
+    has_words, chars = words.counts() > has_chars, _plain_chars(pc.if_else(has_chars, letters, ""))
     return (
         _PieceIndex.of(ids, words, budget.edits(words.counts()), has_words),
         _PieceIndex.of(ids, chars, budget.edits(unspaced.astype(np.int64)), has_chars),
@@ -187,7 +192,8 @@ def _matches_in(block: Broadcast) -> Column:
         for texts in slices:
             found = by_words.matches(_plain_words(texts))
             if len(by_chars.pieces):
-                found = [chars | words for chars, words in zip(by_chars.matches(_plain_chars(texts)), found)]
+                unspaced = _plain_chars(pc.if_else(pc.match_substring_regex(texts, _UNSPACED), texts, ""))
+                found = [chars | words for chars, words in zip(by_chars.matches(unspaced), found)]
             yield pa.array([list(matches.values()) for matches in found], pa.list_(_MATCH))
 
     return map_texts(F.col("text"), search, "array<struct<item_id long, distance int, item_words int, end_word int>>")

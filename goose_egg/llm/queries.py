@@ -14,12 +14,14 @@ from goose_egg.llm import (
     negatives,
     pseudonyms,
     quality,
+    secrets,
     spelling,
     toxicity,
 )
 from goose_egg.llm.archives import Archive, resolve_revisits
 from goose_egg.llm.near_duplicates import Similarity, group_near_duplicates
-from goose_egg.llm.tables import held_out, is_anchor, read_documents, read_table
+from goose_egg.llm.starter_findings import starter_findings
+from goose_egg.llm.tables import has_table, held_out, is_anchor, read_documents, read_table
 from goose_egg.session import fill_cores, scratch_folder, scratch_table
 
 # The session setting with the key for pseudonyms, and the key that stands in for it in trials.
@@ -50,6 +52,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out(), "score", predicted, "n_clauses", "worst_clause")
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate for a secret with its verdict, learned from the corpus's findings or else the starter ones."""
+    has_own = has_table(spark, data_dir, "findings")
+    forest = secrets.fit_forest(read_table(spark, data_dir, "findings") if has_own else starter_findings(spark))
+    return secrets.scan_secrets(read_documents(spark, data_dir), forest, path=F.col("source"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as WARC bundles, and report each record's size and digest from the bytes read back."""
     archive = Archive(spark, scratch_folder(spark, "archive"))
@@ -69,6 +78,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cleaned_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that the quality rules keep, without the lines that fail them."""
+    return quality.clean_lines(read_documents(spark, data_dir)).where("kept").selectExpr("doc_id", "clean_text AS text")
+
+
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that are boilerplate in its source."""
     cleaned = boilerplate.remove_boilerplate(read_documents(spark, data_dir), host=F.col("source"))
@@ -77,8 +91,7 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, with up to a fifth of its words edited."""
-    leaks = decontamination.find_leaks(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return decontamination.flag_contaminated(read_table(spark, data_dir, "documents"), leaks)
+    return decontamination.flag_contaminated(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Scanning texts for credentials, with a random forest to remove false positives.
 
-A generous pattern proposes candidates: whatever is assigned to a name, and any long run that mixes
-letters with digits or capitals. Most are hashes, identifiers or placeholders. A forest learns from
-labelled findings to tell them from secrets, and its trees become ``CASE`` expressions, so a scan is
-plain SQL from end to end.
+A generous pattern proposes candidates: whatever is assigned to a name, however short, a password in a link,
+and any long run that mixes letters with digits or capitals. Most are words, hashes, identifiers or placeholders.
+A forest learns from labelled findings to tell them from secrets, and its trees become ``CASE`` expressions,
+so a scan is plain SQL from end to end.
 """
 
 import re
@@ -39,20 +39,28 @@ PATH_KINDS = {
     "generated": r"lock\b|\.min\.|\.sum$|node_modules|vendor",
 }
 
-_ASSIGNMENT = r"""[=:][ \t]{0,3}["']?"""
-_ASSIGNED_VALUE = rf"""{_ASSIGNMENT}[^\s"'<>,;()]{{8,}}+"""
+_ASSIGNMENT = r"""[=:][ \t]*+["']?"""
+# A quoted value is one candidate, unless it is a phrase or a link with a candidate of its own inside.
+_QUOTED_VALUE = "|".join(
+    rf"[=:][ \t]*+{quote}(?!(?=[^{quote}\n]*?(?:\s|://))[^{quote}\n]*?(?:[=:]|[\w+/-]{{16}}))"
+    rf"(?:[^{quote}\\\n]++|\\.)++(?={quote})"
+    for quote in "\"'"
+)
+_LINK_PASSWORD = r""":[^\s"'/:@]++(?=@[\w-]++[.:/])"""
+_BARE_VALUE = rf"""(?!://){_ASSIGNMENT}[^\s"'<>,;()]++"""
 _MIXED_RUN = r"(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]++(?:={1,2}(?![\w\x22']))?"
-_CANDIDATE = f"{_ASSIGNED_VALUE}|{_MIXED_RUN}"
+_CANDIDATE = f"(?=[=:])(?:{_QUOTED_VALUE}|{_LINK_PASSWORD}|(?!{_ASSIGNMENT}[\\w+]++://){_BARE_VALUE})|{_MIXED_RUN}"
 _NEIGHBOUR_CHARS = 32
 _VISIBLE_CHARS = 4
 
 
 @dataclass(frozen=True)
 class SecretForest:
-    """Trees as SQL over :func:`candidate_features`, and the ``dictionary`` that they were fitted with."""
+    """Trees as SQL over :func:`candidate_features`, their ``dictionary``, and the ``folder`` of the Spark ML model."""
 
     trees: Sequence[str]
     dictionary: Sequence[str]
+    folder: str | None = None
 
     def score(self, candidates: DataFrame) -> DataFrame:
         """Add ``score``: the mean over the trees of the share of secrets in the candidate's leaf."""
@@ -119,6 +127,7 @@ def candidate_features(dictionary: Sequence[str] = DICTIONARY) -> list[Column]:
         "dictionary_coverage": 1 - F.length(F.regexp_replace(F.lower(value), words, "")) / length,
         **{f"{kind}_path": F.lower(path).rlike(pattern) for kind, pattern in PATH_KINDS.items()},
         "assigned": before.rlike(f"{_ASSIGNMENT}$"),
+        "in_link": before.rlike(r"://[^\s/:@]*:$") & after.startswith("@"),
         "credential_before": F.lower(before).rlike(CREDENTIAL_WORDS),
         "lookalike_before": F.lower(before).rlike(LOOKALIKE_WORDS),
         "lookalike_after": F.lower(after).rlike(LOOKALIKE_WORDS),
@@ -151,7 +160,8 @@ def fit_forest(
     nodes = defaultdict(dict)
     for tree_no, node in findings.sparkSession.read.parquet(f"{folder}/data").select("treeID", "nodeData").collect():
         nodes[tree_no][node.id] = node
-    return SecretForest([_as_sql(nodes[tree_no], 0, examples.columns[1:]) for tree_no in sorted(nodes)], dictionary)
+    compiled = [_as_sql(nodes[tree_no], 0, examples.columns[1:]) for tree_no in sorted(nodes)]
+    return SecretForest(compiled, dictionary, folder)
 
 
 def scan_secrets(
@@ -165,7 +175,7 @@ def scan_secrets(
         "doc_id",
         "start",
         F.length("value").alias("length"),
-        F.left("value", F.lit(_VISIBLE_CHARS)).alias("preview"),
+        F.expr(f"left(value, least({_VISIBLE_CHARS}, length(value) div 4))").alias("preview"),
         "score",
         (F.col("score") >= threshold).alias("is_secret"),
     )

@@ -5,6 +5,7 @@ documents   doc_id, text, lang, source, n_chars
 labels      doc_id, quality, toxic: judgements (1 or 0) of some documents
 benchmark   item_id, text: evaluation items that must not be trained on
 pages       page_id, url, html: raw web pages
+findings    value, before, after, path, is_secret; may be absent
 embeddings  vec_id, embedding, label: vectors with the class of each
 ==========  ===========================================================
 """
@@ -13,6 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goose_egg.session import fill_cores
+from goose_egg.sources import files
+
+
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether the corpus has a table."""
+    return files.exists(spark, f"{data_dir}/{table}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

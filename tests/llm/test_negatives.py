@@ -26,8 +26,9 @@ def brute_force(rows):
     triplets = []
     for anchor_id, anchor, own in (row for row in vectors if row[0] % 10 == 0):
         ranked = sorted((-sum(a * b for a, b in zip(anchor, vector)), no, label) for no, vector, label in vectors)
+        others = [(no, -score) for score, no, label in ranked if label != own]
         for positive, top in [(no, -score) for score, no, label in ranked if label == own and no != anchor_id][:5]:
-            band = [(no, -score) for score, no, label in ranked if label != own and 80 * top <= -100 * score <= 100 * top]
+            band = [(no, score) for no, score in others if 80 * top <= 100 * score <= 100 * top]
             triplets += [(anchor_id, positive, rank, no, top, score) for rank, (no, score) in enumerate(band[:5], 1)]
     return sorted(triplets)
 
