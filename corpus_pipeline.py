@@ -16,7 +16,10 @@ from goose_egg.session import fill_cores, scratch_folder, temporary_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. Null and empty texts stay, and so do clean repeated rows."""
+    """Drop the documents that score as toxic, which a score exactly at the threshold does.
+
+    Null and empty texts stay, and so do clean repeated rows. Very long texts are read in full.
+    """
     return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
@@ -24,7 +27,8 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Remove each source's boilerplate lines and recount ``n_chars``.
 
     A document that had nothing else goes. One that was null or empty already stays, as do repeated rows.
-    Copies of a page count once, so that a much-copied text is not lost before the next stage keeps one of it.
+    Exact and edited copies of a page count once, so that their text is not lost before the next stage keeps one.
+    Very long texts are read in full, and a line at exactly the ratio stays.
     """
     cleaned = boilerplate.remove_boilerplate(docs, host=F.col("source"), copies_once=True)
     survivors = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD))
@@ -36,19 +40,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the smallest id of each group linked at 80% similarity of five-word shingles.
 
     Texts without words all stay, and so do rows without an id. Of rows with the same id and text, one stays.
+    Very long texts are compared in full, and a similarity of exactly 80% links.
     """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts stay, and so do clean repeated rows."""
+    """Drop the documents that hold a benchmark item of any length, also with exactly its budget of edits.
+
+    Null and empty texts stay, and so do clean repeated rows. Very long texts are searched in full.
+    """
     return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix itself: one row for each time that a document is taken, numbered in ``epoch``.
 
-    Texts without words are not taken. Repeated rows are taken equally often, and a row needs no id.
+    Texts without words are not taken. Very long ones are counted in full, and taken whole or not at all.
+    Of repeated rows that tie at a source's cutoff, as many are taken as fit its target. A row needs no id.
     """
     return mixing.mix_documents(docs, mixing.repeating_weights(docs, WEIGHT_CYCLE))
 
