@@ -185,7 +185,8 @@ def _stream(warehouse: Warehouse, arguments: Arguments) -> None:
         case "board":
             editions = (warehouse.model(arguments.model), warehouse.table(promotion.LEAVES))
             model = f"{arguments.model} {[edition.current().number for edition in editions]}"
-            picks = history_stream.pick_board_view(_snapshot(warehouse, arguments), _scorer(warehouse, arguments), model)
+            snapshot, scorer = _snapshot(warehouse, arguments), _scorer(warehouse, arguments)
+            picks = history_stream.pick_board_view(snapshot, scorer, model)
             payloads = landed("scoreboards"), landed("boxscore_pages")
             history_stream.follow_payloads(warehouse, *payloads, inputs.read("boxscores"), [*views(), picks], every)
         case "pages":

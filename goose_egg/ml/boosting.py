@@ -106,8 +106,8 @@ def quantile_cuts(examples: Examples, bins: int) -> list[list[float]]:
     values = examples.rows.select(F.posexplode(F.array(*FEATURES)).alias("feature", "value"), "weight")
     counted = values.groupBy("feature", "value").agg(F.sum("weight").alias("weight"))
     ranked = counted.withColumn("rank", F.sum("weight").over(Window.partitionBy("feature").orderBy("value")))
-    passed, before = (f"least({rank} * {bins} div {examples.games}, {bins - 1})" for rank in ("rank", "(rank - weight)"))
-    cuts = ranked.where(f"{passed} > {before}").dropna().collect()
+    passed = f"least(({{}}) * {bins} div {examples.games}, {bins - 1})".format
+    cuts = ranked.where(f"{passed('rank')} > {passed('rank - weight')}").dropna().collect()
     return [sorted(row.value for row in cuts if row.feature == feature) for feature in range(len(FEATURES))]
 
 

@@ -73,8 +73,8 @@ def _bootstrap(points: DataFrame, blocks: int, trees: int, seed: int) -> DataFra
     shares, features = np.random.default_rng(seed).multinomial(sizes.sum(), sizes / sizes.sum(), trees), FEATURES
 
     def draw(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, table = key[0].as_py(), pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in features])
-        games, hits = table["games"].to_numpy(), table["hits"].to_numpy()
+        table = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in features])
+        block, games, hits = key[0].as_py(), table["games"].to_numpy(), table["hits"].to_numpy()
         chances = np.concatenate([hits, games - hits]) / games.sum()
         possible = np.flatnonzero(chances)
         for tree_no, share in enumerate(shares[:, block], 1):
@@ -132,7 +132,8 @@ def _finish(rows: DataFrame) -> DataFrame:
     def leaves_of(node: pa.Table) -> pa.Table:
         values, own = np.column_stack([node[name].to_numpy() for name in features]), node.slice(0, 1).to_pylist()[0]
         box = np.array([own[name] for name in columns], float).reshape(-1, 2)
-        boxes, games, hits = gini.finish_node(values, node["games"].to_numpy(), node["hits"].to_numpy(), box, own["draw"])
+        counts = node["games"].to_numpy(), node["hits"].to_numpy()
+        boxes, games, hits = gini.finish_node(values, *counts, box, own["draw"])
         bounds = (pa.array(bound, from_pandas=True) for bound in boxes.reshape(len(boxes), -1).T)
         votes = np.rint(scale * hits / games - scale / 2).astype(np.int32)
         tree_no = np.full(len(votes), own["tree_no"], np.int32)

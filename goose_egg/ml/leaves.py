@@ -66,8 +66,8 @@ def leaf_traffic(picked: DataFrame, leaves: DataFrame) -> DataFrame:
 
 def _within_bounds(feature: str) -> Column:
     low, high = BOUNDS[feature]
-    inside = f"NOT isnan({feature}) AND ({low} IS NULL OR {low} < {feature}) AND ({high} IS NULL OR {feature} <= {high})"
-    return F.expr(f"{inside} OR {low} IS NULL AND {high} IS NULL")
+    inside = f"({low} IS NULL OR {low} < {feature}) AND ({high} IS NULL OR {feature} <= {high})"
+    return F.expr(f"NOT isnan({feature}) AND {inside} OR {low} IS NULL AND {high} IS NULL")
 
 
 def _usual_span(rate: str) -> Column:

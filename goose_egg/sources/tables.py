@@ -35,7 +35,9 @@ class Table(VersionedFolder):
         super().__init__(spark, path)
         self._layout = layout
 
-    def read(self, keys: DataFrame | None = None, *, days: Change | None = None, bookkeeping: bool = False) -> DataFrame:
+    def read(
+        self, keys: DataFrame | None = None, *, days: Change | None = None, bookkeeping: bool = False
+    ) -> DataFrame:
         """The rows as they stand now, or only those of some distinct ``keys``. Later writes do not affect them.
 
         ``days`` filters by date before anything else, as :func:`~goose_egg.operators.games.on_date` does.
@@ -125,20 +127,26 @@ class Table(VersionedFolder):
         return Layout(**version.details["layout"]).scan(self.spark, schema, folders, is_base=is_base)
 
     def _resolve(
-        self, version: Version, parts: list[str], keys=None, days: Change | None = None, bookkeeping: bool = False
+        self,
+        version: Version,
+        parts: list[str],
+        keys: DataFrame | None = None,
+        days: Change | None = None,
+        bookkeeping: bool = False,
     ) -> DataFrame:
         """The rows of ``parts`` that no later one among them replaces."""
-        key, wanted = version.details["key"] or [], None if keys is None else KeyFilter(keys)
-        filters = [("game_date", days)] * bool(days) + ([(keys.columns[0], wanted.near)] if wanted else [])
         stored = self._scan(version, parts[:1]).where(F.col(IS_KEY).isNull())
+        wanted = None if keys is None else KeyFilter(keys)
         if len(parts) > 1:
-            patches = self._scan(version, parts[1:])
-            for narrow in (narrow for column, narrow in filters if column in key):
-                stored, patches = narrow(stored), narrow(patches)
+            key, patches, several = version.details["key"], self._scan(version, parts[1:]), len(parts) > 2
+            if days and "game_date" in key:
+                stored, patches = days(stored), days(patches)
+            if wanted and keys.columns[0] in key:
+                stored, patches = wanted.near(stored), wanted.near(patches)
             layout, count = Layout(**version.details["layout"]), sum(version.details["written"][1:])
-            untouched = KeyFilter(patched_keys(patches, key, several=len(parts) > 2)).drop(stored)
+            untouched = KeyFilter(patched_keys(patches, key, several=several)).drop(stored)
             # In this order, and not in the other, Spark sees that the union is still in the base's buckets.
-            stored = layout.like_base(newest_rows(patches, key, several=len(parts) > 2), count).unionByName(untouched)
+            stored = layout.like_base(newest_rows(patches, key, several=several), count).unionByName(untouched)
         stored = days(stored) if days else stored
         names = [name for name in StructType.fromJson(version.details["schema"]).names if bookkeeping or name[0] != "_"]
         return (wanted.keep(stored) if wanted else stored).select(*names)

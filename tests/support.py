@@ -93,9 +93,18 @@ def assert_same_rows(actual, expected):
 
 
 def executed_plan(rows: DataFrame):
-    """The physical plan as text, after running it."""
+    """The physical plan as text, after running it. The initial plans of it and of its subqueries are left out."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    kept, skipped_from = [], None
+    for line in rows._jdf.queryExecution().executedPlan().toString().split("\n"):
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if skipped_from is None or depth < skipped_from:
+            skipped_from = depth if "== Initial Plan ==" in line else None
+        if line == "+- == Initial Plan ==":
+            break
+        if skipped_from is None:
+            kept.append(line)
+    return "\n".join(kept)
 
 
 def plan_metric(rows: DataFrame, metric):

@@ -70,7 +70,8 @@ def test_one_days_slate_opens_only_the_files_of_its_month(patched, monkeypatch):
     monkeypatch.setattr(dashboard, "materialize", lambda rows: boards.append(rows) or materialize(rows))
     slate = dashboard.Dashboard(patched, rule_scorer(F.lit(True)), DAY).slate()
     assert tuples(slate, "game_id", "result") == tuples(on_date(outcome_board(patched), DAY), "game_id", "result")
-    assert set(re.findall(r"PartitionFilters: \[.*?(\d{6}|\])", re.sub(r"#\d+", "", executed_plan(*boards)))) == {"202505"}
+    plan = re.sub(r"#\d+", "", executed_plan(*boards))
+    assert set(re.findall(r"PartitionFilters: \[.*?(\d{6}|\])", plan)) == {"202505"}
     of_month = [path for name in ("predictions", "results") for path in files_of(patched, name, "_month=202505")]
     # A patch is opened once for its keys and once for its rows.
     assert plan_metric(boards[0].select("*"), "numFiles") == len(of_month) + 2 < len(files_of(patched, "results", "*"))
@@ -170,12 +171,13 @@ def test_reading_some_keys_opens_only_their_months(spark, patched):
 
 
 @pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["few_fetches", "too_many_to_broadcast"])
-def test_a_first_backfill_of_one_day_parses_only_its_pages(spark, warehouse, larger_dir, configure, monkeypatch, settings):
+def test_a_one_day_backfill_parses_only_its_pages(spark, warehouse, larger_dir, configure, monkeypatch, settings):
     configure(settings)
     days = {row["fetch_id"]: row["game_date"] for row in read_dicts(larger_dir, "scoreboards")}
     day, parsed, parse_pages = date(2025, 8, 3), [], ingest.parse_pages
     own = [(row["page_id"],) for row in read_dicts(larger_dir, "boxscore_pages") if days.get(row["fetch_id"]) == day]
     monkeypatch.setattr(ingest, "parse_pages", lambda pages: parsed.append(pages) or parse_pages(pages))
-    history.backfill_history(warehouse, *map(Inputs(spark, larger_dir).read, ["scoreboards", "boxscore_pages"]), day, day)
+    landed = map(Inputs(spark, larger_dir).read, ["scoreboards", "boxscore_pages"])
+    history.backfill_history(warehouse, *landed, day, day)
     assert set(own) <= set(pages := tuples(*parsed, "page_id")) and len(own) <= len(pages) <= 1.1 * len(own)
     assert "hashpartitioning(fetch_id" not in executed_plan(*parsed)

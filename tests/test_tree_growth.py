@@ -167,12 +167,14 @@ def test_the_promoted_forest_knows_its_games_and_counts_the_board_rows_in_each_l
     assert len(trees) == 100
     for tree, rows in zip(trees, held):
         assert (rows.sum(axis=0) == 1).all()
-        assert [(leaf["board_rows"], leaf["hit_picks"]) for leaf in tree] == list(zip(rows.sum(1), (rows & picks).sum(1)))
+        assert [leaf["board_rows"] for leaf in tree] == rows.sum(axis=1).tolist()
+        assert [leaf["hit_picks"] for leaf in tree] == (rows & picks).sum(axis=1).tolist()
     labels = {}
     for row in run_sql(sample_dir, models_sql.TRAINING_SET):
         labels.setdefault(tuple(row[name] for name in BOUNDS), []).append(row["label"])
     pick_of = dict(zip(map(tuple, values.tolist()), picks))
-    assert np.mean([pick_of[key] == label for key, seen in labels.items() if len(set(seen)) == 1 for label in seen]) > 0.85
+    right = [pick_of[key] == label for key, seen in labels.items() if len(set(seen)) == 1 for label in seen]
+    assert np.mean(right) > 0.85
 
 
 def test_the_frozen_boosted_model_has_a_hundred_trees_over_all_labelled_games(spark, sample_dir):
