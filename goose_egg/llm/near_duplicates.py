@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from goose_egg.llm.components import connected_components, union_find
 from goose_egg.llm.sketches import band_buckets, bands_needed, overlaps, shingle_sets, super_minhash
 from goose_egg.llm.text import map_texts, struct_of
+from goose_egg.operators.key_filter import KeyFilter
+from goose_egg.operators.ordering import over_table
 from goose_egg.operators.skew import join_lookup
-from goose_egg.session import scratch_table
+from goose_egg.session import scratch_table, shuffle_partitions
 
 # A document takes at least this much of a block's room, in shingles; a longer one takes its own size.
 _SHINGLES_PER_PLACE = 2000
@@ -78,10 +80,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     def identity(text_hash: Column) -> Column:
         return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash.alias("text_hash")).alias("identity")
 
-    kept = _grouped(docs, similarity).where("kept OR doc_id IS NULL").select(identity(F.col("text_hash"))).distinct()
+    verdicts = scratch_table(_grouped(docs, similarity))
+    is_plain = ((F.count("*") == 1) & F.bool_and("kept")).alias("is_plain")
+    concerned = scratch_table(verdicts.groupBy("doc_id").agg(is_plain).where("NOT is_plain").select("doc_id").dropna())
+    rows = docs.select(F.col("doc_id").cast("long"), identity(F.xxhash64("text")), F.struct("*").alias("doc"))
+    # A row whose id is neither dropped nor repeated needs no verdict, and goes straight from the scan to the result.
+    in_doubt = F.col("doc_id").isNull() | KeyFilter(concerned).passes(rows).eqNullSafe(True)
+    kept = verdicts.where(in_doubt).where("kept OR doc_id IS NULL").select(identity(F.col("text_hash"))).distinct()
     # Each task drops its own repeats first. One shuffle and sort then serves the other repeats and the join.
-    rows = docs.select(identity(F.xxhash64("text")), F.struct("*").alias("doc")).dropDuplicates(["identity"])
-    return rows.join(kept.hint("merge"), "identity").select("doc.*")
+    cleared = rows.where(in_doubt).dropDuplicates(["identity"]).join(kept.hint("merge"), "identity")
+    return rows.where(~in_doubt).select("doc.*").union(cleared.select("doc.*"))
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -129,9 +137,10 @@ def _crowds(entries: DataFrame, may_link: str) -> DataFrame:
 
 def _link_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of all links within crowds."""
-    # The members grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
-    wanted = members.select("doc_id").hint("shuffle_hash")
-    texts = scratch_table(join_lookup(texts, wanted, ["doc_id"], "left_semi").distinct())
+    # The members grow with the corpus, so only a filter of them reaches the scan. Hashing spares the texts a sort.
+    wanted = scratch_table(members.select("doc_id").distinct())
+    likely = texts.where(KeyFilter(wanted).passes(texts))
+    texts = scratch_table(join_lookup(likely, wanted.hint("shuffle_hash"), ["doc_id"], "left_semi").distinct())
     sizes = members.groupBy("hub").agg(_blocks_for(F.sum(_room()), similarity).alias("blocks"))
     large = scratch_table(sizes.where("blocks > 1"))
     members = join_lookup(members, large, ["hub"])
@@ -216,8 +225,24 @@ def _verified_links(places: DataFrame, texts: DataFrame, similarity: Similarity)
         roots = ids[union_find(len(ids), *np.nonzero(np.triu(linked, 1)))]
         return pa.table({"child": ids, "parent": roots}).filter(ids != roots)
 
+    places, tasks = _dealt_by_load(scratch_table(places), similarity)
     tiles = places.join(texts.dropna(), "doc_id").withColumn("text", F.make_valid_utf8("text"))
-    return tiles.groupBy("tile").applyInArrow(forest, "child long, parent long")
+    return tiles.repartitionById(tasks, "task").groupBy("task", "tile").applyInArrow(forest, "child long, parent long")
+
+
+def _dealt_by_load(places: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
+    """The places with the ``task`` of their tile, and the number of tasks. Each gets about as many documents."""
+    total = places.count()
+    tasks = max(min(shuffle_partitions(places.sparkSession), total // similarity.block_docs), 1)
+    if tasks == 1:
+        return places.withColumn("task", F.lit(0)), tasks
+    loads = over_table(
+        scratch_table(places.groupBy("tile").count()),
+        [F.xxhash64("tile")],
+        lambda rows, window: window.running_sums(rows, dealt=F.col("count")),
+    )
+    assigned = loads.selectExpr("tile", f"int((dealt - count div 2 - 1) * {tasks} div {total}) AS task")
+    return places.join(scratch_table(assigned), "tile"), tasks
 
 
 def _with_component(docs: DataFrame, components: DataFrame) -> DataFrame:
