@@ -33,7 +33,7 @@ _FURNITURE_ROLES = frozenset(
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads adsense adslot advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist "
-    "comments consent cookie cookies copyright disclaimer discussion disqus foot footer gdpr header login masthead "
+    "comments consent cookie cookies copyright disclaimer disqus foot footer gdpr header login masthead "
     "menu menubar modal nav navbar navigation newsletter notice pager pagination paywall popup promo recommended "
     "related replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
     "topbar widget".split()
@@ -70,8 +70,9 @@ class Scoring:
     A paragraph of ``paragraph_chars`` earns one point, and a shorter one that share of it. Every comma and
     every ``chars_per_point`` earn another. Its containers get the ``ancestor_shares`` of these, nearest first.
     A container's score is multiplied by ``content_weight`` if its class or id names content, and by
-    ``landmark_weight`` if it is marked as the article or the main part. A sibling stays with ``sibling_share``
-    of the best one's points. Text of which more than ``max_link_density`` is in links is a menu.
+    ``landmark_weight`` if it is marked as the article or the main part, or has the page's title above its own
+    paragraphs. A sibling stays with ``sibling_share`` of the best one's points. Text of which more than
+    ``max_link_density`` is in links is a menu.
     """
 
     paragraph_chars: int = 25
@@ -132,6 +133,10 @@ class _Page:
         self._paragraphs = self._without_headed_furniture(self._read_paragraphs(tree, self._find_furniture(tree)))
         self._own_points = [(one.holder, scoring.points(one.text)) for one in self._paragraphs]
         self._points = self._totals(self._own_points)
+        self._direct_points = [0.0] * len(self._elements)
+        for holder, points in self._own_points:
+            self._direct_points[self._containers[holder]] += points
+        self._peaks, self._text_holders = self._peak_points(), {one.holder for one in self._paragraphs}
         self._chars = self._totals((one.holder, len(one.text)) for one in self._paragraphs)
         self._link_chars = self._totals((one.holder, one.link_chars) for one in self._paragraphs)
 
@@ -146,25 +151,29 @@ class _Page:
     def _find_furniture(self, tree: Tree) -> list[bool]:
         """For each element, whether it is furniture or lies within some.
 
-        A form, or a tag left open, can be wrapped around the article. It is known by holding the page's main
-        part, or most of its text along with its title. An article's own header gives only its headings.
+        A form, a tag left open or a class such as "sidebar-left" can wrap the article. It then holds the page's
+        main part, or most of its text along with a title. An article's own header gives only its headings.
         """
         elements, kinds = self._elements, self._kinds
         prose = (run for run in tree.runs if not run.is_link and elements[self._holders[run.owner]].tag not in HEADINGS)
         chars = self._totals((run.owner, len(run.text.strip())) for run in prose)
         mains = self._totals((number, kind == _MAIN) for number, kind in enumerate(kinds))
-        titles = self._totals((number, element.tag in ("h1", "article")) for number, element in enumerate(elements))
-        articles = self._nearest(lambda number, tag: kinds[number] in (_ARTICLE, _MAIN))
+        titles = self._totals((number, element.tag == "h1") for number, element in enumerate(elements))
+        articles = self._nearest(lambda number, tag: kinds[number] in (_CONTENT, _ARTICLE, _MAIN))
         furniture, in_header = [False] * len(elements), [False] * len(elements)
         for number, (tag, attributes, parent) in enumerate(elements):
             furniture[number], in_header[number] = furniture[parent], in_header[parent] and tag not in HEADINGS
             if kinds[number] == _UNREAD:
                 furniture[number] = True
             elif kinds[number] == _FURNITURE and not mains[number]:
-                has_title = titles[number] == titles[0] if titles[0] else tag == "form" and chars[number] == chars[0]
-                if articles[number] and (tag == "header" or "header" in attributes.lower()):
+                is_header = tag == "header" or "head" in attributes.lower()
+                if titles[number] and not is_header:
+                    is_wrapper = 2 * chars[number] > chars[0]
+                else:
+                    is_wrapper = 0 < chars[number] == chars[0] and (tag == "form" or titles[number])
+                if is_header and articles[number]:
                     in_header[number] = True
-                elif not (has_title and 2 * chars[number] > chars[0]):
+                elif not is_wrapper:
                     furniture[number] = True
         return [is_furniture or is_header for is_furniture, is_header in zip(furniture, in_header)]
 
@@ -203,11 +212,22 @@ class _Page:
                     break
                 container = self._containers[self._elements[container].parent]
         weights = {_CONTENT: scoring.content_weight, _ARTICLE: scoring.landmark_weight, _MAIN: scoring.landmark_weight}
+        titled = {self._containers[one.holder] for one in self._paragraphs if self._elements[one.holder].tag == "h1"}
+        titled = {number for number in titled if number and self._direct_points[number] == self._peaks[number]}
+        kinds = (_ARTICLE if number in titled else kind for number, kind in enumerate(self._kinds))
         return [
             score and score * weights.get(kind, 1) * (1 - self._link_density(number))
-            for number, (score, kind) in enumerate(zip(scores, self._kinds))
+            for number, (score, kind) in enumerate(zip(scores, kinds))
         ]
 
+    def _peak_points(self) -> list[float]:
+        """For each element, the most points that one container within it has from its own paragraphs."""
+        peaks = list(self._direct_points)
+        for number in range(len(peaks) - 1, 0, -1):
+            parent = self._elements[number].parent
+            peaks[parent] = max(peaks[parent], peaks[number])
+        return peaks
+
     def _whole_of(self, best: int) -> int:
         """The article around the best container, or else the outermost element that adds no text to it."""
         article = self._nearest(lambda number, tag: self._kinds[number] == _ARTICLE)[best]
@@ -231,15 +251,20 @@ class _Page:
         return kept
 
     def _belongs_with(self, sibling: int, best: int) -> bool:
-        """A page that marks its article has said where it ends, so only more of the same kind continues it."""
+        """Whether a sibling continues the text. One whose points are spread over many containers is a thread.
+
+        A page that marks its article has said where it ends, so only more of the same kind continues that.
+        """
         element, density = self._elements[sibling], self._link_density(sibling)
         if not self._chars[sibling] or density > self._scoring.max_link_density:
             return False
-        is_strong = self._points[sibling] * (1 - density) >= self._scoring.sibling_share * self._points[best]
+        needed = max(self._scoring.sibling_share * self._points[best], self._points[sibling] / 2)
+        is_strong = self._peaks[sibling] * (1 - density) >= needed
         is_alike = element == self._elements[best]
         if self._kinds[best] in (_ARTICLE, _MAIN):
             return is_strong and is_alike or element.tag == "h1" and bool(element.parent)
-        if element.tag in _TEXT_BLOCKS or is_alike and element.attributes:
+        is_paragraph = element.parent and best in self._text_holders
+        if element.tag in _TEXT_BLOCKS or is_alike and (element.attributes or is_paragraph):
             return True
         return is_strong and (self._kinds[best] != _CONTENT or self._kinds[sibling] != _PLAIN)
 
@@ -279,10 +304,11 @@ def _kind_of(element: Element) -> int:
     role = values.get("role", "").lower()
     if "main" in (tag, role):
         return _MAIN
+    # A heading's id repeats its words, as in "related-work", and a span's "comment" is one in highlighted code.
     words = set()
-    for name in f"{values.get('class', '')} {values.get('id', '')}".split():
+    for name in f"{values.get('class', '')} {'' if tag in HEADINGS else values.get('id', '')}".split():
         parts = [part.lower() for part in _NAME_WORD.findall(name)]
-        if _STATE_WORDS.isdisjoint(parts):
+        if _STATE_WORDS.isdisjoint(parts) and not (tag == "span" and "comment" in parts):
             words.update(parts)
     if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
         return _FURNITURE
