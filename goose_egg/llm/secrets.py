@@ -129,7 +129,7 @@ def candidate_features(dictionary: Sequence[str] = DICTIONARY) -> list[Column]:
         "assigned": before.rlike(f"{_ASSIGNMENT}$"),
         "in_link": before.rlike(r"://[^\s/:@]*:$") & after.startswith("@"),
         "credential_before": F.lower(before).rlike(CREDENTIAL_WORDS),
-        "lookalike_before": F.lower(before).rlike(LOOKALIKE_WORDS),
+        "lookalike_nearest": F.lower(before).rlike(f"(?:{LOOKALIKE_WORDS})(?!.*(?:{CREDENTIAL_WORDS}))"),
         "lookalike_after": F.lower(after).rlike(LOOKALIKE_WORDS),
     }
     return [feature.cast("double").alias(name) for name, feature in features.items()]
