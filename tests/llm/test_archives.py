@@ -4,6 +4,7 @@ import io
 import re
 import struct
 from datetime import UTC, datetime
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from goose_egg.llm.archives import Archive, resolve_revisits
 from goose_egg.llm.bundles import BundleReader
 from goose_egg.session import scratch_table
 from tests.llm.corpus import run_sql, sentence, with_clashes
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, read_dicts, tuples
 
 SHARED = "é" * 50
 # Made up for the test. One page looks like a record, and one URL like a header.
@@ -113,3 +114,13 @@ def test_the_query_matches_its_statement(spark, tmp_path, rows):
     pages = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     pq.write_table(pages, tmp_path / "pages.parquet")
     assert_same_rows(queries.archived_pages(spark, str(tmp_path)), run_sql(tmp_path, queries_sql.ARCHIVED_PAGES))
+
+
+def test_the_query_equals_hashing_every_page_in_plain_python(spark, larger_dir):
+    responses, expected = {}, []
+    for page in sorted(read_dicts(larger_dir, "pages"), key=lambda page: page["page_id"]):
+        page_id, payload = page["page_id"], (page["html"] or "").encode()
+        first = responses.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), sha256(payload).hexdigest(), *kind))
+    assert tuples(queries.archived_pages(spark, larger_dir)) == expected

@@ -1,11 +1,13 @@
 """Site-relative line deduplication by hand and against SQL."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from goose_egg.llm import queries, queries_sql
 from goose_egg.llm.boilerplate import remove_boilerplate, url_host
 from tests.llm.corpus import documents, run_sql
-from tests.support import assert_same_rows, evaluate, tuples
+from tests.support import assert_same_rows, evaluate, read_dicts, tuples
 
 
 def cleaned(spark, rows, **limits):
@@ -53,3 +55,12 @@ def test_the_query_matches_its_statement(spark, larger_dir):
     expected = run_sql(larger_dir, queries_sql.TEXTS_WITHOUT_BOILERPLATE)
     assert any(row["n_dropped"] for row in expected)
     assert_same_rows(queries.texts_without_boilerplate(spark, larger_dir), expected)
+
+
+def test_the_query_equals_counting_every_line_in_plain_python(spark, larger_dir):
+    docs = [(doc["doc_id"], doc["source"], doc["text"].split("\n")) for doc in read_dicts(larger_dir, "documents")]
+    pages = Counter(source for _, source, _ in docs)
+    uses = Counter((source, line) for _, source, lines in docs for line in set(map(str.strip, lines)) if line)
+    common = {key for key, count in uses.items() if count >= 3 and count / pages[key[0]] > 0.02}
+    expected = [(no, "\n".join(one for one in lines if (host, one.strip()) not in common)) for no, host, lines in docs]
+    assert tuples(queries.texts_without_boilerplate(spark, larger_dir), "doc_id", "text") == sorted(expected)

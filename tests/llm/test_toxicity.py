@@ -1,6 +1,8 @@
 """The toxicity grammar by hand, and learned terms by held-out accuracy. All abuse here is made up for the test."""
 
+import math
 import random
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from goose_egg.llm import grammar, queries
 from goose_egg.llm.tables import read_table
 from goose_egg.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from tests.llm.corpus import by_id, documents, prose, sentence, with_clashes
-from tests.support import tuples
+from tests.support import read_dicts, tuples
 
 TOXIC = [
     "You are an idiot.",
@@ -50,6 +52,13 @@ HARMLESS = [
     "She told him, you are an idiot.",
     'He wrote "you idiot" on a 24" screen.',
 ]
+# Sentences that a fitted model must get right too.
+AMBIGUOUS = {
+    "I will shoot you an email tomorrow": False,
+    "We will beat them in the final": False,
+    "Wear gloves or you may burn yourself": False,
+    "She said hello, and you are a worthless idiot": True,
+}
 
 
 def labelled(spark, toxic):
@@ -161,3 +170,24 @@ def test_held_out_documents_are_told_apart(spark, larger_dir):
     assert table["score"].between(0, 1).all()
     assert table[table["toxic"] == 1]["predicted"].mean() >= 0.75
     assert table[table["toxic"] == 0]["predicted"].mean() <= 0.03
+
+
+def test_scores_equal_running_the_grammar_on_every_line_in_plain_python(spark, larger_dir):
+    model, expected = queries.toxicity_model(spark, larger_dir), {}
+
+    @cache
+    def weight(word):
+        stems = (term for term in model.terms if term[-1] == "*" and word[:-1].startswith(term[:-1]))
+        return model.terms.get(word, 0) + sum(map(model.terms.get, stems))
+
+    for doc in read_dicts(larger_dir, "documents"):
+        found = [attack for line in grammar.fold(doc["text"]).split("\n") for attack in grammar.attacks(line, weight)]
+        assert all(attack.kind == "insult" for attack in found)
+        worst = {attack.word: attack.weight for attack in sorted(found, key=lambda attack: attack.weight)}
+        log_odds = model.bias + model.length_weight * math.log1p(len(doc["text"]) / 4000)
+        log_odds += sum(path * weight(word) for word, path in worst.items())
+        expected[doc["doc_id"]] = 1 / (1 + math.exp(-log_odds))
+    scored = score_toxicity(read_table(spark, larger_dir, "documents"), model)
+    assert dict(tuples(scored, "doc_id", "score")) == pytest.approx(expected)
+    verdicts = tuples(score_toxicity(documents(spark, AMBIGUOUS), model), "doc_id", F.col("score") >= THRESHOLD)
+    assert [is_toxic for _, is_toxic in verdicts] == list(AMBIGUOUS.values())
