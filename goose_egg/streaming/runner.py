@@ -5,7 +5,7 @@ kept in the warehouse, so running a stream again resumes it, and tables recognis
 replayed after a stop.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -19,14 +19,14 @@ def run_stream(
     warehouse: Warehouse,
     name: str,
     rows: DataFrame,
-    handle: Callable[[DataFrame, MicroBatch], Iterable[Table]],
+    handle: Callable[[DataFrame, MicroBatch], list[Table] | object],
     output_mode: str = "append",
     every: str | None = None,
 ) -> None:
     """Pass each micro-batch of ``rows`` to ``handle``, whose scratch tables last only as long as the batch.
 
-    ``handle`` returns the tables that it patches. They are compacted between batches when due, so that
-    their parts stay few however long the stream runs.
+    If ``handle`` returns a list of the tables that it patches, they are compacted between batches when due,
+    so that their parts stay few however long the stream runs.
 
     Returns once all files that have landed are done. With ``every`` (such as "1 minute"), it keeps
     looking for new files until the query is stopped.
@@ -37,7 +37,9 @@ def run_stream(
         # A stateful stream turns adaptive execution off in its own session, and skew handling with
         # it. The union moves the batch to the caller's session.
         with temporary_tables(warehouse.spark):
-            compact_when_due(warehouse, handle(nothing.union(batch), MicroBatch(name, number)))
+            patched = handle(nothing.union(batch), MicroBatch(name, number))
+            if isinstance(patched, list):
+                compact_when_due(warehouse, patched)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
