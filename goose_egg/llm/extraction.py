@@ -1,9 +1,10 @@
 """The main text of web pages, by scoring the tree of their elements.
 
 1. *Furniture* is set aside: menus, headers, footers, sidebars, notices, adverts, forms and reader comments,
-   known by their tag, role, class or id, or by a heading such as "3 comments".
+   known by their tag, role, class or id, or by a heading such as "3 comments". A name such as "side-effects"
+   is overruled where the element's place shows that it belongs to the article.
 2. Every other paragraph earns points for its length and its commas, and passes them to its ancestors:
-   all to its container, and less with every level above.
+   all to its container, and less with every level above. An entry in a list of articles keeps them to itself.
 3. A container's points are discounted by the share of its text that is in links.
 4. The best container is kept, with the siblings that score nearly as well or read as part of its text.
    Lists of links within them are menus, and go.
@@ -12,6 +13,7 @@ Each page is judged on its own, in one scan without a shuffle.
 """
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goose_egg.llm.html_tree import BLOCKS, HEADINGS, Element, Tree
+from goose_egg.llm.html_tree import BLOCKS, HEADINGS, Element, Run, Tree
 from goose_egg.llm.text import map_texts
 
 # Tags and roles of page furniture, and words in a class or id that name it.
@@ -31,22 +33,33 @@ _UNREAD_TAGS = frozenset("audio button canvas datalist label object select svg t
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense adslot advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist "
-    "comments consent cookie cookies copyright disclaimer disqus foot footer gdpr header login masthead "
-    "menu menubar modal nav navbar navigation newsletter notice pager pagination paywall popup promo recommended "
-    "related replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
+_ADVERT_AND_COMMENT_WORDS = frozenset(
+    "ad ads adsense adslot advert anzeige comentarios comment comments disqus kommentare promo publicidad publicite "
+    "replies sponsor werbung".split()
+)
+_FURNITURE_WORDS = _ADVERT_AND_COMMENT_WORDS | frozenset(
+    "banner breadcrumb consent cookie copyright disclaimer foot footer fusszeile gdpr header kopfzeile login masthead "
+    "menu menubar modal nav navbar navigation newsletter notice pager pagination paywall popup recommended related "
+    "reply respond seitenleiste share sharing side sidebar signup social subscribe toolbar topbar widget".split()
+)
+# Those that are telling even as part of a longer word, as in "sitefooter".
+_FURNITURE_STEM = re.compile(
+    "advert|breadcrumb|comment(?!ar|at)|cookie|footer|navbar|navigation|newsletter|sidebar|sponsor"
 )
 # Words that name content, and words after which a class describes a state or topic, as in "has-sidebar".
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-_STATE_WORDS = frozenset("category has no tag with without".split())
+_STATE_WORDS = frozenset("category closed enabled format has no open status tag topic with without".split())
 # Headings that open a section of furniture.
 _FURNITURE_HEADING = re.compile(
     r"(?:\d+ )?(?:(?:reader |user )?comments?|replies|kommentare?|commentaires?|comentarios?)(?: ?\(\d+\))?:?"
     r"|\d+ responses?|leave a (?:comment|reply)|related (?:articles|posts|stories)|advertisement",
     re.IGNORECASE,
 )
+# The wording of legal notices, which counts only in short paragraphs outside the best container.
+_NOTICE = re.compile(r"©|all rights reserved|\b(?:we|site) uses? cookies", re.IGNORECASE)
+_NOTICE_CHARS = 300
+# So many articles side by side are teasers or messages.
+_LISTED_ARTICLES = 3
 # Blocks that are text themselves. They pass points on, but do not compete as containers.
 _PROSE = HEADINGS | frozenset("address blockquote caption dd dt figcaption p pre summary".split())
 _TEXT_BLOCKS = _PROSE | frozenset("dl figure hgroup li ol table tbody tfoot thead tr ul".split())
@@ -57,8 +70,8 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMAS = ",،、，"
 
-# What an element's markup says about it.
-_PLAIN, _UNREAD, _FURNITURE, _CONTENT, _ARTICLE, _MAIN = range(6)
+# What an element's markup says about it. A suspect has only a name that speaks for furniture.
+_PLAIN, _UNREAD, _FURNITURE, _SUSPECT, _CONTENT, _LISTED, _ARTICLE, _MAIN = range(8)
 
 _EXTRACT = pa.struct({"blocks": pa.list_(pa.string()), "container": pa.string(), "score": pa.float64()})
 
@@ -127,10 +140,14 @@ class _Page:
 
     def __init__(self, tree: Tree, scoring: Scoring):
         self._elements, self._scoring = tree.elements, scoring
-        self._kinds = [_kind_of(element) for element in tree.elements]
         self._holders = self._nearest(lambda number, tag: tag in BLOCKS)
         self._containers = self._nearest(lambda number, tag: tag in BLOCKS and tag not in _TEXT_BLOCKS)
+        prose = (run for run in tree.runs if not run.is_link and not self._is_heading(run))
+        self._prose_chars = self._totals((run.owner, len(run.text.strip())) for run in prose)
+        self._titles = self._totals((number, element.tag == "h1") for number, element in enumerate(tree.elements))
+        self._kinds = self._kinds_in_context(tree)
         self._paragraphs = self._without_headed_furniture(self._read_paragraphs(tree, self._find_furniture(tree)))
+        self._titled = {self._containers[one.holder] for one in self._paragraphs if self._is_title(one)}
         self._own_points = [(one.holder, scoring.points(one.text)) for one in self._paragraphs]
         self._points = self._totals(self._own_points)
         self._direct_points = [0.0] * len(self._elements)
@@ -139,6 +156,8 @@ class _Page:
         self._peaks, self._text_holders = self._peak_points(), {one.holder for one in self._paragraphs}
         self._chars = self._totals((one.holder, len(one.text)) for one in self._paragraphs)
         self._link_chars = self._totals((one.holder, one.link_chars) for one in self._paragraphs)
+        notices = (one for one in self._paragraphs if len(one.text) <= _NOTICE_CHARS and _NOTICE.search(one.text))
+        self._notice_chars = self._totals((one.holder, len(one.text)) for one in notices)
 
     def article(self) -> tuple[list[str], str | None, float]:
         """The blocks of the best container and its siblings, with its tag and score."""
@@ -148,17 +167,44 @@ class _Page:
         blocks = [one.text for one in self._paragraphs if kept[one.holder] and not self._is_loose_menu(one)]
         return (blocks, self._elements[best].tag, scores[best]) if blocks and scores[best] else ([], None, 0.0)
 
+    def _kinds_in_context(self, tree: Tree) -> list[int]:
+        """Each element's kind, with every suspect decided and lists of articles told from the page's own."""
+        elements, kinds = self._elements, [_kind_of(element) for element in self._elements]
+        cleared = _within_sentences(tree.runs) | self._named_after_heading(tree, kinds) | self._column_layouts(kinds)
+        articles = Counter(element.parent for element, kind in zip(elements, kinds) if kind == _ARTICLE)
+        for number, (element, kind) in enumerate(zip(elements, kinds)):
+            if kind == _SUSPECT:
+                kinds[number] = _PLAIN if number in cleared else _FURNITURE
+            elif kind == _ARTICLE and articles[element.parent] >= _LISTED_ARTICLES and not self._titles[number]:
+                kinds[number] = _LISTED
+        return kinds
+
+    def _named_after_heading(self, tree: Tree, kinds: list[int]) -> set[int]:
+        """The sections of an article whose id spells out a heading of several words, such as "Side effects"."""
+        articles, sections = self._nearest(lambda number, tag: kinds[number] in (_CONTENT, _ARTICLE, _MAIN)), set()
+        for run in filter(self._is_heading, tree.runs):
+            section, words = self._containers[run.owner], _words_of(run.text)
+            if articles[section] and len(words) > 1 and not _FURNITURE_WORDS.issuperset(words):
+                if words == _words_of(_attributes_of(self._elements[section]).get("id", "")):
+                    sections.add(section)
+        return sections
+
+    def _column_layouts(self, kinds: list[int]) -> set[int]:
+        """The wrappers named after a sidebar, which they hold along with marked content and most of the page's text."""
+        is_side = [tag == "aside" or "sidebar" in attributes.lower() for tag, attributes, _ in self._elements]
+        sides, chars = self._totals(enumerate(is_side)), self._prose_chars
+        innermost = self._nearest(lambda number, tag: is_side[number])
+        around_content = {innermost[number] for number, kind in enumerate(kinds) if kind in (_CONTENT, _ARTICLE)}
+        return {number for number in around_content if sides[number] > 1 and 2 * chars[number] > chars[0]}
+
     def _find_furniture(self, tree: Tree) -> list[bool]:
         """For each element, whether it is furniture or lies within some.
 
         A form, a tag left open or a class such as "sidebar-left" can wrap the article. It then holds the page's
         main part, or most of its text along with a title. An article's own header gives only its headings.
         """
-        elements, kinds = self._elements, self._kinds
-        prose = (run for run in tree.runs if not run.is_link and elements[self._holders[run.owner]].tag not in HEADINGS)
-        chars = self._totals((run.owner, len(run.text.strip())) for run in prose)
+        elements, kinds, chars, titles = self._elements, self._kinds, self._prose_chars, self._titles
         mains = self._totals((number, kind == _MAIN) for number, kind in enumerate(kinds))
-        titles = self._totals((number, element.tag == "h1") for number, element in enumerate(elements))
         articles = self._nearest(lambda number, tag: kinds[number] in (_CONTENT, _ARTICLE, _MAIN))
         furniture, in_header = [False] * len(elements), [False] * len(elements)
         for number, (tag, attributes, parent) in enumerate(elements):
@@ -208,12 +254,11 @@ class _Page:
             container = self._containers[holder]
             for share in scoring.ancestor_shares:
                 scores[container] += points * share
-                if not container:
+                if not container or self._kinds[container] == _LISTED:
                     break
                 container = self._containers[self._elements[container].parent]
         weights = {_CONTENT: scoring.content_weight, _ARTICLE: scoring.landmark_weight, _MAIN: scoring.landmark_weight}
-        titled = {self._containers[one.holder] for one in self._paragraphs if self._elements[one.holder].tag == "h1"}
-        titled = {number for number in titled if number and self._direct_points[number] == self._peaks[number]}
+        titled = {number for number in self._titled if number and self._direct_points[number] == self._peaks[number]}
         kinds = (_ARTICLE if number in titled else kind for number, kind in enumerate(self._kinds))
         return [
             score and score * weights.get(kind, 1) * (1 - self._link_density(number))
@@ -238,7 +283,7 @@ class _Page:
         return best
 
     def _kept_elements(self, best: int) -> list[bool]:
-        """For each element, whether it lies in ``best`` or a sibling that belongs to it, and in no list of links."""
+        """For each element, whether it lies in ``best`` or a relative that belongs to it, and in no link list."""
         kept, around = [False] * len(self._elements), self._elements[best].parent
         for number, (tag, _, parent) in enumerate(self._elements):
             if number == best:
@@ -248,21 +293,35 @@ class _Page:
             elif kept[parent]:
                 is_group = tag in BLOCKS and tag not in _PROSE and tag not in _LIST_PARTS
                 kept[number] = not is_group or self._link_density(number) <= self._scoring.max_link_density
+            elif self._is_cousin(number, best):
+                kept[number] = self._is_strong(number, best)
         return kept
 
+    def _is_cousin(self, number: int, best: int) -> bool:
+        """Whether an element is marked up like ``best``, in another row of the same grid."""
+        one, other = self._elements[number], self._elements[best]
+        is_alike = bool(other.attributes) and (one.tag, one.attributes) == (other.tag, other.attributes)
+        return is_alike and self._elements[one.parent] == self._elements[other.parent]
+
+    def _is_strong(self, relative: int, best: int) -> bool:
+        """Whether it scores nearly as well as ``best``. One whose points lie in many containers is a thread."""
+        needed = max(self._scoring.sibling_share * self._points[best], self._points[relative] / 2)
+        return not self._is_notice(relative) and self._peaks[relative] * (1 - self._link_density(relative)) >= needed
+
     def _belongs_with(self, sibling: int, best: int) -> bool:
-        """Whether a sibling continues the text. One whose points are spread over many containers is a thread.
+        """Whether a sibling continues the text. Sections under one title do, however short they are.
 
         A page that marks its article has said where it ends, so only more of the same kind continues that.
         """
         element, density = self._elements[sibling], self._link_density(sibling)
-        if not self._chars[sibling] or density > self._scoring.max_link_density:
+        if not self._chars[sibling] or density > self._scoring.max_link_density or self._is_notice(sibling):
             return False
-        needed = max(self._scoring.sibling_share * self._points[best], self._points[sibling] / 2)
-        is_strong = self._peaks[sibling] * (1 - density) >= needed
-        is_alike = element == self._elements[best]
+        is_strong, is_alike = self._is_strong(sibling, best), element == self._elements[best]
         if self._kinds[best] in (_ARTICLE, _MAIN):
             return is_strong and is_alike or element.tag == "h1" and bool(element.parent)
+        if element.tag == self._elements[best].tag == "section" and element.parent in self._titled:
+            if 2 * self._peaks[sibling] >= self._points[sibling]:
+                return True
         is_paragraph = element.parent and best in self._text_holders
         if element.tag in _TEXT_BLOCKS or is_alike and (element.attributes or is_paragraph):
             return True
@@ -274,6 +333,15 @@ class _Page:
         is_loose = tag not in _TEXT_BLOCKS and tag not in _LIST_PARTS
         return is_loose and paragraph.link_chars > self._scoring.max_link_density * len(paragraph.text)
 
+    def _is_heading(self, run: Run) -> bool:
+        return self._elements[self._holders[run.owner]].tag in HEADINGS
+
+    def _is_title(self, paragraph: _Paragraph) -> bool:
+        return self._elements[paragraph.holder].tag == "h1"
+
+    def _is_notice(self, number: int) -> bool:
+        return 2 * self._notice_chars[number] > self._chars[number]
+
     def _link_density(self, number: int) -> float:
         return self._link_chars[number] / (self._chars[number] or 1)
 
@@ -294,11 +362,29 @@ class _Page:
         return totals
 
 
+def _within_sentences(runs: Sequence[Run]) -> set[int]:
+    """The inline elements that a sentence runs through."""
+    return {
+        run.owner
+        for before, run, after in zip(runs, runs[1:], runs[2:])
+        if (before.block, before.owner) == (after.block, after.owner) and run.owner != before.owner
+        if before.text.rstrip()[-1:].isalpha() and after.text.strip()
+    }
+
+
+def _attributes_of(element: Element) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(element.attributes)}
+
+
+def _words_of(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
 def _kind_of(element: Element) -> int:
     tag = element.tag
     if tag in _UNREAD_TAGS:
         return _UNREAD
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(element.attributes)}
+    values = _attributes_of(element)
     if "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", "")):
         return _UNREAD
     role = values.get("role", "").lower()
@@ -307,11 +393,13 @@ def _kind_of(element: Element) -> int:
     # A heading's id repeats its words, as in "related-work", and a span's "comment" is one in highlighted code.
     words = set()
     for name in f"{values.get('class', '')} {'' if tag in HEADINGS else values.get('id', '')}".split():
-        parts = [part.lower() for part in _NAME_WORD.findall(name)]
+        parts = _words_of(name)
         if _STATE_WORDS.isdisjoint(parts) and not (tag == "span" and "comment" in parts):
-            words.update(parts)
-    if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
+            words.update(parts, _FURNITURE_STEM.findall(name.lower()))
+    if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or words & _ADVERT_AND_COMMENT_WORDS:
         return _FURNITURE
+    if words & _FURNITURE_WORDS:
+        return _SUSPECT
     if "article" in (tag, role):
         return _ARTICLE
     return _CONTENT if words & _CONTENT_WORDS or values.get("itemprop") == "articleBody" else _PLAIN
