@@ -73,6 +73,13 @@ def with_overall_probability(snapshot: DataFrame) -> DataFrame:
     return snapshot.withColumn("overall_probability", overall)
 
 
+def fill_missing_rates(snapshot: DataFrame, games: DataFrame) -> DataFrame:
+    """``snapshot`` with the rates over completed ``games`` wherever it lacks a team, or has a null or NaN rate."""
+    live = team_rates(games, completed_only=True).toDF("team", "games", "live_batting_rate", "live_pitching_rate")
+    filled = (F.coalesce(nan_to_null(rate), f"live_{rate}").alias(rate) for rate in ("batting_rate", "pitching_rate"))
+    return snapshot.join(live, "team", "full").select("team", *filled)
+
+
 def fingerprint(snapshot: DataFrame) -> str:
     """A short text that changes when any team or rate of a snapshot does, but not with its row order."""
     content = F.xxhash64(F.to_json(F.struct("team", "batting_rate", "pitching_rate")))

@@ -22,6 +22,17 @@ _FORECAST = "away_batting_rate, home_pitching_rate, probability"
 
 SNAPSHOT_PREDICTIONS = f"SELECT * FROM {forecast(f'(SELECT DISTINCT {KEY} FROM boxscores)')}"
 
+REVISED_FORECASTS = f"""
+WITH live AS (
+    SELECT team, {BATTING_RATE} AS batting, {PITCHING_RATE} AS pitching FROM {sides()} WHERE completed GROUP BY team),
+filled AS (
+    SELECT team, coalesce({known("batting_rate")}, batting) AS batting_rate,
+           coalesce({known("pitching_rate")}, pitching) AS pitching_rate
+    FROM team_rates FULL JOIN live USING (team)),
+previous AS (SELECT {KEY}, probability AS previous_probability, {TIER} AS previous_tier FROM ({SNAPSHOT_PREDICTIONS}))
+SELECT *, {TIER} AS tier FROM {forecast("previous", "filled")} WHERE probability <> previous_probability
+"""
+
 _BOTH_HALVES = "(away_batting_rate + home_pitching_rate) / 2 * ((home_batting_rate + away_pitching_rate) / 2) / 100"
 
 BOTH_HALVES_PREDICTIONS = f"""
