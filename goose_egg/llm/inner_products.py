@@ -22,7 +22,8 @@ _ANCHORS_AT_ONCE = 256
 _SLACK = 1e-6
 # Beyond this share of candidates, one matrix product is cheaper than gathering their vectors.
 _DENSE_SHARE = 1 / 64
-_EXACT_IN_DOUBLES = 2.0**52
+# While the product of two lengths stays below these, every partial sum of a score is exact in that type.
+_EXACT_BELOW = {np.float32: 2**23, np.float64: 2**52}
 
 
 @dataclass(frozen=True)
@@ -74,17 +75,23 @@ class Bucket:
             asked = focus == coordinate
             first[asked] = np.searchsorted(self._lists[coordinate], lowest[asked] - _SLACK, "left")
             end[asked] = np.searchsorted(self._lists[coordinate], highest[asked] + _SLACK, "right")
-        places = self._places[focus]
-        return ((first[..., None] <= places) & (places < end[..., None])).all(axis=1)
+        feasible = np.ones((len(focus), self._places.shape[1]), bool)
+        for coordinates, start, stop in zip(focus.T, first.T, end.T):
+            narrowed = np.flatnonzero(stop - start < feasible.shape[1])
+            places = self._places[coordinates[narrowed]]
+            feasible[narrowed] &= (start[narrowed, None] <= places) & (places < stop[narrowed, None])
+        return feasible
 
     def verify(
         self, anchors: Vectors, candidates: np.ndarray, lowest: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The anchor, the vector and the exact score of each candidate that has its anchor's ``lowest`` or more."""
-        fits_doubles = anchors.lengths.max() * self.vectors.lengths.max() < _EXACT_IN_DOUBLES
-        if fits_doubles and np.count_nonzero(candidates) > _DENSE_SHARE * candidates.size:
-            products = anchors.values.astype(float) @ self.vectors.values.astype(float).T
-            anchor, row = np.nonzero(candidates & (products >= lowest[:, None]))
+        largest = anchors.lengths.max() * self.vectors.lengths.max()
+        exact = next((kind for kind, limit in _EXACT_BELOW.items() if largest < limit), None)
+        if exact and np.count_nonzero(candidates) > _DENSE_SHARE * candidates.size:
+            products = anchors.values.astype(exact) @ self.vectors.values.astype(exact).T
+            reached = candidates & (products >= lowest.astype(exact)[:, None])
+            anchor, row = np.divmod(np.flatnonzero(reached), reached.shape[1])
             return anchor, row, products[anchor, row].astype(np.int64)
         anchor, row = np.nonzero(candidates)
         scores = [self.vectors.values[chosen] @ vector for chosen, vector in zip(candidates, anchors.values)]
@@ -154,6 +161,19 @@ def search(
             leaders.offer(some[anchor], ids[members[row]], scores)
 
 
+def first_copies(values: np.ndarray, labels: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
+    """The places of all rows but those that follow ``count`` copies of their vector and label with smaller ids.
+
+    Copies tie for every anchor, and ties go to the smaller id, so those rows are never among the best ``count``.
+    A checksum brings copies together; they are then compared in full.
+    """
+    weights = np.random.default_rng(0).integers(1 << 62, size=values.shape[1])
+    order, places = np.lexsort((ids, labels, values @ weights)), np.arange(len(ids))
+    values, labels, is_new = values[order], labels[order], np.ones(len(ids), bool)
+    is_new[1:] = (labels[1:] != labels[:-1]) | (values[1:] != values[:-1]).any(axis=1)
+    return order[places - np.maximum.accumulate(places * is_new) < count]
+
+
 def length_buckets(lengths: np.ndarray, ids: np.ndarray) -> Iterator[np.ndarray]:
     """The places of each bucket's vectors, longest first.
 

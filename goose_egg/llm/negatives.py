@@ -138,6 +138,9 @@ def _search(shard: pa.Table, block: pa.Table, count: int, same_label: bool, focu
     both = pa.concat_tables([shard, block])
     labels, anchor_labels = np.split(both["label"].combine_chunks().dictionary_encode().indices.to_numpy(), [len(ids)])
     vectors, anchor_vectors = np.split(_padded(both["vector"], pc.list_flatten(both["vector"]), 0), [len(ids)])
+    # One copy more than is wanted, as it may be the anchor itself.
+    useful = inner_products.first_copies(vectors, labels, ids, count + 1)
+    vectors, labels, ids = vectors[useful], labels[useful], ids[useful]
     windows = pc.list_flatten(block["windows"])
     window_ids, low, high = (
         _padded(block["windows"], pc.struct_field(windows, field), filler)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from goose_egg.llm import queries, queries_sql
-from goose_egg.llm.inner_products import Bucket, Vectors, length_buckets
+from goose_egg.llm.inner_products import Bucket, Vectors, first_copies, length_buckets
 from goose_egg.llm.negatives import Mining, mine_hard_negatives
 from tests.llm.corpus import run_sql, with_clashes
 from tests.support import assert_same_rows, tuples
@@ -69,6 +69,22 @@ def test_buckets_hold_every_vector_once_from_the_longest_down():
     assert all(len(rows) <= 32 or lengths[rows].min() >= 0.9 * lengths[rows].max() for rows in buckets)
 
 
+def test_of_many_copies_only_the_smallest_ids_of_each_label_are_searched():
+    ids = np.random.default_rng(0).permutation(300)
+    values = np.where(ids[:, None] < 200, 7, ids[:, None] * [1, -1])
+    assert sorted(ids[first_copies(values, ids % 2, ids, 3)]) == [*range(6), *range(200, 300)]
+    assert not len(first_copies(values[:0], ids[:0], ids[:0], 3))
+
+
+@pytest.mark.parametrize("size", [2**10, 2**12, 2**24, 2**29])
+def test_scores_are_exact_for_components_of_any_size(size):
+    vectors = Vectors.of(np.random.default_rng(0).integers(-size, size, (50, 7)))
+    expected = vectors.values @ vectors.values.T
+    lowest = np.sort(expected)[:, 25]
+    anchor, row, scores = Bucket(vectors).verify(vectors, np.ones(expected.shape, bool), lowest)
+    assert scores.tolist() == expected[anchor, row].tolist() == expected[expected >= lowest[:, None]].tolist()
+
+
 def test_scores_on_the_limits_count_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1 / 256], 0), (1, [100 / 256], 0), (2, [-1.0], 0)]
     rows += [(no, [value / 256], 1) for no, value in ((3, 101), (5, 100), (4, 100), (6, 80), (7, 79), (8, -256))]
