@@ -15,6 +15,7 @@ from goose_egg.operators.board import Scorer
 from goose_egg.operators.games import latest_completed_date
 from goose_egg.plans import consolidation, exchange, file_refresh, history, ledger, promotion, refresh, training
 from goose_egg.plans.dashboard import Dashboard
+from goose_egg.plans.forecasts import revise_forecasts
 from goose_egg.plans.publication import Publication
 from goose_egg.session import build_session, temporary_tables
 from goose_egg.sources import csv_tables
@@ -48,6 +49,12 @@ def _refresh(warehouse: Warehouse, arguments: Arguments) -> int:
     return _verdict(refresh.daily_refresh(warehouse, scoreboards, pages, snapshot, _initial(inputs)))
 
 
+def _rerate(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Apply the current team rates to the stored forecasts, and count those that move by their old and new tier."""
+    moved = revise_forecasts(warehouse, _snapshot(warehouse, arguments), fill_missing=arguments.fill_missing)
+    moved.groupBy("previous_tier", "tier").count().orderBy("previous_tier", "tier").show(100)
+
+
 def _backfill(warehouse: Warehouse, arguments: Arguments) -> None:
     """Load every landed fetch of a range of days into the history."""
     inputs = Inputs(warehouse.spark, arguments.inputs)
@@ -263,6 +270,11 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--rates-csv", help=rates_help)
     source.add_argument("--rebuild-rates", action="store_true", help="predict from rates over the updated history")
 
+    options = command("rerate", _rerate)
+    options.add_argument("--inputs", required=True, help=inputs_help)
+    options.add_argument("--rates-csv", help=rates_help)
+    options.add_argument("--fill-missing", action="store_true", help="rate unrated teams by their completed games")
+
     options = command("backfill", _backfill)
     options.add_argument("--inputs", required=True, help=inputs_help)
     options.add_argument("start", type=date.fromisoformat)

@@ -36,6 +36,18 @@ def update_forecasts(warehouse: Warehouse, snapshot: DataFrame) -> None:
         applied.replace(snapshot.select(*TEAM_RATES.names), recipe=recipe)
 
 
+def revise_forecasts(warehouse: Warehouse, snapshot: DataFrame, *, fill_missing: bool = False) -> DataFrame:
+    """Apply another ``snapshot`` to the stored forecasts, and return the predictions whose probability it moves.
+
+    With ``fill_missing``, a rate that it lacks comes from the team's completed games in place of the default.
+    """
+    before = warehouse.predictions.read()
+    if fill_missing:
+        snapshot = scratch_table(rates.fill_missing_rates(snapshot, warehouse.history.read()))
+    update_forecasts(warehouse, snapshot)
+    return revisions.compare_predictions(before, warehouse.predictions.read())
+
+
 def _patch_rates(table: Table, history: Table, changed: DataFrame, snapshot: DataFrame, recipe: str) -> None:
     """Give the rows of the ``changed`` teams their new forecast, unless the table is better rebuilt.
 

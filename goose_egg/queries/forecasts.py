@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from goose_egg.functions.innings import HIT
 from goose_egg.ml.frozen import frozen_scorer
-from goose_egg.operators import grading, predictions, rates, revisions
+from goose_egg.operators import grading, predictions
 from goose_egg.operators.ordering import first_rows, last_distinct_rows
 from goose_egg.plans import history, ledger, refresh
-from goose_egg.plans.forecasts import update_forecasts
+from goose_egg.plans.forecasts import revise_forecasts, update_forecasts
 from goose_egg.schemas import GAME_KEY, HISTORY_ORDER
-from goose_egg.session import scratch_table
 from goose_egg.sources.inputs import Inputs
 from goose_egg.sources.warehouse import PREDICTIONS, Warehouse
 
@@ -39,9 +38,7 @@ def revised_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     history.seed_history(warehouse, inputs.read("boxscores"))
     update_forecasts(warehouse, supplied := inputs.read("team_rates"))
-    before = warehouse.predictions.read()
-    update_forecasts(warehouse, scratch_table(rates.fill_missing_rates(supplied, warehouse.history.read())))
-    return revisions.compare_predictions(before, warehouse.predictions.read())
+    return revise_forecasts(warehouse, supplied, fill_missing=True)
 
 
 def daily_forecast_ledger(spark: SparkSession, data_dir: str, through: date | None = None) -> DataFrame:

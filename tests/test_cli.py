@@ -77,5 +77,12 @@ def test_imported_rates_become_the_snapshot_and_broken_lines_fail_the_command(ru
     assert set(tuples(warehouse.predictions.read(), "away_batting_rate")) == {(12.5,), (50.0,)}
 
 
+def test_corrected_rates_reach_the_stored_forecasts_without_a_refresh(run, warehouse, awkward_dir, tmp_path):
+    (tmp_path / "rates.csv").write_text("Team,NRFI_Batting_Rate,NRFI_Pitching_Rate\nOwls,12.5,1\n")
+    run("refresh", "--inputs", awkward_dir, "--parsed")
+    assert "previous_tier" in run("rerate", "--inputs", awkward_dir, "--rates-csv", str(tmp_path / "rates.csv"))[1]
+    assert set(tuples(warehouse.predictions.read(), "away_batting_rate")) == {(12.5,), (50.0,)}
+
+
 def test_the_ledger_reports_its_record(run, sample_dir):
     assert "sum(hits)" in run("ledger", "--inputs", sample_dir, "--through", "2025-08-12")[1]
