@@ -173,7 +173,9 @@ class _Page:
         cleared = _within_sentences(tree.runs) | self._named_after_heading(tree, kinds) | self._column_layouts(kinds)
         articles = Counter(element.parent for element, kind in zip(elements, kinds) if kind == _ARTICLE)
         for number, (element, kind) in enumerate(zip(elements, kinds)):
-            if kind == _SUSPECT:
+            if kind == _SUSPECT and element.tag == "article" and 2 * self._prose_chars[number] > self._prose_chars[0]:
+                kinds[number] = _ARTICLE
+            elif kind == _SUSPECT:
                 kinds[number] = _PLAIN if number in cleared else _FURNITURE
             elif kind == _ARTICLE and articles[element.parent] >= _LISTED_ARTICLES and not self._titles[number]:
                 kinds[number] = _LISTED
