@@ -81,7 +81,7 @@ def fit_boosted(
     cuts = quantile_cuts(examples, bins)
     hit_share = min(max(examples.hits / examples.games, _SUREST), 1 - _SUREST)
     start = math.log(hit_share / (1 - hit_share))
-    binned = [F.expr(_bin_sql(*feature)).alias(name) for name, *feature in zip(_BINS, FEATURES, cuts)]
+    binned = [F.expr(bin_sql(*feature)).alias(name) for name, *feature in zip(_BINS, FEATURES, cuts)]
     counted = examples.rows.groupBy(*binned, "label").agg(F.sum("weight").alias("weight"))
     rows = materialize(counted.withColumn("log_odds", F.lit(start)))
     tasks, terms, grown = math.ceil(rows.count() / _ROWS_PER_TASK), ["log_odds"], []
@@ -103,12 +103,12 @@ def quantile_cuts(examples: Examples, bins: int) -> list[list[float]]:
 
     The window runs over one row per distinct value, and rates have two decimals.
     """
-    values = examples.rows.select(F.posexplode(F.array(*FEATURES)).alias("feature", "value"), "weight")
+    values = examples.rows.select(F.posexplode(F.array(*examples.features)).alias("feature", "value"), "weight")
     counted = values.groupBy("feature", "value").agg(F.sum("weight").alias("weight"))
     ranked = counted.withColumn("rank", F.sum("weight").over(Window.partitionBy("feature").orderBy("value")))
     passed = f"least(({{}}) * {bins} div {examples.games}, {bins - 1})".format
     cuts = ranked.where(f"{passed('rank')} > {passed('rank - weight')}").dropna().collect()
-    return [sorted(row.value for row in cuts if row.feature == feature) for feature in range(len(FEATURES))]
+    return [sorted(row.value for row in cuts if row.feature == feature) for feature in range(len(examples.features))]
 
 
 def _histogram(rows: DataFrame, tasks: int) -> pa.Table:
@@ -194,7 +194,7 @@ def _tree_sql(leaves: Sequence[_Leaf], values: Sequence[float], cuts: Sequence[S
     return f"{_array_sql(values, 'DOUBLE')}[bit_count(({' & '.join(holders)}) - 1)]"
 
 
-def _bin_sql(column: str, cuts: Sequence[float]) -> str:
+def bin_sql(column: str, cuts: Sequence[float]) -> str:
     """How many of the ascending ``cuts`` lie below a column's value, by binary search."""
     if not len(cuts):
         return "0"

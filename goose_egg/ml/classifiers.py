@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from goose_egg.ml.binned_forest import regrow
 from goose_egg.ml.deep_forest import VOTE_SCALE
 from goose_egg.ml.examples import Examples
 from goose_egg.ml.leaves import BOUND_COLUMNS, GROWN_LEAVES
@@ -36,8 +37,8 @@ _CHANCES = "_chances"
 # Tells a forest that there are two classes, even if the examples show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-# A forest learns from at most this many labelled games unless it is told otherwise.
-MAX_FOREST_GAMES = 10_000_000
+# A histogram of two labels and three features with 32 bins each may be no smaller than this many single games.
+_FEW_GAMES = 2 * 32**3
 
 # A logistic fit has converged if the mean loss has no steeper slope than this along any weight.
 _LARGEST_SLOPE = 1e-4
@@ -107,17 +108,21 @@ def fit_logistic(examples: Examples, max_iterations: int = 1000) -> Classifier:
     return classifier
 
 
-def fit_forest(
-    examples: Examples, trees: int = 100, max_depth: int = 6, seed: int = SEED, max_games: int = MAX_FOREST_GAMES
-) -> Classifier:
+def fit_forest(examples: Examples, trees: int = 100, max_depth: int = 6, seed: int = SEED) -> Classifier:
     """A random forest in which each tree resamples single games, and each split chooses from a third of the features.
 
-    It learns from a random sample of ``max_games`` labelled games if there are more.
+    It learns from all games. Unless they are few, they are drawn as counts; see :mod:`goose_egg.ml.binned_forest`.
     """
     estimator = RandomForestClassifier(
         numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="onethird", cacheNodeIds=True, seed=seed, **_COLUMNS
     )
-    return _fit(estimator, examples, examples.single_games(max_games, seed).withMetadata("label", _TWO_CLASSES))
+    if examples.games <= _FEW_GAMES:
+        games = examples.single_games(examples.games, seed)
+        return _fit(estimator, examples, games.withMetadata("label", _TWO_CLASSES))
+    columns = [*(f"double(id) AS {name}" for name in examples.features), "0 AS label", "1 AS weight"]
+    blank = examples.rows.sparkSession.range(2, numPartitions=1).selectExpr(*columns)
+    assembler, template = _fit(estimator, examples, blank.withMetadata("label", _TWO_CLASSES)).pipeline.stages
+    return Classifier(PipelineModel([assembler, regrow(template, examples)]))
 
 
 def forest_leaves(folder: VersionedFolder) -> DataFrame:

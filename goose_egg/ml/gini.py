@@ -53,6 +53,33 @@ def finish_node(
         node = 2 * node + (np.arange(len(node)) > last_lower[node])
 
 
+def grow_levels(bins: np.ndarray, counts: np.ndarray, max_depth: int, random: np.random.Generator) -> list[np.ndarray]:
+    """Grow a tree on the cells of a histogram, each with its ``bins`` and its ``counts`` of games and hits.
+
+    Returns every node's games, hits, feature (-1 in a leaf) and last bin of the lower side, level by level.
+    The children of the n-th node that splits are therefore at 2n - 1 and 2n.
+    """
+    node, counts, levels = np.zeros(len(bins), np.int64), counts.astype(float), []
+    while True:
+        starts = np.flatnonzero(np.diff(node, prepend=-1))
+        totals = np.add.reduceat(counts, starts)
+        varies = np.maximum.reduceat(bins, starts) > np.minimum.reduceat(bins, starts)
+        splits = varies.any(axis=1) & (0 < totals[:, 1]) & (totals[:, 1] < totals[:, 0]) & (len(levels) < max_depth)
+        feature, last_bin = np.full((2, len(starts)), -1)
+        levels.append((*totals.T, feature, last_bin))
+        if not splits.any():
+            return list(map(np.concatenate, zip(*levels)))
+        bins, counts, node = bins[splits[node]], counts[splits[node]], (np.cumsum(splits) - 1)[node[splits[node]]]
+
+        feature[splits] = np.where(varies, random.random(varies.shape), -1).argmax(axis=1)[splits]
+        value = bins[np.arange(len(node)), feature[splits][node]]
+        order = np.lexsort((value, node))
+        bins, counts, value = bins[order], counts[order], value[order]
+        last_lower = _best_places(node, value, counts, totals[splits])
+        last_bin[splits] = (value[last_lower] + value[last_lower + 1] - 1) // 2
+        node = 2 * node + (np.arange(len(node)) > last_lower[node])
+
+
 def _best_places(node: np.ndarray, value: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """For rows sorted by node and value: the first row of each node after which a split is purest."""
     lower = counts.cumsum(axis=0) - (totals.cumsum(axis=0) - totals)[node]

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from goose_egg.ml import metrics, splits
 from goose_egg.ml.boosting import fit_boosted
-from goose_egg.ml.classifiers import fit_forest, fit_logistic
+from goose_egg.ml.classifiers import fit_forest, fit_logistic, forest_leaves
 from goose_egg.ml.examples import condense
+from goose_egg.ml.leaves import BOUNDS
 from goose_egg.plans import training
 from goose_egg.queries import dashboard_sql, forecasts_sql, models, models_sql, pitchers
 from goose_egg.schemas import FEATURES
@@ -156,6 +157,32 @@ def test_a_forest_resamples_single_games_up_to_its_stated_limit(examples):
     assert (drawn, hit_share) == pytest.approx((5000, heavy.hits / heavy.games), rel=0.02)
 
 
+def test_a_forest_draws_from_all_of_very_many_games_without_listing_them(warehouse, examples, monkeypatch):
+    heavy = condense(examples.withColumn("weight", F.lit(1_000_000)))
+    monkeypatch.delattr(type(heavy), "single_games")
+    forest = fit_forest(heavy, trees=10, max_depth=5)
+    forest.save(warehouse.model("forest"))
+    leaves = forest_leaves(warehouse.model("forest")).toPandas()
+    drawn = leaves.groupby("tree_no")["games"].sum()
+    assert drawn.nunique() == 10 and (abs(drawn - heavy.games) < 5 * math.sqrt(heavy.games)).all()
+    assert max(tree.depth for tree in forest.model.trees) == 5
+    scored = training.load_model(warehouse.model("forest")).score(examples).toPandas()
+    assert (scored["prediction"] == scored["label"]).mean() > 0.97
+    for leaf in leaves.to_dict("records"):
+        outside = [(scored[name] <= leaf[low]) | (scored[name] > leaf[high]) for name, (low, high) in BOUNDS.items()]
+        labels = scored["label"][~np.any(outside, axis=0)]
+        assert leaf["games"] == pytest.approx(1_000_000 * len(labels), rel=0.01)
+        assert leaf["vote"] == pytest.approx(10_000 * labels.mean() - 5000, abs=25)
+    again = fit_forest(condense(heavy.rows.repartition(7)), trees=10, max_depth=5)
+    assert_same_rows(again.score_each(examples), forest.score_each(examples))
+
+
+def test_a_forest_of_many_equal_games_scores_their_share_of_hits(spark):
+    rows = spark.range(2).selectExpr(*(f"50D AS {name}" for name in FEATURES), "int(id) AS label")
+    forest = fit_forest(condense(rows.withColumn("weight", 100_000 + 200_000 * F.col("label"))), trees=3)
+    assert forest.score_each(rows).first().score == pytest.approx(0.75, abs=0.005)
+
+
 def test_a_seeded_forest_does_not_depend_on_the_size_of_the_cluster(spark, configure, monkeypatch):
     def forest(cores):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
