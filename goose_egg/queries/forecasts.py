@@ -62,7 +62,8 @@ def table_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game with a probability from team rates over the same history."""
     games = Inputs(spark, data_dir).read("boxscores", heavy_work=True)
-    return Warehouse.scratch(spark).table(PREDICTIONS).replace(predictions.predict_live(games))
+    predicted = predictions.predict_live(games)
+    return Warehouse.scratch(spark).table(PREDICTIONS).replace(predicted, expected_rows=games.count())
 
 
 def predict_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """What reading and updating stored tables costs: rows shuffled, files opened, pages parsed and tables counted."""
 
 import re
+from collections import Counter
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -20,6 +21,7 @@ from goose_egg.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, executed_plan, fetched, frame, game, plan_metric, read_dicts, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_BUCKETS = NO_BROADCASTS | {"spark.gooseEgg.bucketRows": "250"}
 DAY = date(2025, 5, 2)
 SEASON = [game(no, date(2025, 4 + no % 4, 1 + no % 7), f"team {no}", "Owls", str(no % 3)) for no in range(8000)]
 # A correction on every day, a game that is pending again, a doubleheader and a new matchup.
@@ -114,6 +116,21 @@ def test_stored_predictions_and_results_join_with_no_exchange_also_in_a_new_cata
     assert executed_plan(grading.grade_predictions(warehouse.predictions.read(), games)).count("Exchange") == 1
 
 
+def most_rows_in_a_task(rows):
+    return max(Counter(tuples(rows, F.spark_partition_id())).values())
+
+
+def test_buckets_grow_in_number_and_not_in_size(spark, warehouse, configure):
+    configure(SMALL_BUCKETS)
+    for count in (400, 1600):
+        games, snapshot = frame(spark, "boxscores", SEASON[:count]), frame(spark, "team_rates", [])
+        refresh.store_predictions(warehouse, games, snapshot)
+        refresh.store_results(warehouse, games)
+        board = grading.join_results_left(warehouse.predictions.read(), warehouse.results.read())
+        assert "Exchange" not in executed_plan(board) and most_rows_in_a_task(board) <= 250
+        assert_same_rows(board, grading.outcome_board(games, snapshot))
+
+
 def test_a_hot_matchup_is_not_left_to_the_task_of_its_bucket(spark, warehouse, configure):
     games = spark.range(300_000).selectExpr(
         *("id AS game_id", "date'2025-05-02' AS game_date", "string(if(id % 3 = 0, 0, id)) AS away_team"),
