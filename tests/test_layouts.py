@@ -131,6 +131,19 @@ def test_buckets_grow_in_number_and_not_in_size(spark, warehouse, configure):
         assert_same_rows(board, grading.outcome_board(games, snapshot))
 
 
+def test_a_refresh_and_a_compaction_choose_buckets_for_the_rows_at_hand(spark, warehouse, configure):
+    configure(SMALL_BUCKETS)
+    tables, snapshot = (warehouse.predictions, warehouse.results), frame(spark, "team_rates", [])
+    for updates in ([], [fetched(5, row) for row in SEASON[800:1600]]):
+        batch = frame(spark, "boxscore_updates", updates)
+        refresh.refresh_from_updates(warehouse, batch, snapshot, frame(spark, "boxscores", SEASON[:800]))
+    assert [table.current().details["layout"]["buckets"] for table in tables] == [4, 4]
+    warehouse.compact()
+    board = grading.join_results_left(*(table.read() for table in tables))
+    assert "Exchange" not in executed_plan(board) and most_rows_in_a_task(board) <= 250
+    assert_same_rows(board, outcome_board(warehouse))
+
+
 def test_a_hot_matchup_is_not_left_to_the_task_of_its_bucket(spark, warehouse, configure):
     games = spark.range(300_000).selectExpr(
         *("id AS game_id", "date'2025-05-02' AS game_date", "string(if(id % 3 = 0, 0, id)) AS away_team"),
