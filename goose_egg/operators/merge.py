@@ -7,6 +7,7 @@ from goose_egg.operators.games import settle_first_inning
 from goose_egg.operators.key_filter import KeyFilter
 from goose_egg.operators.skew import join_lookup
 from goose_egg.schemas import GAME_COLUMNS, GAME_KEY
+from goose_egg.session import scratch_table
 
 # A checksum of all the rows that a game key got from one whole batch. It is null for rows that came otherwise.
 DIGEST = "_digest"
@@ -35,12 +36,13 @@ def newest_fetch(games: DataFrame) -> DataFrame:
     """For each game key, all rows of its highest ``fetch_id``; for a key never fetched, all its rows.
 
     Doubleheaders and repeated rows therefore stay. This is a join rather than a window so that a
-    key with very many rows is not sent through one task.
+    key with very many rows is not sent through one task. Rows of keys that were never fetched do not reach it.
     """
     fetched = games.where(F.col("fetch_id").isNotNull())
-    newest = fetched.groupBy(*GAME_KEY).agg(F.max("fetch_id").alias("newest"))
-    kept = join_lookup(games, newest, GAME_KEY).where(F.col("fetch_id").eqNullSafe(F.col("newest")))
-    return kept.select(*games.columns)
+    newest = scratch_table(fetched.groupBy(*GAME_KEY).agg(F.max("fetch_id").alias("newest")))
+    kept = join_lookup(fetched, newest, GAME_KEY).where(F.col("fetch_id").eqNullSafe(F.col("newest")))
+    untouched = untouched_history(games.where(F.col("fetch_id").isNull()), newest, distinct=True)
+    return kept.select(*games.columns).unionByName(untouched)
 
 
 def best_offers(batch: DataFrame, rank: Column) -> DataFrame:

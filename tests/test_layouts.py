@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from goose_egg.operators import grading, ingest, key_filter
+from goose_egg.operators import grading, ingest, key_filter, merge
 from goose_egg.operators.board import rule_scorer
 from goose_egg.operators.games import on_date, through_date
 from goose_egg.operators.key_filter import KeyFilter
@@ -55,6 +55,14 @@ def test_a_read_without_broadcasts_shuffles_about_as_many_rows_as_were_patched(p
     assert tuples(rows) == expected and len(expected) == len(SEASON) + 2
 
 
+def test_merging_arrivals_shuffles_only_the_games_of_their_keys(spark, patched, configure):
+    games, arrivals = frame(spark, "boxscores", SEASON), frame(spark, "boxscore_updates", UPDATES)
+    configure(NO_BROADCASTS)
+    merged = merge.extend_games(merge.as_history(games), merge.as_history(arrivals))
+    assert plan_metric(merged, "shuffleRecordsWritten") < 10 * len(UPDATES)
+    assert_same_rows(merged, patched.history.read())
+
+
 @pytest.mark.parametrize("words", [1, key_filter.MAX_WORDS], ids=["overfull", "roomy"])
 def test_a_key_filter_is_exact_however_full_it_is(spark, configure, monkeypatch, words):
     configure(NO_BROADCASTS)
