@@ -3,6 +3,7 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -22,6 +23,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # By default Spark does not give a scan task less than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
+# Spark sizes tasks by compressed bytes, and a game takes about thirty times as much once it is sorted or hashed.
+SMALL_TASK_BYTES = 16 * 1024 * 1024
+_TASK_SIZE_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+# For each session, how many small_tasks blocks are open, and the settings that it had before the first.
+_small_task_blocks: dict[SparkSession, tuple[int, dict[str, str | None]]] = {}
+_RESIZING = threading.Lock()
+
 # The folders that the innermost temporary_tables block has written.
 _temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 
@@ -105,6 +114,26 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             files.remove_folder(spark, folder)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let scans and coalesced shuffles give a task at most :data:`SMALL_TASK_BYTES`, for steps that hold its rows.
+
+    This lowers two settings of the whole session, until the last such block in any thread ends.
+    """
+    with _RESIZING:
+        blocks, before = _small_task_blocks.get(spark) or (0, _lower_task_sizes(spark))
+        _small_task_blocks[spark] = blocks + 1, before
+    try:
+        yield
+    finally:
+        with _RESIZING:
+            blocks, before = _small_task_blocks.pop(spark)
+            if blocks > 1:
+                _small_task_blocks[spark] = blocks - 1, before
+            else:
+                _restore_settings(spark, before)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark plans with: that of the files for a scan, and a cautious guess after a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -135,3 +164,21 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once:
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def _lower_task_sizes(spark: SparkSession) -> dict[str, str | None]:
+    """Returns what the lowered settings were before, None standing for one that was not set."""
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    larger = [key for key in _TASK_SIZE_SETTINGS if as_bytes(spark.conf.get(key)) > SMALL_TASK_BYTES]
+    before = {key: spark.conf.get(key, None) for key in larger}
+    for key in larger:
+        spark.conf.set(key, str(SMALL_TASK_BYTES))
+    return before
+
+
+def _restore_settings(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -23,7 +23,7 @@ from goose_egg.functions.dates import month_number
 from goose_egg.operators.patches import IS_KEY, PART
 from goose_egg.operators.skew import HOT_ROWS, HotKeys
 from goose_egg.schemas import MONTH
-from goose_egg.session import shuffle_partitions
+from goose_egg.session import shuffle_partitions, small_tasks
 from goose_egg.sources import files
 
 # A fixed number of buckets for every new base. Without it, the number follows from the size of the base.
@@ -72,9 +72,11 @@ class Layout:
         if bucketed:
             writer = rows.write.partitionBy(*months).bucketBy(self.buckets, *self.bucket_by).sortBy(*self.order_by)
             writer.saveAsTable(_catalog_name(folder), "parquet", path=files.qualified(rows.sparkSession, folder))
+        elif self.order_by:
+            with small_tasks(rows.sparkSession):
+                rows.sortWithinPartitions(*months, *self.order_by).write.partitionBy(*months).parquet(folder)
         else:
-            ordered = rows.sortWithinPartitions(*months, *self.order_by) if self.order_by else rows
-            ordered.write.partitionBy(*months).parquet(folder)
+            rows.write.partitionBy(*months).parquet(folder)
         return subfolder, seen.get.get("rows", 0)
 
     def scan(self, spark: SparkSession, schema: StructType, folders: Sequence[str], *, is_base: bool) -> DataFrame:
