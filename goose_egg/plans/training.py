@@ -17,7 +17,7 @@ from goose_egg.ml.examples import Examples, condense, count_examples
 from goose_egg.operators import board, grading, records
 from goose_egg.operators.columns import require_columns
 from goose_egg.schemas import FEATURES
-from goose_egg.session import materialize, run_together
+from goose_egg.session import materialize, run_together, small_tasks
 from goose_egg.sources.tables import Table
 from goose_egg.sources.versions import VersionedFolder
 from goose_egg.sources.warehouse import Warehouse
@@ -61,7 +61,8 @@ def train_model(
 
     The model is saved and measured as by :func:`fit_on_split`. Without training rows, no row is returned.
     """
-    split = materialize(splits.split_train_test(require_columns(examples, features)))
+    with small_tasks(warehouse.spark):
+        split = materialize(splits.split_train_test(require_columns(examples, features)))
     classifier, _ = fit_on_split(warehouse, {name: learner}, split, features)[name]
     return classifier.score(split) if classifier else no_scores(split)
 

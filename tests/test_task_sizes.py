@@ -1,12 +1,16 @@
 """Steps that hold all rows of a task get more tasks for more rows, and leave the session's settings as they were."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from goose_egg import session
-from goose_egg.plans import history
+from goose_egg.ml.classifiers import fit_logistic
+from goose_egg.plans import history, training
+from goose_egg.schemas import FEATURES, GAME_KEY
 from goose_egg.sources.inputs import Inputs
 from tests.support import arrow_table, game, tuples
 
@@ -23,6 +27,16 @@ def games(spark, tmp_path, monkeypatch):
     return Inputs(spark, str(tmp_path)).read("boxscores")
 
 
+@pytest.fixture
+def examples(games, configure):
+    """Their shuffles are coalesced by the advisory size alone, as those of a large table are."""
+    coalescing = {"minPartitionSize": "1k", "parallelismFirst": "false"}
+    configure({f"spark.sql.adaptive.coalescePartitions.{name}": value for name, value in coalescing.items()})
+    configure({"spark.sql.shuffle.partitions": "16"})
+    features = (f"double(pmod(hash(game_id, '{name}'), 5)) AS {name}" for name in FEATURES)
+    return games.selectExpr("game_id", *GAME_KEY, *features, "int(game_id % 2) AS label")
+
+
 def test_a_history_is_sorted_in_small_tasks(warehouse, games):
     history.seed_history(warehouse, games)
     counts = [pq.read_metadata(path).num_rows for path in Path(warehouse.history.path).rglob("*.parquet")]
@@ -30,6 +44,12 @@ def test_a_history_is_sorted_in_small_tasks(warehouse, games):
     assert tuples(warehouse.history.read(), "game_id") == [(no,) for no in range(GAMES)]
 
 
+def test_examples_are_split_in_small_tasks(warehouse, examples):
+    scored = training.train_model(warehouse, "logistic", fit_logistic, examples)
+    counts = Counter(tuples(scored, F.spark_partition_id())).values()
+    assert max(counts) <= GAMES / 4 and sum(counts) == GAMES
+
+
 def test_task_sizes_are_never_raised_and_come_back_after_overlapping_blocks(spark, configure):
     configure({SPLITS: "1m"})
     first, second = session.small_tasks(spark), session.small_tasks(spark)
