@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from goose_egg.operators.columns import require_columns
 from goose_egg.operators.skew import repeat_rows
 from goose_egg.schemas import FEATURES
-from goose_egg.session import materialize
+from goose_egg.session import materialize, small_tasks
 
 # A fit launches hundreds of jobs, so its tasks grow along with their number: n tasks have n times this many rows each.
 _ROWS_PER_TASK_UNIT = 3_000
@@ -73,7 +73,8 @@ def count_examples(rows: DataFrame, features: Sequence[str] = FEATURES, by: Sequ
     """
     require_columns(rows, [*features, "label"])
     weight = F.sum("weight") if "weight" in rows.columns else F.count("*")
-    return materialize(rows.groupBy(*by, *features, "label").agg(weight.alias("weight")))
+    with small_tasks(rows.sparkSession):
+        return materialize(rows.groupBy(*by, *features, "label").agg(weight.alias("weight")))
 
 
 def condense(rows: DataFrame, features: Sequence[str] = FEATURES) -> Examples:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from goose_egg import session
 from goose_egg.ml.classifiers import fit_logistic
+from goose_egg.ml.examples import count_examples
+from goose_egg.ml.splits import split_train_test
 from goose_egg.plans import history, training
 from goose_egg.schemas import FEATURES, GAME_KEY
 from goose_egg.sources.inputs import Inputs
@@ -50,6 +52,12 @@ def test_examples_are_split_in_small_tasks(warehouse, examples):
     assert max(counts) <= GAMES / 4 and sum(counts) == GAMES
 
 
+def test_a_split_that_is_not_stored_is_counted_in_small_tasks(examples):
+    counted = count_examples(split_train_test(examples).withColumn("task", F.spark_partition_id()), by=["task"])
+    counts = [count for _, count in counted.groupBy("task").sum("weight").collect()]
+    assert max(counts) <= GAMES / 4 and sum(counts) == GAMES
+
+
 def test_task_sizes_are_never_raised_and_come_back_after_overlapping_blocks(spark, configure):
     configure({SPLITS: "1m"})
     first, second = session.small_tasks(spark), session.small_tasks(spark)
