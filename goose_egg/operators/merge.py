@@ -7,7 +7,7 @@ from goose_egg.operators.games import settle_first_inning
 from goose_egg.operators.key_filter import KeyFilter
 from goose_egg.operators.skew import join_lookup
 from goose_egg.schemas import GAME_COLUMNS, GAME_KEY
-from goose_egg.session import scratch_table
+from goose_egg.session import fits_broadcast, scratch_table
 
 # A checksum of all the rows that a game key got from one whole batch. It is null for rows that came otherwise.
 DIGEST = "_digest"
@@ -46,9 +46,13 @@ def newest_fetch(games: DataFrame) -> DataFrame:
 
 
 def best_offers(batch: DataFrame, rank: Column) -> DataFrame:
-    """For each game key of a batch, its highest ``rank`` (such as the fetch id) and the digest of those rows."""
-    offers = batch.groupBy(*GAME_KEY, rank.alias("_rank")).agg(F.sum(F.hash(*batch.columns)).alias(DIGEST))
-    return offers.groupBy(*GAME_KEY).agg(F.max("_rank").alias("_rank"), F.max_by(DIGEST, "_rank").alias(DIGEST))
+    """For each game key of a batch, its highest ``rank`` (such as the fetch id) and the digest of those rows.
+
+    ``_rows`` counts the key's rows of all ranks.
+    """
+    totals = [F.sum(F.hash(*batch.columns)).alias(DIGEST), F.count("*").alias("_rows")]
+    best = [F.max("_rank").alias("_rank"), F.max_by(DIGEST, "_rank").alias(DIGEST), F.sum("_rows").alias("_rows")]
+    return batch.groupBy(*GAME_KEY, rank.alias("_rank")).agg(*totals).groupBy(*GAME_KEY).agg(*best)
 
 
 def new_offers(offers: DataFrame, history: DataFrame, rank: Column) -> DataFrame:
@@ -66,6 +70,19 @@ def offered_rows(batch: DataFrame, offers: DataFrame, rank: Column) -> DataFrame
     return offered.select(*batch.columns, DIGEST)
 
 
+def best_rows(batch: DataFrame, offers: DataFrame, rank: Column) -> DataFrame:
+    """:func:`offered_rows` for all the :func:`best_offers` of a batch. A key's only row wins without being shuffled."""
+    if fits_broadcast(offers):
+        return offered_rows(batch, offers, rank)
+    shared = scratch_table(offers.where("_rows > 1"))
+    rows, own_digest = batch.dropna(subset=GAME_KEY), F.hash(*batch.columns).cast("long")
+    is_suspect = KeyFilter(shared.select(*GAME_KEY)).passes(rows)
+    joined = join_lookup(rows.where(is_suspect), shared, GAME_KEY)
+    won = joined.where(F.isnull("_rows") | rank.eqNullSafe(F.col("_rank")))
+    alone = rows.where(~is_suspect.eqNullSafe(True)).withColumn(DIGEST, own_digest)
+    return won.select(*batch.columns, F.coalesce(DIGEST, own_digest).alias(DIGEST)).unionByName(alone)
+
+
 def upsert_games(history: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge whole fetches into the history. Both sides are shaped by :func:`as_history`.
 

@@ -40,8 +40,9 @@ def merge_ranked(warehouse: Warehouse, batch: DataFrame, rank: Column, initial:
     """Let each game key's rows of the highest ``rank`` in ``batch`` replace stored rows that rank no higher."""
     history, offers = warehouse.history, scratch_table(merge.best_offers(batch, rank))
     if not history.exists():
-        kept = merge.untouched_history(_without_digest(batch.limit(0) if initial is None else initial), offers)
-        return history.replace(merge.offered_rows(batch, offers, rank).unionByName(kept, allowMissingColumns=True))
+        first_rows = _without_digest(batch.limit(0) if initial is None else initial)
+        kept = merge.untouched_history(first_rows, offers, distinct=True)
+        return history.replace(merge.best_rows(batch, offers, rank).unionByName(kept, allowMissingColumns=True))
     stored = history.read(offers.select(*GAME_KEY), bookkeeping=True)
     news = scratch_table(merge.new_offers(offers, stored.unionByName(batch.limit(0), allowMissingColumns=True), rank))
     if not news.isEmpty():

@@ -15,6 +15,7 @@ from goose_egg.operators.games import on_date, through_date
 from goose_egg.operators.key_filter import KeyFilter
 from goose_egg.plans import dashboard, history, refresh
 from goose_egg.schemas import GAME_KEY
+from goose_egg.session import scratch_table
 from goose_egg.sources.inputs import Inputs
 from goose_egg.sources.tables import Table
 from goose_egg.sources.warehouse import Warehouse
@@ -63,6 +64,17 @@ def test_merging_arrivals_shuffles_only_the_games_of_their_keys(spark, patched,
     assert_same_rows(merged, patched.history.read())
 
 
+def test_a_first_load_shuffles_whole_games_only_where_a_key_has_several(spark, patched, configure):
+    games, updates = frame(spark, "boxscores", SEASON), frame(spark, "boxscore_updates", UPDATES)
+    batch, rank = merge.as_history(games).unionByName(merge.as_history(updates)), F.col("fetch_id")
+    offers = scratch_table(merge.best_offers(batch, rank))
+    configure(NO_BROADCASTS)
+    best = merge.best_rows(batch, offers, rank)
+    assert plan_metric(best, "shuffleRecordsWritten") < 10 * len(UPDATES)
+    assert_same_rows(best, merge.offered_rows(batch, offers, rank))
+    assert_same_rows(best.drop(merge.DIGEST), patched.history.read())
+
+
 @pytest.mark.parametrize("words", [1, key_filter.MAX_WORDS], ids=["overfull", "roomy"])
 def test_a_key_filter_is_exact_however_full_it_is(spark, configure, monkeypatch, words):
     configure(NO_BROADCASTS)
