@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from goose_egg.operators.games import team_innings
 from goose_egg.operators.skew import HOT_ROWS, HotKeys, join_lookup
-from goose_egg.session import materialize
+from goose_egg.session import materialize, scratch_table
 
 PASSES = 10
 
@@ -22,11 +22,12 @@ def opponent_adjusted_rates(games: DataFrame, passes: int = PASSES, hot_rows: in
     """
     if passes < 1:
         raise ValueError("At least one pass is needed.")
-    meetings = materialize(
+    named = scratch_table(
         team_innings(games)
         .groupBy(F.col("team").alias("batting"), F.col("opponent").alias("pitching"))
         .agg(F.count("*").alias("innings"), (F.count_if(F.col("runs_for") == 0) * 100).alias("points"))
     )
+    teams, meetings = _number_teams(named, hot_rows)
     overall = meetings.agg(F.try_divide(F.sum("points"), F.sum("innings"))).first()[0] or 0.0
     meetings = meetings.withColumn("surplus", F.col("points") - F.col("innings") * overall)
     # A team bats and pitches against the same opponents, so one sample serves both roles.
@@ -41,9 +42,20 @@ def opponent_adjusted_rates(games: DataFrame, passes: int = PASSES, hot_rows: in
     pitching = _refit_effects(meetings, "pitching", batting, hot)
 
     rate = _snap_to_zero(F.col("effect") + overall)
-    at_bat = batting.select(F.col("batting").alias("team"), "games", rate.alias("adjusted_batting_rate"))
-    on_mound = pitching.select(F.col("pitching").alias("team"), rate.alias("adjusted_pitching_rate"))
-    return at_bat.join(on_mound, "team")
+    at_bat = batting.select(F.col("batting").alias("team_no"), "games", rate.alias("adjusted_batting_rate"))
+    on_mound = pitching.select(F.col("pitching").alias("team_no"), rate.alias("adjusted_pitching_rate"))
+    return teams.join(at_bat, "team_no").join(on_mound, "team_no").drop("team_no")
+
+
+def _number_teams(meetings: DataFrame, hot_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``team`` with a ``team_no``, and the meetings by those numbers. Names would be most of what a pass moves."""
+    names = meetings.select(F.col("batting").alias("team")).distinct()
+    teams = scratch_table(names.withColumn("team_no", F.monotonically_increasing_id()))
+    hot = HotKeys(meetings, ["batting"], hot_rows)
+    for role in ("batting", "pitching"):
+        numbered = join_lookup(meetings, teams.withColumnRenamed("team", role), [role], hot=hot)
+        meetings = numbered.drop(role).withColumnRenamed("team_no", role)
+    return teams, scratch_table(meetings)
 
 
 def _refit_effects(meetings: DataFrame, role: str, opponents: DataFrame, hot: HotKeys) -> DataFrame:

@@ -96,6 +96,14 @@ def test_a_club_that_meets_everyone_is_spread_without_adaptive_skew_handling(ske
     assert_same_rows(spread, adjustment.opponent_adjusted_rates(games, passes=2))
 
 
+def test_adjusting_passes_move_no_team_names(skewed):
+    games = skewed.where("game_id BETWEEN 1 AND 900")
+    renamed = games.withColumns({side: F.sha2(side, 512) for side in ("away_team", "home_team")})
+    plan = executed_plan(adjusted := adjustment.opponent_adjusted_rates(renamed, passes=2))
+    assert set(re.findall(r"struct<(?:[a-z]+:[a-z]+,)*(?:batting|pitching):([a-z]+)", plan)) == {"bigint"}
+    assert_same_rows(adjusted, adjustment.opponent_adjusted_rates(games, 2).withColumn("team", F.sha2("team", 512)))
+
+
 def test_no_task_sees_a_large_share_of_the_trend(skewed):
     trend = trends.win_trend(grading.game_outcomes(skewed))
     plan = executed_plan(trend)
