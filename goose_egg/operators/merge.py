@@ -75,7 +75,7 @@ def best_rows(batch: DataFrame, offers: DataFrame, rank: Column) -> DataFrame:
     if fits_broadcast(offers):
         return offered_rows(batch, offers, rank)
     shared = scratch_table(offers.where("_rows > 1"))
-    rows, own_digest = batch.dropna(subset=GAME_KEY), F.hash(*batch.columns).cast("long")
+    rows, own_digest = batch.dropna(subset=GAME_KEY), F.when(rank.isNotNull(), F.hash(*batch.columns).cast("long"))
     is_suspect = KeyFilter(shared.select(*GAME_KEY)).passes(rows)
     joined = join_lookup(rows.where(is_suspect), shared, GAME_KEY)
     won = joined.where(F.isnull("_rows") | rank.eqNullSafe(F.col("_rank")))
