@@ -16,7 +16,7 @@ from goose_egg.functions.innings import first_inning_runs, is_pending, scored_fl
 from goose_egg.operators.games import per_side
 from goose_egg.operators.predictions import with_probability
 from goose_egg.operators.rates import TALLY, with_rates
-from goose_egg.operators.skew import join_lookup
+from goose_egg.operators.skew import HotKeys, join_lookup
 from goose_egg.schemas import GAME_KEY
 from goose_egg.session import scratch_table
 
@@ -33,6 +33,9 @@ def key_states(history: DataFrame, updates: DataFrame) -> DataFrame:
     names = [*_SIDE_COUNTS, *OUTCOME]
     dated = updates.withColumn("since", F.to_date("fetched_at")).unionByName(history, allowMissingColumns=True)
     fetches = dated.groupBy(*GAME_KEY, "since", "fetch_id").agg(*map(Column.alias, _counts(), names))
+    if not HotKeys(updates, GAME_KEY).found:
+        # One shuffle then serves both the choice of each day's fetch and the windows.
+        fetches = fetches.repartition(*GAME_KEY)
     newest = F.max(F.struct("fetch_id", *names)).alias("newest")
     days = fetches.groupBy(*GAME_KEY, "since").agg(newest).select(*GAME_KEY, "since", "newest.*")
     by_day = Window.partitionBy(*GAME_KEY).orderBy("since")
@@ -76,7 +79,8 @@ def _daily_rates(states: DataFrame, tallies: DataFrame, due: DataFrame) -> DataF
     def moves(own: str, other: str) -> dict[str, Column]:
         return dict(zip(TALLY, map(F.col, ("added_games", f"added_{own}_scoreless", f"added_{other}_scoreless"))))
 
-    changes = per_side(states.where("since IS NOT NULL"), moves).selectExpr("team", "since AS run_date", *TALLY)
+    moved = states.where("since IS NOT NULL").where(" OR ".join(f"added_{name} != 0" for name in _SIDE_COUNTS))
+    changes = per_side(moved, moves).selectExpr("team", "since AS run_date", *TALLY)
     asked = due.select(F.explode(F.array("away_team", "home_team")).alias("team"), "run_date")
     entries = changes.unionByName(tallies.select("team", *TALLY), True).unionByName(asked, True)
     daily = entries.groupBy("team", "run_date").agg(*(F.sum(name).alias(name) for name in TALLY))

@@ -15,7 +15,7 @@ from goose_egg.operators.games import is_on_days
 from goose_egg.plans import upkeep
 from goose_egg.plans.history import extend_history, seed_history
 from goose_egg.schemas import GAME_KEY
-from goose_egg.session import run_together, scratch_table
+from goose_egg.session import run_together, scratch_table, small_tasks
 from goose_egg.sources.tables import MicroBatch, Table
 from goose_egg.sources.warehouse import LEDGER, Warehouse
 
@@ -50,9 +50,10 @@ def run_ledger(
     run_days = sorted(run_day for run_day, in arrivals.select(day).distinct().collect())
     if run_days:
         batch = MicroBatch(LEDGER, run_days[-1].toordinal())
-        if not table.has_taken(batch):
-            _publish(warehouse, arrivals, scorer, [run_day for run_day in run_days if run_day > published], batch)
-        extend_history(warehouse, arrivals, batch, initial, ledger_edition=str(history.current().number + 1))
+        with small_tasks(warehouse.spark):
+            if not table.has_taken(batch):
+                _publish(warehouse, arrivals, scorer, [run_day for run_day in run_days if run_day > published], batch)
+            extend_history(warehouse, arrivals, batch, initial, ledger_edition=str(history.current().number + 1))
         upkeep.compact_when_due(warehouse, [upkeep.follow_team_rates(warehouse), history, table])
     return table.read()
 

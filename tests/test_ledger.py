@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from goose_egg.ml.frozen import frozen_scorer
 from goose_egg.operators.board import rule_scorer
+from goose_egg.operators.ledger import key_states
 from goose_egg.plans import history, ledger
 from goose_egg.queries import forecasts_sql, ingestion_sql
 from goose_egg.sources.inputs import Inputs
-from tests.support import assert_same_rows, fetched, frame, game, run_sql, tuples
+from tests.support import assert_same_rows, executed_plan, fetched, frame, game, run_sql, tuples
 
 PLAYED = [game(1, "2025-04-01", "Owls", "Bears", "0", "0"), game(2, "2025-04-02", "Owls", "Bears", "1", "0")]
 COMING = game(3, "2025-04-12", "Owls", "Bears", "Pending", "Pending")
@@ -42,6 +43,13 @@ def test_later_fetches_revise_the_outcome_and_never_the_forecast(warehouse):
     assert tuples(run(warehouse, updates), *columns) == [(10, 66.67, 2, 1), (11, 33.33, 2, 1)]
 
 
+def test_the_states_of_keys_take_two_shuffles(spark):
+    updates = [on(9, 1, COMING), on(10, 2, COMING), on(10, 3, {**COMING, "away_1": "0", "home_1": "0"})]
+    states = key_states(frame(spark, "boxscores", [COMING]), frame(spark, "boxscore_updates", updates))
+    assert executed_plan(states).count("Exchange") == 2
+    assert tuples(states, F.day("since"), F.day("until"), "hits") == [(None, 9, 0), (9, 10, 0), (10, None, 1)]
+
+
 def test_single_days_catching_up_repeats_and_a_stop_give_one_ledger(spark, warehouse, sample_dir, monkeypatch):
     inputs = Inputs(spark, sample_dir)
     forest = frozen_scorer(inputs.read("model_leaves"), "forest")
