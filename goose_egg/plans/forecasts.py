@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from goose_egg.operators import grading, predictions, rates, revisions
 from goose_egg.schemas import TEAM_RATES
-from goose_egg.session import scratch_table
+from goose_egg.session import fits_broadcast, scratch_table
 from goose_egg.sources.tables import Table
 from goose_egg.sources.warehouse import Warehouse
 
@@ -31,7 +31,8 @@ def update_forecasts(warehouse: Warehouse, snapshot: DataFrame) -> None:
     for table, compute in steps:
         if changed is not None and _recipe_of(table) == _recipe_of(applied):
             _patch_rates(table, warehouse.history, changed, snapshot, recipe)
-        table.derive_from(warehouse.history, partial(compute, snapshot=snapshot), recipe)
+        forecast = partial(compute, snapshot=snapshot)
+        table.derive_from(warehouse.history, forecast, recipe, in_buckets=fits_broadcast(snapshot))
     if is_new:
         applied.replace(snapshot.select(*TEAM_RATES.names), recipe=recipe)
 

@@ -31,6 +31,8 @@ BUCKETS_SETTING = "spark.gooseEgg.buckets"
 # One task joins a whole bucket, so this many rows per bucket bound what it reads and holds.
 BUCKET_ROWS_SETTING = "spark.gooseEgg.bucketRows"
 BUCKET_ROWS = 500_000
+# The more buckets there are, the less often a file repeats a team name, so dictionaries and Snappy save little.
+_BUCKET_CODEC = "zstd"
 
 # Keeps a thread from reading a table that another has declared but not yet given its partitions.
 _DECLARING = threading.Lock()
@@ -77,6 +79,7 @@ class Layout:
         rows = rows.observe(seen, F.count_if(F.lit(True) if is_base else F.col(IS_KEY).isNull()).alias("rows"))
         if bucketed:
             writer = rows.write.partitionBy(*months).bucketBy(self.buckets, *self.bucket_by).sortBy(*self.order_by)
+            writer = writer.option("compression", _BUCKET_CODEC)
             writer.saveAsTable(_catalog_name(folder), "parquet", path=files.qualified(rows.sparkSession, folder))
         elif self.order_by:
             with small_tasks(rows.sparkSession):

@@ -1,9 +1,13 @@
 """Predictions and results reach their buckets in one shuffle, unless that would leave a hot matchup to one task."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from goose_egg.operators import grading
-from goose_egg.plans import refresh
+from goose_egg.plans import history, refresh
+from goose_egg.plans.forecasts import update_forecasts
 from goose_egg.session import scratch_table
 from tests.support import assert_same_rows, executed_plan, frame, game
 
@@ -44,3 +48,12 @@ def test_the_results_of_a_hot_matchup_can_be_written_by_many_tasks(spark, wareho
     plan = last_write()
     assert "REBALANCE" in plan and "REPARTITION_BY_NUM" not in plan
     assert warehouse.results.row_count() == 70_000
+
+
+def test_a_refresh_shuffles_its_results_once_and_compresses_them_tightly(warehouse, games, snapshot, last_write):
+    history.seed_history(warehouse, games)
+    update_forecasts(warehouse, snapshot)
+    assert [part.count("BroadcastHashJoin") for part in last_write().split("Exchange hashpartitioning")] == [2, 0]
+    stored = Path(warehouse.results.path).rglob("*.parquet")
+    assert {pq.read_metadata(path).row_group(0).column(1).compression for path in stored} == {"ZSTD"}
+    assert_same_rows(warehouse.results.read(), grading.grade_snapshot(warehouse.history.read(), snapshot))
