@@ -14,7 +14,7 @@ from goose_egg.operators import board, grading, merge, predictions, rates, recor
 from goose_egg.operators.key_filter import KeyFilter
 from goose_egg.plans import upkeep
 from goose_egg.plans.history import extend_history, seed_history
-from goose_egg.session import run_together, scratch_table
+from goose_egg.session import fits_broadcast, run_together, scratch_table
 from goose_egg.sources.tables import Changes, MicroBatch, Table
 from goose_egg.sources.warehouse import PICK_BOARD, Warehouse
 from goose_egg.streaming import landing
@@ -101,20 +101,23 @@ def daily_record_view(warehouse: Warehouse) -> Table:
 def predictions_view(snapshot: DataFrame) -> View:
     """Keep one prediction for each matchup in the history."""
     predict, recipe = partial(predictions.predict_snapshot, snapshot=snapshot), rates.fingerprint(snapshot)
-    return lambda warehouse: warehouse.predictions.derive_from(warehouse.history, predict, recipe)
+    is_small = fits_broadcast(snapshot)
+    return lambda warehouse: warehouse.predictions.derive_from(warehouse.history, predict, recipe, in_buckets=is_small)
 
 
 def results_view(snapshot: DataFrame) -> View:
     """Keep the results current: grades are added, revised and withdrawn as games change."""
     grade, recipe = partial(grading.grade_snapshot, snapshot=snapshot), rates.fingerprint(snapshot)
-    return lambda warehouse: warehouse.results.derive_from(warehouse.history, grade, recipe)
+    is_small = fits_broadcast(snapshot)
+    return lambda warehouse: warehouse.results.derive_from(warehouse.history, grade, recipe, in_buckets=is_small)
 
 
 def pick_board_view(snapshot: DataFrame, scorer: board.Scorer, model: str) -> View:
     """Keep the pick board current, with the ``fetch_id`` behind each row. Another ``model`` name redoes it."""
 
     def pick(games: DataFrame) -> DataFrame:
-        return board.pick_board(grading.outcome_board(games, snapshot, carry=["fetch_id"]), scorer)
+        outcomes = grading.outcome_board(games, snapshot, carry=["fetch_id"], pending_first=not fits_broadcast(games))
+        return board.pick_board(outcomes, scorer)
 
     recipe = f"{rates.fingerprint(snapshot)}:{model}"
     return lambda warehouse: warehouse.table(PICK_BOARD).derive_from(warehouse.history, pick, recipe)

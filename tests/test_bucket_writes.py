@@ -5,10 +5,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from goose_egg.operators import grading
+from goose_egg.operators import grading, predictions
 from goose_egg.plans import history, refresh
 from goose_egg.plans.forecasts import update_forecasts
 from goose_egg.session import scratch_table
+from goose_egg.streaming.history import predictions_view, results_view
 from tests.support import assert_same_rows, executed_plan, frame, game
 
 GAMES = [game(no, f"2025-0{4 + no % 2}-01", f"team {no % 30}", "Owls", str(no % 3)) for no in range(40)]
@@ -57,3 +58,11 @@ def test_a_refresh_shuffles_its_results_once_and_compresses_them_tightly(warehou
     stored = Path(warehouse.results.path).rglob("*.parquet")
     assert {pq.read_metadata(path).row_group(0).column(1).compression for path in stored} == {"ZSTD"}
     assert_same_rows(warehouse.results.read(), grading.grade_snapshot(warehouse.history.read(), snapshot))
+
+
+def test_a_streams_views_add_the_rates_after_their_only_shuffle(warehouse, games, snapshot, last_write):
+    history.seed_history(warehouse, games)
+    for view, compute in ((predictions_view, predictions.predict_snapshot), (results_view, grading.grade_snapshot)):
+        table = view(snapshot)(warehouse)
+        assert [part.count("BroadcastHashJoin") for part in last_write().split("Exchange hashpartitioning")] == [2, 0]
+        assert_same_rows(table.read(), compute(warehouse.history.read(), snapshot))

@@ -75,6 +75,18 @@ def test_a_first_load_shuffles_whole_games_only_where_a_key_has_several(spark, p
     assert_same_rows(best.drop(merge.DIGEST), patched.history.read())
 
 
+def test_finding_pending_matchups_first_spares_the_others_a_shuffle(spark):
+    keys = [(DAY, "Bears", "Owls"), (None, "Bears", "Owls"), (DAY, None, "Owls"), (DAY, "Bears", None)]
+    waiting = [game(9000, *key, "Pending") for key in keys * 2]
+    half_played = [game(9001, day, away, "Cats", cell) for day, away, _ in keys for cell in ("Pending", "0")]
+    games = frame(spark, "boxscores", SEASON + waiting + half_played)
+    outcomes = grading.game_outcomes(games, pending_first=True)
+    assert plan_metric(outcomes, "shuffleRecordsWritten") < 100
+    assert outcomes.where("result = 'Pending'").count() == len(keys)
+    assert_same_rows(outcomes, grading.game_outcomes(games))
+    assert grading.game_outcomes(games.where("game_id < 50"), pending_first=True).count() == 50
+
+
 @pytest.mark.parametrize("words", [1, key_filter.MAX_WORDS], ids=["overfull", "roomy"])
 def test_a_key_filter_is_exact_however_full_it_is(spark, configure, monkeypatch, words):
     configure(NO_BROADCASTS)
