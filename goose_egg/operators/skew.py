@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from goose_egg.session import fits_broadcast, shuffle_partitions
+from goose_egg.session import fits_broadcast, partitions_for, shuffle_partitions
 
 # A key with more rows than this is hot, and is not left to a single task.
 HOT_ROWS = 50_000
@@ -27,6 +27,7 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS):
         self._rows, self._keys, self._hot_rows = rows, keys, hot_rows
+        self._share = min(1.0, _SAMPLED_HOT_ROWS / hot_rows)
 
     @property
     def found(self) -> bool:
@@ -38,6 +39,11 @@ class HotKeys:
         """Whether all hot keys are listed."""
         return len(self._hashes) <= MAX_HOT_KEYS
 
+    @property
+    def row_count(self) -> int:
+        """About how many rows there are, hot or not; 0 if they are too few for any key to be hot."""
+        return round(self._sampled.get(None, 0) / self._share)
+
     def listed(self, keys: Sequence[str]) -> Column:
         """Whether the columns ``keys`` hold one of the :data:`MAX_HOT_KEYS` hottest values."""
         return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, self._hashes[:MAX_HOT_KEYS]))})")
@@ -50,12 +56,17 @@ class HotKeys:
         unlisted = 1 if self.complete else min(2 + partitions // MAX_HOT_KEYS, partitions)
         return F.when(self.listed(keys), partitions).otherwise(unlisted)
 
-    @cached_property
+    @property
     def _hashes(self) -> list[int]:
-        share = min(1.0, _SAMPLED_HOT_ROWS / self._hot_rows)
-        counts = self._rows.select(*self._keys).sample(share, seed=0).groupBy(F.xxhash64(*self._keys)).count()
-        hottest = counts.where(F.col("count") > self._hot_rows * share).orderBy(F.desc("count"))
-        return [row[0] for row in hottest.take(MAX_HOT_KEYS + 1)]
+        return [digest for digest in self._sampled if digest is not None]
+
+    @cached_property
+    def _sampled(self) -> dict[int | None, int]:
+        """The sampled rows by the hash of each hot key, hottest first, and under None those of all keys."""
+        sample = self._rows.select(*self._keys).sample(self._share, seed=0)
+        counts = sample.select(F.xxhash64(*self._keys).alias("digest")).rollup("digest").count()
+        hottest = counts.where(F.col("count") > self._hot_rows * self._share).orderBy(F.desc("count"))
+        return dict(hottest.take(MAX_HOT_KEYS + 2))
 
 
 def join_lookup(
@@ -67,7 +78,7 @@ def join_lookup(
     rows of hot keys are repeated, and each task sends its share of such a key to one of the copies.
     The salt is the task's partition number, which a retry reproduces whatever the order of its rows.
     Adaptive execution alone is not enough: it goes by compressed bytes, and copies of one row
-    compress to almost nothing.
+    compress to almost nothing. The more rows there are, the more tasks a salted join gets.
 
     ``hot`` may come from rows with the same keys that are cheaper to sample. The keys must have the
     same types on both sides, and ``how`` must not keep unmatched lookup rows.
@@ -76,7 +87,7 @@ def join_lookup(
     hot = hot or HotKeys(rows, keys)
     if fits_broadcast(lookup) or not hot.found:
         return rows.join(lookup, keys, how)
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions = partitions_for(rows.sparkSession, hot.row_count)
     pieces = hot.pieces(keys, partitions)
 
     def placed(side: DataFrame, salt: Column) -> DataFrame:

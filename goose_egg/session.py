@@ -1,6 +1,7 @@
 """The Spark session, its shared scratch space and a few helpers for running work on it."""
 
 import atexit
+import math
 import shutil
 import tempfile
 import threading
@@ -27,6 +28,10 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 SMALL_TASK_BYTES = 16 * 1024 * 1024
 _TASK_SIZE_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
+# Shuffles whose size is known get more partitions than the session's, rather than more rows in each than this.
+TASK_ROWS_SETTING = "spark.gooseEgg.taskRows"
+TASK_ROWS = 500_000
+
 # For each session, how many small_tasks blocks are open, and the settings that it had before the first.
 _small_task_blocks: dict[SparkSession, tuple[int, dict[str, str | None]]] = {}
 _RESIZING = threading.Lock()
@@ -159,6 +164,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, count: int) -> int:
+    """The :func:`shuffle_partitions`, or as many more as it takes for ``count`` rows to overfill no task."""
+    limit = max(int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))), 1)
+    return max(shuffle_partitions(spark), math.ceil(count / limit))
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 4) -> list[T]:
     """Submit independent steps side by side and return their results in the order given."""
     with ThreadPoolExecutor(at_once) as pool:
