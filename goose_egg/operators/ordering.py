@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from goose_egg.operators.skew import HOT_ROWS, HotKeys
-from goose_egg.session import materialize, shuffle_partitions
+from goose_egg.session import materialize, partitions_for, shuffle_partitions
 
 _SLICE = "_slice"
 _POSITION = "_position"
@@ -128,10 +128,18 @@ Calculation = Callable[[DataFrame, GroupWindow], DataFrame]
 
 
 def over_table(
-    rows: DataFrame, order_by: Sequence[Column | str], calculate: Calculation, max_rows: int = HOT_ROWS
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    calculate: Calculation,
+    max_rows: int = HOT_ROWS,
+    *,
+    expected_rows: int = 0,
 ) -> DataFrame:
-    """Run ``calculate`` along one order over all rows. Rows that tie each take a place of their own."""
-    return _SlicedWindow(_slice(rows, order_by), [], max_rows, few_groups=True).run(calculate)
+    """Run ``calculate`` along one order over all rows. Rows that tie each take a place of their own.
+
+    There is a slice per shuffle partition at most, unless that is too few for the ``expected_rows``.
+    """
+    return _SlicedWindow(_slice(rows, order_by, expected_rows), [], max_rows, few_groups=True).run(calculate)
 
 
 def over_groups(
@@ -174,16 +182,18 @@ def with_lookback(
 ) -> DataFrame:
     """Add running sums of ``amounts`` to numbered rows, then ``calculate`` over each and the ``lookback`` before it.
 
-    Both take one shuffle together. The table is cut into one run per partition, and each run borrows the
-    last rows of the one before.
+    Both take one shuffle together. The table is cut into one run per task, and each run borrows the
+    last rows of the one before. Runs are placed by number, since hashing would give some tasks several.
     """
-    width = max(-(-numbered.count() // shuffle_partitions(numbered.sparkSession)), lookback, 1)
-    own_run, last_run = (F.expr(f"({number} - 1 + {ahead}) div {width}") for ahead in (0, lookback))
+    count = numbered.count()
+    tasks = partitions_for(numbered.sparkSession, count)
+    width = max(-(-count // tasks), lookback, 1)
+    own_run, last_run = (F.expr(f"int(({number} - 1 + {ahead}) div {width})") for ahead in (0, lookback))
     totals = numbered.groupBy(last_run).sum(*amounts.values()).toDF("_run", *amounts)
     earlier = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumns({name: F.zeroifnull(F.sum(name).over(earlier)) for name in amounts})
     runs = numbered.withColumn("_run", F.explode(F.sequence(own_run, last_run)))
-    runs = runs.join(F.broadcast(offsets), "_run", "left")
+    runs = runs.repartitionById(tasks, "_run").join(F.broadcast(offsets), "_run", "left")
     in_run = Window.partitionBy("_run").orderBy(number)
     sums = {name: F.zeroifnull(name) + F.sum(amount).over(in_run) for name, amount in amounts.items()}
     calculated = calculate(runs.withColumns(sums), in_run.rowsBetween(-lookback, Window.currentRow))
@@ -215,13 +225,16 @@ def _with_place(top: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order_by)).alias("place"), "*")
 
 
-def _slice(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+def _slice(rows: DataFrame, order_by: Sequence[Column | str], expected_rows: int = 0) -> DataFrame:
     """Cut rows into consecutive ranges, and record each row's slice and position.
 
     The partition that a row came from breaks ties, so that copies of one row are cut up too. The
     cuts depend on a sample; the checkpoint makes every reader and every retry see the same ones.
     """
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order_by, "_origin")
+    needed = partitions_for(rows.sparkSession, expected_rows)
+    # Spark merges small slices only if it is not told their number.
+    slices = [needed] if needed > shuffle_partitions(rows.sparkSession) else []
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*slices, *order_by, "_origin")
     placed = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
     return materialize(ranged.drop("_origin").sortWithinPartitions(*order_by).withColumns(placed))
 

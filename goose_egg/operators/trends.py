@@ -14,10 +14,13 @@ from goose_egg.schemas import GAME_KEY, HISTORY_ORDER
 RECENT_GAMES = 7
 
 
-def win_trend(board: DataFrame, smoothing: int = RECENT_GAMES, target_pct: float = TARGET_WIN_PCT) -> DataFrame:
+def win_trend(
+    board: DataFrame, smoothing: int = RECENT_GAMES, target_pct: float = TARGET_WIN_PCT, *, expected_rows: int = 0
+) -> DataFrame:
     """The win percentage after each row of a board, and its mean over the last ``smoothing`` rows.
 
-    Rows follow the history's order, then ``game_id``, with hits before misses.
+    Rows follow the history's order, then ``game_id``, with hits before misses. Give ``expected_rows`` if they
+    are cheap to count, and a large board is sorted in more tasks.
     """
 
     def smooth(counted: DataFrame, recent: WindowSpec) -> DataFrame:
@@ -25,7 +28,8 @@ def win_trend(board: DataFrame, smoothing: int = RECENT_GAMES, target_pct: float
         return rated.withColumn("smoothed_win_pct", F.avg("running_win_pct").over(recent))
 
     games = board.select("game_id", *GAME_KEY, "result", (F.col("result") == HIT).cast("int").alias("won"))
-    numbered = over_table(games, [*HISTORY_ORDER, "game_id", F.desc("won")], numbering("running_games"))
+    order = [*HISTORY_ORDER, "game_id", F.desc("won")]
+    numbered = over_table(games, order, numbering("running_games"), expected_rows=expected_rows)
     return with_lookback(numbered, "running_games", smoothing - 1, smooth, running_wins="won").select(
         "running_games",
         "game_id",

@@ -58,7 +58,7 @@ class Dashboard:
         The overview has the sections of :func:`~goose_egg.operators.records.record_as_of` and a "trend"
         section with one line per game. The other tables are the ``slate``, ``best_bets`` and ``status``.
         """
-        trend = _per_scope(self._so_far, trends.win_trend).selectExpr(
+        trend = _per_scope(self._so_far, self._win_trend).selectExpr(
             "scope",
             "'trend' AS section",
             "running_games AS line_no",
@@ -104,7 +104,7 @@ class Dashboard:
 
     def trend(self) -> DataFrame:
         """The running and smoothed win percentage through the day, latest game first."""
-        return trends.win_trend(self._narrow(self._so_far)).orderBy(F.desc("running_games"))
+        return self._win_trend(self._narrow(self._so_far)).orderBy(F.desc("running_games"))
 
     def status(self) -> DataFrame:
         """Whether the win percentage through the day is on track."""
@@ -122,6 +122,10 @@ class Dashboard:
     def _so_far(self) -> DataFrame:
         return self._pick_board(through_date)
 
+    @cached_property
+    def _win_trend(self) -> Callable[[DataFrame], DataFrame]:
+        return partial(trends.win_trend, expected_rows=self._so_far.count())
+
     @property
     def _as_one_day(self) -> DataFrame:
         """All rows so far under the chosen day, which need not have games of its own."""

@@ -1,9 +1,13 @@
 """With few shuffle partitions and nothing small enough to broadcast, more games make more tasks and not larger ones."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
-from goose_egg.operators import predictions
+from goose_egg.operators import board, ordering, predictions
+from goose_egg.plans import refresh
+from goose_egg.plans.dashboard import Dashboard
 from tests.support import frame, tuples
 
 GAMES, TASK_ROWS = 160_000, 20_000
@@ -37,3 +41,16 @@ def test_a_salted_join_gets_more_tasks_for_more_games(spark, snapshot):
     rated = predictions.with_forecast(season(spark, GAMES), snapshot)
     assert most_rows_in_a_task(rated) <= TASK_ROWS
     assert tuples(rated.groupBy("probability").count()) == [(25, GAMES / 2), (40, GAMES / 2)]
+
+
+def test_the_dashboards_trend_is_sorted_and_summed_in_more_tasks(spark, warehouse, snapshot, configure, monkeypatch):
+    refresh.store_predictions(warehouse, games := season(spark, 1600), snapshot)
+    refresh.store_results(warehouse, games)
+    configure({"spark.gooseEgg.taskRows": "200"})
+    sliced, store = [], ordering.materialize
+    monkeypatch.setattr(ordering, "materialize", lambda rows: sliced.append(store(rows)) or sliced[-1])
+    trend = Dashboard(warehouse, board.rule_scorer(F.lit(True)), date(2025, 5, 1)).publish().where("section = 'trend'")
+    assert most_rows_in_a_task(sliced[0]) <= 400
+    assert max(tuples(trend.withColumn("file", F.input_file_name()).groupBy("file").count(), "count")) == (200,)
+    hits = [day % 2 == 0 for day in range(20) for _ in range(80)]
+    assert tuples(trend, "line_no", "wins") == [(no, sum(hits[:no])) for no in range(1, 1601)]
