@@ -37,6 +37,15 @@ def most_rows_in_a_task(rows):
     return max(tuples(rows.withColumn("task", F.spark_partition_id()).groupBy("task").count(), "count"))[0]
 
 
+@pytest.fixture
+def matchups(configure, monkeypatch):
+    """Each search for distinct matchups, with buckets of at most 250 rows."""
+    configure({"spark.gooseEgg.bucketRows": "250"})
+    found, search = [], predictions.distinct_matchups
+    monkeypatch.setattr(predictions, "distinct_matchups", lambda games: found.append(search(games)) or found[-1])
+    return found
+
+
 def test_a_salted_join_gets_more_tasks_for_more_games(spark, snapshot):
     rated = predictions.with_forecast(season(spark, GAMES), snapshot)
     assert most_rows_in_a_task(rated) <= TASK_ROWS
@@ -54,3 +63,9 @@ def test_the_dashboards_trend_is_sorted_and_summed_in_more_tasks(spark, warehous
     assert max(tuples(trend.withColumn("file", F.input_file_name()).groupBy("file").count(), "count")) == (200,)
     hits = [day % 2 == 0 for day in range(20) for _ in range(80)]
     assert tuples(trend, "line_no", "wins") == [(no, sum(hits[:no])) for no in range(1, 1601)]
+
+
+def test_matchups_are_found_bucket_by_bucket_however_large_the_rates(spark, warehouse, snapshot, matchups):
+    stored = refresh.store_predictions(warehouse, season(spark, 800).union(season(spark, 800)), snapshot)
+    assert most_rows_in_a_task(matchups[0]) <= 250
+    assert tuples(stored.groupBy("probability").count()) == [(25, 400), (40, 400)]
