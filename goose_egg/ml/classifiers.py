@@ -76,7 +76,7 @@ class Classifier:
             return self.score_each(rows)
         distinct = rows.select(*features).distinct().repartition(rows.sparkSession.sparkContext.defaultParallelism)
         scores = scratch_table(self.score_each(distinct))
-        return join_lookup(rows, scores, features).select(*rows.columns, "score", "prediction")
+        return join_lookup(rows, scores, features, resize=True).select(*rows.columns, "score", "prediction")
 
     def score_each(self, rows: DataFrame) -> DataFrame:
         """:meth:`score` without a shuffle, for rows that seldom share their features."""

@@ -37,7 +37,8 @@ def with_votes(rows: DataFrame, leaves: DataFrame) -> DataFrame:
     keyed = rows.withColumns(keys)
     points = scratch_table(keyed.select(*keys).distinct().toDF(*FEATURES))
     votes = holding_leaves(points, leaves).groupBy(*FEATURES).agg(F.sum("vote")).toDF(*keys, "votes")
-    return join_lookup(keyed, scratch_table(votes), list(keys)).select(*rows.columns, "votes").fillna(0, "votes")
+    voted = join_lookup(keyed, scratch_table(votes), list(keys), resize=True)
+    return voted.select(*rows.columns, "votes").fillna(0, "votes")
 
 
 def holding_leaves(points: DataFrame, leaves: DataFrame) -> DataFrame:

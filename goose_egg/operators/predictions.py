@@ -45,7 +45,7 @@ def attach_rates(
     joined, hot = rows, HotKeys(teams, ["team"])
     for side in SIDES:
         names = {"team": f"{side}_team"} | {f"{role}_rate": f"{side}_{role}_rate" for of, role in roles if of == side}
-        joined = join_lookup(joined, project(rates, list(names), names), [f"{side}_team"], hot=hot)
+        joined = join_lookup(joined, project(rates, list(names), names), [f"{side}_team"], hot=hot, resize=True)
     return joined.select(*rows.columns, *_rate_columns(roles))
 
 

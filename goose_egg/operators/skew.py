@@ -70,7 +70,13 @@ class HotKeys:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", hot: HotKeys | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot: HotKeys | None = None,
+    *,
+    resize: bool = False,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` for a ``lookup`` with one row per key, however skewed ``rows`` are.
 
@@ -78,17 +84,20 @@ def join_lookup(
     rows of hot keys are repeated, and each task sends its share of such a key to one of the copies.
     The salt is the task's partition number, which a retry reproduces whatever the order of its rows.
     Adaptive execution alone is not enough: it goes by compressed bytes, and copies of one row
-    compress to almost nothing. The more rows there are, the more tasks a salted join gets.
+    compress to almost nothing. The more rows there are, the more tasks a salted join gets. With ``resize``
+    so does one without a hot key, which suits rows that are not yet partitioned by the keys.
 
     ``hot`` may come from rows with the same keys that are cheaper to sample. The keys must have the
     same types on both sides, and ``how`` must not keep unmatched lookup rows.
     """
     keys = list(keys)
     hot = hot or HotKeys(rows, keys)
-    if fits_broadcast(lookup) or not hot.found:
+    if fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
     partitions = partitions_for(rows.sparkSession, hot.row_count)
-    pieces = hot.pieces(keys, partitions)
+    if not (hot.found or resize and partitions > shuffle_partitions(rows.sparkSession)):
+        return rows.join(lookup, keys, how)
+    pieces = hot.pieces(keys, partitions) if hot.found else F.lit(1)
 
     def placed(side: DataFrame, salt: Column) -> DataFrame:
         """The pieces of a key go to consecutive partitions. Hashing the salt would let some of them collide."""

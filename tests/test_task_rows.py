@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from goose_egg.operators import board, ordering, predictions
+from goose_egg.operators.skew import join_lookup
 from goose_egg.plans import refresh
 from goose_egg.plans.dashboard import Dashboard
 from tests.support import frame, tuples
@@ -69,3 +70,15 @@ def test_matchups_are_found_bucket_by_bucket_however_large_the_rates(spark, ware
     stored = refresh.store_predictions(warehouse, season(spark, 800).union(season(spark, 800)), snapshot)
     assert most_rows_in_a_task(matchups[0]) <= 250
     assert tuples(stored.groupBy("probability").count()) == [(25, 400), (40, 400)]
+
+
+def test_rates_are_joined_in_more_tasks_also_if_no_team_is_hot(spark, snapshot):
+    rated = predictions.with_forecast(season(spark, GAMES, owls_host_every=1000), snapshot)
+    assert most_rows_in_a_task(rated) <= TASK_ROWS
+    assert tuples(rated.groupBy("probability").count()) == [(25, GAMES - 160), (40, 160)]
+
+
+def test_a_join_by_features_gets_more_tasks_although_spark_normalizes_its_keys(spark):
+    rows = spark.range(GAMES).selectExpr("if(id = 0, -0D, double(id % 8000)) AS rate")
+    scored = join_lookup(rows, spark.range(8000).selectExpr("double(id) AS rate"), ["rate"], "inner", resize=True)
+    assert most_rows_in_a_task(scored) <= 1.5 * TASK_ROWS and scored.count() == GAMES
