@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from goose_egg.operators.key_filter import KeyFilter
 from goose_egg.operators.patches import IS_KEY, as_patch, newest_rows, patched_keys
+from goose_egg.session import small_tasks
 from goose_egg.sources.layouts import Layout
 from goose_egg.sources.versions import Version, VersionedFolder
 
@@ -77,7 +78,9 @@ class Table(VersionedFolder):
         previous, dealt = self.current(), self._layout.for_base(source, count).like_base(source, count)
         rows = compute(dealt if in_buckets else source)
         described = _describe(previous, rows, None, None) | details
-        self._write(previous, 0, rows, expected_rows=count, even=dealt is not source, **described)
+        # A task that shuffles into more than 200 partitions holds all the rows that it has scanned.
+        with small_tasks(self.spark):
+            self._write(previous, 0, rows, expected_rows=count, even=dealt is not source, **described)
         return self.read()
 
     def create_like(self, rows: DataFrame) -> None:

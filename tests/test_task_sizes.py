@@ -46,6 +46,12 @@ def test_a_history_is_sorted_in_small_tasks(warehouse, games):
     assert tuples(warehouse.history.read(), "game_id") == [(no,) for no in range(GAMES)]
 
 
+def test_games_are_dealt_into_buckets_by_small_tasks(warehouse, games):
+    stored = warehouse.results.replace_from(games, GAMES, lambda rows: rows.withColumn("task", F.spark_partition_id()))
+    counts = Counter(tuples(stored, "task")).values()
+    assert max(counts) <= GAMES / 4 and sum(counts) == GAMES
+
+
 def test_examples_are_split_in_small_tasks(warehouse, examples):
     scored = training.train_model(warehouse, "logistic", fit_logistic, examples)
     counts = Counter(tuples(scored, F.spark_partition_id())).values()
