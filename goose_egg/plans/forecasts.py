@@ -32,7 +32,9 @@ def update_forecasts(warehouse: Warehouse, snapshot: DataFrame) -> None:
         if changed is not None and _recipe_of(table) == _recipe_of(applied):
             _patch_rates(table, warehouse.history, changed, snapshot, recipe)
         forecast = partial(compute, snapshot=snapshot)
-        table.derive_from(warehouse.history, forecast, recipe, in_buckets=fits_broadcast(snapshot))
+        # Finding the distinct matchups takes a shuffle by game key anyway.
+        in_buckets = table is warehouse.predictions or fits_broadcast(snapshot)
+        table.derive_from(warehouse.history, forecast, recipe, in_buckets=in_buckets)
     if is_new:
         applied.replace(snapshot.select(*TEAM_RATES.names), recipe=recipe)
 

@@ -14,7 +14,7 @@ from goose_egg.operators import ingest, merge, quality
 from goose_egg.operators.key_filter import KeyFilter
 from goose_egg.operators.skew import join_lookup
 from goose_egg.schemas import GAME_KEY
-from goose_egg.session import materialize, run_together, scratch_table
+from goose_egg.session import materialize, run_together, scratch_table, small_tasks
 from goose_egg.sources.tables import MicroBatch
 from goose_egg.sources.warehouse import Warehouse
 
@@ -38,7 +38,8 @@ def upsert_history(warehouse: Warehouse, fetched: DataFrame, initial: DataFrame
 
 def merge_ranked(warehouse: Warehouse, batch: DataFrame, rank: Column, initial: DataFrame | None = None) -> DataFrame:
     """Let each game key's rows of the highest ``rank`` in ``batch`` replace stored rows that rank no higher."""
-    history, offers = warehouse.history, scratch_table(merge.best_offers(batch, rank))
+    with small_tasks(warehouse.spark):
+        history, offers = warehouse.history, scratch_table(merge.best_offers(batch, rank))
     if not history.exists():
         first_rows = _without_digest(batch.limit(0) if initial is None else initial)
         kept = merge.untouched_history(first_rows, offers, distinct=True)

@@ -101,8 +101,7 @@ def daily_record_view(warehouse: Warehouse) -> Table:
 def predictions_view(snapshot: DataFrame) -> View:
     """Keep one prediction for each matchup in the history."""
     predict, recipe = partial(predictions.predict_snapshot, snapshot=snapshot), rates.fingerprint(snapshot)
-    is_small = fits_broadcast(snapshot)
-    return lambda warehouse: warehouse.predictions.derive_from(warehouse.history, predict, recipe, in_buckets=is_small)
+    return lambda warehouse: warehouse.predictions.derive_from(warehouse.history, predict, recipe, in_buckets=True)
 
 
 def results_view(snapshot: DataFrame) -> View:

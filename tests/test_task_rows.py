@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from goose_egg.operators import board, ordering, predictions
 from goose_egg.operators.skew import join_lookup
-from goose_egg.plans import refresh
+from goose_egg.plans import forecasts, history, refresh
 from goose_egg.plans.dashboard import Dashboard
 from tests.support import frame, tuples
 
@@ -82,3 +82,10 @@ def test_a_join_by_features_gets_more_tasks_although_spark_normalizes_its_keys(s
     rows = spark.range(GAMES).selectExpr("if(id = 0, -0D, double(id % 8000)) AS rate")
     scored = join_lookup(rows, spark.range(8000).selectExpr("double(id) AS rate"), ["rate"], "inner", resize=True)
     assert most_rows_in_a_task(scored) <= 1.5 * TASK_ROWS and scored.count() == GAMES
+
+
+def test_a_refresh_finds_its_matchups_bucket_by_bucket(spark, warehouse, snapshot, matchups):
+    history.seed_history(warehouse, season(spark, 1600))
+    forecasts.update_forecasts(warehouse, snapshot)
+    assert most_rows_in_a_task(matchups[0]) <= 250
+    assert tuples(warehouse.predictions.read().groupBy("probability").count()) == [(25, 800), (40, 800)]
