@@ -44,11 +44,11 @@ def revise_forecasts(warehouse: Warehouse, snapshot: DataFrame, *, fill_missing:
 
     With ``fill_missing``, a rate that it lacks comes from the team's completed games in place of the default.
     """
-    before = warehouse.predictions.read()
+    before, version = warehouse.predictions.read(), warehouse.predictions.current()
     if fill_missing:
         snapshot = scratch_table(rates.fill_missing_rates(snapshot, warehouse.history.read()))
     update_forecasts(warehouse, snapshot)
-    return revisions.compare_predictions(before, warehouse.predictions.read())
+    return revisions.compare_predictions(before, warehouse.predictions.read_since(version))
 
 
 def _patch_rates(table: Table, history: Table, changed: DataFrame, snapshot: DataFrame, recipe: str) -> None:

@@ -47,6 +47,12 @@ class Table(VersionedFolder):
         version = self._published()
         return self._resolve(version, list(version.parts), keys, days, bookkeeping)
 
+    def read_since(self, earlier: Version) -> DataFrame:
+        """The rows that may differ from an ``earlier`` version's: those of later patches, or after a rewrite all."""
+        version, seen = self._published(), list(earlier.parts.items())
+        is_patched = seen and list(version.parts.items())[: len(seen)] == seen
+        return Changes(self, version, len(seen) if is_patched else 0).after()
+
     def row_count(self) -> int:
         """The rows counted while the base was written, corrected by those of the patched keys alone."""
         version = self._published()

@@ -6,8 +6,8 @@ import pytest
 
 from goose_egg.operators import grading, predictions, rates, revisions
 from goose_egg.plans import history, refresh
-from goose_egg.plans.forecasts import update_forecasts
-from tests.support import assert_same_rows, fetched, frame, game, plan_metric, tuples
+from goose_egg.plans.forecasts import revise_forecasts, update_forecasts
+from tests.support import assert_same_rows, executed_plan, fetched, frame, game, plan_metric, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # The Owls host a third of the games. Some are pending, and the first sixty are doubleheaders.
@@ -68,6 +68,20 @@ def test_changed_rates_write_only_the_rows_that_use_them(spark, stored, configur
     assert_current(stored, new)
 
 
+@pytest.mark.parametrize(
+    ("changes", "base_scans"),
+    [({"t1": (61.0, 71.0)}, 1), ({"Owls": (99.0, 99.0)}, 2), ({}, 0)],
+    ids=["patched", "rebuilt", "unchanged"],
+)
+def test_a_revision_compares_only_the_predictions_that_it_wrote(spark, stored, configure, changes, base_scans):
+    configure(NO_BROADCASTS)
+    before = stored.predictions.read()
+    moved = revise_forecasts(stored, snapshot(spark, **changes))
+    assert executed_plan(moved).count("FileScan parquet spark_catalog") == base_scans
+    assert moved.isEmpty() == (not changes)
+    assert_same_rows(moved, revisions.compare_predictions(before, stored.predictions.read()))
+
+
 def test_a_rate_that_no_game_uses_writes_no_row_and_that_of_a_hot_team_rebuilds(spark, stored):
     before, unused, hot = bases(stored), snapshot(spark, Owls=(99.0, None)), snapshot(spark, Owls=(99.0, 99.0))
     for _ in range(2):
