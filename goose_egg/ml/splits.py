@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from goose_egg.operators.skew import repeat_rows
+from goose_egg.operators.skew import HotKeys, repeat_rows
 from goose_egg.schemas import GAME_KEY
 
 SEED = 42
@@ -12,10 +12,16 @@ TEST_SHARE = 0.2
 _DRAW_STEPS = 2**53
 
 
-def split_train_test(examples: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Add ``subset``: "test" for about ``test_share`` of the rows and "train" for the others."""
+def split_train_test(
+    examples: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, *, games: DataFrame | None = None
+) -> DataFrame:
+    """Add ``subset``: "test" for about ``test_share`` of the rows and "train" for the others.
+
+    Name the stored ``games`` that the examples come from, and unless a matchup is hot there, the same split
+    takes one shuffle and one sort in place of two each.
+    """
     subset = F.when(F.col("_draw") < test_share, "test").otherwise("train")
-    return _with_draw(examples, seed).select(*examples.columns, subset.alias("subset"))
+    return _with_draw(examples, seed, games).select(*examples.columns, subset.alias("subset"))
 
 
 def assign_folds(examples: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
@@ -29,7 +35,7 @@ def in_test() -> Column:
     return F.col("subset") == "test"
 
 
-def _with_draw(examples: DataFrame, seed: int) -> DataFrame:
+def _with_draw(examples: DataFrame, seed: int, games: DataFrame | None = None) -> DataFrame:
     """Add ``_draw``, uniform from 0 to 1: a hash of the seed, of which game a row is, and of its number in that game.
 
     The rows of a game draw separately, or one much-repeated row would tip the split. Labels have no say in
@@ -40,9 +46,13 @@ def _with_draw(examples: DataFrame, seed: int) -> DataFrame:
     identity = [name for name in ("game_id", *GAME_KEY) if name in columns]
     if not identity:
         raise ValueError("Examples need a game id or a game key to be split by.")
-    versions = examples.groupBy(*columns).agg(F.count("*").alias("_copies"))
     in_game = Window.partitionBy(*identity).orderBy(*sorted(columns, key=lambda name: (name == "label", name)))
-    numbered = versions.withColumn("_before", F.sum("_copies").over(in_game) - F.col("_copies"))
-    number = F.col("_before") + F.col("_copy_no")
-    draw = F.pmod(F.xxhash64(F.lit(seed), *identity, number), _DRAW_STEPS) / _DRAW_STEPS
-    return repeat_rows(numbered, "_copies", "_copy_no").withColumn("_draw", draw)
+    if games is None or HotKeys(games, GAME_KEY).found:
+        # Copies of a row pass the window as one count, so no task gets them all.
+        versions = examples.groupBy(*columns).agg(F.count("*").alias("_copies"))
+        counted = versions.withColumn("_before", F.sum("_copies").over(in_game) - F.col("_copies"))
+        numbered = repeat_rows(counted, "_copies", "_copy_no").withColumn("_number", F.expr("_before + _copy_no"))
+    else:
+        numbered = examples.withColumn("_number", F.row_number().over(in_game).cast("long"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *identity, "_number"), _DRAW_STEPS) / _DRAW_STEPS
+    return numbered.withColumn("_draw", draw)

@@ -97,7 +97,8 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrained_pick_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pick board from a forest that is fitted, saved and then loaded again."""
-    forest = _saved_and_loaded("forest", fit_forest, _examples(spark, data_dir))
+    games = Inputs(spark, data_dir).read("boxscores")
+    forest = _saved_and_loaded("forest", fit_forest, _examples(spark, data_dir), games)
     return board.pick_board(materialize(outcome_board(spark, data_dir)), forest).select(
         *grading.BOARD_COLUMNS, "score", "tier", "tier_label", "prediction", "model_pick", "confidence", "model_correct"
     )
@@ -147,7 +148,9 @@ def _train(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return training.train_model(Warehouse.scratch(spark), name, training.LEARNERS[name], examples)
 
 
-def _saved_and_loaded(name: str, learner: training.Learner, examples: DataFrame) -> board.Scorer:
+def _saved_and_loaded(
+    name: str, learner: training.Learner, examples: DataFrame, games: DataFrame | None = None
+) -> board.Scorer:
     warehouse = Warehouse.scratch(examples.sparkSession)
-    training.fit_on_split(warehouse, {name: learner}, splits.split_train_test(examples))
+    training.fit_on_split(warehouse, {name: learner}, splits.split_train_test(examples, games=games))
     return training.saved_scorer(warehouse, name)

@@ -5,11 +5,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from goose_egg.ml import splits
 from goose_egg.operators import board, ordering, predictions
 from goose_egg.operators.skew import join_lookup
 from goose_egg.plans import forecasts, history, refresh
 from goose_egg.plans.dashboard import Dashboard
-from tests.support import frame, tuples
+from tests.support import frame, plan_metric, tuples
 
 GAMES, TASK_ROWS = 160_000, 20_000
 
@@ -89,3 +90,17 @@ def test_a_refresh_finds_its_matchups_bucket_by_bucket(spark, warehouse, snapsho
     forecasts.update_forecasts(warehouse, snapshot)
     assert most_rows_in_a_task(matchups[0]) <= 250
     assert tuples(warehouse.predictions.read().groupBy("probability").count()) == [(25, 800), (40, 800)]
+
+
+def test_a_split_of_known_games_shuffles_them_once_and_holds_out_the_same_rows(spark):
+    games = season(spark, 4000).union(season(spark, 200)).union(season(spark, 100).withColumn("away_1", F.lit("7")))
+    split = splits.split_train_test(games, games=games)
+    assert plan_metric(split, "shuffleRecordsWritten") == 4300
+    assert tuples(split) == tuples(splits.split_train_test(games))
+
+
+def test_a_split_of_known_games_does_not_shuffle_the_copies_of_a_hot_one(spark):
+    games = season(spark, 1).selectExpr("*", f"explode(sequence(1, {GAMES})) AS copy").drop("copy")
+    split = splits.split_train_test(games, games=games).groupBy("subset").count()
+    assert plan_metric(split, "shuffleRecordsWritten") < 100
+    assert sum(count for _, count in tuples(split)) == GAMES
