consolidate_history: take hot keys from the merge's own counts

Symptom: A first merge scanned every source four times, and stored a summary row for each game key only to read them all back and keep the few keys with several rows.
Evidence: On the large input, one scan of 3,600,753 rows only sampled for hot keys, whose exact counts the summary already held; 2,854,394 summary rows were written and read again to keep 329,176.
Fix: Hot keys now come from those counts, and a history built from nothing stores only the keys with several rows. If these fit a broadcast, the winners are picked in a single scan.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3391 -> 2450 s, shuffle 5.80 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 2.62 GB, longest task 39 -> 43 s, peak JVM execution memory of a task 252 -> 168 MB; at 6 GB of input CPU 12379 -> 10765 s, shuffle 35.12 -> 16.59 GB, spill 0.00 -> 0.00 GB, read 28.44 -> 19.83 GB, longest task 101 -> 76 s, peak JVM execution memory of a task 470 -> 503 MB; with hot keys, at 1 GB of input CPU 3398 -> 3430 s, shuffle 5.48 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 2.57 GB, longest task 44 -> 59 s, peak JVM execution memory of a task 252 -> 168 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from goose_egg.operators.games import settle_first_inning
 from goose_egg.operators.key_filter import KeyFilter
-from goose_egg.operators.skew import join_lookup
+from goose_egg.operators.skew import CountedKeys, join_lookup
 from goose_egg.schemas import GAME_COLUMNS, GAME_KEY
 from goose_egg.session import fits_broadcast, scratch_table
 
@@ -64,23 +64,35 @@ def new_offers(offers: DataFrame, history: DataFrame, rank: Column) -> DataFrame
     return offers.join(held, GAME_KEY, "left").where(changes).select(*offers.columns)
 
 
-def offered_rows(batch: DataFrame, offers: DataFrame, rank: Column) -> DataFrame:
-    """The rows of a batch that make up ``offers``, with their digest."""
-    offered = join_lookup(batch, offers, GAME_KEY, "inner").where(rank.eqNullSafe(F.col("_rank")))
-    return offered.select(*batch.columns, DIGEST)
+def shared_offers(offers: DataFrame) -> DataFrame:
+    """The offers of keys with several rows, which are the only ones that have rows to choose from or add up."""
+    return offers.where("_rows > 1")
 
 
-def best_rows(batch: DataFrame, offers: DataFrame, rank: Column) -> DataFrame:
-    """:func:`offered_rows` for all the :func:`best_offers` of a batch. A key's only row wins without being shuffled."""
+def offered_rows(batch: DataFrame, offers: DataFrame, rank: Column, *, complete: bool = False) -> DataFrame:
+    """The rows of a batch that make up ``offers``, with their digest.
+
+    ``complete`` offers include all the :func:`shared_offers`. A row without an offer is then its key's only one
+    and is kept, and the offers' counts tell the hot keys.
+    """
+    how, hot = ("left", CountedKeys(offers, GAME_KEY, "_rows")) if complete else ("inner", None)
+    offered = join_lookup(batch, offers, GAME_KEY, how, hot).where(F.isnull("_rows") | rank.eqNullSafe(F.col("_rank")))
+    return offered.select(*batch.columns, F.coalesce(DIGEST, _own_digest(batch, rank)).alias(DIGEST))
+
+
+def best_rows(batch: DataFrame, offers: DataFrame, rank: Column, *, shared: bool = False) -> DataFrame:
+    """:func:`offered_rows` for all the :func:`best_offers` of a batch. A key's only row wins without being shuffled.
+
+    The :func:`shared_offers` are enough. If only those are given, saying so with ``shared`` spares storing them again.
+    """
+    rows = batch.dropna(subset=GAME_KEY)
+    if not (shared or fits_broadcast(offers)):
+        offers = scratch_table(shared_offers(offers))
     if fits_broadcast(offers):
-        return offered_rows(batch, offers, rank)
-    shared = scratch_table(offers.where("_rows > 1"))
-    rows, own_digest = batch.dropna(subset=GAME_KEY), F.when(rank.isNotNull(), F.hash(*batch.columns).cast("long"))
-    is_suspect = KeyFilter(shared.select(*GAME_KEY)).passes(rows)
-    joined = join_lookup(rows.where(is_suspect), shared, GAME_KEY)
-    won = joined.where(F.isnull("_rows") | rank.eqNullSafe(F.col("_rank")))
-    alone = rows.where(~is_suspect.eqNullSafe(True)).withColumn(DIGEST, own_digest)
-    return won.select(*batch.columns, F.coalesce(DIGEST, own_digest).alias(DIGEST)).unionByName(alone)
+        return offered_rows(rows, offers, rank, complete=True)
+    is_suspect = KeyFilter(offers.select(*GAME_KEY)).passes(rows)
+    alone = rows.where(~is_suspect.eqNullSafe(True)).withColumn(DIGEST, _own_digest(rows, rank))
+    return offered_rows(rows.where(is_suspect), offers, rank, complete=True).unionByName(alone)
 
 
 def upsert_games(history: DataFrame, batch: DataFrame) -> DataFrame:
@@ -97,3 +109,8 @@ def upsert_games(history: DataFrame, batch: DataFrame) -> DataFrame:
 def extend_games(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Like :func:`upsert_games` for a stream, where the rows of one fetch may arrive apart and add up."""
     return newest_fetch(history.unionByName(arrivals, allowMissingColumns=True))
+
+
+def _own_digest(batch: DataFrame, rank: Column) -> Column:
+    """What :func:`best_offers` gives a key with one row."""
+    return F.when(rank.isNotNull(), F.hash(*batch.columns).cast("long"))

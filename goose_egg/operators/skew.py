@@ -69,6 +69,22 @@ class HotKeys:
         return dict(hottest.take(MAX_HOT_KEYS + 2))
 
 
+class CountedKeys(HotKeys):
+    """:class:`HotKeys` without a scan of the rows, from ``counts`` that have each key once with its ``count``."""
+
+    def __init__(self, counts: DataFrame, keys: Sequence[str], count: str, hot_rows: int = HOT_ROWS):
+        super().__init__(counts, keys, hot_rows)
+        self._count, self._share = F.col(count), 1.0
+
+    @cached_property
+    def _sampled(self) -> dict[int | None, int]:
+        """Keys that are not hot are summed up as one, so only the others are shuffled."""
+        digest = F.when(self._count > self._hot_rows, F.xxhash64(*self._keys)).alias("digest")
+        counts = self._rows.select(digest, self._count).rollup("digest").agg(F.sum(self._count).alias("count"))
+        hottest = counts.where("digest IS NOT NULL OR grouping(digest) = 1").orderBy(F.desc("count"))
+        return dict(hottest.take(MAX_HOT_KEYS + 2))
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

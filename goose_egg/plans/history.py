@@ -38,12 +38,16 @@ def upsert_history(warehouse: Warehouse, fetched: DataFrame, initial: DataFrame
 
 def merge_ranked(warehouse: Warehouse, batch: DataFrame, rank: Column, initial: DataFrame | None = None) -> DataFrame:
     """Let each game key's rows of the highest ``rank`` in ``batch`` replace stored rows that rank no higher."""
+    history, offers = warehouse.history, merge.best_offers(batch, rank)
+    # With no rows to replace, a key's only row needs no offer.
+    from_nothing = initial is None and not history.exists()
     with small_tasks(warehouse.spark):
-        history, offers = warehouse.history, scratch_table(merge.best_offers(batch, rank))
+        offers = scratch_table(merge.shared_offers(offers) if from_nothing else offers)
     if not history.exists():
         first_rows = _without_digest(batch.limit(0) if initial is None else initial)
         kept = merge.untouched_history(first_rows, offers, distinct=True)
-        return history.replace(merge.best_rows(batch, offers, rank).unionByName(kept, allowMissingColumns=True))
+        best = merge.best_rows(batch, offers, rank, shared=from_nothing)
+        return history.replace(best.unionByName(kept, allowMissingColumns=True))
     stored = history.read(offers.select(*GAME_KEY), bookkeeping=True)
     news = scratch_table(merge.new_offers(offers, stored.unionByName(batch.limit(0), allowMissingColumns=True), rank))
     if not news.isEmpty():

@@ -123,6 +123,11 @@ def plan_metric(rows: DataFrame, metric):
     return total(rows._jdf.queryExecution().executedPlan())
 
 
+def count_reads(rows: DataFrame, seen):
+    """The same rows, each of which adds 1 to the accumulator ``seen`` whenever a job reads it."""
+    return rows.where(F.udf(lambda: seen.add(1) or True, "boolean").asNondeterministic()())
+
+
 def _sort_key(row):
     return [(0, 0) if value is None else (1, round(value, 6) if isinstance(value, float) else value) for value in row]
 
