consolidate_history: read the stored games once

Symptom: A first consolidation scanned every source three times in all columns, and hashed and shuffled the key of every stored game although few of them meet another source.
Evidence: On the large input, 3,600,753 source rows were read once to rank the keys (two shuffles, 353 MB) and twice more to write the history.
Fix: Only the other sources are ranked up front, by key and rank alone, as checksums are now kept per row. The stored games go into the history in one pass that sets aside those whose key may occur elsewhere, and only these are compared.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3391 -> 2450 s, shuffle 5.80 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 2.62 GB, longest task 39 -> 43 s, peak JVM execution memory of a task 252 -> 168 MB; at 6 GB of input CPU 12379 -> 10765 s, shuffle 35.12 -> 16.59 GB, spill 0.00 -> 0.00 GB, read 28.44 -> 19.83 GB, longest task 101 -> 76 s, peak JVM execution memory of a task 470 -> 503 MB; with hot keys, at 1 GB of input CPU 3398 -> 3430 s, shuffle 5.48 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 2.57 GB, longest task 44 -> 59 s, peak JVM execution memory of a task 252 -> 168 MB.

@@ -1,17 +1,20 @@
 """Merging fetched games into the history. The unit of replacement is the game key, not the game."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from goose_egg.operators.games import settle_first_inning
 from goose_egg.operators.key_filter import KeyFilter
-from goose_egg.operators.skew import CountedKeys, join_lookup
+from goose_egg.operators.skew import HOT_ROWS, CountedKeys, join_lookup
 from goose_egg.schemas import GAME_COLUMNS, GAME_KEY
 from goose_egg.session import fits_broadcast, scratch_table
 
-# A checksum of all the rows that a game key got from one whole batch. It is null for rows that came otherwise.
+# A checksum of a row from a whole batch, and null for rows that came otherwise. A game key's is the sum over its rows.
 DIGEST = "_digest"
 
+# Up to this share of a batch, joining the rows that are their key's only one is preferred to a second scan for them.
+_JOINED_ALONE_SHARE = 1 / 3
+
 
 def as_history(games: DataFrame) -> DataFrame:
     """Games in the shape in which the history stores them: ``fetch_id``, the game's columns and ``yrfi``.
@@ -48,22 +51,36 @@ def newest_fetch(games: DataFrame) -> DataFrame:
     return kept.select(*games.columns).unionByName(untouched)
 
 
-def best_offers(batch: DataFrame, rank: Column) -> DataFrame:
-    """For each game key of a batch, its highest ``rank`` (such as the fetch id) and the digest of those rows.
+def with_digest(batch: DataFrame, rank: Column) -> DataFrame:
+    """Add the digest of each row that has a ``rank``."""
+    return batch.withColumn(DIGEST, _own_digest(batch, rank))
+
+
+def best_offers(batch: DataFrame, rank: Column, *, digests: bool = True) -> DataFrame:
+    """For each game key of a batch, its highest ``rank`` (such as the fetch id) and its ``_rows`` of all ranks.
 
-    ``_rows`` counts the key's rows of all ranks.
+    :func:`new_offers` also needs the digest and the number of the best rows. Without those ``digests``, only
+    the key and the rank are read, and one shuffle is enough.
     """
+    if not digests:
+        return _best_per_key(_row_offers(batch, rank))
     totals = [F.sum(F.hash(*batch.columns)).alias(DIGEST), F.count("*").alias("_rows")]
-    best = [F.max("_rank").alias("_rank"), F.max_by(DIGEST, "_rank").alias(DIGEST), F.sum("_rows").alias("_rows")]
-    return batch.groupBy(*GAME_KEY, rank.alias("_rank")).agg(*totals).groupBy(*GAME_KEY).agg(*best)
+    of_best = [F.max_by(DIGEST, "_rank").alias(DIGEST), F.max_by("_rows", "_rank").alias("_best_rows")]
+    return _best_per_key(batch.groupBy(*GAME_KEY, rank.alias("_rank")).agg(*totals), *of_best)
+
+
+def extend_offers(offers: DataFrame, rows: DataFrame, rank: Column) -> DataFrame:
+    """The :func:`best_offers` without digests, after more ``rows`` have joined their batch."""
+    return _best_per_key(offers.unionByName(_row_offers(rows, rank)))
 
 
 def new_offers(offers: DataFrame, history: DataFrame, rank: Column) -> DataFrame:
     """The offers that would change the history: they outrank a key's rows, or rank the same with other rows."""
     digest = F.col(DIGEST) if DIGEST in history.columns else F.lit(None).cast("long")
-    ranked = history.where(rank.isNotNull())
-    held = ranked.groupBy(*GAME_KEY).agg(F.max(rank).alias("held"), F.max(digest).alias("held_digest"))
-    changes = f"held IS NULL OR _rank > held OR _rank = held AND NOT {DIGEST} <=> held_digest"
+    totals = [F.max(rank).alias("held"), F.sum(digest).alias("held_digest"), F.count("*").alias("held_rows")]
+    held = history.where(rank.isNotNull()).groupBy(*GAME_KEY).agg(*totals)
+    same_rows = f"{DIGEST} <=> held_digest AND _best_rows = held_rows"
+    changes = f"held IS NULL OR _rank > held OR _rank = held AND NOT ({same_rows})"
     return offers.join(held, GAME_KEY, "left").where(changes).select(*offers.columns)
 
 
@@ -72,29 +89,36 @@ def shared_offers(offers: DataFrame) -> DataFrame:
     return offers.where("_rows > 1")
 
 
-def offered_rows(batch: DataFrame, offers: DataFrame, rank: Column, *, complete: bool = False) -> DataFrame:
+def offered_rows(
+    batch: DataFrame, offers: DataFrame, rank: Column, *, complete: bool = False, even: bool = False
+) -> DataFrame:
     """The rows of a batch that make up ``offers``, with their digest.
 
     ``complete`` offers include all the :func:`shared_offers`. A row without an offer is then its key's only one
-    and is kept, and the offers' counts tell the hot keys.
+    and is kept, and the offers' counts tell the hot keys. Offers that are known to be ``even`` have none to look for.
     """
-    how, hot = ("left", CountedKeys(offers, GAME_KEY, "_rows")) if complete else ("inner", None)
+    counts = offers.limit(0) if even else offers
+    how, hot = ("left", CountedKeys(counts, GAME_KEY, "_rows")) if complete else ("inner", None)
     offered = join_lookup(batch, offers, GAME_KEY, how, hot).where(F.isnull("_rows") | rank.eqNullSafe(F.col("_rank")))
-    return offered.select(*batch.columns, F.coalesce(DIGEST, _own_digest(batch, rank)).alias(DIGEST))
+    return with_digest(offered.select(*batch.columns), rank)
 
 
 def best_rows(batch: DataFrame, offers: DataFrame, rank: Column, *, shared: bool = False) -> DataFrame:
-    """:func:`offered_rows` for all the :func:`best_offers` of a batch. A key's only row wins without being shuffled.
+    """:func:`offered_rows` for all the :func:`best_offers` of a batch.
 
+    Where many rows are their key's only one, a second scan lets those win without being shuffled.
     The :func:`shared_offers` are enough. If only those are given, saying so with ``shared`` spares storing them again.
     """
-    rows = batch.dropna(subset=GAME_KEY)
+    rows, found = batch.dropna(subset=GAME_KEY), {}
     if not (shared or fits_broadcast(offers)):
-        offers = scratch_table(shared_offers(offers))
-    if fits_broadcast(offers):
-        return offered_rows(rows, offers, rank, complete=True)
+        few_alone = (F.count_if(F.col("_rows") == 1) <= _JOINED_ALONE_SHARE * F.sum("_rows")).alias("few_alone")
+        seen, even = Observation(), (F.max("_rows") <= HOT_ROWS).alias("even")
+        offers = scratch_table(shared_offers(offers.observe(seen, few_alone, even)))
+        found = seen.get
+    if found.get("few_alone") or fits_broadcast(offers):
+        return offered_rows(rows, offers, rank, complete=True, even=bool(found.get("even")))
     is_suspect = KeyFilter(offers.select(*GAME_KEY)).passes(rows)
-    alone = rows.where(~is_suspect.eqNullSafe(True)).withColumn(DIGEST, _own_digest(rows, rank))
+    alone = with_digest(rows.where(~is_suspect.eqNullSafe(True)), rank)
     return offered_rows(rows.where(is_suspect), offers, rank, complete=True).unionByName(alone)
 
 
@@ -114,6 +138,14 @@ def extend_games(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     return newest_fetch(history.unionByName(arrivals, allowMissingColumns=True))
 
 
+def _row_offers(batch: DataFrame, rank: Column) -> DataFrame:
+    return batch.select(*GAME_KEY, rank.alias("_rank"), F.lit(1).alias("_rows"))
+
+
+def _best_per_key(offers: DataFrame, *others: Column) -> DataFrame:
+    return offers.groupBy(*GAME_KEY).agg(F.max("_rank").alias("_rank"), F.sum("_rows").alias("_rows"), *others)
+
+
 def _own_digest(batch: DataFrame, rank: Column) -> Column:
     """What :func:`best_offers` gives a key with one row."""
     return F.when(rank.isNotNull(), F.hash(*batch.columns).cast("long"))

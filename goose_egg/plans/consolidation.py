@@ -29,8 +29,13 @@ def consolidate(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> DataF
     """
     if not sources or not set(sources) <= set(SOURCES):
         raise ValueError(f"Name one or more of the sources {SOURCES}.")
-    batch = reduce(DataFrame.unionByName, (_with_origin(games, name) for name, games in sources.items()))
-    return merge_ranked(warehouse, settle_first_inning(batch), _rank())
+    games, initial = {name: _with_origin(rows, name) for name, rows in sources.items()}, None
+    has_unfetched = "stored" in sources and "fetch_id" not in sources["stored"].columns
+    if has_unfetched and len(sources) > 1 and not warehouse.history.exists():
+        # These games never outrank each other, so only those whose key another source has need to be compared.
+        initial = settle_first_inning(games.pop("stored"))
+    batch = reduce(DataFrame.unionByName, games.values())
+    return merge_ranked(warehouse, settle_first_inning(batch), _rank(), initial, ranked=True)
 
 
 def consolidate_inputs(warehouse: Warehouse, inputs: Inputs) -> DataFrame:

@@ -36,18 +36,19 @@ def upsert_history(warehouse: Warehouse, fetched: DataFrame, initial: DataFrame
     return merge_ranked(warehouse, merge.as_history(fetched), F.col("fetch_id"), initial)
 
 
-def merge_ranked(warehouse: Warehouse, batch: DataFrame, rank: Column, initial: DataFrame | None = None) -> DataFrame:
-    """Let each game key's rows of the highest ``rank`` in ``batch`` replace stored rows that rank no higher."""
-    history, offers = warehouse.history, merge.best_offers(batch, rank)
-    # With no rows to replace, a key's only row needs no offer.
-    from_nothing = initial is None and not history.exists()
-    with small_tasks(warehouse.spark):
-        offers = scratch_table(merge.shared_offers(offers) if from_nothing else offers)
+def merge_ranked(
+    warehouse: Warehouse, batch: DataFrame, rank: Column, initial: DataFrame | None = None, *, ranked: bool = False
+) -> DataFrame:
+    """Let each game key's rows of the highest ``rank`` in ``batch`` replace stored rows that rank no higher.
+
+    The ``initial`` games yield to any rank, unless they are ``ranked``: they are then shaped like the batch and
+    compete like a part of it. They must all have the same rank.
+    """
+    history = warehouse.history
     if not history.exists():
-        first_rows = _without_digest(batch.limit(0) if initial is None else initial)
-        kept = merge.untouched_history(first_rows, offers, distinct=True, set_aside=True)
-        best = merge.best_rows(batch, offers, rank, shared=from_nothing)
-        return history.replace(best.unionByName(kept, allowMissingColumns=True))
+        return _merge_first(warehouse, batch, rank, initial, ranked and initial is not None)
+    with small_tasks(warehouse.spark):
+        offers = scratch_table(merge.best_offers(batch, rank))
     stored = history.read(offers.select(*GAME_KEY), bookkeeping=True)
     news = scratch_table(merge.new_offers(offers, stored.unionByName(batch.limit(0), allowMissingColumns=True), rank))
     if not news.isEmpty():
@@ -126,6 +127,32 @@ def _without_digest(games: DataFrame) -> DataFrame:
     return merge.as_history(games).withColumn(merge.DIGEST, F.lit(None).cast("long"))
 
 
+def _merge_first(
+    warehouse: Warehouse, batch: DataFrame, rank: Column, initial: DataFrame | None, ranked: bool
+) -> DataFrame:
+    """:func:`merge_ranked` for a warehouse without a history, and so without digests to compare."""
+    history, offers = warehouse.history, merge.best_offers(batch, rank, digests=False)
+    # With no rows to replace, a key's only row needs no offer.
+    from_nothing = initial is None
+    with small_tasks(warehouse.spark):
+        offers = scratch_table(merge.shared_offers(offers) if from_nothing else offers)
+    yielding = _without_digest(batch.limit(0) if from_nothing or ranked else initial)
+
+    def merged(rows: DataFrame, their_offers: DataFrame, known: DataFrame) -> DataFrame:
+        kept = merge.untouched_history(known, offers, distinct=True, set_aside=True)
+        best = merge.best_rows(rows, their_offers, rank, shared=from_nothing)
+        return best.unionByName(kept, allowMissingColumns=True)
+
+    def contest(rivals: DataFrame) -> DataFrame:
+        rivals = rivals.drop(merge.DIGEST)
+        return merged(batch.unionByName(rivals), merge.extend_offers(offers, rivals, rank), yielding)
+
+    if ranked:
+        games = batch.limit(0).unionByName(initial).dropna(subset=GAME_KEY)
+        return history.replace_merged(merge.with_digest(games, rank), offers.select(*GAME_KEY), contest)
+    return history.replace(merged(batch, offers, yielding))
+
+
 def _load_fetches(
     warehouse: Warehouse, scoreboards: DataFrame, pages: DataFrame, initial: DataFrame | None
 ) -> DataFrame:

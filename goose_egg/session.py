@@ -139,6 +139,19 @@ def small_tasks(spark: SparkSession) -> Iterator[None]:
                 _restore_settings(spark, before)
 
 
+@contextmanager
+def smaller_scans(spark: SparkSession) -> Iterator[None]:
+    """A :func:`small_tasks` block in which scans give a task at most half as much."""
+    key, limit = "spark.sql.files.maxPartitionBytes", SMALL_TASK_BYTES // 2
+    with small_tasks(spark):
+        with _RESIZING:
+            if spark._jconf.filesMaxPartitionBytes() > limit:
+                _, before = _small_task_blocks[spark]
+                before.setdefault(key, spark.conf.get(key, None))
+                spark.conf.set(key, str(limit))
+        yield
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark plans with: that of the files for a scan, and a cautious guess after a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

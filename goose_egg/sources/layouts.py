@@ -12,10 +12,10 @@ catalog as an external table, which is how Spark learns that two tables can be j
 import math
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +23,7 @@ from goose_egg.functions.dates import month_number
 from goose_egg.operators.patches import IS_KEY, PART
 from goose_egg.operators.skew import HOT_ROWS, HotKeys
 from goose_egg.schemas import MONTH
-from goose_egg.session import shuffle_partitions, small_tasks
+from goose_egg.session import shuffle_partitions, small_tasks, smaller_scans
 from goose_egg.sources import files
 
 # A fixed number of buckets for every new base. Without it, the number follows from the size of the base.
@@ -33,6 +33,8 @@ BUCKET_ROWS_SETTING = "spark.gooseEgg.bucketRows"
 BUCKET_ROWS = 500_000
 # The more buckets there are, the less often a file repeats a team name, so dictionaries and Snappy save little.
 _BUCKET_CODEC = "zstd"
+# No date has this month, so its folder can hold the rows that a write sets aside.
+_ASIDE_MONTH = 0
 
 # Keeps a thread from reading a table that another has declared but not yet given its partitions.
 _DECLARING = threading.Lock()
@@ -88,6 +90,32 @@ class Layout:
             rows.write.partitionBy(*months).parquet(folder)
         return subfolder, seen.get.get("rows", 0)
 
+    def write_merged(
+        self, rows: DataFrame, set_aside: Column, merge: Callable[[DataFrame], DataFrame], path: str, number: int
+    ) -> tuple[str, int]:
+        """:meth:`write` an unbucketed base by month, in which the rows to ``set_aside`` give way to their ``merge``.
+
+        Two filters would scan ``rows`` twice, so the write itself tells them apart, by giving those a folder.
+        """
+        spark, subfolder = rows.sparkSession, f"data/{PART}={number:08d}-{uuid.uuid4().hex}"
+        folder, month = f"{path}/{subfolder}", month_number("game_date")
+
+        def append(filed: DataFrame) -> int:
+            seen = Observation()
+            counted = filed.observe(seen, F.count_if(~F.col(MONTH).eqNullSafe(_ASIDE_MONTH)).alias("rows"))
+            counted.sortWithinPartitions(MONTH, *self.order_by).write.mode("append").partitionBy(MONTH).parquet(folder)
+            return seen.get.get("rows", 0)
+
+        # No filter thins these rows out, so a task sorts all that it scans.
+        with smaller_scans(spark):
+            count = append(rows.withColumn(MONTH, F.when(set_aside, _ASIDE_MONTH).otherwise(month)))
+        aside = f"{folder}/{MONTH}={_ASIDE_MONTH}"
+        waiting = spark.read.schema(rows.schema).parquet(aside) if files.exists(spark, aside) else rows.limit(0)
+        with small_tasks(spark):
+            count += append(merge(waiting).withColumn(MONTH, month))
+        files.remove_folder(spark, aside)
+        return subfolder, count
+
     def scan(self, spark: SparkSession, schema: StructType, folders: Sequence[str], *, is_base: bool) -> DataFrame:
         """One scan of any number of folders. Rows get their ``_month``, and a ``_part`` that grows with each write."""
         columns = StructType(list(schema.fields))

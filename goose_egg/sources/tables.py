@@ -99,6 +99,20 @@ class Table(VersionedFolder):
             self._write(previous, 0, rows, expected_rows=count, even=dealt is not source, **described)
         return self.read()
 
+    def replace_merged(self, rows: DataFrame, keys: DataFrame, merge: Change, **details: Any) -> DataFrame:
+        """:meth:`replace` the table by ``merge(rows)``, for a merge that changes no column and only some ``keys``.
+
+        A table by month reads ``rows`` once. It writes most as they are, and merges those that may be of the keys.
+        """
+        previous, layout = self.current(), self._layout.for_base(rows)
+        if layout.buckets or not layout.by_month:
+            return self.replace(merge(rows), **details)
+        is_suspect = F.coalesce(KeyFilter(keys).passes(rows), F.lit(True))
+        subfolder, count = layout.write_merged(rows, is_suspect, merge, self.path, previous.number + 1)
+        parts, described = {str(previous.number + 1): subfolder}, _describe(previous, rows, None, None) | details
+        self._publish(previous, parts, layout=asdict(layout), written=[count], **described)
+        return self.read()
+
     def create_like(self, rows: DataFrame) -> None:
         """Create the table empty, with the columns of ``rows``, unless it exists."""
         if not (previous := self.current()).number:

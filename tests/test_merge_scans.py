@@ -1,12 +1,14 @@
 """A first merge reads its batch as seldom as it can, and keeps the same rows however it is joined."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from goose_egg.operators import merge
 from goose_egg.operators.skew import HOT_ROWS, CountedKeys
 from goose_egg.plans import consolidation, history
-from goose_egg.session import scratch_table
+from goose_egg.session import scratch_table, smaller_scans
 from tests.support import assert_same_rows, count_reads, executed_plan, fetched, frame, game, tuples
 
 SINGLES = [game(no, "2025-04-01", f"team {no}", "Owls") for no in range(100, 2100)]
@@ -16,7 +18,7 @@ STORED = [*SINGLES, REPEATED, REPEATED, REFETCHED, *WITHOUT_KEY]
 UPDATES = [fetched(None, REFETCHED), fetched(1, REFETCHED), *[fetched(2, REFETCHED)] * 2, fetched(2, WITHOUT_KEY[0])]
 
 
-@pytest.mark.parametrize(("broadcast_limit", "scans"), [("-1", 3), ("20k", 2)])
+@pytest.mark.parametrize(("broadcast_limit", "scans"), [("-1", 1), ("20k", 1)])
 def test_consolidating_scans_no_source_for_hot_keys(spark, warehouse, configure, broadcast_limit, scans):
     configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     seen = spark.sparkContext.accumulator(0)
@@ -30,6 +32,50 @@ def test_consolidating_scans_no_source_for_hot_keys(spark, warehouse, configure,
     assert sum(warehouse.history.current().details["written"]) == len(expected)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_stored_games_beat_archives_and_yield_to_any_fetch(spark, warehouse, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    archived = [REPEATED, REFETCHED, *[game(5, "2019-04-01", "Bears", "Owls")] * 2, *WITHOUT_KEY]
+    seen, updates = spark.sparkContext.accumulator(0), [*UPDATES, fetched(None, SINGLES[-1])]
+    sources = {
+        "archive": frame(spark, "boxscores", archived).withColumn("file_id", F.lit(9)),
+        "stored": frame(spark, "boxscores", STORED[-8:]),
+        "updates": count_reads(scratch_table(frame(spark, "boxscore_updates", updates)), seen),
+    }
+    expected = [(1, "stored"), (2, "updates"), (5, "archive")] * 2 + [(2098, "stored"), (2099, "updates")]
+    assert tuples(consolidation.consolidate(warehouse, sources), "game_id", "source") == sorted(expected)
+    assert seen.value == 2 * len(updates)
+    months = sorted(folder.name for folder in Path(warehouse.history.location()).glob("_month=*"))
+    assert months == ["_month=201904", "_month=202504"]
+    consolidation.consolidate(warehouse, sources)
+    assert sum(warehouse.history.current().details["written"]) == len(expected)
+
+
+@pytest.mark.parametrize(
+    ("stored", "updates", "ids"), [(STORED[-6:], [], [1, 1, 2]), ([], UPDATES, [2, 2]), ([], [], [])]
+)
+def test_a_source_may_be_empty(spark, warehouse, configure, stored, updates, ids):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sources = {"stored": frame(spark, "boxscores", stored), "updates": frame(spark, "boxscore_updates", updates)}
+    assert tuples(consolidation.consolidate(warehouse, sources), "game_id") == [(no,) for no in ids]
+    assert warehouse.history.row_count() == len(ids)
+
+
+def test_a_stop_between_the_two_writes_of_a_first_merge_publishes_nothing(spark, warehouse, monkeypatch):
+    sources = {"stored": frame(spark, "boxscores", STORED[-6:]), "updates": frame(spark, "boxscore_updates", UPDATES)}
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(merge, "best_rows", lambda *given, **named: 1 / 0)
+        consolidation.consolidate(warehouse, sources)
+    assert not warehouse.history.exists()
+    assert tuples(consolidation.consolidate(warehouse, sources), "game_id") == [(1,), (1,), (2,), (2,)]
+
+
+def test_rows_that_each_hold_their_whole_keys_digest_hide_no_news(spark):
+    pair, rank = merge.as_history(frame(spark, "boxscore_updates", [fetched(2, REFETCHED)] * 2)), F.col("fetch_id")
+    stored = pair.crossJoin(merge.best_offers(pair, rank).select(merge.DIGEST))
+    assert merge.new_offers(merge.best_offers(pair.union(pair), rank), stored, rank).count() == 1
+
+
 def test_a_history_from_nothing_stores_offers_only_for_keys_with_several_rows(spark, warehouse, monkeypatch):
     stored = []
     monkeypatch.setattr(history, "scratch_table", lambda rows: stored.append(scratch_table(rows)) or stored[-1])
@@ -63,3 +109,20 @@ def test_counted_keys_list_the_hot_ones_and_add_up_all(spark):
     assert tuples(counts.where(hot.listed(["team"])), "team") == [(None,), ("a",)] and hot.row_count == 42
     none = CountedKeys(counts.where("games < 0"), ["team"], "games")
     assert not none.found and none.row_count == 0
+
+
+def test_a_hot_key_is_also_spread_when_the_whole_batch_is_joined(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    one = merge.as_history(frame(spark, "boxscore_updates", [fetched(1, REPEATED)]))
+    batch, rank = spark.range(HOT_ROWS + 1).crossJoin(one).drop("id"), F.col("fetch_id")
+    best = merge.best_rows(batch, merge.best_offers(batch, rank, digests=False), rank)
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert "_slot" in plan and "Union" not in plan
+
+
+@pytest.mark.parametrize(("own", "lowered"), [("128m", 8), ("16m", 8), ("1m", 1)])
+def test_smaller_scans_last_only_for_their_block(spark, configure, own, lowered):
+    configure({"spark.sql.files.maxPartitionBytes": own})
+    with smaller_scans(spark):
+        assert spark._jconf.filesMaxPartitionBytes() == lowered * 1024 * 1024
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == own
