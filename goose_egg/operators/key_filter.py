@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from goose_egg.operators.games import is_on_days
 from goose_egg.operators.skew import join_lookup
-from goose_egg.session import estimated_bytes, fits_broadcast, scratch_table
+from goose_egg.session import estimated_bytes, fits_broadcast
 
 # With this much room, about one row in 200 passes by mistake. The largest filter takes 16 MB.
 BITS_PER_KEY = 16
@@ -56,14 +56,14 @@ class KeyFilter:
     def drop(self, rows: DataFrame, *, set_aside: bool = False) -> DataFrame:
         """All other rows. No filter is built for rows that Spark knows to be none.
 
-        With ``set_aside``, the rows that pass the filters go to a scratch table, so that the search for hot keys
-        among them needs no scan of all ``rows``. That suits a caller that is about to use all their columns.
+        Rows that were ``set_aside`` for passing the filters are joined without being filtered again.
         """
         if fits_broadcast(self._keys) or not estimated_bytes(rows):
             return rows.join(self._keys, self._columns, "left_anti").select(*rows.columns)
+        if set_aside:
+            return join_lookup(rows, self._keys, self._columns, "left_anti").select(*rows.columns)
         is_suspect = self.passes(rows)
-        suspects = scratch_table(rows.where(is_suspect)) if set_aside else rows.where(is_suspect)
-        cleared = join_lookup(suspects, self._keys, self._columns, "left_anti")
+        cleared = join_lookup(rows.where(is_suspect), self._keys, self._columns, "left_anti")
         return rows.where(~is_suspect.eqNullSafe(True)).unionByName(cleared)
 
     def passes(self, rows: DataFrame) -> Column:

@@ -6,6 +6,7 @@ the games given as ``initial``, or else from nothing.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from goose_egg.operators import ingest, merge, quality
 from goose_egg.operators.key_filter import KeyFilter
 from goose_egg.operators.skew import join_lookup
 from goose_egg.schemas import GAME_KEY
-from goose_egg.session import materialize, run_together, scratch_table, small_tasks
-from goose_egg.sources.tables import MicroBatch
+from goose_egg.session import fits_broadcast, materialize, run_together, scratch_table, small_tasks
+from goose_egg.sources.tables import Change, MicroBatch
 from goose_egg.sources.warehouse import Warehouse
 
 PARSED_GAMES = "parsed_games"
@@ -31,6 +32,16 @@ def seed_history(warehouse: Warehouse, games: DataFrame) -> None:
         warehouse.history.replace(_without_digest(games))
 
 
+def start_history(warehouse: Warehouse, games: DataFrame, keys: DataFrame, merged: Change, **details: str) -> DataFrame:
+    """Store ``merged(games)`` as the history in one scan of ``games``, for a merge that replaces only some ``keys``.
+
+    Keys that fit a broadcast are joined during that scan, so no rows need to be set aside for them.
+    """
+    if fits_broadcast(keys):
+        return warehouse.history.replace(merged(games), **details)
+    return warehouse.history.replace_merged(games, keys, merged, **details)
+
+
 def upsert_history(warehouse: Warehouse, fetched: DataFrame, initial: DataFrame | None = None) -> DataFrame:
     """Merge whole parsed fetches into the history and return it. A batch without news writes nothing."""
     return merge_ranked(warehouse, merge.as_history(fetched), F.col("fetch_id"), initial)
@@ -147,10 +158,14 @@ def _merge_first(
         rivals = rivals.drop(merge.DIGEST)
         return merged(batch.unionByName(rivals), merge.extend_offers(offers, rivals, rank), yielding)
 
+    if from_nothing:
+        return history.replace(merged(batch, offers, yielding))
+    keys = offers.select(*GAME_KEY)
     if ranked:
         games = batch.limit(0).unionByName(initial).dropna(subset=GAME_KEY)
-        return history.replace_merged(merge.with_digest(games, rank), offers.select(*GAME_KEY), contest)
-    return history.replace(merged(batch, offers, yielding))
+        return history.replace_merged(merge.with_digest(games, rank), keys, contest)
+    games = batch.limit(0).unionByName(yielding, allowMissingColumns=True)
+    return start_history(warehouse, games, keys, partial(merged, batch, offers))
 
 
 def _load_fetches(

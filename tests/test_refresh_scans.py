@@ -58,16 +58,28 @@ def test_a_replaced_history_is_sampled_anew(spark, warehouse, snapshot, monkeypa
     assert (warehouse.predictions.row_count(), warehouse.results.row_count()) == (1, 2 * GAMES)
 
 
-def test_a_first_merge_reads_the_initial_games_twice_and_keeps_odd_ones(spark, warehouse, configure):
+def test_a_first_merge_reads_the_initial_games_once_and_keeps_odd_ones(spark, warehouse, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     seen = spark.sparkContext.accumulator(0)
     initial = count_reads(scratch_table(frame(spark, "boxscores", STORED)), seen)
     updates = frame(spark, "boxscore_updates", [fetched(7, row) for row in (REFETCHED, *WITHOUT_KEY)])
     merged = history.upsert_history(warehouse, updates, initial)
-    assert seen.value == 2 * len(STORED)
+    assert seen.value == len(STORED)
     assert tuples(merged, "game_id", "fetch_id") == [(1, 7), (2, None), (2, None), (3, None), (4, None)]
 
 
+def test_a_first_merge_counts_its_rows_and_knows_its_fetches_again(spark, warehouse, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    seen, fetches = spark.sparkContext.accumulator(0), [fetched(no, REFETCHED) for no in (6, 7, 7)]
+    updates = count_reads(scratch_table(frame(spark, "boxscore_updates", fetches)), seen)
+    merged = history.upsert_history(warehouse, updates, frame(spark, "boxscores", STORED).drop("away_9"))
+    assert seen.value == 2 * len(fetches)
+    assert merged.columns == merge.as_history(updates).columns
+    assert tuples(merged, "game_id", "fetch_id") == [(1, 7), (1, 7), (2, None), (2, None), (3, None), (4, None)]
+    history.upsert_history(warehouse, updates)
+    assert warehouse.history.current().details["written"] == [6]
+
+
 def test_a_hot_key_among_the_rows_set_aside_is_still_spread(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     games = season(spark, 2 * GAMES, guest="if(id < 10, 'Hawks', 'Bears')")
