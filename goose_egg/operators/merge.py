@@ -38,16 +38,25 @@ def untouched_history(
     return KeyFilter(keys if distinct else keys.distinct()).drop(history, set_aside=set_aside)
 
 
-def newest_fetch(games: DataFrame) -> DataFrame:
+def newest_ids(games: DataFrame) -> DataFrame:
+    """A scratch table of the game keys that were fetched, each with the id of its ``newest`` fetch."""
+    fetched = games.where(F.col("fetch_id").isNotNull())
+    return scratch_table(fetched.groupBy(*GAME_KEY).agg(F.max("fetch_id").alias("newest")))
+
+
+def newest_fetch(games: DataFrame, newest: DataFrame | None = None) -> DataFrame:
     """For each game key, all rows of its highest ``fetch_id``; for a key never fetched, all its rows.
 
     Doubleheaders and repeated rows therefore stay. This is a join rather than a window so that a
     key with very many rows is not sent through one task. Rows of keys that were never fetched do not reach it.
+
+    If the unfetched rows were set aside for the :func:`newest_ids`, giving those as ``newest`` spares finding them
+    and filtering by them again.
     """
-    fetched = games.where(F.col("fetch_id").isNotNull())
-    newest = scratch_table(fetched.groupBy(*GAME_KEY).agg(F.max("fetch_id").alias("newest")))
+    fetched, set_aside = games.where(F.col("fetch_id").isNotNull()), newest is not None
+    newest = newest if set_aside else newest_ids(games)
     kept = join_lookup(fetched, newest, GAME_KEY).where(F.col("fetch_id").eqNullSafe(F.col("newest")))
-    untouched = untouched_history(games.where(F.col("fetch_id").isNull()), newest, distinct=True)
+    untouched = untouched_history(games.where(F.col("fetch_id").isNull()), newest, distinct=True, set_aside=set_aside)
     return kept.select(*games.columns).unionByName(untouched)
 
 
@@ -133,9 +142,9 @@ def upsert_games(history: DataFrame, batch: DataFrame) -> DataFrame:
     return untouched_history(history, news).unionByName(offered_rows(batch, news, rank).drop(DIGEST))
 
 
-def extend_games(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+def extend_games(history: DataFrame, arrivals: DataFrame, newest: DataFrame | None = None) -> DataFrame:
     """Like :func:`upsert_games` for a stream, where the rows of one fetch may arrive apart and add up."""
-    return newest_fetch(history.unionByName(arrivals, allowMissingColumns=True))
+    return newest_fetch(history.unionByName(arrivals, allowMissingColumns=True), newest)
 
 
 def _row_offers(batch: DataFrame, rank: Column) -> DataFrame:

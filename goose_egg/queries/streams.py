@@ -43,11 +43,7 @@ def stream_refresh_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pick board at the end of the whole chain, from streams of raw scoreboards and pages."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     snapshot, forest = inputs.read("team_rates"), frozen_scorer(inputs.read("model_leaves"), "forest")
-    views = [
-        history.predictions_view(snapshot),
-        history.results_view(snapshot),
-        history.pick_board_view(snapshot, forest, "forest"),
-    ]
+    views = history.forecast_views(snapshot, forest, "forest")
     scoreboards, pages = inputs.stream("scoreboards"), inputs.stream("boxscore_pages")
     history.follow_payloads(warehouse, scoreboards, pages, inputs.read("boxscores"), views)
     return warehouse.table(history.PICK_BOARD).read()

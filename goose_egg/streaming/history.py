@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from goose_egg.operators import board, grading, merge, predictions, rates, records
 from goose_egg.operators.key_filter import KeyFilter
 from goose_egg.plans import upkeep
-from goose_egg.plans.history import extend_history, seed_history
+from goose_egg.plans.history import extend_history, seed_history, start_history
+from goose_egg.schemas import GAME_KEY
 from goose_egg.session import fits_broadcast, run_together, scratch_table
 from goose_egg.sources.tables import Changes, MicroBatch, Table
 from goose_egg.sources.warehouse import PICK_BOARD, Warehouse
@@ -70,17 +71,27 @@ def follow_payloads(
     place. A rejected retry withdraws a game, so a key can fall back to an older fetch or to ``initial``,
     which must therefore stay the same. For the same reason no other job may write this history.
     """
-    history, first_rows = warehouse.history, merge.as_history(initial)
+    history, first_rows, no_digest = warehouse.history, merge.as_history(initial), F.lit(None).cast("long")
 
-    def merged(known: DataFrame, parsed: DataFrame) -> DataFrame:
-        return merge.extend_games(known, merge.as_history(parsed)).withColumn(merge.DIGEST, F.lit(None).cast("long"))
+    def merged(known: DataFrame, parsed: DataFrame, newest: DataFrame | None = None) -> DataFrame:
+        return merge.extend_games(known, merge.as_history(parsed), newest).withColumn(merge.DIGEST, no_digest)
+
+    def start(games: Table) -> None:
+        parsed, edition = games.read(), list(games.current().parts)[-1]
+        all_rows = first_rows.unionByName(merge.as_history(parsed), allowMissingColumns=True)
+        known = all_rows.limit(0).unionByName(first_rows, allowMissingColumns=True).withColumn(merge.DIGEST, no_digest)
+        newest = merge.newest_ids(all_rows)
+        with_parsed = partial(merged, parsed=parsed, newest=newest)
+        start_history(warehouse, known, newest.select(*GAME_KEY), with_parsed, follows=edition, recipe="")
 
     def revise(changes: Changes) -> tuple[DataFrame, DataFrame]:
         keys = scratch_table(predictions.distinct_matchups(changes.before().union(changes.after())))
         return merged(KeyFilter(keys).keep(first_rows), changes.table.read(keys)), keys
 
     def catch_up(games: Table) -> list[Table]:
-        if history.exists() and not history.current().details["follows"]:
+        if not history.exists():
+            start(games)
+        elif not history.current().details["follows"]:
             raise ValueError(f"{history.path} is kept by another job, whose changes this stream would undo.")
         history.follow(games, partial(merged, first_rows), revise)
         return _update_views(warehouse, views)
@@ -98,30 +109,41 @@ def daily_record_view(warehouse: Warehouse) -> Table:
     return upkeep.follow_totals(warehouse, DAILY_RECORD, records.history_counts, records.with_losses)
 
 
-def predictions_view(snapshot: DataFrame) -> View:
+def predictions_view(snapshot: DataFrame, fingerprint: str | None = None) -> View:
     """Keep one prediction for each matchup in the history."""
-    predict, recipe = partial(predictions.predict_snapshot, snapshot=snapshot), rates.fingerprint(snapshot)
+    predict = partial(predictions.predict_snapshot, snapshot=snapshot)
+    recipe = fingerprint or rates.fingerprint(snapshot)
     return lambda warehouse: warehouse.predictions.derive_from(warehouse.history, predict, recipe, in_buckets=True)
 
 
-def results_view(snapshot: DataFrame) -> View:
+def results_view(snapshot: DataFrame, fingerprint: str | None = None) -> View:
     """Keep the results current: grades are added, revised and withdrawn as games change."""
-    grade, recipe = partial(grading.grade_snapshot, snapshot=snapshot), rates.fingerprint(snapshot)
+    grade, recipe = partial(grading.grade_snapshot, snapshot=snapshot), fingerprint or rates.fingerprint(snapshot)
     is_small = fits_broadcast(snapshot)
     return lambda warehouse: warehouse.results.derive_from(warehouse.history, grade, recipe, in_buckets=is_small)
 
 
-def pick_board_view(snapshot: DataFrame, scorer: board.Scorer, model: str) -> View:
+def pick_board_view(snapshot: DataFrame, scorer: board.Scorer, model: str, fingerprint: str | None = None) -> View:
     """Keep the pick board current, with the ``fetch_id`` behind each row. Another ``model`` name redoes it."""
 
     def pick(games: DataFrame) -> DataFrame:
         outcomes = grading.outcome_board(games, snapshot, carry=["fetch_id"], pending_first=not fits_broadcast(games))
         return board.pick_board(outcomes, scorer)
 
-    recipe = f"{rates.fingerprint(snapshot)}:{model}"
+    recipe = f"{fingerprint or rates.fingerprint(snapshot)}:{model}"
     return lambda warehouse: warehouse.table(PICK_BOARD).derive_from(warehouse.history, pick, recipe)
 
 
+def forecast_views(snapshot: DataFrame, scorer: board.Scorer, model: str) -> list[View]:
+    """The views of the predictions, the results and the pick board, which share one fingerprint of ``snapshot``."""
+    fingerprint = rates.fingerprint(snapshot)
+    return [
+        predictions_view(snapshot, fingerprint),
+        results_view(snapshot, fingerprint),
+        pick_board_view(snapshot, scorer, model, fingerprint),
+    ]
+
+
 def _update_views(warehouse: Warehouse, views: Sequence[View]) -> list[Table]:
     """Bring the views up to date, and return their tables and the history."""
     return [warehouse.history, *run_together(warehouse.spark, [partial(view, warehouse) for view in views])]
